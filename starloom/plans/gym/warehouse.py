@@ -62,7 +62,7 @@ class PassResult(NamedTuple):
 
 def empty_staging(spark: SparkSession) -> DataFrame:
     """A staging table without rows."""
-    return spark.createDataFrame([], STAGING_SCHEMA).limit(0)
+    return _staging_columns(spark.range(1)).limit(0)
 
 
 def warehouse_keys(
@@ -94,7 +94,7 @@ def create_warehouse(store: TableStore, input_dir: str, staging: DataFrame) -> N
             partial(transaction.replace_all, dim_gym=gyms, dim_member=members, dim_date=calendar),
             partial(require_keys, keys),
         )
-        transaction.drop("unresolved")
+        transaction.declare("unresolved", StructType.fromDDL(STAGING_SCHEMA))
         transaction.set("last_visit_id", written_facts["last"] or 0)
         transaction.set("last_v_id", written_staging["last"] or 0)
         transaction.set("staged_batches", [])

@@ -98,7 +98,8 @@ def apply_notes(hotels: DataFrame, notes: DataFrame) -> DataFrame:
 
     def annotate(booking: Column) -> Column:
         own = F.filter("new_notes", lambda note: F.array_contains(reservers(booking), note["guest_name"]))
-        return booking.withField("notes", F.concat_ws(NOTE_SEPARATOR, F.coalesce(booking["notes"], F.lit("")), own["new_text"]))
+        extended = F.concat_ws(NOTE_SEPARATOR, F.coalesce(booking["notes"], F.lit("")), own["new_text"])
+        return F.when(F.array_size(own) > 0, booking.withField("notes", extended)).otherwise(booking)
 
     joined = hotels.join(notes, "doc_oid", "left")
     return map_nested(joined, BOOKINGS, annotate, F.col("new_notes").isNotNull()).drop("new_notes")

@@ -90,15 +90,16 @@ class Transaction(Snapshot):
         if error_type is None:
             self.commit()
 
+    def declare(self, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+        """Create the table without rows, or empty it."""
+        entry = {"schema": schema.jsonValue(), "partition_by": list(partition_by), "folders": [], "upserts": []}
+        self._manifest["tables"][table] = entry
+
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), **measures: Column) -> dict:
         """Create the table or replace its content."""
         folder, figures = self._write(table, rows, partition_by, measures)
-        self._manifest["tables"][table] = {
-            "schema": rows.schema.jsonValue(),
-            "partition_by": list(partition_by),
-            "folders": [folder],
-            "upserts": [],
-        }
+        self.declare(table, rows.schema, partition_by)
+        self._manifest["tables"][table]["folders"].append(folder)
         return figures
 
     def replace_all(self, **tables: DataFrame) -> dict[str, int]:
@@ -145,10 +146,6 @@ class Transaction(Snapshot):
         """Declare further columns. No file is rewritten: older rows read as null in them."""
         self._manifest["tables"][table]["schema"] = add_columns(self.read(table), fields).schema.jsonValue()
 
-    def drop(self, table: str) -> None:
-        """Stop listing a table, if there is one. Its files stay."""
-        self._manifest["tables"].pop(table, None)
-
     def set(self, name: str, value: Any) -> None:
         self._manifest["properties"][name] = value
 
