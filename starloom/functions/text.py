@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 def word(text: Column | str, number: int) -> Column:
     """The word with that number, counted from 1; empty past the end."""
-    return F.split_part(text, F.lit(" "), F.lit(number))
+    # split_part would do, but compiles a pattern for every row.
+    padded = F.concat(text, F.lit(" " * (number - 1))) if number > 1 else text
+    leading = F.substring_index(padded, " ", number)
+    return F.substring_index(leading, " ", -1) if number > 1 else leading
 
 
 def two_words(first: Column | str, second: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.nested import list_size
 from starloom.operators.graph import Graph, relation
-from starloom.operators.joins import mark_matches, skew_join
+from starloom.operators.joins import join_each, mark_matches, skew_join
 from starloom.operators.layout import reuse, spread
 from starloom.operators.ordering import list_heads, rank_in_groups, top_per_group
 from starloom.operators.rows import delete_where
@@ -72,7 +72,8 @@ def friends_of_friends(follows: DataFrame) -> DataFrame:
     """The accounts two follows away that a user doesn't follow, with ``connections`` and ``follows_back``."""
     paths = skew_join(spread(_as(follows, "user_id", "via"), "user_id"), _as(follows, "via", "candidate_id"), "via")
     candidates = _not_yet_followed(paths.groupBy(PAIR).agg(F.count("*").alias("connections")), follows)
-    return mark_matches(candidates, _as(follows, "candidate_id", "user_id"), "follows_back")
+    followed_by = _as(follows, "candidate_id", "user_id")
+    return mark_matches(candidates, followed_by, "follows_back", like=followed_by)
 
 
 def top_co_followers(follows: DataFrame, k: int, hub_followers: int = HUB_FOLLOWERS) -> DataFrame:
@@ -93,7 +94,7 @@ def top_co_followers(follows: DataFrame, k: int, hub_followers: int = HUB_FOLLOW
     met = _sharing(spread(ordinary, "src"), ordinary, "candidate_id").withColumn("ordinary", F.lit(1))
     met = met.unionByName(through_hubs.select(PAIR), allowMissingColumns=True)
     candidates = _not_yet_followed(met.groupBy(PAIR).agg(F.count("ordinary").alias("ordinary")), follows)
-    candidates = skew_join(skew_join(candidates, as_candidates, "candidate_id", "left"), fans, "user_id", "left")
+    candidates = candidates.join(as_candidates, "candidate_id", "left").join(fans, "user_id", "left")
     shared = F.col("ordinary") + list_size(F.array_intersect("hubs", "their_hubs"))
     scored = candidates.select(*PAIR, shared.alias("shared_followees"))
     return top_per_group(scored, ["user_id"], [F.desc("shared_followees"), "candidate_id"], k)
@@ -125,11 +126,11 @@ def top_recommendations(
     likely = list_heads(reaches, common, "reach", [F.desc("common"), "candidate_id"], F.col("need"))
 
     peers = _sharing(spread(ordinary, "src"), ordinary, "peer").filter(F.col("user_id") != F.col("peer")).distinct()
-    peers = skew_join(skew_join(peers, reaches, "user_id", "left"), bearers, "peer", "left")
-    peers = delete_where(peers, F.arrays_overlap("reach", "traits")).select("user_id", "peer")
+    peers = join_each(reuse(peers), [(reaches, "user_id"), (bearers, "peer")], "left")
+    peers = reuse(delete_where(peers, F.arrays_overlap("reach", "traits")).select("user_id", "peer"))
     votes = skew_join(peers, onward, "peer").unionByName(likely.select(PAIR), allowMissingColumns=True)
     candidates = _not_yet_followed(votes.groupBy(PAIR).agg(F.count("peer").alias("own")), follows)
-    candidates = skew_join(skew_join(candidates, reaches, "user_id", "left"), common, ["reach", "candidate_id"], "left")
+    candidates = candidates.join(reaches, "user_id", "left").join(common, ["reach", "candidate_id"], "left")
     scored = candidates.select(*PAIR, (F.col("own") + F.coalesce("common", F.lit(0))).alias("supporters"))
     return top_per_group(scored, ["user_id"], [F.desc("supporters"), "candidate_id"], k)
 
@@ -172,8 +173,8 @@ def similar_pairs(follows: DataFrame, threshold: float, min_followees: int) -> D
         .select("small", "large", both_sizes.alias("both_sizes"))
         .distinct()
     )
-    shared = skew_join(proposed, _as(follows, "small", "dst"), "small")
-    shared = skew_join(shared, _as(follows, "large", "dst"), ["large", "dst"], "left_semi")
+    shared = skew_join(reuse(proposed), _as(follows, "small", "dst"), "small")
+    shared = shared.join(_as(follows, "large", "dst"), ["large", "dst"], "left_semi")
     pairs = shared.groupBy(proposed.columns).count().select(
         F.least("small", "large").alias("user_a"),
         F.greatest("small", "large").alias("user_b"),

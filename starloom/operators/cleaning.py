@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.logic import all_present, first_label, holds
 from starloom.functions.text import two_words, word
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import HotKeys, skew_join, with_group_aggregates
 from starloom.operators.rows import dedupe_keep_first, delete_where, update_where
 
 
@@ -31,8 +31,8 @@ def normalize_name_order(rows: DataFrame, col: str, cond: Column) -> DataFrame:
 
 def names_person(name: str, words: Sequence[str]) -> Column:
     """Whether the leading words of ``name`` equal the columns ``words``; never null."""
-    leading = F.array(*[word(name, number) for number in range(1, len(words) + 1)])
-    return all_present([name, *words]) & (leading == F.array(*words))
+    padded_name, phrase = F.concat(name, F.lit(" " * len(words))), F.concat_ws(" ", *words, F.lit(""))
+    return holds(padded_name.startswith(phrase) & ~F.concat(*words).contains(" "))
 
 
 def flag_identity_mismatch(
@@ -67,23 +67,23 @@ def derive_day_part(
 
 
 def merge_split_records(
-    rows: DataFrame, keys: Sequence[str], start: str, end: str, cond: Column, order_by: str
+    rows: DataFrame, keys: Sequence[str], start: str, end: str, cond: Column, order_by: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """Let each row where ``cond`` holds take one missing bound from a row with equal, non-null keys.
 
     The donor is the row with the lowest ``order_by`` that has the bound; its id is added as
     ``donor``. A row that lacks both bounds takes the start if there is one, else the end. Donors
-    are reduced to one row per key before the join, so no pairs of rows are formed.
+    are aggregates of the group, so no pairs of rows are formed; ``hot`` is as for
+    :func:`~starloom.operators.joins.with_group_aggregates`.
     """
-
-    def offer(bound: str, alias: str) -> list[Column]:
+    offers = {}
+    for bound, offer in ((start, "_start"), (end, "_end")):
         donor = F.when(F.col(bound).isNotNull(), F.col(order_by))
-        return [F.min_by(bound, donor).alias(alias), F.min(donor).alias(f"{alias}_donor")]
-
-    offers = rows.filter(all_present(keys)).groupBy(*keys).agg(*offer(start, "_start"), *offer(end, "_end"))
-    takes_start = holds(cond) & F.col(start).isNull() & F.col("_start").isNotNull()
-    takes_end = holds(cond) & F.col(end).isNull() & F.col("_end").isNotNull() & ~takes_start
-    merged = skew_join(rows, offers, keys, "left").withColumns(
+        offers |= {offer: F.min_by(bound, donor), f"{offer}_donor": F.min(donor)}
+    takes = holds(cond) & all_present(keys)
+    takes_start = takes & F.col(start).isNull() & F.col("_start").isNotNull()
+    takes_end = takes & F.col(end).isNull() & F.col("_end").isNotNull() & ~takes_start
+    merged = with_group_aggregates(rows, keys, offers, hot).withColumns(
         {
             start: F.when(takes_start, F.col("_start")).otherwise(F.col(start)),
             end: F.when(takes_end, F.col("_end")).otherwise(F.col(end)),

@@ -105,7 +105,7 @@ def relation(graph: Graph, edge_type: str, src: Column | None, dst: Column | Non
     pairs = graph.edges_of(edge_type).groupBy("src", "dst")
     pairs = pairs.agg(F.count("*").alias("edges"), F.min("edge_id").alias("first_edge_id"))
     for end, condition in (("dst", dst), ("src", src)):
-        pairs = skew_join(pairs, graph.node_ids(condition, end), end, "left_semi")
+        pairs = skew_join(pairs, graph.node_ids(condition, end), end, "left_semi", like=graph.edges_of(edge_type))
     return pairs
 
 

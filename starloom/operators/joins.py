@@ -1,26 +1,56 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Hot keys are found from a thin sample of the key columns. The sample decides only how rows are laid
+out over tasks; every row takes part in the result.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.layout import fits_broadcast, hot_key_rows, is_large
 
 # A key outside the most frequent thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
+# How often the sample sees a key that is just hot.
+SIGHTINGS = 100
+
+
+class HotKeys(NamedTuple):
+    """The relative ``sizes`` of a table's hot keys, by the value of ``key_hash``."""
+
+    key_hash: Column
+    sizes: dict[int, int]
 
+    @property
+    def condition(self) -> Column:
+        """Whether a row has one of these keys; never null."""
+        return self.key_hash.isin(list(self.sizes))
 
-def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> HotKeys:
+    """The most frequent keys among those that have more rows than one task should get."""
+    least_rows = hot_key_rows(rows.sparkSession)
+    sightings, key_hash = min(SIGHTINGS, least_rows), F.xxhash64(*keys)
+    seen = rows.sample(sightings / least_rows, seed=0).groupBy(key_hash.alias("key")).count()
+    return HotKeys(key_hash, dict(seen.filter(F.col("count") >= sightings).orderBy(F.desc("count")).take(MAX_HOT_KEYS)))
+
+
+def skew_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
     """``left.join(right, on, how)`` with the rows of each hot key dealt out over many tasks.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Inner joins split hot keys of
     either side, the others those of the left side. Only hot keys are salted, and only their
     partners are replicated. Small inputs, and joins that Spark can broadcast within its threshold,
-    are not searched for hot keys.
+    are not searched for hot keys. If ``left`` is costly to compute, pass as ``like`` an earlier
+    table with the same hot keys.
 
     Adaptive execution splits skewed partitions too, but not when a side comes straight from an
     aggregation, which is the usual case here.
@@ -28,29 +58,45 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported join type {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    inner = how == "inner"
-    large = is_large(left) or (inner and is_large(right))
-    if not large or fits_broadcast(right) or (inner and fits_broadcast(left)):
+    sides = [left, right] if how == "inner" else [left]
+    if not any(map(is_large, sides)) or fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, keys, how)
+    return _salted_join(left, right, keys, how, left if like is None else like)
 
-    key_hash = F.xxhash64(*[F.col(key).try_cast(left.schema[key].dataType.simpleString()) for key in keys])
-    left_sizes = _hot_keys(left, key_hash)
-    right_sizes = _hot_keys(right, key_hash) if inner else {}
-    hot_left = [key for key, size in left_sizes.items() if size >= right_sizes.get(key, 0)]
-    hot_right = [key for key, size in right_sizes.items() if size > left_sizes.get(key, 0)]
-    if not hot_left and not hot_right:
-        return left.join(right, keys, how)
-    salted_left = _with_salt(left, key_hash, split=hot_left, replicate=hot_right)
-    salted_right = _with_salt(right, key_hash, split=hot_right, replicate=hot_left)
-    return salted_left.join(salted_right, [*keys, "_salt"], how).drop("_salt")
+
+def join_each(rows: DataFrame, lookups: Sequence[tuple[DataFrame, str]], how: str = "inner") -> DataFrame:
+    """Join each (table, key column) in turn, looking for hot keys in ``rows`` rather than in the growing join."""
+    joined = rows
+    for table, on in lookups:
+        joined = skew_join(joined, table, on, how, like=rows if on in rows.columns else None)
+    return joined
 
 
-def mark_matches(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
-    """Add the boolean column ``flag``: whether ``keys`` has a row equal in all of its columns."""
-    marked = skew_join(rows, keys.distinct().withColumn(flag, F.lit(True)), keys.columns, "left")
+def mark_matches(rows: DataFrame, keys: DataFrame, flag: str, like: DataFrame | None = None) -> DataFrame:
+    """Add the boolean column ``flag``: whether ``keys``, whose rows are distinct, has one equal in all its columns."""
+    marked = skew_join(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left", like)
     return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
+def with_group_aggregates(
+    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], hot: HotKeys | None = None
+) -> DataFrame:
+    """Give every row the aggregates of its group; null keys are equal.
+
+    Ordinary groups take a window, which is one shuffle. Hot ones are aggregated across tasks and
+    joined back with a salt. To spare a pass over ``rows``, give as ``hot`` the hot values of some of
+    the keys in an earlier table.
+    """
+    hot = hot or find_hot_keys(rows, keys)
+    windowed = {name: value.over(Window.partitionBy(*keys)) for name, value in aggregates.items()}
+    if not hot.sizes:
+        return rows.withColumns(windowed)
+    crowded = rows.filter(hot.condition).withColumn("_group", F.struct(*keys))
+    totals = crowded.groupBy("_group").agg(*[value.alias(name) for name, value in aggregates.items()])
+    joined = _salted_join(crowded, totals, ["_group"], "left", crowded).drop("_group")
+    return rows.filter(~hot.condition).withColumns(windowed).unionByName(joined)
+
+
 @contextmanager
 def repeated_join(left: DataFrame, key: str) -> Iterator[Callable[..., DataFrame]]:
     """Lay out a stored table once for the joins of a loop, and yield ``join(right, how="inner")``.
@@ -58,18 +104,18 @@ def repeated_join(left: DataFrame, key: str) -> Iterator[Callable[..., DataFrame
     A large table is salted, partitioned, sorted and cached, so that each join shuffles only
     ``right``. A lost executor's share of the cache is rebuilt from the stored table.
     """
-    key_hash, hot = F.xxhash64(key), []
+    keys, never = [key], F.lit(False)
     if is_large(left):
-        hot = list(_hot_keys(left, key_hash))
-        keys = [key, "_salt"] if hot else [key]
-        salted = _with_salt(left, key_hash, split=hot, replicate=[]) if hot else left
-        left = salted.repartition(*keys).sortWithinPartitions(*keys)
+        hot = find_hot_keys(left, keys)
+        if hot.sizes:
+            left, keys = _with_salt(left, split=hot.condition, replicate=never), [key, "_salt"]
+        left = left.repartition(*keys).sortWithinPartitions(*keys)
     left = left.persist()
 
     def join(right: DataFrame, how: str = "inner") -> DataFrame:
-        if not hot:
-            return left.join(right, key, how)
-        return left.join(_with_salt(right, key_hash, split=[], replicate=hot), [key, "_salt"], how).drop("_salt")
+        if "_salt" in keys:
+            right = _with_salt(right, split=never, replicate=hot.condition)
+        return left.join(right, keys, how).drop("_salt")
 
     try:
         yield join
@@ -77,17 +123,25 @@ def repeated_join(left: DataFrame, key: str) -> Iterator[Callable[..., DataFrame
         left.unpersist()
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    sizes = rows.groupBy(key_hash.alias("key")).count().filter(F.col("count") >= hot_key_rows(rows.sparkSession))
-    return dict(sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, like: DataFrame) -> DataFrame:
+    typed_keys = [F.col(key).try_cast(left.schema[key].dataType.simpleString()) for key in keys]
+    on_left = find_hot_keys(like, typed_keys)
+    on_right = find_hot_keys(right, typed_keys).sizes if how == "inner" else {}
+    if not on_left.sizes and not on_right:
+        return left.join(right, keys, how)
+    hot_left = on_left.key_hash.isin([key for key, size in on_left.sizes.items() if size >= on_right.get(key, 0)])
+    hot_right = on_left.key_hash.isin([key for key, size in on_right.items() if size > on_left.sizes.get(key, 0)])
+    salted_left = _with_salt(left, split=hot_left, replicate=hot_right)
+    salted_right = _with_salt(right, split=hot_right, replicate=hot_left)
+    return salted_left.join(salted_right, [*keys, "_salt"], how).drop("_salt")
 
 
-def _with_salt(rows: DataFrame, key_hash: Column, split: list[int], replicate: list[int]) -> DataFrame:
+def _with_salt(rows: DataFrame, split: Column, replicate: Column) -> DataFrame:
     ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A row's input partition is the same when a lost task runs again, and it tells exact copies apart.
     salts = (
-        F.when(key_hash.isin(split), F.array(F.spark_partition_id() % ways))
-        .when(key_hash.isin(replicate), F.sequence(F.lit(0), F.lit(ways - 1)))
+        F.when(split, F.array(F.spark_partition_id() % ways))
+        .when(replicate, F.sequence(F.lit(0), F.lit(ways - 1)))
         .otherwise(F.array(F.lit(0)))
     )
     return rows.withColumn("_salt", salts).withColumn("_salt", F.explode("_salt"))

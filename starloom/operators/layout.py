@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.sources.scratch import materialize
 
 LARGE_INPUT_SETTING = "spark.starloom.largeInputBytes"
-DEFAULT_LARGE_INPUT_BYTES = 128 << 20
+DEFAULT_LARGE_INPUT_BYTES = 64 << 20
 HOT_KEY_SETTING = "spark.starloom.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 500_000
+DEFAULT_HOT_KEY_ROWS = 50_000
 
 
 def hot_key_rows(spark: SparkSession) -> int:

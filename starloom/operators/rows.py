@@ -42,8 +42,8 @@ def dedupe_keep_first(rows: DataFrame, keys: Sequence[str], order_by: str) -> Da
 
     This is an aggregation, not a window, so any number of copies collapse before the shuffle.
     """
-    others = [F.min_by(name, order_by).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*others).select(rows.columns)
+    others = [F.min_by(name, order_by).alias(name) for name in rows.columns if name not in (*keys, order_by)]
+    return rows.groupBy(*keys).agg(F.min(order_by).alias(order_by), *others).select(rows.columns)
 
 
 def changed_rows(

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import join_each, skew_join
 from starloom.operators.ordering import Order, append_with_keys
 
 # Day and month names are stored padded to the longest of them.
@@ -64,9 +64,7 @@ def fill_date_dimension(dim_date: DataFrame, start: date, end: date, pad: bool =
 
 def resolve_dimension_keys(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Add the columns of each dimension in turn, keeping the rows that all of them know."""
-    for dimension, on in lookups:
-        rows = skew_join(rows, dimension, on)
-    return rows
+    return join_each(rows, lookups)
 
 
 def unseen_facts(fact: DataFrame, rows: DataFrame, match_cols: Sequence[str]) -> DataFrame:

@@ -12,12 +12,11 @@ from starloom.functions.logic import all_present, first_label, holds
 from starloom.functions.temporal import clock_seconds, unreadable_clock
 from starloom.operators import constraints
 from starloom.operators.intervals import count_overlaps
-from starloom.operators.joins import mark_matches, skew_join
-from starloom.operators.layout import reuse
+from starloom.operators.joins import mark_matches, skew_join, with_group_aggregates
 from starloom.operators.warehouse import fill_date_dimension
 from starloom.plans.findings import publish_findings
 from starloom.plans.gym import rules
-from starloom.plans.gym.rules import DAY_PARTS, FLAG, LOAD_PERIOD, SAME_ROW, TIMES
+from starloom.plans.gym.rules import CARD_DAY, DAY_PARTS, FLAG, LOAD_PERIOD, SAME_ROW, TIMES
 from starloom.plans.gym.warehouse import FACT_VALUES, mark_resolved, warehouse_keys
 from starloom.session import in_parallel
 from starloom.sources.scratch import materialize
@@ -33,19 +32,17 @@ def visit_row_ledger(spark: SparkSession, input_dir: str, output_dir: str | None
     The ledger is published only if it has exactly as many rows as were staged.
     """
     raw, members, gyms, days, facts = read_tables(spark, input_dir, *WAREHOUSE_INPUTS)
-    completed = materialize(rules.merge_halves(reuse(rules.repair_names(rules.as_staging(raw), members, gyms))))
-    survivors = mark_resolved(rules.validate(completed), fill_date_dimension(days, *LOAD_PERIOD))
-    fate = first_label({"review": F.col(FLAG) == 1, "unresolved": ~F.col("resolved"), "present": F.col("present")})
-    same_row = F.struct(*SAME_ROW).alias("same_row")
-    fates = mark_matches(survivors, facts.select(*FACT_VALUES), "present").select(
-        same_row, F.col("v_id").alias("survivor"), fate.otherwise("loaded").alias("fate")
-    )
+    completed = materialize(rules.merge_halves(rules.as_staging(raw), members, gyms).drop("donor"))
+    judged = rules.validate(with_group_aggregates(completed, SAME_ROW, {"survivor": F.min("v_id")}))
+    resolved = mark_resolved(judged, fill_date_dimension(days, *LOAD_PERIOD))
+    staged_days = completed.select(F.col("visit_date").alias("visit_date_key")).distinct()
+    comparable = facts.join(staged_days, "visit_date_key", "left_semi").select(*FACT_VALUES)
     duplicate = F.col("v_id") != F.col("survivor")
-    ledger = skew_join(completed.select("v_id", "batch_no", same_row), fates, "same_row", "left").select(
-        "v_id",
-        "batch_no",
-        F.when(duplicate, "duplicate").otherwise(F.col("fate")).alias("fate"),
-        F.when(duplicate, F.col("survivor")).alias("kept_v_id"),
+    fate = first_label(
+        {"duplicate": duplicate, "review": F.col(FLAG) == 1, "unresolved": ~F.col("resolved"), "present": F.col("present")}
+    )
+    ledger = mark_matches(resolved, comparable.distinct(), "present").select(
+        "v_id", "batch_no", fate.otherwise("loaded").alias("fate"), F.when(duplicate, F.col("survivor")).alias("kept_v_id")
     )
     store = TableStore(spark, output_dir)
     with store.transaction() as transaction:
@@ -72,8 +69,7 @@ def visit_name_repair(spark: SparkSession, input_dir: str) -> DataFrame:
 def visit_half_merge_log(spark: SparkSession, input_dir: str) -> DataFrame:
     """List each row that receives a time when halves are merged, with the row that gave it."""
     raw, members, gyms = read_tables(spark, input_dir, "staged_visits", "gym_members", "gyms")
-    repaired = reuse(rules.repair_names(rules.as_staging(raw), members, gyms))
-    merged = rules.merge_halves(repaired.withColumn("lacked_time_in", F.col("time_in").isNull()))
+    merged = rules.merge_halves(rules.as_staging(raw).withColumn("lacked_time_in", F.col("time_in").isNull()), members, gyms)
     got_time_in = F.col("lacked_time_in") & F.col("time_in").isNotNull()
     return merged.filter(F.col("split_feed") & F.col("donor").isNotNull()).select(
         "v_id",
@@ -174,13 +170,12 @@ def card_sharing_visits(spark: SparkSession, input_dir: str) -> DataFrame:
     That count is the stay's overlaps on its card and day less those at its own gym, so a card
     shared by thousands costs a sweep and not their pairs.
     """
-    card_day = ["personal_code", "visit_date"]
     rows = rules.read_times(read_table(spark, input_dir, "staged_visits"))
-    rows = rows.filter(all_present([*card_day, "gym_code"]) & (F.col("time_in") < F.col("time_out")))
-    stays = rows.groupBy(*card_day, "gym_code", *TIMES).agg(F.min("v_id").alias("v_id"))
-    gyms_used = rows.groupBy(card_day).agg(F.count_distinct("gym_code").alias("gyms"))
-    stays = materialize(skew_join(stays, gyms_used.filter(F.col("gyms") > 1).drop("gyms"), card_day, "left_semi"))
-    anywhere = count_overlaps(stays, card_day, *TIMES, "anywhere")
-    here = count_overlaps(stays, [*card_day, "gym_code"], *TIMES, "here").select("v_id", "here")
+    rows = rows.filter(all_present([*CARD_DAY, "gym_code"]) & (F.col("time_in") < F.col("time_out")))
+    stays = rows.groupBy(*CARD_DAY, "gym_code", *TIMES).agg(F.min("v_id").alias("v_id"))
+    gyms_used = rows.groupBy(*CARD_DAY).agg(F.count_distinct("gym_code").alias("gyms"))
+    stays = materialize(skew_join(stays, gyms_used.filter(F.col("gyms") > 1).drop("gyms"), CARD_DAY, "left_semi"))
+    anywhere = count_overlaps(stays, CARD_DAY, *TIMES, "anywhere")
+    here = count_overlaps(stays, [*CARD_DAY, "gym_code"], *TIMES, "here").select("v_id", "here")
     clashes = (F.col("anywhere") - F.col("here")).alias("clashes")
-    return anywhere.join(here, "v_id").select("v_id", *card_day, "gym_code", clashes).filter(F.col("clashes") > 0)
+    return anywhere.join(here, "v_id").select("v_id", *CARD_DAY, "gym_code", clashes).filter(F.col("clashes") > 0)

@@ -55,7 +55,10 @@ def visit_etl_incremental(
     """
     store = warehouse.open_warehouse(spark, input_dir, warehouse_dir)
     raw = read_table(spark, input_dir, "staged_visits")
-    load_each_delivery(store, raw if batch_no is None else raw.filter(F.col("batch_no") == batch_no))
+    if batch_no is None:
+        load_each_delivery(store, raw)
+    else:
+        warehouse.load_delivery(store, raw, {batch_no}.intersection(warehouse.pending_batches(store, raw)))
     return warehouse.loaded_facts(store).select("v_id", "visit_id", "loaded_batch", *FACT_VALUES)
 
 
@@ -94,9 +97,7 @@ def load_each_delivery(store: TableStore, raw: DataFrame) -> None:
 
 def abandon_pass(store: TableStore, raw: DataFrame, batch_no: int) -> None:
     """Write a pass's facts and go no further, leaving the files that a crash at that point would."""
-    delivery = raw.filter(F.col("batch_no") == batch_no)
-    result = warehouse.run_incremental(warehouse.Star.of(store), store.read("staging"), delivery)
-    warehouse.append_facts(store.transaction(), result.facts, batch_no)
+    warehouse.append_facts(store.transaction(), warehouse.prepare_pass(store, raw, [batch_no]).facts, batch_no)
 
 
 def _load_at_once(spark: SparkSession, input_dir: str, warehouse_dir: str | None, halves: HalfRule) -> DataFrame:

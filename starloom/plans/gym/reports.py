@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.intervals import peak_overlap
-from starloom.operators.joins import skew_join
-from starloom.operators.layout import spread
+from starloom.operators.joins import join_each
 from starloom.operators.ordering import number_rows, ordered_listing
-from starloom.operators.warehouse import resolve_dimension_keys
+from starloom.operators.warehouse import star_summary
 from starloom.plans.gym import rules
 from starloom.plans.gym.rules import TIMES
 from starloom.sources.scratch import scratch_dir
@@ -30,8 +29,7 @@ def fact_listing_export(spark: SparkSession, input_dir: str, output_dir: str | N
     ``output_dir`` must not exist yet.
     """
     facts, gyms, members = read_tables(spark, input_dir, "visit_facts", "gyms", "gym_members")
-    coded = skew_join(facts, gyms.select("gym_id", "gym_code"), "gym_id", "left")
-    coded = skew_join(coded, members.select("member_id", "personal_code"), "member_id", "left")
+    coded = join_each(facts, [(gyms, "gym_id"), (members.select("member_id", "personal_code"), "member_id")], "left")
     columns = ["visit_id", "visit_date_key", "gym_code", "personal_code", "visit_duration", "day_part"]
     order = [F.asc_nulls_last(name) for name in ("visit_date_key", "gym_code", "personal_code", "visit_id")]
     listing = number_rows(coded.select(columns), order, "line_no").select("line_no", *columns)
@@ -49,13 +47,17 @@ def gym_usage_summary(spark: SparkSession, input_dir: str, output_dir: str | Non
         F.rtrim("day_name").alias("day_name"),
     )
     lookups = [(gyms.select("gym_id", "gym_code"), "gym_id"), (calendar, "visit_date_key")]
+    attributes = ["gym_code", "month_start", "day_name", "day_part"]
+    measures = {"visits": F.count("*"), "total_minutes": F.sum("visit_duration")}
+    per_member = star_summary(facts, lookups, [*attributes, "member_id"], measures)
+    # With a member's cells in one task, most of the cube's sixteen copies collapse before the shuffle.
     summary = (
-        resolve_dimension_keys(spread(facts, "member_id"), lookups)
-        .cube("gym_code", "month_start", "day_name", "day_part")
+        per_member.repartition("member_id")
+        .cube(*attributes)
         .agg(
-            F.count("*").alias("visits"),
+            F.sum("visits").alias("visits"),
             F.count_distinct("member_id").alias("members"),
-            F.sum("visit_duration").alias("total_minutes"),
+            F.sum("total_minutes").alias("total_minutes"),
         )
         .withColumn("mean_minutes", F.col("total_minutes") / F.col("visits"))
     )

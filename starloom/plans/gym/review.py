@@ -10,7 +10,7 @@ from starloom.functions.text import one_edit_keys, two_words
 from starloom.operators.cleaning import invalid_interval, is_half
 from starloom.operators.constraints import require_keys, require_none
 from starloom.operators.joins import skew_join
-from starloom.operators.layout import reuse
+from starloom.operators.layout import reuse, spread
 from starloom.operators.ordering import next_match, ordered_listing
 from starloom.operators.rows import delete_where, update_where
 from starloom.plans.gym import rules
@@ -101,9 +101,10 @@ def review_member_suggestions(spark: SparkSession, input_dir: str) -> DataFrame:
         lowered = codes.withColumn("code", F.lower("personal_code"))
         return lowered.withColumn("key", F.explode(one_edit_keys(F.col("code"))))
 
-    member_keys = with_keys(members.select("member_id", "personal_code")).select("key", "member_id")
+    member_keys = with_keys(spread(members, "member_id")).select("key", "member_id")
     typed_keys = with_keys(spellings.select("personal_code").distinct())
-    close = skew_join(typed_keys, member_keys, "key").drop("key").distinct()
+    # Spark's size estimate overlooks the many keys per code, so keep it from broadcasting them.
+    close = typed_keys.join(member_keys.hint("merge"), "key").drop("key").distinct()
     close = skew_join(close, members.withColumnRenamed("personal_code", "member_code"), "member_id")
 
     orders = [two_words("last_name", "first_name"), two_words("first_name", "last_name")]

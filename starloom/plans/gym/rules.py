@@ -16,8 +16,8 @@ from starloom.functions.logic import holds
 from starloom.functions.temporal import clock_seconds
 from starloom.functions.text import two_words
 from starloom.operators import cleaning
-from starloom.operators.joins import skew_join
-from starloom.operators.layout import reuse
+from starloom.operators.joins import find_hot_keys, skew_join
+from starloom.operators.layout import reuse, spread
 from starloom.operators.rows import add_columns, dedupe_keep_first, update_where
 from starloom.operators.warehouse import requeue
 
@@ -27,8 +27,9 @@ TIMES = ("time_in", "time_out")
 MEASURES = {"day_part": "string", "visit_duration": "int"}
 WORKING_COLUMNS = {PASSES: "int", **MEASURES}
 
-# Rows equal in these are about the same person's day, the same person's day at one gym, and the same visit.
-VISITOR_DAY = ("personal_code", "visit_date", "visitor_name")
+# Ever finer groups of staged rows, down to copies of one row.
+CARD_DAY = ("personal_code", "visit_date")
+VISITOR_DAY = (*CARD_DAY, "visitor_name")
 VISITOR_GYM_DAY = (*VISITOR_DAY, "gym_code")
 SAME_ROW = (*VISITOR_GYM_DAY, *TIMES)
 
@@ -40,8 +41,8 @@ DAY_PARTS = (*DAY_PART_BANDS, OTHER_DAY_PART)
 # The days that a load adds to the calendar.
 LOAD_PERIOD = (date(2025, 1, 1), date(2025, 12, 31))
 
-# A way to complete the halves among repaired rows.
-HalfRule = Callable[[DataFrame], DataFrame]
+# A way to get from staging, members and gyms to repaired rows with their halves completed.
+HalfRule = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
 
 def read_times(raw: DataFrame) -> DataFrame:
@@ -66,20 +67,24 @@ def repair_names(staging: DataFrame, members: DataFrame, gyms: DataFrame) -> Dat
     pass meets each dimension only once.
     """
     holder = ["last_name", "first_name"]
+    located = with_gym(spread(staging, "v_id"), gyms)
     named = cleaning.impute_from_dimension(
-        with_gym(staging, gyms), members, "personal_code", "visitor_name", two_words(*holder), ["member_id", *holder]
+        located, members, "personal_code", "visitor_name", two_words(*holder), ["member_id", *holder]
     )
     turned = cleaning.normalize_name_order(named, "visitor_name", F.col("split_feed") & F.col(PASSES).isNull())
     return turned.withColumn("bad_identity", ~cleaning.names_person("visitor_name", holder)).drop(*holder)
 
 
-def merge_halves(repaired: DataFrame) -> DataFrame:
-    """Fill a half from the first row of the visitor's day that has the missing time."""
-    return cleaning.merge_split_records(repaired, VISITOR_DAY, *TIMES, F.col("split_feed"), "v_id")
+def merge_halves(staging: DataFrame, members: DataFrame, gyms: DataFrame) -> DataFrame:
+    """Repair names, then fill each half from the first row of the visitor's day that has the missing time."""
+    hot = find_hot_keys(staging, CARD_DAY)
+    repaired = repair_names(staging, members, gyms)
+    return cleaning.merge_split_records(repaired, VISITOR_DAY, *TIMES, F.col("split_feed"), "v_id", hot)
 
 
-def pair_halves(repaired: DataFrame) -> DataFrame:
-    """Fill a half from its neighbour in time, which keeps several visits in a day apart."""
+def pair_halves(staging: DataFrame, members: DataFrame, gyms: DataFrame) -> DataFrame:
+    """Repair names, then fill each half from its neighbour in time, which keeps several visits in a day apart."""
+    repaired = reuse(repair_names(staging, members, gyms))
     return cleaning.pair_split_records(repaired, VISITOR_GYM_DAY, *TIMES, F.col("split_feed"), "v_id")
 
 
@@ -93,15 +98,18 @@ def derive_measures(staging: DataFrame) -> DataFrame:
 
 
 def validate(completed: DataFrame) -> DataFrame:
-    """Drop repeats, measure the rows with valid times, and flag bad times and bad identities."""
-    distinct = dedupe_keep_first(completed.drop(*MEASURES, "donor"), SAME_ROW, "v_id")
-    timed = cleaning.flag_invalid_interval(add_columns(distinct, MEASURES), *TIMES, FLAG)
+    """Measure the rows with valid times, and flag bad times and bad identities."""
+    timed = cleaning.flag_invalid_interval(completed, *TIMES, FLAG)
     return update_where(derive_measures(timed), F.col("bad_identity"), {FLAG: F.lit(1)})
 
 
 def clean_visits(staging: DataFrame, members: DataFrame, gyms: DataFrame, halves: HalfRule = merge_halves) -> DataFrame:
-    """The whole pass: repair names, complete halves, drop repeats and flag what a person must look at."""
-    return validate(halves(reuse(repair_names(staging, members, gyms))))
+    """The whole pass: repair names, complete halves, drop repeats and flag what a person must look at.
+
+    Leftover rows are measured afresh, since a correction may have changed their times.
+    """
+    completed = halves(staging, members, gyms).drop(*MEASURES, "donor")
+    return validate(add_columns(dedupe_keep_first(completed, SAME_ROW, "v_id"), MEASURES))
 
 
 def split_gym_halves(raw: DataFrame, gyms: DataFrame) -> DataFrame:

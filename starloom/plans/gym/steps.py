@@ -20,12 +20,12 @@ def _staging(spark: SparkSession, input_dir: str) -> DataFrame:
     return rules.as_staging(read_table(spark, input_dir, "staged_visits"))
 
 
-def _repaired(spark: SparkSession, input_dir: str) -> DataFrame:
-    return rules.repair_names(_staging(spark, input_dir), *read_tables(spark, input_dir, "gym_members", "gyms"))
+def _pass_inputs(spark: SparkSession, input_dir: str) -> list[DataFrame]:
+    return [_staging(spark, input_dir), *read_tables(spark, input_dir, "gym_members", "gyms")]
 
 
 def _cleaned(spark: SparkSession, input_dir: str) -> DataFrame:
-    return rules.clean_visits(_staging(spark, input_dir), *read_tables(spark, input_dir, "gym_members", "gyms"))
+    return rules.clean_visits(*_pass_inputs(spark, input_dir))
 
 
 def serially_staged_visits(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -67,17 +67,17 @@ def names_in_common_order(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def times_after_merging(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every row's times once halves are filled from the visitor's day."""
-    return rules.merge_halves(_repaired(spark, input_dir)).select("v_id", *TIMES)
+    return rules.merge_halves(*_pass_inputs(spark, input_dir)).select("v_id", *TIMES)
 
 
 def times_after_pairing(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every row's times once distinct halves are paired in time order."""
-    return rules.pair_halves(_repaired(spark, input_dir)).select("v_id", *TIMES)
+    return rules.pair_halves(*_pass_inputs(spark, input_dir)).select("v_id", *TIMES)
 
 
 def rows_changed_by_merging(spark: SparkSession, input_dir: str) -> DataFrame:
     """The rows and columns whose time merging fills."""
-    merged = rules.merge_halves(_repaired(spark, input_dir))
+    merged = rules.merge_halves(*_pass_inputs(spark, input_dir))
     return rows.changed_rows(_staging(spark, input_dir), merged, "v_id", TIMES, ["visit_date", "personal_code"])
 
 

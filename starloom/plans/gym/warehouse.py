@@ -1,18 +1,18 @@
 """The stored star schema and the pass that moves staged visits into it.
 
 A warehouse is a :class:`~starloom.sources.store.TableStore` with the tables ``dim_gym``,
-``dim_member``, ``dim_date``, ``fact_visit``, ``staging`` and, after a pass, ``unresolved``. A pass
+``dim_member``, ``dim_date``, ``fact_visit``, ``staging`` and ``unresolved``. A pass
 commits its facts, its leftovers and the numbers of its deliveries together, so it happens exactly
 once however often it is stopped or repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,14 +90,14 @@ def create_warehouse(store: TableStore, input_dir: str, staging: DataFrame) -> N
         written_facts, written_staging, *_ = in_parallel(
             store.spark,
             partial(transaction.replace, "fact_visit", facts, ["visit_month"], last=F.max("visit_id")),
-            partial(transaction.replace, "staging", _staging_columns(staging), last=F.max("v_id")),
+            partial(transaction.replace, "staging", staging, last=F.max("v_id"), batches=F.collect_set("batch_no")),
             partial(transaction.replace_all, dim_gym=gyms, dim_member=members, dim_date=calendar),
             partial(require_keys, keys),
         )
         transaction.declare("unresolved", StructType.fromDDL(STAGING_SCHEMA))
         transaction.set("last_visit_id", written_facts["last"] or 0)
         transaction.set("last_v_id", written_staging["last"] or 0)
-        transaction.set("staged_batches", [])
+        transaction.set("staged_batches", sorted(written_staging["batches"]))
         transaction.set("finished_batches", [])
 
 
@@ -113,9 +113,9 @@ def open_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str | Non
 
 
 def pending_batches(warehouse: Snapshot, raw: DataFrame) -> list[int]:
-    """The numbers of the deliveries in ``raw`` that have had no pass yet, ascending."""
+    """The numbers of the deliveries, in ``raw`` or in staging, that have had no pass yet, ascending."""
     delivered = {row.batch_no for row in raw.select("batch_no").distinct().collect()}
-    return sorted(delivered.difference(warehouse.get("finished_batches")))
+    return sorted(delivered.union(warehouse.get("staged_batches")).difference(warehouse.get("finished_batches")))
 
 
 def mark_resolved(cleaned: DataFrame, dates: DataFrame) -> DataFrame:
@@ -150,6 +150,15 @@ def run_incremental(star: Star, review: DataFrame, batch: DataFrame, halves: Hal
     return run_etl(star, requeue(review, FLAG).unionByName(as_staging(batch)), halves)
 
 
+def prepare_pass(
+    warehouse: Snapshot, raw: DataFrame, batches: Sequence[int], halves: HalfRule = merge_halves
+) -> PassResult:
+    """Work out a pass over the leftovers and the given deliveries, which come from ``raw`` unless already staged."""
+    unstaged = set(batches).difference(warehouse.get("staged_batches"))
+    staging = warehouse.read("staging").filter(~_waits(warehouse, batches))
+    return run_incremental(Star.of(warehouse), staging, raw.filter(F.col("batch_no").isin(unstaged)), halves)
+
+
 def append_facts(transaction: Transaction, facts: DataFrame, batch_no: int) -> int:
     """Append a pass's facts to the fact table and return their number."""
     rows = _by_month(facts.withColumn("loaded_batch", F.lit(batch_no)))
@@ -159,23 +168,25 @@ def append_facts(transaction: Transaction, facts: DataFrame, batch_no: int) -> i
     return written["rows"]
 
 
-def load_delivery(store: TableStore, raw: DataFrame, batches: Sequence[int], halves: HalfRule = merge_halves) -> None:
-    """Run one pass over the rows of ``raw`` with the given batch numbers; finished ones are ignored."""
+def load_delivery(store: TableStore, raw: DataFrame, batches: Iterable[int], halves: HalfRule = merge_halves) -> None:
+    """Run and commit one pass over the deliveries with the given numbers; finished ones are ignored."""
     finished = store.get("finished_batches")
     batches = sorted(set(batches).difference(finished))
     if not batches:
         return
-    delivery = raw.filter(F.col("batch_no").isin(batches))
-    result = run_incremental(Star.of(store), store.read("staging"), delivery, halves)
+    result = prepare_pass(store, raw, batches, halves)
+    staging = result.review.unionByName(store.read("staging").filter(_waits(store, batches)))
     with store.transaction() as transaction:
         loaded, left, unresolved = in_parallel(
             store.spark,
             partial(append_facts, transaction, result.facts, batches[-1]),
-            partial(transaction.replace, "staging", result.review),
+            partial(transaction.replace, "staging", staging, flagged=F.count(PASSES)),
             partial(transaction.append, "unresolved", result.unresolved),
         )
         transaction.set("finished_batches", finished + batches)
-        transaction.report("last_pass", batches=batches, loaded=loaded, left=left["rows"], unresolved=unresolved["rows"])
+        transaction.report(
+            "last_pass", batches=batches, loaded=loaded, left=left["flagged"], unresolved=unresolved["rows"]
+        )
 
 
 def loaded_facts(warehouse: Snapshot) -> DataFrame:
@@ -183,6 +194,12 @@ def loaded_facts(warehouse: Snapshot) -> DataFrame:
     return warehouse.read("fact_visit").filter(F.col("v_id").isNotNull())
 
 
+def _waits(warehouse: Snapshot, batches: Sequence[int]) -> Column:
+    """Whether a staging row belongs to a delivery whose turn comes after these."""
+    later = set(warehouse.get("staged_batches")).difference(warehouse.get("finished_batches"), batches)
+    return F.col("batch_no").isin(later)
+
+
 def _by_month(facts: DataFrame) -> DataFrame:
     return facts.withColumn("visit_month", F.trunc("visit_date_key", "month"))
 

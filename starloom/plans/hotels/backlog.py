@@ -6,17 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.logic import all_present, holds
-from starloom.functions.nested import count_at, elements_at
+from starloom.functions.nested import count_at
 from starloom.operators.documents import map_nested, pull_nested
 from starloom.operators.joins import skew_join
+from starloom.operators.layout import spread
 from starloom.operators.ordering import MAX_KEY, number_rows
 from starloom.operators.replacements import net_replacements
 from starloom.plans.hotels.collection import (
+    BOOKING_PLACE,
     BOOKINGS,
     FACILITIES,
     NOTE_SEPARATOR,
     ROOM_PLACE,
     document_view,
+    guest_rows,
     open_collection,
     reservers,
     room_rows,
@@ -47,8 +50,7 @@ def _request_problem() -> Column:
 
 
 def _reservations(hotels: DataFrame) -> DataFrame:
-    bookings = hotels.select("doc_oid", F.posexplode(elements_at(BOOKINGS)).alias("booking_no", "booking"))
-    return bookings.select("doc_oid", "booking_no", F.explode(reservers(F.col("booking"))).alias("guest_name"))
+    return guest_rows(hotels).filter(F.col("made_reservation") == "yes").select(*BOOKING_PLACE, "guest_name")
 
 
 def _is_cancelled(booking: Column) -> Column:
@@ -63,7 +65,8 @@ def apply_cancellations(hotels: DataFrame, requests: DataFrame) -> DataFrame:
     names = requests.filter(_usable("cancel")).select("guest_name").distinct()
     affected = skew_join(_reservations(hotels), names, "guest_name", "left_semi")
     per_hotel = affected.groupBy("doc_oid").agg(F.collect_set("guest_name").alias("cancelled_names"))
-    joined = hotels.join(per_hotel, "doc_oid", "left").withColumn("removed", count_at(BOOKINGS, _is_cancelled))
+    joined = spread(hotels, "doc_oid").join(per_hotel, "doc_oid", "left")
+    joined = joined.withColumn("removed", count_at(BOOKINGS, _is_cancelled))
     return pull_nested(joined, BOOKINGS, _is_cancelled).drop("cancelled_names")
 
 
@@ -78,7 +81,7 @@ def lasting_notes(hotels: DataFrame, requests: DataFrame) -> DataFrame:
     notes = requests.filter(_usable("note")).select("position", "guest_name", "new_text")
     bookings = (
         skew_join(_reservations(hotels), cancels, "guest_name", "left")
-        .groupBy("doc_oid", "booking_no")
+        .groupBy(*BOOKING_PLACE)
         .agg(F.coalesce(F.min("cancelled_at"), F.lit(MAX_KEY)).alias("until"), F.collect_set("guest_name").alias("names"))
     )
     held = materialize(bookings.select("doc_oid", "until", F.explode("names").alias("guest_name")))

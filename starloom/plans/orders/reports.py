@@ -41,32 +41,31 @@ def _placed_orders(tables: OrderTables) -> DataFrame:
 def order_star_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise order lines by year, region, nation and part type, with subtotals at every ``depth``.
 
-    A plain rollup with two distinct counts would copy each line fifteen times. An order has one
-    customer, year and place, so lines are summed per order and orders per customer instead, and both
-    distinct counts become plain counts.
+    A plain rollup with two distinct counts would copy each line fifteen times. But an order has one
+    customer and year, and a customer one place, so once lines are summed per order and orders per
+    customer and year, the counts simply add up. Only the grand total must count customers again.
     """
     tables = read_order_tables(spark, input_dir)
     lookups = [(tables.suppliers, "supplier_key"), (tables.parts, "part_key"), (_placed_orders(tables), "order_key")]
-    lines = resolve_dimension_keys(tables.lines, lookups)
-    order = ["order_key", "customer_key", *SUMMARY_LEVELS[:-1]]
-    finest = len(SUMMARY_LEVELS)
-    per_order = lines.groupingSets([[*order, "part_type"], order], *order, "part_type").agg(
-        (finest - F.grouping("part_type")).alias("depth"),
-        F.count("*").alias("line_count"),
-        F.lit(1).alias("order_count"),
-        F.sum("net_amount").alias("net_amount"),
+    order, finest = ["order_key", "customer_key", "order_year", "nation_key"], len(SUMMARY_LEVELS)
+    cell = ["depth", "order_year", "nation_key", "part_type"]
+    lines, orders, amount = (F.sum(name).alias(name) for name in ("line_count", "order_count", "net_amount"))
+    per_customer = (
+        resolve_dimension_keys(tables.lines, lookups)
+        .groupingSets([[*order, "part_type"], order], *order, "part_type")
+        .agg((finest - F.grouping("part_type")).alias("depth"), F.count("*").alias("line_count"), amount)
+        .groupBy("customer_key", *cell)
+        .agg(lines, F.count("*").alias("order_count"), amount)
     )
-    line_count, order_count, net_amount = sums = [F.sum(name).alias(name) for name in ("line_count", "order_count", "net_amount")]
-    per_customer = per_order.groupBy("customer_key", "depth", *SUMMARY_LEVELS).agg(*sums)
-
-    depths = F.sequence(F.when(F.col("depth") == finest, finest).otherwise(0), F.col("depth"))
-    shown = [F.when(F.col("depth") > at, F.col(level)).alias(level) for at, level in enumerate(SUMMARY_LEVELS)]
+    depth = F.col("depth")
+    depths = F.sequence(F.when(depth == finest, finest).otherwise(0), depth)
+    shown = [F.when(depth > at, F.col(level)).alias(level) for at, level in enumerate(SUMMARY_LEVELS)]
+    customers = F.count_if(depth > 0) + F.count_distinct(F.when(depth == 0, F.col("customer_key")))
     summary = (
-        per_customer.withColumn("depth", F.explode(depths))
-        .groupBy("customer_key", "depth", *shown)
-        .agg(*sums)
-        .groupBy("depth", *SUMMARY_LEVELS)
-        .agg(line_count, order_count, F.count("*").alias("customer_count"), net_amount)
+        per_customer.join(tables.places, "nation_key")
+        .withColumn("depth", F.explode(depths))
+        .groupBy("depth", *shown)
+        .agg(lines, orders, customers.alias("customer_count"), amount)
     )
     return publish(spark, output_dir, order_summary=summary).read("order_summary")
 
@@ -93,13 +92,12 @@ def order_top_parts(spark: SparkSession, input_dir: str, k: int = 10) -> DataFra
     tables = read_order_tables(spark, input_dir)
     lines = tables.lines.withColumn("amount", _cents("price")).dropna(subset="amount")
     lookups = [(_placed_orders(tables).dropna(subset="region_key"), "order_key"), (tables.parts, "part_key")]
-    by = ["region_name", "order_year", "part_key"]
-    sales = star_summary(lines, lookups, by, {"amount": F.sum("amount")})
-    sales = sales.select(F.struct("region_name", "order_year").alias("market"), "part_key", "amount")
-    totals = sales.groupBy("market").agg(F.sum("amount").alias("total"))
-    best = top_per_group(sales, ["market"], [F.desc("amount"), "part_key"], k).join(totals, "market")
+    market = ["region_name", "order_year"]
+    sales = star_summary(lines, lookups, [*market, "part_key"], {"amount": F.sum("amount")})
+    totals = sales.groupBy(market).agg(F.sum("amount").alias("total"))
+    best = top_per_group(sales, market, [F.desc("amount"), "part_key"], k).join(totals, market)
     return best.join(tables.parts, "part_key").select(
-        "market.*", "rank_no", "part_key", "part_name", "amount", _ratio("amount", "total").alias("amount_share")
+        *market, "rank_no", "part_key", "part_name", "amount", _ratio("amount", "total").alias("amount_share")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.logic import first_label
 from starloom.operators.constraints import require_keys, require_none
-from starloom.operators.joins import mark_matches, skew_join
+from starloom.operators.joins import join_each, mark_matches, skew_join
 from starloom.operators.rows import union_all
 from starloom.operators.warehouse import describe_days
 from starloom.session import in_parallel
@@ -75,16 +75,16 @@ def checked_lines(tables: OrderTables) -> DataFrame:
     """Every order line as a fact, with the first ``reason`` why it does not resolve, if there is one."""
     homes = mark_matches(tables.customers.select("customer_key", "nation_key"), tables.places.select("nation_key"), "placed")
     orders = skew_join(tables.orders, homes, "customer_key", "left").withColumn("ordered", F.lit(True))
-    lines = skew_join(tables.lines, orders, "order_key", "left")
-    lines = mark_matches(lines, tables.parts.select("part_key"), "stocked")
-    lines = mark_matches(lines, tables.suppliers.select("supplier_key"), "supplied")
+    parts = tables.parts.select("part_key", F.lit(True).alias("stocked"))
+    suppliers = tables.suppliers.select("supplier_key", F.lit(True).alias("supplied"))
+    lines = join_each(tables.lines, [(orders, "order_key"), (parts, "part_key"), (suppliers, "supplier_key")], "left")
     reason = first_label(
         {
             "unknown_order": F.col("ordered").isNull(),
             "unknown_customer": F.col("placed").isNull(),
             "unknown_nation": ~F.col("placed"),
-            "unknown_part": ~F.col("stocked"),
-            "unknown_supplier": ~F.col("supplied"),
+            "unknown_part": F.col("stocked").isNull(),
+            "unknown_supplier": F.col("supplied").isNull(),
             "no_order_date": F.col("date_key").isNull(),
         }
     )

@@ -164,8 +164,9 @@ def add_requested_edges(graph: Graph, requests: DataFrame) -> Graph:
 
 def _fruitless_edge_requests(named_nodes: DataFrame, requests: DataFrame) -> DataFrame:
     asked = requests.filter(_is_kind("add_edge")).withColumn("target_label", target_label())
-    asked = mark_matches(asked, named_nodes.filter(is_user()).select("user_name"), "has_source")
-    asked = mark_matches(asked, named_nodes.select("node_label", "name").toDF("target_label", "target_name"), "has_target")
+    asked = mark_matches(asked, named_nodes.filter(is_user()).select("user_name").distinct(), "has_source")
+    targets = named_nodes.select("node_label", "name").distinct().toDF("target_label", "target_name")
+    asked = mark_matches(asked, targets, "has_target")
     missing = first_label({"unknown_source": ~F.col("has_source"), "unknown_target": ~F.col("has_target")})
     return asked.select(*requests.columns, F.coalesce(request_problem(), missing).alias("reason")).dropna(subset="reason")
 

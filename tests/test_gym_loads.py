@@ -108,9 +108,11 @@ def test_repeating_the_load_adds_nothing(spark, small, folder):
     assert tuples_of(TableStore(spark, folder).read("staging"), "v_id", PASSES) == [(n, 1) for n in (1, 5, 6, 7)]
 
 
-def test_setup_replaces_an_earlier_warehouse(spark, small, folder):
+def test_setup_stages_all_deliveries_and_replaces_an_earlier_warehouse(spark, small, folder):
     fresh = tuples_of(loads.warehouse_setup(spark, small, folder))
-    assert loads.visit_etl_load(spark, small, folder).count() == 8
+    assert loads.visit_etl_incremental(spark, small, folder, batch_no=1).count() == 5
+    left = [(n, 1) for n in (1, 5, 6, 7, 12)] + [(n, None) for n in (14, 15, 16)]
+    assert tuples_of(TableStore(spark, folder).read("staging"), "v_id", PASSES) == left
     assert tuples_of(loads.warehouse_setup(spark, small, folder)) == fresh
 
 
