@@ -6,6 +6,7 @@ iteration at most.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from starloom.operators.joins import repeated_join, skew_join
 from starloom.operators.rows import union_all
 from starloom.sources.scratch import materialize, materialize_measured
 
+PLAIN_LEVELS = 24
 MAX_SEPARATE_LEVELS = 8
 # The share of nodes that may change their label in one iteration. If all did, neighbours could swap for ever.
 MOVING_PERCENT = 85
@@ -63,20 +65,64 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return _named_groups(nodes, pairs.select("high", "low").toDF("id", "label"))
 
 
-def shortest_hops(links: DataFrame, starts: DataFrame) -> DataFrame:
-    """Breadth-first search: each reachable ``id``, its ``hops`` and ``via``, its lowest predecessor on a shortest route."""
-    frontier, figures = materialize_measured(starts.select("id", F.lit(None).cast("bigint").alias("via")))
-    levels = [frontier.withColumn("hops", F.lit(0))]
-    with repeated_join(links.select("src", "dst"), "src") as join_links:
-        for hops in count(1):
+def shortest_hops(links: DataFrame, starts: DataFrame, plain_levels: int = PLAIN_LEVELS) -> DataFrame:
+    """Each ``id`` reachable from ``starts``, its least ``hops`` and ``via``, its lowest predecessor on such a route.
+
+    This is a breadth-first search. If it is still going after ``plain_levels``, shortcuts are laid
+    along the chains ahead, so that a chain costs iterations by the logarithm of its length.
+    """
+    steps = links.select("src", "dst", F.lit(1).alias("length"), F.col("src").alias("via"))
+    frontier = materialize(starts.select("id", F.lit(0).alias("hops"), F.lit(None).cast("bigint").alias("via")))
+    routes, frontier = _advance(steps, frontier, frontier, range(plain_levels))
+    if frontier is None:
+        return routes
+    ahead = materialize(skew_join(steps, routes.select(F.col("id").alias("dst")), "dst", "left_anti"))
+    routes, _ = _advance(materialize(union_all([ahead, *_chain_shortcuts(ahead)])), routes, frontier, count())
+    return _best_routes(routes)
+
+
+def _best_routes(routes: DataFrame) -> DataFrame:
+    return routes.groupBy("id").agg(F.min(F.struct("hops", "via")).alias("best")).select("id", "best.*")
+
+
+def _advance(
+    steps: DataFrame, routes: DataFrame, frontier: DataFrame, iterations: Iterable[int]
+) -> tuple[DataFrame, DataFrame | None]:
+    """Extend the frontier's routes while they beat the known ones. The frontier is None once none does."""
+    known = [routes]
+    is_no_better = F.expr("id = known_id AND (hops, via) >= (known_hops AS hops, known_via AS via)")
+    with repeated_join(steps, "src") as join_steps:
+        for _ in iterations:
+            if len(known) == MAX_SEPARATE_LEVELS:
+                known = [materialize(union_all(known))]
+            offers = join_steps(frontier.selectExpr("id AS src", "hops")).selectExpr("dst AS id", "hops + length AS hops", "via")
+            better = _best_routes(offers).join(union_all(known).toDF("known_id", "known_hops", "known_via"), is_no_better, "left_anti")
+            frontier, figures = materialize_measured(better)
             if not figures["rows"]:
-                return union_all(levels)
-            if len(levels) == MAX_SEPARATE_LEVELS:
-                levels = [materialize(union_all(levels))]
-            reached = join_links(frontier.select(F.col("id").alias("src")), "left_semi")
-            reached = reached.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("via"))
-            frontier, figures = materialize_measured(reached.join(union_all(levels), "id", "left_anti"))
-            levels.append(frontier.withColumn("hops", F.lit(hops)))
+                return union_all(known), None
+            known.append(frontier)
+    return union_all(known), frontier
+
+
+def _chain_shortcuts(steps: DataFrame) -> Iterator[DataFrame]:
+    """Steps of length 2, 4, 8 and so on through the nodes that offer only one way to go on.
+
+    A link has at most one such continuation, so doubling never adds rows.
+    """
+    exits = steps.groupBy(F.col("src").alias("dst")).agg(F.count("*").alias("exits"), F.array(F.min("dst"), F.max("dst")).alias("ends"))
+    onward = F.array_except("ends", F.array("src"))
+    forced = skew_join(steps, exits.filter(F.col("exits") <= 2), "dst").filter(F.array_size(onward) == 1)
+    # A jump starts with the link (src, first) and ends in dst, from where it must go on to next.
+    jumps, figures = materialize_measured(forced.select(*steps.columns, F.col("dst").alias("first"), onward[0].alias("next")))
+    for _ in range(figures["rows"].bit_length() - 1):
+        second = jumps.select(F.col("src").alias("dst"), F.col("first").alias("next"), F.struct("*").alias("then"))
+        doubled = skew_join(jumps, second, ["dst", "next"]).select(
+            "src", "first", (F.col("length") * 2).alias("length"), "then.via", "then.dst", "then.next"
+        )
+        jumps, figures = materialize_measured(doubled)
+        if not figures["rows"]:
+            return
+        yield jumps.select(steps.columns)
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float, iterations: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import skew_join
 from starloom.operators.layout import hot_key_rows, is_large
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import checkpoint, materialize
 
 Order = Sequence[Column | str]
 
@@ -27,14 +27,14 @@ def ordered_listing(rows: DataFrame, by: Sequence[str], limit: int | None = None
     return ordered if limit is None else ordered.limit(limit)
 
 
-def number_rows(rows: DataFrame, order_by: Order, name: str, after: int = 0) -> DataFrame:
+def number_rows(rows: DataFrame, order_by: Order, name: str, after: int = 0, in_order: bool = False) -> DataFrame:
     """Add the column ``name``, counting from ``after + 1`` without gaps in the given total order.
 
     The rows are sorted into ranges and written once, which pins each to its range. Only the
-    ranges' sizes are collected.
+    ranges' sizes are collected. With ``in_order`` the result's partitions and rows stay sorted.
     """
     ranged = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    placed = materialize(ranged.withColumn(name, F.monotonically_increasing_id()))
+    placed = (checkpoint if in_order else materialize)(ranged.withColumn(name, F.monotonically_increasing_id()))
     range_no = F.shiftright(name, ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(range_no).count().collect())
     firsts = accumulate((sizes.get(at, 0) for at in range(max(sizes, default=0))), initial=after + 1)

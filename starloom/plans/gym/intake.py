@@ -27,7 +27,7 @@ def stage_delivery_files(spark: SparkSession, input_dir: str, warehouse_dir: str
 
     Ids continue from the last one ever issued, so the ids of purged rows are never used again. The
     table ``intake_log`` ties each id to its record and keeps the text of unreadable times.
-    Returns the staging rows that came from files.
+    Returns the rows that this run staged.
     """
     store = TableStore(spark, warehouse_dir)
     staged_before = store.get("staged_batches", [])
@@ -48,8 +48,7 @@ def stage_delivery_files(spark: SparkSession, input_dir: str, warehouse_dir: str
         transaction.set("staged_batches", staged_before + batches)
         transaction.report("last_intake", batches=batches, staged=written["rows"])
     bad_time = F.coalesce(*unreadable).isNotNull().alias("bad_time")
-    logged = store.read("staging").join(store.read("intake_log"), "v_id")
-    return logged.select("v_id", "batch_no", "source_no", *VISIT_COLUMNS, bad_time, FLAG)
+    return staged.select("v_id", "batch_no", "source_no", *VISIT_COLUMNS, bad_time, FLAG)
 
 
 def upgrade_staging(store: TableStore, wider_rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.intervals import peak_overlap
 from starloom.operators.joins import join_each
-from starloom.operators.ordering import number_rows, ordered_listing
+from starloom.operators.ordering import number_rows
 from starloom.operators.warehouse import star_summary
 from starloom.plans.gym import rules
 from starloom.plans.gym.rules import TIMES
@@ -32,9 +32,9 @@ def fact_listing_export(spark: SparkSession, input_dir: str, output_dir: str | N
     coded = join_each(facts, [(gyms, "gym_id"), (members.select("member_id", "personal_code"), "member_id")], "left")
     columns = ["visit_id", "visit_date_key", "gym_code", "personal_code", "visit_duration", "day_part"]
     order = [F.asc_nulls_last(name) for name in ("visit_date_key", "gym_code", "personal_code", "visit_id")]
-    listing = number_rows(coded.select(columns), order, "line_no").select("line_no", *columns)
+    listing = number_rows(coded.select(columns), order, "line_no", in_order=True).select("line_no", *columns)
     output_dir = output_dir or scratch_dir(spark, "fact-listing")
-    ordered_listing(listing, ["line_no"]).write.parquet(output_dir)
+    listing.write.parquet(output_dir)
     return spark.read.schema(listing.schema).parquet(output_dir)
 
 
@@ -83,7 +83,8 @@ def gym_rolling_active_members(spark: SparkSession, input_dir: str) -> DataFrame
     running sum. Both windows hold at most one row per day.
     """
     facts, gyms, days = read_tables(spark, input_dir, "visit_facts", "gyms", "calendar_days")
-    first, last = facts.agg(F.min("visit_date_key"), F.max("visit_date_key")).first()
+    span_of_facts = [facts.agg(bound("visit_date_key")).scalar() for bound in (F.min, F.max)]
+    first, last = days.filter(F.col("date_key").between(*span_of_facts)).agg(F.min("date_key"), F.max("date_key")).first()
     period = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
     every_day = gyms.select("gym_id", F.explode(period).alias("date_key"), F.lit(True).alias("listed"))
 

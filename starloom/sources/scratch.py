@@ -58,3 +58,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_dir(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage, keeping their partitions and order."""
+    context, folder = rows.sparkSession.sparkContext, _shared_folder(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()

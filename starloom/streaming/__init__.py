@@ -1,6 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
-Each has a function that takes a streaming DataFrame, for production, and a job that replays a
-stored input table through that function, for backfills and rehearsals. None sets a watermark:
-late rows always count.
+A job takes what has arrived in its ``inbox_dir`` since its last run, or without one replays the
+input table. Give each job a store of its own. None sets a watermark: late rows always count.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import skew_join
 from starloom.operators.movelog import board_snapshots, game_outcomes, judge_attempts
 from starloom.sources.store import Transaction
-from starloom.streaming.runner import drain_into, replay_table
+from starloom.streaming.runner import drain_into, follow_table
 
 
 def keep_games_current(source: DataFrame, store_dir: str, checkpoint_dir: str) -> None:
@@ -28,6 +28,9 @@ def _replay_touched_games(transaction: Transaction, batch: DataFrame) -> None:
     transaction.upsert("games", games.select("game_id", "last_seq", "moves", rejected, "board", "outcome"), ["game_id"])
 
 
-def game_status_stream(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def game_status_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Keep every game's board and outcome current from moves that come late or twice; return the final states."""
-    return replay_table(spark, input_dir, "game_moves", output_dir, keep_games_current).read("games")
+    day = "unix_date(to_date(played_at))"
+    return follow_table(spark, "game_moves", keep_games_current, input_dir, inbox_dir, output_dir, day).read("games")

@@ -15,7 +15,7 @@ from starloom.plans.gym.rules import PASSES, VISITOR_GYM_DAY
 from starloom.plans.gym.warehouse import FACT_VALUES
 from starloom.sources.store import TableStore, Transaction
 from starloom.sources.tables import read_table
-from starloom.streaming.runner import drain, drain_into, replay_table
+from starloom.streaming.runner import drain, drain_into, follow_table
 
 CHECKIN_HOUR = ("gym_id", "visit_date", "hour_of_day")
 
@@ -33,10 +33,12 @@ def run_stream(source: DataFrame, warehouse_dir: str, checkpoint_dir: str) -> No
     drain(source, checkpoint_dir, load)
 
 
-def visit_etl_stream(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def visit_etl_stream(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Run the incremental load as a stream; list the rows it loaded and those still under review."""
     root = warehouse.open_warehouse(spark, input_dir, warehouse_dir).root
-    store = replay_table(spark, input_dir, "staged_visits", root, run_stream, max_bytes=None)
+    store = follow_table(spark, "staged_visits", run_stream, input_dir, inbox_dir, root, max_bytes=None)
     loaded = warehouse.loaded_facts(store).select(
         "v_id", F.lit("loaded").alias("state"), F.col("loaded_batch").alias("last_batch"), "passes", *FACT_VALUES
     )
@@ -69,10 +71,13 @@ def keep_halves_paired(gyms: DataFrame, source: DataFrame, store_dir: str, check
     drain_into(source, store_dir, checkpoint_dir, pair_again)
 
 
-def visit_half_pairing_stream(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def visit_half_pairing_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Pair check-ins and check-outs as they arrive; list the final pairs and waiting halves."""
     consume = partial(keep_halves_paired, read_table(spark, input_dir, "gyms"))
-    return rules.list_pairs(replay_table(spark, input_dir, "staged_visits", output_dir, consume).read("halves"))
+    store = follow_table(spark, "staged_visits", consume, input_dir, inbox_dir, output_dir)
+    return rules.list_pairs(store.read("halves"))
 
 
 def keep_checkins_counted(gyms: DataFrame, source: DataFrame, store_dir: str, checkpoint_dir: str) -> None:
@@ -94,7 +99,9 @@ def keep_checkins_counted(gyms: DataFrame, source: DataFrame, store_dir: str, ch
     drain_into(counts, store_dir, checkpoint_dir, store_changed, "update")
 
 
-def gym_hourly_checkins_stream(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def gym_hourly_checkins_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Count check-ins per gym, day and hour as they arrive; return the final counts."""
     consume = partial(keep_checkins_counted, read_table(spark, input_dir, "gyms"))
-    return replay_table(spark, input_dir, "staged_visits", output_dir, consume).read("hourly_checkins")
+    return follow_table(spark, "staged_visits", consume, input_dir, inbox_dir, output_dir).read("hourly_checkins")

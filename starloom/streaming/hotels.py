@@ -13,7 +13,7 @@ from starloom.plans.hotels.feed import CONTENT, check_exports, export_version, n
 from starloom.session import in_parallel
 from starloom.sources.store import TableStore, Transaction
 from starloom.sources.tables import read_table
-from starloom.streaming.runner import drain_into, replay_table
+from starloom.streaming.runner import drain_into, follow_table
 
 
 def keep_collection_current(source: DataFrame, collection_dir: str, checkpoint_dir: str) -> None:
@@ -35,14 +35,16 @@ def _merge_exports(transaction: Transaction, feed: DataFrame) -> None:
         feed.sparkSession,
         partial(transaction.upsert, "hotels", winners.select("doc_oid", *CONTENT), ["doc_oid"]),
         partial(transaction.upsert, "versions", winners.select("doc_oid", "exported_at", "feed_id"), ["doc_oid"]),
-        partial(transaction.append, "quarantine", unusable(exports)),
+        partial(transaction.upsert, "quarantine", unusable(exports), ["feed_id"]),
     )
 
 
-def hotel_upsert_stream(spark: SparkSession, input_dir: str, collection_dir: str | None = None) -> DataFrame:
+def hotel_upsert_stream(
+    spark: SparkSession, input_dir: str, collection_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Keep the collection current from exports that come late, twice or broken; return the final documents."""
     store = TableStore(spark, collection_dir)
     with store.transaction() as transaction:
         transaction.read_or_create("hotels", read_table(spark, input_dir, "hotels"))
-    store = replay_table(spark, input_dir, "hotel_feed", store.root, keep_collection_current)
+    store = follow_table(spark, "hotel_feed", keep_collection_current, input_dir, inbox_dir, store.root)
     return store.read("hotels").join(store.read("versions"), "doc_oid", "left").select(*document_view(), "feed_id")

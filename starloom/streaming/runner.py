@@ -59,26 +59,33 @@ def drain(
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay_table(
+def follow_table(
     spark: SparkSession,
-    input_dir: str,
     table: str,
-    store_dir: str | None,
     consume: Callable[[DataFrame, str, str], None],
+    input_dir: str,
+    inbox_dir: str | None,
+    store_dir: str | None,
+    arrival: str = "batch_no",
     max_bytes: int | None = MICRO_BATCH_BYTES,
 ) -> TableStore:
-    """Feed a stored table to ``consume(stream, store_dir, checkpoint_dir)`` and return the store.
+    """Feed an input table to ``consume(stream, store_dir, checkpoint_dir)`` and return the store.
 
-    The earlier and the later half of its history arrive one after the other, with a stop and a
-    restart from the saved progress in between.
+    With an ``inbox_dir`` the rows are the files that have arrived there since the last run, whose
+    progress is kept with the store. Without one the table in ``input_dir`` is replayed: the earlier
+    and the later half of its history by ``arrival``, an integer expression, arrive one after the
+    other, with a stop and a restart in between.
     """
-    rows = read_table(spark, input_dir, table)
-    arrival = F.col("batch_no") if "batch_no" in rows.columns else F.unix_date(F.to_date("played_at"))
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    early = arrival <= ((first or 0) + (last or 0)) // 2
     store_dir = store_dir or scratch_dir(spark, "store")
-    inbox, checkpoint_dir = scratch_dir(spark, "inbox"), scratch_dir(spark, "progress")
-    for wave in (early, ~early | arrival.isNull()):
-        rows.filter(wave).write.mode("append").parquet(inbox)
-        consume(read_arrivals(spark, inbox, table, max_bytes), store_dir, checkpoint_dir)
+    if inbox_dir:
+        consume(read_arrivals(spark, inbox_dir, table, max_bytes), store_dir, f"{store_dir}/_progress")
+        return TableStore(spark, store_dir)
+
+    rows, arrives = read_table(spark, input_dir, table), F.expr(arrival)
+    first, last = rows.agg(F.min(arrives), F.max(arrives)).first()
+    early = arrives <= ((first or 0) + (last or 0)) // 2
+    inbox_dir, checkpoint_dir = scratch_dir(spark, "inbox"), scratch_dir(spark, "progress")
+    for wave in (early, ~early | arrives.isNull()):
+        rows.filter(wave).write.mode("append").parquet(inbox_dir)
+        consume(read_arrivals(spark, inbox_dir, table, max_bytes), store_dir, checkpoint_dir)
     return TableStore(spark, store_dir)

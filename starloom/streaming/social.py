@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from starloom.functions.logic import all_present
 from starloom.operators.graph import Graph
 from starloom.operators.ordering import top_per_group
+from starloom.plans.request_log import record_requests, unapplied
 from starloom.plans.social.changes import replay_requests, request_problem
 from starloom.plans.social.network import COMMENTED, FOLLOWS, LIKED, POSTED, is_user, open_graph
-from starloom.plans.request_log import record_requests, unapplied
 from starloom.session import in_parallel
 from starloom.sources.store import DELETED, Transaction, publish
-from starloom.streaming.runner import drain_into, replay_table
+from starloom.streaming.runner import drain_into, follow_table
 
 # Each counter of a node: the edge type that it counts and the end at which the node stands.
 COUNTERS = {
@@ -64,11 +64,14 @@ def _apply_requests(transaction: Transaction, batch: DataFrame) -> None:
     )
 
 
-def social_request_stream(spark: SparkSession, input_dir: str, graph_dir: str | None = None) -> DataFrame:
+def social_request_stream(
+    spark: SparkSession, input_dir: str, graph_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
     """Apply graph changes as they arrive; return every user's final follow, post, like and comment counters."""
     store, graph = open_graph(spark, input_dir, graph_dir)
-    publish(spark, store.root, **graph._asdict(), counters=count_edges(graph.edges, F.lit(1)))
-    store = replay_table(spark, input_dir, "social_requests", store.root, keep_graph_current, max_bytes=None)
+    if not store.has("counters"):
+        publish(spark, store.root, **graph._asdict(), counters=count_edges(graph.edges, F.lit(1)))
+    store = follow_table(spark, "social_requests", keep_graph_current, input_dir, inbox_dir, store.root, max_bytes=None)
     users = store.read("nodes").filter(is_user()).join(store.read("counters"), "node_id", "left")
     stored_node_id = F.when(F.col("request_id").isNull(), F.col("node_id")).alias("stored_node_id")
     return users.select(stored_node_id, "request_id", "user_name", *COUNTERS).fillna(0, list(COUNTERS))
@@ -93,8 +96,10 @@ def keep_likers_counted(source: DataFrame, store_dir: str, checkpoint_dir: str)
     drain_into(counts, store_dir, checkpoint_dir, store_changed, "update")
 
 
-def social_trending_photos_stream(spark: SparkSession, input_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
+def social_trending_photos_stream(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, inbox_dir: str | None = None, k: int = 10
+) -> DataFrame:
     """Count likers over a sliding week as likes arrive; return each week's most liked photos."""
-    counts = replay_table(spark, input_dir, "social_requests", output_dir, keep_likers_counted).read("weekly_likers")
-    ranked = top_per_group(counts, ["window_start"], [F.desc("likers"), "filename"], k)
+    store = follow_table(spark, "social_requests", keep_likers_counted, input_dir, inbox_dir, output_dir)
+    ranked = top_per_group(store.read("weekly_likers"), ["window_start"], [F.desc("likers"), "filename"], k)
     return ranked.select("window_start", "rank_no", "filename", "likers")

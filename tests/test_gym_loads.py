@@ -141,7 +141,8 @@ def test_file_intake_skips_old_deliveries_and_never_reuses_ids(spark, small, fol
     records, inbox = read_table(spark, small, "staged_visits").withColumnRenamed("v_id", "source_no"), str(tmp_path / "inbox")
     write_deliveries(records.filter("batch_no = 1"), inbox)
     assert intake.stage_delivery_files(spark, inbox, folder).count() == 13
-    assert intake.stage_delivery_files(spark, inbox, folder).count() == 13
+    assert intake.stage_delivery_files(spark, inbox, folder).isEmpty()
+    assert tuples_of(TableStore(spark, folder).read("staging"), "v_id") == list(zip(range(1, 14)))
 
     publish(spark, folder, staging=warehouse.empty_staging(spark))
     write_deliveries(records.filter("batch_no = 2").withColumn("time_in", F.lit("soon")), inbox)

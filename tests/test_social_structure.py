@@ -1,9 +1,13 @@
 """Iterative and approximate graph jobs against plain Python."""
 
 from collections import Counter, defaultdict
+from itertools import pairwise
+from random import Random
 
+from starloom.operators.connectivity import connected_components, shortest_hops
 from starloom.plans.social import structure, suggestions
 from starloom.plans.social.network import EXAMPLE_USER
+from starloom.sources.scratch import materialize
 from tests.support.compare import assert_same_rows, table_rows, tuples_of
 from tests.support.one_by_one import connected_sets, follow_sets
 
@@ -30,16 +34,21 @@ def test_components_ignore_direction(spark, tables):
     assert tuples_of(structure.social_components(spark, tables)) == expected
 
 
-def test_distance_follows_the_lowest_shortest_route(spark, tables):
-    followees = follow_sets(tables)
-    frontier = [node["node_id"] for node in table_rows(tables, "social_nodes") if node["user_name"] == EXAMPLE_USER]
-    reached = {user: (0, None) for user in frontier if user in followees}
-    frontier = list(reached)
+def shortest_routes(followees, frontier):
+    reached = dict.fromkeys(frontier, (0, None))
     while frontier:
-        found = {account: (reached[user][0] + 1, user) for user in sorted(frontier, reverse=True) for account in followees[user]}
+        lowest_last = sorted(frontier, reverse=True)
+        found = {account: (reached[user][0] + 1, user) for user in lowest_last for account in followees[user]}
         frontier = found.keys() - reached.keys()
         reached = found | reached
-    assert tuples_of(structure.social_follow_distance(spark, tables)) == sorted((user, *route) for user, route in reached.items())
+    return sorted((user, *route) for user, route in reached.items())
+
+
+def test_distance_follows_the_lowest_shortest_route(spark, tables):
+    followees = follow_sets(tables)
+    named = {node["node_id"] for node in table_rows(tables, "social_nodes") if node["user_name"] == EXAMPLE_USER}
+    expected = shortest_routes(followees, named & followees.keys())
+    assert tuples_of(structure.social_follow_distance(spark, tables)) == expected
 
 
 def test_audience_estimates_are_close(spark, tables):
@@ -75,3 +84,16 @@ def test_communities_are_modular_and_reproducible(spark, tables_named, request):
 
     request.getfixturevalue("many_partitions")
     assert dict(tuples_of(structure.social_communities(spark, tables), "user_id", "community_id")) == community
+
+
+def test_long_chains_take_few_iterations(spark):
+    ids = Random(4).sample(range(1, 5000), 1500)
+    one_way, both_ways, ring = ids[:700], ids[700:1200], ids[1200:]
+    links = {*pairwise([0, *one_way, *both_ways]), *pairwise(reversed(both_ways)), *pairwise([0, *ring, ring[0]])}
+    links |= {(ring[40], both_ways[300]), (one_way[90], one_way[600]), *((node, 0) for node in one_way)}
+    followees = {node: {dst for src, dst in links if src == node} for node in (0, *ids)}
+    table = materialize(spark.createDataFrame(list(links), "src bigint, dst bigint"))
+
+    assert tuples_of(shortest_hops(table, spark.range(1), plain_levels=2)) == shortest_routes(followees, [0])
+    components = connected_components(spark.range(5000), table).filter("group_size > 1")
+    assert tuples_of(components) == [(node, 0, len(followees)) for node in sorted(followees)]

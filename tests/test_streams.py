@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from starloom.plans.games import expected_sql as games_sql
 from starloom.plans.gym import expected_sql as gym_sql
 from starloom.plans.gym.rules import list_pairs
+from starloom.plans.social import expected_sql as social_sql
 from starloom.sources.store import TableStore, Transaction
 from starloom.sources.tables import read_table
 from starloom.streaming.games import keep_games_current
 from starloom.streaming.gym import keep_checkins_counted, keep_halves_paired
 from starloom.streaming.hotels import keep_collection_current
 from starloom.streaming.runner import read_arrivals
+from starloom.streaming.social import social_trending_photos_stream
 from tests.support import one_by_one
 from tests.support.compare import assert_matches_sql, assert_same_rows
 
@@ -71,3 +73,11 @@ def test_late_exports_lose_and_broken_ones_are_quarantined_once(awkward, run_wit
     assert_same_rows(store.read("hotels"), one_by_one.newest_exports(awkward).values())
     broken = [export for export in one_by_one.checked_exports(awkward) if export["status"] != "ok"]
     assert_same_rows(store.read("quarantine").drop("reason"), broken)
+
+
+def test_job_resumes_from_the_progress_kept_with_its_store(spark, awkward, tmp_path):
+    inbox, store_dir = str(tmp_path / "inbox"), str(tmp_path / "store")
+    for latest_first in ("batch_no > 1", "batch_no <= 1"):
+        read_table(spark, awkward, "social_requests").filter(latest_first).write.mode("append").parquet(inbox)
+        trending = social_trending_photos_stream(spark, awkward, store_dir, inbox)
+    assert_matches_sql(trending, awkward, social_sql.TRENDING_PHOTOS)
