@@ -57,7 +57,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("input_dir", help="the folder of input tables")
-        command.add_argument("--result-dir", help="a new folder for the result as Parquet; else its first rows are shown")
+        command.add_argument(
+            "--result-dir", help="a new folder for the result as Parquet; else its first rows are shown"
+        )
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             option = f"--{parameter.name.replace('_', '-')}"
             reading = OPTION_TYPES[parameter.annotation.removesuffix(" | None")]

@@ -52,7 +52,9 @@ def rewrite_at(path: Path, rewrite: OnElement, root: Column | None = None) -> Co
     first, *rest = path
     if not rest:
         return rewrite(_field(root, first))
-    return F.transform(_field(root, first), lambda element: element.withField(rest[0], rewrite_at(rest, rewrite, element)))
+    return F.transform(
+        _field(root, first), lambda element: element.withField(rest[0], rewrite_at(rest, rewrite, element))
+    )
 
 
 def keep_fields(items: Column, paths: Sequence[Path]) -> Column:

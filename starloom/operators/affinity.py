@@ -54,7 +54,7 @@ def _with_need(users: DataFrame, follows: DataFrame, k: int) -> DataFrame:
 
 
 def co_followers(graph: Graph, start: Column, edge_type: str, among: Column) -> DataFrame:
-    """For each start node, the others ``among`` the nodes that link to one of its targets and that it doesn't link to."""
+    """For each start node, the others that share a target with it and are not its targets, ``among`` some nodes."""
     links = reuse(relation(graph, edge_type, among, among))
     own = skew_join(links, graph.node_ids(start, "src"), "src", "left_semi")
     return _not_yet_followed(_sharing(own, links, "candidate_id").distinct(), own)
@@ -116,7 +116,8 @@ def top_recommendations(
 
     follows_hub = follows.filter("to_hub").select("src", F.concat(F.lit("follows "), "dst").alias("trait"))
     is_broad = follows.filter("by_broad").select("src", F.concat(F.lit("is "), "src"))
-    meets_broad = _sharing(ordinary, ordinary.filter("by_broad"), "peer").select("user_id", F.concat(F.lit("is "), "peer"))
+    meets_broad = _sharing(ordinary, ordinary.filter("by_broad"), "peer")
+    meets_broad = meets_broad.select("user_id", F.concat(F.lit("is "), "peer"))
     bearers = materialize(follows_hub.union(is_broad).groupBy("src").agg(_sorted_set("trait")).toDF("peer", "traits"))
     reaches = follows_hub.union(meets_broad).groupBy("src").agg(_sorted_set("trait")).toDF("user_id", "reach")
     reaches = materialize(_with_need(reaches, follows, k))

@@ -95,9 +95,10 @@ def _advance(
         for _ in iterations:
             if len(known) == MAX_SEPARATE_LEVELS:
                 known = [materialize(union_all(known))]
-            offers = join_steps(frontier.selectExpr("id AS src", "hops")).selectExpr("dst AS id", "hops + length AS hops", "via")
-            better = _best_routes(offers).join(union_all(known).toDF("known_id", "known_hops", "known_via"), is_no_better, "left_anti")
-            frontier, figures = materialize_measured(better)
+            extended = join_steps(frontier.selectExpr("id AS src", "hops"))
+            offers = _best_routes(extended.selectExpr("dst AS id", "hops + length AS hops", "via"))
+            rivals = union_all(known).toDF("known_id", "known_hops", "known_via")
+            frontier, figures = materialize_measured(offers.join(rivals, is_no_better, "left_anti"))
             if not figures["rows"]:
                 return union_all(known), None
             known.append(frontier)
@@ -109,11 +110,11 @@ def _chain_shortcuts(steps: DataFrame) -> Iterator[DataFrame]:
 
     A link has at most one such continuation, so doubling never adds rows.
     """
-    exits = steps.groupBy(F.col("src").alias("dst")).agg(F.count("*").alias("exits"), F.array(F.min("dst"), F.max("dst")).alias("ends"))
+    exits = steps.groupBy("src").agg(F.count("*"), F.array(F.min("dst"), F.max("dst"))).toDF("dst", "exits", "ends")
     onward = F.array_except("ends", F.array("src"))
     forced = skew_join(steps, exits.filter(F.col("exits") <= 2), "dst").filter(F.array_size(onward) == 1)
     # A jump starts with the link (src, first) and ends in dst, from where it must go on to next.
-    jumps, figures = materialize_measured(forced.select(*steps.columns, F.col("dst").alias("first"), onward[0].alias("next")))
+    jumps, figures = materialize_measured(forced.withColumns({"first": F.col("dst"), "next": onward[0]}))
     for _ in range(figures["rows"].bit_length() - 1):
         second = jumps.select(F.col("src").alias("dst"), F.col("first").alias("next"), F.struct("*").alias("then"))
         doubled = skew_join(jumps, second, ["dst", "next"]).select(
@@ -142,7 +143,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float, iterations: in
             received = sent.groupBy(F.col("dst").alias("id")).agg(F.sum(flow).alias("inflow"))
             inflow, figures = materialize_measured(received, total=F.sum("inflow"))
             base = (1 - (figures["total"] or 0.0)) / size
-    return nodes.join(inflow, "id", "left").select(*nodes.columns, (base + F.coalesce("inflow", F.lit(0.0))).alias("score"))
+    score = base + F.coalesce("inflow", F.lit(0.0))
+    return nodes.join(inflow, "id", "left").select(*nodes.columns, score.alias("score"))
 
 
 def _ascending_links(links: DataFrame) -> DataFrame:
@@ -150,9 +152,9 @@ def _ascending_links(links: DataFrame) -> DataFrame:
     pairs = undirected(links)
     degrees = pairs.select(F.explode(F.array("high", "low")).alias("id")).groupBy("id").count()
     for end in ("high", "low"):
-        pairs = skew_join(pairs, degrees.select(F.col("id").alias(end), F.struct("count", "id").alias(f"{end}_rank")), end)
+        pairs = skew_join(pairs, degrees.select("id", F.struct("count", "id")).toDF(end, f"{end}_rank"), end)
     lesser, greater = F.least("high_rank", "low_rank"), F.greatest("high_rank", "low_rank")
-    return materialize(pairs.select(lesser["id"].alias("src"), greater["id"].alias("dst"), greater["count"].alias("degree")))
+    return materialize(pairs.select(lesser["id"], greater["id"], greater["count"]).toDF("src", "dst", "degree"))
 
 
 def _triangles(ascending: DataFrame) -> DataFrame:

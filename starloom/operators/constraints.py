@@ -56,7 +56,9 @@ def primary_key(*columns: str) -> Rule:
     return lambda rows: not_null(*columns)(rows).unionByName(unique(*columns)(rows.filter(all_present(columns))))
 
 
-def check_constraints(tables: Mapping[str, tuple[DataFrame, str]], rules: Mapping[str, Mapping[str, Rule]]) -> DataFrame:
+def check_constraints(
+    tables: Mapping[str, tuple[DataFrame, str]], rules: Mapping[str, Mapping[str, Rule]]
+) -> DataFrame:
     """List violations as (table_name, rule_name, row_id).
 
     ``tables`` gives each table's rows and id column, ``rules`` its named rules.

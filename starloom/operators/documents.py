@@ -52,7 +52,9 @@ def append_nested_text(
     return map_nested(docs, path, append, where)
 
 
-def replace_nested_value(docs: DataFrame, path: Path, old: object, new: object, where: Column | None = None) -> DataFrame:
+def replace_nested_value(
+    docs: DataFrame, path: Path, old: object, new: object, where: Column | None = None
+) -> DataFrame:
     """Replace, in place, every element equal to ``old``."""
     return map_nested(docs, path, lambda item: F.when(item == old, new).otherwise(item), where)
 

@@ -55,7 +55,9 @@ def create_nodes(graph: Graph, label: Column | str, rows: DataFrame, order_by: O
     return graph._replace(nodes=nodes.select(graph.nodes.columns))
 
 
-def match_ends(nodes: DataFrame, rows: DataFrame, src_key: Mapping[str, Column], dst_key: Mapping[str, Column]) -> DataFrame:
+def match_ends(
+    nodes: DataFrame, rows: DataFrame, src_key: Mapping[str, Column], dst_key: Mapping[str, Column]
+) -> DataFrame:
     """Add ``src`` and ``dst`` for every pair of nodes whose properties equal the keys' expressions over a row."""
     columns = rows.columns
     for end, key in (("src", src_key), ("dst", dst_key)):
@@ -136,7 +138,7 @@ def count_paths(graph: Graph, start: Column, steps: Sequence[Step], by: Sequence
     without listing any path.
     """
     if len({step.edge_type for step in steps}) < len(steps):
-        onward = traverse(graph, start, steps).groupBy(F.col("node_0").alias("node_id")).agg(F.count("*").alias("paths"))
+        onward = traverse(graph, start, steps).groupBy("node_0").count().toDF("node_id", "paths")
     else:
         onward = None
         for step in reversed(steps):

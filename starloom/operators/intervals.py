@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 
 def _end_points(start: str, end: str) -> Column:
-    points = [F.struct(F.col(bound).alias("_at"), F.lit(step).alias("_step")) for bound, step in ((start, 1), (end, -1))]
+    points = [
+        F.struct(F.col(bound).alias("_at"), F.lit(step).alias("_step")) for bound, step in ((start, 1), (end, -1))
+    ]
     return F.inline(F.array(*points))
 
 
@@ -64,8 +66,8 @@ def overlapping_pairs(intervals: DataFrame, group: Sequence[str], start: str, en
     in_time = Window.partitionBy(*group).orderBy("_at", "_step", "_interval")
     issued = points.withColumn("_issued", F.count_if(F.col("_step") > 0).over(in_time))
     runs = issued.groupBy(*group, "_interval").agg(F.min("_issued").alias("_number"), F.max("_issued").alias("_reach"))
-    earlier = runs.filter(F.col("_reach") > F.col("_number")).select(
-        *group, F.col("_interval").alias("earlier"), F.explode(F.sequence(F.col("_number") + 1, "_reach")).alias("_number")
-    )
+    overlapped = F.explode(F.sequence(F.col("_number") + 1, "_reach"))
+    earlier = runs.filter(F.col("_reach") > F.col("_number"))
+    earlier = earlier.select(*group, F.col("_interval").alias("earlier"), overlapped.alias("_number"))
     later = runs.select(*group, F.col("_interval").alias("later"), "_number")
     return earlier.join(later, [*group, "_number"]).drop("_number")

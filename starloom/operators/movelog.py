@@ -16,6 +16,7 @@ from starloom.functions import boards
 from starloom.functions.boards import CELLS, EMPTY_BOARD, FREE
 from starloom.functions.logic import first_label, holds
 from starloom.operators.joins import skew_join
+from starloom.operators.rows import update_where
 from starloom.sources.scratch import materialize, materialize_measured
 
 # The messages shown to players.
@@ -78,11 +79,12 @@ def _replay_long(attempts: DataFrame, games: DataFrame) -> _Replay:
     attempts = materialize(attempts.distinct())
     attempt, plays = F.col("attempt"), F.col("plays")
     playable = _is_legal(attempt, plays) & ~holds(attempt["seq"] <= F.array_max("plays.seq"))
+    moved, with_next = F.col("next").isNotNull(), _play(F.col("next"), plays)
     games = games.withColumn("plays", _no_plays())
     for _ in range(CELLS):
-        earliest = skew_join(attempts, games, "game_id").filter(playable).groupBy("game_id").agg(F.min(attempt).alias("next"))
-        moved = F.col("next").isNotNull()
-        advanced = games.join(earliest, "game_id", "left").withColumn("plays", F.when(moved, _play(F.col("next"), plays)).otherwise(plays))
+        options = skew_join(attempts, games, "game_id").filter(playable)
+        earliest = options.groupBy("game_id").agg(F.min(attempt).alias("next"))
+        advanced = update_where(games.join(earliest, "game_id", "left"), moved, {"plays": with_next})
         advanced, figures = materialize_measured(advanced, moved=F.count_if(moved))
         games = advanced.drop("next")
         if not figures["moved"]:
@@ -113,9 +115,10 @@ def accepted_moves(moves: DataFrame, long_game_rows: int = LONG_GAME_ROWS) -> Da
 
 
 def judge_attempts(moves: DataFrame, long_game_rows: int = LONG_GAME_ROWS) -> DataFrame:
-    """Each distinct attempt with ``moves_before``, ``accepted``, the first rule broken as ``reason``, and the ``board`` after it."""
+    """Each distinct attempt with moves_before, accepted, the first rule broken as reason, and the board after it."""
     seq, before = F.col("attempt.seq"), F.col("before")
-    attempts = _replay(moves, long_game_rows).attempts.withColumn("before", F.filter("plays", lambda play: play["seq"] < seq))
+    earlier_plays = F.filter("plays", lambda play: play["seq"] < seq)
+    attempts = _replay(moves, long_game_rows).attempts.withColumn("before", earlier_plays)
     made, wrong_player = F.array_size(before), F.col("attempt.player") != _due(before)
     accepted = holds(_is_legal(F.col("attempt"), before))
     reason = first_label(
@@ -157,7 +160,8 @@ def validate_move_log(moves: DataFrame, long_game_rows: int = LONG_GAME_ROWS) ->
     )
     standing = F.last("last_error", ignorenulls=True).over(Window.partitionBy("game_id").orderBy("moves_before"))
     announced = F.coalesce(F.concat(boards.winner(board), F.lit(WINS)), F.when(~board.contains(FREE), DRAW))
-    moves_made = turns.select("move.*", F.coalesce(announced, standing, F.lit(IN_PROGRESS)).alias("status")).filter(accepted)
+    status = F.coalesce(announced, standing, F.lit(IN_PROGRESS))
+    moves_made = turns.select("move.*", status.alias("status")).filter(accepted)
     return moves_made.unionByName(judged.filter(~accepted).withColumn("status", F.col("reason")))
 
 

@@ -18,7 +18,9 @@ NAME_WIDTH = len("September")
 Lookup = tuple[DataFrame, str]
 
 
-def stage_batch(staging: DataFrame, batch: DataFrame, order_by: Order, last_id: int, id_col: str, flag: str) -> DataFrame:
+def stage_batch(
+    staging: DataFrame, batch: DataFrame, order_by: Order, last_id: int, id_col: str, flag: str
+) -> DataFrame:
     """Append raw rows to staging under new serial ids, unflagged and with null working columns."""
     return append_with_keys(staging, requeue(batch, flag), id_col, order_by, last_id)
 

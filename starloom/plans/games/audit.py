@@ -17,13 +17,9 @@ OUTCOME_COUNTS = {"x_wins": "X", "o_wins": "O", "draws": "draw", "unfinished": "
 def game_log_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay every game; write its final board and outcome, and the rejected attempts with the rule broken."""
     judged = reuse(judge_attempts(read_table(spark, input_dir, "game_moves")))
-    games = game_outcomes(board_snapshots(judged))
-    return publish(
-        spark,
-        output_dir,
-        boards=games.select("game_id", "attempts", "moves", "last_mark", "row1", "row2", "row3", "outcome"),
-        rejected_attempts=judged.filter(~F.col("accepted")).select("game_id", "seq", "row_num", "col_num", "mark", "reason"),
-    ).read("boards")
+    games = game_outcomes(board_snapshots(judged)).drop("last_seq", "board")
+    rejected = judged.filter(~F.col("accepted")).select("game_id", "seq", "row_num", "col_num", "mark", "reason")
+    return publish(spark, output_dir, boards=games, rejected_attempts=rejected).read("boards")
 
 
 def game_move_validation(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -34,9 +30,10 @@ def game_move_validation(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def game_play_after_win(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the games that went on after a win, and whether their recorded winner changed as a result."""
-    moves = accepted_moves(read_table(spark, input_dir, "game_moves")).withColumn("winner", boards.winner(F.col("board")))
+    moves = accepted_moves(read_table(spark, input_dir, "game_moves"))
     return (
-        moves.dropna(subset="winner")
+        moves.withColumn("winner", boards.winner(F.col("board")))
+        .dropna(subset="winner")
         .groupBy("game_id")
         .agg(
             F.min_by("winner", "seq").alias("first_winner"),

@@ -1,12 +1,16 @@
 """What the game jobs return, stated independently and as plainly as possible in DuckDB SQL."""
 
-_LINE_PATTERNS = ("###______", "___###___", "______###", "#__#__#__", "_#__#__#_", "__#__#__#", "#___#___#", "__#_#_#__")
+_LINE_PATTERNS = (
+    "###______", "___###___", "______###", "#__#__#__", "_#__#__#_", "__#__#__#", "#___#___#", "__#_#_#__"
+)
 _SYMMETRIES = ("123456789", "741852963", "987654321", "369258147", "321654987", "147258369", "789456123", "963852741")
 
 _WINNER = "CASE {} END".format(
     " ".join(f"WHEN board LIKE '{line.replace('#', mark)}' THEN '{mark}'" for line in _LINE_PATTERNS for mark in "XO")
 )
-_SMALLEST_SPELLING = "least({})".format(", ".join(" || ".join(f"board[{cell}]" for cell in view) for view in _SYMMETRIES))
+_SMALLEST_SPELLING = "least({})".format(
+    ", ".join(" || ".join(f"board[{cell}]" for cell in view) for view in _SYMMETRIES)
+)
 
 # Each step of the recursion takes a game's first later attempt that has the mark due and a free cell.
 _REPLAY = f"""WITH RECURSIVE attempts AS (
@@ -30,7 +34,8 @@ games AS (
            replace(concat_ws(' | ', board[4], board[5], board[6]), '.', ' ') AS row2,
            replace(concat_ws(' | ', board[7], board[8], board[9]), '.', ' ') AS row3,
            coalesce(winner, if(moves = 9, 'draw', 'in_progress')) AS outcome
-    FROM states JOIN (SELECT game_id, count(*) AS attempts, max(seq) AS last_seq FROM attempts GROUP BY ALL) USING (game_id)
+    FROM states
+    JOIN (SELECT game_id, count(*) AS attempts, max(seq) AS last_seq FROM attempts GROUP BY ALL) USING (game_id)
     WHERE next_seq IS NULL
 )"""
 

@@ -39,11 +39,16 @@ def visit_row_ledger(spark: SparkSession, input_dir: str, output_dir: str | None
     comparable = facts.join(staged_days, "visit_date_key", "left_semi").select(*FACT_VALUES)
     duplicate = F.col("v_id") != F.col("survivor")
     fate = first_label(
-        {"duplicate": duplicate, "review": F.col(FLAG) == 1, "unresolved": ~F.col("resolved"), "present": F.col("present")}
-    )
-    ledger = mark_matches(resolved, comparable.distinct(), "present").select(
-        "v_id", "batch_no", fate.otherwise("loaded").alias("fate"), F.when(duplicate, F.col("survivor")).alias("kept_v_id")
+        {
+            "duplicate": duplicate,
+            "review": F.col(FLAG) == 1,
+            "unresolved": ~F.col("resolved"),
+            "present": F.col("present"),
+        }
     )
+    compared = mark_matches(resolved, comparable.distinct(), "present")
+    kept_v_id = F.when(duplicate, F.col("survivor")).alias("kept_v_id")
+    ledger = compared.select("v_id", "batch_no", fate.otherwise("loaded").alias("fate"), kept_v_id)
     store = TableStore(spark, output_dir)
     with store.transaction() as transaction:
         write = partial(transaction.replace, "row_ledger", ledger, fates=F.count("fate"))
@@ -69,7 +74,8 @@ def visit_name_repair(spark: SparkSession, input_dir: str) -> DataFrame:
 def visit_half_merge_log(spark: SparkSession, input_dir: str) -> DataFrame:
     """List each row that receives a time when halves are merged, with the row that gave it."""
     raw, members, gyms = read_tables(spark, input_dir, "staged_visits", "gym_members", "gyms")
-    merged = rules.merge_halves(rules.as_staging(raw).withColumn("lacked_time_in", F.col("time_in").isNull()), members, gyms)
+    staging = rules.as_staging(raw).withColumn("lacked_time_in", F.col("time_in").isNull())
+    merged = rules.merge_halves(staging, members, gyms)
     got_time_in = F.col("lacked_time_in") & F.col("time_in").isNotNull()
     return merged.filter(F.col("split_feed") & F.col("donor").isNotNull()).select(
         "v_id",

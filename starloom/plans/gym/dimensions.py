@@ -40,7 +40,7 @@ def unenrolled_cards(raw: DataFrame, members: DataFrame, gyms: DataFrame) -> Dat
     """Each card that is no member's, with the first two-word name sent for it and that row's ``v_id``."""
     named = raw.filter(F.col("personal_code").isNotNull() & F.col("visitor_name").rlike(TWO_WORDS))
     unknown = skew_join(named, members.select("personal_code"), "personal_code", "left_anti")
-    first = dedupe_keep_first(unknown.select("v_id", "personal_code", "gym_code", "visitor_name"), ["personal_code"], "v_id")
+    first = dedupe_keep_first(unknown, ["personal_code"], "v_id")
     split, one, two = F.col("split_feed"), word("visitor_name", 1), word("visitor_name", 2)
     return with_gym(first, gyms).select(
         "v_id",

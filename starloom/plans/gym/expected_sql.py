@@ -286,8 +286,12 @@ GROUP BY ALL
 
 MEMBER_PROFILES = """
 WITH weeks AS (SELECT DISTINCT member_id, date_trunc('week', visit_date_key)::DATE AS monday FROM visit_facts),
-runs AS (SELECT member_id, monday - 7 * (row_number() OVER (PARTITION BY member_id ORDER BY monday))::INT AS run FROM weeks),
-streaks AS (SELECT member_id, max(weeks) AS streak FROM (SELECT *, count(*) AS weeks FROM runs GROUP BY ALL) GROUP BY ALL),
+runs AS (
+    SELECT member_id, monday - 7 * (row_number() OVER (PARTITION BY member_id ORDER BY monday))::INT AS run FROM weeks
+),
+streaks AS (
+    SELECT member_id, max(weeks) AS streak FROM (SELECT *, count(*) AS weeks FROM runs GROUP BY ALL) GROUP BY ALL
+),
 facts AS (
     SELECT *, visit_date_key - lag(visit_date_key) OVER (PARTITION BY member_id ORDER BY visit_date_key) AS gap,
            count(*) OVER (PARTITION BY member_id, gym_id) AS at_gym
@@ -334,7 +338,8 @@ CALENDAR_FOR_STAGED_DATES = "FROM calendar_days UNION ALL" + _new_days(
 NAMES_FILLED_FROM_CARDS = f"WITH {_REPAIRED} SELECT v_id, personal_code, visitor_name FROM filled"
 
 NAMES_IN_COMMON_ORDER = rf"""WITH {_TIMED}
-SELECT v_id, if(split, regexp_replace(t.visitor_name, '(?s)^([^ ]*) ([^ ]*).*', '\2 \1'), t.visitor_name) AS visitor_name
+SELECT v_id,
+       if(split, regexp_replace(t.visitor_name, '(?s)^([^ ]*) ([^ ]*).*', '\2 \1'), t.visitor_name) AS visitor_name
 FROM timed t
 """
 

@@ -13,7 +13,13 @@ from starloom.plans.gym.warehouse import FACT_VALUES
 from starloom.sources.store import TableStore
 from starloom.sources.tables import read_table
 
-TABLE_IDS = {"dim_gym": "gym_id", "dim_member": "member_id", "dim_date": None, "fact_visit": "visit_id", "staging": "v_id"}
+TABLE_IDS = {
+    "dim_gym": "gym_id",
+    "dim_member": "member_id",
+    "dim_date": None,
+    "fact_visit": "visit_id",
+    "staging": "v_id",
+}
 
 
 def warehouse_setup(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:

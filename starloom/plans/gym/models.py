@@ -167,7 +167,8 @@ def gym_demand_forecast(
     )
     prior = F.lit([PATTERN_PRIOR_VISITS * count / sum(chain) for count in chain])[F.weekday(day)]
     factor = 7 * (F.col("by_weekday")[F.weekday(day)] + prior) / (F.col("visits") + PATTERN_PRIOR_VISITS)
-    ahead = fitted.withColumn("visit_date_key", F.explode(F.sequence(F.lit(as_of + timedelta(days=1)), F.lit(last_day))))
+    horizon = F.sequence(F.lit(as_of + timedelta(days=1)), F.lit(last_day))
+    ahead = fitted.withColumn("visit_date_key", F.explode(horizon))
     forecasts = ahead.join(daily, ["gym_id", "visit_date_key"], "left").select(
         "gym_id",
         day.alias("forecast_date"),

@@ -84,7 +84,8 @@ def gym_rolling_active_members(spark: SparkSession, input_dir: str) -> DataFrame
     """
     facts, gyms, days = read_tables(spark, input_dir, "visit_facts", "gyms", "calendar_days")
     span_of_facts = [facts.agg(bound("visit_date_key")).scalar() for bound in (F.min, F.max)]
-    first, last = days.filter(F.col("date_key").between(*span_of_facts)).agg(F.min("date_key"), F.max("date_key")).first()
+    covered = days.filter(F.col("date_key").between(*span_of_facts))
+    first, last = covered.agg(F.min("date_key"), F.max("date_key")).first()
     period = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))
     every_day = gyms.select("gym_id", F.explode(period).alias("date_key"), F.lit(True).alias("listed"))
 

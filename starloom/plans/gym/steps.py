@@ -56,7 +56,9 @@ def names_filled_from_cards(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every row's name once missing ones are taken from the cardholder."""
     raw, members = read_tables(spark, input_dir, "staged_visits", "gym_members")
     names = raw.select("v_id", "personal_code", "visitor_name")
-    return cleaning.impute_from_dimension(names, members, "personal_code", "visitor_name", two_words("last_name", "first_name"))
+    return cleaning.impute_from_dimension(
+        names, members, "personal_code", "visitor_name", two_words("last_name", "first_name")
+    )
 
 
 def names_in_common_order(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -94,7 +96,9 @@ def time_flags(spark: SparkSession, input_dir: str) -> DataFrame:
 def identity_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which rows, as sent, do not carry their cardholder's "last first"."""
     members, words = read_table(spark, input_dir, "gym_members"), ["last_name", "first_name"]
-    flagged = cleaning.flag_identity_mismatch(_staging(spark, input_dir), members, "personal_code", FLAG, "visitor_name", words)
+    flagged = cleaning.flag_identity_mismatch(
+        _staging(spark, input_dir), members, "personal_code", FLAG, "visitor_name", words
+    )
     return flagged.select("v_id", FLAG)
 
 
@@ -113,7 +117,8 @@ def rows_without_valid_times(spark: SparkSession, input_dir: str) -> DataFrame:
 def durations_as_sent(spark: SparkSession, input_dir: str) -> DataFrame:
     """The minutes of every row whose times are valid as sent."""
     valid = ~cleaning.invalid_interval(*TIMES)
-    return cleaning.derive_duration(_staging(spark, input_dir), *TIMES, valid, "visit_duration").select("v_id", "visit_duration")
+    measured = cleaning.derive_duration(_staging(spark, input_dir), *TIMES, valid, "visit_duration")
+    return measured.select("v_id", "visit_duration")
 
 
 def day_parts_as_sent(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -145,7 +150,7 @@ def counted_leftovers(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def requeued_leftovers(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The flag and pass counter with which those rows enter the next pass."""
+    """The flag and pass counter with which leftover rows enter the next pass."""
     return warehouse.requeue(counted_leftovers(spark, input_dir), FLAG)
 
 

@@ -79,10 +79,11 @@ def lasting_notes(hotels: DataFrame, requests: DataFrame) -> DataFrame:
     """
     cancels = requests.filter(_usable("cancel")).groupBy("guest_name").agg(F.min("position").alias("cancelled_at"))
     notes = requests.filter(_usable("note")).select("position", "guest_name", "new_text")
+    stands_until = F.coalesce(F.min("cancelled_at"), F.lit(MAX_KEY))
     bookings = (
         skew_join(_reservations(hotels), cancels, "guest_name", "left")
         .groupBy(*BOOKING_PLACE)
-        .agg(F.coalesce(F.min("cancelled_at"), F.lit(MAX_KEY)).alias("until"), F.collect_set("guest_name").alias("names"))
+        .agg(stands_until.alias("until"), F.collect_set("guest_name").alias("names"))
     )
     held = materialize(bookings.select("doc_oid", "until", F.explode("names").alias("guest_name")))
     homes = held.filter(F.col("until") == MAX_KEY).groupBy("guest_name").agg(F.min("doc_oid").alias("home"))
@@ -146,7 +147,9 @@ def hotel_replace_facilities(spark: SparkSession, input_dir: str, collection_dir
     changes = materialize(facility_changes(hotels, read_table(spark, input_dir, "hotel_requests")))
     publish(spark, store.root, hotels=apply_facility_changes(hotels, changes))
     rooms = room_rows(hotels.join(changes, "doc_oid")).select(
-        *ROOM_PLACE, F.col("facilities").alias("old_facilities"), F.transform("facilities", _renamed).alias("new_facilities")
+        *ROOM_PLACE,
+        F.col("facilities").alias("old_facilities"),
+        F.transform("facilities", _renamed).alias("new_facilities"),
     )
     return rooms.filter(F.col("old_facilities") != F.col("new_facilities"))
 
@@ -158,7 +161,9 @@ def hotel_request_replay(spark: SparkSession, input_dir: str, collection_dir: st
     """
     store, hotels = open_collection(spark, input_dir, collection_dir)
     requests = number_rows(unapplied(store, read_table(spark, input_dir, "hotel_requests")), REQUEST_ORDER, "position")
-    notes, changes = in_parallel(spark, lambda: lasting_notes(hotels, requests), lambda: facility_changes(hotels, requests))
+    notes, changes = in_parallel(
+        spark, lambda: lasting_notes(hotels, requests), lambda: facility_changes(hotels, requests)
+    )
     final = apply_facility_changes(apply_notes(apply_cancellations(hotels, requests), notes), changes)
     with store.transaction() as transaction:
         in_parallel(

@@ -7,7 +7,8 @@ def _day(text: str) -> str:
 
 
 def _reserved(booking: str, names: str) -> str:
-    reserving = f"lambda g: g.made_reservation = 'yes' AND g.guest_name IS NOT NULL AND list_contains({names}, g.guest_name)"
+    named = f"g.guest_name IS NOT NULL AND list_contains({names}, g.guest_name)"
+    reserving = f"lambda g: g.made_reservation = 'yes' AND {named}"
     return f"coalesce(len(list_filter({booking}.guests, {reserving})) > 0, false)"
 
 
@@ -20,7 +21,8 @@ def _room_bookings(bookings: str = "r.bookings") -> str:
 
 
 def _document(facilities: str = "r.facilities", bookings: str = "r.bookings") -> str:
-    details = f"{{room_id: r.room_id, room_size: r.room_size, room_capacity: r.room_capacity, facilities: {facilities}}}"
+    numbers = "room_id: r.room_id, room_size: r.room_size, room_capacity: r.room_capacity"
+    details = f"{{{numbers}, facilities: {facilities}}}"
     return f"""doc_oid, hotel_id, hotel_name, [if(r IS NULL, NULL, {details}) FOR r IN rooms] AS room_details,
        {_room_bookings(bookings)} AS room_bookings"""
 
@@ -120,7 +122,8 @@ FROM stays GROUP BY guest_name, birthday
 BOOKING_FINDINGS = f"""{_LEVELS},
 measured AS (
     SELECT *, coalesce(len(b.guests), 0) AS party,
-           min(booking_pos) OVER (PARTITION BY doc_oid, room_pos, b.start_date, b.end_date, b.notes, b.guests) AS first_pos
+           min(booking_pos) OVER (PARTITION BY doc_oid, room_pos, b.start_date, b.end_date, b.notes, b.guests)
+               AS first_pos
     FROM booking
 )
 FROM (
@@ -147,7 +150,10 @@ WHERE x.booking_pos < y.booking_pos AND x.arrival < x.departure AND y.arrival <
 
 MONTHLY_OCCUPANCY = f"""{_LEVELS},
 nights AS (SELECT DATE '2025-01-01' + range::INT AS night FROM range(365)),
-booked AS (SELECT DISTINCT doc_oid, room_pos, night, 1 AS taken FROM booking JOIN nights ON arrival <= night AND night < departure)
+booked AS (
+    SELECT DISTINCT doc_oid, room_pos, night, 1 AS taken
+    FROM booking JOIN nights ON arrival <= night AND night < departure
+)
 SELECT doc_oid, date_trunc('month', night)::DATE AS month_start, count(*) AS available_nights,
        count(taken) AS booked_nights, count(taken) / count(*) AS occupancy
 FROM room CROSS JOIN nights LEFT JOIN booked USING (doc_oid, room_pos, night) GROUP BY ALL

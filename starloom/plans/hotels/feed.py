@@ -100,7 +100,8 @@ def hotel_schema_discovery(spark: SparkSession, input_dir: str) -> DataFrame:
 def export_collection(hotels: DataFrame, folder: str) -> DataFrame:
     """Write the documents to a new folder of JSON Lines and return them as read back from it."""
     write_documents(hotels.select(F.struct(F.col("doc_oid").alias("$oid")).alias("_id"), *CONTENT), folder)
-    return read_documents(hotels.sparkSession, folder, EXPORT_SCHEMA).select(F.col("_id")["$oid"].alias("doc_oid"), *CONTENT)
+    read_back = read_documents(hotels.sparkSession, folder, EXPORT_SCHEMA)
+    return read_back.select(F.col("_id")["$oid"].alias("doc_oid"), *CONTENT)
 
 
 def hotel_json_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,8 +111,9 @@ def hotel_json_export(spark: SparkSession, input_dir: str, output_dir: str | Non
     """
     hotels = read_table(spark, input_dir, "hotels")
     output_dir = output_dir or scratch_dir(spark, "hotel-export")
-    read_back = export_collection(spread(hotels, "doc_oid"), output_dir).select("doc_oid", F.struct(*CONTENT).alias("read"))
-    compared = hotels.select("doc_oid", F.struct(*CONTENT).alias("stored")).join(read_back, "doc_oid", "full")
+    content = F.struct(*CONTENT)
+    read_back = export_collection(spread(hotels, "doc_oid"), output_dir).select("doc_oid", content.alias("read"))
+    compared = hotels.select("doc_oid", content.alias("stored")).join(read_back, "doc_oid", "full")
     differing = compared.filter(~F.col("stored").eqNullSafe(F.col("read"))).select("doc_oid")
     require_none(differing, "Documents that do not read back")
     lines = spark.read.text(output_dir, lineSep="\n")

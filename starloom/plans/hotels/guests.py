@@ -26,7 +26,9 @@ def guest_stays(hotels: DataFrame) -> DataFrame:
     )
 
 
-def hotel_guest_documents(spark: SparkSession, input_dir: str, output_dir: str | None = None, latest: int = 5) -> DataFrame:
+def hotel_guest_documents(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, latest: int = 5
+) -> DataFrame:
     """Regroup the collection into one document per guest, with totals and their latest stays."""
     stays = materialize(guest_stays(read_table(spark, input_dir, "hotels")))
     totals = stays.groupBy(GUEST).agg(

@@ -65,7 +65,9 @@ def hotel_monthly_occupancy(spark: SparkSession, input_dir: str, year: int = 202
             return nights.bitwiseOR(nights_before(stay["departure"]) - nights_before(stay["arrival"]))
 
         none = F.lit(0).cast("bigint")
-        return F.aggregate("room_stays", none, lambda total, room: total + F.bit_count(F.aggregate(room, none, add_stay)))
+        return F.aggregate(
+            "room_stays", none, lambda total, room: total + F.bit_count(F.aggregate(room, none, add_stay))
+        )
 
     hotels = read_table(spark, input_dir, "hotels").filter(list_size("rooms") > 0)
     hotels = spread(hotels, "doc_oid").select("doc_oid", F.transform("rooms.bookings", stays).alias("room_stays"))

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from starloom.functions.nested import any_at
 from starloom.operators import documents
 from starloom.plans.hotels.collection import BOOKINGS, FACILITIES, GUESTS, document_view, reserved_by, reserving_guest
-from starloom.plans.hotels.commands import CANCELLING_GUEST, GUEST, HOTEL_NAME, NEW_FACILITY, NOTE, OLD_FACILITY, add_note
+from starloom.plans.hotels.commands import (
+    CANCELLING_GUEST,
+    GUEST,
+    HOTEL_NAME,
+    NEW_FACILITY,
+    NOTE,
+    OLD_FACILITY,
+    add_note,
+)
 from starloom.plans.hotels.feed import export_collection
 from starloom.sources.scratch import scratch_dir
 from starloom.sources.tables import read_table

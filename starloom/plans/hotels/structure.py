@@ -44,7 +44,9 @@ def hotel_flatten(spark: SparkSession, input_dir: str, output_dir: str | None =
     flat = hotels
     for items, position in (("rooms", "room_pos"), ("bookings", "booking_pos"), ("guests", "guest_pos")):
         flat = unnest(flat, items, position, outer=True)
-    return flat.select(*BOOKING_PLACE, "guest_pos", "hotel_name", "room_id", "room_capacity", *BOOKING_VALUES, *GUEST_VALUES)
+    return flat.select(
+        *BOOKING_PLACE, "guest_pos", "hotel_name", "room_id", "room_capacity", *BOOKING_VALUES, *GUEST_VALUES
+    )
 
 
 def _bookings_with_repeats(rooms: DataFrame) -> DataFrame:
@@ -57,8 +59,9 @@ def _bookings_with_repeats(rooms: DataFrame) -> DataFrame:
     def mark(current: Column, at: Column) -> Column:
         return current.withField("repeated", current["booking"] == F.get("in_order", at - 1)["booking"])
 
-    in_order = rooms.select(*ROOM_PLACE, "room_capacity", F.sort_array(F.transform("bookings", entry)).alias("in_order"))
-    return in_order.select(*ROOM_PLACE, "room_capacity", F.inline(F.transform("in_order", mark))).select("*", "booking.*")
+    room = [*ROOM_PLACE, "room_capacity"]
+    in_order = rooms.select(*room, F.sort_array(F.transform("bookings", entry)).alias("in_order"))
+    return in_order.select(*room, F.inline(F.transform("in_order", mark))).select("*", "booking.*")
 
 
 def _is_bad_guest(guest: Column) -> Column:
@@ -82,4 +85,5 @@ def hotel_document_check(spark: SparkSession, input_dir: str, output_dir: str |
             "repeated": F.col("repeated"),
         }
     )
-    return publish_findings(bookings.select(*BOOKING_PLACE, F.explode(broken).alias("rule_name")), ["rule_name"], output_dir)
+    findings = bookings.select(*BOOKING_PLACE, F.explode(broken).alias("rule_name"))
+    return publish_findings(findings, ["rule_name"], output_dir)

@@ -61,10 +61,15 @@ def read_order_tables(spark: SparkSession, input_dir: str) -> OrderTables:
             "o_totalprice AS total_price",
         ),
         customers=customer.selectExpr(
-            "c_custkey AS customer_key", "c_name AS customer_name", "c_mktsegment AS segment", "c_nationkey AS nation_key"
+            "c_custkey AS customer_key",
+            "c_name AS customer_name",
+            "c_mktsegment AS segment",
+            "c_nationkey AS nation_key",
         ),
         suppliers=supplier.selectExpr("s_suppkey AS supplier_key", "s_name AS supplier_name"),
-        parts=part.selectExpr("p_partkey AS part_key", "p_name AS part_name", "p_brand AS brand", "p_type AS part_type"),
+        parts=part.selectExpr(
+            "p_partkey AS part_key", "p_name AS part_name", "p_brand AS brand", "p_type AS part_type"
+        ),
         places=nation.join(region, nation.n_regionkey == region.r_regionkey, "left").selectExpr(
             "n_nationkey AS nation_key", "n_name AS nation_name", "r_regionkey AS region_key", "r_name AS region_name"
         ),
@@ -73,7 +78,7 @@ def read_order_tables(spark: SparkSession, input_dir: str) -> OrderTables:
 
 def checked_lines(tables: OrderTables) -> DataFrame:
     """Every order line as a fact, with the first ``reason`` why it does not resolve, if there is one."""
-    homes = mark_matches(tables.customers.select("customer_key", "nation_key"), tables.places.select("nation_key"), "placed")
+    homes = mark_matches(tables.customers, tables.places.select("nation_key"), "placed")
     orders = skew_join(tables.orders, homes, "customer_key", "left").withColumn("ordered", F.lit(True))
     parts = tables.parts.select("part_key", F.lit(True).alias("stocked"))
     suppliers = tables.suppliers.select("supplier_key", F.lit(True).alias("supplied"))

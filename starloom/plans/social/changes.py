@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.logic import first_label, holds
 from starloom.operators.constraints import foreign_key, require_none
 from starloom.operators.graph import Graph, create_edges, create_nodes, match_ends
-from starloom.operators.joins import mark_matches, skew_join
+from starloom.operators.joins import join_each, mark_matches, skew_join
 from starloom.operators.ordering import number_rows
 from starloom.operators.rows import delete_where, union_all
 from starloom.plans.request_log import REQUEST_ORDER, record_requests, unapplied
@@ -89,7 +89,7 @@ def _with_last_edit(graph: Graph, requests: DataFrame, order: list[str]) -> Data
     last = F.max(F.struct(*order, "comment_text")).alias("edit")
     edits = requests.filter(_is_kind("edit_comment")).groupBy(COMMENT_NAMES).agg(last)
     photos = graph.nodes.filter(is_photo()).select("node_id", "filename").toDF("dst", "target_name")
-    comments = skew_join(skew_join(graph.edges_of(COMMENTED), _sources(graph), "src"), photos, "dst")
+    comments = join_each(graph.edges_of(COMMENTED), [(_sources(graph), "src"), (photos, "dst")])
     return skew_join(comments, edits, COMMENT_NAMES)
 
 
@@ -103,10 +103,11 @@ def replay_requests(graph: Graph, requests: DataFrame) -> GraphChanges:
     (last_node, last_edge), requests = in_parallel(
         requests.sparkSession, graph.last_ids, partial(number_rows, requests, REQUEST_ORDER, "position")
     )
-    new_nodes = _node_requests(requests).withColumn("node_id", last_node + F.col("position")).select(graph.nodes.columns)
+    next_node_id = last_node + F.col("position")
+    new_nodes = _node_requests(requests).withColumn("node_id", next_node_id).select(graph.nodes.columns)
     nodes = graph.nodes.unionByName(new_nodes)
     wanted = match_ends(nodes.withColumn("name", node_name()), _edge_requests(requests), **_end_keys())
-    wanted = wanted.filter(F.greatest("src", "dst") < last_node + F.col("position"))
+    wanted = wanted.filter(F.greatest("src", "dst") < next_node_id)
     wanted = wanted.select(*graph.edges.drop("edge_id").columns, F.col("position").alias("since"))
     new_edges = number_rows(wanted, ["since", "src", "dst"], "edge_id", last_edge)
     grown = Graph(nodes, graph.edges.withColumn("since", F.lit(0)).unionByName(new_edges))
@@ -143,9 +144,8 @@ def social_request_replay(spark: SparkSession, input_dir: str, graph_dir: str |
             partial(transaction.replace_all, nodes=graph.nodes.unionByName(changes.nodes), edges=edges),
             partial(record_requests, transaction, requests, request_problem()),
         )
-    named = store.read("edges")
-    for end in ("src", "dst"):
-        named = skew_join(named, store.read("nodes").select("node_id", node_name()).toDF(end, f"{end}_name"), end, "left")
+    names = store.read("nodes").select("node_id", node_name())
+    named = join_each(store.read("edges"), [(names.toDF(end, f"{end}_name"), end) for end in ("src", "dst")], "left")
     stored_edge_id = F.when(F.col("request_id").isNull(), F.col("edge_id")).alias("stored_edge_id")
     return named.select(stored_edge_id, "request_id", "edge_type", "src_name", "dst_name", "comment_text")
 
@@ -168,7 +168,8 @@ def _fruitless_edge_requests(named_nodes: DataFrame, requests: DataFrame) -> Dat
     targets = named_nodes.select("node_label", "name").distinct().toDF("target_label", "target_name")
     asked = mark_matches(asked, targets, "has_target")
     missing = first_label({"unknown_source": ~F.col("has_source"), "unknown_target": ~F.col("has_target")})
-    return asked.select(*requests.columns, F.coalesce(request_problem(), missing).alias("reason")).dropna(subset="reason")
+    reason = F.coalesce(request_problem(), missing).alias("reason")
+    return asked.select(*requests.columns, reason).dropna(subset="reason")
 
 
 def social_graph_build(spark: SparkSession, input_dir: str, graph_dir: str | None = None) -> DataFrame:
@@ -187,9 +188,10 @@ def social_graph_build(spark: SparkSession, input_dir: str, graph_dir: str | Non
         loose = union_all(foreign_key(end, named, "node_id")(new_edges) for end in ("src", "dst"))
         require_none(loose, "New edges with a missing end")
 
-    added = ["request_id", "kind", "content", "new_id"]
-    nodes = named.dropna(subset="request_id").select("request_id", "node_label", "name", "node_id").toDF(*added)
-    edges = new_edges.select("request_id", "edge_type", "comment_text", "edge_id", "src", "dst").toDF(*added, "src", "dst")
+    nodes = named.dropna(subset="request_id").selectExpr(
+        "request_id", "node_label AS kind", "name AS content", "node_id AS new_id"
+    )
+    edges = new_edges.withColumnsRenamed({"edge_type": "kind", "comment_text": "content", "edge_id": "new_id"})
     return nodes.unionByName(edges, allowMissingColumns=True)
 
 

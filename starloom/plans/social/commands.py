@@ -65,7 +65,8 @@ def social_likes_received(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     likers = count_audience(posted, liked).toDF("user_id", "likers")
     users = graph.nodes.filter(is_user()).select(F.col("node_id").alias("user_id"), "user_name")
-    return users.join(totals, "user_id", "left").join(likers, "user_id", "left").fillna(0, ["photos", "likes", "likers"])
+    counted = users.join(totals, "user_id", "left").join(likers, "user_id", "left")
+    return counted.fillna(0, ["photos", "likes", "likers"])
 
 
 def social_script_run(

@@ -1,10 +1,13 @@
 """What the graph jobs return, stated independently and as plainly as possible in DuckDB SQL."""
 
-_GRAPH = """WITH users AS (SELECT node_id AS id, user_name AS name FROM social_nodes WHERE node_label = 'User'),
+
+def _graph(without_follows: str = "false") -> str:
+    return f"""WITH users AS (SELECT node_id AS id, user_name AS name FROM social_nodes WHERE node_label = 'User'),
 photos AS (SELECT node_id AS id, filename AS name FROM social_nodes WHERE node_label = 'Photo'),
 follow_edges AS (
     SELECT * FROM social_edges
     WHERE edge_type = 'FOLLOWS' AND src IN (SELECT id FROM users) AND dst IN (SELECT id FROM users)
+      AND NOT ({without_follows})
 ),
 follows AS (SELECT DISTINCT src, dst FROM follow_edges WHERE src <> dst),
 links AS (SELECT src, dst FROM follows UNION SELECT dst, src FROM follows),
@@ -26,6 +29,7 @@ SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY {score} DESC,
 """
 
 
+_GRAPH = _graph()
 _SHARING = """SELECT a.src AS user_id, b.src AS candidate_id, count(*) AS shared_followees
 FROM follows a JOIN follows b USING (dst) WHERE a.src <> b.src GROUP BY ALL"""
 _SUPPORT = f"""SELECT user_id, dst AS candidate_id, count(*) AS supporters
@@ -84,7 +88,8 @@ candidates AS (
     SELECT f.src AS user_id, p.dst AS photo_id FROM follows f JOIN posts p ON p.src = f.dst
     EXCEPT SELECT src, dst FROM ties WHERE edge_type IN ('POSTED', 'LIKED')
 )
-SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY likers DESC, commenters DESC, photo_id))::INT AS rank_no,
+SELECT user_id,
+       (row_number() OVER (PARTITION BY user_id ORDER BY likers DESC, commenters DESC, photo_id))::INT AS rank_no,
        photo_id, likers, commenters
 FROM candidates JOIN engagement USING (photo_id) QUALIFY rank_no <= 20
 """
@@ -112,7 +117,8 @@ SELECT id AS user_id, (SELECT count(*) FROM follows WHERE dst = id) AS followers
        (SELECT count(*) FROM follows WHERE src = id) AS followees,
        (SELECT count(*) FROM follows a JOIN follows b ON a.src = b.dst AND a.dst = b.src WHERE a.src = id) AS mutuals,
        coalesce(c.triangles, 0) AS triangles,
-       2 * coalesce(c.triangles, 0) / (SELECT nullif(count(*) * (count(*) - 1), 0) FROM links WHERE src = id) AS clustering
+       2 * coalesce(c.triangles, 0) / (SELECT nullif(count(*) * (count(*) - 1), 0) FROM links WHERE src = id)
+           AS clustering
 FROM users LEFT JOIN closed c USING (id)
 """
 
@@ -130,7 +136,8 @@ UNION ALL SELECT 'dangling', edge_id FROM social_edges ANTI JOIN ended USING (ed
 UNION ALL SELECT 'wrong_ends', edge_id FROM ended WHERE concat_ws(' ', src_label, edge_type, dst_label)
     NOT IN ('User FOLLOWS User', 'User POSTED Photo', 'User LIKED Photo', 'User COMMENTED Photo')
 UNION ALL SELECT 'self_loop', edge_id FROM social_edges WHERE src = dst
-UNION ALL SELECT 'parallel', edge_id FROM social_edges QUALIFY edge_id > min(edge_id) OVER (PARTITION BY src, dst, edge_type)
+UNION ALL SELECT 'parallel', edge_id FROM social_edges
+    QUALIFY edge_id > min(edge_id) OVER (PARTITION BY src, dst, edge_type)
 """
 
 EDITED_COMMENTS = f"""{_GRAPH}
@@ -153,20 +160,21 @@ SELECT * REPLACE (if({_IS_EDITED}, 'Very Good', comment_text) AS comment_text) F
 
 EDGES_AFTER_UNFOLLOWING = f"{_GRAPH} FROM social_edges WHERE NOT ({_IS_UNFOLLOWED})"
 
-# The last three commands see the follow edges that the second one leaves.
-SCRIPT_ANSWERS = f"""{_GRAPH.replace("WHERE edge_type = 'FOLLOWS'", f"WHERE NOT ({_IS_UNFOLLOWED}) AND edge_type = 'FOLLOWS'")}
+SCRIPT_ANSWERS = f"""{_graph(without_follows=_IS_UNFOLLOWED)}
 SELECT 1 AS command, NULL::VARCHAR AS item, count(*) AS n FROM social_edges WHERE {_IS_EDITED}
 UNION ALL SELECT 2, NULL, count(*) FROM social_edges WHERE {_IS_UNFOLLOWED}
 UNION ALL SELECT 3, name, count(*) FROM follow_edges f JOIN posts p ON p.src = f.dst JOIN photos ON id = p.dst
     WHERE f.src IN (FROM example) GROUP BY name
-UNION ALL SELECT 4, NULL, count(*) FROM users JOIN posts ON src = id JOIN likes USING (dst) WHERE name = 'zuveth.orlamir'
+UNION ALL SELECT 4, NULL, count(*) FROM users JOIN posts ON src = id JOIN likes USING (dst)
+    WHERE name = 'zuveth.orlamir'
 UNION ALL SELECT DISTINCT 5, name, 1 FROM ({_EXAMPLE_CO_FOLLOWERS}) JOIN users ON id = candidate_id
 """
 
 NODES_AFTER_ADDITIONS = """
 FROM social_nodes
 UNION ALL
-SELECT coalesce(greatest((SELECT max(node_id) FROM social_nodes), (SELECT max(greatest(src, dst)) FROM social_edges)), 0)
+SELECT coalesce(greatest((SELECT max(node_id) FROM social_nodes),
+                         (SELECT max(greatest(src, dst)) FROM social_edges)), 0)
            + row_number() OVER (ORDER BY batch_no, request_id),
        if(request_kind = 'add_user', 'User', 'Photo'), if(request_kind = 'add_user', user_name, NULL),
        if(request_kind = 'add_photo', target_name, NULL)
@@ -179,8 +187,10 @@ targets AS (
 )
 FROM social_edges
 UNION ALL
-SELECT (SELECT coalesce(max(edge_id), 0) FROM social_edges) + row_number() OVER (ORDER BY batch_no, request_id, u.id, t.id),
+SELECT (SELECT coalesce(max(edge_id), 0) FROM social_edges)
+           + row_number() OVER (ORDER BY batch_no, request_id, u.id, t.id),
        u.id, t.id, r.edge_type, if(r.edge_type = 'COMMENTED', comment_text, NULL)
-FROM social_requests r JOIN users u ON u.name = user_name JOIN targets t ON t.name = target_name AND t.edge_type = r.edge_type
+FROM social_requests r JOIN users u ON u.name = user_name
+JOIN targets t ON t.name = target_name AND t.edge_type = r.edge_type
 WHERE request_kind = 'add_edge'
 """

@@ -81,11 +81,14 @@ def social_user_network_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     corners = connectivity.triangles(follows).select(F.explode(F.array("a", "b", "c")).alias("user_id"))
     closed = corners.groupBy("user_id").agg(F.count("*").alias("triangles"))
-    stats = graph.node_ids(is_user(), "user_id").join(degrees, "user_id", "left").join(closed, "user_id", "left").fillna(0)
+    users = graph.node_ids(is_user(), "user_id")
+    stats = users.join(degrees, "user_id", "left").join(closed, "user_id", "left").fillna(0)
     return stats.withColumn("clustering", F.try_divide("triangles", "neighbour_pairs")).drop("neighbour_pairs")
 
 
-def social_influence_rank(spark: SparkSession, input_dir: str, damping: float = 0.85, iterations: int = 20) -> DataFrame:
+def social_influence_rank(
+    spark: SparkSession, input_dir: str, damping: float = 0.85, iterations: int = 20
+) -> DataFrame:
     """Score every user's influence in the follow graph with PageRank."""
     graph = read_graph(spark, input_dir)
     ranked = connectivity.page_rank(graph.node_ids(is_user(), "id"), follows_of(graph), damping, iterations)

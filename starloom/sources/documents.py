@@ -46,7 +46,8 @@ def parse_documents(rows: DataFrame, text: str, schema: str) -> DataFrame:
     wrong_type = F.col("_parsed._misfit").isNotNull() | _has_non_string(F.col("_parsed"), declared)
     problem = first_label({"malformed": ~_is_one_object(F.col(text)), "wrong_type": wrong_type})
     document = F.when(F.col("problem").isNull(), F.col("_parsed").dropFields("_misfit").cast(declared))
-    return rows.withColumn("_parsed", parsed).withColumn("problem", problem).withColumn("document", document).drop("_parsed")
+    checked = rows.withColumn("_parsed", parsed).withColumn("problem", problem)
+    return checked.withColumn("document", document).drop("_parsed")
 
 
 def _is_one_object(text: Column) -> Column:

@@ -55,8 +55,8 @@ def drain(
     stream: DataFrame, checkpoint_dir: str, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> None:
     """Hand each micro-batch since the saved progress to ``handle``, at least once, then stop."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(availableNow=True)
+    writer.start(checkpointLocation=checkpoint_dir).awaitTermination()
 
 
 def follow_table(

@@ -33,12 +33,11 @@ def count_edges(edges: DataFrame, weight: Column) -> DataFrame:
     """The counters of every node that the edges touch, each edge counting ``weight``."""
     ends = F.create_map(F.lit("src"), "src", F.lit("dst"), "dst")
     touches = edges.select("edge_type", weight.alias("weight"), F.explode(ends).alias("end", "node_id"))
-    return touches.groupBy("node_id").agg(
-        *[
-            F.sum(F.when((F.col("edge_type") == kind) & (F.col("end") == end), F.col("weight")).otherwise(0)).alias(name)
-            for name, (kind, end) in COUNTERS.items()
-        ]
-    )
+    weights = {
+        name: F.when((F.col("edge_type") == kind) & (F.col("end") == end), F.col("weight")).otherwise(0)
+        for name, (kind, end) in COUNTERS.items()
+    }
+    return touches.groupBy("node_id").agg(*[F.sum(counted).alias(name) for name, counted in weights.items()])
 
 
 def keep_graph_current(source: DataFrame, graph_dir: str, checkpoint_dir: str) -> None:

@@ -18,8 +18,21 @@ from pyspark.sql.types import StructType
 
 from starloom.sources.tables import SCHEMAS
 
-ODD_TEXTS = [None, "", " ", 'a "quoted", text', "line\nbreak", "cr\r\nlf\r", "back\\slash\\", "é", "é", "😀", "￮"]
-TIMES = ["0:00", "8:05", "08:05:00", "8:06:29", "8:06:30", "9:05", "10:00", "10:00:30", "10:01", "17:00", "17:00:01", "23:59:59"]
+ODD_TEXTS = [None, "", " ", 'a "quoted", text', "line\nbreak", "cr\r\nlf\r", "back\\slash\\", "é", *"é😀￮"]
+TIMES = [
+    "0:00",
+    "8:05",
+    "08:05:00",
+    "8:06:29",
+    "8:06:30",
+    "9:05",
+    "10:00",
+    "10:00:30",
+    "10:01",
+    "17:00",
+    "17:00:01",
+    "23:59:59",
+]
 BAD_TIMES = ["", "24:00", "8:5", " 8:05", "8:05\n", "8:60", "٨:٠٥", "n/a"]
 BAD_DATES = [None, "", "2025-02-30", "2025-7-11", "2025-07-11 ", "0000-01-01", "2025-07-11\n"]
 BAD_PAYLOADS = [
@@ -96,7 +109,9 @@ def _ids(random: Random, count: int) -> list[int]:
 
 
 def _moment(random: Random) -> datetime | None:
-    return random.choice([None, *[datetime(2025, 1, 1) + timedelta(days=3 * n, microseconds=-(n % 2)) for n in range(6)]])
+    return random.choice(
+        [None, *[datetime(2025, 1, 1) + timedelta(days=3 * n, microseconds=-(n % 2)) for n in range(6)]]
+    )
 
 
 def calendar_row(day: date) -> tuple:
@@ -147,10 +162,25 @@ def _gym(random: Random) -> dict[str, list[tuple]]:
 
 def _hotels(random: Random) -> dict[str, list[tuple]]:
     pick = random.choice
-    guests = ["Ovrel Tazimund", "Ilmeth Quorvane", "ovrel tazimund", None, *[f"Guest {letter}" for letter in "ABCDEFGH😀￮"]]
+    guests = [
+        "Ovrel Tazimund",
+        "Ilmeth Quorvane",
+        "ovrel tazimund",
+        None,
+        *[f"Guest {letter}" for letter in "ABCDEFGH😀￮"],
+    ]
     names = ["Quilvareth Lodge", "Inn One", "Inn Two", None]
     facilities = ["TV", "TV", "Wireless", "Wireless", "Sauna", "tv", "", None]
-    dates = ["0001-01-01", "2024-12-28", "2025-01-31", "2025-03-01", "2025-07-11", "2025-07-12", "2025-07-18", "9999-12-31"]
+    dates = [
+        "0001-01-01",
+        "2024-12-28",
+        "2025-01-31",
+        "2025-03-01",
+        "2025-07-11",
+        "2025-07-12",
+        "2025-07-18",
+        "9999-12-31",
+    ]
 
     def some(make, most):
         if random.random() < 0.08:
@@ -160,7 +190,11 @@ def _hotels(random: Random) -> dict[str, list[tuple]]:
 
     def guest():
         birthday = pick([f"19{random.randrange(60, 99)}-01-01"] * 8 + ["1990-01-01"] * 6 + [pick(BAD_DATES)])
-        return {"guest_name": pick(guests), "birthday": birthday, "made_reservation": pick(["yes", "no"] * 5 + ["Yes", None])}
+        return {
+            "guest_name": pick(guests),
+            "birthday": birthday,
+            "made_reservation": pick(["yes", "no"] * 5 + ["Yes", None]),
+        }
 
     def booking():
         start, end = (pick(dates * 4 + BAD_DATES) for _ in range(2))
@@ -174,7 +208,11 @@ def _hotels(random: Random) -> dict[str, list[tuple]]:
         return {"hotel_id": pick([None, 1, 2**62]), "hotel_name": pick(names), "rooms": some(room, 4)}
 
     exports = [
-        json.dumps({"_id": {"$oid": f"d{random.randrange(25, 45):02}"}, **content()}, indent=pick([None, 1]), ensure_ascii=n % 2)
+        json.dumps(
+            {"_id": {"$oid": f"d{random.randrange(25, 45):02}"}, **content()},
+            indent=pick([None, 1]),
+            ensure_ascii=n % 2,
+        )
         for n in range(40)
     ]
     requests = [
@@ -211,7 +249,14 @@ def _social(random: Random) -> dict[str, list[tuple]]:
     links += [(n, n + 1, "FOLLOWS") for n in (*range(45, 54), 56)]
     kinds = ["add_edge"] * 12 + ["edit_comment"] * 5 + ["add_user", "add_photo", "unfollow_all", "ping", None]
     requests = [
-        (request_id, pick([1, 2, 4]), _moment(random), pick(kinds), pick([*names[:7], "newcomer"]), pick([*types, None]))
+        (
+            request_id,
+            pick([1, 2, 4]),
+            _moment(random),
+            pick(kinds),
+            pick([*names[:7], "newcomer"]),
+            pick([*types, None]),
+        )
         + (pick([*names[:5], *files[:9], "newcomer", "new.jpg"]), pick(ODD_TEXTS))
         for request_id in _ids(random, 300)
     ]
@@ -243,13 +288,18 @@ def _orders(random: Random) -> dict[str, list[tuple]]:
     def ordered():
         return pick([None, *[datetime(year, month, 1, 23) for year in (1995, 1996, 1998) for month in (1, 2, 12)]])
 
-    lines = [(pick([*range(150), 999]), key(14), key(4), pick([1, None]), 2.0, price(), pick([None, 0.0, 0.25])) for _ in range(900)]
+    lines = [
+        (pick([*range(150), 999]), key(14), key(4), pick([1, None]), 2.0, price(), pick([None, 0.0, 0.25]))
+        for _ in range(900)
+    ]
     return {
         "region": [(0, "EAST"), (1, "WEST")],
         "nation": [(0, "ARD", 0), (1, "BEL", 0), (2, "COR", 1), (3, "DUN", 9)],
         "customer": [(n, pick([None, f"Customer {n}"]), key(4)) for n in range(15)],
         "supplier": [(n, pick([None, "Supplier"]), key(4)) for n in range(4)],
         "part": [(n, pick([None, f"part {n}"]), None, pick([None, "SMALL", "small"])) for n in range(14)],
-        "orders": [(n, key(15), None, pick([price()] * 9 + [float("nan"), float("inf")]), ordered()) for n in range(150)],
+        "orders": [
+            (n, key(15), None, pick([price()] * 9 + [float("nan"), float("inf")]), ordered()) for n in range(150)
+        ],
         "lineitem": lines + lines[:20],
     }

@@ -39,12 +39,15 @@ def incremental_load(folder: str) -> tuple[list[dict], list[dict], list[dict]]:
         rows = _merged(sorted(flagged + fresh, key=lambda row: row["v_id"]), split)
         flagged, seen = [], set()
         for row in rows:
-            same = tuple(row[name] for name in ("personal_code", "visit_date", "gym_code", "visitor_name", "time_in", "time_out"))
+            same = tuple(
+                row[name] for name in ("personal_code", "visit_date", "gym_code", "visitor_name", "time_in", "time_out")
+            )
             if same in seen:
                 continue
             seen.add(same)
             row.update(passes=row.get("passes", 0) + 1, last_batch=batch_no)
-            member, day, start, end = members.get(row["personal_code"]), row["visit_date"], row["time_in"], row["time_out"]
+            member, day = members.get(row["personal_code"]), row["visit_date"]
+            start, end = row["time_in"], row["time_out"]
             words = None if row["visitor_name"] is None else [*row["visitor_name"].split(" "), ""][:2]
             if None in (start, end, member) or start > end or words != [member["last_name"], member["first_name"]]:
                 flagged.append(row)
@@ -102,14 +105,21 @@ def hotels_after_requests(hotels: list[dict], requests: list[dict]) -> list[dict
             for _, room in rooms_of[guest]:
                 room["bookings"] = [booking for booking in room["bookings"] if guest not in _reservers(booking)]
         elif kind == "note" and new is not None:
-            held = [(oid, booking) for oid, room in rooms_of[guest] for booking in room["bookings"] if guest in _reservers(booking)]
+            held = [
+                (oid, booking)
+                for oid, room in rooms_of[guest]
+                for booking in room["bookings"]
+                if guest in _reservers(booking)
+            ]
             for oid, booking in held:
                 if oid == held[0][0]:
                     booking["notes"] = f"{booking['notes'] or ''}; {new}"
         elif kind == "facility" and None not in (request["hotel_name"], old, new):
             first = next((hotel for hotel in hotels if hotel["hotel_name"] == request["hotel_name"]), None)
             for room in elements(first, "rooms"):
-                room["facilities"] = room["facilities"] and [new if item == old else item for item in room["facilities"]]
+                room["facilities"] = room["facilities"] and [
+                    new if item == old else item for item in room["facilities"]
+                ]
     return hotels
 
 
@@ -178,7 +188,9 @@ def graph_after_requests(folder: str, requests: list[dict]) -> tuple[dict, list[
         outgoing[edge["src"]].append({**edge, "request_id": None})
 
     for request in requests:
-        kind, request_id, edge_type, target = (request[n] for n in ("request_kind", "request_id", "edge_type", "target_name"))
+        kind, request_id, edge_type, target = (
+            request[n] for n in ("request_kind", "request_id", "edge_type", "target_name")
+        )
         if kind == "add_user":
             add_node(("new", request_id), "User", request["user_name"], request_id)
         elif kind == "add_photo":
@@ -186,8 +198,16 @@ def graph_after_requests(folder: str, requests: list[dict]) -> tuple[dict, list[
         for src in named["User", request["user_name"]]:
             if kind == "add_edge" and edge_type in ("FOLLOWS", "POSTED", "LIKED", "COMMENTED"):
                 text = request["comment_text"] if edge_type == "COMMENTED" else None
-                new = {"edge_id": None, "request_id": request_id, "src": src, "edge_type": edge_type, "comment_text": text}
-                outgoing[src] += [{**new, "dst": dst} for dst in named["User" if edge_type == "FOLLOWS" else "Photo", target]]
+                new = {
+                    "edge_id": None,
+                    "request_id": request_id,
+                    "src": src,
+                    "edge_type": edge_type,
+                    "comment_text": text,
+                }
+                outgoing[src] += [
+                    {**new, "dst": dst} for dst in named["User" if edge_type == "FOLLOWS" else "Photo", target]
+                ]
             elif kind == "edit_comment":
                 for edge in outgoing[src]:
                     if edge["edge_type"] == "COMMENTED" and edge["dst"] in named["Photo", target]:

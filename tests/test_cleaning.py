@@ -21,7 +21,9 @@ def clean(spark):
 
     def run(visits, halves=rules.merge_halves):
         rows = [(v_id, 1, date(2025, 5, 5), *visit) for v_id, visit in enumerate(visits)]
-        return rules.clean_visits(rules.as_staging(spark.createDataFrame(rows, SCHEMAS["staged_visits"])), members, gyms, halves)
+        return rules.clean_visits(
+            rules.as_staging(spark.createDataFrame(rows, SCHEMAS["staged_visits"])), members, gyms, halves
+        )
 
     return run
 
@@ -37,8 +39,13 @@ def test_split_gyms_turn_names_even_those_just_filled(clean):
 
 
 def test_two_visits_in_a_day_stay_apart_only_when_paired(clean):
-    day = [("split", "P", "First Last", *times) for times in (("8:00", None), (None, "9:00"), ("18:00", None), (None, "19:00"))]
-    merged, paired = (tuples_of(clean(day, halves), "time_in", "time_out", FLAG) for halves in (rules.merge_halves, rules.pair_halves))
+    day = [
+        ("split", "P", "First Last", *times)
+        for times in (("8:00", None), (None, "9:00"), ("18:00", None), (None, "19:00"))
+    ]
+    merged, paired = (
+        tuples_of(clean(day, halves), "time_in", "time_out", FLAG) for halves in (rules.merge_halves, rules.pair_halves)
+    )
     assert merged == [(8 * HOUR, 9 * HOUR, 0), (8 * HOUR, 19 * HOUR, 0), (18 * HOUR, 9 * HOUR, 1)]
     assert paired == [(8 * HOUR, 9 * HOUR, 0), (18 * HOUR, 19 * HOUR, 0)]
 
@@ -59,7 +66,9 @@ def test_half_a_minute_counts_as_a_whole(clean):
 
 
 def test_seconds_between_the_bands_are_evening(clean):
-    cleaned = clean([("whole", "P", "Last First", at, "23:00") for at in ("10:00", "10:00:30", "10:01", "17:00", "17:00:01")])
+    cleaned = clean(
+        [("whole", "P", "Last First", at, "23:00") for at in ("10:00", "10:00:30", "10:01", "17:00", "17:00:01")]
+    )
     assert values(cleaned, "day_part") == ["Morning", "Evening", "Day", "Day", "Evening"]
 
 

@@ -16,7 +16,9 @@ def test_jobs_are_found_and_helpers_are_not():
 def test_options_reach_the_job(spark, tables_named, tmp_path):
     store_dir, result_dir = str(tmp_path / "warehouse"), str(tmp_path / "result")
     period = ["--start", "2028-02-28", "--end", "2028-02-29"]
-    cli.main(["calendar_fill", tables_named("empty"), *period, "--warehouse-dir", store_dir, "--result-dir", result_dir])
+    cli.main(
+        ["calendar_fill", tables_named("empty"), *period, "--warehouse-dir", store_dir, "--result-dir", result_dir]
+    )
     days = [(date(2028, 2, 28), "Monday   "), (date(2028, 2, 29), "Tuesday  ")]
     assert tuples_of(spark.read.parquet(result_dir), "date_key", "day_name") == days
     assert tuples_of(TableStore(spark, store_dir).read("dim_date"), "date_key", "day_name") == days

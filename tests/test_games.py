@@ -16,7 +16,11 @@ GAMES = {
 
 @pytest.fixture(scope="module")
 def validated(spark):
-    moves = [(game, seq, int(row), int(col), mark) for game in GAMES for seq, (row, col, mark) in enumerate(GAMES[game].split())]
+    moves = [
+        (game, seq, int(row), int(col), mark)
+        for game in GAMES
+        for seq, (row, col, mark) in enumerate(GAMES[game].split())
+    ]
     log = spark.createDataFrame(moves + moves[:3], "game_id bigint, seq bigint, row_num int, col_num int, mark string")
     return materialize(movelog.validate_move_log(log))
 
@@ -26,7 +30,9 @@ def column_of(validated, game_id, name):
 
 
 def test_final_boards_and_outcomes(validated):
-    assert tuples_of(movelog.game_outcomes(movelog.board_snapshots(validated)), "game_id", "board", "row1", "outcome") == [
+    assert tuples_of(
+        movelog.game_outcomes(movelog.board_snapshots(validated)), "game_id", "board", "row1", "outcome"
+    ) == [
         (1, "XOO.X...X", "X | O | O", "X"),
         (2, "XOXXXOOXO", "X | O | X", "draw"),
         (3, "XO.......", "X | O |  ", "in_progress"),

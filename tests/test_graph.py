@@ -4,7 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.affinity import co_followers, recommend_follows
-from starloom.operators.graph import Graph, Step, count_paths, create_edges, create_nodes, delete_edges, set_edge_property, traverse
+from starloom.operators.graph import (
+    Graph,
+    Step,
+    count_paths,
+    create_edges,
+    create_nodes,
+    delete_edges,
+    set_edge_property,
+    traverse,
+)
 from starloom.plans.social.commands import followed_photos, likes_on_own_photos
 from starloom.plans.social.network import is_photo, is_user
 from starloom.sources.scratch import materialize
@@ -23,10 +32,11 @@ TARGETS = {
 
 @pytest.fixture(scope="module")
 def graph(spark):
-    nodes = [(n, "User", name, None) for n, name in NAMES.items()] + [(n, "Photo", None, f"{n}.jpg") for n in range(1, 9)]
+    nodes = [(n, "User", name, None) for n, name in NAMES.items()]
+    nodes += [(n, "Photo", None, f"{n}.jpg") for n in range(1, 9)]
     links = [(src, dst, kind) for kind, targets in TARGETS.items() for src in targets for dst in targets[src]]
     edges = [(edge_id, *link, None) for edge_id, link in enumerate(links, start=1)]
-    tables = spark.createDataFrame(nodes, SCHEMAS["social_nodes"]), spark.createDataFrame(edges, SCHEMAS["social_edges"])
+    tables = map(spark.createDataFrame, (nodes, edges), (SCHEMAS["social_nodes"], SCHEMAS["social_edges"]))
     return Graph(*map(materialize, tables))
 
 
@@ -64,5 +74,7 @@ def test_co_followers_differ_from_recommendations(graph):
 def test_namesakes_each_get_an_edge_and_unknown_names_none(spark, graph):
     grown = create_nodes(graph, "User", spark.createDataFrame([("Jo",)], "user_name string"), ["user_name"])
     asked = spark.createDataFrame([("Hol", "Jo"), ("Hol", "nobody"), (None, "Jo")], "who string, whom string")
-    linked = create_edges(grown, "FOLLOWS", asked, {"user_name": F.col("who")}, {"user_name": F.col("whom")}, asked.columns)
+    linked = create_edges(
+        grown, "FOLLOWS", asked, {"user_name": F.col("who")}, {"user_name": F.col("whom")}, asked.columns
+    )
     assert tuples_of(linked.edges.subtract(graph.edges), "edge_id", "src", "dst") == [(37, HOL, JO), (38, HOL, 16)]

@@ -65,7 +65,11 @@ def test_late_half_completes_a_visit_of_the_first_delivery(spark, small, folder)
     assert tuples_of(store.read("staging"), "v_id", FLAG, PASSES) == [(n, 1, 1) for n in (1, 5, 6, 7, 12)]
 
     second = loads.visit_etl_incremental(spark, small, folder, batch_no=2).filter("loaded_batch = 2")
-    assert tuples_of(second, "v_id", "visit_duration", "day_part") == [(12, 70, "Morning"), (14, 90, "Evening"), (16, 60, "Day")]
+    assert tuples_of(second, "v_id", "visit_duration", "day_part") == [
+        (12, 70, "Morning"),
+        (14, 90, "Evening"),
+        (16, 60, "Day"),
+    ]
     assert tuples_of(TableStore(spark, folder).read("staging"), "v_id", PASSES) == [(n, 2) for n in (1, 5, 6, 7)]
 
 
@@ -126,7 +130,9 @@ def test_setup_refuses_a_repeated_code(spark, tmp_path, folder):
 def test_corrected_row_loads_with_the_next_delivery(spark, small, folder):
     loads.visit_etl_incremental(spark, small, folder, batch_no=1)
     store = TableStore(spark, folder)
-    corrections = spark.createDataFrame([(1, "update", "L1 F1", 46800, 54000), (6, "delete", None, None, None)], CORRECTIONS)
+    corrections = spark.createDataFrame(
+        [(1, "update", "L1 F1", 46800, 54000), (6, "delete", None, None, None)], CORRECTIONS
+    )
     merged = tuples_of(review.merge_corrections(store, corrections))
     assert tuples_of(review.merge_corrections(store, corrections)) == merged
     assert tuples_of(store.read("staging"), "v_id", FLAG) == [(1, 0), (5, 1), (7, 1), (12, 1)]
@@ -138,7 +144,8 @@ def test_corrected_row_loads_with_the_next_delivery(spark, small, folder):
 
 
 def test_file_intake_skips_old_deliveries_and_never_reuses_ids(spark, small, folder, tmp_path):
-    records, inbox = read_table(spark, small, "staged_visits").withColumnRenamed("v_id", "source_no"), str(tmp_path / "inbox")
+    records = read_table(spark, small, "staged_visits").withColumnRenamed("v_id", "source_no")
+    inbox = str(tmp_path / "inbox")
     write_deliveries(records.filter("batch_no = 1"), inbox)
     assert intake.stage_delivery_files(spark, inbox, folder).count() == 13
     assert intake.stage_delivery_files(spark, inbox, folder).isEmpty()

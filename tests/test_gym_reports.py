@@ -19,16 +19,24 @@ def edit_distance(left: str, right: str) -> int:
 
 def test_suggestions_equal_comparing_every_member(spark, tables):
     members = {member["personal_code"]: member for member in table_rows(tables, "gym_members")}
-    rows = [row for row in table_rows(tables, "staged_visits") if None not in (row["personal_code"], row["visitor_name"])]
+    rows = [
+        row for row in table_rows(tables, "staged_visits") if None not in (row["personal_code"], row["visitor_name"])
+    ]
     close = {
-        typed: [(distance, member) for code, member in members.items() if (distance := edit_distance(typed.lower(), code.lower())) <= 1]
+        typed: [
+            (distance, member)
+            for code, member in members.items()
+            if (distance := edit_distance(typed.lower(), code.lower())) <= 1
+        ]
         for typed in {row["personal_code"] for row in rows}.difference(members)
     }
     expected = []
     for row in rows:
         found = []
         for code_distance, member in close.get(row["personal_code"], []):
-            names = [order.format(**member).lower() for order in ("{last_name} {first_name}", "{first_name} {last_name}")]
+            names = [
+                order.format(**member).lower() for order in ("{last_name} {first_name}", "{first_name} {last_name}")
+            ]
             name_distance = min(edit_distance(row["visitor_name"].lower(), name) for name in names)
             if name_distance <= 2:
                 found.append((code_distance, name_distance, member["member_id"]))

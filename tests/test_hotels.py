@@ -15,7 +15,11 @@ JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float
 
 
 def quarantined(tables):
-    return [{**export, "reason": export["status"]} for export in one_by_one.checked_exports(tables) if export["status"] != "ok"]
+    return [
+        {**export, "reason": export["status"]}
+        for export in one_by_one.checked_exports(tables)
+        if export["status"] != "ok"
+    ]
 
 
 def merged_collection(tables):
@@ -26,7 +30,9 @@ def merged_collection(tables):
 
 
 def test_import_agrees_with_a_strict_parser(spark, tables, tmp_path):
-    assert_same_rows(feed.hotel_json_import(spark, tables, str(tmp_path)), map(as_view, one_by_one.checked_exports(tables)))
+    assert_same_rows(
+        feed.hotel_json_import(spark, tables, str(tmp_path)), map(as_view, one_by_one.checked_exports(tables))
+    )
     assert_same_rows(TableStore(spark, str(tmp_path)).read("quarantine"), quarantined(tables))
 
 
@@ -72,7 +78,9 @@ def test_schema_discovery_visits_every_value(spark, tables):
         found = [field for item in (one_by_one.json_object(row["payload"]) or {}).items() for field in visit(*item)]
         values.update(found)
         payloads.update(set(found))
-    assert tuples_of(feed.hotel_schema_discovery(spark, tables)) == sorted((*key, values[key], payloads[key]) for key in values)
+    assert tuples_of(feed.hotel_schema_discovery(spark, tables)) == sorted(
+        (*key, values[key], payloads[key]) for key in values
+    )
 
 
 def test_exported_lines_parse_to_the_stored_documents(spark, tables):
@@ -89,9 +97,16 @@ def test_replay_equals_one_by_one_and_applies_no_request_twice(spark, tables, tm
 
 def test_facility_requests_see_earlier_ones(spark, tables, tmp_path):
     requests = [request for request in table_rows(tables, "hotel_requests") if request["request_kind"] == "facility"]
-    final = {hotel["doc_oid"]: hotel for hotel in one_by_one.hotels_after_requests(table_rows(tables, "hotels"), requests)}
+    final = {
+        hotel["doc_oid"]: hotel for hotel in one_by_one.hotels_after_requests(table_rows(tables, "hotels"), requests)
+    }
     changed = [
-        {"doc_oid": hotel["doc_oid"], "room_pos": pos, "old_facilities": old["facilities"], "new_facilities": new["facilities"]}
+        {
+            "doc_oid": hotel["doc_oid"],
+            "room_pos": pos,
+            "old_facilities": old["facilities"],
+            "new_facilities": new["facilities"],
+        }
         for hotel in table_rows(tables, "hotels")
         for pos, (old, new) in enumerate(zip(hotel["rooms"] or [], final[hotel["doc_oid"]]["rooms"] or []))
         if old != new
@@ -102,7 +117,11 @@ def test_facility_requests_see_earlier_ones(spark, tables, tmp_path):
 
 def test_travel_circles_follow_chains_of_shared_bookings(spark, tables):
     parties = [
-        {guest for entry in elements(booking, "guests") if None not in (guest := (entry["guest_name"], entry["birthday"]))}
+        {
+            guest
+            for entry in elements(booking, "guests")
+            if None not in (guest := (entry["guest_name"], entry["birthday"]))
+        }
         for hotel in table_rows(tables, "hotels")
         for room in elements(hotel, "rooms")
         for booking in elements(room, "bookings")
@@ -117,7 +136,12 @@ def test_flat_tables_keep_every_position(spark, tables_named, tmp_path):
     tables = tables_named("awkward")
     flat = structure.hotel_flatten(spark, tables, str(tmp_path))
     store, place = TableStore(spark, str(tmp_path)), []
-    for table, position in {"hotel": "doc_oid", "room": "room_pos", "booking": "booking_pos", "guest": "guest_pos"}.items():
+    for table, position in {
+        "hotel": "doc_oid",
+        "room": "room_pos",
+        "booking": "booking_pos",
+        "guest": "guest_pos",
+    }.items():
         place.append(position)
         assert tuples_of(store.read(table), *place) == tuples_of(flat.select(place).dropna().distinct())
     assert tuples_of(store.read("facility")) == sorted(
@@ -132,18 +156,31 @@ def test_script_on_two_small_hotels(spark, tmp_path):
     # Made-up hotels. Enrika reserves in the first and only comes along in the second.
     def room(room_id, facilities, notes=None, **party):
         entries = [{"guest_name": name, "made_reservation": answer} for name, answer in party.items()]
-        return {"room_id": room_id, "facilities": facilities, "bookings": [{"notes": notes, "guests": entries}] if party else []}
-
-    first = [room(1, ["WiFi", "TV"], Lucas="yes"), room(2, ["TV"]), room(3, ["WiFi"], "pillow", Enrika="yes", Lucas="no")]
+        return {
+            "room_id": room_id,
+            "facilities": facilities,
+            "bookings": [{"notes": notes, "guests": entries}] if party else [],
+        }
+
+    first = [
+        room(1, ["WiFi", "TV"], Lucas="yes"),
+        room(2, ["TV"]),
+        room(3, ["WiFi"], "pillow", Enrika="yes", Lucas="no"),
+    ]
     second = [room(4, ["TV"], "with a cat", Hamilton="yes", Enrika="no"), room(5, ["TV"])]
     tables = write_tables(tmp_path / "input", hotels=[("a", 1, "Harbour", first), ("b", 2, "Park", second)])
     folder = str(tmp_path / "collection")
-    result = commands.hotel_script_run(spark, tables, folder, guest="Lucas", cancelling_guest="Enrika", hotel_name="Harbour")
+    result = commands.hotel_script_run(
+        spark, tables, folder, guest="Lucas", cancelling_guest="Enrika", hotel_name="Harbour"
+    )
 
     assert tuples_of(result, "doc_oid", "found", "total_bookings") == [("a", True, 1), ("b", False, 1)]
     store = TableStore(spark, folder)
     rooms = {room["room_id"]: room for hotel in rows_of(store.read("hotels")) for room in hotel["rooms"]}
-    assert [[booking["notes"] for booking in rooms[n]["bookings"]] for n in (1, 3, 4)] == [["; Arrives after 10pm"], [], ["with a cat"]]
+    notes = [[booking["notes"] for booking in rooms[n]["bookings"]] for n in (1, 3, 4)]
+    assert notes == [["; Arrives after 10pm"], [], ["with a cat"]]
     assert [rooms[n]["facilities"] for n in (1, 2, 4)] == [["WiFi", "Flat-screen TV"], ["Flat-screen TV"], ["TV"]]
     assert tuples_of(store.read("found_hotels"), "hotel_name", "rooms.room_id") == [("Harbour", [1, 2, 3])]
-    assert store.get("last_script") == {f"{update}_{count}": 1 for update in ("cancel", "note", "facility") for count in ("matched", "changed")}
+    assert store.get("last_script") == {
+        f"{update}_{count}": 1 for update in ("cancel", "note", "facility") for count in ("matched", "changed")
+    }

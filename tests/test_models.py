@@ -15,7 +15,8 @@ from starloom.sources.store import TableStore
 from tests.support.awkward import awkward_tables, write_tables
 from tests.support.compare import assert_same_rows, run_sql, table_rows, tuples_of
 
-LIKES = """SELECT src, dst, count(*) OVER (PARTITION BY src) >= 5 AND first = max(first) OVER (PARTITION BY src) AS hidden
+LIKES = """
+SELECT src, dst, count(*) OVER (PARTITION BY src) >= 5 AND first = max(first) OVER (PARTITION BY src) AS hidden
 FROM (SELECT src, dst, min(edge_id) AS first FROM social_edges WHERE edge_type = 'LIKED' GROUP BY ALL)
 WHERE src IN (SELECT node_id FROM social_nodes WHERE node_label = 'User')
   AND dst IN (SELECT node_id FROM social_nodes WHERE node_label = 'Photo')"""
@@ -23,7 +24,9 @@ WHERE src IN (SELECT node_id FROM social_nodes WHERE node_label = 'User')
 
 def ordered_pair_share(scored):
     negatives = sorted(score for label, score in scored if not label)
-    return fmean((bisect_left(negatives, score) + bisect_right(negatives, score)) / 2 for label, score in scored if label) / len(negatives)
+    return fmean(
+        (bisect_left(negatives, score) + bisect_right(negatives, score)) / 2 for label, score in scored if label
+    ) / len(negatives)
 
 
 def split_likes(tables):
@@ -45,9 +48,16 @@ def test_durations_are_predicted_for_all_later_visits(spark, tables):
 
 def test_duration_model_beats_the_median(spark, tables_named, tmp_path):
     tables = tables_named("sf0.01")
-    rows = tuples_of(gym_models.visit_duration_model(spark, tables, str(tmp_path)), "visit_duration", "predicted_minutes")
-    typical = median(fact["visit_duration"] for fact in table_rows(tables, "visit_facts") if fact["visit_date_key"] < date(2024, 11, 1))
-    error, baseline = fmean(abs(actual - guess) for actual, guess in rows), fmean(abs(actual - typical) for actual, _ in rows)
+    rows = tuples_of(
+        gym_models.visit_duration_model(spark, tables, str(tmp_path)), "visit_duration", "predicted_minutes"
+    )
+    typical = median(
+        fact["visit_duration"]
+        for fact in table_rows(tables, "visit_facts")
+        if fact["visit_date_key"] < date(2024, 11, 1)
+    )
+    error = fmean(abs(actual - guess) for actual, guess in rows)
+    baseline = fmean(abs(actual - typical) for actual, _ in rows)
     assert error <= 0.7 * baseline
     reported = TableStore(spark, str(tmp_path)).get("duration_accuracy")
     assert reported == pytest.approx({"rows": len(rows), "mean_error": error, "baseline_mean_error": baseline})
@@ -62,7 +72,9 @@ def test_churn_is_scored_for_all_active_members(spark, tables):
 
 
 def test_churn_model_ranks_leavers_first(spark, tables_named, tmp_path):
-    scored = tuples_of(gym_models.member_churn_model(spark, tables_named("sf0.01"), str(tmp_path)), "churned", "churn_score")
+    scored = tuples_of(
+        gym_models.member_churn_model(spark, tables_named("sf0.01"), str(tmp_path)), "churned", "churn_score"
+    )
     store = TableStore(spark, str(tmp_path))
     assert ordered_pair_share(scored) >= 0.78
     assert store.get("churn_accuracy")["ordered_pair_share"] == pytest.approx(ordered_pair_share(scored), abs=1e-3)
@@ -71,8 +83,11 @@ def test_churn_model_ranks_leavers_first(spark, tables_named, tmp_path):
 
 def test_members_with_equal_habits_share_a_segment(spark, tables):
     segmented = gym_models.member_segments(spark, tables)
-    shares = ", ".join(f"avg((day_part = '{part}')::INT) AS {part.lower()}_share" for part in ("Morning", "Day", "Evening"))
-    sql = f"SELECT member_id, {shares}, avg((isodow(visit_date_key) > 5)::INT) AS weekend_share FROM visit_facts GROUP BY ALL"
+    shares = ", ".join(
+        f"avg((day_part = '{part}')::INT) AS {part.lower()}_share" for part in ("Morning", "Day", "Evening")
+    )
+    sql = f"""SELECT member_id, {shares}, avg((isodow(visit_date_key) > 5)::INT) AS weekend_share
+              FROM visit_facts GROUP BY ALL"""
     assert_same_rows(segmented.drop("segment"), run_sql(tables, sql).to_pylist())
     distinct = set(tuples_of(segmented.drop("member_id")))
     assert len(distinct) == len({row[:-1] for row in distinct})
@@ -89,7 +104,8 @@ def test_segments_explain_most_of_the_spread(spark, tables_named, name):
 def test_every_gym_gets_a_forecast(spark, tables):
     forecasts = gym_models.gym_demand_forecast(spark, tables)
     sql = """SELECT gym_id, DATE '2024-12-04' + range::INT AS forecast_date,
-                    (SELECT count(*) FROM visit_facts f WHERE f.gym_id = g.gym_id AND visit_date_key = forecast_date) AS actual_visits
+                    (SELECT count(*) FROM visit_facts f WHERE f.gym_id = g.gym_id AND visit_date_key = forecast_date)
+                        AS actual_visits
              FROM gyms g, range(28)"""
     assert_same_rows(forecasts.drop("predicted_visits"), run_sql(tables, sql).to_pylist())
     assert all(0 <= visits < math.inf for (visits,) in tuples_of(forecasts, "predicted_visits"))
@@ -123,8 +139,12 @@ def test_photo_model_beats_popularity(spark, tables_named, tmp_path):
     hidden, visible = split_likes(tables)
     likes = Counter(photo for liked in visible.values() for photo in liked)
     chart = sorted(likes, key=lambda photo: (-likes[photo], photo))
-    baseline = sum(photo in [other for other in chart if other not in visible[user]][:10] for user, photo in hidden.items())
-    recommended = tuples_of(social_models.photo_recommendation_model(spark, tables, str(tmp_path)), "user_id", "photo_id")
+    baseline = sum(
+        photo in [other for other in chart if other not in visible[user]][:10] for user, photo in hidden.items()
+    )
+    recommended = tuples_of(
+        social_models.photo_recommendation_model(spark, tables, str(tmp_path)), "user_id", "photo_id"
+    )
     hits = len(hidden.items() & recommended)
     assert hits >= 4 * baseline
     assert TableStore(spark, str(tmp_path)).get("photo_accuracy") == {"hits": hits, "baseline_hits": baseline}

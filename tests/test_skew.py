@@ -46,7 +46,10 @@ def test_repeated_join_equals_the_plain_join(left, right):
 
 @pytest.mark.parametrize("hot_side_first", [True, False])
 def test_exact_copies_of_a_hot_key_are_spread_over_tasks(spark, many_partitions, hot_side_first):
-    sides = [spark.range(0, 6400, numPartitions=16).select((F.col("id") < 0).cast("int").alias("key")), spark.range(3).toDF("key")]
+    sides = [
+        spark.range(0, 6400, numPartitions=16).select((F.col("id") < 0).cast("int").alias("key")),
+        spark.range(3).toDF("key"),
+    ]
     joined = skew_join(*(sides if hot_side_first else reversed(sides)), "key")
     per_task = Counter(tuples_of(joined.select(F.spark_partition_id())))
     assert per_task.total() == 6400
@@ -69,7 +72,8 @@ def test_ranks_and_leaders_within_groups(left, many_partitions):
     groups = {key: [n for n, other in ROWS if other == key] for key in set(KEYS) - {None}}
     ranks = sorted((key, n, rank, len(group)) for key, group in groups.items() for rank, n in enumerate(group, start=1))
     assert tuples_of(rank_in_groups(left.dropna(), ["key"], ["n"], "rank"), "key", "n", "rank", "group_size") == ranks
-    assert tuples_of(top_per_group(left.dropna(), ["key"], ["n"], 3), "key", "n", "rank_no") == [row[:3] for row in ranks if row[2] <= 3]
+    leaders = top_per_group(left.dropna(), ["key"], ["n"], 3)
+    assert tuples_of(leaders, "key", "n", "rank_no") == [row[:3] for row in ranks if row[2] <= 3]
 
 
 def test_each_reader_gets_the_head_it_asks_for(spark, left, many_partitions):
@@ -87,12 +91,18 @@ def test_next_match_looks_across_blocks(left, many_partitions):
 
 def test_replacements_combine_across_pages(spark):
     random = Random(2)
-    requests = [(random.choice("kkkj"), n, random.choice("abcdefghijklmn"), random.choice("abcdefghijklmn")) for n in range(30)]
+    requests = [
+        (random.choice("kkkj"), n, random.choice("abcdefghijklmn"), random.choice("abcdefghijklmn")) for n in range(30)
+    ]
     outcomes = {(key, old): old for key, _, old, _ in requests}
     for key, _, old, new in requests:
         outcomes = {start: new if (start[0], value) == (key, old) else value for start, value in outcomes.items()}
-    net = net_replacements(spark.createDataFrame(requests, "key string, n int, old string, new string"), "key", ["n"], page_size=5)
-    assert tuples_of(net, "key", "old", "new") == sorted((*start, value) for start, value in outcomes.items() if value != start[1])
+    net = net_replacements(
+        spark.createDataFrame(requests, "key string, n int, old string, new string"), "key", ["n"], page_size=5
+    )
+    assert tuples_of(net, "key", "old", "new") == sorted(
+        (*start, value) for start, value in outcomes.items() if value != start[1]
+    )
 
 
 def test_long_games_replay_like_short_ones(spark, tables_named):
@@ -106,14 +116,20 @@ def test_long_games_replay_like_short_ones(spark, tables_named):
 def test_rankings_stay_exact_through_hubs(spark, tables_named, name, hub_followers, broad_followees):
     tables = tables_named(name)
     follows = follows_of(read_graph(spark, tables))
-    assert_same_rows(affinity.top_co_followers(follows, 10, hub_followers), run_sql(tables, social_sql.CO_FOLLOWERS).to_pylist())
+    assert_same_rows(
+        affinity.top_co_followers(follows, 10, hub_followers), run_sql(tables, social_sql.CO_FOLLOWERS).to_pylist()
+    )
     recommended = affinity.top_recommendations(follows, 10, hub_followers, broad_followees)
     assert_same_rows(recommended, run_sql(tables, social_sql.RECOMMENDED_FOLLOWS).to_pylist())
 
 
 def test_audience_stays_exact_for_items_with_many_owners(spark):
     random = Random(3)
-    owned, visits = ({(random.randrange(40), min(random.randrange(30), random.randrange(30))) for _ in range(120)} for _ in range(2))
-    audiences = Counter(owner for owner, _ in {(owner, visitor) for owner, item in owned for visitor, seen in visits if seen == item})
+    owned, visits = (
+        {(random.randrange(40), min(random.randrange(30), random.randrange(30))) for _ in range(120)} for _ in range(2)
+    )
+    audiences = Counter(
+        owner for owner, _ in {(owner, visitor) for owner, item in owned for visitor, seen in visits if seen == item}
+    )
     frames = [spark.createDataFrame(list(links), "src bigint, dst bigint") for links in (owned, visits)]
     assert tuples_of(affinity.count_audience(*frames, max_owners=4)) == sorted(audiences.items())

@@ -23,7 +23,12 @@ def test_replay_equals_one_by_one_and_applies_no_request_twice(spark, tables, tm
     nodes, edges = replayed(tables)
     names = {node_id: node["name"] for node_id, node in nodes.items()}
     expected = [
-        {**edge, "stored_edge_id": edge["edge_id"], "src_name": names.get(edge["src"]), "dst_name": names.get(edge["dst"])}
+        {
+            **edge,
+            "stored_edge_id": edge["edge_id"],
+            "src_name": names.get(edge["src"]),
+            "dst_name": names.get(edge["dst"]),
+        }
         for edge in edges
     ]
     for _ in range(2):
@@ -49,19 +54,31 @@ def test_streamed_counters_equal_counting_the_final_graph(spark, tables):
 
 def test_build_adds_all_nodes_before_any_edge(spark, tables, tmp_path):
     requests = table_rows(tables, "social_requests")
-    ordered = [request for kind in ("add_user", "add_photo", "add_edge") for request in requests if request["request_kind"] == kind]
+    ordered = [
+        request
+        for kind in ("add_user", "add_photo", "add_edge")
+        for request in requests
+        if request["request_kind"] == kind
+    ]
     nodes, edges = graph_after_requests(tables, ordered)
     expected = [(node["request_id"], node["label"], node["name"], None, None) for node in nodes.values()]
-    expected += [(edge["request_id"], edge["edge_type"], edge["comment_text"], edge["src"], edge["dst"]) for edge in edges]
+    expected += [
+        (edge["request_id"], edge["edge_type"], edge["comment_text"], edge["src"], edge["dst"]) for edge in edges
+    ]
 
     added = rows_of(changes.social_graph_build(spark, tables, str(tmp_path)))
     new = {row["new_id"]: ("new", row["request_id"]) for row in added if row["src"] is None}
-    actual = [(row["request_id"], row["kind"], row["content"], *(new.get(row[end], row[end]) for end in ("src", "dst"))) for row in added]
+    actual = [
+        (row["request_id"], row["kind"], row["content"], *(new.get(row[end], row[end]) for end in ("src", "dst")))
+        for row in added
+    ]
     assert Counter(actual) == Counter(row for row in expected if row[0] is not None)
     assert_ids_are_unique(TableStore(spark, str(tmp_path)))
 
     fruitless = {request["request_id"] for request in ordered} - {row["request_id"] for row in added}
-    assert tuples_of(TableStore(spark, str(tmp_path)).read("fruitless_requests"), "request_id") == sorted(zip(fruitless))
+    assert tuples_of(
+        TableStore(spark, str(tmp_path)).read("fruitless_requests"), "request_id"
+    ) == sorted(zip(fruitless))
 
 
 def test_unfollowing_again_deletes_nothing(spark, tables_named, tmp_path):
@@ -78,5 +95,8 @@ def test_editing_comments_changes_nothing_else(spark, tables_named, tmp_path):
     tables, folder = tables_named("awkward"), str(tmp_path)
     texts = dict(tuples_of(changes.social_edit_comments(spark, tables, folder), "edge_id", "new_text"))
     assert texts
-    expected = [{**edge, "comment_text": texts.get(edge["edge_id"], edge["comment_text"])} for edge in table_rows(tables, "social_edges")]
+    expected = [
+        {**edge, "comment_text": texts.get(edge["edge_id"], edge["comment_text"])}
+        for edge in table_rows(tables, "social_edges")
+    ]
     assert_same_rows(TableStore(spark, folder).read("edges").drop("request_id"), expected)

@@ -30,7 +30,9 @@ def test_influence_is_page_rank(spark, tables):
 
 
 def test_components_ignore_direction(spark, tables):
-    expected = sorted((user, min(members), len(members)) for user, members in components_of(follow_sets(tables)).items())
+    expected = sorted(
+        (user, min(members), len(members)) for user, members in components_of(follow_sets(tables)).items()
+    )
     assert tuples_of(structure.social_components(spark, tables)) == expected
 
 
@@ -57,7 +59,9 @@ def test_audience_estimates_are_close(spark, tables):
         for account in followed:
             followers[account].add(user)
     estimated = tuples_of(suggestions.social_co_follower_counts_approx(spark, tables))
-    assert [row[:2] for row in estimated] == sorted((user, len(followed)) for user, followed in followees.items() if followed)
+    assert [row[:2] for row in estimated] == sorted(
+        (user, len(followed)) for user, followed in followees.items() if followed
+    )
     for user, _, estimate in estimated:
         audience = len(set().union(*(followers[account] for account in followees[user])))
         assert abs(estimate - audience) <= max(2, 0.1 * audience)

@@ -81,6 +81,8 @@ def test_cluster_without_a_checkpoint_folder_is_refused():
 
 
 def test_documents_are_read_from_a_pretty_printed_array(spark, tmp_path):
-    (tmp_path / "docs.json").write_text('[\n {"n": 1, "tags": []},\n {"n": 2,\n  "tags": ["b", null, "a"]},\n {"n": 3}\n]')
+    (tmp_path / "docs.json").write_text(
+        '[\n {"n": 1, "tags": []},\n {"n": 2,\n  "tags": ["b", null, "a"]},\n {"n": 3}\n]'
+    )
     docs = read_documents(spark, str(tmp_path), "n bigint, tags array<string>", multi_line=True)
     assert tuples_of(docs) == [(1, []), (2, ["b", None, "a"]), (3, None)]

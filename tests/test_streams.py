@@ -42,7 +42,8 @@ def run_with_crash(spark, awkward, tmp_path: Path, monkeypatch):
     def run(table, consume):
         rows = read_table(spark, awkward, table)
         for piece in range(CUTS):
-            rows.filter(F.pmod(F.xxhash64(*rows.columns), CUTS) == piece).coalesce(1).write.mode("append").parquet(inbox)
+            chosen = rows.filter(F.pmod(F.xxhash64(*rows.columns), CUTS) == piece)
+            chosen.coalesce(1).write.mode("append").parquet(inbox)
         stream = read_arrivals(spark, inbox, table, max_bytes=1)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
             patch.setattr(Transaction, "commit", commit_and_crash)
