@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.layout import fits_broadcast, hot_key_rows, is_large
+from starloom.operators.layout import fits_broadcast, hot_key_rows, is_large, shuffle_partitions
+from starloom.sources.scratch import materialize
 
 # A key outside the most frequent thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
@@ -32,6 +33,11 @@ class HotKeys(NamedTuple):
         """Whether a row has one of these keys; never null."""
         return self.key_hash.isin(list(self.sizes))
 
+    def split(self, rows: DataFrame) -> list[tuple[DataFrame, HotKeys]]:
+        """The ordinary rows and, if there are any, the hot ones, each with the hot keys among them."""
+        ordinary = rows.filter(~self.condition), self._replace(sizes={})
+        return [ordinary, (rows.filter(self.condition), self)] if self.sizes else [ordinary]
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> HotKeys:
     """The most frequent keys among those that have more rows than one task should get."""
@@ -91,7 +97,7 @@ def with_group_aggregates(
     windowed = {name: value.over(Window.partitionBy(*keys)) for name, value in aggregates.items()}
     if not hot.sizes:
         return rows.withColumns(windowed)
-    crowded = rows.filter(hot.condition).withColumn("_group", F.struct(*keys))
+    crowded = materialize(rows.filter(hot.condition)).withColumn("_group", F.struct(*keys))
     totals = crowded.groupBy("_group").agg(*[value.alias(name) for name, value in aggregates.items()])
     joined = _salted_join(crowded, totals, ["_group"], "left", crowded).drop("_group")
     return rows.filter(~hot.condition).withColumns(windowed).unionByName(joined)
@@ -137,7 +143,7 @@ def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, l
 
 
 def _with_salt(rows: DataFrame, split: Column, replicate: Column) -> DataFrame:
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = shuffle_partitions(rows.sparkSession)
     # A row's input partition is the same when a lost task runs again, and it tells exact copies apart.
     salts = (
         F.when(split, F.array(F.spark_partition_id() % ways))

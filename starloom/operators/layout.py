@@ -12,6 +12,11 @@ HOT_KEY_SETTING = "spark.starloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks read a shuffle, unless Spark merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """From how many rows on a key is split over several tasks."""
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))

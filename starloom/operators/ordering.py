@@ -9,14 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import skew_join
-from starloom.operators.layout import hot_key_rows, is_large
+from starloom.operators.layout import hot_key_rows
 from starloom.sources.scratch import checkpoint, materialize
 
 Order = Sequence[Column | str]
 
 # monotonically_increasing_id keeps the row's place within its partition in this many low bits.
 ROW_BITS = 33
-TOP_K_SALTS = 256
 MAX_KEY = 2**63 - 1
 MAX_KEY_SPAN = 2**44
 
@@ -81,18 +80,11 @@ def rank_in_groups(rows: DataFrame, group: Sequence[str], order_by: Order, name:
 def top_per_group(rows: DataFrame, group: Sequence[str], order_by: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group, with ``rank_no`` from 1.
 
-    Spark keeps only ``k`` rows per group in each task before the shuffle. A large input has so many
-    tasks that their winners first meet in salted heats.
+    Spark keeps only ``k`` rows per group in each task before the shuffle, so even a huge group sends
+    few rows to the task that ranks it.
     """
-
-    def leaders(entrants: DataFrame, *within: str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*within).orderBy(*order_by))
-        return entrants.withColumn("rank_no", rank).filter(F.col("rank_no") <= k)
-
-    if is_large(rows):
-        heats = rows.withColumn("_heat", F.spark_partition_id() % TOP_K_SALTS)
-        rows = leaders(heats, *group, "_heat").drop("_heat", "rank_no")
-    return leaders(rows, *group)
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order_by))
+    return rows.withColumn("rank_no", rank).filter(F.col("rank_no") <= k)
 
 
 def list_heads(readers: DataFrame, lists: DataFrame, key: str, order_by: Order, length: Column) -> DataFrame:

@@ -8,16 +8,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.logic import all_present, first_label, holds
+from starloom.functions.logic import all_present, holds
 from starloom.functions.temporal import clock_seconds, unreadable_clock
 from starloom.operators import constraints
 from starloom.operators.intervals import count_overlaps
 from starloom.operators.joins import mark_matches, skew_join, with_group_aggregates
+from starloom.operators.rows import update_where
 from starloom.operators.warehouse import fill_date_dimension
 from starloom.plans.findings import publish_findings
 from starloom.plans.gym import rules
 from starloom.plans.gym.rules import CARD_DAY, DAY_PARTS, FLAG, LOAD_PERIOD, SAME_ROW, TIMES
-from starloom.plans.gym.warehouse import FACT_VALUES, mark_resolved, warehouse_keys
+from starloom.plans.gym.warehouse import FACT_VALUES, decide_fates, warehouse_keys
 from starloom.session import in_parallel
 from starloom.sources.scratch import materialize
 from starloom.sources.store import TableStore, publish
@@ -33,22 +34,18 @@ def visit_row_ledger(spark: SparkSession, input_dir: str, output_dir: str | None
     """
     raw, members, gyms, days, facts = read_tables(spark, input_dir, *WAREHOUSE_INPUTS)
     completed = materialize(rules.merge_halves(rules.as_staging(raw), members, gyms).drop("donor"))
-    judged = rules.validate(with_group_aggregates(completed, SAME_ROW, {"survivor": F.min("v_id")}))
-    resolved = mark_resolved(judged, fill_date_dimension(days, *LOAD_PERIOD))
-    staged_days = completed.select(F.col("visit_date").alias("visit_date_key")).distinct()
-    comparable = facts.join(staged_days, "visit_date_key", "left_semi").select(*FACT_VALUES)
+    grouped = with_group_aggregates(completed, SAME_ROW, {"survivor": F.min("v_id")})
     duplicate = F.col("v_id") != F.col("survivor")
-    fate = first_label(
-        {
-            "duplicate": duplicate,
-            "review": F.col(FLAG) == 1,
-            "unresolved": ~F.col("resolved"),
-            "present": F.col("present"),
-        }
+    # Flagging duplicates spares looking for their facts.
+    validated = update_where(rules.validate(grouped), duplicate, {FLAG: F.lit(1)})
+    staged_days = completed.select(F.col("visit_date").alias("visit_date_key")).distinct()
+    comparable = facts.join(staged_days, "visit_date_key", "left_semi")
+    ledger = decide_fates(validated, fill_date_dimension(days, *LOAD_PERIOD), comparable).select(
+        "v_id",
+        "batch_no",
+        F.when(duplicate, "duplicate").otherwise(F.col("fate")).alias("fate"),
+        F.when(duplicate, F.col("survivor")).alias("kept_v_id"),
     )
-    compared = mark_matches(resolved, comparable.distinct(), "present")
-    kept_v_id = F.when(duplicate, F.col("survivor")).alias("kept_v_id")
-    ledger = compared.select("v_id", "batch_no", fate.otherwise("loaded").alias("fate"), kept_v_id)
     store = TableStore(spark, output_dir)
     with store.transaction() as transaction:
         write = partial(transaction.replace, "row_ledger", ledger, fates=F.count("fate"))
@@ -150,7 +147,7 @@ def gym_feed_quality(spark: SparkSession, input_dir: str, first_month: date = LO
     rows = rules.read_times(raw)
     due_batch = (F.year("visit_date") - first_month.year) * 12 + F.month("visit_date") - first_month.month + 1
     counts = (
-        mark_matches(rows, members.select("personal_code"), "enrolled")
+        mark_matches(rows, members.select("personal_code").distinct(), "enrolled")
         .groupBy("batch_no", "gym_code")
         .agg(
             F.count("*").alias("row_count"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.operators.constraints import require_keys
 from starloom.operators.rows import union_all
 from starloom.plans.gym import warehouse
-from starloom.plans.gym.rules import PASSES, TIMES, HalfRule, as_staging, merge_halves, pair_halves
+from starloom.plans.gym.rules import PASSES, TIMES, Cleaning, as_staging, clean_merged, clean_paired
 from starloom.plans.gym.warehouse import FACT_VALUES
 from starloom.sources.store import TableStore
 from starloom.sources.tables import read_table
@@ -44,12 +44,12 @@ def visit_etl_load(spark: SparkSession, input_dir: str, warehouse_dir: str | Non
 
     Returns the loaded facts, each with the ``v_id`` of its staged row.
     """
-    return _load_at_once(spark, input_dir, warehouse_dir, merge_halves)
+    return _load_at_once(spark, input_dir, warehouse_dir, clean_merged)
 
 
 def visit_etl_paired_load(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load visits with halves paired in time order, so that several visits in a day stay apart."""
-    return _load_at_once(spark, input_dir, warehouse_dir, pair_halves)
+    return _load_at_once(spark, input_dir, warehouse_dir, clean_paired)
 
 
 def visit_etl_incremental(
@@ -71,9 +71,9 @@ def visit_etl_incremental(
 def visit_etl_restart(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Recovery drill: break off an incremental load at its worst moment, resume it and check the result.
 
-    The second pass is abandoned between writing its facts and purging staging. The load then
-    starts again from the stored state alone, and finally the last delivery is handed in once more.
-    Returns the review queue, which equals that of an undisturbed load.
+    The second pass is abandoned after its facts are written and before the commit that would purge
+    staging. The load then starts again from the stored state alone, and finally the last delivery
+    is handed in once more. Returns the review queue, which equals that of an undisturbed load.
     """
     store = warehouse.open_warehouse(spark, input_dir, warehouse_dir)
     raw = read_table(spark, input_dir, "staged_visits")
@@ -81,7 +81,7 @@ def visit_etl_restart(spark: SparkSession, input_dir: str, warehouse_dir: str |
     if batches:
         *finished, interrupted = batches[:2]
         warehouse.load_delivery(store, raw, finished)
-        abandon_pass(store, raw, interrupted)
+        warehouse.write_pass(store.transaction(), raw, {interrupted})
 
     resumed = TableStore(spark, store.root)
     load_each_delivery(resumed, raw)
@@ -101,13 +101,8 @@ def load_each_delivery(store: TableStore, raw: DataFrame) -> None:
         warehouse.load_delivery(store, raw, [batch_no])
 
 
-def abandon_pass(store: TableStore, raw: DataFrame, batch_no: int) -> None:
-    """Write a pass's facts and go no further, leaving the files that a crash at that point would."""
-    warehouse.append_facts(store.transaction(), warehouse.prepare_pass(store, raw, [batch_no]).facts, batch_no)
-
-
-def _load_at_once(spark: SparkSession, input_dir: str, warehouse_dir: str | None, halves: HalfRule) -> DataFrame:
+def _load_at_once(spark: SparkSession, input_dir: str, warehouse_dir: str | None, clean: Cleaning) -> DataFrame:
     store = warehouse.open_warehouse(spark, input_dir, warehouse_dir)
     raw = read_table(spark, input_dir, "staged_visits")
-    warehouse.load_delivery(store, raw, warehouse.pending_batches(store, raw), halves)
+    warehouse.load_delivery(store, raw, warehouse.pending_batches(store, raw), clean)
     return warehouse.loaded_facts(store).select("v_id", "visit_id", *FACT_VALUES)

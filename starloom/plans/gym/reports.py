@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.intervals import peak_overlap
 from starloom.operators.joins import join_each
+from starloom.operators.layout import shuffle_partitions
 from starloom.operators.ordering import number_rows
 from starloom.operators.warehouse import star_summary
 from starloom.plans.gym import rules
@@ -52,7 +53,7 @@ def gym_usage_summary(spark: SparkSession, input_dir: str, output_dir: str | Non
     per_member = star_summary(facts, lookups, [*attributes, "member_id"], measures)
     # With a member's cells in one task, most of the cube's sixteen copies collapse before the shuffle.
     summary = (
-        per_member.repartition("member_id")
+        per_member.repartition(shuffle_partitions(spark), "member_id")
         .cube(*attributes)
         .agg(
             F.sum("visits").alias("visits"),

@@ -16,6 +16,7 @@ from starloom.operators.rows import delete_where, update_where
 from starloom.plans.gym import rules
 from starloom.plans.gym.intake import VISIT_COLUMNS
 from starloom.plans.gym.rules import FLAG, PASSES, TIMES
+from starloom.sources.scratch import materialize
 from starloom.sources.store import TableStore, publish
 from starloom.sources.tables import read_tables
 
@@ -25,7 +26,7 @@ MAX_NAME_DISTANCE = 2
 
 def flagged_visits(raw: DataFrame, members: DataFrame, gyms: DataFrame) -> DataFrame:
     """The rows that one pass flags, as repaired, with the reasons ``bad_times`` and ``bad_identity``."""
-    flagged = rules.clean_visits(rules.as_staging(raw), members, gyms).filter(F.col(FLAG) == 1)
+    flagged = rules.clean_merged(rules.as_staging(raw), members, gyms).filter(F.col(FLAG) == 1)
     return flagged.select(
         "v_id",
         *VISIT_COLUMNS,
@@ -40,7 +41,8 @@ def flagged_visits(raw: DataFrame, members: DataFrame, gyms: DataFrame) -> DataF
 def visit_review_queue(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write, in arrival order, the rows that one cleaning pass leaves for manual review."""
     flagged = flagged_visits(*read_tables(spark, input_dir, "staged_visits", "gym_members", "gyms"))
-    return publish(spark, output_dir, review_queue=ordered_listing(reuse(flagged), ["v_id"])).read("review_queue")
+    queue = ordered_listing(materialize(flagged), ["v_id"])
+    return publish(spark, output_dir, review_queue=queue).read("review_queue")
 
 
 def merge_corrections(store: TableStore, corrections: DataFrame, queue: str = "staging") -> DataFrame:

@@ -16,9 +16,9 @@ from starloom.functions.logic import holds
 from starloom.functions.temporal import clock_seconds
 from starloom.functions.text import two_words
 from starloom.operators import cleaning
-from starloom.operators.joins import find_hot_keys, skew_join
+from starloom.operators.joins import HotKeys, find_hot_keys, skew_join
 from starloom.operators.layout import reuse, spread
-from starloom.operators.rows import add_columns, dedupe_keep_first, update_where
+from starloom.operators.rows import add_columns, dedupe_keep_first, union_all, update_where
 from starloom.operators.warehouse import requeue
 
 FLAG = "require_manual_processing"
@@ -41,8 +41,8 @@ DAY_PARTS = (*DAY_PART_BANDS, OTHER_DAY_PART)
 # The days that a load adds to the calendar.
 LOAD_PERIOD = (date(2025, 1, 1), date(2025, 12, 31))
 
-# A way to get from staging, members and gyms to repaired rows with their halves completed.
-HalfRule = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+# A way to get from staging, members and gyms to distinct, validated rows.
+Cleaning = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
 
 def read_times(raw: DataFrame) -> DataFrame:
@@ -75,9 +75,9 @@ def repair_names(staging: DataFrame, members: DataFrame, gyms: DataFrame) -> Dat
     return turned.withColumn("bad_identity", ~cleaning.names_person("visitor_name", holder)).drop(*holder)
 
 
-def merge_halves(staging: DataFrame, members: DataFrame, gyms: DataFrame) -> DataFrame:
+def merge_halves(staging: DataFrame, members: DataFrame, gyms: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Repair names, then fill each half from the first row of the visitor's day that has the missing time."""
-    hot = find_hot_keys(staging, CARD_DAY)
+    hot = hot or find_hot_keys(staging, CARD_DAY)
     repaired = repair_names(staging, members, gyms)
     return cleaning.merge_split_records(repaired, VISITOR_DAY, *TIMES, F.col("split_feed"), "v_id", hot)
 
@@ -103,13 +103,23 @@ def validate(completed: DataFrame) -> DataFrame:
     return update_where(derive_measures(timed), F.col("bad_identity"), {FLAG: F.lit(1)})
 
 
-def clean_visits(staging: DataFrame, members: DataFrame, gyms: DataFrame, halves: HalfRule = merge_halves) -> DataFrame:
-    """The whole pass: repair names, complete halves, drop repeats and flag what a person must look at.
+def drop_repeats(completed: DataFrame) -> DataFrame:
+    """Keep the first of equal rows, without old measures: a correction may have changed a leftover's times."""
+    return add_columns(dedupe_keep_first(completed.drop(*MEASURES, "donor"), SAME_ROW, "v_id"), MEASURES)
 
-    Leftover rows are measured afresh, since a correction may have changed their times.
+
+def clean_merged(staging: DataFrame, members: DataFrame, gyms: DataFrame) -> DataFrame:
+    """Repair names, merge halves, drop repeats and flag what a person must look at.
+
+    Hot days are cleaned apart, so that for all the others one shuffle serves both merging and dropping.
     """
-    completed = halves(staging, members, gyms).drop(*MEASURES, "donor")
-    return validate(add_columns(dedupe_keep_first(completed, SAME_ROW, "v_id"), MEASURES))
+    parts = find_hot_keys(staging, CARD_DAY).split(staging)
+    return validate(union_all(drop_repeats(merge_halves(part, members, gyms, hot)) for part, hot in parts))
+
+
+def clean_paired(staging: DataFrame, members: DataFrame, gyms: DataFrame) -> DataFrame:
+    """Like :func:`clean_merged`, but with halves paired in time order."""
+    return validate(drop_repeats(pair_halves(staging, members, gyms)))
 
 
 def split_gym_halves(raw: DataFrame, gyms: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def _pass_inputs(spark: SparkSession, input_dir: str) -> list[DataFrame]:
 
 
 def _cleaned(spark: SparkSession, input_dir: str) -> DataFrame:
-    return rules.clean_visits(*_pass_inputs(spark, input_dir))
+    return rules.clean_merged(*_pass_inputs(spark, input_dir))
 
 
 def serially_staged_visits(spark: SparkSession, input_dir: str) -> DataFrame:

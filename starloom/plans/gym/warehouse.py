@@ -1,29 +1,28 @@
 """The stored star schema and the pass that moves staged visits into it.
 
 A warehouse is a :class:`~starloom.sources.store.TableStore` with the tables ``dim_gym``,
-``dim_member``, ``dim_date``, ``fact_visit``, ``staging`` and ``unresolved``. A pass
-commits its facts, its leftovers and the numbers of its deliveries together, so it happens exactly
-once however often it is stopped or repeated.
+``dim_member``, ``dim_date``, ``fact_visit``, ``staging`` and ``unresolved``. A pass commits its
+facts, its leftovers and the numbers of its deliveries together, so it happens exactly once however
+often it is stopped or repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.functions.logic import first_label
 from starloom.operators.constraints import require_keys
-from starloom.operators.joins import skew_join
 from starloom.operators.ordering import shift_keys
-from starloom.operators.rows import add_columns, delete_where
-from starloom.operators.warehouse import count_attempt, fill_date_dimension, missing_days, requeue, unseen_facts
-from starloom.plans.gym.rules import FLAG, LOAD_PERIOD, PASSES, HalfRule, as_staging, clean_visits, merge_halves
+from starloom.operators.rows import add_columns
+from starloom.operators.warehouse import count_attempt, fill_date_dimension, missing_days, requeue
+from starloom.plans.gym.rules import FLAG, LOAD_PERIOD, PASSES, Cleaning, as_staging, clean_merged
 from starloom.session import in_parallel
-from starloom.sources.scratch import materialize_measured
 from starloom.sources.store import Snapshot, TableStore, Transaction
 from starloom.sources.tables import read_tables
 
@@ -34,7 +33,9 @@ STAGING_SCHEMA = (
 # Two facts equal in these are the same visit.
 FACT_VALUES = ("gym_id", "member_id", "visit_date_key", "visit_duration", "day_part")
 # Where a loaded fact came from: its staged row, the delivery that loaded it and the passes that took.
-FACT_LINEAGE = {"v_id": "bigint", "loaded_batch": "int", "passes": "int"}
+FACT_LINEAGE = {"v_id": "bigint", "loaded_batch": "int", PASSES: "int"}
+# The table in which the rows of each fate end up. Those whose fact is present already are dropped.
+DESTINATIONS = {"loaded": "fact_visit", "review": "staging", "unresolved": "unresolved"}
 
 
 class Star(NamedTuple):
@@ -52,17 +53,9 @@ class Star(NamedTuple):
         return cls(*tables, warehouse.get("last_visit_id"))
 
 
-class PassResult(NamedTuple):
-    """New facts, flagged rows, and clean rows whose gym or date is unknown."""
-
-    facts: DataFrame
-    review: DataFrame
-    unresolved: DataFrame
-
-
 def empty_staging(spark: SparkSession) -> DataFrame:
     """A staging table without rows."""
-    return _staging_columns(spark.range(1)).limit(0)
+    return spark.range(1).to(StructType.fromDDL(STAGING_SCHEMA)).limit(0)
 
 
 def warehouse_keys(
@@ -105,7 +98,7 @@ def open_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str | Non
     """The warehouse, with a calendar that covers the load period. It is created on first use."""
     store = TableStore(spark, warehouse_dir)
     if not store.has("fact_visit"):
-        create_warehouse(store, input_dir, empty_staging(spark))
+        create_warehouse(store, input_dir, store.read_or("staging", empty_staging(spark)))
         return store
     with store.transaction() as transaction:
         transaction.append("dim_date", missing_days(store.read("dim_date"), *LOAD_PERIOD))
@@ -118,75 +111,73 @@ def pending_batches(warehouse: Snapshot, raw: DataFrame) -> list[int]:
     return sorted(delivered.union(warehouse.get("staged_batches")).difference(warehouse.get("finished_batches")))
 
 
-def mark_resolved(cleaned: DataFrame, dates: DataFrame) -> DataFrame:
-    """Add ``visit_date_key`` and ``resolved``: whether both the gym and the date are known."""
+def decide_fates(validated: DataFrame, dates: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add ``visit_date_key`` and the row's ``fate``.
+
+    That is ``review`` if it is flagged, ``unresolved`` if its gym or date is unknown, ``present`` if
+    an equal fact exists, and otherwise ``loaded``.
+    """
     calendar = dates.select(F.col("date_key").alias("visit_date"), F.col("date_key").alias("visit_date_key"))
-    dated = skew_join(cleaned, calendar, "visit_date", "left")
-    return dated.withColumn("resolved", F.col("gym_id").isNotNull() & F.col("visit_date_key").isNotNull())
-
-
-def run_etl(star: Star, staging: DataFrame, halves: HalfRule = merge_halves) -> PassResult:
-    """One pass over ``staging``. Only the fact partitions of months with new visits are read."""
-    clean = F.col(FLAG) == 0
-    loadable = clean & F.col("resolved")
-    cleaned, seen = materialize_measured(
-        mark_resolved(clean_visits(staging, star.members, star.gyms, halves), star.dates),
-        months=F.collect_set(F.when(loadable, F.trunc("visit_date", "month"))),
-        low=F.min("v_id"),
-        high=F.max("v_id"),
+    unknown = F.col("gym_id").isNull() | F.col("visit_date_key").isNull()
+    held_back = first_label({"review": F.col(FLAG) == 1, "unresolved": unknown})
+    # Rows that are held back need no partner, and their null keys would crowd into one task.
+    salt = F.when(held_back.isNull(), 0).otherwise(F.col("v_id"))
+    stored = facts.select(*FACT_VALUES, F.lit(0).cast("bigint").alias("_salt")).distinct()
+    return (
+        validated.join(calendar, "visit_date", "left")
+        .withColumn("_salt", salt)
+        .join(stored.withColumn("fate", F.lit("present")), stored.columns, "left")
+        .withColumn("fate", F.coalesce(held_back, "fate", F.lit("loaded")))
+        .drop("_salt")
     )
-    stored = star.facts.filter(F.col("visit_month").isin(seen["months"]))
-    new = unseen_facts(stored, cleaned.filter(loadable), FACT_VALUES)
-    new = count_attempt(new, PASSES).select("v_id", *FACT_VALUES, F.col(PASSES).alias("passes"))
-    return PassResult(
-        facts=shift_keys(new, "v_id", "visit_id", star.last_visit_id, seen["low"] or 0, seen["high"] or 0),
-        review=_staging_columns(count_attempt(delete_where(cleaned, clean), PASSES)),
-        unresolved=_staging_columns(cleaned.filter(clean & ~F.col("resolved"))),
-    )
-
-
-def run_incremental(star: Star, review: DataFrame, batch: DataFrame, halves: HalfRule = merge_halves) -> PassResult:
-    """One pass over a raw delivery together with the rows left in staging, which are tried again."""
-    return run_etl(star, requeue(review, FLAG).unionByName(as_staging(batch)), halves)
 
 
-def prepare_pass(
-    warehouse: Snapshot, raw: DataFrame, batches: Sequence[int], halves: HalfRule = merge_halves
-) -> PassResult:
-    """Work out a pass over the leftovers and the given deliveries, which come from ``raw`` unless already staged."""
-    unstaged = set(batches).difference(warehouse.get("staged_batches"))
-    staging = warehouse.read("staging").filter(~_waits(warehouse, batches))
-    return run_incremental(Star.of(warehouse), staging, raw.filter(F.col("batch_no").isin(unstaged)), halves)
+def run_etl(star: Star, staging: DataFrame, clean: Cleaning = clean_merged) -> DataFrame:
+    """One pass: the distinct cleaned rows with their pass counter raised, their ``fate`` and a new ``visit_id``.
 
-
-def append_facts(transaction: Transaction, facts: DataFrame, batch_no: int) -> int:
-    """Append a pass's facts to the fact table and return their number."""
-    rows = _by_month(facts.withColumn("loaded_batch", F.lit(batch_no)))
-    written = transaction.append("fact_visit", rows, last=F.max("visit_id"))
-    if written["rows"]:
-        transaction.set("last_visit_id", written["last"])
-    return written["rows"]
+    Only the fact partitions of months that occur in ``staging`` are read.
+    """
+    extent = staging.agg(F.collect_set(F.trunc("visit_date", "month")), F.min("v_id"), F.max("v_id"))
+    cleaned, (months, low, high) = in_parallel(
+        staging.sparkSession, partial(clean, staging, star.members, star.gyms), extent.first
+    )
+    decided = decide_fates(cleaned, star.dates, star.facts.filter(F.col("visit_month").isin(months)))
+    return shift_keys(count_attempt(decided, PASSES), "v_id", "visit_id", star.last_visit_id, low or 0, high or 0)
+
+
+def run_incremental(star: Star, review: DataFrame, batch: DataFrame, clean: Cleaning = clean_merged) -> DataFrame:
+    """One pass over a raw delivery together with the rows left for review, which are tried again."""
+    return run_etl(star, requeue(review, FLAG).unionByName(as_staging(batch)), clean)
+
+
+def write_pass(transaction: Transaction, raw: DataFrame, batches: set[int], clean: Cleaning = clean_merged) -> None:
+    """Pass the leftovers and the given deliveries, taken from ``raw`` unless already staged, in a single write."""
+    staged, finished = set(transaction.get("staged_batches")), set(transaction.get("finished_batches"))
+    staging, waiting = transaction.read("staging"), staged - finished - batches
+    batch_no = F.col("batch_no")
+    delivery = raw.filter(batch_no.isin(batches - staged))
+    decided = run_incremental(Star.of(transaction), staging.filter(~batch_no.isin(waiting)), delivery, clean)
+
+    transaction.declare("staging", staging.schema)
+    if waiting:
+        transaction.append("staging", staging.filter(batch_no.isin(waiting)))
+    figures = transaction.route(
+        _by_month(decided.withColumn("loaded_batch", F.lit(max(batches)))),
+        {table: F.col("fate") == fate for fate, table in DESTINATIONS.items()},
+        last_visit_id=F.max("visit_id"),
+    )
+    if figures["fact_visit"]:
+        transaction.set("last_visit_id", figures["last_visit_id"])
+    transaction.set("finished_batches", sorted(finished | batches))
+    transaction.report(f"pass_{max(batches)}", **{fate: figures[table] for fate, table in DESTINATIONS.items()})
 
 
-def load_delivery(store: TableStore, raw: DataFrame, batches: Iterable[int], halves: HalfRule = merge_halves) -> None:
+def load_delivery(store: TableStore, raw: DataFrame, batches: Iterable[int], clean: Cleaning = clean_merged) -> None:
     """Run and commit one pass over the deliveries with the given numbers; finished ones are ignored."""
-    finished = store.get("finished_batches")
-    batches = sorted(set(batches).difference(finished))
-    if not batches:
-        return
-    result = prepare_pass(store, raw, batches, halves)
-    staging = result.review.unionByName(store.read("staging").filter(_waits(store, batches)))
-    with store.transaction() as transaction:
-        loaded, left, unresolved = in_parallel(
-            store.spark,
-            partial(append_facts, transaction, result.facts, batches[-1]),
-            partial(transaction.replace, "staging", staging, flagged=F.count(PASSES)),
-            partial(transaction.append, "unresolved", result.unresolved),
-        )
-        transaction.set("finished_batches", finished + batches)
-        transaction.report(
-            "last_pass", batches=batches, loaded=loaded, left=left["flagged"], unresolved=unresolved["rows"]
-        )
+    unfinished = set(batches).difference(store.get("finished_batches"))
+    if unfinished:
+        with store.transaction() as transaction:
+            write_pass(transaction, raw, unfinished, clean)
 
 
 def loaded_facts(warehouse: Snapshot) -> DataFrame:
@@ -194,15 +185,5 @@ def loaded_facts(warehouse: Snapshot) -> DataFrame:
     return warehouse.read("fact_visit").filter(F.col("v_id").isNotNull())
 
 
-def _waits(warehouse: Snapshot, batches: Sequence[int]) -> Column:
-    """Whether a staging row belongs to a delivery whose turn comes after these."""
-    later = set(warehouse.get("staged_batches")).difference(warehouse.get("finished_batches"), batches)
-    return F.col("batch_no").isin(later)
-
-
 def _by_month(facts: DataFrame) -> DataFrame:
     return facts.withColumn("visit_month", F.trunc("visit_date_key", "month"))
-
-
-def _staging_columns(rows: DataFrame) -> DataFrame:
-    return rows.to(StructType.fromDDL(STAGING_SCHEMA))

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.logic import all_present, holds
-from starloom.functions.nested import count_at
 from starloom.operators.documents import map_nested, pull_nested
 from starloom.operators.joins import skew_join
-from starloom.operators.layout import spread
+from starloom.operators.layout import reuse, spread
 from starloom.operators.ordering import MAX_KEY, number_rows
 from starloom.operators.replacements import net_replacements
 from starloom.plans.hotels.collection import (
@@ -53,21 +52,22 @@ def _reservations(hotels: DataFrame) -> DataFrame:
     return guest_rows(hotels).filter(F.col("made_reservation") == "yes").select(*BOOKING_PLACE, "guest_name")
 
 
-def _is_cancelled(booking: Column) -> Column:
-    return F.arrays_overlap(reservers(booking), "cancelled_names")
+def cancellations(hotels: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per affected document, the ``cancelled_names`` that occur in it and how many bookings are ``removed``."""
+    names = requests.filter(_usable("cancel")).select("guest_name").distinct()
+    removed = F.array_size(F.collect_set(F.struct("room_pos", "booking_pos"))).cast("bigint")
+    return (
+        skew_join(_reservations(hotels), names, "guest_name", "left_semi")
+        .groupBy("doc_oid")
+        .agg(F.collect_set("guest_name").alias("cancelled_names"), removed.alias("removed"))
+    )
 
 
-def apply_cancellations(hotels: DataFrame, requests: DataFrame) -> DataFrame:
-    """Remove the bookings of all guests who cancelled, adding their number as ``removed``.
-
-    Each document is joined only to the cancelled names that occur in it.
-    """
-    names = requests.filter(_usable("cancel")).select("guest_name").distinct()
-    affected = skew_join(_reservations(hotels), names, "guest_name", "left_semi")
-    per_hotel = affected.groupBy("doc_oid").agg(F.collect_set("guest_name").alias("cancelled_names"))
-    joined = spread(hotels, "doc_oid").join(per_hotel, "doc_oid", "left")
-    joined = joined.withColumn("removed", count_at(BOOKINGS, _is_cancelled))
-    return pull_nested(joined, BOOKINGS, _is_cancelled).drop("cancelled_names")
+def apply_cancellations(hotels: DataFrame, cancelled: DataFrame) -> DataFrame:
+    """Remove from each document the bookings reserved under its ``cancelled_names``."""
+    joined = spread(hotels, "doc_oid").join(cancelled, "doc_oid", "left")
+    remaining = pull_nested(joined, BOOKINGS, lambda booking: F.arrays_overlap(reservers(booking), "cancelled_names"))
+    return remaining.select(hotels.columns)
 
 
 def lasting_notes(hotels: DataFrame, requests: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def lasting_notes(hotels: DataFrame, requests: DataFrame) -> DataFrame:
         .groupBy(*BOOKING_PLACE)
         .agg(stands_until.alias("until"), F.collect_set("guest_name").alias("names"))
     )
-    held = materialize(bookings.select("doc_oid", "until", F.explode("names").alias("guest_name")))
+    held = reuse(bookings.select("doc_oid", "until", F.explode("names").alias("guest_name")))
     homes = held.filter(F.col("until") == MAX_KEY).groupBy("guest_name").agg(F.min("doc_oid").alias("home"))
     elsewhere_until = F.max(F.when(F.col("doc_oid") < F.col("home"), F.col("until")).otherwise(0))
     homes = skew_join(held, homes, "guest_name").groupBy("guest_name", "home").agg(elsewhere_until.alias("first_from"))
@@ -136,9 +136,9 @@ def apply_facility_changes(hotels: DataFrame, changes: DataFrame) -> DataFrame:
 def hotel_cancel_reservations(spark: SparkSession, input_dir: str, collection_dir: str | None = None) -> DataFrame:
     """Remove the bookings reserved by guests who cancelled; return every document and how many it lost."""
     store, hotels = open_collection(spark, input_dir, collection_dir)
-    remaining = materialize(apply_cancellations(hotels, read_table(spark, input_dir, "hotel_requests")))
-    publish(spark, store.root, hotels=remaining.drop("removed"))
-    return remaining.select(*document_view(), "removed")
+    cancelled = materialize(cancellations(hotels, read_table(spark, input_dir, "hotel_requests")))
+    stored = publish(spark, store.root, hotels=apply_cancellations(hotels, cancelled)).read("hotels")
+    return stored.join(cancelled, "doc_oid", "left").select(*document_view(), "removed").fillna(0, "removed")
 
 
 def hotel_replace_facilities(spark: SparkSession, input_dir: str, collection_dir: str | None = None) -> DataFrame:
@@ -161,14 +161,13 @@ def hotel_request_replay(spark: SparkSession, input_dir: str, collection_dir: st
     """
     store, hotels = open_collection(spark, input_dir, collection_dir)
     requests = number_rows(unapplied(store, read_table(spark, input_dir, "hotel_requests")), REQUEST_ORDER, "position")
-    notes, changes = in_parallel(
-        spark, lambda: lasting_notes(hotels, requests), lambda: facility_changes(hotels, requests)
-    )
-    final = apply_facility_changes(apply_notes(apply_cancellations(hotels, requests), notes), changes)
+    remaining = apply_cancellations(hotels, cancellations(hotels, requests))
+    noted = apply_notes(remaining, lasting_notes(hotels, requests))
+    final = apply_facility_changes(noted, facility_changes(hotels, requests))
     with store.transaction() as transaction:
         in_parallel(
             spark,
-            lambda: transaction.replace("hotels", final.select(hotels.columns)),
+            lambda: transaction.replace("hotels", final),
             lambda: record_requests(transaction, requests.drop("position"), _request_problem()),
         )
     return store.read("hotels").select(*document_view())

@@ -12,34 +12,40 @@ from starloom.operators.layout import spread
 from starloom.plans.hotels.collection import booking_rows, document_view, open_collection
 from starloom.sources.documents import discover_fields, parse_documents, read_documents, write_documents
 from starloom.sources.scratch import materialize, scratch_dir
-from starloom.sources.store import publish
+from starloom.sources.store import TableStore, publish
 from starloom.sources.tables import HOTEL_FIELDS, read_table, read_tables
 
 # In JSON a document's id is written "_id": {"$oid": ...}.
 EXPORT_SCHEMA = f"_id struct<`$oid`: string>, {HOTEL_FIELDS}"
 CONTENT = ("hotel_id", "hotel_name", "rooms")
+IMPORT_COLUMNS = ("feed_id", "exported_at", "status", "doc_oid", *CONTENT)
+# A quarantined row's status is the reason why it cannot be used.
+QUARANTINE_COLUMNS = ("feed_id", "payload", "status")
 
 
-def check_exports(feed: DataFrame) -> DataFrame:
-    """Parse the feed once. Rows with ``status`` ok carry their document, the others their payload."""
+def parse_feed(feed: DataFrame) -> DataFrame:
+    """Give every feed row a ``status``. Rows that are ok carry their document, the others their raw payload."""
     parsed = parse_documents(spread(feed, "feed_id"), "payload", EXPORT_SCHEMA)
     doc_oid = F.col("document")["_id"]["$oid"]
     usable = doc_oid.isNotNull()
-    return materialize(
-        parsed.select(
-            "feed_id",
-            "exported_at",
-            F.coalesce("problem", F.when(usable, "ok").otherwise("no_id")).alias("status"),
-            F.when(~usable, F.col("payload")).alias("payload"),
-            doc_oid.alias("doc_oid"),
-            *[F.when(usable, F.col("document")[name]).alias(name) for name in CONTENT],
-        )
+    return parsed.select(
+        "feed_id",
+        "exported_at",
+        F.coalesce("problem", F.when(usable, "ok").otherwise("no_id")).alias("status"),
+        F.when(~usable, F.col("payload")).alias("payload"),
+        doc_oid.alias("doc_oid"),
+        *[F.when(usable, F.col("document")[name]).alias(name) for name in CONTENT],
     )
 
 
+def check_exports(feed: DataFrame) -> DataFrame:
+    """The parsed feed, written once so that no payload is parsed again."""
+    return materialize(parse_feed(feed))
+
+
 def unusable(exports: DataFrame) -> DataFrame:
-    """The checked exports that go into quarantine, with their raw payload and the reason."""
-    return exports.filter(F.col("status") != "ok").select("feed_id", "payload", F.col("status").alias("reason"))
+    """The checked exports that go into quarantine."""
+    return exports.filter(F.col("status") != "ok").select(*QUARANTINE_COLUMNS)
 
 
 def export_version() -> Column:
@@ -55,10 +61,14 @@ def newest_exports(exports: DataFrame) -> DataFrame:
 
 def hotel_json_import(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read raw hotel JSON into typed documents and quarantine what cannot be used; return every row's status."""
-    exports = check_exports(read_table(spark, input_dir, "hotel_feed"))
-    imported = exports.filter(F.col("status") == "ok").drop("status", "payload")
-    publish(spark, output_dir, imported_documents=imported, quarantine=unusable(exports))
-    return exports.select("feed_id", "status", *document_view())
+    parsed, usable = parse_feed(read_table(spark, input_dir, "hotel_feed")), F.col("status") == "ok"
+    store = TableStore(spark, output_dir)
+    with store.transaction() as transaction:
+        transaction.declare("imported_documents", parsed.select(*IMPORT_COLUMNS).schema)
+        transaction.declare("quarantine", parsed.select(*QUARANTINE_COLUMNS).schema)
+        transaction.route(parsed, {"imported_documents": usable, "quarantine": ~usable})
+    stored = store.read("imported_documents").unionByName(store.read("quarantine"), allowMissingColumns=True)
+    return stored.select("feed_id", "status", *document_view())
 
 
 def hotel_collection_upsert(spark: SparkSession, input_dir: str, collection_dir: str | None = None) -> DataFrame:

@@ -14,7 +14,6 @@ from starloom.operators.joins import join_each, mark_matches, skew_join
 from starloom.operators.rows import union_all
 from starloom.operators.warehouse import describe_days
 from starloom.session import in_parallel
-from starloom.sources.scratch import materialize_measured
 from starloom.sources.store import TableStore, Transaction
 from starloom.sources.tables import read_tables
 
@@ -98,8 +97,12 @@ def checked_lines(tables: OrderTables) -> DataFrame:
 
 def build_star(transaction: Transaction, tables: OrderTables) -> None:
     """Write the dimensions, the facts and the quarantined lines; fail unless every fact key has one dimension row."""
-    spark, resolves = transaction.spark, F.col("reason").isNull()
-    lines, span = materialize_measured(checked_lines(tables), first=F.min("date_key"), last=F.max("date_key"))
+    spark, lines, resolves = transaction.spark, checked_lines(tables), F.col("reason").isNull()
+    transaction.declare("fact_order", lines.drop("reason").schema)
+    transaction.declare("quarantined_lines", lines.schema)
+    day = F.when(resolves, F.col("date_key"))
+    destinations = {"fact_order": resolves, "quarantined_lines": ~resolves}
+    span = transaction.route(lines, destinations, first=F.min(day), last=F.max(day))
     period = F.sequence(F.lit(span["first"]).cast("date"), F.lit(span["last"]).cast("date"))
     transaction.replace_all(
         dim_customer=tables.customers,
@@ -107,8 +110,6 @@ def build_star(transaction: Transaction, tables: OrderTables) -> None:
         dim_part=tables.parts,
         dim_place=tables.places,
         dim_date=describe_days(spark.tvf.explode(period).toDF("date_key"), pad=False),
-        fact_order=lines.filter(resolves).drop("reason"),
-        quarantined_lines=lines.filter(~resolves),
     )
     keys = {dimension: transaction.read(dimension).select(key) for dimension, key in DIMENSION_KEYS.items()}
     facts = transaction.read("fact_order")

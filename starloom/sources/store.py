@@ -13,6 +13,7 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import chain
 from typing import Any
 from uuid import uuid4
 
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.functions.logic import all_labels
 from starloom.operators.rows import add_columns
 from starloom.session import in_parallel
 from starloom.sources import files
@@ -30,6 +32,12 @@ log = logging.getLogger(__name__)
 
 DELETED = "_deleted"
 MAX_PENDING_UPSERTS = 16
+# Data folders are named like partitions, so that Spark reads several partitioned writes as one table.
+WRITE_LEVEL, TABLE_LEVEL = "write_id", "table_id"
+
+
+def _new_folder() -> str:
+    return f"data/{WRITE_LEVEL}=w{uuid4().hex}"
 
 
 class Snapshot:
@@ -67,9 +75,10 @@ class Snapshot:
         return self.read(table) if self.has(table) else default
 
     def _scan(self, table: str, folders: Sequence[str], schema: StructType) -> DataFrame:
-        base = f"{self.root}/{table}"
-        reader = self.spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(schema.names)
+        partitioned = self._manifest["tables"][table]["partition_by"]
+        options = {"basePath": f"{self.root}/data"} if partitioned else {"recursiveFileLookup": True}
+        reader = self.spark.read.schema(schema).options(**options)
+        return reader.parquet(*[f"{self.root}/{folder}" for folder in folders]).select(schema.names)
 
 
 class Transaction(Snapshot):
@@ -107,6 +116,32 @@ class Transaction(Snapshot):
         written = in_parallel(self.spark, *[partial(self.replace, table, rows) for table, rows in tables.items()])
         return {table: figures["rows"] for table, figures in zip(tables, written)}
 
+    def route(self, rows: DataFrame, destinations: Mapping[str, Column], **measures: Column) -> dict:
+        """Append to several existing tables in one write: to each the rows that meet its condition.
+
+        A row keeps only its table's columns. The figures include each table's new rows under its name.
+        """
+        for table in destinations:
+            self._settle(table, allowed_upserts=0)
+        entries = {table: self._manifest["tables"][table] for table in destinations}
+        columns = {table: StructType.fromJson(entry["schema"]).names for table, entry in entries.items()}
+        for table, names in columns.items():
+            self._conform(table, rows.select(names))
+        destination = F.col(TABLE_LEVEL)
+        kept = [
+            F.when(destination.isin([table for table in columns if name in columns[table]]), F.col(name)).alias(name)
+            for name in dict.fromkeys(chain(*columns.values()))
+        ]
+        routed = rows.withColumn(TABLE_LEVEL, F.explode(all_labels(destinations))).select(destination, *kept)
+        levels = [TABLE_LEVEL, *dict.fromkeys(chain(*(entry["partition_by"] for entry in entries.values())))]
+        counts = {table: F.count_if(destination == table) for table in destinations}
+        folder = _new_folder()
+        figures = write_measured(routed, f"{self.root}/{folder}", levels, **counts, **measures)
+        for table, entry in entries.items():
+            if figures[table]:
+                entry["folders"].append(f"{folder}/{TABLE_LEVEL}={table}")
+        return figures
+
     def read_or_create(self, table: str, initial: DataFrame) -> DataFrame:
         """The stored table, which is first written from ``initial`` if there is none."""
         if not self.has(table):
@@ -168,8 +203,8 @@ class Transaction(Snapshot):
         self._store._manifest = self._manifest
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str], measures: dict) -> tuple[str, dict]:
-        folder = f"write=w{uuid4().hex}"
-        return folder, write_measured(rows, f"{self.root}/{table}/{folder}", partition_by, **measures)
+        folder = f"{_new_folder()}/{TABLE_LEVEL}={table}"
+        return folder, write_measured(rows, f"{self.root}/{folder}", partition_by, **measures)
 
     def _conform(self, table: str, rows: DataFrame, *extra: str) -> DataFrame:
         schema = StructType.fromJson(self._manifest["tables"][table]["schema"])

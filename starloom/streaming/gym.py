@@ -11,7 +11,7 @@ from starloom.functions.logic import all_present
 from starloom.operators.layout import reuse
 from starloom.plans.gym import rules, warehouse
 from starloom.plans.gym.loads import load_each_delivery
-from starloom.plans.gym.rules import PASSES, VISITOR_GYM_DAY
+from starloom.plans.gym.rules import MEASURES, PASSES, VISITOR_GYM_DAY
 from starloom.plans.gym.warehouse import FACT_VALUES
 from starloom.sources.store import TableStore, Transaction
 from starloom.sources.tables import read_table
@@ -39,14 +39,11 @@ def visit_etl_stream(
     """Run the incremental load as a stream; list the rows it loaded and those still under review."""
     root = warehouse.open_warehouse(spark, input_dir, warehouse_dir).root
     store = follow_table(spark, "staged_visits", run_stream, input_dir, inbox_dir, root, max_bytes=None)
-    loaded = warehouse.loaded_facts(store).select(
-        "v_id", F.lit("loaded").alias("state"), F.col("loaded_batch").alias("last_batch"), "passes", *FACT_VALUES
-    )
     last_batch = F.lit(max(store.get("finished_batches"), default=None)).cast("int")
-    waiting = store.read("staging").select(
-        "v_id", F.lit("review").alias("state"), last_batch.alias("last_batch"), F.col(PASSES).alias("passes")
-    )
-    return loaded.unionByName(waiting, allowMissingColumns=True)
+    loaded = warehouse.loaded_facts(store).withColumns({"state": F.lit("loaded"), "last_batch": F.col("loaded_batch")})
+    flagged = store.read("staging").drop(*MEASURES).withColumns({"state": F.lit("review"), "last_batch": last_batch})
+    both = loaded.unionByName(flagged, allowMissingColumns=True)
+    return both.select("v_id", "state", "last_batch", F.col(PASSES).alias("passes"), *FACT_VALUES)
 
 
 def keep_halves_paired(gyms: DataFrame, source: DataFrame, store_dir: str, checkpoint_dir: str) -> None:

@@ -19,11 +19,9 @@ def clean(spark):
     gyms = spark.createDataFrame([(1, "whole", False), (2, "split", True)], SCHEMAS["gyms"])
     members = spark.createDataFrame([(1, "P", "Last", "First")], SCHEMAS["gym_members"])
 
-    def run(visits, halves=rules.merge_halves):
+    def run(visits, cleaning=rules.clean_merged):
         rows = [(v_id, 1, date(2025, 5, 5), *visit) for v_id, visit in enumerate(visits)]
-        return rules.clean_visits(
-            rules.as_staging(spark.createDataFrame(rows, SCHEMAS["staged_visits"])), members, gyms, halves
-        )
+        return cleaning(rules.as_staging(spark.createDataFrame(rows, SCHEMAS["staged_visits"])), members, gyms)
 
     return run
 
@@ -44,7 +42,7 @@ def test_two_visits_in_a_day_stay_apart_only_when_paired(clean):
         for times in (("8:00", None), (None, "9:00"), ("18:00", None), (None, "19:00"))
     ]
     merged, paired = (
-        tuples_of(clean(day, halves), "time_in", "time_out", FLAG) for halves in (rules.merge_halves, rules.pair_halves)
+        tuples_of(clean(day, way), "time_in", "time_out", FLAG) for way in (rules.clean_merged, rules.clean_paired)
     )
     assert merged == [(8 * HOUR, 9 * HOUR, 0), (8 * HOUR, 19 * HOUR, 0), (18 * HOUR, 9 * HOUR, 1)]
     assert paired == [(8 * HOUR, 9 * HOUR, 0), (18 * HOUR, 19 * HOUR, 0)]

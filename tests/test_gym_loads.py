@@ -61,7 +61,7 @@ def test_late_half_completes_a_visit_of_the_first_delivery(spark, small, folder)
         (13, 60, "Morning"),
     ]
     store = TableStore(spark, folder)
-    assert store.get("last_pass") == {"batches": [1], "loaded": 5, "left": 5, "unresolved": 0}
+    assert store.get("pass_1") == {"loaded": 5, "review": 5, "unresolved": 0}
     assert tuples_of(store.read("staging"), "v_id", FLAG, PASSES) == [(n, 1, 1) for n in (1, 5, 6, 7, 12)]
 
     second = loads.visit_etl_incremental(spark, small, folder, batch_no=2).filter("loaded_batch = 2")
@@ -101,7 +101,7 @@ def test_streamed_load_equals_row_by_row_passes(spark, tables):
 
 def test_readers_do_not_see_half_a_pass(spark, small, folder):
     store = warehouse.open_warehouse(spark, small, folder)
-    loads.abandon_pass(store, read_table(spark, small, "staged_visits"), 1)
+    warehouse.write_pass(store.transaction(), read_table(spark, small, "staged_visits"), {1})
     assert TableStore(spark, folder).read("fact_visit").isEmpty()
 
 

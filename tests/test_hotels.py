@@ -15,11 +15,7 @@ JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float
 
 
 def quarantined(tables):
-    return [
-        {**export, "reason": export["status"]}
-        for export in one_by_one.checked_exports(tables)
-        if export["status"] != "ok"
-    ]
+    return [export for export in one_by_one.checked_exports(tables) if export["status"] != "ok"]
 
 
 def merged_collection(tables):

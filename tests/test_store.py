@@ -86,3 +86,15 @@ def test_documents_are_read_from_a_pretty_printed_array(spark, tmp_path):
     )
     docs = read_documents(spark, str(tmp_path), "n bigint, tags array<string>", multi_line=True)
     assert tuples_of(docs) == [(1, []), (2, ["b", None, "a"]), (3, None)]
+
+
+def test_routed_rows_reach_plain_and_partitioned_tables(spark, store):
+    rows = spark.range(3, 9).withColumns({"label": F.lit("new"), "side": F.col("id") % 2})
+    with store.transaction() as transaction:
+        transaction.replace("sided", rows.select("id", "side").filter("id = 3"), ["side"])
+        transaction.declare("unused", rows.schema)
+        figures = transaction.route(rows, {"items": rows.id < 5, "sided": rows.id > 6, "unused": rows.id < 0})
+    assert figures == {"rows": 4, "items": 2, "sided": 2, "unused": 0}
+    assert tuples_of(store.read("items"))[2:] == [(2, "old"), (3, "new"), (4, "new")]
+    assert tuples_of(store.read("sided")) == [(3, 1), (7, 1), (8, 0)]
+    assert store.read("unused").isEmpty()

@@ -73,7 +73,7 @@ def test_late_exports_lose_and_broken_ones_are_quarantined_once(awkward, run_wit
     store = run_with_crash("hotel_feed", keep_collection_current)
     assert_same_rows(store.read("hotels"), one_by_one.newest_exports(awkward).values())
     broken = [export for export in one_by_one.checked_exports(awkward) if export["status"] != "ok"]
-    assert_same_rows(store.read("quarantine").drop("reason"), broken)
+    assert_same_rows(store.read("quarantine"), broken)
 
 
 def test_job_resumes_from_the_progress_kept_with_its_store(spark, awkward, tmp_path):
