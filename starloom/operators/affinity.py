@@ -1,188 +1,99 @@
-"""Who has what in common with whom, over ``follows``: distinct (src, dst) pairs of different nodes.
-
-Pairing all followers of a popular account is quadratic. The rankings here pair followers only
-through ordinary accounts. Through *hubs*, users who follow the same hubs are interchangeable, so the
-work is done once per such class of users. Results are exact whatever the thresholds.
-"""
+"""Who has what in common with whom, over ``follows``: distinct (src, dst) pairs of different nodes."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.nested import list_size
 from starloom.operators.graph import Graph, relation
-from starloom.operators.joins import join_each, mark_matches, skew_join
+from starloom.operators.joins import mark_matches, skew_join
 from starloom.operators.layout import reuse, spread
-from starloom.operators.ordering import list_heads, rank_in_groups, top_per_group
-from starloom.operators.rows import delete_where
-from starloom.sources.scratch import materialize
+from starloom.operators.ordering import rank_in_groups
+from starloom.operators.rows import select_as
 
-# An account with more followers is a hub, and a user with more followees is a broad follower.
-HUB_FOLLOWERS = 256
-BROAD_FOLLOWEES = 2000
+PAIR = ["user_id", "candidate_id"]
 # 2**12 registers give a standard error of 1.6%.
 SKETCH_PRECISION = 12
 
-PAIR = ["user_id", "candidate_id"]
-
-
-def _as(links: DataFrame, src: str, dst: str) -> DataFrame:
-    return links.select("src", "dst").toDF(src, dst)
-
-
-def _sharing(mine: DataFrame, theirs: DataFrame, other: str) -> DataFrame:
-    """(user_id, ``other``) once per account that the first follows in ``mine`` and the second in ``theirs``."""
-    return skew_join(_as(mine, "user_id", "via"), _as(theirs, other, "via"), "via").drop("via")
-
-
-def _not_yet_followed(candidates: DataFrame, follows: DataFrame) -> DataFrame:
-    return candidates.filter(F.col("user_id") != F.col("candidate_id")).join(_as(follows, *PAIR), PAIR, "left_anti")
-
 
-def _busier_than(links: DataFrame, end: str, limit: int) -> DataFrame:
-    return links.groupBy(end).count().filter(F.col("count") > limit).select(end)
+def meetings(mine: DataFrame, theirs: DataFrame) -> DataFrame:
+    """(user_id, peer) once per account that the user follows in ``mine`` and the peer in ``theirs``."""
+    return skew_join(select_as(mine, "dst", user_id="src"), select_as(theirs, "dst", peer="src"), "dst").drop("dst")
 
 
-def _sorted_set(column: Column | str) -> Column:
-    return F.sort_array(F.collect_set(column))
-
-
-def _with_need(users: DataFrame, follows: DataFrame, k: int) -> DataFrame:
-    """Add ``need``: how many entries of any list surely hold ``k`` that are neither the user nor followed."""
-    return users.join(follows.groupBy("src").agg(F.count("*") + k + 1).toDF("user_id", "need"), "user_id")
+def not_yet_followed(candidates: DataFrame, follows: DataFrame) -> DataFrame:
+    """The (user_id, candidate_id) rows in which the candidate is neither the user nor followed by them."""
+    followed = select_as(follows, user_id="src", candidate_id="dst")
+    return candidates.filter(F.col("user_id") != F.col("candidate_id")).join(followed, PAIR, "left_anti")
 
 
 def co_followers(graph: Graph, start: Column, edge_type: str, among: Column) -> DataFrame:
-    """For each start node, the others that share a target with it and are not its targets, ``among`` some nodes."""
+    """For each start node, its *peers*, who share a target with it, unless they are its targets already.
+
+    Only edges between nodes that meet ``among`` count.
+    """
     links = reuse(relation(graph, edge_type, among, among))
     own = skew_join(links, graph.node_ids(start, "src"), "src", "left_semi")
-    return _not_yet_followed(_sharing(own, links, "candidate_id").distinct(), own)
+    return not_yet_followed(meetings(own, links).distinct().withColumnRenamed("peer", "candidate_id"), own)
 
 
 def recommend_follows(graph: Graph, start: Column, edge_type: str, among: Column) -> DataFrame:
-    """For each start node, all new targets of its *peers*, who share a target with it, and their ``supporters``."""
+    """For each start node, all targets of its peers that are new to it, with the number of those ``supporters``."""
     links = reuse(relation(graph, edge_type, among, among).filter(F.col("src") != F.col("dst")))
     own = skew_join(links, graph.node_ids(start, "src"), "src", "left_semi")
-    supported = skew_join(_sharing(own, links, "peer").distinct(), _as(links, "peer", "candidate_id"), "peer")
-    return _not_yet_followed(supported.groupBy(PAIR).agg(F.count("*").alias("supporters")), own)
+    supported = skew_join(meetings(own, links).distinct(), select_as(links, peer="src", candidate_id="dst"), "peer")
+    return not_yet_followed(supported.groupBy(PAIR).agg(F.count("*").alias("supporters")), own)
 
 
 def friends_of_friends(follows: DataFrame) -> DataFrame:
     """The accounts two follows away that a user doesn't follow, with ``connections`` and ``follows_back``."""
-    paths = skew_join(spread(_as(follows, "user_id", "via"), "user_id"), _as(follows, "via", "candidate_id"), "via")
-    candidates = _not_yet_followed(paths.groupBy(PAIR).agg(F.count("*").alias("connections")), follows)
-    followed_by = _as(follows, "candidate_id", "user_id")
+    first_hops = spread(select_as(follows, user_id="src", via="dst"), "user_id")
+    paths = skew_join(first_hops, select_as(follows, via="src", candidate_id="dst"), "via")
+    candidates = not_yet_followed(paths.groupBy(PAIR).agg(F.count("*").alias("connections")), follows)
+    followed_by = select_as(follows, candidate_id="src", user_id="dst")
     return mark_matches(candidates, followed_by, "follows_back", like=followed_by)
 
 
-def top_co_followers(follows: DataFrame, k: int, hub_followers: int = HUB_FOLLOWERS) -> DataFrame:
-    """Per user, the ``k`` unfollowed users with the most ``shared_followees``, ties to the lowest id."""
-    follows = materialize(mark_matches(follows, _busier_than(follows, "dst", hub_followers), "to_hub"))
-    ordinary = follows.filter(~F.col("to_hub"))
-    hub_sets = follows.filter("to_hub").groupBy("src").agg(_sorted_set("dst")).toDF("user_id", "hubs")
-    fans = materialize(_with_need(hub_sets, follows, k))
-    as_candidates = fans.select("user_id", "hubs").toDF("candidate_id", "their_hubs")
-
-    # Someone who shares only hubs can be in a user's top k only from the head of their class's ranking.
-    classes = fans.groupBy("hubs").agg(F.max("need").alias("need")).withColumn("hub", F.explode("hubs"))
-    meetings = skew_join(classes, classes.select("hub", F.col("hubs").alias("their_hubs")), "hub")
-    overlaps = meetings.groupBy("hubs", "need", "their_hubs").count()
-    rankings = list_heads(overlaps, as_candidates, "their_hubs", ["candidate_id"], F.col("need")).drop("need")
-    through_hubs = list_heads(fans, rankings, "hubs", [F.desc("count"), "candidate_id"], F.col("need"))
-
-    met = _sharing(spread(ordinary, "src"), ordinary, "candidate_id").withColumn("ordinary", F.lit(1))
-    met = met.unionByName(through_hubs.select(PAIR), allowMissingColumns=True)
-    candidates = _not_yet_followed(met.groupBy(PAIR).agg(F.count("ordinary").alias("ordinary")), follows)
-    candidates = candidates.join(as_candidates, "candidate_id", "left").join(fans, "user_id", "left")
-    shared = F.col("ordinary") + list_size(F.array_intersect("hubs", "their_hubs"))
-    scored = candidates.select(*PAIR, shared.alias("shared_followees"))
-    return top_per_group(scored, ["user_id"], [F.desc("shared_followees"), "candidate_id"], k)
-
-
-def top_recommendations(
-    follows: DataFrame, k: int, hub_followers: int = HUB_FOLLOWERS, broad_followees: int = BROAD_FOLLOWEES
-) -> DataFrame:
-    """Per user, the ``k`` unfollowed accounts with the most ``supporters``: distinct peers who follow them.
-
-    Two kinds of peer would be expanded again for very many users: a hub's followers, and broad
-    followers. Each is described by a *trait*, and a user's *reach* is the set of traits that make
-    someone their peer. Support from those peers is summed once per distinct reach; only the
-    remaining peers are expanded per user.
-    """
-    follows = mark_matches(follows, _busier_than(follows, "dst", hub_followers), "to_hub")
-    follows = materialize(mark_matches(follows, _busier_than(follows, "src", broad_followees), "by_broad"))
-    ordinary = follows.filter(~F.col("to_hub"))
-
-    follows_hub = follows.filter("to_hub").select("src", F.concat(F.lit("follows "), "dst").alias("trait"))
-    is_broad = follows.filter("by_broad").select("src", F.concat(F.lit("is "), "src"))
-    meets_broad = _sharing(ordinary, ordinary.filter("by_broad"), "peer")
-    meets_broad = meets_broad.select("user_id", F.concat(F.lit("is "), "peer"))
-    bearers = materialize(follows_hub.union(is_broad).groupBy("src").agg(_sorted_set("trait")).toDF("peer", "traits"))
-    reaches = follows_hub.union(meets_broad).groupBy("src").agg(_sorted_set("trait")).toDF("user_id", "reach")
-    reaches = materialize(_with_need(reaches, follows, k))
-
-    onward = _as(follows, "peer", "candidate_id")
-    common = materialize(_support_per_reach(reaches, bearers, onward))
-    likely = list_heads(reaches, common, "reach", [F.desc("common"), "candidate_id"], F.col("need"))
-
-    peers = _sharing(spread(ordinary, "src"), ordinary, "peer").filter(F.col("user_id") != F.col("peer")).distinct()
-    peers = join_each(reuse(peers), [(reaches, "user_id"), (bearers, "peer")], "left")
-    peers = reuse(delete_where(peers, F.arrays_overlap("reach", "traits")).select("user_id", "peer"))
-    votes = skew_join(peers, onward, "peer").unionByName(likely.select(PAIR), allowMissingColumns=True)
-    candidates = _not_yet_followed(votes.groupBy(PAIR).agg(F.count("peer").alias("own")), follows)
-    candidates = candidates.join(reaches, "user_id", "left").join(common, ["reach", "candidate_id"], "left")
-    scored = candidates.select(*PAIR, (F.col("own") + F.coalesce("common", F.lit(0))).alias("supporters"))
-    return top_per_group(scored, ["user_id"], [F.desc("supporters"), "candidate_id"], k)
-
-
-def _support_per_reach(reaches: DataFrame, bearers: DataFrame, onward: DataFrame) -> DataFrame:
-    """Per distinct reach and candidate, as ``common``, the candidate's followers with a trait in that reach."""
-
-    def by_trait(sets: DataFrame, name: str) -> DataFrame:
-        return sets.select(name).distinct().withColumn("trait", F.explode(name))
-
-    meetings = skew_join(by_trait(reaches, "reach"), by_trait(bearers, "traits"), "trait").drop("trait").distinct()
-    support = skew_join(onward, bearers, "peer").groupBy("traits", "candidate_id").count()
-    return skew_join(support, meetings, "traits").groupBy("reach", "candidate_id").agg(F.sum("count").alias("common"))
+def similar_pairs(follows: DataFrame, threshold: float, min_followees: int) -> DataFrame:
+    """All pairs of users whose followees have a Jaccard ``similarity`` of at least ``threshold``."""
+    proposed = reuse(_possibly_similar(follows, threshold, min_followees))
+    of_the_smaller = skew_join(proposed, select_as(follows, "dst", small="src"), "small")
+    shared = of_the_smaller.join(select_as(follows, "dst", large="src"), ["large", "dst"], "left_semi")
+    pairs = select_as(
+        shared.groupBy(proposed.columns).count(),
+        user_a=F.least("small", "large"),
+        user_b=F.greatest("small", "large"),
+        shared_followees="count",
+        similarity=F.col("count") / (F.col("both_sizes") - F.col("count")),
+    )
+    return pairs.filter(F.col("similarity") >= threshold)
 
 
-def similar_pairs(follows: DataFrame, threshold: float, min_followees: int) -> DataFrame:
-    """All pairs of users whose followees have a Jaccard ``similarity`` of at least ``threshold``.
+def _possibly_similar(follows: DataFrame, threshold: float, min_followees: int) -> DataFrame:
+    """Pairs of users, by number of followees ``small`` and ``large``, among which are all similar ones.
 
     With every user's followees ordered rarest first, two similar users must share one near the
-    front (prefix and position filters, Xiao et al. 2008). Popular accounts come last, so they
-    propose no pairs, and no qualifying pair is missed.
+    front (the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near
+    Duplicate Detection", 2008). Popular accounts come last, so they propose no pairs.
     """
+    popularity = follows.groupBy("dst").count()
+    ranked = rank_in_groups(skew_join(follows, popularity, "dst"), ["src"], ["count", "dst"], "place")
 
     def at_least(amount: Column) -> Column:
         return F.ceil(amount - 1e-9)
 
-    def front(overlap_share: float, side: str) -> DataFrame:
-        size, behind = F.col("group_size"), F.col("group_size") - F.col("place") + 1
-        kept = ranked.filter((size >= min_followees) & (behind >= at_least(size * overlap_share)))
-        return kept.select("dst", "src", size, behind).toDF("dst", side, f"{side}_size", f"{side}_behind")
+    def front(side: str, overlap_share: float) -> DataFrame:
+        size, remaining = F.col("group_size"), F.col("group_size") - F.col("place") + 1
+        kept = ranked.filter((size >= min_followees) & (remaining >= at_least(size * overlap_share)))
+        return select_as(kept, "dst", **{side: "src", f"{side}_size": size, f"{side}_remaining": remaining})
 
-    popularity = follows.groupBy("dst").count()
-    ranked = rank_in_groups(skew_join(follows, popularity, "dst"), ["src"], ["count", "dst"], "place")
     both_sizes = F.col("small_size") + F.col("large_size")
-    needed = at_least(both_sizes * threshold / (1 + threshold))
-    proposed = (
-        skew_join(front(2 * threshold / (1 + threshold), "small"), front(threshold, "large"), "dst")
+    sharing = (
+        skew_join(front("small", 2 * threshold / (1 + threshold)), front("large", threshold), "dst")
         .filter(F.array("small_size", "small") < F.array("large_size", "large"))
-        .filter(F.least("small_behind", "large_behind") >= needed)
-        .select("small", "large", both_sizes.alias("both_sizes"))
-        .distinct()
-    )
-    shared = skew_join(reuse(proposed), _as(follows, "small", "dst"), "small")
-    shared = shared.join(_as(follows, "large", "dst"), ["large", "dst"], "left_semi")
-    pairs = shared.groupBy(proposed.columns).count().select(
-        F.least("small", "large").alias("user_a"),
-        F.greatest("small", "large").alias("user_b"),
-        F.col("count").alias("shared_followees"),
-        (F.col("count") / (F.col("both_sizes") - F.col("count"))).alias("similarity"),
+        .filter(F.least("small_remaining", "large_remaining") >= at_least(both_sizes * threshold / (1 + threshold)))
     )
-    return pairs.filter(F.col("similarity") >= threshold)
+    return select_as(sharing, "small", "large", both_sizes=both_sizes).distinct()
 
 
 def estimate_audience(follows: DataFrame) -> DataFrame:
@@ -193,22 +104,8 @@ def estimate_audience(follows: DataFrame) -> DataFrame:
     """
     sketches = follows.groupBy("dst").agg(F.hll_sketch_agg("src", SKETCH_PRECISION).alias("followers"))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("followers"))
-    merged = skew_join(follows, sketches, "dst").groupBy(F.col("src").alias("user_id"))
-    return merged.agg(F.count("*").alias("followees"), estimate.alias("audience_estimate"))
-
-
-def count_audience(owned: DataFrame, visits: DataFrame, max_owners: int = HUB_FOLLOWERS) -> DataFrame:
-    """Per ``owner``, the exact ``audience``: distinct visitors of any of their items.
-
-    Both inputs link src to the item dst. The visitors of items with very many owners are pooled
-    once per distinct set of such items, and an owner adds only those missing from their pool.
-    """
-    visits = _as(visits, "visitor", "dst")
-    owned = reuse(mark_matches(_as(owned, "owner", "dst"), _busier_than(owned, "dst", max_owners), "crowded"))
-    holdings = owned.filter("crowded").groupBy("owner").agg(_sorted_set("dst").alias("pool"))
-    pools = holdings.select("pool").distinct().withColumn("dst", F.explode("pool"))
-    pooled = skew_join(pools, visits, "dst").select("pool", "visitor").distinct()
-    private = skew_join(owned.filter(~F.col("crowded")), visits, "dst").select("owner", "visitor").distinct()
-    unpooled = skew_join(skew_join(private, holdings, "owner", "left"), pooled, ["pool", "visitor"], "left_anti")
-    parts = skew_join(holdings, pooled.groupBy("pool").count(), "pool").select("owner", "count")
-    return parts.union(unpooled.select("owner", F.lit(1))).groupBy("owner").agg(F.sum("count").alias("audience"))
+    return (
+        skew_join(follows, sketches, "dst")
+        .groupBy(F.col("src").alias("user_id"))
+        .agg(F.count("*").alias("followees"), estimate.alias("audience_estimate"))
+    )

@@ -1,4 +1,4 @@
-"""Iterative graph algorithms over ``links`` (src, dst) between nodes with a bigint ``id``.
+"""Components, influence, triangles and communities over ``links`` (src, dst) between nodes with a bigint ``id``.
 
 Every iteration ends in a written table, so plans stay short and a lost executor costs one
 iteration at most.
@@ -6,18 +6,14 @@ iteration at most.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import repeated_join, skew_join
-from starloom.operators.rows import union_all
+from starloom.operators.joins import join_each, repeated_join, skew_join
+from starloom.operators.layout import reuse
+from starloom.operators.rows import select_as
 from starloom.sources.scratch import materialize, materialize_measured
 
-PLAIN_LEVELS = 24
-MAX_SEPARATE_LEVELS = 8
 # The share of nodes that may change their label in one iteration. If all did, neighbours could swap for ever.
 MOVING_PERCENT = 85
 # Links of a node with more neighbours than this say less about where the other end belongs.
@@ -26,7 +22,7 @@ ORDINARY_DEGREE = 64
 
 def undirected(links: DataFrame) -> DataFrame:
     """The distinct pairs of different nodes, as ``high`` and ``low`` id."""
-    pairs = links.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+    pairs = select_as(links, high=F.greatest("src", "dst"), low=F.least("src", "dst"))
     return pairs.filter(F.col("high") != F.col("low")).distinct()
 
 
@@ -34,7 +30,7 @@ def _named_groups(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the ``group_id``, its lowest id, and the ``group_size``. A node without a label is its own label."""
     labelled = nodes.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     groups = labelled.groupBy("label").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
-    return skew_join(labelled, groups, "label").drop("label")
+    return skew_join(labelled, groups, "label", "left", like=labels).drop("label")
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -44,86 +40,29 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), until every component is a star around its lowest node. The links
     never multiply, and a chain shrinks by half in each iteration.
     """
-
-    def lowest_neighbour(pairs: DataFrame, name: str) -> DataFrame:
-        return pairs.groupBy("high").agg(F.min("low")).toDF(name, "lowest")
-
     pairs, moved = materialize(undirected(links)), True
     while moved:
-        lowered = skew_join(pairs, lowest_neighbour(pairs, "low"), "low", "left").select(
-            "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
-        )
-        rehung = F.col("low") != F.col("lowest")
-        starred = skew_join(lowered, lowest_neighbour(lowered, "high"), "high").select(
-            F.when(rehung, F.col("low")).otherwise(F.col("high")).alias("high"),
-            F.col("lowest").alias("low"),
-            (F.col("moved") | rehung).alias("moved"),
-        )
-        distinct = starred.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        pairs, figures = materialize_measured(distinct, moved=F.bool_or("moved"))
+        pairs, figures = materialize_measured(_small_star(reuse(_large_star(pairs))), moved=F.bool_or("moved"))
         moved = figures["moved"]
-    return _named_groups(nodes, pairs.select("high", "low").toDF("id", "label"))
+    return _named_groups(nodes, select_as(pairs, id="high", label="low"))
 
 
-def shortest_hops(links: DataFrame, starts: DataFrame, plain_levels: int = PLAIN_LEVELS) -> DataFrame:
-    """Each ``id`` reachable from ``starts``, its least ``hops`` and ``via``, its lowest predecessor on such a route.
+def _large_star(pairs: DataFrame) -> DataFrame:
+    """Hang every node's higher neighbours on its lowest one."""
+    lowest = pairs.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
+    joined = skew_join(pairs, lowest, "low", "left")
+    return select_as(joined, "high", low=F.coalesce("lowest", "low"), moved=F.col("lowest").isNotNull())
 
-    This is a breadth-first search. If it is still going after ``plain_levels``, shortcuts are laid
-    along the chains ahead, so that a chain costs iterations by the logarithm of its length.
-    """
-    steps = links.select("src", "dst", F.lit(1).alias("length"), F.col("src").alias("via"))
-    frontier = materialize(starts.select("id", F.lit(0).alias("hops"), F.lit(None).cast("bigint").alias("via")))
-    routes, frontier = _advance(steps, frontier, frontier, range(plain_levels))
-    if frontier is None:
-        return routes
-    ahead = materialize(skew_join(steps, routes.select(F.col("id").alias("dst")), "dst", "left_anti"))
-    routes, _ = _advance(materialize(union_all([ahead, *_chain_shortcuts(ahead)])), routes, frontier, count())
-    return _best_routes(routes)
-
-
-def _best_routes(routes: DataFrame) -> DataFrame:
-    return routes.groupBy("id").agg(F.min(F.struct("hops", "via")).alias("best")).select("id", "best.*")
-
-
-def _advance(
-    steps: DataFrame, routes: DataFrame, frontier: DataFrame, iterations: Iterable[int]
-) -> tuple[DataFrame, DataFrame | None]:
-    """Extend the frontier's routes while they beat the known ones. The frontier is None once none does."""
-    known = [routes]
-    is_no_better = F.expr("id = known_id AND (hops, via) >= (known_hops AS hops, known_via AS via)")
-    with repeated_join(steps, "src") as join_steps:
-        for _ in iterations:
-            if len(known) == MAX_SEPARATE_LEVELS:
-                known = [materialize(union_all(known))]
-            extended = join_steps(frontier.selectExpr("id AS src", "hops"))
-            offers = _best_routes(extended.selectExpr("dst AS id", "hops + length AS hops", "via"))
-            rivals = union_all(known).toDF("known_id", "known_hops", "known_via")
-            frontier, figures = materialize_measured(offers.join(rivals, is_no_better, "left_anti"))
-            if not figures["rows"]:
-                return union_all(known), None
-            known.append(frontier)
-    return union_all(known), frontier
-
-
-def _chain_shortcuts(steps: DataFrame) -> Iterator[DataFrame]:
-    """Steps of length 2, 4, 8 and so on through the nodes that offer only one way to go on.
-
-    A link has at most one such continuation, so doubling never adds rows.
-    """
-    exits = steps.groupBy("src").agg(F.count("*"), F.array(F.min("dst"), F.max("dst"))).toDF("dst", "exits", "ends")
-    onward = F.array_except("ends", F.array("src"))
-    forced = skew_join(steps, exits.filter(F.col("exits") <= 2), "dst").filter(F.array_size(onward) == 1)
-    # A jump starts with the link (src, first) and ends in dst, from where it must go on to next.
-    jumps, figures = materialize_measured(forced.withColumns({"first": F.col("dst"), "next": onward[0]}))
-    for _ in range(figures["rows"].bit_length() - 1):
-        second = jumps.select(F.col("src").alias("dst"), F.col("first").alias("next"), F.struct("*").alias("then"))
-        doubled = skew_join(jumps, second, ["dst", "next"]).select(
-            "src", "first", (F.col("length") * 2).alias("length"), "then.via", "then.dst", "then.next"
-        )
-        jumps, figures = materialize_measured(doubled)
-        if not figures["rows"]:
-            return
-        yield jumps.select(steps.columns)
+
+def _small_star(pairs: DataFrame) -> DataFrame:
+    """Hang every node, and its lower neighbours, on the lowest of them."""
+    lowest = pairs.groupBy("high").agg(F.min("low").alias("lowest"))
+    rehung = F.col("low") != F.col("lowest")
+    return (
+        skew_join(pairs, lowest, "high", "left")
+        .groupBy(F.when(rehung, F.col("low")).otherwise(F.col("high")).alias("high"), F.col("lowest").alias("low"))
+        .agg(F.bool_or(F.col("moved") | rehung).alias("moved"))
+    )
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float, iterations: int) -> DataFrame:
@@ -135,32 +74,34 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float, iterations: in
     size = max(nodes.count(), 1)
     shares = links.groupBy("src").agg((damping / F.count("*")).alias("share"))
     weighted = materialize(skew_join(links.select("src", "dst"), shares, "src"))
-    base, inflow = 1 / size, nodes.select("id", F.lit(0.0).alias("inflow")).limit(0)
+    base, inflows = 1 / size, select_as(nodes, "id", inflow=F.lit(0.0)).limit(0)
+    inflow = F.coalesce("inflow", F.lit(0.0))
     with repeated_join(weighted, "src") as join_links:
         for _ in range(iterations):
-            flow = F.col("share") * (base + F.coalesce("inflow", F.lit(0.0)))
-            sent = join_links(inflow.withColumnRenamed("id", "src"), "left")
-            received = sent.groupBy(F.col("dst").alias("id")).agg(F.sum(flow).alias("inflow"))
-            inflow, figures = materialize_measured(received, total=F.sum("inflow"))
+            received = (
+                join_links(inflows.withColumnRenamed("id", "src"), "left")
+                .groupBy(F.col("dst").alias("id"))
+                .agg(F.sum(F.col("share") * (base + inflow)).alias("inflow"))
+            )
+            inflows, figures = materialize_measured(received, total=F.sum("inflow"))
             base = (1 - (figures["total"] or 0.0)) / size
-    score = base + F.coalesce("inflow", F.lit(0.0))
-    return nodes.join(inflow, "id", "left").select(*nodes.columns, score.alias("score"))
+    return select_as(nodes.join(inflows, "id", "left"), *nodes.columns, score=base + inflow)
 
 
 def _ascending_links(links: DataFrame) -> DataFrame:
     """Each undirected link once, from its end with fewer neighbours to that with more, and the latter's ``degree``."""
-    pairs = undirected(links)
+    pairs = reuse(undirected(links))
     degrees = pairs.select(F.explode(F.array("high", "low")).alias("id")).groupBy("id").count()
-    for end in ("high", "low"):
-        pairs = skew_join(pairs, degrees.select("id", F.struct("count", "id")).toDF(end, f"{end}_rank"), end)
+    ranks = [(select_as(degrees, **{end: "id", f"{end}_rank": F.struct("count", "id")}), end) for end in pairs.columns]
     lesser, greater = F.least("high_rank", "low_rank"), F.greatest("high_rank", "low_rank")
-    return materialize(pairs.select(lesser["id"], greater["id"], greater["count"]).toDF("src", "dst", "degree"))
+    return materialize(select_as(join_each(pairs, ranks), src=lesser["id"], dst=greater["id"], degree=greater["count"]))
 
 
 def _triangles(ascending: DataFrame) -> DataFrame:
     above = ascending.groupBy("src").agg(F.collect_list("dst").alias("above"))
-    sides = skew_join(above.withColumn("dst", F.explode("above")), above.toDF("dst", "beyond"), "dst")
-    return sides.select("src", "dst", F.explode(F.array_intersect("above", "beyond"))).toDF("a", "b", "c")
+    beyond = select_as(above, dst="src", beyond="above")
+    sides = skew_join(above.withColumn("dst", F.explode("above")), beyond, "dst", like=ascending)
+    return select_as(sides, a="src", b="dst", c=F.explode(F.array_intersect("above", "beyond")))
 
 
 def triangles(links: DataFrame) -> DataFrame:
@@ -175,26 +116,32 @@ def triangles(links: DataFrame) -> DataFrame:
 def communities(nodes: DataFrame, links: DataFrame, iterations: int) -> DataFrame:
     """Add each node's community as ``group_id`` and ``group_size``, found by weighted label propagation.
 
-    A link weighs more the more triangles it is in, and less if it ends in a hub, whose label would
-    otherwise flood the graph. Integer weights and hashed turns make the result reproducible.
+    Integer weights and hashed turns make the result reproducible.
     """
-    ascending = _ascending_links(links)
-    sides = F.array(*[F.struct(F.col(src).alias("src"), F.col(dst).alias("dst")) for src, dst in ("ab", "ac", "bc")])
-    weight = F.ceil(100 * F.count("*") * F.least(F.lit(1.0), ORDINARY_DEGREE / F.max("degree")))
-    weighted = (
-        ascending.unionByName(_triangles(ascending).select(F.inline(sides)), allowMissingColumns=True)
-        .groupBy("src", "dst")
-        .agg(weight.alias("weight"))
-    )
-    # A weightless link to itself carries a node's own label into its vote.
-    ways = [("src", "dst", "weight"), ("dst", "src", "weight"), ("src", "src", F.lit(0)), ("dst", "dst", F.lit(0))]
-    voters = materialize(union_all(weighted.select(*way).toDF(*weighted.columns) for way in ways).distinct())
-    labels = voters.filter(F.col("src") == F.col("dst")).select("src", F.col("dst").alias("label"))
+    voters = materialize(_voting_links(links))
+    labels = select_as(voters.filter(F.col("src") == F.col("dst")), "src", label="dst")
     with repeated_join(voters, "src") as join_voters:
         for iteration in range(iterations):
-            votes = join_voters(labels).groupBy("dst", "label")
-            votes = votes.agg(F.sum("weight").alias("weight"), F.bool_or(F.col("src") == F.col("dst")).alias("own"))
             stays = F.col("own") & (F.pmod(F.xxhash64("dst", F.lit(iteration)), F.lit(100)) >= MOVING_PERCENT)
-            choice = F.min(F.struct(~stays, -F.col("weight"), "label"))["label"]
-            labels = materialize(votes.groupBy("dst").agg(choice).toDF("src", "label"))
-    return _named_groups(nodes, labels.toDF("id", "label"))
+            labels = materialize(
+                join_voters(labels)
+                .groupBy("dst", "label")
+                .agg(F.sum("weight").alias("weight"), F.bool_or(F.col("src") == F.col("dst")).alias("own"))
+                .groupBy(F.col("dst").alias("src"))
+                .agg(F.min_by("label", F.struct(~stays, -F.col("weight"), "label")).alias("label"))
+            )
+    return _named_groups(nodes, labels.withColumnRenamed("src", "id"))
+
+
+def _voting_links(links: DataFrame) -> DataFrame:
+    """Every link in both directions with a ``weight``, and a weightless loop that carries each node's own label.
+
+    A link weighs more the more triangles it is in, and less if it ends in a hub, whose label would
+    otherwise flood the graph.
+    """
+    ascending = _ascending_links(links)
+    sides = _triangles(ascending).selectExpr("stack(3, a, b, a, c, b, c) AS (src, dst)")
+    weight = F.ceil(100 * F.count("*") * F.least(F.lit(1.0), ORDINARY_DEGREE / F.max("degree")))
+    weighted = ascending.unionByName(sides, allowMissingColumns=True).groupBy("src", "dst").agg(weight.alias("weight"))
+    four_ways = "stack(4, src, dst, weight, dst, src, weight, src, src, 0L, dst, dst, 0L) AS (src, dst, weight)"
+    return weighted.selectExpr(four_ways).distinct()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import mark_matches, skew_join
 from starloom.operators.ordering import Order, append_with_keys, highest
-from starloom.operators.rows import delete_where, update_where
+from starloom.operators.rows import delete_where, select_as, update_where
 
 
 class Graph(NamedTuple):
@@ -62,7 +62,7 @@ def match_ends(
     columns = rows.columns
     for end, key in (("src", src_key), ("dst", dst_key)):
         wanted = {f"_{end}_{name}": value for name, value in key.items()}
-        candidates = nodes.select(*key, "node_id").toDF(*wanted, end)
+        candidates = select_as(nodes, **dict(zip(wanted, key)), **{end: "node_id"})
         rows = skew_join(rows.withColumns(wanted), candidates, list(wanted))
     return rows.select(*columns, "src", "dst")
 
@@ -112,8 +112,8 @@ def relation(graph: Graph, edge_type: str, src: Column | None, dst: Column | Non
 
 
 def _hops(graph: Graph, step: Step, here: str, there: str, edge: str) -> DataFrame:
-    ends = ("dst", "src") if step.reverse else ("src", "dst")
-    hops = graph.edges_of(step.edge_type).select(*ends, "edge_id").toDF(here, there, edge)
+    near, far = ("dst", "src") if step.reverse else ("src", "dst")
+    hops = select_as(graph.edges_of(step.edge_type), **{here: near, there: far, edge: "edge_id"})
     return skew_join(hops, graph.node_ids(step.to, there), there, "left_semi")
 
 
@@ -138,7 +138,8 @@ def count_paths(graph: Graph, start: Column, steps: Sequence[Step], by: Sequence
     without listing any path.
     """
     if len({step.edge_type for step in steps}) < len(steps):
-        onward = traverse(graph, start, steps).groupBy("node_0").count().toDF("node_id", "paths")
+        paths = traverse(graph, start, steps)
+        onward = paths.groupBy(F.col("node_0").alias("node_id")).agg(F.count("*").alias("paths"))
     else:
         onward = None
         for step in reversed(steps):

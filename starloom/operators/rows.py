@@ -17,6 +17,12 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def select_as(rows: DataFrame, *kept: Column | str, **named: Column | str) -> DataFrame:
+    """Select the ``kept`` columns and, under each keyword, the column or expression given for it."""
+    aliased = [(F.col(value) if isinstance(value, str) else value).alias(name) for name, value in named.items()]
+    return rows.select(*kept, *aliased)
+
+
 def add_columns(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add null columns of the given types. A column that exists must already have that type."""
     existing = dict(rows.dtypes)

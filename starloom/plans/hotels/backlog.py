@@ -16,17 +16,17 @@ from starloom.plans.hotels.collection import (
     BOOKINGS,
     FACILITIES,
     NOTE_SEPARATOR,
+    RESERVATION,
     ROOM_PLACE,
+    Collection,
     document_view,
     guest_rows,
-    open_collection,
     reservers,
     room_rows,
 )
 from starloom.plans.request_log import REQUEST_ORDER, record_requests, unapplied
 from starloom.session import in_parallel
 from starloom.sources.scratch import materialize
-from starloom.sources.store import publish
 from starloom.sources.tables import read_table
 
 # The columns that each kind of request uses.
@@ -135,18 +135,20 @@ def apply_facility_changes(hotels: DataFrame, changes: DataFrame) -> DataFrame:
 
 def hotel_cancel_reservations(spark: SparkSession, input_dir: str, collection_dir: str | None = None) -> DataFrame:
     """Remove the bookings reserved by guests who cancelled; return every document and how many it lost."""
-    store, hotels = open_collection(spark, input_dir, collection_dir)
-    cancelled = materialize(cancellations(hotels, read_table(spark, input_dir, "hotel_requests")))
-    stored = publish(spark, store.root, hotels=apply_cancellations(hotels, cancelled)).read("hotels")
-    return stored.join(cancelled, "doc_oid", "left").select(*document_view(), "removed").fillna(0, "removed")
+    collection = Collection(spark, input_dir, collection_dir)
+    requests = read_table(spark, input_dir, "hotel_requests")
+    cancelled = materialize(cancellations(collection.read(*RESERVATION), requests))
+    collection.replace(apply_cancellations(collection.read(), cancelled))
+    return collection.read().join(cancelled, "doc_oid", "left").select(*document_view(), "removed").fillna(0, "removed")
 
 
 def hotel_replace_facilities(spark: SparkSession, input_dir: str, collection_dir: str | None = None) -> DataFrame:
     """Apply all facility requests in order and store the collection; return the rooms that changed."""
-    store, hotels = open_collection(spark, input_dir, collection_dir)
-    changes = materialize(facility_changes(hotels, read_table(spark, input_dir, "hotel_requests")))
-    publish(spark, store.root, hotels=apply_facility_changes(hotels, changes))
-    rooms = room_rows(hotels.join(changes, "doc_oid")).select(
+    collection = Collection(spark, input_dir, collection_dir)
+    before = collection.read("hotel_name", "facilities")
+    changes = materialize(facility_changes(before, read_table(spark, input_dir, "hotel_requests")))
+    collection.replace(apply_facility_changes(collection.read(), changes))
+    rooms = room_rows(before.join(changes, "doc_oid")).select(
         *ROOM_PLACE,
         F.col("facilities").alias("old_facilities"),
         F.transform("facilities", _renamed).alias("new_facilities"),
@@ -159,15 +161,19 @@ def hotel_request_replay(spark: SparkSession, input_dir: str, collection_dir: st
 
     Requests applied by an earlier run are skipped, and unusable ones are set aside.
     """
-    store, hotels = open_collection(spark, input_dir, collection_dir)
-    requests = number_rows(unapplied(store, read_table(spark, input_dir, "hotel_requests")), REQUEST_ORDER, "position")
-    remaining = apply_cancellations(hotels, cancellations(hotels, requests))
-    noted = apply_notes(remaining, lasting_notes(hotels, requests))
-    final = apply_facility_changes(noted, facility_changes(hotels, requests))
-    with store.transaction() as transaction:
+    collection = Collection(spark, input_dir, collection_dir)
+    requests = unapplied(collection.store, read_table(spark, input_dir, "hotel_requests"))
+    reservations = collection.read(*RESERVATION)
+    notes, changes = in_parallel(
+        spark,
+        lambda: lasting_notes(reservations, number_rows(requests, REQUEST_ORDER, "position")),
+        lambda: facility_changes(collection.read("hotel_name", "facilities"), requests),
+    )
+    remaining = apply_cancellations(collection.read(), cancellations(reservations, requests))
+    with collection.store.transaction() as transaction:
         in_parallel(
             spark,
-            lambda: transaction.replace("hotels", final),
-            lambda: record_requests(transaction, requests.drop("position"), _request_problem()),
+            lambda: transaction.replace("hotels", apply_facility_changes(apply_notes(remaining, notes), changes)),
+            lambda: record_requests(transaction, requests, _request_problem()),
         )
-    return store.read("hotels").select(*document_view())
+    return collection.read().select(*document_view())

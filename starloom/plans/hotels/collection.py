@@ -16,13 +16,33 @@ BOOKINGS = ("rooms", "bookings")
 GUESTS = (*BOOKINGS, "guests")
 ROOM_PLACE = ("doc_oid", "room_pos")
 BOOKING_PLACE = (*ROOM_PLACE, "booking_pos")
+RESERVATION = ("guest_name", "made_reservation")
+STAY_DATES = ("start_date", "end_date")
 NOTE_SEPARATOR = "; "
 
 
-def open_collection(spark: SparkSession, input_dir: str, collection_dir: str | None) -> tuple[TableStore, DataFrame]:
-    """The store and its documents, which are those of the input until a job has stored some."""
-    store = TableStore(spark, collection_dir)
-    return store, store.read_or("hotels", read_table(spark, input_dir, "hotels"))
+def read_hotels(spark: SparkSession, input_dir: str, *fields: str) -> DataFrame:
+    """The input documents, whole or cut down to their id and the given fields."""
+    return read_table(spark, input_dir, "hotels", fields and ("doc_oid", *fields))
+
+
+class Collection:
+    """The stored documents, which are those of the input until a job has stored some."""
+
+    def __init__(self, spark: SparkSession, input_dir: str, collection_dir: str | None):
+        self.store = TableStore(spark, collection_dir)
+        self._input_dir = input_dir
+
+    def read(self, *fields: str) -> DataFrame:
+        """The current documents, whole or cut down to their id and the given fields."""
+        if self.store.has("hotels"):
+            return self.store.read("hotels", fields and ("doc_oid", *fields))
+        return read_hotels(self.store.spark, self._input_dir, *fields)
+
+    def replace(self, hotels: DataFrame, **other_tables: DataFrame) -> None:
+        """Replace all documents, and any other tables given, at once."""
+        with self.store.transaction() as transaction:
+            transaction.replace_all(hotels=hotels, **other_tables)
 
 
 def made_reservation(guest: Column) -> Column:

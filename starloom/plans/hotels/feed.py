@@ -9,11 +9,11 @@ from starloom.functions.logic import first_label
 from starloom.operators.constraints import require_none
 from starloom.operators.joins import mark_matches
 from starloom.operators.layout import spread
-from starloom.plans.hotels.collection import booking_rows, document_view, open_collection
+from starloom.plans.hotels.collection import STAY_DATES, Collection, booking_rows, document_view, read_hotels
 from starloom.sources.documents import discover_fields, parse_documents, read_documents, write_documents
 from starloom.sources.scratch import materialize, scratch_dir
-from starloom.sources.store import TableStore, publish
-from starloom.sources.tables import HOTEL_FIELDS, read_table, read_tables
+from starloom.sources.store import TableStore
+from starloom.sources.tables import HOTEL_FIELDS, read_table
 
 # In JSON a document's id is written "_id": {"$oid": ...}.
 EXPORT_SCHEMA = f"_id struct<`$oid`: string>, {HOTEL_FIELDS}"
@@ -73,21 +73,22 @@ def hotel_json_import(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 def hotel_collection_upsert(spark: SparkSession, input_dir: str, collection_dir: str | None = None) -> DataFrame:
     """Merge the newest export of each document into the stored collection, replacing or inserting it whole."""
-    store, hotels = open_collection(spark, input_dir, collection_dir)
+    collection = Collection(spark, input_dir, collection_dir)
     exports = check_exports(read_table(spark, input_dir, "hotel_feed"))
-    winners = newest_exports(exports)
+    hotels, winners = collection.read(), newest_exports(exports)
     merged = hotels.join(winners, "doc_oid", "left_anti").unionByName(winners.select(hotels.columns))
-    stored = publish(spark, store.root, hotels=merged, quarantine=unusable(exports)).read("hotels")
+    collection.replace(merged, quarantine=unusable(exports))
     origins = mark_matches(winners.select("doc_oid", "feed_id"), hotels.select("doc_oid"), "known")
     outcome = first_label({"replaced": F.col("known"), "inserted": ~F.col("known")}).otherwise("kept")
-    return stored.join(origins, "doc_oid", "left").select(*document_view(), outcome.alias("outcome"), "feed_id")
+    stored = collection.read().join(origins, "doc_oid", "left")
+    return stored.select(*document_view(), outcome.alias("outcome"), "feed_id")
 
 
 def hotel_version_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     """Derive added and removed bookings by comparing each stored hotel with its newest export."""
-    hotels, feed = read_tables(spark, input_dir, "hotels", "hotel_feed")
-    exported = newest_exports(check_exports(feed))
-    booking = ["doc_oid", "room_id", "start_date", "end_date"]
+    booking = ["doc_oid", "room_id", *STAY_DATES]
+    hotels = read_hotels(spark, input_dir, *booking)
+    exported = newest_exports(check_exports(read_table(spark, input_dir, "hotel_feed")))
 
     def bookings(version: DataFrame, other: DataFrame, stored: bool) -> DataFrame:
         return booking_rows(version.join(other, "doc_oid", "left_semi")).select(*booking, F.lit(stored).alias("stored"))
@@ -119,7 +120,7 @@ def hotel_json_export(spark: SparkSession, input_dir: str, output_dir: str | Non
 
     ``output_dir`` must not exist yet.
     """
-    hotels = read_table(spark, input_dir, "hotels")
+    hotels = read_hotels(spark, input_dir)
     output_dir = output_dir or scratch_dir(spark, "hotel-export")
     content = F.struct(*CONTENT)
     read_back = export_collection(spread(hotels, "doc_oid"), output_dir).select("doc_oid", content.alias("read"))

@@ -10,10 +10,10 @@ from starloom.functions.temporal import readable_date
 from starloom.operators.connectivity import connected_components
 from starloom.operators.joins import skew_join
 from starloom.operators.ordering import number_rows, top_per_group
-from starloom.plans.hotels.collection import BOOKING_PLACE, guest_rows
+from starloom.operators.rows import select_as
+from starloom.plans.hotels.collection import BOOKING_PLACE, guest_rows, read_hotels
 from starloom.sources.scratch import materialize
 from starloom.sources.store import publish
-from starloom.sources.tables import read_table
 
 GUEST = ["guest_name", "birthday"]
 
@@ -30,7 +30,7 @@ def hotel_guest_documents(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, latest: int = 5
 ) -> DataFrame:
     """Regroup the collection into one document per guest, with totals and their latest stays."""
-    stays = materialize(guest_stays(read_table(spark, input_dir, "hotels")))
+    stays = materialize(guest_stays(read_hotels(spark, input_dir, "start_date", "guests")))
     totals = stays.groupBy(GUEST).agg(
         F.count("*").alias("stay_count"),
         F.count_distinct("doc_oid").alias("hotel_count"),
@@ -48,11 +48,11 @@ def guest_travel_circles(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A booking links its guests to one of them rather than to each other, which connects the same people.
     """
-    entries = guest_rows(read_table(spark, input_dir, "hotels")).filter(all_present(GUEST))
+    entries = guest_rows(read_hotels(spark, input_dir, *GUEST)).filter(all_present(GUEST))
     entries = materialize(entries.select(*GUEST, *BOOKING_PLACE))
     guests = number_rows(entries.select(GUEST).distinct(), GUEST, "id")
     parties = skew_join(entries, guests, GUEST).groupBy(*BOOKING_PLACE).agg(F.collect_set("id").alias("party"))
     links = parties.select(F.array_min("party").alias("src"), "party").select("src", F.explode("party").alias("dst"))
-    firsts = guests.select(*GUEST, "id").toDF("circle_name", "circle_birthday", "group_id")
+    firsts = select_as(guests, circle_name="guest_name", circle_birthday="birthday", group_id="id")
     circles = skew_join(connected_components(guests, links), firsts, "group_id")
     return circles.select(*GUEST, "circle_name", "circle_birthday", F.col("group_size").alias("circle_size"))

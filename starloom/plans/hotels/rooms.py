@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.nested import list_size
 from starloom.operators.intervals import overlapping_pairs
 from starloom.operators.layout import spread
-from starloom.plans.hotels.collection import ROOM_PLACE, room_rows, stays
-from starloom.sources.tables import read_table
+from starloom.plans.hotels.collection import ROOM_PLACE, STAY_DATES, read_hotels, room_rows, stays
 
 
 def hotel_free_rooms(
@@ -24,17 +23,22 @@ def hotel_free_rooms(
     facilities: Sequence[str] = ("TV", "Wireless"),
 ) -> DataFrame:
     """Search all hotels for rooms that are free for a stay and have the wanted capacity and facilities."""
-    rooms = room_rows(read_table(spark, input_dir, "hotels")).filter(F.col("room_capacity") >= persons)
+    shown = ["hotel_name", "room_id", "room_size", "room_capacity"]
+    hotels = read_hotels(spark, input_dir, *shown, "facilities", *STAY_DATES)
+    rooms = room_rows(hotels).filter(F.col("room_capacity") >= persons)
     for facility in facilities:
         rooms = rooms.filter(F.array_contains("facilities", facility))
     taken = F.exists(stays("bookings"), lambda stay: (stay["arrival"] < departure) & (stay["departure"] > arrival))
-    return rooms.filter(~taken).select(*ROOM_PLACE, "hotel_name", "room_id", "room_size", "room_capacity")
+    return rooms.filter(~taken).select(*ROOM_PLACE, *shown)
 
 
 def hotel_double_bookings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the pairs of bookings that claim the same room for the same night."""
-    rooms = room_rows(read_table(spark, input_dir, "hotels")).filter(list_size("bookings") > 1)
-    booked = rooms.select(*ROOM_PLACE, F.inline(stays("bookings")))
+    rooms = room_rows(read_hotels(spark, input_dir, *STAY_DATES)).filter(list_size("bookings") > 1)
+    rooms = rooms.select(*ROOM_PLACE, F.sort_array(stays("bookings")).alias("stays"))
+    # A room has a clash only if two stays that follow each other do, so most rooms need not be shuffled.
+    starts_early = F.filter("stays", lambda stay, at: stay["arrival"] < F.get("stays", at - 1)["departure"])
+    booked = rooms.select(*ROOM_PLACE, F.inline(F.when(F.array_size(starts_early) > 0, F.col("stays"))))
     clashes = overlapping_pairs(booked, ROOM_PLACE, "arrival", "departure", "pos")
     return clashes.select(
         *ROOM_PLACE,
@@ -69,7 +73,7 @@ def hotel_monthly_occupancy(spark: SparkSession, input_dir: str, year: int = 202
             "room_stays", none, lambda total, room: total + F.bit_count(F.aggregate(room, none, add_stay))
         )
 
-    hotels = read_table(spark, input_dir, "hotels").filter(list_size("rooms") > 0)
+    hotels = read_hotels(spark, input_dir, *STAY_DATES).filter(list_size("rooms") > 0)
     hotels = spread(hotels, "doc_oid").select("doc_oid", F.transform("rooms.bookings", stays).alias("room_stays"))
     months = F.transform(F.sequence(F.lit(1), F.lit(12)), month_figures)
     monthly = F.transform(months, lambda month: month.withField("booked_nights", booked_nights(month)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,10 @@ from starloom.plans.hotels.collection import (
     booking_rows,
     guest_rows,
     made_reservation,
+    read_hotels,
     room_rows,
 )
 from starloom.sources.store import publish
-from starloom.sources.tables import read_table
 
 BOOKING_VALUES = ("start_date", "end_date", "notes")
 GUEST_VALUES = ("guest_name", "birthday", "made_reservation")
@@ -31,17 +33,18 @@ def hotel_flatten(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     Returns one wide row per guest entry, and one per booking, room or hotel that has nothing below it.
     """
-    hotels = read_table(spark, input_dir, "hotels")
+    hotels = partial(read_hotels, spark, input_dir)
+    facility = F.posexplode("facilities").alias("facility_pos", "facility")
     publish(
         spark,
         output_dir,
-        hotel=hotels.drop("rooms"),
-        room=room_rows(hotels).select(*ROOM_PLACE, "room_id", "room_size", "room_capacity"),
-        facility=room_rows(hotels).select(*ROOM_PLACE, F.posexplode("facilities").alias("facility_pos", "facility")),
-        booking=booking_rows(hotels).select(*BOOKING_PLACE, *BOOKING_VALUES),
-        guest=guest_rows(hotels).select(*BOOKING_PLACE, "guest_pos", *GUEST_VALUES),
+        hotel=hotels("hotel_id", "hotel_name"),
+        room=room_rows(hotels("room_id", "room_size", "room_capacity")),
+        facility=room_rows(hotels("facilities")).select(*ROOM_PLACE, facility),
+        booking=booking_rows(hotels(*BOOKING_VALUES)),
+        guest=guest_rows(hotels(*GUEST_VALUES)),
     )
-    flat = hotels
+    flat = hotels("hotel_name", "room_id", "room_capacity", "bookings")
     for items, position in (("rooms", "room_pos"), ("bookings", "booking_pos"), ("guests", "guest_pos")):
         flat = unnest(flat, items, position, outer=True)
     return flat.select(
@@ -71,7 +74,7 @@ def _is_bad_guest(guest: Column) -> Column:
 
 def hotel_document_check(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate the bookings inside the documents and report each broken rule with its place."""
-    bookings = _bookings_with_repeats(room_rows(spread(read_table(spark, input_dir, "hotels"), "doc_oid")))
+    bookings = _bookings_with_repeats(room_rows(spread(read_hotels(spark, input_dir), "doc_oid")))
     bookings = bookings.withColumns({name: readable_date(F.col(name)) for name in ("start_date", "end_date")})
     party = list_size("guests")
     broken = all_labels(

@@ -13,7 +13,7 @@ from starloom.operators.constraints import foreign_key, require_none
 from starloom.operators.graph import Graph, create_edges, create_nodes, match_ends
 from starloom.operators.joins import join_each, mark_matches, skew_join
 from starloom.operators.ordering import number_rows
-from starloom.operators.rows import delete_where, union_all
+from starloom.operators.rows import delete_where, select_as, union_all
 from starloom.plans.request_log import REQUEST_ORDER, record_requests, unapplied
 from starloom.plans.social.network import (
     COMMENTED,
@@ -88,7 +88,7 @@ def _with_last_edit(graph: Graph, requests: DataFrame, order: list[str]) -> Data
     """The comments that an edit request names, with the last such request as the struct ``edit``."""
     last = F.max(F.struct(*order, "comment_text")).alias("edit")
     edits = requests.filter(_is_kind("edit_comment")).groupBy(COMMENT_NAMES).agg(last)
-    photos = graph.nodes.filter(is_photo()).select("node_id", "filename").toDF("dst", "target_name")
+    photos = select_as(graph.nodes.filter(is_photo()), dst="node_id", target_name="filename")
     comments = join_each(graph.edges_of(COMMENTED), [(_sources(graph), "src"), (photos, "dst")])
     return skew_join(comments, edits, COMMENT_NAMES)
 
@@ -144,8 +144,9 @@ def social_request_replay(spark: SparkSession, input_dir: str, graph_dir: str |
             partial(transaction.replace_all, nodes=graph.nodes.unionByName(changes.nodes), edges=edges),
             partial(record_requests, transaction, requests, request_problem()),
         )
-    names = store.read("nodes").select("node_id", node_name())
-    named = join_each(store.read("edges"), [(names.toDF(end, f"{end}_name"), end) for end in ("src", "dst")], "left")
+    nodes = store.read("nodes")
+    names = [(select_as(nodes, **{end: "node_id", f"{end}_name": node_name()}), end) for end in ("src", "dst")]
+    named = join_each(store.read("edges"), names, "left")
     stored_edge_id = F.when(F.col("request_id").isNull(), F.col("edge_id")).alias("stored_edge_id")
     return named.select(stored_edge_id, "request_id", "edge_type", "src_name", "dst_name", "comment_text")
 
@@ -165,7 +166,7 @@ def add_requested_edges(graph: Graph, requests: DataFrame) -> Graph:
 def _fruitless_edge_requests(named_nodes: DataFrame, requests: DataFrame) -> DataFrame:
     asked = requests.filter(_is_kind("add_edge")).withColumn("target_label", target_label())
     asked = mark_matches(asked, named_nodes.filter(is_user()).select("user_name").distinct(), "has_source")
-    targets = named_nodes.select("node_label", "name").distinct().toDF("target_label", "target_name")
+    targets = select_as(named_nodes, target_label="node_label", target_name="name").distinct()
     asked = mark_matches(asked, targets, "has_target")
     missing = first_label({"unknown_source": ~F.col("has_source"), "unknown_target": ~F.col("has_target")})
     reason = F.coalesce(request_problem(), missing).alias("reason")

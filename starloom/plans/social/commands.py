@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.affinity import co_followers, count_audience
+from starloom.operators.affinity import co_followers
 from starloom.operators.graph import Step, count_paths, delete_edges, mark_edges, relation, set_edge_property, traverse
+from starloom.operators.hubs import count_audience
 from starloom.operators.joins import skew_join
-from starloom.operators.rows import union_all
+from starloom.operators.rows import select_as, union_all
 from starloom.plans.social.network import (
     COMMENTED,
     EXAMPLE_USER,
@@ -44,7 +45,8 @@ def likes_on_own_photos() -> list[Step]:
 def social_followed_photos(spark: SparkSession, input_dir: str) -> DataFrame:
     """List, for every user, the photos posted by the users they follow, once per path."""
     graph = read_graph(spark, input_dir)
-    paths = traverse(graph, is_user(), followed_photos()).toDF("user_id", "poster_id", "photo_id")
+    paths = traverse(graph, is_user(), followed_photos())
+    paths = select_as(paths, user_id="node_0", poster_id="node_1", photo_id="node_2")
     filenames = graph.nodes.filter(is_photo()).select(F.col("node_id").alias("photo_id"), "filename")
     return skew_join(paths, filenames, "photo_id").select(*paths.columns, "filename")
 
@@ -63,7 +65,7 @@ def social_likes_received(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy(F.col("src").alias("user_id"))
         .agg(F.count("*").alias("photos"), F.sum(F.col("edges") * F.col("likes")).alias("likes"))
     )
-    likers = count_audience(posted, liked).toDF("user_id", "likers")
+    likers = select_as(count_audience(posted, liked), user_id="owner", likers="audience")
     users = graph.nodes.filter(is_user()).select(F.col("node_id").alias("user_id"), "user_name")
     counted = users.join(totals, "user_id", "left").join(likers, "user_id", "left")
     return counted.fillna(0, ["photos", "likes", "likers"])

@@ -39,7 +39,7 @@ def edges_after_unfollowing(spark: SparkSession, input_dir: str, user: str = UNF
 def likes_per_user(spark: SparkSession, input_dir: str) -> DataFrame:
     """The number of likes on each user's photos."""
     counted = count_paths(read_graph(spark, input_dir), is_user(), likes_on_own_photos(), ["node_id"])
-    return counted.toDF("user_id", "likes")
+    return counted.withColumnsRenamed({"node_id": "user_id", "paths": "likes"})
 
 
 def co_followers_of_user(spark: SparkSession, input_dir: str, user: str = EXAMPLE_USER) -> DataFrame:

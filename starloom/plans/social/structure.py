@@ -10,7 +10,8 @@ from starloom.operators import connectivity
 from starloom.operators.constraints import unique
 from starloom.operators.graph import Graph, relation
 from starloom.operators.joins import skew_join
-from starloom.operators.rows import union_all
+from starloom.operators.routes import shortest_hops
+from starloom.operators.rows import select_as, union_all
 from starloom.plans.findings import publish_findings
 from starloom.plans.social.network import (
     EXAMPLE_USER,
@@ -35,7 +36,7 @@ def _node_findings(graph: Graph) -> DataFrame:
         "shared_name": unique("node_label", "name")(named.dropna(subset="name")),
         "poster_count": named.filter(is_photo()).join(posters.filter(F.col("count") == 1), "node_id", "left_anti"),
     }
-    return union_all(nodes.select(F.lit(rule).alias("rule_name"), "node_id") for rule, nodes in broken.items())
+    return union_all(select_as(nodes, rule_name=F.lit(rule), element_id="node_id") for rule, nodes in broken.items())
 
 
 def _edge_findings(graph: Graph) -> DataFrame:
@@ -43,8 +44,8 @@ def _edge_findings(graph: Graph) -> DataFrame:
     repeated = graph.edges.groupBy(link).agg(F.min("edge_id").alias("first"), F.count("*").alias("copies"))
     edges = skew_join(graph.edges, repeated.filter(F.col("copies") > 1), link, "left")
     for end in ("src", "dst"):
-        labels = graph.nodes.select("node_id", F.coalesce("node_label", F.lit(""))).toDF(end, f"{end}_label")
-        edges = skew_join(edges, labels, end, "left")
+        labels = select_as(graph.nodes, **{end: "node_id", f"{end}_label": F.coalesce("node_label", F.lit(""))})
+        edges = skew_join(edges, labels, end, "left", like=graph.edges)
     dangling = F.col("src_label").isNull() | F.col("dst_label").isNull()
     broken = {
         "dangling": dangling,
@@ -52,13 +53,13 @@ def _edge_findings(graph: Graph) -> DataFrame:
         "self_loop": F.col("src") == F.col("dst"),
         "parallel": F.col("edge_id") > F.col("first"),
     }
-    return edges.select(F.explode(all_labels(broken)).alias("rule_name"), "edge_id")
+    return select_as(edges, rule_name=F.explode(all_labels(broken)), element_id="edge_id")
 
 
 def social_graph_check(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report ambiguous names, photos without one poster, parallel edges and edges between the wrong nodes."""
     graph = read_graph(spark, input_dir)
-    findings = _node_findings(graph).union(_edge_findings(graph)).toDF("rule_name", "element_id")
+    findings = _node_findings(graph).unionByName(_edge_findings(graph))
     return publish_findings(findings, ["rule_name"], output_dir)
 
 
@@ -66,9 +67,8 @@ def social_user_network_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure every user's followers, followees, mutual follows and how tightly knit their neighbours are."""
     graph = read_graph(spark, input_dir)
     follows = follows_of(graph)
-    ends = follows.select("src", "dst", F.lit(True)).union(follows.select("dst", "src", F.lit(False)))
     degrees = (
-        ends.toDF("user_id", "neighbour", "outgoing")
+        follows.selectExpr("stack(2, src, dst, true, dst, src, false) AS (user_id, neighbour, outgoing)")
         .groupBy("user_id", "neighbour")
         .agg(F.bool_or(~F.col("outgoing")).alias("follower"), F.bool_or("outgoing").alias("followee"))
         .groupBy("user_id")
@@ -92,25 +92,25 @@ def social_influence_rank(
     """Score every user's influence in the follow graph with PageRank."""
     graph = read_graph(spark, input_dir)
     ranked = connectivity.page_rank(graph.node_ids(is_user(), "id"), follows_of(graph), damping, iterations)
-    return ranked.toDF("user_id", "score")
+    return ranked.withColumnRenamed("id", "user_id")
 
 
 def social_components(spark: SparkSession, input_dir: str) -> DataFrame:
     """Split users into the groups that are connected through follows, in either direction."""
     graph = read_graph(spark, input_dir)
     components = connectivity.connected_components(graph.node_ids(is_user(), "id"), follows_of(graph))
-    return components.toDF("user_id", "component_id", "component_size")
+    return select_as(components, user_id="id", component_id="group_id", component_size="group_size")
 
 
 def social_follow_distance(spark: SparkSession, input_dir: str, user: str = EXAMPLE_USER) -> DataFrame:
     """Find how many follows away every reachable user is from a named user, with a shortest route."""
     graph = read_graph(spark, input_dir)
-    reached = connectivity.shortest_hops(follows_of(graph), graph.node_ids(is_user(user), "id"))
-    return reached.select("id", "hops", "via").toDF("user_id", "hops", "via_user_id")
+    reached = shortest_hops(follows_of(graph), graph.node_ids(is_user(user), "id"))
+    return select_as(reached, user_id="id", hops="hops", via_user_id="via")
 
 
 def social_communities(spark: SparkSession, input_dir: str, iterations: int = 8) -> DataFrame:
     """Discover circles of users who mostly follow each other."""
     graph = read_graph(spark, input_dir)
     circles = connectivity.communities(graph.node_ids(is_user(), "id"), follows_of(graph), iterations)
-    return circles.toDF("user_id", "community_id", "community_size")
+    return select_as(circles, user_id="id", community_id="group_id", community_size="group_size")

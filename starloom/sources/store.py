@@ -11,7 +11,7 @@ from __future__ import annotations
 import copy
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from itertools import chain
 from typing import Any
@@ -27,6 +27,7 @@ from starloom.operators.rows import add_columns
 from starloom.session import in_parallel
 from starloom.sources import files
 from starloom.sources.scratch import scratch_dir, write_measured
+from starloom.sources.tables import prune_schema
 
 log = logging.getLogger(__name__)
 
@@ -55,14 +56,15 @@ class Snapshot:
         """A small value kept with the tables, such as the last id issued."""
         return self._manifest["properties"].get(name, default)
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows under its declared schema, with pending upserts applied."""
+    def read(self, table: str, fields: Collection[str] = ()) -> DataFrame:
+        """The table's rows with pending upserts applied; all of it or some nested ``fields``, among them its key."""
         entry = self._manifest["tables"][table]
-        rows = self._scan(table, entry["folders"], StructType.fromJson(entry["schema"]))
+        schema = StructType.fromJson(entry["schema"])
+        rows = self._scan(table, entry["folders"], prune_schema(schema, fields) if fields else schema)
         if not entry["upserts"]:
             return rows
         key = entry["key"]
-        change_schema = StructType.fromJson(entry["schema"]).add(DELETED, "boolean").add("_order", "integer")
+        change_schema = StructType(list(rows.schema)).add(DELETED, "boolean").add("_order", "integer")
         changes = self._scan(table, entry["upserts"], change_schema)
         untouched = rows.join(changes.select(key), key, "left_anti").select(rows.columns)
         if len(entry["upserts"]) > 1:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 GUEST = "struct<guest_name: string, birthday: string, made_reservation: string>"
 BOOKING = f"struct<start_date: string, end_date: string, notes: string, guests: array<{GUEST}>>"
@@ -56,9 +59,24 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """Scan ``<input_dir>/<table>.parquet``, which may be a file or a folder."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{input_dir}/{table}.parquet")
+def prune_schema(kind: DataType, fields: Collection[str]) -> DataType | None:
+    """Cut a type down to the fields with these names, at any depth, and whatever leads to them.
+
+    Spark does not prune below a list of lists or inside a lambda, so readers of such columns must.
+    """
+    if isinstance(kind, ArrayType):
+        element = prune_schema(kind.elementType, fields)
+        return element and ArrayType(element)
+    if not isinstance(kind, StructType):
+        return None
+    types = {f.name: f.dataType if f.name in fields else prune_schema(f.dataType, fields) for f in kind}
+    return StructType([StructField(name, kept) for name, kept in types.items() if kept]) or None
+
+
+def read_table(spark: SparkSession, input_dir: str, table: str, fields: Collection[str] = ()) -> DataFrame:
+    """Scan ``<input_dir>/<table>.parquet``, a file or a folder; all of it or only some nested ``fields``."""
+    schema = prune_schema(StructType.fromDDL(SCHEMAS[table]), fields) if fields else SCHEMAS[table]
+    return spark.read.schema(schema).parquet(f"{input_dir}/{table}.parquet")
 
 
 def read_tables(spark: SparkSession, input_dir: str, *tables: str) -> list[DataFrame]:

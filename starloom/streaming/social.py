@@ -82,8 +82,8 @@ def keep_likers_counted(source: DataFrame, store_dir: str, checkpoint_dir: str)
     day = F.col("requested_at").cast("date")
     counts = (
         source.filter(is_like & all_present(["requested_at", "user_name", "target_name"]))
-        .select(F.explode(F.sequence(F.date_sub(day, WINDOW_DAYS - 1), day)), "target_name", "user_name")
-        .toDF(*WINDOW_PHOTO, "user_name")
+        .withColumn("window_start", F.explode(F.sequence(F.date_sub(day, WINDOW_DAYS - 1), day)))
+        .select("window_start", F.col("target_name").alias("filename"), "user_name")
         .dropDuplicates()
         .groupBy(*WINDOW_PHOTO)
         .agg(F.count("*").alias("likers"))

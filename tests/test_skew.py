@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators import affinity, movelog
+from starloom.operators import hubs, movelog
 from starloom.operators.joins import repeated_join, skew_join
 from starloom.operators.ordering import list_heads, next_match, number_rows, rank_in_groups, shift_keys, top_per_group
 from starloom.operators.replacements import net_replacements
@@ -117,9 +117,9 @@ def test_rankings_stay_exact_through_hubs(spark, tables_named, name, hub_followe
     tables = tables_named(name)
     follows = follows_of(read_graph(spark, tables))
     assert_same_rows(
-        affinity.top_co_followers(follows, 10, hub_followers), run_sql(tables, social_sql.CO_FOLLOWERS).to_pylist()
+        hubs.top_co_followers(follows, 10, hub_followers), run_sql(tables, social_sql.CO_FOLLOWERS).to_pylist()
     )
-    recommended = affinity.top_recommendations(follows, 10, hub_followers, broad_followees)
+    recommended = hubs.top_recommendations(follows, 10, hub_followers, broad_followees)
     assert_same_rows(recommended, run_sql(tables, social_sql.RECOMMENDED_FOLLOWS).to_pylist())
 
 
@@ -132,4 +132,4 @@ def test_audience_stays_exact_for_items_with_many_owners(spark):
         owner for owner, _ in {(owner, visitor) for owner, item in owned for visitor, seen in visits if seen == item}
     )
     frames = [spark.createDataFrame(list(links), "src bigint, dst bigint") for links in (owned, visits)]
-    assert tuples_of(affinity.count_audience(*frames, max_owners=4)) == sorted(audiences.items())
+    assert tuples_of(hubs.count_audience(*frames, max_owners=4)) == sorted(audiences.items())

@@ -4,7 +4,8 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
 
-from starloom.operators.connectivity import connected_components, shortest_hops
+from starloom.operators.connectivity import connected_components
+from starloom.operators.routes import shortest_hops
 from starloom.plans.social import structure, suggestions
 from starloom.plans.social.network import EXAMPLE_USER
 from starloom.sources.scratch import materialize
