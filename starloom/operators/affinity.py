@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.graph import Graph, relation
-from starloom.operators.joins import mark_matches, skew_join
+from starloom.operators.graph import Graph, links_at
+from starloom.operators.joins import fanout_join, mark_matches, skew_join
 from starloom.operators.layout import reuse, spread
 from starloom.operators.ordering import rank_in_groups
 from starloom.operators.rows import select_as
+from starloom.sources.scratch import materialize
 
 PAIR = ["user_id", "candidate_id"]
 # 2**12 registers give a standard error of 1.6%.
@@ -18,7 +19,7 @@ SKETCH_PRECISION = 12
 
 def meetings(mine: DataFrame, theirs: DataFrame) -> DataFrame:
     """(user_id, peer) once per account that the user follows in ``mine`` and the peer in ``theirs``."""
-    return skew_join(select_as(mine, "dst", user_id="src"), select_as(theirs, "dst", peer="src"), "dst").drop("dst")
+    return fanout_join(select_as(mine, "dst", user_id="src"), select_as(theirs, "dst", peer="src"), "dst").drop("dst")
 
 
 def not_yet_followed(candidates: DataFrame, follows: DataFrame) -> DataFrame:
@@ -30,25 +31,31 @@ def not_yet_followed(candidates: DataFrame, follows: DataFrame) -> DataFrame:
 def co_followers(graph: Graph, start: Column, edge_type: str, among: Column) -> DataFrame:
     """For each start node, its *peers*, who share a target with it, unless they are its targets already.
 
-    Only edges between nodes that meet ``among`` count.
+    Only edges between nodes that meet ``among`` count. The search works outward from the start nodes.
     """
-    links = reuse(relation(graph, edge_type, among, among))
-    own = skew_join(links, graph.node_ids(start, "src"), "src", "left_semi")
-    return not_yet_followed(meetings(own, links).distinct().withColumnRenamed("peer", "candidate_id"), own)
+    own = materialize(links_at(graph, edge_type, graph.node_ids(start & among, "src"), among))
+    peers = _peers(graph, own, edge_type, among)
+    return not_yet_followed(peers.withColumnRenamed("peer", "candidate_id"), own)
 
 
 def recommend_follows(graph: Graph, start: Column, edge_type: str, among: Column) -> DataFrame:
     """For each start node, all targets of its peers that are new to it, with the number of those ``supporters``."""
-    links = reuse(relation(graph, edge_type, among, among).filter(F.col("src") != F.col("dst")))
-    own = skew_join(links, graph.node_ids(start, "src"), "src", "left_semi")
-    supported = skew_join(meetings(own, links).distinct(), select_as(links, peer="src", candidate_id="dst"), "peer")
+    graph = graph._replace(edges=graph.edges.filter(F.col("src") != F.col("dst")))
+    own = materialize(links_at(graph, edge_type, graph.node_ids(start & among, "src"), among))
+    peers = materialize(_peers(graph, own, edge_type, among))
+    onward = links_at(graph, edge_type, select_as(peers, src="peer").distinct(), among)
+    supported = fanout_join(peers, select_as(onward, peer="src", candidate_id="dst"), "peer")
     return not_yet_followed(supported.groupBy(PAIR).agg(F.count("*").alias("supporters")), own)
 
 
+def _peers(graph: Graph, own: DataFrame, edge_type: str, among: Column) -> DataFrame:
+    return meetings(own, links_at(graph, edge_type, own.select("dst").distinct(), among)).distinct()
+
+
 def friends_of_friends(follows: DataFrame) -> DataFrame:
     """The accounts two follows away that a user doesn't follow, with ``connections`` and ``follows_back``."""
     first_hops = spread(select_as(follows, user_id="src", via="dst"), "user_id")
-    paths = skew_join(first_hops, select_as(follows, via="src", candidate_id="dst"), "via")
+    paths = fanout_join(first_hops, select_as(follows, via="src", candidate_id="dst"), "via")
     candidates = not_yet_followed(paths.groupBy(PAIR).agg(F.count("*").alias("connections")), follows)
     followed_by = select_as(follows, candidate_id="src", user_id="dst")
     return mark_matches(candidates, followed_by, "follows_back", like=followed_by)
@@ -57,7 +64,7 @@ def friends_of_friends(follows: DataFrame) -> DataFrame:
 def similar_pairs(follows: DataFrame, threshold: float, min_followees: int) -> DataFrame:
     """All pairs of users whose followees have a Jaccard ``similarity`` of at least ``threshold``."""
     proposed = reuse(_possibly_similar(follows, threshold, min_followees))
-    of_the_smaller = skew_join(proposed, select_as(follows, "dst", small="src"), "small")
+    of_the_smaller = fanout_join(proposed, select_as(follows, "dst", small="src"), "small")
     shared = of_the_smaller.join(select_as(follows, "dst", large="src"), ["large", "dst"], "left_semi")
     pairs = select_as(
         shared.groupBy(proposed.columns).count(),
@@ -89,7 +96,7 @@ def _possibly_similar(follows: DataFrame, threshold: float, min_followees: int)
 
     both_sizes = F.col("small_size") + F.col("large_size")
     sharing = (
-        skew_join(front("small", 2 * threshold / (1 + threshold)), front("large", threshold), "dst")
+        fanout_join(front("small", 2 * threshold / (1 + threshold)), front("large", threshold), "dst")
         .filter(F.array("small_size", "small") < F.array("large_size", "large"))
         .filter(F.least("small_remaining", "large_remaining") >= at_least(both_sizes * threshold / (1 + threshold)))
     )

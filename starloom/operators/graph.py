@@ -7,13 +7,14 @@ one node or all of them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import mark_matches, skew_join
+from starloom.operators.joins import fanout_join, mark_matches, skew_join
+from starloom.operators.layout import reuse
 from starloom.operators.ordering import Order, append_with_keys, highest
 from starloom.operators.rows import delete_where, select_as, update_where
 
@@ -63,7 +64,7 @@ def match_ends(
     for end, key in (("src", src_key), ("dst", dst_key)):
         wanted = {f"_{end}_{name}": value for name, value in key.items()}
         candidates = select_as(nodes, **dict(zip(wanted, key)), **{end: "node_id"})
-        rows = skew_join(rows.withColumns(wanted), candidates, list(wanted))
+        rows = fanout_join(rows.withColumns(wanted), candidates, list(wanted))
     return rows.select(*columns, "src", "dst")
 
 
@@ -83,10 +84,10 @@ def create_edges(
 
 def mark_edges(graph: Graph, edge_type: str, src: Column, dst: Column | None = None) -> DataFrame:
     """All edges, with ``matched`` true for those of the type whose ends meet the conditions."""
-    marked = mark_matches(graph.edges, graph.node_ids(src, "src"), "_src_fits")
+    marked = mark_matches(graph.edges, reuse(graph.node_ids(src, "src")), "_src_fits")
     matched = (F.col("edge_type") == edge_type) & F.col("_src_fits")
     if dst is not None:
-        marked = mark_matches(marked, graph.node_ids(dst, "dst"), "_dst_fits")
+        marked = mark_matches(marked, reuse(graph.node_ids(dst, "dst")), "_dst_fits", like=graph.edges)
         matched &= F.col("_dst_fits")
     return marked.select(*graph.edges.columns, matched.alias("matched"))
 
@@ -111,10 +112,31 @@ def relation(graph: Graph, edge_type: str, src: Column | None, dst: Column | Non
     return pairs
 
 
-def _hops(graph: Graph, step: Step, here: str, there: str, edge: str) -> DataFrame:
-    near, far = ("dst", "src") if step.reverse else ("src", "dst")
-    hops = select_as(graph.edges_of(step.edge_type), **{here: near, there: far, edge: "edge_id"})
-    return skew_join(hops, graph.node_ids(step.to, there), there, "left_semi")
+def edges_at(graph: Graph, edge_type: str, ends: DataFrame, other_end: Column | None) -> DataFrame:
+    """The edges at some nodes whose other end meets a condition; ``ends`` holds distinct ids as src or as dst.
+
+    Once written, a table's true size is known, so for a few nodes both joins become broadcasts.
+    """
+    (near,) = ends.columns
+    far = "dst" if near == "src" else "src"
+    edges = graph.edges_of(edge_type).select("edge_id", "src", "dst")
+    touching = reuse(skew_join(edges, reuse(ends), near, "left_semi"))
+    return reuse(skew_join(touching, graph.node_ids(other_end, far), far))
+
+
+def links_at(graph: Graph, edge_type: str, ends: DataFrame, other_end: Column | None) -> DataFrame:
+    """The distinct (src, dst) of :func:`edges_at`."""
+    return edges_at(graph, edge_type, ends, other_end).select("src", "dst").distinct()
+
+
+def _hops(graph: Graph, start: Column, steps: Sequence[Step]) -> Iterator[DataFrame]:
+    """For step n, its edges that can be reached from the start, as (node_n, node_n+1, edge_n)."""
+    reached = graph.node_ids(start, "node_id")
+    for at, step in enumerate(steps):
+        near, far = ("dst", "src") if step.reverse else ("src", "dst")
+        edges = edges_at(graph, step.edge_type, reached.toDF(near), step.to)
+        yield select_as(edges, **{f"node_{at}": near, f"node_{at + 1}": far, f"edge_{at}": "edge_id"})
+        reached = edges.select(far).distinct()
 
 
 def traverse(graph: Graph, start: Column, steps: Sequence[Step]) -> DataFrame:
@@ -122,11 +144,11 @@ def traverse(graph: Graph, start: Column, steps: Sequence[Step]) -> DataFrame:
 
     Parallel edges give separate paths, and no path uses an edge twice.
     """
-    paths = graph.node_ids(start, "node_0")
-    for at, step in enumerate(steps):
-        paths = skew_join(paths, _hops(graph, step, f"node_{at}", f"node_{at + 1}", f"edge_{at}"), f"node_{at}")
+    paths, *later = _hops(graph, start, steps)
+    for at, hops in enumerate(later, start=1):
+        paths = fanout_join(paths, hops, f"node_{at}")
         for before in range(at):
-            if steps[before].edge_type == step.edge_type:
+            if steps[before].edge_type == steps[at].edge_type:
                 paths = paths.filter(F.col(f"edge_{before}") != F.col(f"edge_{at}"))
     return paths.select([f"node_{at}" for at in range(len(steps) + 1)])
 
@@ -138,13 +160,11 @@ def count_paths(graph: Graph, start: Column, steps: Sequence[Step], by: Sequence
     without listing any path.
     """
     if len({step.edge_type for step in steps}) < len(steps):
-        paths = traverse(graph, start, steps)
-        onward = paths.groupBy(F.col("node_0").alias("node_id")).agg(F.count("*").alias("paths"))
+        onward = traverse(graph, start, steps).groupBy("node_0").agg(F.count("*").alias("paths"))
     else:
         onward = None
-        for step in reversed(steps):
-            hops = _hops(graph, step, "before", "node_id", "edge_id")
-            hops = hops.withColumn("paths", F.lit(1)) if onward is None else skew_join(hops, onward, "node_id")
-            onward = hops.groupBy(F.col("before").alias("node_id")).agg(F.sum("paths").alias("paths"))
-    counted = graph.nodes.filter(start).join(onward, "node_id", "left" if by else "inner")
+        for at, hops in reversed(list(enumerate(_hops(graph, start, steps)))):
+            hops = hops.withColumn("paths", F.lit(1)) if onward is None else skew_join(hops, onward, f"node_{at + 1}")
+            onward = hops.groupBy(f"node_{at}").agg(F.sum("paths").alias("paths"))
+    counted = graph.nodes.filter(start).join(onward, F.col("node_id") == F.col("node_0"), "left" if by else "inner")
     return counted.groupBy(*by).agg(F.coalesce(F.sum("paths"), F.lit(0)).alias("paths"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.nested import list_size
 from starloom.operators.affinity import PAIR, meetings, not_yet_followed
-from starloom.operators.joins import join_each, mark_matches, skew_join
+from starloom.operators.joins import fanout_join, join_each, mark_matches, skew_join
 from starloom.operators.layout import reuse, spread
 from starloom.operators.ordering import list_heads, top_per_group
 from starloom.operators.rows import delete_where, select_as
@@ -65,7 +65,7 @@ def _closest_through_hubs(fans: DataFrame) -> DataFrame:
     """
     classes = fans.groupBy("hubs").agg(F.max("need").alias("need")).withColumn("hub", F.explode("hubs"))
     overlaps = (
-        skew_join(classes, select_as(classes, "hub", their_hubs="hubs"), "hub")
+        fanout_join(classes, select_as(classes, "hub", their_hubs="hubs"), "hub")
         .groupBy("hubs", "need", "their_hubs")
         .agg(F.count("*").alias("shared_hubs"))
     )
@@ -96,7 +96,7 @@ def top_recommendations(
     peers = meetings(spread(ordinary, "src"), ordinary).filter(F.col("user_id") != F.col("peer")).distinct()
     peers = join_each(reuse(peers), [(reaches, "user_id"), (bearers, "peer")], "left")
     peers = reuse(delete_where(peers, F.arrays_overlap("reach", "traits")).select("user_id", "peer"))
-    votes = skew_join(peers, onward, "peer").unionByName(favourites.select(PAIR), allowMissingColumns=True)
+    votes = fanout_join(peers, onward, "peer").unionByName(favourites.select(PAIR), allowMissingColumns=True)
     scored = (
         not_yet_followed(votes.groupBy(PAIR).agg(F.count("peer").alias("own")), follows)
         .join(reaches, "user_id", "left")
@@ -127,9 +127,9 @@ def _support_per_reach(reaches: DataFrame, bearers: DataFrame, onward: DataFrame
     def by_trait(sets: DataFrame, name: str) -> DataFrame:
         return sets.select(name).distinct().withColumn("trait", F.explode(name))
 
-    reached = skew_join(by_trait(reaches, "reach"), by_trait(bearers, "traits"), "trait").drop("trait").distinct()
-    support = skew_join(onward, bearers, "peer").groupBy("traits", "candidate_id").count()
-    return skew_join(support, reached, "traits").groupBy("reach", "candidate_id").agg(F.sum("count").alias("common"))
+    reached = fanout_join(by_trait(reaches, "reach"), by_trait(bearers, "traits"), "trait").drop("trait").distinct()
+    support = reuse(skew_join(onward, bearers, "peer").groupBy("traits", "candidate_id").count())
+    return fanout_join(support, reached, "traits").groupBy("reach", "candidate_id").agg(F.sum("count").alias("common"))
 
 
 def count_audience(owned: DataFrame, visits: DataFrame, max_owners: int = HUB_FOLLOWERS) -> DataFrame:
@@ -142,8 +142,8 @@ def count_audience(owned: DataFrame, visits: DataFrame, max_owners: int = HUB_FO
     owned = reuse(_mark_busy(select_as(owned, "dst", owner="src"), "dst", max_owners, "crowded"))
     holdings = owned.filter("crowded").groupBy("owner").agg(_sorted_set("dst").alias("pool"))
     pools = holdings.select("pool").distinct().withColumn("dst", F.explode("pool"))
-    pooled = skew_join(pools, visits, "dst").select("pool", "visitor").distinct()
-    private = reuse(skew_join(owned.filter(~F.col("crowded")), visits, "dst").select("owner", "visitor").distinct())
+    pooled = fanout_join(pools, visits, "dst").select("pool", "visitor").distinct()
+    private = reuse(fanout_join(owned.filter(~F.col("crowded")), visits, "dst").select("owner", "visitor").distinct())
     unpooled = skew_join(private, holdings, "owner", "left").join(pooled, ["pool", "visitor"], "left_anti")
     from_pools = skew_join(holdings, pooled.groupBy("pool").count(), "pool").drop("pool")
     parts = from_pools.unionByName(select_as(unpooled, "owner", count=F.lit(1)))

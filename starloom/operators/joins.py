@@ -1,5 +1,10 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
+Adaptive execution splits skewed partitions too, but not when a side comes straight from an
+aggregation, which is the usual case here. So hot keys are salted: their rows are dealt out in
+pieces, and only their partners are replicated. Small inputs, and joins that Spark can broadcast
+within its threshold, are joined as they are.
+
 Hot keys are found from a thin sample of the key columns. The sample decides only how rows are laid
 out over tasks; every row takes part in the result.
 """
@@ -8,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,54 +25,72 @@ from starloom.sources.scratch import materialize
 MAX_HOT_KEYS = 1000
 # How often the sample sees a key that is just hot.
 SIGHTINGS = 100
+# Pieces land on tasks at random, so a task's share is made of several to even out collisions.
+PIECES_PER_TASK = 4
 
 
-class HotKeys(NamedTuple):
-    """The relative ``sizes`` of a table's hot keys, by the value of ``key_hash``."""
+@dataclass(frozen=True)
+class HotKeys:
+    """Into how many ``pieces`` each hot key is cut, by the value of ``key_hash``."""
 
     key_hash: Column
-    sizes: dict[int, int]
+    pieces: Mapping[int, int] = field(default_factory=dict)
 
     @property
     def condition(self) -> Column:
         """Whether a row has one of these keys; never null."""
-        return self.key_hash.isin(list(self.sizes))
+        return self.key_hash.isin(list(self.pieces))
+
+    @property
+    def pieces_of_row(self) -> Column:
+        """The number of pieces of a row's key; 1 unless it is hot."""
+        if not self.pieces:
+            return F.lit(1)
+        by_hash = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in self.pieces.items())})")
+        return F.when(self.condition, by_hash[self.key_hash]).otherwise(1)
 
     def split(self, rows: DataFrame) -> list[tuple[DataFrame, HotKeys]]:
         """The ordinary rows and, if there are any, the hot ones, each with the hot keys among them."""
-        ordinary = rows.filter(~self.condition), self._replace(sizes={})
-        return [ordinary, (rows.filter(self.condition), self)] if self.sizes else [ordinary]
+        ordinary = rows.filter(~self.condition), HotKeys(self.key_hash)
+        return [ordinary, (rows.filter(self.condition), self)] if self.pieces else [ordinary]
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> HotKeys:
     """The most frequent keys among those that have more rows than one task should get."""
-    least_rows = hot_key_rows(rows.sparkSession)
+    least_rows, tasks = hot_key_rows(rows.sparkSession), shuffle_partitions(rows.sparkSession)
     sightings, key_hash = min(SIGHTINGS, least_rows), F.xxhash64(*keys)
     seen = rows.sample(sightings / least_rows, seed=0).groupBy(key_hash.alias("key")).count()
-    return HotKeys(key_hash, dict(seen.filter(F.col("count") >= sightings).orderBy(F.desc("count")).take(MAX_HOT_KEYS)))
+    hottest = seen.filter(F.col("count") >= sightings).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return HotKeys(key_hash, {key: PIECES_PER_TASK * min(count // sightings, tasks) for key, count in hottest})
 
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
-    """``left.join(right, on, how)`` with the rows of each hot key dealt out over many tasks.
+    """``left.join(right, on, how)`` for a left side that may have hot keys and a right side that has none.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Inner joins split hot keys of
-    either side, the others those of the left side. Only hot keys are salted, and only their
-    partners are replicated. Small inputs, and joins that Spark can broadcast within its threshold,
-    are not searched for hot keys. If ``left`` is costly to compute, pass as ``like`` an earlier
-    table with the same hot keys.
-
-    Adaptive execution splits skewed partitions too, but not when a side comes straight from an
-    aggregation, which is the usual case here.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``left`` is costly to compute,
+    pass as ``like`` an earlier table with the same hot keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported join type {how!r}")
-    keys = [on] if isinstance(on, str) else list(on)
-    sides = [left, right] if how == "inner" else [left]
-    if not any(map(is_large, sides)) or fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
+    keys = _as_list(on)
+    if not is_large(left) or fits_broadcast(right):
         return left.join(right, keys, how)
-    return _salted_join(left, right, keys, how, left if like is None else like)
+    hot = find_hot_keys(left if like is None else like, _typed_as(left, keys))
+    return _salted_join(left, hot, right, HotKeys(hot.key_hash), keys, how)
+
+
+def fanout_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """A many-to-many inner join. A key that is hot on either side is split on the side where it is hotter."""
+    keys, sides = _as_list(on), (left, right)
+    if not any(map(is_large, sides)) or any(map(fits_broadcast, sides)):
+        return left.join(right, keys)
+    in_left, in_right = (find_hot_keys(side, _typed_as(left, keys)) for side in sides)
+    left_pieces = {key: count for key, count in in_left.pieces.items() if count >= in_right.pieces.get(key, 0)}
+    right_pieces = {key: count for key, count in in_right.pieces.items() if key not in left_pieces}
+    key_hash = in_left.key_hash
+    return _salted_join(left, HotKeys(key_hash, left_pieces), right, HotKeys(key_hash, right_pieces), keys, "inner")
 
 
 def join_each(rows: DataFrame, lookups: Sequence[tuple[DataFrame, str]], how: str = "inner") -> DataFrame:
@@ -95,12 +118,13 @@ def with_group_aggregates(
     """
     hot = hot or find_hot_keys(rows, keys)
     windowed = {name: value.over(Window.partitionBy(*keys)) for name, value in aggregates.items()}
-    if not hot.sizes:
+    if not hot.pieces:
         return rows.withColumns(windowed)
     crowded = materialize(rows.filter(hot.condition)).withColumn("_group", F.struct(*keys))
     totals = crowded.groupBy("_group").agg(*[value.alias(name) for name, value in aggregates.items()])
-    joined = _salted_join(crowded, totals, ["_group"], "left", crowded).drop("_group")
-    return rows.filter(~hot.condition).withColumns(windowed).unionByName(joined)
+    hot_groups = find_hot_keys(crowded, ["_group"])
+    joined = _salted_join(crowded, hot_groups, totals, HotKeys(hot_groups.key_hash), ["_group"], "left")
+    return rows.filter(~hot.condition).withColumns(windowed).unionByName(joined.drop("_group"))
 
 
 @contextmanager
@@ -110,18 +134,15 @@ def repeated_join(left: DataFrame, key: str) -> Iterator[Callable[..., DataFrame
     A large table is salted, partitioned, sorted and cached, so that each join shuffles only
     ``right``. A lost executor's share of the cache is rebuilt from the stored table.
     """
-    keys, never = [key], F.lit(False)
-    if is_large(left):
-        hot = find_hot_keys(left, keys)
-        if hot.sizes:
-            left, keys = _with_salt(left, split=hot.condition, replicate=never), [key, "_salt"]
-        left = left.repartition(*keys).sortWithinPartitions(*keys)
-    left = left.persist()
+    keys, none = [key], HotKeys(F.xxhash64(key))
+    hot = find_hot_keys(left, keys) if is_large(left) else none
+    if hot.pieces:
+        left, keys = _with_salt(left, split=hot, replicate=none), [key, "_salt"]
+    left = (left.repartition(*keys).sortWithinPartitions(*keys) if is_large(left) else left).persist()
 
     def join(right: DataFrame, how: str = "inner") -> DataFrame:
-        if "_salt" in keys:
-            right = _with_salt(right, split=never, replicate=hot.condition)
-        return left.join(right, keys, how).drop("_salt")
+        partners = _with_salt(right, split=none, replicate=hot) if hot.pieces else right
+        return left.join(partners, keys, how).drop("_salt")
 
     try:
         yield join
@@ -129,25 +150,30 @@ def repeated_join(left: DataFrame, key: str) -> Iterator[Callable[..., DataFrame
         left.unpersist()
 
 
-def _salted_join(left: DataFrame, right: DataFrame, keys: list[str], how: str, like: DataFrame) -> DataFrame:
-    typed_keys = [F.col(key).try_cast(left.schema[key].dataType.simpleString()) for key in keys]
-    on_left = find_hot_keys(like, typed_keys)
-    on_right = find_hot_keys(right, typed_keys).sizes if how == "inner" else {}
-    if not on_left.sizes and not on_right:
+def _as_list(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def _typed_as(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """Equal keys hash equally on both sides of a join only if they have the same types."""
+    return [F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys]
+
+
+def _salted_join(
+    left: DataFrame, hot_left: HotKeys, right: DataFrame, hot_right: HotKeys, keys: list[str], how: str
+) -> DataFrame:
+    if not hot_left.pieces and not hot_right.pieces:
         return left.join(right, keys, how)
-    hot_left = on_left.key_hash.isin([key for key, size in on_left.sizes.items() if size >= on_right.get(key, 0)])
-    hot_right = on_left.key_hash.isin([key for key, size in on_right.items() if size > on_left.sizes.get(key, 0)])
     salted_left = _with_salt(left, split=hot_left, replicate=hot_right)
     salted_right = _with_salt(right, split=hot_right, replicate=hot_left)
     return salted_left.join(salted_right, [*keys, "_salt"], how).drop("_salt")
 
 
-def _with_salt(rows: DataFrame, split: Column, replicate: Column) -> DataFrame:
-    ways = shuffle_partitions(rows.sparkSession)
-    # A row's input partition is the same when a lost task runs again, and it tells exact copies apart.
-    salts = (
-        F.when(split, F.array(F.spark_partition_id() % ways))
-        .when(replicate, F.sequence(F.lit(0), F.lit(ways - 1)))
-        .otherwise(F.array(F.lit(0)))
-    )
-    return rows.withColumn("_salt", salts).withColumn("_salt", F.explode("_salt"))
+def _with_salt(rows: DataFrame, split: HotKeys, replicate: HotKeys) -> DataFrame:
+    # A row's ids and input partition are the same when a lost task runs again; the latter tells copies apart.
+    ids = [name for name, kind in rows.dtypes if kind == "bigint"]
+    piece = F.pmod(F.hash(F.spark_partition_id(), *ids), split.pieces_of_row) if split.pieces else F.lit(0)
+    salted = rows.withColumn("_salt", piece)
+    if not replicate.pieces:
+        return salted
+    return salted.withColumn("_salt", F.explode(F.sequence("_salt", F.col("_salt") + replicate.pieces_of_row - 1)))

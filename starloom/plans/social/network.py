@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.graph import Graph, relation
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import join_each
+from starloom.operators.layout import reuse
 from starloom.operators.rows import add_columns
 from starloom.sources.scratch import materialize
 from starloom.sources.store import TableStore
@@ -74,6 +75,5 @@ def photo_ties(graph: Graph) -> DataFrame:
             F.min(F.when(kind == LIKED, F.col("edge_id"))).alias("first_like"),
         )
     )
-    for end, label in (("user_id", is_user()), ("photo_id", is_photo())):
-        ties = skew_join(ties, graph.node_ids(label, end), end, "left_semi")
-    return materialize(ties)
+    ends = [(graph.node_ids(label, end), end) for end, label in (("user_id", is_user()), ("photo_id", is_photo()))]
+    return materialize(join_each(reuse(ties), ends, "left_semi"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import hubs, movelog
-from starloom.operators.joins import repeated_join, skew_join
+from starloom.operators.joins import fanout_join, repeated_join, skew_join
 from starloom.operators.ordering import list_heads, next_match, number_rows, rank_in_groups, shift_keys, top_per_group
 from starloom.operators.replacements import net_replacements
 from starloom.plans.games import expected_sql as games_sql
@@ -38,6 +38,10 @@ def test_salted_join_equals_the_plain_join(left, right, how):
     assert tuples_of(skew_join(left, right, "key", how)) == tuples_of(left.join(right, "key", how))
 
 
+def test_fanout_join_equals_the_plain_join(left, right):
+    assert tuples_of(fanout_join(left, right, "key")) == tuples_of(left.join(right, "key"))
+
+
 def test_repeated_join_equals_the_plain_join(left, right):
     with repeated_join(left, "key") as join:
         for how in ("inner", "left"):
@@ -50,12 +54,18 @@ def test_exact_copies_of_a_hot_key_are_spread_over_tasks(spark, many_partitions,
         spark.range(0, 6400, numPartitions=16).select((F.col("id") < 0).cast("int").alias("key")),
         spark.range(3).toDF("key"),
     ]
-    joined = skew_join(*(sides if hot_side_first else reversed(sides)), "key")
+    joined = fanout_join(*(sides if hot_side_first else reversed(sides)), "key")
     per_task = Counter(tuples_of(joined.select(F.spark_partition_id())))
     assert per_task.total() == 6400
     assert max(per_task.values()) < 6400 / 2
 
 
+def test_hot_key_from_a_single_file_is_spread_over_tasks(spark, many_partitions):
+    rows = spark.range(0, 6400, numPartitions=1).withColumn("key", (F.col("id") < 0).cast("int"))
+    joined = skew_join(rows, spark.range(3).toDF("key"), "key", "left")
+    assert max(Counter(tuples_of(joined.select(F.spark_partition_id()))).values()) < 6400 / 3
+
+
 def test_numbers_run_on_across_partitions(left, many_partitions):
     numbered = number_rows(left, [F.asc_nulls_last("key"), F.desc("n")], "number", after=100)
     in_order = sorted(ROWS, key=lambda row: (row[1] is None, row[1] or "", -row[0]))
