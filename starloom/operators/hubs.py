@@ -39,27 +39,36 @@ def _with_need(users: DataFrame, follows: DataFrame, k: int) -> DataFrame:
     return users.join(needs, "user_id")
 
 
+def _best(exact: DataFrame, by_class: DataFrame, follows: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` unfollowed candidates with the highest ``score``.
+
+    A score ``by_class`` is exact too, unless its pair is also in ``exact``, with a higher one.
+    """
+    order = [F.desc("score"), "candidate_id"]
+    leaders = top_per_group(not_yet_followed(exact, follows), ["user_id"], order, k).drop("rank_no")
+    merged = leaders.unionByName(not_yet_followed(by_class, follows)).groupBy(PAIR).agg(F.max("score").alias("score"))
+    return top_per_group(merged, ["user_id"], order, k)
+
+
 def top_co_followers(follows: DataFrame, k: int, hub_followers: int = HUB_FOLLOWERS) -> DataFrame:
     """Per user, the ``k`` unfollowed users with the most ``shared_followees``, ties to the lowest id."""
-    follows = materialize(_mark_busy(follows, "dst", hub_followers, "to_hub"))
-    ordinary = follows.filter(~F.col("to_hub"))
-    hub_sets = follows.filter("to_hub").groupBy(F.col("src").alias("user_id")).agg(_sorted_set("dst").alias("hubs"))
+    marked = _mark_busy(follows, "dst", hub_followers, "to_hub")
+    ordinary = marked.filter(~F.col("to_hub"))
+    hub_sets = marked.filter("to_hub").groupBy(F.col("src").alias("user_id")).agg(_sorted_set("dst").alias("hubs"))
     fans = materialize(_with_need(hub_sets, follows, k))
 
-    met = select_as(meetings(spread(ordinary, "src"), ordinary), "user_id", candidate_id="peer", ordinary=F.lit(1))
-    met = met.unionByName(_closest_through_hubs(fans), allowMissingColumns=True)
-    scored = (
-        not_yet_followed(met.groupBy(PAIR).agg(F.count("ordinary").alias("ordinary")), follows)
-        .join(select_as(fans, candidate_id="user_id", their_hubs="hubs"), "candidate_id", "left")
-        .join(fans, "user_id", "left")
-        .withColumn("shared_followees", F.col("ordinary") + list_size(F.array_intersect("hubs", "their_hubs")))
-        .select(*PAIR, "shared_followees")
+    tagged = materialize(skew_join(select_as(ordinary, "dst", user_id="src"), fans, "user_id", "left"))
+    met = fanout_join(spread(tagged, "user_id"), select_as(tagged, "dst", candidate_id="user_id", theirs="hubs"), "dst")
+    shared = (
+        met.withColumn("shared_hubs", list_size(F.array_intersect("hubs", "theirs")))
+        .groupBy(PAIR)
+        .agg((F.count("*") + F.max("shared_hubs")).alias("score"))
     )
-    return top_per_group(scored, ["user_id"], [F.desc("shared_followees"), "candidate_id"], k)
+    return _best(shared, _closest_through_hubs(fans), follows, k).withColumnRenamed("score", "shared_followees")
 
 
 def _closest_through_hubs(fans: DataFrame) -> DataFrame:
-    """Pair each follower of hubs with the ``need`` users who share most hubs with them.
+    """Pair each follower of hubs with the ``need`` users who share most hubs with them, the ``score``.
 
     Anyone else who shares nothing but hubs ranks behind all of these.
     """
@@ -67,11 +76,11 @@ def _closest_through_hubs(fans: DataFrame) -> DataFrame:
     overlaps = (
         fanout_join(classes, select_as(classes, "hub", their_hubs="hubs"), "hub")
         .groupBy("hubs", "need", "their_hubs")
-        .agg(F.count("*").alias("shared_hubs"))
+        .agg(F.count("*").alias("score"))
     )
     members = select_as(fans, candidate_id="user_id", their_hubs="hubs")
     rankings = list_heads(overlaps, members, "their_hubs", ["candidate_id"], F.col("need")).drop("need")
-    return list_heads(fans, rankings, "hubs", [F.desc("shared_hubs"), "candidate_id"], F.col("need")).select(PAIR)
+    return list_heads(fans, rankings, "hubs", [F.desc("score"), "candidate_id"], F.col("need")).select(*PAIR, "score")
 
 
 def top_recommendations(
@@ -95,15 +104,16 @@ def top_recommendations(
 
     peers = meetings(spread(ordinary, "src"), ordinary).filter(F.col("user_id") != F.col("peer")).distinct()
     peers = join_each(reuse(peers), [(reaches, "user_id"), (bearers, "peer")], "left")
-    peers = reuse(delete_where(peers, F.arrays_overlap("reach", "traits")).select("user_id", "peer"))
-    votes = fanout_join(peers, onward, "peer").unionByName(favourites.select(PAIR), allowMissingColumns=True)
-    scored = (
-        not_yet_followed(votes.groupBy(PAIR).agg(F.count("peer").alias("own")), follows)
-        .join(reaches, "user_id", "left")
+    peers = reuse(delete_where(peers, F.arrays_overlap("reach", "traits")).select("user_id", "reach", "peer"))
+    supported = (
+        fanout_join(peers, onward, "peer")
+        .groupBy(*PAIR, "reach")
+        .agg(F.count("*").alias("own"))
         .join(common, ["reach", "candidate_id"], "left")
-        .select(*PAIR, (F.col("own") + F.coalesce("common", F.lit(0))).alias("supporters"))
+        .select(*PAIR, (F.col("own") + F.coalesce("common", F.lit(0))).alias("score"))
     )
-    return top_per_group(scored, ["user_id"], [F.desc("supporters"), "candidate_id"], k)
+    by_class = select_as(favourites, *PAIR, score="common")
+    return _best(supported, by_class, follows, k).withColumnRenamed("score", "supporters")
 
 
 def _traits_and_reaches(follows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -95,6 +95,23 @@ def visit_etl_restart(spark: SparkSession, input_dir: str, warehouse_dir: str |
     return resumed.read("staging").select("v_id", "batch_no", "visitor_name", *TIMES, PASSES)
 
 
+def review_queue_archive(
+    spark: SparkSession, input_dir: str, warehouse_dir: str | None = None, max_passes: int = 3
+) -> DataFrame:
+    """Load delivery after delivery, but move rows that have failed ``max_passes`` passes to ``review_archive``.
+
+    Without this the queue, and with it the cost of a pass, grows for ever. The price is that a half
+    which comes later than that no longer finds its partner. Returns the archive.
+    """
+    store = warehouse.open_warehouse(spark, input_dir, warehouse_dir)
+    raw = read_table(spark, input_dir, "staged_visits")
+    for batch_no in warehouse.pending_batches(store, raw):
+        with store.transaction() as transaction:
+            warehouse.write_pass(transaction, raw, {batch_no})
+            warehouse.archive_leftovers(transaction, max_passes)
+    return store.read_or("review_archive", warehouse.empty_staging(spark))
+
+
 def load_each_delivery(store: TableStore, raw: DataFrame) -> None:
     """Give every delivery in ``raw`` that is not finished its own pass, in ascending order."""
     for batch_no in warehouse.pending_batches(store, raw):

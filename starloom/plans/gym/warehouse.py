@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.functions.logic import first_label
+from starloom.functions.logic import first_label, holds
 from starloom.operators.constraints import require_keys
 from starloom.operators.ordering import shift_keys
 from starloom.operators.rows import add_columns
@@ -172,6 +172,15 @@ def write_pass(transaction: Transaction, raw: DataFrame, batches: set[int], clea
     transaction.report(f"pass_{max(batches)}", **{fate: figures[table] for fate, table in DESTINATIONS.items()})
 
 
+def archive_leftovers(transaction: Transaction, max_passes: int) -> None:
+    """Move the rows that have had ``max_passes`` passes from staging to ``review_archive``."""
+    staging, exhausted = transaction.read("staging"), holds(F.col(PASSES) >= max_passes)
+    transaction.declare("staging", staging.schema)
+    if not transaction.has("review_archive"):
+        transaction.declare("review_archive", staging.schema)
+    transaction.route(staging, {"staging": ~exhausted, "review_archive": exhausted})
+
+
 def load_delivery(store: TableStore, raw: DataFrame, batches: Iterable[int], clean: Cleaning = clean_merged) -> None:
     """Run and commit one pass over the deliveries with the given numbers; finished ones are ignored."""
     unfinished = set(batches).difference(store.get("finished_batches"))

@@ -13,8 +13,10 @@ from starloom.plans.gym import rules, warehouse
 from starloom.plans.gym.loads import load_each_delivery
 from starloom.plans.gym.rules import MEASURES, PASSES, VISITOR_GYM_DAY
 from starloom.plans.gym.warehouse import FACT_VALUES
+from starloom.sources.scratch import materialize
 from starloom.sources.store import TableStore, Transaction
 from starloom.sources.tables import read_table
+from starloom.streaming.counting import keep_distinct_rows_counted
 from starloom.streaming.runner import drain, drain_into, follow_table
 
 CHECKIN_HOUR = ("gym_id", "visit_date", "hour_of_day")
@@ -57,6 +59,7 @@ def keep_halves_paired(gyms: DataFrame, source: DataFrame, store_dir: str, check
         halves = rules.split_gym_halves(batch, gyms)
         opens = F.col("opens")
         if transaction.has("halves"):
+            halves = materialize(halves)
             touched = halves.select(*VISITOR_GYM_DAY).distinct()
             earlier = transaction.read("halves").join(touched, list(VISITOR_GYM_DAY), "left_semi")
             as_sent = {"time_in": F.when(opens, F.col("time")), "time_out": F.when(~opens, F.col("time"))}
@@ -79,21 +82,14 @@ def visit_half_pairing_stream(
 
 def keep_checkins_counted(gyms: DataFrame, source: DataFrame, store_dir: str, checkpoint_dir: str) -> None:
     """Keep the table ``hourly_checkins`` current. A resent check-in is recognised however late it comes."""
-    counts = (
+    checkins = (
         rules.read_times(source)
         .filter(all_present(["visit_date", "time_in"]))
         .join(gyms, "gym_code")
-        .select("gym_id", "visit_date", "personal_code", "time_in")
-        .dropDuplicates()
         .withColumn("hour_of_day", F.floor(F.col("time_in") / 3600).cast("int"))
-        .groupBy(*CHECKIN_HOUR)
-        .agg(F.count("*").alias("checkins"))
+        .select(*CHECKIN_HOUR, "personal_code", "time_in")
     )
-
-    def store_changed(transaction: Transaction, changed: DataFrame) -> None:
-        transaction.upsert("hourly_checkins", changed, CHECKIN_HOUR)
-
-    drain_into(counts, store_dir, checkpoint_dir, store_changed, "update")
+    keep_distinct_rows_counted(checkins, CHECKIN_HOUR, "checkins", "hourly_checkins", store_dir, checkpoint_dir)
 
 
 def gym_hourly_checkins_stream(

@@ -15,6 +15,7 @@ from starloom.plans.social.changes import replay_requests, request_problem
 from starloom.plans.social.network import COMMENTED, FOLLOWS, LIKED, POSTED, is_user, open_graph
 from starloom.session import in_parallel
 from starloom.sources.store import DELETED, Transaction, publish
+from starloom.streaming.counting import add_to_totals, keep_distinct_rows_counted
 from starloom.streaming.runner import drain_into, follow_table
 
 # Each counter of a node: the edge type that it counts and the end at which the node stands.
@@ -52,13 +53,11 @@ def _apply_requests(transaction: Transaction, batch: DataFrame) -> None:
     requests = unapplied(transaction, batch)
     changes = replay_requests(Graph(transaction.read("nodes"), transaction.read("edges")), requests)
     deltas = count_edges(changes.edges, F.col("added").cast("int") - F.col(DELETED).cast("int"))
-    before = transaction.read("counters").join(deltas, "node_id", "left_semi")
-    counters = before.unionByName(deltas).groupBy("node_id").agg(*[F.sum(name).alias(name) for name in COUNTERS])
     in_parallel(
         batch.sparkSession,
         partial(transaction.append, "nodes", changes.nodes),
         partial(transaction.upsert, "edges", changes.edges.drop("added"), ["edge_id"]),
-        partial(transaction.upsert, "counters", counters, ["node_id"]),
+        partial(add_to_totals, transaction, "counters", deltas, ["node_id"]),
         partial(record_requests, transaction, requests, request_problem()),
     )
 
@@ -80,19 +79,12 @@ def keep_likers_counted(source: DataFrame, store_dir: str, checkpoint_dir: str)
     """Keep the table ``weekly_likers`` current: distinct likers per photo for the week from every midnight."""
     is_like = (F.col("request_kind") == "add_edge") & (F.col("edge_type") == LIKED)
     day = F.col("requested_at").cast("date")
-    counts = (
+    likes = (
         source.filter(is_like & all_present(["requested_at", "user_name", "target_name"]))
         .withColumn("window_start", F.explode(F.sequence(F.date_sub(day, WINDOW_DAYS - 1), day)))
         .select("window_start", F.col("target_name").alias("filename"), "user_name")
-        .dropDuplicates()
-        .groupBy(*WINDOW_PHOTO)
-        .agg(F.count("*").alias("likers"))
     )
-
-    def store_changed(transaction: Transaction, changed: DataFrame) -> None:
-        transaction.upsert("weekly_likers", changed, WINDOW_PHOTO)
-
-    drain_into(counts, store_dir, checkpoint_dir, store_changed, "update")
+    keep_distinct_rows_counted(likes, WINDOW_PHOTO, "likers", "weekly_likers", store_dir, checkpoint_dir)
 
 
 def social_trending_photos_stream(

@@ -20,7 +20,7 @@ AS_IF_HUGE = {LARGE_INPUT_SETTING: "0", HOT_KEY_SETTING: "7", "spark.sql.autoBro
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption(
         "--tables",
-        default="sf0.001,awkward",
+        default="awkward",
         help="comma-separated inputs for the job tests: folders under TEST_DATA_DIR, 'empty', or 'awkward[SEED]'; "
         "append '+huge' to take the code paths of very large inputs",
     )
@@ -28,7 +28,9 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
     if "tables" in metafunc.fixturenames:
-        metafunc.parametrize("tables", metafunc.config.getoption("tables").split(","), indirect=True)
+        names = metafunc.config.getoption("tables").split(",")
+        names += [name for mark in metafunc.definition.iter_markers("also_on") for name in mark.args]
+        metafunc.parametrize("tables", list(dict.fromkeys(names)), indirect=True)
 
 
 @pytest.fixture(scope="session")

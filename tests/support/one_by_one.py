@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections import defaultdict
 from datetime import datetime
 
@@ -17,8 +18,8 @@ def in_request_order(requests: list[dict]) -> list[dict]:
     return sorted(requests, key=lambda request: (request["batch_no"], request["request_id"]))
 
 
-def incremental_load(folder: str) -> tuple[list[dict], list[dict], list[dict]]:
-    """The loaded, the flagged and the unresolved rows after one pass per delivery."""
+def incremental_load(folder: str, max_passes: float = math.inf) -> tuple[list[dict], list[dict], list[dict]]:
+    """The loaded, the flagged and the unresolved rows after one pass per delivery, at most ``max_passes`` per row."""
     members = {member["personal_code"]: member for member in table_rows(folder, "gym_members")}
     gyms = {gym["gym_code"]: gym for gym in table_rows(folder, "gyms")}
     split = {code for code, gym in gyms.items() if gym["split_feed"]}
@@ -36,8 +37,9 @@ def incremental_load(folder: str) -> tuple[list[dict], list[dict], list[dict]]:
                 row["visitor_name"] = "{last_name} {first_name}".format(**members[row["personal_code"]])
             if row["gym_code"] in split and " " in (row["visitor_name"] or ""):
                 row["visitor_name"] = "{1} {0}".format(*row["visitor_name"].split(" "))
-        rows = _merged(sorted(flagged + fresh, key=lambda row: row["v_id"]), split)
-        flagged, seen = [], set()
+        retried = [row for row in flagged if row["passes"] < max_passes]
+        rows = _merged(sorted(retried + fresh, key=lambda row: row["v_id"]), split)
+        flagged, seen = [row for row in flagged if row["passes"] >= max_passes], set()
         for row in rows:
             same = tuple(
                 row[name] for name in ("personal_code", "visit_date", "gym_code", "visitor_name", "time_in", "time_out")

@@ -99,6 +99,15 @@ def test_streamed_load_equals_row_by_row_passes(spark, tables):
     assert_same_rows(visit_etl_stream(spark, tables), expected)
 
 
+def test_archived_rows_take_no_further_passes(spark, tables, folder):
+    loaded, flagged, _ = incremental_load(tables, max_passes=2)
+    archive = loads.review_queue_archive(spark, tables, folder, max_passes=2)
+    store, shown = TableStore(spark, folder), ["v_id", "visitor_name", "time_in", "time_out"]
+    assert_same_rows(archive.select(shown), [row for row in flagged if row["passes"] == 2])
+    assert_same_rows(store.read("staging").select(shown), [row for row in flagged if row["passes"] == 1])
+    assert_same_rows(warehouse.loaded_facts(store).select("v_id", *FACT_VALUES), loaded)
+
+
 def test_readers_do_not_see_half_a_pass(spark, small, folder):
     store = warehouse.open_warehouse(spark, small, folder)
     warehouse.write_pass(store.transaction(), read_table(spark, small, "staged_visits"), {1})

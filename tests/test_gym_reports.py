@@ -81,5 +81,12 @@ def test_listing_files_are_in_line_order_by_name(spark, tables, tmp_path, many_p
     assert numbers == list(range(1, listing.count() + 1))
 
 
+def test_review_queue_is_written_in_arrival_order(spark, tables, tmp_path, many_partitions):
+    queue = review.visit_review_queue(spark, tables, str(tmp_path))
+    files = sorted(tmp_path.rglob("*.parquet"))
+    ids = [v_id for file in files for v_id in pq.ParquetFile(file).read()["v_id"].to_pylist()]
+    assert ids == sorted(row["v_id"] for row in rows_of(queue))
+
+
 def test_facts_survive_a_partitioned_table(spark, tables):
     assert_same_rows(steps.facts_saved_by_month(spark, tables).drop("visit_month"), table_rows(tables, "visit_facts"))

@@ -129,6 +129,7 @@ EXPECTED = {
 }
 
 
+@pytest.mark.also_on("sf0.001")
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 def test_job_matches_sql(spark, tables, job):
     assert_matches_sql(job(spark, tables), tables, EXPECTED[job])
