@@ -31,6 +31,7 @@ class Graph(NamedTuple):
         return nodes.select(F.col("node_id").alias(name))
 
     def edges_of(self, edge_type: str) -> DataFrame:
+        """The edges of one type."""
         return self.edges.filter(F.col("edge_type") == edge_type)
 
     def last_ids(self) -> tuple[int, int]:

@@ -50,6 +50,7 @@ class Snapshot:
         self._manifest = manifest
 
     def has(self, table: str) -> bool:
+        """Whether the table exists."""
         return table in self._manifest["tables"]
 
     def get(self, name: str, default: Any = None) -> Any:
@@ -58,7 +59,7 @@ class Snapshot:
 
     def read(self, table: str, fields: Collection[str] = ()) -> DataFrame:
         """The table's rows with pending upserts applied; all of it or some nested ``fields``, among them its key."""
-        entry = self._manifest["tables"][table]
+        entry = self._entry(table)
         schema = StructType.fromJson(entry["schema"])
         rows = self._scan(table, entry["folders"], prune_schema(schema, fields) if fields else schema)
         if not entry["upserts"]:
@@ -76,8 +77,13 @@ class Snapshot:
         """The stored table, or ``default`` if there is none."""
         return self.read(table) if self.has(table) else default
 
+    def _entry(self, table: str) -> dict[str, Any]:
+        if not self.has(table):
+            raise KeyError(f"No table {table} in {self.root}")
+        return self._manifest["tables"][table]
+
     def _scan(self, table: str, folders: Sequence[str], schema: StructType) -> DataFrame:
-        partitioned = self._manifest["tables"][table]["partition_by"]
+        partitioned = self._entry(table)["partition_by"]
         options = {"basePath": f"{self.root}/data"} if partitioned else {"recursiveFileLookup": True}
         reader = self.spark.read.schema(schema).options(**options)
         return reader.parquet(*[f"{self.root}/{folder}" for folder in folders]).select(schema.names)
@@ -110,13 +116,12 @@ class Transaction(Snapshot):
         """Create the table or replace its content."""
         folder, figures = self._write(table, rows, partition_by, measures)
         self.declare(table, rows.schema, partition_by)
-        self._manifest["tables"][table]["folders"].append(folder)
+        self._entry(table)["folders"].append(folder)
         return figures
 
-    def replace_all(self, **tables: DataFrame) -> dict[str, int]:
-        """Replace several tables side by side and return their row counts."""
-        written = in_parallel(self.spark, *[partial(self.replace, table, rows) for table, rows in tables.items()])
-        return {table: figures["rows"] for table, figures in zip(tables, written)}
+    def replace_all(self, **tables: DataFrame) -> None:
+        """Replace several tables side by side."""
+        in_parallel(self.spark, *[partial(self.replace, table, rows) for table, rows in tables.items()])
 
     def route(self, rows: DataFrame, destinations: Mapping[str, Column], **measures: Column) -> dict:
         """Append to several existing tables in one write: to each the rows that meet its condition.
@@ -125,7 +130,7 @@ class Transaction(Snapshot):
         """
         for table in destinations:
             self._settle(table, allowed_upserts=0)
-        entries = {table: self._manifest["tables"][table] for table in destinations}
+        entries = {table: self._entry(table) for table in destinations}
         columns = {table: StructType.fromJson(entry["schema"]).names for table, entry in entries.items()}
         for table, names in columns.items():
             self._conform(table, rows.select(names))
@@ -155,7 +160,7 @@ class Transaction(Snapshot):
         if not self.has(table):
             return self.replace(table, rows, **measures)
         self._settle(table, allowed_upserts=0)
-        entry = self._manifest["tables"][table]
+        entry = self._entry(table)
         folder, figures = self._write(table, self._conform(table, rows), entry["partition_by"], measures)
         if figures["rows"]:
             entry["folders"].append(folder)
@@ -171,7 +176,7 @@ class Transaction(Snapshot):
         if not self.has(table):
             return self.replace(table, rows.filter(~F.col(DELETED)).drop(DELETED), **measures)
         self._settle(table, allowed_upserts=MAX_PENDING_UPSERTS - 1)
-        entry = self._manifest["tables"][table]
+        entry = self._entry(table)
         changes = self._conform(table, rows, DELETED).withColumn("_order", F.lit(len(entry["upserts"])))
         folder, figures = self._write(table, changes, entry["partition_by"], measures)
         if figures["rows"]:
@@ -181,9 +186,10 @@ class Transaction(Snapshot):
 
     def widen(self, table: str, fields: Mapping[str, str]) -> None:
         """Declare further columns. No file is rewritten: older rows read as null in them."""
-        self._manifest["tables"][table]["schema"] = add_columns(self.read(table), fields).schema.jsonValue()
+        self._entry(table)["schema"] = add_columns(self.read(table), fields).schema.jsonValue()
 
     def set(self, name: str, value: Any) -> None:
+        """Keep a small JSON value with the tables."""
         self._manifest["properties"][name] = value
 
     def save_model(self, name: str, model: MLWritable) -> None:
@@ -209,7 +215,7 @@ class Transaction(Snapshot):
         return folder, write_measured(rows, f"{self.root}/{folder}", partition_by, **measures)
 
     def _conform(self, table: str, rows: DataFrame, *extra: str) -> DataFrame:
-        schema = StructType.fromJson(self._manifest["tables"][table]["schema"])
+        schema = StructType.fromJson(self._entry(table)["schema"])
         declared = {field.name: field.dataType.simpleString() for field in schema}
         given = {name: kind for name, kind in rows.dtypes if name not in extra}
         if given != declared:
@@ -217,7 +223,7 @@ class Transaction(Snapshot):
         return rows.select(*declared, *extra)
 
     def _settle(self, table: str, allowed_upserts: int) -> None:
-        entry = self._manifest["tables"][table]
+        entry = self._entry(table)
         if len(entry["upserts"]) > allowed_upserts:
             self.replace(table, self.read(table), entry["partition_by"])
 
@@ -234,6 +240,7 @@ class TableStore(Snapshot):
         super().__init__(spark, root, manifest)
 
     def transaction(self) -> Transaction:
+        """Start changing the tables as they are now."""
         return Transaction(self)
 
 

@@ -167,6 +167,15 @@ def test_file_intake_skips_old_deliveries_and_never_reuses_ids(spark, small, fol
     assert (14, "soon") in tuples_of(TableStore(spark, folder).read("intake_log"), "v_id", "unreadable_time_in")
 
 
+def test_staged_files_are_loaded_by_the_next_run(spark, small, folder, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    write_deliveries(read_table(spark, small, "staged_visits").withColumnRenamed("v_id", "source_no"), inbox)
+    intake.stage_delivery_files(spark, inbox, folder)
+    dimensions_only = write_tables(tmp_path / "dimensions", gyms=GYMS, gym_members=MEMBERS)
+    loaded = tuples_of(loads.visit_etl_incremental(spark, dimensions_only, folder), "loaded_batch", "v_id")
+    assert loaded == [(1, n) for n in (2, 4, 8, 10, 13)] + [(2, n) for n in (12, 14, 16)]
+
+
 @pytest.mark.parametrize("job", [dimensions.calendar_fill, dimensions.member_key_append])
 def test_extending_a_dimension_again_adds_nothing(spark, tables_named, folder, job):
     first = job(spark, tables_named("awkward"), folder)
