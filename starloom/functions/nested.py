@@ -21,6 +21,11 @@ def _field(root: Column | None, name: str) -> Column:
     return F.col(name) if root is None else root[name]
 
 
+def with_value(value: Column, use: OnElement) -> Column:
+    """``use(value)`` with the value computed once. Inside a lambda Spark would compute it at every mention."""
+    return F.transform(F.array(value), use)[0]
+
+
 def list_size(items: Column | str) -> Column:
     """The number of elements; 0 for a null list."""
     return F.coalesce(F.array_size(items), F.lit(0))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.logic import all_present, holds
+from starloom.functions.nested import with_value
 from starloom.operators.documents import map_nested, pull_nested
 from starloom.operators.joins import skew_join
 from starloom.operators.layout import reuse, spread
@@ -100,10 +101,15 @@ def lasting_notes(hotels: DataFrame, requests: DataFrame) -> DataFrame:
 def apply_notes(hotels: DataFrame, notes: DataFrame) -> DataFrame:
     """Append each of a document's ``new_notes`` to the bookings that its guest reserved."""
 
+    def texts_for(names: Column) -> Column:
+        return F.filter("new_notes", lambda note: F.array_contains(names, note["guest_name"]))["new_text"]
+
     def annotate(booking: Column) -> Column:
-        own = F.filter("new_notes", lambda note: F.array_contains(reservers(booking), note["guest_name"]))
-        extended = F.concat_ws(NOTE_SEPARATOR, F.coalesce(booking["notes"], F.lit("")), own["new_text"])
-        return F.when(F.array_size(own) > 0, booking.withField("notes", extended)).otherwise(booking)
+        def append(texts: Column) -> Column:
+            extended = F.concat_ws(NOTE_SEPARATOR, F.coalesce(booking["notes"], F.lit("")), texts)
+            return F.when(F.array_size(texts) > 0, booking.withField("notes", extended)).otherwise(booking)
+
+        return with_value(with_value(reservers(booking), texts_for), append)
 
     joined = hotels.join(notes, "doc_oid", "left")
     return map_nested(joined, BOOKINGS, annotate, F.col("new_notes").isNotNull()).drop("new_notes")
