@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import join_each, repeated_join, skew_join
 from starloom.operators.layout import reuse
 from starloom.operators.rows import select_as
-from starloom.sources.scratch import materialize, materialize_measured
+from starloom.sources.scratch import materialize, materialize_measured, release
 
 # The share of nodes that may change their label in one iteration. If all did, neighbours could swap for ever.
 MOVING_PERCENT = 85
@@ -34,7 +34,12 @@ def _named_groups(nodes: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add each node's component as ``group_id`` and ``group_size``, ignoring direction.
+    """Add each node's component as ``group_id`` and ``group_size``, ignoring direction."""
+    return _named_groups(nodes, component_labels(links))
+
+
+def component_labels(links: DataFrame) -> DataFrame:
+    """The lowest node of its component, as ``label``, for every linked ``id`` that is not the lowest itself.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until every component is a star around its lowest node. The links
@@ -42,9 +47,11 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     pairs, moved = materialize(undirected(links)), True
     while moved:
-        pairs, figures = materialize_measured(_small_star(reuse(_large_star(pairs))), moved=F.bool_or("moved"))
+        earlier, halfway = pairs, reuse(_large_star(pairs))
+        pairs, figures = materialize_measured(_small_star(halfway), moved=F.bool_or("moved"))
         moved = figures["moved"]
-    return _named_groups(nodes, select_as(pairs, id="high", label="low"))
+        release(earlier, halfway)
+    return select_as(pairs, id="high", label="low")
 
 
 def _large_star(pairs: DataFrame) -> DataFrame:
@@ -83,8 +90,10 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float, iterations: in
                 .groupBy(F.col("dst").alias("id"))
                 .agg(F.sum(F.col("share") * (base + inflow)).alias("inflow"))
             )
-            inflows, figures = materialize_measured(received, total=F.sum("inflow"))
+            earlier, (inflows, figures) = inflows, materialize_measured(received, total=F.sum("inflow"))
+            release(earlier)
             base = (1 - (figures["total"] or 0.0)) / size
+    release(weighted)
     return select_as(nodes.join(inflows, "id", "left"), *nodes.columns, score=base + inflow)
 
 

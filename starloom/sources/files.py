@@ -41,3 +41,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller made itself, with its files."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 from collections.abc import Sequence
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.sources.files import remove_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Names the folder for a session on one machine that lacks the setting. Without it, Spark's warehouse folder serves.
+LOCAL_FOLDER_VARIABLE = "STARLOOM_SCRATCH_DIR"
+
+# The folders that this process wrote, by the scan that reads each. Nothing else is ever removed.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -20,8 +28,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
@@ -42,10 +49,9 @@ def write_measured(rows: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also returning the figures of :func:`write_measured`."""
-    spark = rows.sparkSession
-    path = scratch_dir(spark, "table")
+    path = scratch_dir(rows.sparkSession, "table")
     figures = write_measured(rows, path, **measures)
-    return spark.read.schema(rows.schema).parquet(path), figures
+    return _read_back(rows, path), figures
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -54,10 +60,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the written table lets later steps prune columns and tells the planner
     its true size.
     """
-    spark = rows.sparkSession
-    path = scratch_dir(spark, "table")
+    path = scratch_dir(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _read_back(rows, path)
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of materialized tables that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if path := _written.pop(table, None):
+            remove_folder(table.sparkSession, path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
