@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starloom.llm.attention import Architecture, AttentionModel, Trainer
 from starloom.llm.batches import Batches, binary_array, flat_bytes, portions
 from starloom.llm.corpus import KEY_FIELD, row_key, whole_text
-from starloom.llm.subwords import Encoder, Vocabulary
+from starloom.llm.subwords import Vocabulary
 from starloom.sources.scratch import materialize
 
 # A replica learns from about this many subwords in the first round, and from GROWTH times more in each further one.
@@ -47,7 +47,7 @@ def score_with_attention(
     from as often as they occur. Without training rows all subwords are equally likely. The weights
     depend a little on how the input is partitioned.
     """
-    end_id = vocabulary.size()
+    end_id = vocabulary.encoder().size
     id_type = np.min_scalar_type(end_id)
     texts = docs.select(row_key(), F.coalesce(held_out, F.lit(False)).alias("held_out"), whole_text())
     encode = partial(_encode, vocabulary=vocabulary, end_id=end_id, id_type=id_type)
@@ -101,7 +101,7 @@ def _ids_of(batch: pa.RecordBatch, id_type: np.dtype) -> tuple[np.ndarray, np.nd
 
 
 def _encode(batches: Batches, vocabulary: Vocabulary, end_id: int, id_type: np.dtype) -> Batches:
-    encoder = Encoder(vocabulary)
+    encoder = vocabulary.encoder()
     for batch in portions(batches):
         ids, offsets = encoder.encode(pc.ascii_lower(batch["text"]), end_id)
         yield batch.drop_columns("text").append_column("ids", binary_array(ids.astype(id_type), offsets))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.batches import Batches, binary_array, portions, unfold
 from starloom.llm.corpus import doc_id, whole_text
-from starloom.llm.subwords import Encoder, Vocabulary
+from starloom.llm.subwords import Vocabulary
 from starloom.operators.ordering import number_rows
 from starloom.sources.scratch import materialize, release
 
@@ -36,7 +36,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id:
     """
 
     def cut(batches: Batches) -> Batches:
-        encoder = Encoder(vocabulary)
+        encoder = vocabulary.encoder()
         for batch in portions(batches):
             ids, offsets = encoder.encode(batch["text"], end_id)
             lengths = np.diff(offsets)

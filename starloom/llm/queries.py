@@ -27,6 +27,7 @@ TOXIC_FROM = 0.3
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 VOCABULARY = "byte_bpe_50k.json"
+MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
 def license_report(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def exact_duplicate_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return exact_duplicate_groups(read_corpus(spark, input_dir))
 
 
-def language_model_report(spark: SparkSession, input_dir: str, vocabulary: str = VOCABULARY) -> DataFrame:
+def language_model_report(spark: SparkSession, input_dir: str, vocabulary: str = MULTILINGUAL_VOCABULARY) -> DataFrame:
     """Each document's log probability under word unigrams and under self-attention, a seventh being held out."""
     docs, held_out = read_corpus(spark, input_dir), in_fold(7, 2)
     baseline = score_with_unigrams(docs, held_out).dropDuplicates(["key"])

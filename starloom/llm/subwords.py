@@ -6,14 +6,18 @@ the tokenizer about each distinct word only once.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
+from abc import ABC, abstractmethod
 from array import array
 from codecs import charmap_decode
+from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -22,15 +26,19 @@ from starloom.llm.batches import as_bytes, binary_array, flat_bytes
 # A task forgets its words when they take about this much memory, counting the overhead of each.
 MEMORY_BYTES, ENTRY_BYTES = 96 << 20, 120
 
-# A word of Latin letters in UTF-8. The tokenizer would not split it, so it can go straight to the merges.
-PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+# How byte-level BPE splits a text before merging; rank files don't record it.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The matcher for that pattern overflows on endless words, so it gets this many characters at a time.
+LONGEST_RANKED_WORD = 4096
+# A space and Latin letters in UTF-8. The pattern would not split them, so they can go straight to the merges.
+PLAIN_WORD = re.compile(rb" (?:[A-Za-z]{1,64}+|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]){1,64}+")
 # Byte-level vocabularies spell the bytes that don't print as the characters from U+0100 on.
 UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_SPELLING = "".join(chr(256 + UNPRINTABLE.index(byte) if byte in UNPRINTABLE else byte) for byte in range(256))
 
 
 class Vocabulary:
-    """A ``tokenizers`` JSON file, read where the job starts and sent to its tasks.
+    """A ``tokenizers`` JSON file or a ``.tiktoken`` rank file, read where the job starts and sent to its tasks.
 
     A bare file name is looked up in the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
@@ -38,55 +46,96 @@ class Vocabulary:
     def __init__(self, file: str) -> None:
         path = Path(file) if os.path.dirname(file) else Path(os.environ["TOKENIZER_DIR"], file)
         self.definition = path.read_text(encoding="utf-8")
+        self._kind = RankEncoder if path.suffix == ".tiktoken" else JsonEncoder
 
-    def size(self) -> int:
-        """The number of ids."""
-        return Tokenizer.from_str(self.definition).get_vocab_size()
+    def encoder(self) -> Encoder:
+        """A new encoder, for use within one task."""
+        return self._kind(self.definition)
 
 
-class Encoder:
-    """Turns texts into ids within one task. Tokenizers other than plain byte-level ones are given whole texts."""
+class Encoder(ABC):
+    """Turns texts into ids below ``size``. Unless that can be done ``by_word``, the tokenizer gets whole texts."""
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        tokenizer = self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._by_word = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and all(re.fullmatch(r"<[^\s.,]*>", token.content) for token in added)
-            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-        )
-        self._merge = tokenizer.model.tokenize
+    def __init__(self, size: int, by_word: bool) -> None:
+        self.size, self.by_word = size, by_word
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of all texts, each closed by ``end_id``, and the offsets between the texts."""
         data, text_offsets = flat_bytes(texts)
-        is_cut = _word_borders(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut = _word_borders(data) if self.by_word else np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
-        if self._known_bytes > MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words, known = binary_array(data, cuts).dictionary_encode(), self._known.get
-        encoded = pa.array([known(word) or self._look_up(word) for word in as_bytes(words.dictionary)], pa.binary())
-        ids, word_offsets = flat_bytes(encoded.take(words.indices))
+        words = binary_array(data, cuts).dictionary_encode()
+        ids, word_offsets = flat_bytes(self._recall(as_bytes(words.dictionary)).take(words.indices))
         offsets = word_offsets[np.searchsorted(cuts, text_offsets)] // 4
         return np.insert(ids.view(np.uint32), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _look_up(self, word: bytes) -> bytes:
-        if self._by_word and PLAIN_WORD.fullmatch(word):
-            ids = [token.id for token in self._merge(charmap_decode(word, "strict", BYTE_SPELLING)[0])]
-        else:
-            ids = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
-        packed = self._known[word] = array("I", ids).tobytes()
-        self._known_bytes += ENTRY_BYTES + len(word) + len(packed)
-        return packed
+    def _recall(self, words: list[bytes]) -> pa.Array:
+        if self._known_bytes > MEMORY_BYTES:
+            self._known, self._known_bytes = {}, 0
+        new = self._tokenize(list(filterfalse(self._known.__contains__, words)))
+        self._known.update(new)
+        self._known_bytes += ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, new.values()))
+        return pa.array(list(map(self._known.get, words)), pa.binary())
+
+    @abstractmethod
+    def _tokenize(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The bytes of each word's unsigned 32-bit ids."""
+
+
+class JsonEncoder(Encoder):
+    """Gives the ids of the ``tokenizers`` library, without any special tokens added."""
+
+    def __init__(self, definition: str) -> None:
+        tokenizer = self._tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+        plain_byte_level = (
+            tokenizer.normalizer is None
+            and isinstance(splitter, ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and all(re.fullmatch(r"<[^\s.,]*>", token.content) for token in added)
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        )
+        super().__init__(tokenizer.get_vocab_size(), plain_byte_level)
+
+    def _tokenize(self, words: list[bytes]) -> dict[bytes, bytes]:
+        merge, tokenized = self._tokenizer.model.tokenize, {}
+        for word in words:
+            if self.by_word and PLAIN_WORD.fullmatch(word):
+                ids = [token.id for token in merge(charmap_decode(word, "strict", BYTE_SPELLING)[0])]
+            else:
+                ids = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+            tokenized[word] = array("I", ids).tobytes()
+        return tokenized
+
+
+class RankEncoder(Encoder):
+    """Gives the ids of the ``tiktoken`` library, except that it cuts words of more than ``LONGEST_RANKED_WORD``."""
+
+    def __init__(self, definition: str) -> None:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, definition.splitlines())}
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        super().__init__(encoding.n_vocab, by_word=True)
+        self._encode = encoding.encode_ordinary
+        self._opens_word = np.isin(np.arange(self.size), [ranks[token] for token in ranks if token.startswith(b" ")])
+
+    def _tokenize(self, words: list[bytes]) -> dict[bytes, bytes]:
+        # Plain words are tokenized in one call and told apart again by their spaces.
+        plain = list(filter(PLAIN_WORD.fullmatch, words))
+        ids = np.array(self._encode(b"".join(plain).decode()), np.uint32)
+        borders = np.append(np.flatnonzero(self._opens_word[ids]), len(ids))
+        tokenized = dict(zip(plain, as_bytes(binary_array(ids, borders)), strict=True))
+        for word in filterfalse(tokenized.__contains__, words):
+            text = word.decode(errors="replace")
+            parts = (text[start : start + LONGEST_RANKED_WORD] for start in range(0, len(text), LONGEST_RANKED_WORD))
+            tokenized[word] = array("I", chain.from_iterable(map(self._encode, parts))).tobytes()
+        return tokenized
 
 
 def _word_borders(data: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.llm import language_model
 from starloom.llm.attention import Architecture, AttentionModel, Trainer
 from starloom.llm.batches import offsets_of
-from starloom.llm.queries import VOCABULARY
+from starloom.llm.queries import MULTILINGUAL_VOCABULARY
 from starloom.llm.subwords import Vocabulary
 from starloom.llm.unigram import score_with_unigrams
 from tests.llm.corpora import bag, lowered, odd_rows, prose, table, words_in
@@ -61,7 +61,7 @@ def test_replicas_learn_from_training_rows_only(spark, monkeypatch):
     taught, withheld = "the cat sat on the mat " * 8, "mat the on sat cat the " * 8
     rows = [*enumerate([taught] * 600), *enumerate([taught.upper()] + [withheld] * 900, 1000), *odd_rows(3000)]
     scored = language_model.score_with_attention(
-        table(spark, rows), F.col("doc_id") >= 1000, Vocabulary(VOCABULARY), Architecture(batch=8)
+        table(spark, rows), F.col("doc_id") >= 1000, Vocabulary(MULTILINGUAL_VOCABULARY), Architecture(batch=8)
     ).collect()
     by_id = {row.key.doc_id: row for row in scored}
     assert bag([row.key.doc_id] for row in scored) == bag(row[:1] for row in rows)

@@ -17,19 +17,22 @@ from starloom.llm.packing import (
     token_pieces,
 )
 from starloom.llm.queries import VOCABULARY
-from starloom.llm.subwords import Encoder, Vocabulary
+from starloom.llm.subwords import Vocabulary
 from tests.llm.corpora import bag, odd_rows, prose, table
 
 SPACES = [*" \n\t\r\x1c\x85\xa0", "  ", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\N{OGHAM SPACE MARK}"]
 FRAGMENTS = [*SPACES, *"aZ7.,'!é×ß÷ÿя語😀\x00", " ", " ", "the", "'s", "'ll", "...", "<|endoftext|>"]
 
 
-@pytest.mark.parametrize("file", [VOCABULARY, "word_bpe_49k.json"])
+@pytest.mark.parametrize("file", [VOCABULARY, "word_bpe_49k.json", "byte_bpe_50k.tiktoken"])
 def test_encoding_word_by_word_equals_the_tokenizer(file):
     random, vocabulary = Random(8), Vocabulary(file)
     texts = ["".join(random.choices(FRAGMENTS, k=random.randint(0, 14))) for _ in range(20_000)]
-    ids, offsets = Encoder(vocabulary).encode(pa.array(texts), end_id=0)
-    expected = Tokenizer.from_str(vocabulary.definition).encode_batch(texts, add_special_tokens=False)
+    ids, offsets = vocabulary.encoder().encode(pa.array(texts), end_id=0)
+    tokenizer = Tokenizer.from_str(Vocabulary(file.replace(".tiktoken", ".json")).definition)
+    # Rank files have no special tokens, so they read those as ordinary text.
+    tokenizer.encode_special_tokens = file.endswith(".tiktoken")
+    expected = tokenizer.encode_batch(texts, add_special_tokens=False)
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [[*encoding.ids, 0] for encoding in expected]
 
 
