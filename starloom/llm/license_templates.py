@@ -56,7 +56,7 @@ TEMPLATES = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files",
     ),
-    Template("apache-2", "apache", "Licensed under the Apache License, Version 2.0"),
+    Template("apache-2", "apache-mozilla", "Licensed under the Apache License, Version 2.0"),
     Template("bsd", "bsd", "Released under the BSD License"),
     Template(
         "bsd",
@@ -70,7 +70,7 @@ TEMPLATES = (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted",
     ),
-    Template("mpl-2", "apache", "Licensed under the Mozilla Public License, Version 2.0"),
+    Template("mpl-2", "apache-mozilla", "Licensed under the Mozilla Public License, Version 2.0"),
     Template("mpl-2", "mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     Template("unlicense", "unlicense", "This is free and unencumbered software released into the public domain"),
     Template("cc0", "cc0", "CC0 1.0 Universal Public Domain Dedication"),
