@@ -33,7 +33,8 @@ from starloom.operators.rows import select_as
 from starloom.sources.scratch import materialize, release
 
 PLACES = f"{KEY_FIELD}, start bigint, length bigint, bucket bigint, recurs boolean"
-RUNS = f"{KEY_FIELD}, start bigint, bucket bigint, digest binary, bytes binary"
+# In periodic text one row stands for several overlapping copies of a run; the last starts ``stretch`` bytes later.
+RUNS = f"{KEY_FIELD}, start bigint, stretch bigint, bucket bigint, digest binary, bytes binary"
 SPANS = "array<struct<start: bigint, end: bigint>>"
 SPAN_LISTS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -104,13 +105,13 @@ def _repeated_spans(runs: DataFrame, depth: int) -> DataFrame:
     """Per ``key``, the ``spans`` that tied suffixes cover; they may overlap."""
     tied = materialize(
         runs.groupBy("bucket", "bytes")
-        .count()
+        .agg(F.sum(1 + (F.col("stretch") > 0).cast("int")).alias("count"))
         .repartition(shuffle_partitions(runs.sparkSession), "bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_find_ties, depth=depth), f"digest binary, spans {SPANS}")
     )
-    found = skew_join(runs.select("key", "start", "digest"), tied, "digest").withColumn("span", F.explode("spans"))
-    span = F.struct(*[(F.col("start") + F.col("span")[end]).alias(end) for end in ("start", "end")])
+    found = skew_join(runs.drop("bucket", "bytes"), tied, "digest").withColumn("span", F.explode("spans"))
+    span = F.expr("struct(start + span.start AS start, start + stretch + span.end AS end)")
     return found.groupBy("key").agg(F.collect_set(span).alias("spans"))
 
 
@@ -125,22 +126,32 @@ def _fetch(batches: Batches) -> Batches:
         data, offsets = flat_bytes(batch["text"])
         row, _ = unfold(batch["runs"].value_lengths().to_numpy())
         start, length, bucket = (column.to_numpy() for column in batch["runs"].flatten().flatten())
-        placed = {"key": batch["key"].take(row), "start": start, "bucket": bucket}
-        yield pa.record_batch(placed | _contents(data, offsets[row] + start, length))
+        runs = _slices(data, offsets[row] + start, length)
+        yield _run_rows(batch["key"].take(row), start, np.zeros_like(start), bucket, runs)
 
 
 def _deal_again(batches: Batches, depth: int, seed: int) -> Batches:
     for batch in portions(batches, "bytes", BLOCK_BYTES):
         data, offsets = flat_bytes(batch["bytes"])
         row, start, length, bucket, _ = cut_runs(data, offsets, depth, seed)
-        placed = {"key": batch["key"].take(row), "start": batch["start"].to_numpy()[row] + start, "bucket": bucket}
-        yield pa.record_batch(placed | _contents(data, offsets[row] + start, length))
+        copies = {}
+        for at, run_in_row in enumerate(zip(_slices(data, offsets[row] + start, length), row.tolist())):
+            copies.setdefault(run_in_row, [at, at])[1] = at
+        first, last = np.array(list(copies.values())).T
+        start, runs = batch["start"].to_numpy()[row] + start, [run for run, _ in copies]
+        yield _run_rows(batch["key"].take(row[first]), start[first], start[last] - start[first], bucket[first], runs)
 
 
-def _contents(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> dict[str, pa.Array]:
+def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[bytes]:
     whole = data.tobytes()
-    runs = [whole[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())]
-    return {"digest": _digests(runs), "bytes": pa.array(runs, pa.binary())}
+    return [whole[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())]
+
+
+def _run_rows(
+    key: pa.Array, start: np.ndarray, stretch: np.ndarray, bucket: np.ndarray, runs: list[bytes]
+) -> pa.RecordBatch:
+    placed = {"key": key, "start": start, "stretch": stretch, "bucket": bucket}
+    return pa.record_batch(placed | {"digest": _digests(runs), "bytes": pa.array(runs, pa.binary())})
 
 
 def _digests(runs: list[bytes]) -> pa.Array:

@@ -75,6 +75,7 @@ def corpus():
     texts = [f"{prose(random, 70)}{shared}{prose(random, 70)}" for shared in [passage] * 25 + [line] * 25]
     texts += [f"1{exact}2", f"3{exact}4", f"5{short}6", f"7{short}8", split, split[:250], split[250:]]
     texts += [long, edited(random, long, 4), prose(random, 90) * 2, "é" * 201, "ö" * 200, "no " * 400 + "more"]
+    texts += [f"{prose(random, 9)} {'buy now ' * random.randint(45, 150)}{prose(random, 9)}" for _ in range(10)]
     return [*enumerate(texts), *odd_rows(12_000)]
 
 
