@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.layout import fits_broadcast, hot_key_rows, is_large, shuffle_partitions
@@ -27,6 +27,10 @@ MAX_HOT_KEYS = 1000
 SIGHTINGS = 100
 # Pieces land on tasks at random, so a task's share is made of several to even out collisions.
 PIECES_PER_TASK = 4
+# Putting out this many joined rows costs a task about as much as taking one in.
+OUTPUT_PER_INPUT = 100
+
+HotKeySource = DataFrame | Callable[[], Mapping[int, int]]
 
 
 @dataclass(frozen=True)
@@ -64,33 +68,63 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> HotKeys:
     return HotKeys(key_hash, {key: PIECES_PER_TASK * min(count // sightings, tasks) for key, count in hottest})
 
 
+def hot_key_sketch(keys: Sequence[str]) -> Column:
+    """An aggregate of bounded size from which :func:`sketched_hot_keys` tells the hot keys, sparing them a scan."""
+    return F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MAX_HOT_KEYS), F.lit(MAX_HOT_KEYS))
+
+
+def sketched_hot_keys(spark: SparkSession, keys: Sequence[str], sketch: Sequence[tuple[int, int]]) -> HotKeys:
+    """Like :func:`find_hot_keys`, from the value of :func:`hot_key_sketch`."""
+    least_rows, tasks = hot_key_rows(spark), shuffle_partitions(spark)
+    shares = {key: min(count // least_rows, tasks) for key, count in sketch}
+    return HotKeys(F.xxhash64(*keys), {key: PIECES_PER_TASK * share for key, share in shares.items() if share})
+
+
 def skew_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    like: HotKeySource | None = None,
 ) -> DataFrame:
     """``left.join(right, on, how)`` for a left side that may have hot keys and a right side that has none.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``left`` is costly to compute,
-    pass as ``like`` an earlier table with the same hot keys.
+    pass as ``like`` an earlier table with the same hot keys, or a function that knows their pieces.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported join type {how!r}")
     keys = _as_list(on)
     if not is_large(left) or fits_broadcast(right):
         return left.join(right, keys, how)
-    hot = find_hot_keys(left if like is None else like, _typed_as(left, keys))
+    typed = _typed_as(left, keys)
+    hot = HotKeys(F.xxhash64(*typed), like()) if callable(like) else find_hot_keys(like or left, typed)
     return _salted_join(left, hot, right, HotKeys(hot.key_hash), keys, how)
 
 
 def fanout_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """A many-to-many inner join. A key that is hot on either side is split on the side where it is hotter."""
+    """A many-to-many inner join. A key that takes in or puts out too many rows is split on its larger side."""
     keys, sides = _as_list(on), (left, right)
     if not any(map(is_large, sides)) or any(map(fits_broadcast, sides)):
         return left.join(right, keys)
-    in_left, in_right = (find_hot_keys(side, _typed_as(left, keys)) for side in sides)
-    left_pieces = {key: count for key, count in in_left.pieces.items() if count >= in_right.pieces.get(key, 0)}
-    right_pieces = {key: count for key, count in in_right.pieces.items() if key not in left_pieces}
-    key_hash = in_left.key_hash
-    return _salted_join(left, HotKeys(key_hash, left_pieces), right, HotKeys(key_hash, right_pieces), keys, "inner")
+    least_rows, tasks = hot_key_rows(left.sparkSession), shuffle_partitions(left.sparkSession)
+    share, key_hash = min(SIGHTINGS, least_rows) / least_rows, F.xxhash64(*_typed_as(left, keys))
+    samples = [
+        side.sample(share, seed=at).select(key_hash.alias("key"), F.lit(at).alias("side"))
+        for at, side in enumerate(sides)
+    ]
+    in_left, in_right = (F.count_if(F.col("side") == at) / share for at in range(2))
+    work = F.greatest(in_left, in_right, in_left * in_right / OUTPUT_PER_INPUT)
+    needs = samples[0].union(samples[1]).groupBy("key").agg(in_left < in_right, (work / least_rows).alias("tasks"))
+    pieces = {}, {}
+    for key, larger_side, needed in needs.filter("tasks >= 1").orderBy(F.desc("tasks")).take(MAX_HOT_KEYS):
+        pieces[larger_side][key] = PIECES_PER_TASK * int(min(needed, tasks))
+    return _salted_join(left, HotKeys(key_hash, pieces[0]), right, HotKeys(key_hash, pieces[1]), keys, "inner")
+
+
+def within_range(history: DataFrame, recent: DataFrame, column: str) -> DataFrame:
+    """The part of ``history`` between the lowest and highest ``column`` of ``recent``; the scan skips the rest."""
+    return history.filter(F.col(column).between(*recent.agg(F.min(column), F.max(column)).first()))
 
 
 def join_each(rows: DataFrame, lookups: Sequence[tuple[DataFrame, str]], how: str = "inner") -> DataFrame:
@@ -101,7 +135,7 @@ def join_each(rows: DataFrame, lookups: Sequence[tuple[DataFrame, str]], how: st
     return joined
 
 
-def mark_matches(rows: DataFrame, keys: DataFrame, flag: str, like: DataFrame | None = None) -> DataFrame:
+def mark_matches(rows: DataFrame, keys: DataFrame, flag: str, like: HotKeySource | None = None) -> DataFrame:
     """Add the boolean column ``flag``: whether ``keys``, whose rows are distinct, has one equal in all its columns."""
     marked = skew_join(rows, keys.withColumn(flag, F.lit(True)), keys.columns, "left", like)
     return marked.select(*rows.columns, F.col(flag).isNotNull().alias(flag))

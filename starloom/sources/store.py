@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.logic import all_labels
+from starloom.operators.layout import is_large
 from starloom.operators.rows import add_columns
 from starloom.session import in_parallel
 from starloom.sources import files
@@ -41,6 +42,11 @@ def _new_folder() -> str:
     return f"data/{WRITE_LEVEL}=w{uuid4().hex}"
 
 
+def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Give each task of a large write few partitions and an even share, or every task makes a file in each."""
+    return rows.hint("rebalance", *partition_by) if partition_by and is_large(rows) else rows
+
+
 class Snapshot:
     """The tables and properties that one manifest lists."""
 
@@ -83,7 +89,7 @@ class Snapshot:
         return self._manifest["tables"][table]
 
     def _scan(self, table: str, folders: Sequence[str], schema: StructType) -> DataFrame:
-        partitioned = self._entry(table)["partition_by"]
+        partitioned = folders and self._entry(table)["partition_by"]
         options = {"basePath": f"{self.root}/data"} if partitioned else {"recursiveFileLookup": True}
         reader = self.spark.read.schema(schema).options(**options)
         return reader.parquet(*[f"{self.root}/{folder}" for folder in folders]).select(schema.names)
@@ -140,7 +146,8 @@ class Transaction(Snapshot):
             for name in dict.fromkeys(chain(*columns.values()))
         ]
         routed = rows.withColumn(TABLE_LEVEL, F.explode(all_labels(destinations))).select(destination, *kept)
-        levels = [TABLE_LEVEL, *dict.fromkeys(chain(*(entry["partition_by"] for entry in entries.values())))]
+        partition_by = list(dict.fromkeys(chain(*(entry["partition_by"] for entry in entries.values()))))
+        routed, levels = _gathered(routed, partition_by), [TABLE_LEVEL, *partition_by]
         counts = {table: F.count_if(destination == table) for table in destinations}
         folder = _new_folder()
         figures = write_measured(routed, f"{self.root}/{folder}", levels, **counts, **measures)
@@ -212,7 +219,7 @@ class Transaction(Snapshot):
 
     def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str], measures: dict) -> tuple[str, dict]:
         folder = f"{_new_folder()}/{TABLE_LEVEL}={table}"
-        return folder, write_measured(rows, f"{self.root}/{folder}", partition_by, **measures)
+        return folder, write_measured(_gathered(rows, partition_by), f"{self.root}/{folder}", partition_by, **measures)
 
     def _conform(self, table: str, rows: DataFrame, *extra: str) -> DataFrame:
         schema = StructType.fromJson(self._entry(table)["schema"])

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators import movelog
 from starloom.operators.joins import fanout_join, repeated_join, skew_join
-from starloom.operators.ordering import list_heads, next_match, number_rows, rank_in_groups, shift_keys, top_per_group
+from starloom.operators.layout import DEFAULT_HOT_KEY_ROWS, HOT_KEY_SETTING
+from starloom.operators.ordering import list_heads, next_match, number_rows, rank_in_groups, top_per_group
 from starloom.operators.replacements import net_replacements
 from starloom.plans.games import expected_sql as games_sql
 from starloom.sources.tables import read_table
@@ -70,10 +71,12 @@ def test_numbers_run_on_across_partitions(left, many_partitions):
     assert tuples_of(numbered, "number", "n") == [(number, n) for number, (n, _) in enumerate(in_order, start=101)]
 
 
-def test_keys_of_far_apart_ids_do_not_overflow(spark):
-    ids = [-(2**63), 0, 2**63 - 1]
-    keyed = shift_keys(spark.createDataFrame(zip(ids), "id bigint"), "id", "key", 2**62, min(ids), max(ids))
-    assert tuples_of(keyed) == list(zip(ids, range(2**62 + 1, 2**62 + 4)))
+def test_key_that_is_hot_only_by_its_output_is_spread_over_tasks(spark, many_partitions):
+    spark.conf.set(HOT_KEY_SETTING, DEFAULT_HOT_KEY_ROWS)
+    left, right = (spark.range(6000).selectExpr(f"id AS {name}", "int(id < 0) AS key") for name in "ab")
+    per_task = dict(tuples_of(fanout_join(left, right, "key").groupBy(F.spark_partition_id()).count()))
+    assert sum(per_task.values()) == 6000**2
+    assert max(per_task.values()) < 6000**2 / 2
 
 
 def test_ranks_and_leaders_within_groups(left, many_partitions):

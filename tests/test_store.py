@@ -1,5 +1,6 @@
 """Stored tables, scratch space and document files."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.sources import store as store_module
 from starloom.sources.documents import read_documents
-from starloom.sources.scratch import materialize, scratch_dir
+from starloom.sources.scratch import materialize, release, scratch_dir
 from starloom.sources.store import DELETED, TableStore, load_table, publish, save_table
 from tests.support.compare import tuples_of
 
@@ -98,3 +99,20 @@ def test_routed_rows_reach_plain_and_partitioned_tables(spark, store):
     assert tuples_of(store.read("items"))[2:] == [(2, "old"), (3, "new"), (4, "new")]
     assert tuples_of(store.read("sided")) == [(3, 1), (7, 1), (8, 0)]
     assert store.read("unused").isEmpty()
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    scratch = materialize(given)
+    folder = Path(scratch.inputFiles()[0].removeprefix("file:")).parent
+    release(given, scratch.filter("id > 0"))
+    assert given.count() == scratch.count() == 3
+    release(scratch)
+    assert not folder.exists()
+
+
+def test_large_partitioned_write_makes_one_file_per_small_partition(spark, store, as_if_huge):
+    with store.transaction() as transaction:
+        transaction.replace("sided", spark.range(0, 900, numPartitions=9).withColumn("side", F.col("id") % 3), ["side"])
+    assert len(store.read("sided").inputFiles()) == 3
