@@ -17,7 +17,6 @@ Order = Sequence[Column | str]
 # monotonically_increasing_id keeps the row's place within its partition in this many low bits.
 ROW_BITS = 33
 MAX_KEY = 2**63 - 1
-MAX_KEY_SPAN = 2**44
 
 
 def ordered_listing(rows: DataFrame, by: Sequence[str], limit: int | None = None) -> DataFrame:
@@ -41,17 +40,6 @@ def number_rows(rows: DataFrame, order_by: Order, name: str, after: int = 0, in_
     return placed.withColumn(name, first_of_range + F.col(name).bitwiseAND((1 << ROW_BITS) - 1))
 
 
-def shift_keys(rows: DataFrame, source: str, name: str, after: int, low: int, high: int) -> DataFrame:
-    """Add unique keys above ``after`` in the order of ``source``, a unique id from ``low`` to ``high``.
-
-    Shifting the ids needs no shuffle but keeps their gaps. Ids so far apart that this would use up
-    the key space are numbered instead.
-    """
-    if high - low >= min(MAX_KEY_SPAN, MAX_KEY - after):
-        return number_rows(rows, [source], name, after)
-    return rows.withColumn(name, F.col(source) - low + (after + 1))
-
-
 def highest(rows: DataFrame, column: Column | str) -> int:
     """The highest value of an id column; 0 for an empty table."""
     return rows.agg(F.max(column)).first()[0] or 0

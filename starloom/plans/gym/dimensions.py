@@ -1,4 +1,4 @@
-"""Jobs that extend the date and member dimensions."""
+"""Jobs that extend, refresh and repair the dimensions."""
 
 from __future__ import annotations
 
@@ -7,16 +7,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.text import word
-from starloom.operators.constraints import require_keys
+from starloom.functions.logic import all_present
+from starloom.functions.text import one_edit_keys, word
+from starloom.operators.connectivity import connected_components
+from starloom.operators.constraints import IntegrityError, require_keys, require_none
 from starloom.operators.joins import mark_matches, skew_join
+from starloom.operators.layout import spread
 from starloom.operators.ordering import highest, number_rows
-from starloom.operators.rows import dedupe_keep_first
+from starloom.operators.rows import dedupe_keep_first, select_as, union_all
 from starloom.operators.warehouse import missing_days
 from starloom.plans.gym.rules import LOAD_PERIOD, with_gym
+from starloom.plans.gym.warehouse import open_warehouse
+from starloom.sources.scratch import materialize, materialize_measured
 from starloom.sources.store import TableStore
 from starloom.sources.tables import read_table, read_tables
 
+# The dimensions that are kept up to date, each with its id and its code.
+DIMENSION_KEYS = {"dim_gym": ("gym_id", "gym_code"), "dim_member": ("member_id", "personal_code")}
 TWO_WORDS = r"^[^ ]+ [^ ]+\z"
 
 
@@ -64,3 +71,93 @@ def member_key_append(spark: SparkSession, input_dir: str, warehouse_dir: str |
         transaction.append("dim_member", enrolled.drop("v_id"))
         require_keys({"dim_member": transaction.read("dim_member").select("member_id", "personal_code")})
     return store.read("dim_member").withColumn("added", F.col("member_id") > last_id)
+
+
+def merge_dimensions(store: TableStore, gyms: DataFrame, members: DataFrame) -> DataFrame:
+    """Insert missing rows and overwrite differing ones, by id; return each as (table_name, row_id, change).
+
+    Stored rows that the sources lack stay, since facts may refer to them, and members who were
+    merged into others don't come back. Null or repeated ids and codes are refused, and nothing changes.
+    """
+    sources = {"dim_gym": gyms, "dim_member": members}
+    require_keys({table: sources[table].select(*keys) for table, keys in DIMENSION_KEYS.items()})
+    if store.has("member_cards"):
+        merged_away = store.read("member_cards").filter("member_id != kept_member_id")
+        sources["dim_member"] = members.join(merged_away, "member_id", "left_anti")
+    changes = []
+    with store.transaction() as transaction:
+        for table, (id_col, _) in DIMENSION_KEYS.items():
+            stored = store.read(table)
+            differing = sources[table].select(stored.columns).subtract(stored)
+            marked = mark_matches(differing, stored.select(id_col), "known")
+            marked, figures = materialize_measured(marked, changed=F.count_if("known"))
+            if figures["rows"]:
+                transaction.replace(table, stored.join(marked, id_col, "left_anti").unionByName(marked.drop("known")))
+            changed = figures["changed"]
+            transaction.report(f"{table}_refresh", inserted=figures["rows"] - changed, changed=changed)
+            change = F.when(F.col("known"), "changed").otherwise("inserted")
+            changes.append(select_as(marked, table_name=F.lit(table), row_id=id_col, change=change))
+        require_keys({table: transaction.read(table).select(*keys) for table, keys in DIMENSION_KEYS.items()})
+    return union_all(changes)
+
+
+def refresh_dimensions(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Bring a warehouse's gyms and members up to date, so that their visits load with the next pass.
+
+    Facts and the review queue stay as they are. Returns the rows that were inserted or changed.
+    """
+    store = open_warehouse(spark, input_dir, warehouse_dir)
+    return merge_dimensions(store, *read_tables(spark, input_dir, "gyms", "gym_members"))
+
+
+def same_person_links(members: DataFrame) -> DataFrame:
+    """Links (src, dst) that connect all namesakes whose cards are at most one edit apart.
+
+    Cards with a common one-edit key are all that close to each other, so each needs a link to the
+    first of them only.
+    """
+    person = ["last_name", "first_name", "key"]
+    keyed = spread(members.filter(all_present(members.columns)), "member_id")
+    keyed = keyed.withColumn("key", F.explode(one_edit_keys(F.col("personal_code"))))
+    first = F.when(F.count("*") > 1, F.min(F.struct("member_id", "personal_code")))
+    shared = materialize(keyed.groupBy(person).agg(first.alias("first")).dropna(subset="first"))
+    close = skew_join(keyed, shared, person).filter(F.levenshtein("personal_code", "first.personal_code", 1) >= 0)
+    return select_as(close, src="member_id", dst="first.member_id")
+
+
+def member_duplicate_merge(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Merge members who were enrolled twice under similar cards, and move their visits to the one who stays.
+
+    Namesakes whose cards are connected by single edits are one person, who keeps the lowest id. The
+    table ``member_cards`` maps every card to that id, so later visits on an old card still load.
+    Returns every former member with their survivor and their facts before and after.
+    """
+    store = open_warehouse(spark, input_dir, warehouse_dir)
+    members, facts = store.read("dim_member"), store.read("fact_visit")
+    people = connected_components(members.withColumnRenamed("member_id", "id"), same_person_links(members))
+    people = materialize(people.withColumnsRenamed({"id": "member_id", "group_id": "kept_member_id"}))
+    removed = people.filter("member_id != kept_member_id")
+    removed = materialize(select_as(removed, "member_id", survivor="kept_member_id"))
+
+    def moved(rows: DataFrame, column: str) -> DataFrame:
+        joined = skew_join(rows, removed.withColumnRenamed("member_id", column), column, "left")
+        return joined.withColumn(column, F.coalesce("survivor", column)).select(rows.columns)
+
+    cards = people.select("personal_code", "member_id", "kept_member_id")
+    if store.has("member_cards"):
+        merged_earlier = store.read("member_cards").filter("member_id != kept_member_id")
+        cards = cards.unionByName(moved(merged_earlier, "kept_member_id"))
+    with store.transaction() as transaction:
+        survivors = people.filter("member_id = kept_member_id").select(members.columns)
+        transaction.replace_all(dim_member=survivors, member_cards=cards)
+        written = transaction.replace("fact_visit", moved(facts, "member_id"), ["visit_month"])
+        if written["rows"] != (stored := facts.count()):
+            raise IntegrityError(f"{written['rows']} facts after the merge, {stored} before")
+        orphans = skew_join(transaction.read("fact_visit").select("member_id"), removed, "member_id", "left_semi")
+        require_none(orphans, "Facts of removed members")
+
+    report = people.select("member_id", "personal_code", "kept_member_id", "group_size")
+    for name, rows in {"facts_before": facts, "facts_after": store.read("fact_visit")}.items():
+        counts = rows.groupBy("member_id").agg(F.count("*").alias(name))
+        report = report.join(counts, "member_id", "left").fillna(0, name)
+    return report

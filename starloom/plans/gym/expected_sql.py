@@ -136,8 +136,8 @@ UNION ALL SELECT 'staging', count(*), max(v_id) FROM staged_visits
 """
 
 _LOADED = f"""
-SELECT v_id, (SELECT coalesce(max(visit_id), 0) FROM visit_facts) + 1
-             + (v_id - (SELECT min(v_id) FROM staged_visits)) AS visit_id, {_FACT}
+SELECT v_id, (SELECT coalesce(max(visit_id), 0) FROM visit_facts) + row_number() OVER (ORDER BY v_id) AS visit_id,
+       {_FACT}
 FROM fated WHERE fate = 'loaded'
 """
 LOADED_FACTS = f"{_PASS} {_LOADED}"
@@ -388,3 +388,26 @@ SELECT gym_code, year_number, month_number_of_year, count(*) AS visits, sum(visi
 FROM visit_facts JOIN gyms USING (gym_id) JOIN calendar_days ON date_key = visit_date_key
 GROUP BY ALL
 """
+
+MERGED_MEMBERS = """
+WITH RECURSIVE namesakes AS (
+    SELECT a.member_id AS one, b.member_id AS other, a.personal_code AS x, b.personal_code AS y
+    FROM gym_members a JOIN gym_members b USING (last_name, first_name)
+),
+matches AS (
+    SELECT DISTINCT one, other FROM (SELECT *, unnest(range(length(x) + 1)) AS n FROM namesakes)
+    WHERE x[:n] = y[:n] AND (x[n + 2:] = y[n + 2:] OR x[n + 2:] = y[n + 1:] OR x[n + 1:] = y[n + 2:])
+),
+reached(member_id, other) AS (
+    SELECT member_id, member_id FROM gym_members
+    UNION SELECT member_id, m.other FROM reached r JOIN matches m ON m.one = r.other
+),
+people AS (
+    SELECT member_id, min(other) AS kept_member_id, count(*) AS group_size,
+           (SELECT count(*) FROM visit_facts f WHERE f.member_id = reached.member_id) AS facts_before
+    FROM reached GROUP BY member_id
+)
+SELECT member_id, personal_code, kept_member_id, group_size, facts_before,
+       if(member_id = kept_member_id, sum(facts_before) OVER (PARTITION BY kept_member_id), 0)::BIGINT AS facts_after
+FROM gym_members JOIN people USING (member_id)
+"""

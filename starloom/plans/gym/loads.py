@@ -11,7 +11,7 @@ from starloom.plans.gym import warehouse
 from starloom.plans.gym.rules import PASSES, TIMES, Cleaning, as_staging, clean_merged, clean_paired
 from starloom.plans.gym.warehouse import FACT_VALUES
 from starloom.sources.store import TableStore
-from starloom.sources.tables import read_table
+from starloom.sources.tables import read_table, read_tables
 
 TABLE_IDS = {
     "dim_gym": "gym_id",
@@ -28,7 +28,8 @@ def warehouse_setup(spark: SparkSession, input_dir: str, warehouse_dir: str | No
     Returns each table's row count and highest id as read back.
     """
     store = TableStore(spark, warehouse_dir)
-    warehouse.create_warehouse(store, input_dir, as_staging(read_table(spark, input_dir, "staged_visits")))
+    *sources, raw = read_tables(spark, input_dir, *warehouse.WAREHOUSE_SOURCES, "staged_visits")
+    warehouse.create_warehouse(store, *sources, as_staging(raw))
     return union_all(
         store.read(table).agg(
             F.lit(table).alias("table_name"),
@@ -42,7 +43,8 @@ def warehouse_setup(spark: SparkSession, input_dir: str, warehouse_dir: str | No
 def visit_etl_load(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Clean all staged visits in one pass, load the good ones and leave the rest for review.
 
-    Returns the loaded facts, each with the ``v_id`` of its staged row.
+    Run on an existing warehouse, it catches up with the rows that have arrived since, even under a
+    finished batch number. Returns the facts that this run loaded, each with the ``v_id`` of its row.
     """
     return _load_at_once(spark, input_dir, warehouse_dir, clean_merged)
 
@@ -57,15 +59,18 @@ def visit_etl_incremental(
 ) -> DataFrame:
     """Load delivery after delivery, or only ``batch_no``, retrying leftover rows with each.
 
-    Late halves thus complete earlier visits, and resent visits are skipped.
+    Late halves thus complete earlier visits, and resent visits are skipped. New rows of a finished
+    delivery are counted and wait in staging for the next pass. Returns the facts that this run loaded.
     """
     store = warehouse.open_warehouse(spark, input_dir, warehouse_dir)
-    raw = read_table(spark, input_dir, "staged_visits")
+    raw, passes_before = read_table(spark, input_dir, "staged_visits"), store.get("passes")
     if batch_no is None:
         load_each_delivery(store, raw)
     else:
+        raw = raw.filter(F.col("batch_no") == batch_no)
+        warehouse.queue_stragglers(store, raw)
         warehouse.load_delivery(store, raw, {batch_no}.intersection(warehouse.pending_batches(store, raw)))
-    return warehouse.loaded_facts(store).select("v_id", "visit_id", "loaded_batch", *FACT_VALUES)
+    return warehouse.loaded_facts(store, passes_before).select("v_id", "visit_id", "loaded_batch", *FACT_VALUES)
 
 
 def visit_etl_restart(spark: SparkSession, input_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -105,6 +110,7 @@ def review_queue_archive(
     """
     store = warehouse.open_warehouse(spark, input_dir, warehouse_dir)
     raw = read_table(spark, input_dir, "staged_visits")
+    warehouse.queue_stragglers(store, raw)
     for batch_no in warehouse.pending_batches(store, raw):
         with store.transaction() as transaction:
             warehouse.write_pass(transaction, raw, {batch_no})
@@ -114,12 +120,13 @@ def review_queue_archive(
 
 def load_each_delivery(store: TableStore, raw: DataFrame) -> None:
     """Give every delivery in ``raw`` that is not finished its own pass, in ascending order."""
+    warehouse.queue_stragglers(store, raw)
     for batch_no in warehouse.pending_batches(store, raw):
         warehouse.load_delivery(store, raw, [batch_no])
 
 
 def _load_at_once(spark: SparkSession, input_dir: str, warehouse_dir: str | None, clean: Cleaning) -> DataFrame:
     store = warehouse.open_warehouse(spark, input_dir, warehouse_dir)
-    raw = read_table(spark, input_dir, "staged_visits")
-    warehouse.load_delivery(store, raw, warehouse.pending_batches(store, raw), clean)
-    return warehouse.loaded_facts(store).select("v_id", "visit_id", *FACT_VALUES)
+    passes_before = store.get("passes")
+    warehouse.load_new_rows(store, read_table(spark, input_dir, "staged_visits"), clean)
+    return warehouse.loaded_facts(store, passes_before).select("v_id", "visit_id", *FACT_VALUES)

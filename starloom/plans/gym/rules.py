@@ -41,8 +41,8 @@ DAY_PARTS = (*DAY_PART_BANDS, OTHER_DAY_PART)
 # The days that a load adds to the calendar.
 LOAD_PERIOD = (date(2025, 1, 1), date(2025, 12, 31))
 
-# A way to get from staging, members and gyms to distinct, validated rows.
-Cleaning = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+# A way to get from staging, members, gyms and the hot ``CARD_DAY`` values, if known, to distinct, validated rows.
+Cleaning = Callable[[DataFrame, DataFrame, DataFrame, HotKeys | None], DataFrame]
 
 
 def read_times(raw: DataFrame) -> DataFrame:
@@ -108,17 +108,17 @@ def drop_repeats(completed: DataFrame) -> DataFrame:
     return add_columns(dedupe_keep_first(completed.drop(*MEASURES, "donor"), SAME_ROW, "v_id"), MEASURES)
 
 
-def clean_merged(staging: DataFrame, members: DataFrame, gyms: DataFrame) -> DataFrame:
+def clean_merged(staging: DataFrame, members: DataFrame, gyms: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Repair names, merge halves, drop repeats and flag what a person must look at.
 
     Hot days are cleaned apart, so that for all the others one shuffle serves both merging and dropping.
     """
-    parts = find_hot_keys(staging, CARD_DAY).split(staging)
-    return validate(union_all(drop_repeats(merge_halves(part, members, gyms, hot)) for part, hot in parts))
+    parts = (hot or find_hot_keys(staging, CARD_DAY)).split(staging)
+    return validate(union_all(drop_repeats(merge_halves(part, members, gyms, days)) for part, days in parts))
 
 
-def clean_paired(staging: DataFrame, members: DataFrame, gyms: DataFrame) -> DataFrame:
-    """Like :func:`clean_merged`, but with halves paired in time order."""
+def clean_paired(staging: DataFrame, members: DataFrame, gyms: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Like :func:`clean_merged`, but with halves paired in time order, which treats ``hot`` days like any other."""
     return validate(drop_repeats(pair_halves(staging, members, gyms)))
 
 

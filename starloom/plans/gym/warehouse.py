@@ -1,39 +1,42 @@
 """The stored star schema and the pass that moves staged visits into it.
 
 A warehouse is a :class:`~starloom.sources.store.TableStore` with the tables ``dim_gym``,
-``dim_member``, ``dim_date``, ``fact_visit``, ``staging`` and ``unresolved``. A pass commits its
-facts, its leftovers and the numbers of its deliveries together, so it happens exactly once however
-often it is stopped or repeated.
+``dim_member``, ``dim_date``, ``fact_visit``, ``staging`` and ``unresolved``. Two narrow logs say
+which rows took part in which pass (``pass_rows``) and what became of those that gave no fact
+(``pass_fates``). A pass commits all of this together, so it happens exactly once however often it is
+stopped or repeated, and a row counts as new by its ``v_id`` alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.logic import first_label, holds
 from starloom.operators.constraints import require_keys
-from starloom.operators.ordering import shift_keys
-from starloom.operators.rows import add_columns
+from starloom.operators.joins import hot_key_sketch, sketched_hot_keys, skew_join, within_range
+from starloom.operators.ordering import number_rows
+from starloom.operators.rows import add_columns, select_as
 from starloom.operators.warehouse import count_attempt, fill_date_dimension, missing_days, requeue
-from starloom.plans.gym.rules import FLAG, LOAD_PERIOD, PASSES, Cleaning, as_staging, clean_merged
+from starloom.plans.gym.rules import CARD_DAY, FLAG, LOAD_PERIOD, PASSES, Cleaning, as_staging, clean_merged
 from starloom.session import in_parallel
 from starloom.sources.store import Snapshot, TableStore, Transaction
 from starloom.sources.tables import read_tables
 
+WAREHOUSE_SOURCES = ("gyms", "gym_members", "calendar_days", "visit_facts")
 STAGING_SCHEMA = (
     "v_id bigint, batch_no int, visit_date date, gym_code string, personal_code string, visitor_name string, "
     f"time_in int, time_out int, {FLAG} int, {PASSES} int, day_part string, visit_duration int"
 )
 # Two facts equal in these are the same visit.
 FACT_VALUES = ("gym_id", "member_id", "visit_date_key", "visit_duration", "day_part")
-# Where a loaded fact came from: its staged row, the delivery that loaded it and the passes that took.
-FACT_LINEAGE = {"v_id": "bigint", "loaded_batch": "int", PASSES: "int"}
+# Where a loaded fact came from: its staged row, the pass and delivery that loaded it and the passes that took.
+FACT_LINEAGE = {"v_id": "bigint", "pass_no": "int", "loaded_batch": "int", PASSES: "int"}
 # The table in which the rows of each fate end up. Those whose fact is present already are dropped.
 DESTINATIONS = {"loaded": "fact_visit", "review": "staging", "unresolved": "unresolved"}
 
@@ -49,8 +52,14 @@ class Star(NamedTuple):
 
     @classmethod
     def of(cls, warehouse: Snapshot) -> Star:
-        tables = [warehouse.read(table) for table in ("dim_gym", "dim_member", "dim_date", "fact_visit")]
-        return cls(*tables, warehouse.get("last_visit_id"))
+        """The stored star. The card of a member who was merged into another stands for that other one."""
+        gyms, members, dates, facts = map(warehouse.read, ("dim_gym", "dim_member", "dim_date", "fact_visit"))
+        if warehouse.has("member_cards"):
+            merged = warehouse.read("member_cards").filter("member_id != kept_member_id")
+            cards = select_as(merged, "personal_code", member_id="kept_member_id")
+            cards = cards.join(members.select("personal_code"), "personal_code", "left_anti")
+            members = members.unionByName(skew_join(cards, members.drop("personal_code"), "member_id"))
+        return cls(gyms, members, dates, facts, warehouse.get("last_visit_id"))
 
 
 def empty_staging(spark: SparkSession) -> DataFrame:
@@ -71,11 +80,10 @@ def warehouse_keys(
     }
 
 
-def create_warehouse(store: TableStore, input_dir: str, staging: DataFrame) -> None:
+def create_warehouse(
+    store: TableStore, gyms: DataFrame, members: DataFrame, days: DataFrame, facts: DataFrame, staging: DataFrame
+) -> None:
     """Write the star schema and ``staging``, replacing earlier copies unless a key is null or repeated."""
-    gyms, members, days, facts = read_tables(
-        store.spark, input_dir, "gyms", "gym_members", "calendar_days", "visit_facts"
-    )
     keys = warehouse_keys(gyms, members, days, facts, staging)
     calendar = fill_date_dimension(days, *LOAD_PERIOD)
     facts = _by_month(add_columns(facts, FACT_LINEAGE))
@@ -88,6 +96,11 @@ def create_warehouse(store: TableStore, input_dir: str, staging: DataFrame) -> N
             partial(require_keys, keys),
         )
         transaction.declare("unresolved", StructType.fromDDL(STAGING_SCHEMA))
+        transaction.declare("pass_rows", StructType.fromDDL("v_id bigint, pass_no int"))
+        transaction.declare("pass_fates", StructType.fromDDL("v_id bigint, pass_no int, fate string"))
+        if transaction.has("member_cards"):
+            transaction.declare("member_cards", transaction.read("member_cards").schema)
+        transaction.set("passes", 0)
         transaction.set("last_visit_id", written_facts["last"] or 0)
         transaction.set("last_v_id", written_staging["last"] or 0)
         transaction.set("staged_batches", sorted(written_staging["batches"]))
@@ -98,7 +111,8 @@ def open_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str | Non
     """The warehouse, with a calendar that covers the load period. It is created on first use."""
     store = TableStore(spark, warehouse_dir)
     if not store.has("fact_visit"):
-        create_warehouse(store, input_dir, store.read_or("staging", empty_staging(spark)))
+        sources = read_tables(spark, input_dir, *WAREHOUSE_SOURCES)
+        create_warehouse(store, *sources, store.read_or("staging", empty_staging(spark)))
         return store
     with store.transaction() as transaction:
         transaction.append("dim_date", missing_days(store.read("dim_date"), *LOAD_PERIOD))
@@ -132,44 +146,78 @@ def decide_fates(validated: DataFrame, dates: DataFrame, facts: DataFrame) -> Da
     )
 
 
-def run_etl(star: Star, staging: DataFrame, clean: Cleaning = clean_merged) -> DataFrame:
-    """One pass: the distinct cleaned rows with their pass counter raised, their ``fate`` and a new ``visit_id``.
+def run_etl(
+    star: Star, staging: DataFrame, clean: Cleaning = clean_merged, overview: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """One pass: the distinct cleaned rows with their pass counter raised and their ``fate``.
 
-    Only the fact partitions of months that occur in ``staging`` are read.
+    The loaded ones have the next ``visit_id`` values, in order of arrival. Only the fact partitions
+    of months that occur in ``staging`` are read. Pass its ``overview`` if that has been measured.
     """
-    extent = staging.agg(F.collect_set(F.trunc("visit_date", "month")), F.min("v_id"), F.max("v_id"))
-    cleaned, (months, low, high) = in_parallel(
-        staging.sparkSession, partial(clean, staging, star.members, star.gyms), extent.first
-    )
-    decided = decide_fates(cleaned, star.dates, star.facts.filter(F.col("visit_month").isin(months)))
-    return shift_keys(count_attempt(decided, PASSES), "v_id", "visit_id", star.last_visit_id, low or 0, high or 0)
+    if overview is None:
+        overview = staging.agg(*[measure.alias(name) for name, measure in overview_measures().items()]).first()
+    hot = sketched_hot_keys(staging.sparkSession, CARD_DAY, overview["busy_days"])
+    facts = star.facts.filter(F.col("visit_month").isin(overview["months"]))
+    decided = count_attempt(decide_fates(clean(staging, star.members, star.gyms, hot), star.dates, facts), PASSES)
+    loaded = F.col("fate") == "loaded"
+    numbered = number_rows(decided, [~loaded, "v_id"], "visit_id", star.last_visit_id)
+    return numbered.withColumn("visit_id", F.when(loaded, F.col("visit_id")))
+
+
+def overview_measures() -> dict[str, Column]:
+    """What a pass must know of its rows beforehand: their months, and the cards that are hot on a day."""
+    return {"months": F.collect_set(F.trunc("visit_date", "month")), "busy_days": hot_key_sketch(CARD_DAY)}
 
 
 def run_incremental(star: Star, review: DataFrame, batch: DataFrame, clean: Cleaning = clean_merged) -> DataFrame:
     """One pass over a raw delivery together with the rows left for review, which are tried again."""
-    return run_etl(star, requeue(review, FLAG).unionByName(as_staging(batch)), clean)
+    return run_etl(star, _rows_of_pass(review, batch), clean)
+
+
+def _rows_of_pass(review: DataFrame, batch: DataFrame) -> DataFrame:
+    return requeue(review, FLAG).unionByName(as_staging(batch))
+
+
+def unseen_rows(warehouse: Snapshot, raw: DataFrame) -> DataFrame:
+    """The raw rows that are neither in staging nor have been in a pass."""
+    if not warehouse.get("staged_batches") and not warehouse.get("finished_batches"):
+        return raw
+    seen = warehouse.read("pass_rows").select("v_id").union(warehouse.read("staging").select("v_id"))
+    return raw.join(within_range(seen, raw, "v_id"), "v_id", "left_anti")
 
 
 def write_pass(transaction: Transaction, raw: DataFrame, batches: set[int], clean: Cleaning = clean_merged) -> None:
-    """Pass the leftovers and the given deliveries, taken from ``raw`` unless already staged, in a single write."""
+    """Pass the leftovers and the given deliveries: their staged rows, and those in ``raw`` not seen before.
+
+    The rows are read whole once. Before that, one scan of three columns logs them and takes their overview.
+    """
     staged, finished = set(transaction.get("staged_batches")), set(transaction.get("finished_batches"))
     staging, waiting = transaction.read("staging"), staged - finished - batches
-    batch_no = F.col("batch_no")
-    delivery = raw.filter(batch_no.isin(batches - staged))
-    decided = run_incremental(Star.of(transaction), staging.filter(~batch_no.isin(waiting)), delivery, clean)
+    batch_no, pass_no = F.col("batch_no"), transaction.get("passes") + 1
+    delivery, last_batch = raw.filter(batch_no.isin(batches)), max(batches or finished, default=0)
+    if batches & (staged | finished):
+        delivery = unseen_rows(transaction, delivery)
+    rows = _rows_of_pass(staging.filter(~batch_no.isin(waiting)), delivery)
+
+    overview, measures = Observation(), {**overview_measures(), "taken": F.count_if(F.col(PASSES).isNull())}
+    observed = rows.observe(overview, *[measure.alias(name) for name, measure in measures.items()])
+    transaction.append("pass_rows", select_as(observed, "v_id", pass_no=F.lit(pass_no)))
+    decided = run_etl(Star.of(transaction), rows, clean, overview.get)
 
     transaction.declare("staging", staging.schema)
     if waiting:
         transaction.append("staging", staging.filter(batch_no.isin(waiting)))
+    destinations = {table: F.col("fate") == fate for fate, table in DESTINATIONS.items()}
     figures = transaction.route(
-        _by_month(decided.withColumn("loaded_batch", F.lit(max(batches)))),
-        {table: F.col("fate") == fate for fate, table in DESTINATIONS.items()},
-        last_visit_id=F.max("visit_id"),
+        _by_month(decided.withColumns({"pass_no": F.lit(pass_no), "loaded_batch": F.lit(last_batch)})),
+        {**destinations, "pass_fates": F.col("fate") != "loaded"},
     )
-    if figures["fact_visit"]:
-        transaction.set("last_visit_id", figures["last_visit_id"])
+    counts = {fate: figures[table] for fate, table in DESTINATIONS.items()}
+    transaction.set("passes", pass_no)
+    transaction.set("last_visit_id", transaction.get("last_visit_id") + counts["loaded"])
     transaction.set("finished_batches", sorted(finished | batches))
-    transaction.report(f"pass_{max(batches)}", **{fate: figures[table] for fate, table in DESTINATIONS.items()})
+    transaction.set(f"pass_{last_batch}", counts)
+    transaction.report("last_pass", pass_no=pass_no, taken=overview.get["taken"], **counts)
 
 
 def archive_leftovers(transaction: Transaction, max_passes: int) -> None:
@@ -189,9 +237,38 @@ def load_delivery(store: TableStore, raw: DataFrame, batches: Iterable[int], cle
             write_pass(transaction, raw, unfinished, clean)
 
 
-def loaded_facts(warehouse: Snapshot) -> DataFrame:
-    """The stored facts that came from staging."""
-    return warehouse.read("fact_visit").filter(F.col("v_id").isNotNull())
+def load_new_rows(store: TableStore, raw: DataFrame, clean: Cleaning = clean_merged) -> None:
+    """Run and commit one pass over all rows that have had none, whatever their delivery. Without any, do nothing."""
+    untried = store.read("staging").filter(F.col(PASSES).isNull())
+    deliveries = unseen_rows(store, raw).select("batch_no").union(untried.select("batch_no")).distinct()
+    if batches := {row.batch_no for row in deliveries.collect()}:
+        with store.transaction() as transaction:
+            write_pass(transaction, raw, batches, clean)
+
+
+def queue_stragglers(store: TableStore, raw: DataFrame) -> None:
+    """Put unseen rows of finished deliveries into staging, where the next pass finds them, and count them."""
+    if finished := store.get("finished_batches"):
+        stragglers = unseen_rows(store, raw.filter(F.col("batch_no").isin(finished)))
+        transaction = store.transaction()
+        if queued := transaction.append("staging", as_staging(stragglers))["rows"]:
+            transaction.report("last_stragglers", queued=queued)
+            transaction.commit()
+
+
+def loaded_facts(warehouse: Snapshot, after_pass: int = 0) -> DataFrame:
+    """The stored facts that came from staging, in all passes or in those after the given one."""
+    return warehouse.read("fact_visit").filter(F.col("pass_no") > after_pass)
+
+
+def row_history(warehouse: Snapshot) -> DataFrame:
+    """Per row that has had a pass: its ``first_pass`` and ``last_pass``, its ``fate`` in that one, and its fact."""
+    passes = warehouse.read("pass_rows").groupBy("v_id")
+    passes = passes.agg(F.min("pass_no").alias("first_pass"), F.max("pass_no").alias("pass_no"))
+    facts = select_as(loaded_facts(warehouse), "v_id", "pass_no", "visit_id", *FACT_VALUES, fate=F.lit("loaded"))
+    outcomes = warehouse.read("pass_fates").unionByName(facts, allowMissingColumns=True)
+    history = passes.join(outcomes, ["v_id", "pass_no"], "left").fillna({"fate": "duplicate"})
+    return history.select("v_id", "first_pass", F.col("pass_no").alias("last_pass"), "fate", "visit_id", *FACT_VALUES)
 
 
 def _by_month(facts: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
+from collections.abc import Callable
 from datetime import datetime
+from operator import itemgetter
 
 from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
@@ -20,21 +22,29 @@ def in_request_order(requests: list[dict]) -> list[dict]:
 
 def incremental_load(folder: str, max_passes: float = math.inf) -> tuple[list[dict], list[dict], list[dict]]:
     """The loaded, the flagged and the unresolved rows after one pass per delivery, at most ``max_passes`` per row."""
-    members = {member["personal_code"]: member for member in table_rows(folder, "gym_members")}
-    gyms = {gym["gym_code"]: gym for gym in table_rows(folder, "gyms")}
-    split = {code for code, gym in gyms.items() if gym["split_feed"]}
+    return load_in_passes(folder, itemgetter("batch_no"), lambda _: folder, max_passes)[:3]
+
+
+def load_in_passes(
+    folder: str, pass_of: Callable[[dict], int], dimensions_in: Callable[[int], str], max_passes: float = math.inf
+) -> tuple[list[dict], list[dict], list[dict], dict[int, tuple[int, str]]]:
+    """The same for any division into passes and any dimensions per pass, and each row's last pass and fate."""
     days = {day["date_key"] for day in table_rows(folder, "calendar_days")}
     values = ("gym_id", "member_id", "visit_date_key", "visit_duration", "day_part")
     facts = {tuple(fact[name] for name in values) for fact in table_rows(folder, "visit_facts")}
     timed = f"SELECT * REPLACE ({seconds('time_in')} AS time_in, {seconds('time_out')} AS time_out) FROM staged_visits"
     staged = run_sql(folder, timed).to_pylist()
 
-    loaded, flagged, unresolved = [], [], []
-    for batch_no in sorted({row["batch_no"] for row in staged}):
-        fresh = [row for row in staged if row["batch_no"] == batch_no]
-        for row in fresh:
+    loaded, flagged, unresolved, fates = [], [], [], {}
+    for batch_no in sorted(set(map(pass_of, staged))):
+        members = {member["personal_code"]: member for member in table_rows(dimensions_in(batch_no), "gym_members")}
+        gyms = {gym["gym_code"]: gym for gym in table_rows(dimensions_in(batch_no), "gyms")}
+        split = {code for code, gym in gyms.items() if gym["split_feed"]}
+        fresh = [row for row in staged if pass_of(row) == batch_no]
+        for row in fresh + flagged:
             if row["visitor_name"] is None and row["personal_code"] in members:
                 row["visitor_name"] = "{last_name} {first_name}".format(**members[row["personal_code"]])
+        for row in fresh:
             if row["gym_code"] in split and " " in (row["visitor_name"] or ""):
                 row["visitor_name"] = "{1} {0}".format(*row["visitor_name"].split(" "))
         retried = [row for row in flagged if row["passes"] < max_passes]
@@ -44,6 +54,7 @@ def incremental_load(folder: str, max_passes: float = math.inf) -> tuple[list[di
             same = tuple(
                 row[name] for name in ("personal_code", "visit_date", "gym_code", "visitor_name", "time_in", "time_out")
             )
+            fates[row["v_id"]] = batch_no, "duplicate" if same in seen else "present"
             if same in seen:
                 continue
             seen.add(same)
@@ -61,7 +72,9 @@ def incremental_load(folder: str, max_passes: float = math.inf) -> tuple[list[di
                 if fact not in facts:
                     loaded.append({**row, **dict(zip(values, fact))})
         facts.update(tuple(row[name] for name in values) for row in loaded)
-    return loaded, flagged, unresolved
+    for fate, rows in {"loaded": loaded, "review": flagged, "unresolved": unresolved}.items():
+        fates.update({row["v_id"]: (row["last_batch"], fate) for row in rows})
+    return loaded, flagged, unresolved, fates
 
 
 def _merged(rows: list[dict], split: set[str]) -> list[dict]:

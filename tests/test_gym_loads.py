@@ -9,7 +9,7 @@ from starloom.operators.constraints import IntegrityError
 from starloom.plans.gym import dimensions, intake, loads, review, warehouse
 from starloom.plans.gym.rules import FLAG, PASSES
 from starloom.plans.gym.warehouse import FACT_VALUES
-from starloom.sources.deliveries import write_deliveries
+from starloom.sources.deliveries import read_deliveries, write_deliveries
 from starloom.sources.store import TableStore, publish
 from starloom.sources.tables import read_table
 from starloom.streaming.gym import visit_etl_stream
@@ -17,7 +17,7 @@ from tests.support.awkward import write_tables
 from tests.support.compare import assert_same_rows, table_rows, tuples_of
 from tests.support.one_by_one import incremental_load
 
-# Made-up gyms, members and visits, with one planted defect after another.
+# The seed deliveries of FIXTURES.md, section 1, with placeholders for the names: one defect after another.
 GYMS = [(1, "Gym_1", False), (2, "Gym_2", True)]
 MEMBERS = [(n, f"P{n}", f"L{n}", f"F{n}") for n in range(1, 7)]
 VISITS = [
@@ -64,7 +64,7 @@ def test_late_half_completes_a_visit_of_the_first_delivery(spark, small, folder)
     assert store.get("pass_1") == {"loaded": 5, "review": 5, "unresolved": 0}
     assert tuples_of(store.read("staging"), "v_id", FLAG, PASSES) == [(n, 1, 1) for n in (1, 5, 6, 7, 12)]
 
-    second = loads.visit_etl_incremental(spark, small, folder, batch_no=2).filter("loaded_batch = 2")
+    second = loads.visit_etl_incremental(spark, small, folder, batch_no=2)
     assert tuples_of(second, "v_id", "visit_duration", "day_part") == [
         (12, 70, "Morning"),
         (14, 90, "Evening"),
@@ -73,6 +73,7 @@ def test_late_half_completes_a_visit_of_the_first_delivery(spark, small, folder)
     assert tuples_of(TableStore(spark, folder).read("staging"), "v_id", PASSES) == [(n, 2) for n in (1, 5, 6, 7)]
 
 
+@pytest.mark.also_on("awkward+huge")
 def test_incremental_load_equals_row_by_row_passes(spark, tables, folder):
     loaded, flagged, unresolved = incremental_load(tables)
     facts = loads.visit_etl_incremental(spark, tables, folder)
@@ -117,7 +118,8 @@ def test_readers_do_not_see_half_a_pass(spark, small, folder):
 def test_repeating_the_load_adds_nothing(spark, small, folder):
     first = tuples_of(loads.visit_etl_load(spark, small, folder))
     assert len(first) == 8
-    assert tuples_of(loads.visit_etl_load(spark, small, folder)) == first
+    assert loads.visit_etl_load(spark, small, folder).isEmpty()
+    assert tuples_of(warehouse.loaded_facts(TableStore(spark, folder)), "v_id", "visit_id", *FACT_VALUES) == first
     assert tuples_of(TableStore(spark, folder).read("staging"), "v_id", PASSES) == [(n, 1) for n in (1, 5, 6, 7)]
 
 
@@ -182,3 +184,87 @@ def test_extending_a_dimension_again_adds_nothing(spark, tables_named, folder, j
     second = job(spark, tables_named("awkward"), folder)
     assert not first.filter("added").isEmpty()
     assert tuples_of(second) == tuples_of(first.withColumn("added", F.lit(False)))
+
+
+def visit(v_id, batch_no, gym="Gym_1", member=2):
+    """A clean visit whose day depends on its id."""
+    return v_id, batch_no, date(2025, 5, 1 + v_id % 28), gym, f"P{member}", f"L{member} F{member}", "9:00", "9:45"
+
+
+@pytest.mark.parametrize("load", [loads.visit_etl_load, loads.visit_etl_paired_load])
+def test_new_rows_under_a_finished_batch_number_are_loaded(spark, small, folder, tmp_path, load):
+    load(spark, small, folder)
+    grown = write_tables(tmp_path / "grown", staged_visits=[*VISITS, visit(0, 1), visit(30, 2)])
+    assert tuples_of(load(spark, grown, folder), "v_id", "visit_id") == [(0, 9), (30, 10)]
+    store = TableStore(spark, folder)
+    assert store.get("last_pass") == {"pass_no": 2, "taken": 2, "loaded": 2, "review": 4, "unresolved": 0}
+    history = tuples_of(warehouse.row_history(store), "v_id", "first_pass", "last_pass", "fate")
+    assert history[:4] == [(0, 2, 2, "loaded"), (1, 1, 2, "review"), (2, 1, 1, "loaded"), (3, 1, 1, "duplicate")]
+
+
+def test_stragglers_of_a_finished_delivery_wait_for_the_next_pass(spark, small, folder, tmp_path):
+    loads.visit_etl_incremental(spark, small, folder, batch_no=1)
+    grown = write_tables(tmp_path / "grown", staged_visits=[*VISITS, visit(30, 1)])
+    for _ in range(2):
+        assert loads.visit_etl_incremental(spark, grown, folder, batch_no=1).isEmpty()
+    assert TableStore(spark, folder).get("last_stragglers") == {"queued": 1}
+    assert tuples_of(loads.visit_etl_incremental(spark, small, folder), "v_id") == [(12,), (14,), (16,), (30,)]
+
+
+def test_facts_of_far_apart_ids_get_consecutive_keys(spark, folder, tmp_path):
+    ids, stored = [-(2**63), 0, 2**63 - 1], [(2**62, 1, 1, date(2024, 3, 1), 10, "Day")]
+    visits = [visit(v_id, 1) for v_id in ids]
+    tables = write_tables(tmp_path / "input", gyms=GYMS, gym_members=MEMBERS, staged_visits=visits, visit_facts=stored)
+    keys = tuples_of(loads.visit_etl_load(spark, tables, folder), "v_id", "visit_id")
+    assert keys == list(zip(ids, range(2**62 + 1, 2**62 + 4)))
+
+
+def test_visits_of_a_new_member_and_a_new_gym_load_after_a_refresh(spark, small, folder, tmp_path):
+    earlier = tuples_of(loads.visit_etl_incremental(spark, small, folder), "v_id", "visit_id", *FACT_VALUES)
+    later = write_tables(
+        tmp_path / "later",
+        gyms=[*GYMS, (3, "Annex", False)],
+        gym_members=[*MEMBERS[1:5], (6, "P6", "Married", "F6"), (7, "P7", "L7", "F7")],
+        staged_visits=[visit(30, 3, member=7), visit(31, 3, gym="Annex", member=1)],
+    )
+    changes = [("dim_gym", 3, "inserted"), ("dim_member", 6, "changed"), ("dim_member", 7, "inserted")]
+    assert tuples_of(dimensions.refresh_dimensions(spark, later, folder)) == changes
+    assert TableStore(spark, folder).get("dim_member_refresh") == {"inserted": 1, "changed": 1}
+    loaded = loads.visit_etl_incremental(spark, later, folder)
+    assert tuples_of(loaded, "v_id", "gym_id", "member_id") == [(30, 1, 7), (31, 3, 1)]
+    assert tuples_of(TableStore(spark, folder).read("fact_visit"), "v_id", "visit_id", *FACT_VALUES)[:-2] == earlier
+
+    with pytest.raises(IntegrityError, match="dim_gym.gym_code"):
+        dimensions.refresh_dimensions(spark, write_tables(tmp_path / "clash", gyms=[(4, "Annex", True)]), folder)
+    assert TableStore(spark, folder).read("dim_gym").count() == 3
+
+
+def test_cards_of_merged_members_load_for_the_survivor(spark, folder, tmp_path):
+    members = [(n, code, "L2", "F2") for n, code in enumerate(["Pö222", "P222", "P22", "P2", "Q7777"], start=1)]
+    facts = [(n, 1, n, date(2024, 3, 1), 10, "Day") for n in (3, 4, 5, 99)]
+    tables = write_tables(
+        tmp_path / "input", gyms=GYMS, gym_members=members, visit_facts=facts, staged_visits=[visit(1, 1)]
+    )
+    merged = dimensions.member_duplicate_merge(spark, tables, folder)
+    assert tuples_of(merged, "member_id", "kept_member_id", "facts_after") == list(
+        zip(range(1, 6), [1, 1, 1, 1, 5], [2, 0, 0, 0, 1])
+    )
+    again = dimensions.member_duplicate_merge(spark, tables, folder)
+    assert tuples_of(again, "member_id", "group_size", "facts_before", "facts_after") == [(1, 1, 2, 2), (5, 1, 1, 1)]
+    assert dimensions.refresh_dimensions(spark, tables, folder).isEmpty()
+    assert tuples_of(loads.visit_etl_load(spark, tables, folder), "member_id") == [(1,)]
+
+
+def test_delivery_files_keep_quotes_line_breaks_and_empty_text(spark, tmp_path):
+    # Names that are made up to be hard on a CSV reader.
+    names = [None, "", " ", 'say "hi"', '"', "a,b", "two\nlines", "cr\r\nlf", "back\\slash", " padded ", "null", "Žoë"]
+    schema = "source_no bigint, visitor_name string, batch_no int"
+    records = spark.createDataFrame([(n, name, n % 2) for n, name in enumerate(names)], schema)
+    write_deliveries(records, str(tmp_path))
+    assert tuples_of(read_deliveries(spark, str(tmp_path), [0, 1], schema)) == tuples_of(records)
+
+
+def test_upgraded_staging_reads_old_rows_with_null_working_columns(spark, folder):
+    store = publish(spark, folder, staging=spark.range(1).toDF("v_id"))
+    wider = spark.sql(f"SELECT 1L AS v_id, 2 AS {PASSES}, 'Day' AS day_part, 30 AS visit_duration")
+    assert tuples_of(intake.upgrade_staging(store, wider)) == [(0, None, None, None), (1, 2, "Day", 30)]
