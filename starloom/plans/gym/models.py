@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 from datetime import date, timedelta
 from functools import partial
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import skew_join
+from starloom.operators.layout import reuse
 from starloom.operators.learning import fit_classifier, ordered_pair_share, probability
 from starloom.plans.gym.rules import DAY_PARTS
 from starloom.session import in_parallel
@@ -22,10 +23,11 @@ from starloom.sources.tables import read_table, read_tables
 # The effects on a visit's length, fitted in this order, and the columns that each depends on.
 DURATION_EFFECTS = {"member_effect": ["member_id"], "time_effect": ["day_part", "weekday"], "gym_effect": ["gym_id"]}
 CHURN_FEATURES = ("days_absent", "recent_days", "visit_rate", "missed_visits", "tenure")
-CHURN_TRAINING_PERIODS = 3
 SEGMENT_SEEDS = (1, 2, 3)
-LEVEL_DAYS = 28
-PATTERN_DAYS = 26 * 7
+# All facts count in a forecast, but half as much for a gym's level and for its pattern after so many weeks.
+LEVEL_HALF_LIFE, PATTERN_HALF_LIFE = 2, 26
+# The forecast to beat is the mean of this many last days.
+BASELINE_DAYS = 28
 # A gym's own weekly pattern weighs as much as the chain's once it rests on this many visits.
 PATTERN_PRIOR_VISITS = 2000
 
@@ -62,12 +64,17 @@ def visit_duration_model(
     return store.read("predictions")
 
 
-def churn_examples(facts: DataFrame, cutoffs: Sequence[date], period_days: int) -> DataFrame:
-    """Per cutoff and member active in the period up to it: features as of then, and ``churned`` in the next."""
-    visit_days = facts.select("member_id", "visit_date_key").distinct()
+def churn_examples(facts: DataFrame, as_of: date, period_days: int) -> DataFrame:
+    """Per member and period in which they came: features as of its end, the ``cutoff``, and ``churned`` in the next.
+
+    The periods run back from ``as_of`` as far as the facts do.
+    """
+    visit_days = reuse(facts.select("member_id", "visit_date_key").distinct())
+    age = F.datediff(F.lit(as_of), "visit_date_key")
+    cutoff = F.date_add("visit_date_key", age % period_days).alias("cutoff")
     ago = F.datediff("cutoff", "visit_date_key")
     history = (
-        visit_days.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
+        visit_days.join(visit_days.filter(age >= 0).select("member_id", cutoff).distinct(), "member_id")
         .groupBy("member_id", "cutoff")
         .agg(
             F.min(F.when(ago >= 0, ago)).alias("absent"),
@@ -99,10 +106,9 @@ def member_churn_model(
 ) -> DataFrame:
     """Score the members active in the period up to ``as_of`` by their chance of staying away in the next.
 
-    The model learns from earlier cutoffs whose following period had ended by ``as_of``.
+    The model learns from all earlier periods, whose following period had ended by ``as_of``.
     """
-    cutoffs = [as_of - timedelta(days=period_days * back) for back in range(CHURN_TRAINING_PERIODS + 1)]
-    examples = materialize(churn_examples(read_table(spark, input_dir, "visit_facts"), cutoffs, period_days))
+    examples = materialize(churn_examples(read_table(spark, input_dir, "visit_facts"), as_of, period_days))
     model = fit_classifier(examples.filter(F.col("cutoff") < as_of), CHURN_FEATURES, "churned")
     score = probability(model, CHURN_FEATURES).alias("churn_score")
     scored = examples.filter(F.col("cutoff") == as_of).select("member_id", "churned", score)
@@ -142,27 +148,30 @@ def gym_demand_forecast(
 ) -> DataFrame:
     """Forecast each gym's visits on the days after ``as_of``, next to the visits it really had.
 
-    A forecast is the gym's recent daily level times a weekday factor, which blends the gym's own
-    weekly pattern with that of the whole chain.
+    A forecast is the gym's daily level times a weekday factor, which blends the gym's own weekly
+    pattern with that of the whole chain. Both are learned from all facts through ``as_of``, weighted
+    by their age in whole weeks.
     """
     facts, gyms = read_tables(spark, input_dir, "visit_facts", "gyms")
     day, last_day = F.col("visit_date_key"), as_of + timedelta(days=horizon_days)
-    relevant = facts.filter(day.between(as_of - timedelta(days=PATTERN_DAYS - 1), last_day))
-    daily = materialize(relevant.groupBy("gym_id", day).count())
+    daily = materialize(facts.filter(day <= last_day).groupBy("gym_id", day).count())
+    age = F.datediff(F.lit(as_of), day)
 
-    def visits(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+    def visits(condition: Column, half_life: float = math.inf) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count") * 0.5 ** (F.floor(age / 7) / half_life))), F.lit(0))
 
-    past = daily.filter(day <= as_of)
-    by_weekday = F.array(*[visits(F.weekday(day) == weekday) for weekday in range(7)])
+    past = daily.filter(age >= 0)
+    by_weekday = F.array(*[visits(F.weekday(day) == weekday, PATTERN_HALF_LIFE) for weekday in range(7)])
     chain = [count + 1 for count in past.agg(by_weekday).first()[0]]
+    weighted_days = 7 / (1 - 0.5 ** (1 / LEVEL_HALF_LIFE))
     fitted = (
         gyms.join(past, "gym_id", "left")
         .groupBy("gym_id")
         .agg(
-            (visits(day > as_of - timedelta(days=LEVEL_DAYS)) / LEVEL_DAYS).alias("level"),
+            (visits(age >= 0, LEVEL_HALF_LIFE) / weighted_days).alias("level"),
             by_weekday.alias("by_weekday"),
-            visits(F.lit(True)).alias("visits"),
+            visits(age >= 0, PATTERN_HALF_LIFE).alias("visits"),
+            (visits(age < BASELINE_DAYS) / BASELINE_DAYS).alias("baseline_visits"),
         )
     )
     prior = F.lit([PATTERN_PRIOR_VISITS * count / sum(chain) for count in chain])[F.weekday(day)]
@@ -174,7 +183,7 @@ def gym_demand_forecast(
         day.alias("forecast_date"),
         F.coalesce("count", F.lit(0)).alias("actual_visits"),
         (F.col("level") * factor).alias("predicted_visits"),
-        F.col("level").alias("baseline_visits"),
+        "baseline_visits",
     )
     store = TableStore(spark, output_dir)
     with store.transaction() as transaction:

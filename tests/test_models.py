@@ -13,7 +13,7 @@ from starloom.plans.gym import models as gym_models
 from starloom.plans.social import models as social_models
 from starloom.sources.store import TableStore
 from tests.support.awkward import awkward_tables, write_tables
-from tests.support.compare import assert_same_rows, run_sql, table_rows, tuples_of
+from tests.support.compare import assert_same_rows, rows_of, run_sql, table_rows, tuples_of
 
 LIKES = """
 SELECT src, dst, count(*) OVER (PARTITION BY src) >= 5 AND first = max(first) OVER (PARTITION BY src) AS hidden
@@ -77,7 +77,7 @@ def test_churn_model_ranks_leavers_first(spark, tables_named, tmp_path):
     )
     store = TableStore(spark, str(tmp_path))
     assert ordered_pair_share(scored) >= 0.78
-    assert store.get("churn_accuracy")["ordered_pair_share"] == pytest.approx(ordered_pair_share(scored), abs=1e-3)
+    assert store.get("churn_accuracy")["ordered_pair_share"] == pytest.approx(ordered_pair_share(scored))
     assert LogisticRegressionModel.load(store.get("churn_model")).numFeatures == len(gym_models.CHURN_FEATURES)
 
 
@@ -111,13 +111,32 @@ def test_every_gym_gets_a_forecast(spark, tables):
     assert all(0 <= visits < math.inf for (visits,) in tuples_of(forecasts, "predicted_visits"))
 
 
-def test_forecast_beats_the_recent_mean(spark, tables_named):
+def test_forecast_beats_the_recent_mean(spark, tables_named, tmp_path):
     tables = tables_named("sf0.1")
     sql = "SELECT gym_id FROM visit_facts WHERE visit_date_key BETWEEN '2024-11-06' AND '2024-12-03'"
     recent = Counter(run_sql(tables, sql)["gym_id"].to_pylist())
-    rows = tuples_of(gym_models.gym_demand_forecast(spark, tables))
+    rows = tuples_of(gym_models.gym_demand_forecast(spark, tables, str(tmp_path)))
     baseline = sum(abs(actual - recent[gym_id] / 28) for gym_id, _, actual, _ in rows)
-    assert sum(abs(actual - predicted) for *_, actual, predicted in rows) <= 0.7 * baseline
+    error = sum(abs(actual - predicted) for *_, actual, predicted in rows)
+    assert error <= 0.7 * baseline
+    reported = TableStore(spark, str(tmp_path)).get("forecast_accuracy")
+    assert reported == pytest.approx({"rows": len(rows), "total_error": error, "baseline_total_error": baseline})
+
+
+def test_a_january_fact_raises_the_forecast_for_its_weekday(spark, tmp_path):
+    november = [(day, 1, 1, date(2024, 11, day), 30, "Day") for day in range(1, 31)]
+    forecasts = []
+    for facts in (november, [*november, (99, 1, 1, date(2024, 1, 3), 30, "Day")]):
+        tables = write_tables(tmp_path / str(len(facts)), gyms=[(1, "G", False)], visit_facts=facts)
+        forecasts.append(tuples_of(gym_models.gym_demand_forecast(spark, tables))[0][-1])
+    assert forecasts[1] > 1.01 * forecasts[0]
+
+
+def test_churn_examples_come_from_every_period(spark):
+    days = [(1, date(2022, 5, 1)), (1, date(2024, 10, 21)), (1, date(2024, 10, 22))]
+    facts = spark.createDataFrame(days, "member_id bigint, visit_date_key date")
+    examples = tuples_of(gym_models.churn_examples(facts, date(2024, 10, 31), 10), "cutoff", "churned")
+    assert examples == [(date(2022, 5, 5), True), (date(2024, 10, 21), False), (date(2024, 10, 31), True)]
 
 
 def test_photo_recommendations_are_new_distinct_and_ranked(spark, tables):
@@ -164,9 +183,11 @@ def test_all_open_two_hop_pairs_are_scored(spark, tables):
     assert all(0 <= score <= 1 for (score,) in tuples_of(scored, "score"))
 
 
-def test_follow_model_ranks_hidden_follows_first(spark, tables_named):
-    scored = tuples_of(social_models.follow_prediction_model(spark, tables_named("sf0.01")), "hidden", "score")
-    assert ordered_pair_share(scored) >= 0.75
+def test_follow_model_ranks_hidden_follows_first(spark, tables_named, tmp_path):
+    scored = social_models.follow_prediction_model(spark, tables_named("sf0.01"), str(tmp_path))
+    share = ordered_pair_share(tuples_of(scored, "hidden", "score"))
+    assert share >= 0.75
+    assert TableStore(spark, str(tmp_path)).get("follow_accuracy") == {"ordered_pair_share": pytest.approx(share)}
 
 
 @pytest.mark.parametrize(
@@ -184,3 +205,43 @@ def test_later_facts_do_not_affect_estimates(spark, tables_named, tmp_path, job,
         for tables in (tables_named("awkward"), write_tables(tmp_path, **rows))
     )
     assert with_later and with_later == pytest.approx(without)
+
+
+def test_durations_to_be_predicted_do_not_affect_predictions(spark, tables_named, tmp_path):
+    rows = awkward_tables(0)
+    rows["visit_facts"] = [
+        (*fact[:4], 999, fact[5]) if fact[3] >= date(2024, 11, 1) else fact for fact in rows["visit_facts"]
+    ]
+    true, altered = (
+        tuples_of(gym_models.visit_duration_model(spark, tables), "visit_id", "predicted_minutes")
+        for tables in (tables_named("awkward"), write_tables(tmp_path, **rows))
+    )
+    assert true and true == altered
+
+
+def test_hidden_follows_do_not_affect_scores(spark, tables_named, tmp_path):
+    rows, firsts = awkward_tables(0), {}
+    for edge_id, *link, _ in sorted(rows["social_edges"]):
+        firsts.setdefault(tuple(link), edge_id)
+    rows["social_edges"] = [edge for edge in rows["social_edges"] if firsts[edge[1:4]] % 10]
+    with_hidden = rows_of(social_models.follow_prediction_model(spark, tables_named("awkward")))
+    assert any(row["hidden"] for row in with_hidden)
+    without = social_models.follow_prediction_model(spark, write_tables(tmp_path, **rows))
+    assert_same_rows(without.drop("hidden"), with_hidden)
+
+
+def test_photo_model_learns_from_all_visible_likes_and_from_nothing_else(spark, tables_named, tmp_path):
+    """Neither which photos are held out nor how many are recommended changes the fit."""
+    tables, rows = tables_named("awkward"), awkward_tables(0)
+    hidden, visible = split_likes(tables)
+    photos = {node[0] for node in rows["social_nodes"] if node[1] == "Photo"}
+    other = {(user, photo, "LIKED"): min(photos - visible[user] - {photo}) for user, photo in hidden.items()}
+    rows["social_edges"] = [(*edge[:2], other.get(edge[1:4], edge[2]), *edge[3:]) for edge in rows["social_edges"]]
+    fits = []
+    for folder, k in ((tables, 10), (write_tables(tmp_path / "input", **rows), 3)):
+        social_models.photo_recommendation_model(spark, folder, str(tmp_path / str(k)), k)
+        store = TableStore(spark, str(tmp_path / str(k)))
+        assert store.get("photo_training") == {"likes": sum(map(len, visible.values()))}
+        model = LogisticRegressionModel.load(store.get("photo_model"))
+        fits.append([model.intercept, *model.coefficients])
+    assert hidden and fits[0] == pytest.approx(fits[1], abs=1e-6)
