@@ -6,18 +6,23 @@ iteration at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import join_each, repeated_join, skew_join
+from starloom.operators.joins import HotKeySource, find_hot_keys, join_each, repeated_join, skew_join
 from starloom.operators.layout import reuse
 from starloom.operators.rows import select_as
 from starloom.sources.scratch import materialize, materialize_measured, release
 
 # The share of nodes that may change their label in one iteration. If all did, neighbours could swap for ever.
-MOVING_PERCENT = 85
-# Links of a node with more neighbours than this say less about where the other end belongs.
-ORDINARY_DEGREE = 64
+MOVING_PERCENT = 70
+# Communities have settled once modularity has risen by less than this over so many iterations.
+LEAST_RISE, PATIENCE = 0.001, 3
+# Modularity is added up in whole millionths of a link, so that it does not depend on the order of the rows.
+PRECISION = 1_000_000
 
 
 def undirected(links: DataFrame) -> DataFrame:
@@ -98,12 +103,12 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float, iterations: in
 
 
 def _ascending_links(links: DataFrame) -> DataFrame:
-    """Each undirected link once, from its end with fewer neighbours to that with more, and the latter's ``degree``."""
+    """Each undirected link once, from its end with fewer neighbours to that with more."""
     pairs = reuse(undirected(links))
     degrees = pairs.select(F.explode(F.array("high", "low")).alias("id")).groupBy("id").count()
     ranks = [(select_as(degrees, **{end: "id", f"{end}_rank": F.struct("count", "id")}), end) for end in pairs.columns]
     lesser, greater = F.least("high_rank", "low_rank"), F.greatest("high_rank", "low_rank")
-    return materialize(select_as(join_each(pairs, ranks), src=lesser["id"], dst=greater["id"], degree=greater["count"]))
+    return materialize(select_as(join_each(pairs, ranks), src=lesser["id"], dst=greater["id"]))
 
 
 def _triangles(ascending: DataFrame) -> DataFrame:
@@ -122,35 +127,62 @@ def triangles(links: DataFrame) -> DataFrame:
     return _triangles(_ascending_links(links))
 
 
-def communities(nodes: DataFrame, links: DataFrame, iterations: int) -> DataFrame:
-    """Add each node's community as ``group_id`` and ``group_size``, found by weighted label propagation.
+def communities(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add each node's community as ``group_id`` and ``group_size``.
 
-    Integer weights and hashed turns make the result reproducible.
+    Nodes keep moving to the neighbouring community in which they add most modularity, until none
+    wants to move or modularity stops rising. Integer weights and hashed turns make that reproducible.
     """
-    voters = materialize(_voting_links(links))
-    labels = select_as(voters.filter(F.col("src") == F.col("dst")), "src", label="dst")
+    voters, figures = materialize_measured(_voting_links(links), total=F.sum("weight"))
+    total, history = figures["total"] or 1, []
+    hubs = cache(lambda: find_hot_keys(voters, ["dst"]).pieces)
+    strengths = voters.groupBy("src").agg(F.sum("weight").alias("strength"))
+    best = labels = materialize(strengths.withColumn("label", F.col("src")))
     with repeated_join(voters, "src") as join_voters:
-        for iteration in range(iterations):
-            stays = F.col("own") & (F.pmod(F.xxhash64("dst", F.lit(iteration)), F.lit(100)) >= MOVING_PERCENT)
-            labels = materialize(
-                join_voters(labels)
-                .groupBy("dst", "label")
-                .agg(F.sum("weight").alias("weight"), F.bool_or(F.col("src") == F.col("dst")).alias("own"))
-                .groupBy(F.col("dst").alias("src"))
-                .agg(F.min_by("label", F.struct(~stays, -F.col("weight"), "label")).alias("label"))
-            )
-    return _named_groups(nodes, labels.withColumnRenamed("src", "id"))
+        while True:
+            moves = _best_moves(join_voters, hubs, labels, total, turn=len(history))
+            moved, figures = materialize_measured(moves, restless=F.bool_or("restless"), fit=F.sum("fit"))
+            history.append(float(figures["fit"] or 0) / PRECISION / total)
+            best, outdone = (labels, best) if history[-1] == max(history) else (best, labels)
+            if outdone is not best:
+                release(outdone)
+            if not figures["restless"] or max(history) < max(history[:-PATIENCE], default=-1.0) + LEAST_RISE:
+                break
+            labels = moved
+    release(moved, voters)
+    return _named_groups(nodes, select_as(best, "label", id="src"))
+
+
+def _best_moves(
+    join_voters: Callable[..., DataFrame], hubs: HotKeySource, labels: DataFrame, total: int, turn: int
+) -> DataFrame:
+    """Each node's next ``label``, whether it is ``restless`` to move, and its part of the modularity as ``fit``."""
+    volumes = labels.groupBy("label").agg(F.sum("strength").alias("volume"))
+    is_own = F.col("src") == F.col("dst")
+    offers = (
+        join_voters(skew_join(labels.select("src", "label"), volumes, "label"))
+        .groupBy(F.col("dst").alias("node"), "label", "volume")
+        .agg(F.sum("weight").alias("weight"), F.bool_or(is_own).alias("own"))
+    )
+    offers = skew_join(offers, select_as(labels, "strength", node="src"), "node", like=hubs)
+    own, strength = F.col("own"), F.col("strength")
+    gain = F.col("weight") - strength / total * (F.col("volume") - F.when(own, strength).otherwise(0))
+    waits = own & (F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(100)) >= MOVING_PERCENT)
+    fit = F.floor(PRECISION * (F.col("weight") - strength / total * F.col("volume"))).cast("decimal(28)")
+    return offers.groupBy(F.col("node").alias("src"), "strength").agg(
+        F.min_by("label", F.struct(~waits, -gain, ~own, "label")).alias("label"),
+        (F.max(gain) > F.max(F.when(own, gain))).alias("restless"),
+        F.max(F.when(own, fit)).alias("fit"),
+    )
 
 
 def _voting_links(links: DataFrame) -> DataFrame:
     """Every link in both directions with a ``weight``, and a weightless loop that carries each node's own label.
 
-    A link weighs more the more triangles it is in, and less if it ends in a hub, whose label would
-    otherwise flood the graph.
+    A link weighs one more than the triangles that it is in.
     """
     ascending = _ascending_links(links)
     sides = _triangles(ascending).selectExpr("stack(3, a, b, a, c, b, c) AS (src, dst)")
-    weight = F.ceil(100 * F.count("*") * F.least(F.lit(1.0), ORDINARY_DEGREE / F.max("degree")))
-    weighted = ascending.unionByName(sides, allowMissingColumns=True).groupBy("src", "dst").agg(weight.alias("weight"))
+    weighted = ascending.unionByName(sides).groupBy("src", "dst").agg(F.count("*").alias("weight"))
     four_ways = "stack(4, src, dst, weight, dst, src, weight, src, src, 0L, dst, dst, 0L) AS (src, dst, weight)"
     return weighted.selectExpr(four_ways).distinct()

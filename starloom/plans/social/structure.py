@@ -109,8 +109,8 @@ def social_follow_distance(spark: SparkSession, input_dir: str, user: str = EXAM
     return select_as(reached, user_id="id", hops="hops", via_user_id="via")
 
 
-def social_communities(spark: SparkSession, input_dir: str, iterations: int = 8) -> DataFrame:
+def social_communities(spark: SparkSession, input_dir: str) -> DataFrame:
     """Discover circles of users who mostly follow each other."""
     graph = read_graph(spark, input_dir)
-    circles = connectivity.communities(graph.node_ids(is_user(), "id"), follows_of(graph), iterations)
+    circles = connectivity.communities(graph.node_ids(is_user(), "id"), follows_of(graph))
     return select_as(circles, user_id="id", community_id="group_id", community_size="group_size")
