@@ -2,8 +2,9 @@
 
 Pairing all followers of a popular account is quadratic. So followers are paired only through
 ordinary accounts. As far as hubs go, users who follow the same ones are interchangeable, and the
-work is done once per such class of users. The thresholds move work between the two ways; they never
-change a result.
+work is done once per such class of users. Classes in turn meet only through the rarest hub that
+they share, so the largest hub pairs none of them. The thresholds move work between the two ways;
+they never change a result.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from starloom.operators.affinity import PAIR, meetings, not_yet_followed
 from starloom.operators.joins import fanout_join, join_each, mark_matches, skew_join
 from starloom.operators.layout import reuse, spread
 from starloom.operators.ordering import list_heads, top_per_group
-from starloom.operators.rows import delete_where, select_as
+from starloom.operators.rows import delete_where, select_as, union_all
 from starloom.sources.scratch import materialize
 
 # An account with more followers is a hub, and a user with more followees is a broad follower.
@@ -33,28 +34,35 @@ def _sorted_set(column: str) -> Column:
     return F.sort_array(F.collect_set(column))
 
 
+def _rarest_first(links: DataFrame, holder: str, item: str, name: str) -> DataFrame:
+    """Each holder's distinct items as the list ``name``, those with the fewest links first."""
+    counted = skew_join(links, links.groupBy(item).count(), item)
+    return counted.groupBy(holder).agg(F.sort_array(F.collect_set(F.struct("count", item)))[item].alias(name))
+
+
 def _with_need(users: DataFrame, follows: DataFrame, k: int) -> DataFrame:
     """Add ``need``: how many entries of any list surely hold ``k`` that are neither the user nor followed."""
     needs = follows.groupBy(F.col("src").alias("user_id")).agg((F.count("*") + k + 1).alias("need"))
     return users.join(needs, "user_id")
 
 
-def _best(exact: DataFrame, by_class: DataFrame, follows: DataFrame, k: int) -> DataFrame:
-    """Each user's ``k`` unfollowed candidates with the highest ``score``.
+def _leaders(scored: DataFrame, follows: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` unfollowed candidates with the highest ``score``."""
+    return top_per_group(not_yet_followed(scored, follows), ["user_id"], [F.desc("score"), "candidate_id"], k)
 
-    A score ``by_class`` is exact too, unless its pair is also in ``exact``, with a higher one.
-    """
-    order = [F.desc("score"), "candidate_id"]
-    leaders = top_per_group(not_yet_followed(exact, follows), ["user_id"], order, k).drop("rank_no")
-    merged = leaders.unionByName(not_yet_followed(by_class, follows)).groupBy(PAIR).agg(F.max("score").alias("score"))
-    return top_per_group(merged, ["user_id"], order, k)
+
+def _best(leaders: DataFrame, by_class: DataFrame, follows: DataFrame, k: int) -> DataFrame:
+    """Let scores ``by_class`` compete with the ``leaders``. Of several scores for a pair, the highest is exact."""
+    merged = leaders.drop("rank_no").unionByName(not_yet_followed(by_class, follows))
+    highest = merged.groupBy(PAIR).agg(F.max("score").alias("score"))
+    return top_per_group(highest, ["user_id"], [F.desc("score"), "candidate_id"], k)
 
 
 def top_co_followers(follows: DataFrame, k: int, hub_followers: int = HUB_FOLLOWERS) -> DataFrame:
     """Per user, the ``k`` unfollowed users with the most ``shared_followees``, ties to the lowest id."""
     marked = _mark_busy(follows, "dst", hub_followers, "to_hub")
     ordinary = marked.filter(~F.col("to_hub"))
-    hub_sets = marked.filter("to_hub").groupBy(F.col("src").alias("user_id")).agg(_sorted_set("dst").alias("hubs"))
+    hub_sets = _rarest_first(select_as(marked.filter("to_hub"), "dst", user_id="src"), "user_id", "dst", "hubs")
     fans = materialize(_with_need(hub_sets, follows, k))
 
     tagged = materialize(skew_join(select_as(ordinary, "dst", user_id="src"), fans, "user_id", "left"))
@@ -64,23 +72,32 @@ def top_co_followers(follows: DataFrame, k: int, hub_followers: int = HUB_FOLLOW
         .groupBy(PAIR)
         .agg((F.count("*") + F.max("shared_hubs")).alias("score"))
     )
-    return _best(shared, _closest_through_hubs(fans), follows, k).withColumnRenamed("score", "shared_followees")
+    leaders = materialize(_leaders(shared, follows, k))
+    bars = select_as(leaders.filter(F.col("rank_no") == k), "user_id", bar="score")
+    return _best(leaders, _closest_through_hubs(fans, bars), follows, k).withColumnRenamed("score", "shared_followees")
 
 
-def _closest_through_hubs(fans: DataFrame) -> DataFrame:
-    """Pair each follower of hubs with the ``need`` users who share most hubs with them, the ``score``.
+def _closest_through_hubs(fans: DataFrame, bars: DataFrame) -> DataFrame:
+    """Pair each follower of hubs with enough of the users who share most hubs with them, the ``score``.
 
-    Anyone else who shares nothing but hubs ranks behind all of these.
+    All hubs that two users share lie in their *tails* from the rarest one on, so it is enough to
+    compare distinct tails that start alike. The larger a hub, the fewer tails start with it. A tail
+    too short to reach the ``bar`` that a user's other candidates have set is not looked up.
     """
-    classes = fans.groupBy("hubs").agg(F.max("need").alias("need")).withColumn("hub", F.explode("hubs"))
-    overlaps = (
-        fanout_join(classes, select_as(classes, "hub", their_hubs="hubs"), "hub")
-        .groupBy("hubs", "need", "their_hubs")
-        .agg(F.count("*").alias("score"))
-    )
-    members = select_as(fans, candidate_id="user_id", their_hubs="hubs")
-    rankings = list_heads(overlaps, members, "their_hubs", ["candidate_id"], F.col("need")).drop("need")
-    return list_heads(fans, rankings, "hubs", [F.desc("score"), "candidate_id"], F.col("need")).select(*PAIR, "score")
+    at = F.explode(F.sequence(F.lit(1), F.size("hubs")))
+    tails = select_as(fans.withColumn("at", at), "user_id", "need", tail=F.slice("hubs", F.col("at"), F.size("hubs")))
+    asking = delete_where(tails.join(bars, "user_id", "left"), F.size("tail") < F.col("bar"))
+    members = select_as(tails, candidate_id="user_id", theirs="tail")
+    overlaps = tail_overlaps(asking.groupBy("tail").agg(F.max("need").alias("need")), members)
+    rankings = list_heads(overlaps, members, "theirs", ["candidate_id"], F.col("need")).drop("need")
+    return list_heads(asking, rankings, "tail", [F.desc("score"), "candidate_id"], F.col("need")).select(*PAIR, "score")
+
+
+def tail_overlaps(asking: DataFrame, members: DataFrame) -> DataFrame:
+    """Each ``tail`` with each distinct one of ``theirs`` that starts with the same hub, and their common hubs."""
+    offered = members.select("theirs").distinct().withColumn("hub", F.col("theirs")[0])
+    met = fanout_join(asking.withColumn("hub", F.col("tail")[0]), offered, "hub")
+    return met.withColumn("score", F.size(F.array_intersect("tail", "theirs"))).drop("hub")
 
 
 def top_recommendations(
@@ -90,30 +107,35 @@ def top_recommendations(
 
     Two kinds of peer would be expanded again for very many users: a hub's followers, and broad
     followers. They are described by *traits*, such as "follows 7" and "is 9", and a user's *reach* is
-    the set of traits that make someone their peer. The ``common`` support from those peers is summed
-    once per distinct reach; only the remaining peers give each user support of their ``own``.
+    the set of traits that make someone their peer. The support from all bearers of a reach's commonest
+    trait is summed once per trait, and that from its other bearers once per distinct reach. Only the
+    remaining peers give each user support of their ``own``.
     """
     follows = _mark_busy(follows, "dst", hub_followers, "to_hub")
     follows = materialize(_mark_busy(follows, "src", broad_followees, "by_broad"))
     ordinary, onward = follows.filter(~F.col("to_hub")), select_as(follows, peer="src", candidate_id="dst")
     bearers, reaches = _traits_and_reaches(follows)
-    bearers, reaches = materialize(bearers), materialize(_with_need(reaches, follows, k))
-    common = materialize(_support_per_reach(reaches, bearers, onward))
-    # Without support of the user's own, only the head of the common ranking can be in their top k.
-    favourites = list_heads(reaches, common, "reach", [F.desc("common"), "candidate_id"], F.col("need"))
+    reaches = _with_need(reaches, follows, k).withColumn("commonest", F.element_at("reach", -1))
+    bearers, reaches = materialize(bearers), materialize(reaches)
+    widest, further = _shared_support(reaches, bearers, onward)
+    # Without support of the user's own, only the heads of these two rankings can be in their top k.
+    favourites = union_all(
+        list_heads(reaches, ranking, key, [F.desc("score"), "candidate_id"], F.col("need")).select(*PAIR, "score")
+        for key, ranking in {"commonest": widest, "reach": further}.items()
+    )
 
     peers = meetings(spread(ordinary, "src"), ordinary).filter(F.col("user_id") != F.col("peer")).distinct()
     peers = join_each(reuse(peers), [(reaches, "user_id"), (bearers, "peer")], "left")
-    peers = reuse(delete_where(peers, F.arrays_overlap("reach", "traits")).select("user_id", "reach", "peer"))
+    peers = reuse(delete_where(peers, F.arrays_overlap("reach", "traits")).drop("need", "traits"))
     supported = (
         fanout_join(peers, onward, "peer")
-        .groupBy(*PAIR, "reach")
+        .groupBy(*PAIR, "reach", "commonest")
         .agg(F.count("*").alias("own"))
-        .join(common, ["reach", "candidate_id"], "left")
-        .select(*PAIR, (F.col("own") + F.coalesce("common", F.lit(0))).alias("score"))
+        .join(further.withColumnRenamed("score", "by_reach"), ["reach", "candidate_id"], "left")
+        .join(widest.withColumnRenamed("score", "by_trait"), ["commonest", "candidate_id"], "left")
+        .select(*PAIR, (F.col("own") + F.coalesce("by_reach", "by_trait", F.lit(0))).alias("score"))
     )
-    by_class = select_as(favourites, *PAIR, score="common")
-    return _best(supported, by_class, follows, k).withColumnRenamed("score", "supporters")
+    return _best(_leaders(supported, follows, k), favourites, follows, k).withColumnRenamed("score", "supporters")
 
 
 def _traits_and_reaches(follows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -127,19 +149,34 @@ def _traits_and_reaches(follows: DataFrame) -> tuple[DataFrame, DataFrame]:
     ordinary = follows.filter(~F.col("to_hub"))
     meets_broad = trait(meetings(ordinary, ordinary.filter("by_broad")), "user_id", "is", "peer")
     bearers = follows_hub.unionByName(is_broad).groupBy(F.col("holder").alias("peer"))
-    reaches = follows_hub.unionByName(meets_broad).groupBy(F.col("holder").alias("user_id"))
-    return bearers.agg(_sorted_set("trait").alias("traits")), reaches.agg(_sorted_set("trait").alias("reach"))
-
+    reaches = _rarest_first(follows_hub.unionByName(meets_broad), "holder", "trait", "reach")
+    return bearers.agg(_sorted_set("trait").alias("traits")), reaches.withColumnRenamed("holder", "user_id")
 
-def _support_per_reach(reaches: DataFrame, bearers: DataFrame, onward: DataFrame) -> DataFrame:
-    """Per distinct reach and candidate, as ``common``, the candidate's followers with a trait in that reach."""
 
-    def by_trait(sets: DataFrame, name: str) -> DataFrame:
-        return sets.select(name).distinct().withColumn("trait", F.explode(name))
+def _shared_support(reaches: DataFrame, bearers: DataFrame, onward: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A candidate's followers, as ``score``: those with a ``commonest`` trait, and those with any trait of a ``reach``.
 
-    reached = fanout_join(by_trait(reaches, "reach"), by_trait(bearers, "traits"), "trait").drop("trait").distinct()
+    The second table has a row only where that is more than the first says.
+    """
     support = reuse(skew_join(onward, bearers, "peer").groupBy("traits", "candidate_id").count())
-    return fanout_join(support, reached, "traits").groupBy("reach", "candidate_id").agg(F.sum("count").alias("common"))
+    by_trait = support.withColumn("commonest", F.explode("traits")).groupBy("commonest", "candidate_id")
+    widest = materialize(by_trait.agg(F.sum("count").alias("score")))
+
+    rarer_trait = F.explode(F.slice("reach", 1, F.size("reach") - 1))
+    reached = fanout_join(
+        reaches.select("reach", "commonest").distinct().withColumn("trait", rarer_trait),
+        bearers.select("traits").distinct().withColumn("trait", F.explode("traits")),
+        "trait",
+    )
+    uncounted = reuse(reached.filter(~F.array_contains("traits", F.col("commonest"))).drop("trait").distinct())
+    further = (
+        fanout_join(support, uncounted, "traits")
+        .groupBy("reach", "commonest", "candidate_id")
+        .agg(F.sum("count").alias("more"))
+        .join(widest, ["commonest", "candidate_id"], "left")
+        .select("reach", "candidate_id", (F.col("more") + F.coalesce("score", F.lit(0))).alias("score"))
+    )
+    return widest, materialize(further)
 
 
 def count_audience(owned: DataFrame, visits: DataFrame, max_owners: int = HUB_FOLLOWERS) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from starloom.operators import hubs
 from starloom.plans.social import expected_sql as social_sql
 from starloom.plans.social.network import follows_of, read_graph
+from tests.support.awkward import write_tables
 from tests.support.compare import assert_same_rows, run_sql, tuples_of
 
 
@@ -32,3 +33,18 @@ def test_audience_stays_exact_for_items_with_many_owners(spark):
     )
     frames = [spark.createDataFrame(list(links), "src bigint, dst bigint") for links in (owned, visits)]
     assert tuples_of(hubs.count_audience(*frames, max_owners=4)) == sorted(audiences.items())
+
+
+def test_dozens_of_overlapping_hubs_and_one_for_all_do_not_pair_all_classes(spark, tmp_path, monkeypatch):
+    random, users = Random(8), range(400)
+    appeal = [1 / rank for rank in range(1, 41)]
+    followed = {user: {0, random.choice(users), *random.choices(range(1, 41), appeal, k=4)} for user in users}
+    edges = [(1000 * user + account, user, account, "FOLLOWS", None) for user in users for account in followed[user]]
+    tables = write_tables(tmp_path, social_nodes=[(user, "User", None, None) for user in users], social_edges=edges)
+    follows, compared, compare = follows_of(read_graph(spark, tables)), [], hubs.tail_overlaps
+    monkeypatch.setattr(hubs, "tail_overlaps", lambda *sides: compared.append(compare(*sides)) or compared[-1])
+
+    assert_same_rows(hubs.top_co_followers(follows, 10, 8), run_sql(tables, social_sql.CO_FOLLOWERS).to_pylist())
+    assert compared[0].count() < len(users) ** 2 / 10
+    recommended = hubs.top_recommendations(follows, 10, 8)
+    assert_same_rows(recommended, run_sql(tables, social_sql.RECOMMENDED_FOLLOWS).to_pylist())
