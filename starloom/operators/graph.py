@@ -9,15 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import fanout_join, mark_matches, skew_join
+from starloom.operators.joins import fanout_join, find_hot_keys, mark_matches, skew_join
 from starloom.operators.layout import reuse
-from starloom.operators.ordering import Order, append_with_keys, highest
+from starloom.operators.ordering import Order, append_with_keys
 from starloom.operators.rows import delete_where, select_as, update_where
 
+_hot_nodes: WeakKeyDictionary[DataFrame, Mapping[int, int]] = WeakKeyDictionary()
+
 
 class Graph(NamedTuple):
     """A directed graph in which parallel edges and equally named nodes are allowed."""
@@ -34,6 +37,13 @@ class Graph(NamedTuple):
         """The edges of one type."""
         return self.edges.filter(F.col("edge_type") == edge_type)
 
+    def hot_nodes(self) -> Mapping[int, int]:
+        """The pieces of the nodes that are hot at either end of the edges, looked for once for all joins."""
+        if self.edges not in _hot_nodes:
+            ends = self.edges.select(F.explode(F.array("src", "dst")).alias("node_id"))
+            _hot_nodes[self.edges] = find_hot_keys(ends, ["node_id"]).pieces
+        return _hot_nodes[self.edges]
+
     def last_ids(self) -> tuple[int, int]:
         """The highest node id and edge id in use. A node id that only a dangling edge names counts."""
         used = self.edges.select(F.greatest("src", "dst").alias("node_id"), "edge_id")
@@ -50,10 +60,13 @@ class Step(NamedTuple):
     reverse: bool = False
 
 
-def create_nodes(graph: Graph, label: Column | str, rows: DataFrame, order_by: Order) -> Graph:
-    """Add one node per row under unused ids, with the row's columns as its properties."""
+def create_nodes(
+    graph: Graph, label: Column | str, rows: DataFrame, order_by: Order, last_id: int | None = None
+) -> Graph:
+    """Add one node per row, with the row's columns as its properties, under ids above ``last_id`` or all in use."""
     labelled = rows.withColumn("node_label", F.lit(label))
-    nodes = append_with_keys(graph.nodes, labelled, "node_id", order_by, graph.last_ids()[0])
+    last_id = graph.last_ids()[0] if last_id is None else last_id
+    nodes = append_with_keys(graph.nodes, labelled, "node_id", order_by, last_id)
     return graph._replace(nodes=nodes.select(graph.nodes.columns))
 
 
@@ -76,21 +89,28 @@ def create_edges(
     src_key: Mapping[str, Column],
     dst_key: Mapping[str, Column],
     order_by: Order,
+    last_id: int | None = None,
 ) -> Graph:
-    """Look up both ends of each row by property and add an edge per pair found, under unused ids."""
+    """Look up both ends of each row by property and add an edge per pair found, under ids above ``last_id`` or all."""
     found = match_ends(graph.nodes, rows.withColumn("edge_type", F.lit(edge_type)), src_key, dst_key)
-    edges = append_with_keys(graph.edges, found, "edge_id", [*order_by, "src", "dst"], highest(graph.edges, "edge_id"))
+    edges = append_with_keys(graph.edges, found, "edge_id", [*order_by, "src", "dst"], last_id)
     return graph._replace(edges=edges.select(graph.edges.columns))
 
 
-def mark_edges(graph: Graph, edge_type: str, src: Column, dst: Column | None = None) -> DataFrame:
-    """All edges, with ``matched`` true for those of the type whose ends meet the conditions."""
-    marked = mark_matches(graph.edges, reuse(graph.node_ids(src, "src")), "_src_fits")
-    matched = (F.col("edge_type") == edge_type) & F.col("_src_fits")
-    if dst is not None:
-        marked = mark_matches(marked, reuse(graph.node_ids(dst, "dst")), "_dst_fits", like=graph.edges)
-        matched &= F.col("_dst_fits")
-    return marked.select(*graph.edges.columns, matched.alias("matched"))
+def mark_edges(
+    graph: Graph, edge_type: str, src: Column, dst: Column | None = None, edges: DataFrame | None = None
+) -> DataFrame:
+    """All edges, with ``matched`` true for those of the type whose ends meet the conditions.
+
+    Pass as ``edges`` the graph's edges with further columns, to mark those.
+    """
+    edges = edges or graph.edges
+    marked, matched = edges, F.col("edge_type") == edge_type
+    for end, condition in (("src", src), ("dst", dst)):
+        if condition is not None:
+            marked = mark_matches(marked, reuse(graph.node_ids(condition, end)), f"_{end}_fits", graph.hot_nodes)
+            matched &= F.col(f"_{end}_fits")
+    return marked.select(*edges.columns, matched.alias("matched"))
 
 
 def set_edge_property(graph: Graph, edge_type: str, src: Column, dst: Column, values: Mapping[str, Column]) -> Graph:
@@ -109,20 +129,20 @@ def relation(graph: Graph, edge_type: str, src: Column | None, dst: Column | Non
     pairs = graph.edges_of(edge_type).groupBy("src", "dst")
     pairs = pairs.agg(F.count("*").alias("edges"), F.min("edge_id").alias("first_edge_id"))
     for end, condition in (("dst", dst), ("src", src)):
-        pairs = skew_join(pairs, graph.node_ids(condition, end), end, "left_semi", like=graph.edges_of(edge_type))
+        pairs = skew_join(pairs, graph.node_ids(condition, end), end, "left_semi", graph.hot_nodes)
     return pairs
 
 
 def edges_at(graph: Graph, edge_type: str, ends: DataFrame, other_end: Column | None) -> DataFrame:
     """The edges at some nodes whose other end meets a condition; ``ends`` holds distinct ids as src or as dst.
 
-    Once written, a table's true size is known, so for a few nodes both joins become broadcasts.
+    Once written, their true size is known, so a few nodes are broadcast and the edges stay in place.
     """
     (near,) = ends.columns
     far = "dst" if near == "src" else "src"
     edges = graph.edges_of(edge_type).select("edge_id", "src", "dst")
-    touching = reuse(skew_join(edges, reuse(ends), near, "left_semi"))
-    return reuse(skew_join(touching, graph.node_ids(other_end, far), far))
+    touching = skew_join(edges, reuse(ends), near, "left_semi", graph.hot_nodes)
+    return skew_join(touching, graph.node_ids(other_end, far), far, like=graph.hot_nodes)
 
 
 def links_at(graph: Graph, edge_type: str, ends: DataFrame, other_end: Column | None) -> DataFrame:
@@ -165,7 +185,10 @@ def count_paths(graph: Graph, start: Column, steps: Sequence[Step], by: Sequence
     else:
         onward = None
         for at, hops in reversed(list(enumerate(_hops(graph, start, steps)))):
-            hops = hops.withColumn("paths", F.lit(1)) if onward is None else skew_join(hops, onward, f"node_{at + 1}")
+            if onward is None:
+                hops = hops.withColumn("paths", F.lit(1))
+            else:
+                hops = skew_join(hops, onward, f"node_{at + 1}", like=graph.hot_nodes)
             onward = hops.groupBy(f"node_{at}").agg(F.sum("paths").alias("paths"))
     counted = graph.nodes.filter(start).join(onward, F.col("node_id") == F.col("node_0"), "left" if by else "inner")
     return counted.groupBy(*by).agg(F.coalesce(F.sum("paths"), F.lit(0)).alias("paths"))

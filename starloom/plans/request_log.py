@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
+from starloom.operators.joins import within_range
 from starloom.sources.store import Snapshot, Transaction
 
 REQUEST_ORDER = ("batch_no", "request_id")
@@ -13,7 +14,7 @@ def unapplied(store: Snapshot, requests: DataFrame) -> DataFrame:
     """The requests that no earlier commit has recorded."""
     if not store.has("applied_requests"):
         return requests
-    return requests.join(store.read("applied_requests"), "request_id", "left_anti")
+    return requests.join(within_range(store.read("applied_requests"), requests, "request_id"), "request_id", "left_anti")
 
 
 def record_requests(transaction: Transaction, requests: DataFrame, problem: Column) -> None:

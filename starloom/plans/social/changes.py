@@ -12,7 +12,7 @@ from starloom.functions.logic import first_label, holds
 from starloom.operators.constraints import foreign_key, require_none
 from starloom.operators.graph import Graph, create_edges, create_nodes, match_ends
 from starloom.operators.joins import join_each, mark_matches, skew_join
-from starloom.operators.ordering import number_rows
+from starloom.operators.ordering import MAX_KEY, number_rows
 from starloom.operators.rows import delete_where, select_as, union_all
 from starloom.plans.request_log import REQUEST_ORDER, record_requests, unapplied
 from starloom.plans.social.network import (
@@ -33,6 +33,10 @@ from starloom.sources.tables import read_table
 
 REQUEST_KINDS = ("add_user", "add_photo", "add_edge", "edit_comment", "unfollow_all")
 COMMENT_NAMES = ["user_name", "target_name"]
+# The property that says from which id on all edges were added by replays.
+REPLAYS_FROM = "first_replayed_edge_id"
+# The property in which a stream keeps the highest node and edge id. Other jobs that issue ids clear it.
+LAST_IDS = "last_ids"
 
 
 class GraphChanges(NamedTuple):
@@ -93,16 +97,14 @@ def _with_last_edit(graph: Graph, requests: DataFrame, order: list[str]) -> Data
     return skew_join(comments, edits, COMMENT_NAMES)
 
 
-def replay_requests(graph: Graph, requests: DataFrame) -> GraphChanges:
+def replay_requests(graph: Graph, requests: DataFrame, last_node: int, last_edge: int) -> GraphChanges:
     """The net effect of applying the requests one by one, worked out with joins.
 
     Requests are numbered in order. A new node's id is the last id in use plus its request's
     position, so comparing ids tells whether it existed when an edge was asked for. An edge is changed
     only by the last edit or unfollow that names it, and only if that came after the edge.
     """
-    (last_node, last_edge), requests = in_parallel(
-        requests.sparkSession, graph.last_ids, partial(number_rows, requests, REQUEST_ORDER, "position")
-    )
+    requests = number_rows(requests, REQUEST_ORDER, "position")
     next_node_id = last_node + F.col("position")
     new_nodes = _node_requests(requests).withColumn("node_id", next_node_id).select(graph.nodes.columns)
     nodes = graph.nodes.unionByName(new_nodes)
@@ -132,10 +134,12 @@ def social_request_replay(spark: SparkSession, input_dir: str, graph_dir: str |
     """Apply a log of additions, comment edits and unfollows as if one by one; return the final edges by name.
 
     Requests applied by an earlier run are skipped, and those that cannot be understood are set aside.
+    An edge that a replay added is shown with its ``request_id``, and any other with its ``stored_edge_id``.
     """
     store, graph = open_graph(spark, input_dir, graph_dir)
     requests = unapplied(store, read_table(spark, input_dir, "social_requests"))
-    changes = replay_requests(graph, requests)
+    last_node, last_edge = graph.last_ids()
+    changes = replay_requests(graph, requests, last_node, last_edge)
     changed = delete_where(changes.edges, F.col(DELETED)).select(graph.edges.columns)
     edges = graph.edges.join(changes.edges, "edge_id", "left_anti").unionByName(changed)
     with store.transaction() as transaction:
@@ -144,22 +148,26 @@ def social_request_replay(spark: SparkSession, input_dir: str, graph_dir: str |
             partial(transaction.replace_all, nodes=graph.nodes.unionByName(changes.nodes), edges=edges),
             partial(record_requests, transaction, requests, request_problem()),
         )
+        transaction.set(LAST_IDS, None)
+        transaction.set(REPLAYS_FROM, min(last_edge + 1, store.get(REPLAYS_FROM, MAX_KEY)))
     nodes = store.read("nodes")
     names = [(select_as(nodes, **{end: "node_id", f"{end}_name": node_name()}), end) for end in ("src", "dst")]
     named = join_each(store.read("edges"), names, "left")
-    stored_edge_id = F.when(F.col("request_id").isNull(), F.col("edge_id")).alias("stored_edge_id")
-    return named.select(stored_edge_id, "request_id", "edge_type", "src_name", "dst_name", "comment_text")
+    replayed = F.col("edge_id") >= store.get(REPLAYS_FROM)
+    ids = {"stored_edge_id": F.when(~replayed, F.col("edge_id")), "request_id": F.when(replayed, F.col("request_id"))}
+    return named.withColumns(ids).select(*ids, "edge_type", "src_name", "dst_name", "comment_text")
 
 
-def add_requested_nodes(graph: Graph, requests: DataFrame) -> Graph:
+def add_requested_nodes(graph: Graph, requests: DataFrame, last_id: int | None = None) -> Graph:
     """Add a user or photo for every request that asks for one, even if its name is null or taken."""
-    return create_nodes(graph, F.col("node_label"), _node_requests(requests), REQUEST_ORDER)
+    return create_nodes(graph, F.col("node_label"), _node_requests(requests), REQUEST_ORDER, last_id)
 
 
-def add_requested_edges(graph: Graph, requests: DataFrame) -> Graph:
+def add_requested_edges(graph: Graph, requests: DataFrame, last_id: int | None = None) -> Graph:
     """Add an edge for every edge request and pair of nodes with the names that it gives."""
     named = graph._replace(nodes=graph.nodes.withColumn("name", node_name()))
-    linked = create_edges(named, F.col("edge_type"), _edge_requests(requests), **_end_keys(), order_by=REQUEST_ORDER)
+    asked = _edge_requests(requests)
+    linked = create_edges(named, F.col("edge_type"), asked, **_end_keys(), order_by=REQUEST_ORDER, last_id=last_id)
     return graph._replace(edges=linked.edges)
 
 
@@ -174,22 +182,25 @@ def _fruitless_edge_requests(named_nodes: DataFrame, requests: DataFrame) -> Dat
 
 
 def social_graph_build(spark: SparkSession, input_dir: str, graph_dir: str | None = None) -> DataFrame:
-    """Add all requested users and photos, then all requested relationships; return what was added.
+    """Add all requested users and photos, then all requested relationships; return what this run added.
 
     Edge requests that add nothing are set aside with the reason.
     """
     store, graph = open_graph(spark, input_dir, graph_dir)
     requests = read_table(spark, input_dir, "social_requests")
+    last_node, last_edge = graph.last_ids()
     with store.transaction() as transaction:
-        transaction.replace("nodes", add_requested_nodes(graph, requests).nodes)
+        transaction.set(LAST_IDS, None)
+        transaction.set(REPLAYS_FROM, MAX_KEY)
+        transaction.replace("nodes", add_requested_nodes(graph, requests, last_node).nodes)
         named = transaction.read("nodes").withColumn("name", node_name())
-        linked = add_requested_edges(graph._replace(nodes=named), requests)
+        linked = add_requested_edges(graph._replace(nodes=named), requests, last_edge)
         transaction.replace_all(edges=linked.edges, fruitless_requests=_fruitless_edge_requests(named, requests))
-        new_edges = transaction.read("edges").dropna(subset="request_id")
+        new_edges = transaction.read("edges").filter(F.col("edge_id") > last_edge)
         loose = union_all(foreign_key(end, named, "node_id")(new_edges) for end in ("src", "dst"))
         require_none(loose, "New edges with a missing end")
 
-    nodes = named.dropna(subset="request_id").selectExpr(
+    nodes = named.filter(F.col("node_id") > last_node).selectExpr(
         "request_id", "node_label AS kind", "name AS content", "node_id AS new_id"
     )
     edges = new_edges.withColumnsRenamed({"edge_type": "kind", "comment_text": "content", "edge_id": "new_id"})

@@ -194,3 +194,15 @@ FROM social_requests r JOIN users u ON u.name = user_name
 JOIN targets t ON t.name = target_name AND t.edge_type = r.edge_type
 WHERE request_kind = 'add_edge'
 """
+
+DEDUPLICATED_EDGES = """
+WITH named AS (
+    SELECT node_id, node_label, CASE node_label WHEN 'User' THEN user_name WHEN 'Photo' THEN filename END AS name
+    FROM social_nodes
+),
+survivors AS (SELECT node_id, min(node_id) OVER (PARTITION BY node_label, name) AS id FROM named WHERE name IS NOT NULL)
+SELECT min(edge_id) AS edge_id, coalesce(s.id, src) AS src, coalesce(d.id, dst) AS dst, edge_type, comment_text,
+       count(*) AS copies
+FROM social_edges LEFT JOIN survivors s ON s.node_id = src LEFT JOIN survivors d ON d.node_id = dst
+GROUP BY 2, 3, 4, 5
+"""

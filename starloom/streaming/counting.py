@@ -1,43 +1,65 @@
-"""Exact running counts over a stream."""
+"""Exact running counts over a stream, with their state in stored tables instead of on the executors' heaps."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.scratch import materialize
+from starloom.session import in_parallel
+from starloom.sources.scratch import materialize, materialize_measured, release
 from starloom.sources.store import Transaction
 from starloom.streaming.runner import drain_into
 
+MONTH = "month"
 
-def add_to_totals(transaction: Transaction, table: str, changes: DataFrame, key: Sequence[str]) -> None:
-    """Add ``changes``, one row per key, to a stored table of totals, writing only the keys that they touch."""
-    if transaction.has(table):
-        changes = materialize(changes)
-        before = transaction.read(table).join(changes, list(key), "left_semi")
-        sums = [F.sum(name).alias(name) for name in changes.columns if name not in key]
-        changes = before.unionByName(changes).groupBy(*key).agg(*sums)
-    transaction.upsert(table, changes, key)
+
+def with_touched_months(rows: DataFrame, day: str) -> tuple[DataFrame, Column]:
+    """The rows, written once with the ``MONTH`` of their ``day``, and the condition that selects those partitions."""
+    dated, figures = materialize_measured(rows.withColumn(MONTH, F.trunc(day, "month")), months=F.collect_set(MONTH))
+    return dated, F.col(MONTH).isin(figures["months"])
+
+
+def add_to_totals(
+    transaction: Transaction, table: str, changes: DataFrame, key: Sequence[str], where: Column | None = None
+) -> None:
+    """Add ``changes``, one row per key, to a stored table of totals, writing only the keys that they touch.
+
+    If all those keys meet a condition, give it as ``where``, and no other totals are read.
+    """
+    changes, stored = materialize(changes), transaction.read(table)
+    before = (stored if where is None else stored.filter(where)).join(changes, list(key), "left_semi")
+    sums = [F.sum(name).alias(name) for name in changes.columns if name not in key]
+    transaction.upsert(table, before.unionByName(changes).groupBy(*key).agg(*sums), key)
+    release(changes)
 
 
 def keep_distinct_rows_counted(
-    rows: DataFrame, key: Sequence[str], name: str, table: str, store_dir: str, checkpoint_dir: str
+    rows: DataFrame, key: Sequence[str], day: str, name: str, table: str, store_dir: str, checkpoint_dir: str
 ) -> None:
     """Keep in ``table``, as ``name``, how many distinct rows of a stream each key has.
 
-    A streaming ``dropDuplicates`` sends all copies of a row to one task. An aggregation collapses
-    them before the shuffle, and a row is new if only one micro-batch has seen it so far.
+    The rows seen so far are kept in ``<table>_seen``. Both tables are partitioned by the month of
+    ``day``, one of the key's columns, so a micro-batch reads only the months that it touches.
     """
-    new_rows = (
-        rows.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(rows.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .filter("_is_new")
-    )
+    seen, dated_key = f"{table}_seen", [*key, MONTH]
+
+    def counted(distinct: DataFrame) -> DataFrame:
+        return distinct.groupBy(dated_key).agg(F.count("*").alias(name))
 
     def count_new(transaction: Transaction, batch: DataFrame) -> None:
-        add_to_totals(transaction, table, batch.groupBy(*key).agg(F.count("*").alias(name)), key)
+        arrived, touched = with_touched_months(batch.distinct(), day)
+        if not transaction.has(table):
+            transaction.declare(seen, arrived.schema, [MONTH])
+            transaction.declare(table, counted(arrived).schema, [MONTH])
+        new = materialize(arrived.subtract(transaction.read(seen).filter(touched)))
+        in_parallel(
+            batch.sparkSession,
+            partial(transaction.append, seen, new),
+            partial(add_to_totals, transaction, table, counted(new), dated_key, touched),
+        )
+        release(arrived, new)
 
-    drain_into(new_rows, store_dir, checkpoint_dir, count_new, "update")
+    drain_into(rows, store_dir, checkpoint_dir, count_new)

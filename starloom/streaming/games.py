@@ -15,14 +15,17 @@ def keep_games_current(source: DataFrame, store_dir: str, checkpoint_dir: str) -
     """Keep the table ``games`` current.
 
     A late attempt can change which later ones are accepted, so attempts are kept and each
-    micro-batch replays the games that it touches.
+    micro-batch replays the games that it touches. Attempts are stored in order of their game, and
+    the scan skips those outside the range of the touched ids.
     """
     drain_into(source, store_dir, checkpoint_dir, _replay_touched_games)
 
 
 def _replay_touched_games(transaction: Transaction, batch: DataFrame) -> None:
-    transaction.append("attempts", batch.drop("played_at"))
-    touched = skew_join(transaction.read("attempts"), batch.select("game_id").distinct(), "game_id", "left_semi")
+    attempts = batch.drop("played_at").sortWithinPartitions("game_id")
+    ids = transaction.append("attempts", attempts, low=F.min("game_id"), high=F.max("game_id"))
+    nearby = transaction.read("attempts").filter(F.col("game_id").between(ids["low"], ids["high"]))
+    touched = skew_join(nearby, batch.select("game_id").distinct(), "game_id", "left_semi")
     rejected = (F.col("attempts") - F.col("moves")).alias("rejected")
     games = game_outcomes(board_snapshots(judge_attempts(touched)))
     transaction.upsert("games", games.select("game_id", "last_seq", "moves", rejected, "board", "outcome"), ["game_id"])

@@ -13,10 +13,10 @@ from starloom.plans.gym import rules, warehouse
 from starloom.plans.gym.loads import load_each_delivery
 from starloom.plans.gym.rules import MEASURES, PASSES, VISITOR_GYM_DAY
 from starloom.plans.gym.warehouse import FACT_VALUES
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import release
 from starloom.sources.store import TableStore, Transaction
 from starloom.sources.tables import read_table
-from starloom.streaming.counting import keep_distinct_rows_counted
+from starloom.streaming.counting import MONTH, keep_distinct_rows_counted, with_touched_months
 from starloom.streaming.runner import drain, drain_into, follow_table
 
 CHECKIN_HOUR = ("gym_id", "visit_date", "hour_of_day")
@@ -52,21 +52,25 @@ def keep_halves_paired(gyms: DataFrame, source: DataFrame, store_dir: str, check
     """Keep the table ``halves`` current: every distinct half, with its partner if it has one.
 
     Each micro-batch pairs anew just the visitors' days that it touches, so a late half can both
-    complete and break up earlier pairs.
+    complete and break up earlier pairs. The table is partitioned by month, and other months are not read.
     """
+    opens, visitor_day = F.col("opens"), [*VISITOR_GYM_DAY, MONTH]
 
-    def pair_again(transaction: Transaction, batch: DataFrame) -> None:
-        halves = rules.split_gym_halves(batch, gyms)
-        opens = F.col("opens")
-        if transaction.has("halves"):
-            halves = materialize(halves)
-            touched = halves.select(*VISITOR_GYM_DAY).distinct()
-            earlier = transaction.read("halves").join(touched, list(VISITOR_GYM_DAY), "left_semi")
-            as_sent = {"time_in": F.when(opens, F.col("time")), "time_out": F.when(~opens, F.col("time"))}
-            halves = halves.unionByName(earlier.withColumns(as_sent).select(halves.columns))
+    def matched(halves: DataFrame) -> DataFrame:
         own_time = F.when(opens, F.col("time_in")).otherwise(F.col("time_out"))
-        matched = rules.match_visit_halves(halves).withColumn("time", own_time)
-        transaction.upsert("halves", matched, [*VISITOR_GYM_DAY, "opens", "time"])
+        paired = rules.match_visit_halves(halves.drop(MONTH))
+        return paired.withColumns({"time": own_time, MONTH: F.trunc("visit_date", "month")})
+
+    def pair_again(transaction: Transaction, batch: DataFrame) -> None:
+        halves, touched = with_touched_months(rules.split_gym_halves(batch, gyms), "visit_date")
+        if not transaction.has("halves"):
+            transaction.declare("halves", matched(halves).schema, [MONTH])
+        days = halves.select(visitor_day).distinct()
+        earlier = transaction.read("halves").filter(touched).join(days, visitor_day, "left_semi")
+        as_sent = {"time_in": F.when(opens, F.col("time")), "time_out": F.when(~opens, F.col("time"))}
+        together = halves.unionByName(earlier.withColumns(as_sent).select(halves.columns))
+        transaction.upsert("halves", matched(together), [*visitor_day, "opens", "time"])
+        release(halves)
 
     drain_into(source, store_dir, checkpoint_dir, pair_again)
 
@@ -89,7 +93,9 @@ def keep_checkins_counted(gyms: DataFrame, source: DataFrame, store_dir: str, ch
         .withColumn("hour_of_day", F.floor(F.col("time_in") / 3600).cast("int"))
         .select(*CHECKIN_HOUR, "personal_code", "time_in")
     )
-    keep_distinct_rows_counted(checkins, CHECKIN_HOUR, "checkins", "hourly_checkins", store_dir, checkpoint_dir)
+    keep_distinct_rows_counted(
+        checkins, CHECKIN_HOUR, "visit_date", "checkins", "hourly_checkins", store_dir, checkpoint_dir
+    )
 
 
 def gym_hourly_checkins_stream(
@@ -97,4 +103,5 @@ def gym_hourly_checkins_stream(
 ) -> DataFrame:
     """Count check-ins per gym, day and hour as they arrive; return the final counts."""
     consume = partial(keep_checkins_counted, read_table(spark, input_dir, "gyms"))
-    return follow_table(spark, "staged_visits", consume, input_dir, inbox_dir, output_dir).read("hourly_checkins")
+    store = follow_table(spark, "staged_visits", consume, input_dir, inbox_dir, output_dir)
+    return store.read("hourly_checkins").drop(MONTH)

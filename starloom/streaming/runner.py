@@ -24,38 +24,33 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, max_bytes: int |
 
 
 def drain_into(
-    stream: DataFrame,
-    store_dir: str,
-    checkpoint_dir: str,
-    apply: Callable[[Transaction, DataFrame], object],
-    output_mode: str = "append",
+    stream: DataFrame, store_dir: str, checkpoint_dir: str, apply: Callable[[Transaction, DataFrame], object]
 ) -> None:
     """Apply everything that has arrived since the saved progress, then stop.
 
     A micro-batch's writes are committed together with its number, so a micro-batch that Spark
-    repeats after a crash is not applied twice.
+    repeats after a crash is not applied twice. If nothing has ever arrived, an empty batch is
+    applied, so that the stream's tables exist.
     """
     spark = stream.sparkSession
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         progress = f"stream {spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
         store = TableStore(spark, store_dir)
-        if batch_id <= store.get(progress, -1):
-            # Stateful operators save their state only when the micro-batch is consumed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with store.transaction() as transaction:
-            apply(transaction, batch)
-            transaction.set(progress, batch_id)
+        if batch_id > store.get(progress, -1):
+            with store.transaction() as transaction:
+                apply(transaction, batch)
+                transaction.set(progress, batch_id)
+                transaction.set("streamed", True)
 
-    drain(stream, checkpoint_dir, apply_once, output_mode)
+    drain(stream, checkpoint_dir, apply_once)
+    if not TableStore(spark, store_dir).get("streamed"):
+        apply_once(spark.createDataFrame([], stream.schema), 0)
 
 
-def drain(
-    stream: DataFrame, checkpoint_dir: str, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
-) -> None:
+def drain(stream: DataFrame, checkpoint_dir: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Hand each micro-batch since the saved progress to ``handle``, at least once, then stop."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(availableNow=True)
+    writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
     writer.start(checkpointLocation=checkpoint_dir).awaitTermination()
 
 

@@ -11,10 +11,10 @@ from starloom.functions.logic import all_present
 from starloom.operators.graph import Graph
 from starloom.operators.ordering import top_per_group
 from starloom.plans.request_log import record_requests, unapplied
-from starloom.plans.social.changes import replay_requests, request_problem
+from starloom.plans.social.changes import LAST_IDS, replay_requests, request_problem
 from starloom.plans.social.network import COMMENTED, FOLLOWS, LIKED, POSTED, is_user, open_graph
 from starloom.session import in_parallel
-from starloom.sources.store import DELETED, Transaction, publish
+from starloom.sources.store import DELETED, TableStore, Transaction, publish
 from starloom.streaming.counting import add_to_totals, keep_distinct_rows_counted
 from starloom.streaming.runner import drain_into, follow_table
 
@@ -44,22 +44,28 @@ def count_edges(edges: DataFrame, weight: Column) -> DataFrame:
 def keep_graph_current(source: DataFrame, graph_dir: str, checkpoint_dir: str) -> None:
     """Apply requests, which must arrive in order, to the stored ``nodes``, ``edges`` and ``counters``.
 
-    Only what changes is written.
+    Only what changes is written, and the highest ids are kept with the tables instead of being searched for.
     """
+    store = TableStore(source.sparkSession, graph_dir)
+    if not store.get(LAST_IDS):
+        with store.transaction() as transaction:
+            transaction.set(LAST_IDS, Graph(store.read("nodes"), store.read("edges")).last_ids())
     drain_into(source, graph_dir, checkpoint_dir, _apply_requests)
 
 
 def _apply_requests(transaction: Transaction, batch: DataFrame) -> None:
-    requests = unapplied(transaction, batch)
-    changes = replay_requests(Graph(transaction.read("nodes"), transaction.read("edges")), requests)
+    requests, (last_node, last_edge) = unapplied(transaction, batch), transaction.get(LAST_IDS)
+    graph = Graph(transaction.read("nodes"), transaction.read("edges"))
+    changes = replay_requests(graph, requests, last_node, last_edge)
     deltas = count_edges(changes.edges, F.col("added").cast("int") - F.col(DELETED).cast("int"))
-    in_parallel(
+    nodes, edges, *_ = in_parallel(
         batch.sparkSession,
-        partial(transaction.append, "nodes", changes.nodes),
-        partial(transaction.upsert, "edges", changes.edges.drop("added"), ["edge_id"]),
+        partial(transaction.append, "nodes", changes.nodes, last=F.max("node_id")),
+        partial(transaction.upsert, "edges", changes.edges.drop("added"), ["edge_id"], last=F.max("edge_id")),
         partial(add_to_totals, transaction, "counters", deltas, ["node_id"]),
         partial(record_requests, transaction, requests, request_problem()),
     )
+    transaction.set(LAST_IDS, [max(last_node, nodes["last"] or 0), max(last_edge, edges["last"] or 0)])
 
 
 def social_request_stream(
@@ -84,7 +90,7 @@ def keep_likers_counted(source: DataFrame, store_dir: str, checkpoint_dir: str)
         .withColumn("window_start", F.explode(F.sequence(F.date_sub(day, WINDOW_DAYS - 1), day)))
         .select("window_start", F.col("target_name").alias("filename"), "user_name")
     )
-    keep_distinct_rows_counted(likes, WINDOW_PHOTO, "likers", "weekly_likers", store_dir, checkpoint_dir)
+    keep_distinct_rows_counted(likes, WINDOW_PHOTO, "window_start", "likers", "weekly_likers", store_dir, checkpoint_dir)
 
 
 def social_trending_photos_stream(

@@ -25,6 +25,7 @@ from starloom.plans.orders import star as orders_star
 from starloom.plans.social import changes as social_changes
 from starloom.plans.social import commands as social_commands
 from starloom.plans.social import expected_sql as social_sql
+from starloom.plans.social import repair as social_repair
 from starloom.plans.social import steps as social_steps
 from starloom.plans.social import structure as social_structure
 from starloom.plans.social import suggestions as social_suggestions
@@ -43,6 +44,7 @@ EXPECTED = {
     gym_audits.visit_row_ledger: gym_sql.ROW_LEDGER,
     gym_audits.warehouse_constraint_check: gym_sql.CONSTRAINT_VIOLATIONS,
     gym_dimensions.calendar_fill: gym_sql.FILLED_CALENDAR,
+    gym_dimensions.member_duplicate_merge: gym_sql.MERGED_MEMBERS,
     gym_dimensions.member_key_append: gym_sql.ENROLLED_MEMBERS,
     gym_loads.visit_etl_load: gym_sql.LOADED_FACTS,
     gym_loads.visit_etl_paired_load: gym_sql.PAIRED_FACTS,
@@ -100,6 +102,7 @@ EXPECTED = {
     social_commands.social_followed_photos: social_sql.FOLLOWED_PHOTOS,
     social_commands.social_likes_received: social_sql.LIKES_RECEIVED,
     social_commands.social_script_run: social_sql.SCRIPT_ANSWERS,
+    social_repair.social_graph_dedupe: social_sql.DEDUPLICATED_EDGES,
     social_steps.co_followers_of_user: social_sql.CO_FOLLOWERS_OF_USER,
     social_steps.edges_after_additions: social_sql.EDGES_AFTER_ADDITIONS,
     social_steps.edges_after_comment_edit: social_sql.EDGES_AFTER_COMMENT_EDIT,
@@ -133,3 +136,25 @@ EXPECTED = {
 @pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
 def test_job_matches_sql(spark, tables, job):
     assert_matches_sql(job(spark, tables), tables, EXPECTED[job])
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        gym_loads.visit_etl_load,
+        gym_loads.visit_etl_paired_load,
+        gym_review.visit_review_queue,
+        gym_reports.gym_usage_summary,
+        gym_dimensions.member_duplicate_merge,
+        hotels_commands.hotel_script_run,
+        social_commands.social_script_run,
+        social_commands.social_followed_photos,
+        social_repair.social_graph_dedupe,
+        social_suggestions.social_friends_of_friends,
+        games_audit.game_log_audit,
+        orders_reports.order_star_summary,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_main_job_matches_sql_on_the_paths_of_huge_inputs(spark, tables_named, as_if_huge, job):
+    assert_matches_sql(job(spark, tables_named("awkward")), tables_named("awkward"), EXPECTED[job])

@@ -1,6 +1,7 @@
 """The shape of physical plans: what is read, shuffled and joined."""
 
 import re
+from collections import Counter
 
 import pytest
 
@@ -72,3 +73,12 @@ def test_no_step_crosses_tables_or_runs_in_one_task(spark, sample, monkeypatch,
     monkeypatch.setattr(frame_type, "write", property(recording_writer))
     scratch.materialize(job(spark, sample))
     assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython|SinglePartition", "".join(plans))
+
+
+def test_script_on_a_huge_graph_needs_few_probes_and_scratch_tables(spark, sample, as_if_huge, monkeypatch):
+    frame_type, calls = type(spark.range(1)), Counter()
+    for owner, name in ((frame_type, "take"), (scratch, "_read_back")):
+        original = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda *given, run=original, name=name: calls.update([name]) or run(*given))
+    social_commands.social_script_run(spark, sample).collect()
+    assert 0 < calls["take"] <= 4 and 0 < calls["_read_back"] <= 10

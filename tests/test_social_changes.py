@@ -2,7 +2,9 @@
 
 from collections import Counter
 
-from starloom.plans.social import changes
+import pytest
+
+from starloom.plans.social import changes, repair
 from starloom.sources.store import TableStore
 from starloom.streaming.social import COUNTERS, social_request_stream
 from tests.support.compare import assert_same_rows, rows_of, table_rows, tuples_of
@@ -52,6 +54,7 @@ def test_streamed_counters_equal_counting_the_final_graph(spark, tables):
     assert_same_rows(social_request_stream(spark, tables), expected)
 
 
+@pytest.mark.also_on("awkward+huge")
 def test_build_adds_all_nodes_before_any_edge(spark, tables, tmp_path):
     requests = table_rows(tables, "social_requests")
     ordered = [
@@ -100,3 +103,25 @@ def test_editing_comments_changes_nothing_else(spark, tables_named, tmp_path):
         for edge in table_rows(tables, "social_edges")
     ]
     assert_same_rows(TableStore(spark, folder).read("edges").drop("request_id"), expected)
+
+
+def test_second_build_returns_its_own_rows_and_a_replay_takes_built_edges_as_stored(spark, tables_named, tmp_path):
+    tables, folder = tables_named("awkward"), str(tmp_path)
+    first, second = (changes.social_graph_build(spark, tables, folder) for _ in range(2))
+    assert first.filter("src IS NULL").count() == second.filter("src IS NULL").count()
+    assert first.select("kind", "new_id").intersect(second.select("kind", "new_id")).isEmpty()
+
+    built_likes = TableStore(spark, folder).read("edges").filter("edge_type = 'LIKED'")
+    likes = changes.social_request_replay(spark, tables, folder).filter("edge_type = 'LIKED'")
+    assert tuples_of(likes.filter("request_id IS NULL"), "stored_edge_id") == tuples_of(built_likes, "edge_id")
+    assert likes.filter("(request_id IS NULL) = (stored_edge_id IS NULL)").isEmpty()
+
+
+def test_repairing_a_repaired_graph_changes_nothing(spark, tables_named, tmp_path):
+    tables, folder, states = tables_named("awkward"), str(tmp_path), []
+    for _ in range(2):
+        repair.social_graph_dedupe(spark, tables, folder)
+        states.append([tuples_of(TableStore(spark, folder).read(name)) for name in ("nodes", "merged_nodes", "edges")])
+    nodes, merged, _ = states[0]
+    assert states[0] == states[1]
+    assert merged and len(nodes) + len(merged) == len(table_rows(tables, "social_nodes"))

@@ -1,5 +1,6 @@
 """Streams give the batch results however their input is cut, and apply a repeated micro-batch once."""
 
+from datetime import date
 from functools import partial
 from pathlib import Path
 
@@ -12,14 +13,21 @@ from starloom.plans.gym import expected_sql as gym_sql
 from starloom.plans.gym.rules import list_pairs
 from starloom.plans.social import expected_sql as social_sql
 from starloom.sources.store import TableStore, Transaction
-from starloom.sources.tables import read_table
-from starloom.streaming.games import keep_games_current
-from starloom.streaming.gym import keep_checkins_counted, keep_halves_paired
-from starloom.streaming.hotels import keep_collection_current
+from starloom.sources.tables import SCHEMAS, read_table
+from starloom.streaming.counting import MONTH
+from starloom.streaming.games import game_status_stream, keep_games_current
+from starloom.streaming.gym import (
+    gym_hourly_checkins_stream,
+    keep_checkins_counted,
+    keep_halves_paired,
+    visit_half_pairing_stream,
+)
+from starloom.streaming.hotels import hotel_upsert_stream, keep_collection_current
 from starloom.streaming.runner import read_arrivals
 from starloom.streaming.social import social_trending_photos_stream
 from tests.support import one_by_one
-from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.awkward import write_tables
+from tests.support.compare import assert_matches_sql, assert_same_rows, tuples_of
 
 CUTS = 3
 
@@ -62,7 +70,7 @@ def test_late_halves_revise_pairs(spark, awkward, run_with_crash):
 
 def test_resent_checkins_count_once(spark, awkward, run_with_crash):
     store = run_with_crash("staged_visits", partial(keep_checkins_counted, read_table(spark, awkward, "gyms")))
-    assert_matches_sql(store.read("hourly_checkins"), awkward, gym_sql.HOURLY_CHECKINS)
+    assert_matches_sql(store.read("hourly_checkins").drop(MONTH), awkward, gym_sql.HOURLY_CHECKINS)
 
 
 def test_late_moves_revise_games(awkward, run_with_crash):
@@ -82,3 +90,38 @@ def test_job_resumes_from_the_progress_kept_with_its_store(spark, awkward, tmp_p
         read_table(spark, awkward, "social_requests").filter(latest_first).write.mode("append").parquet(inbox)
         trending = social_trending_photos_stream(spark, awkward, store_dir, inbox)
     assert_matches_sql(trending, awkward, social_sql.TRENDING_PHOTOS)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        game_status_stream,
+        gym_hourly_checkins_stream,
+        visit_half_pairing_stream,
+        hotel_upsert_stream,
+        social_trending_photos_stream,
+    ],
+)
+def test_empty_inbox_gives_an_empty_result(spark, tables_named, tmp_path, job):
+    assert job(spark, tables_named("empty"), None, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("job", [gym_hourly_checkins_stream, visit_half_pairing_stream])
+def test_micro_batch_does_not_read_other_months(spark, tmp_path, job):
+    tables, inbox, store = write_tables(tmp_path / "input", gyms=[(1, "G", True)]), tmp_path / "in", tmp_path / "store"
+    days = [date(2025, 1, 9), date(2025, 2, 9)]
+
+    def deliver(day):
+        row = (day.month, 1, day, "G", "card", "A B", "8:00", None)
+        spark.createDataFrame([row], SCHEMAS["staged_visits"]).coalesce(1).write.mode("append").parquet(str(inbox))
+        return job(spark, tables, str(store), str(inbox))
+
+    deliver(days[0])
+    # January's files are corrupted on purpose while February is applied.
+    january = {file: file.read_bytes() for file in store.rglob(f"{MONTH}=2025-01-01/*.parquet")}
+    for file, content in january.items():
+        file.write_bytes(bytes(len(content)))
+    result = deliver(days[1])
+    for file, content in january.items():
+        file.write_bytes(content)
+    assert january and tuples_of(result, "visit_date") == list(zip(days))
