@@ -1,4 +1,8 @@
-"""Graph operators on five made-up users and eight photos."""
+"""Graph operators on a made-up birdwatching club.
+
+Three members follow a guide, who follows only a warden. There is a doubled follow, a self-follow, a
+photo with two posters, one with none, a like given by a photo, and a hermit without any edge.
+"""
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,61 +24,70 @@ from starloom.sources.scratch import materialize
 from starloom.sources.tables import SCHEMAS
 from tests.support.compare import tuples_of
 
-JO, MAY, ADE, CLE, HOL = USERS = range(11, 16)
-NAMES = dict(zip(USERS, ["Jo", "May", "Ade", "Cle", "Hol"]))
-TARGETS = {
-    "POSTED": {JO: [1, 4], MAY: [3, 8], ADE: [5], CLE: [2, 6, 7]},
-    "LIKED": {JO: [2, 7], MAY: [1, 6, 7], ADE: [1, 7, 8], CLE: [3, 8], HOL: [1, 3, 4, 7]},
-    "COMMENTED": {JO: [3, 8], MAY: [8], ADE: [2], HOL: [3]},
-    "FOLLOWS": {JO: [MAY, CLE], MAY: [JO, ADE], ADE: [JO, MAY], CLE: [JO, ADE], HOL: [ADE]},
+NAMES = dict(enumerate(["guide", "warden", "early", "late", "keen", "rival", "hermit"], start=100))
+GUIDE, WARDEN, EARLY, LATE, KEEN, RIVAL, HERMIT = NAMES
+FILES = {7: "heron.png", 8: "owl.png", 9: "stray.png"}
+HERON, OWL, STRAY = FILES
+LINKS = {
+    "FOLLOWS": [
+        *[(member, GUIDE) for member in (EARLY, LATE, LATE, KEEN)],
+        *[(GUIDE, WARDEN), (KEEN, WARDEN), (KEEN, RIVAL), (LATE, RIVAL), (EARLY, KEEN), (RIVAL, RIVAL)],
+    ],
+    "POSTED": [(GUIDE, HERON), (GUIDE, OWL), (RIVAL, OWL)],
+    "LIKED": [(KEEN, HERON), (KEEN, HERON), (STRAY, OWL), (WARDEN, STRAY)],
+    "COMMENTED": [(LATE, OWL), (LATE, OWL), (LATE, HERON), (RIVAL, OWL)],
 }
 
 
 @pytest.fixture(scope="module")
 def graph(spark):
     nodes = [(n, "User", name, None) for n, name in NAMES.items()]
-    nodes += [(n, "Photo", None, f"{n}.jpg") for n in range(1, 9)]
-    links = [(src, dst, kind) for kind, targets in TARGETS.items() for src in targets for dst in targets[src]]
-    edges = [(edge_id, *link, None) for edge_id, link in enumerate(links, start=1)]
+    nodes += [(n, "Photo", None, name) for n, name in FILES.items()]
+    links = [(*ends, kind) for kind, pairs in LINKS.items() for ends in pairs]
+    edges = [(10 * number, *link, None) for number, link in enumerate(links)]
     tables = map(spark.createDataFrame, (nodes, edges), (SCHEMAS["social_nodes"], SCHEMAS["social_edges"]))
     return Graph(*map(materialize, tables))
 
 
-def test_edit_touches_only_that_users_comment(graph):
-    edited = set_edge_property(graph, "COMMENTED", is_user("Hol"), is_photo("3.jpg"), {"comment_text": F.lit("new")})
-    assert tuples_of(edited.edges.dropna(), "src", "dst", "edge_type") == [(HOL, 3, "COMMENTED")]
+def test_edit_touches_all_of_one_users_comments_on_one_photo(graph):
+    edited = set_edge_property(graph, "COMMENTED", is_user("late"), is_photo("owl.png"), {"comment_text": F.lit("new")})
+    assert tuples_of(edited.edges.dropna(), "src", "dst", "edge_type") == [(LATE, OWL, "COMMENTED")] * 2
 
 
-def test_unfollowing_keeps_incoming_follows(graph):
-    follows = tuples_of(delete_edges(graph, "FOLLOWS", is_user("Jo")).edges_of("FOLLOWS"), "src", "dst")
-    assert (len(follows), [src for src, dst in follows if JO in (src, dst)]) == (7, [MAY, ADE, CLE])
+def test_unfollowing_keeps_incoming_follows_and_other_edges(graph):
+    removed = graph.edges.subtract(delete_edges(graph, "FOLLOWS", is_user("keen")).edges)
+    assert tuples_of(removed, "src", "dst") == [(KEEN, GUIDE), (KEEN, WARDEN), (KEEN, RIVAL)]
 
 
-def test_photos_of_followed_users(graph):
-    assert tuples_of(traverse(graph, is_user("May"), followed_photos())) == [(MAY, JO, 1), (MAY, JO, 4), (MAY, ADE, 5)]
+def test_doubled_follow_doubles_the_paths_to_photos(graph):
+    through_guide = [(LATE, GUIDE, photo) for photo in (HERON, HERON, OWL, OWL)]
+    assert tuples_of(traverse(graph, is_user("late"), followed_photos())) == [*through_guide, (LATE, RIVAL, OWL)]
 
 
-def test_likes_are_counted_with_zeros(graph):
+def test_likes_are_counted_for_every_poster_and_with_zeros(graph):
     per_user = count_paths(graph, is_user(), likes_on_own_photos(), ["user_name"])
-    assert dict(tuples_of(per_user)) == {"Cle": 6, "Jo": 4, "May": 4, "Ade": 0, "Hol": 0}
+    assert dict(tuples_of(per_user)) == {**dict.fromkeys(NAMES.values(), 0), "guide": 3, "rival": 1}
     assert tuples_of(count_paths(graph, is_user("nobody"), likes_on_own_photos())) == [(0,)]
 
 
-def test_path_does_not_return_along_the_same_edge(graph):
+def test_path_returns_along_a_parallel_edge_but_not_the_same(graph):
     there_and_back = [Step("FOLLOWS"), Step("FOLLOWS", reverse=True)]
-    assert tuples_of(traverse(graph, is_user("Hol"), there_and_back)) == [(HOL, ADE, MAY), (HOL, ADE, CLE)]
-    assert tuples_of(count_paths(graph, is_user("Hol"), there_and_back)) == [(2,)]
+    assert tuples_of(traverse(graph, is_user("guide"), there_and_back)) == [(GUIDE, WARDEN, KEEN)]
+    assert tuples_of(count_paths(graph, is_user("late"), there_and_back)) == [(2 * 3 + 2,)]
 
 
-def test_co_followers_differ_from_recommendations(graph):
-    assert tuples_of(co_followers(graph, is_user("Hol"), "FOLLOWS", is_user())) == [(HOL, MAY), (HOL, CLE)]
-    assert tuples_of(recommend_follows(graph, is_user("Hol"), "FOLLOWS", is_user())) == [(HOL, JO, 2)]
+def test_followed_peer_is_not_suggested_but_still_supports(graph):
+    assert tuples_of(co_followers(graph, is_user("early"), "FOLLOWS", is_user())) == [(EARLY, LATE)]
+    recommended = recommend_follows(graph, is_user("early"), "FOLLOWS", is_user())
+    assert tuples_of(recommended) == [(EARLY, WARDEN, 1), (EARLY, RIVAL, 2)]
 
 
 def test_namesakes_each_get_an_edge_and_unknown_names_none(spark, graph):
-    grown = create_nodes(graph, "User", spark.createDataFrame([("Jo",)], "user_name string"), ["user_name"])
-    asked = spark.createDataFrame([("Hol", "Jo"), ("Hol", "nobody"), (None, "Jo")], "who string, whom string")
+    grown = create_nodes(graph, "User", spark.createDataFrame([("warden",)], "user_name string"), ["user_name"])
+    wishes = [("hermit", "warden"), ("hermit", "nobody"), (None, "warden")]
+    asked = spark.createDataFrame(wishes, "who string, whom string")
     linked = create_edges(
         grown, "FOLLOWS", asked, {"user_name": F.col("who")}, {"user_name": F.col("whom")}, asked.columns
     )
-    assert tuples_of(linked.edges.subtract(graph.edges), "edge_id", "src", "dst") == [(37, HOL, JO), (38, HOL, 16)]
+    added = tuples_of(linked.edges.subtract(graph.edges), "edge_id", "src", "dst")
+    assert added == [(201, HERMIT, WARDEN), (202, HERMIT, HERMIT + 1)]
