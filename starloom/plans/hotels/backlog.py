@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from starloom.functions.logic import all_present, holds
 from starloom.functions.nested import with_value
 from starloom.operators.documents import map_nested, pull_nested
-from starloom.operators.joins import skew_join
-from starloom.operators.layout import reuse, spread
+from starloom.operators.joins import fanout_join, skew_join
+from starloom.operators.layout import hot_key_rows, reuse, spread
 from starloom.operators.ordering import MAX_KEY, number_rows
 from starloom.operators.replacements import net_replacements
 from starloom.plans.hotels.collection import (
@@ -72,11 +72,12 @@ def apply_cancellations(hotels: DataFrame, cancelled: DataFrame) -> DataFrame:
 
 
 def lasting_notes(hotels: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per document, the ``new_notes`` that outlast all cancellations, in order of the requests' ``position``.
+    """Per document, the map ``new_notes`` from the reserving guests of a booking to the text that it gains.
 
     A note goes to the guest's first hotel at that time. It lasts only in their *home*, the first
     hotel where they keep a booking to the end, and it gets there once their bookings in all hotels
-    before that one have been cancelled.
+    before that one have been cancelled. Notes are joined in order of their ``position``, a page at a
+    time, so no task gathers more of a busy guest's notes than the finished text.
     """
     cancels = requests.filter(_usable("cancel")).groupBy("guest_name").agg(F.min("position").alias("cancelled_at"))
     notes = requests.filter(_usable("note")).select("position", "guest_name", "new_text")
@@ -84,32 +85,41 @@ def lasting_notes(hotels: DataFrame, requests: DataFrame) -> DataFrame:
     bookings = (
         skew_join(_reservations(hotels), cancels, "guest_name", "left")
         .groupBy(*BOOKING_PLACE)
-        .agg(stands_until.alias("until"), F.collect_set("guest_name").alias("names"))
+        .agg(stands_until.alias("until"), F.sort_array(F.collect_set("guest_name")).alias("names"))
     )
-    held = reuse(bookings.select("doc_oid", "until", F.explode("names").alias("guest_name")))
+    held = reuse(bookings.select("doc_oid", "until", "names", F.explode("names").alias("guest_name")))
     homes = held.filter(F.col("until") == MAX_KEY).groupBy("guest_name").agg(F.min("doc_oid").alias("home"))
     elsewhere_until = F.max(F.when(F.col("doc_oid") < F.col("home"), F.col("until")).otherwise(0))
     homes = skew_join(held, homes, "guest_name").groupBy("guest_name", "home").agg(elsewhere_until.alias("first_from"))
+    parties = held.filter(F.col("until") == MAX_KEY).drop("until").distinct()
+    at_home = reuse(parties.join(homes.withColumnRenamed("home", "doc_oid"), ["guest_name", "doc_oid"]))
+
+    def joined_by(order: str) -> Column:
+        texts = F.sort_array(F.collect_list(F.struct(order, "new_text")))["new_text"]
+        return F.array_join(texts, NOTE_SEPARATOR).alias("new_text")
+
     return (
-        skew_join(notes, homes, "guest_name")
+        fanout_join(notes, at_home, "guest_name")
         .filter(F.col("position") > F.col("first_from"))
-        .groupBy(F.col("home").alias("doc_oid"))
-        .agg(F.sort_array(F.collect_list(F.struct(*notes.columns))).alias("new_notes"))
+        .groupBy("doc_oid", "names", F.floor(F.col("position") / hot_key_rows(hotels.sparkSession)).alias("page"))
+        .agg(joined_by("position"))
+        .groupBy("doc_oid", "names")
+        .agg(joined_by("page"))
+        .groupBy("doc_oid")
+        .agg(F.map_from_entries(F.collect_list(F.struct("names", "new_text"))).alias("new_notes"))
     )
 
 
 def apply_notes(hotels: DataFrame, notes: DataFrame) -> DataFrame:
-    """Append each of a document's ``new_notes`` to the bookings that its guest reserved."""
-
-    def texts_for(names: Column) -> Column:
-        return F.filter("new_notes", lambda note: F.array_contains(names, note["guest_name"]))["new_text"]
+    """Append to each booking the text that its document's ``new_notes`` hold for its reserving guests."""
 
     def annotate(booking: Column) -> Column:
-        def append(texts: Column) -> Column:
-            extended = F.concat_ws(NOTE_SEPARATOR, F.coalesce(booking["notes"], F.lit("")), texts)
-            return F.when(F.array_size(texts) > 0, booking.withField("notes", extended)).otherwise(booking)
+        def append(text: Column) -> Column:
+            extended = F.concat_ws(NOTE_SEPARATOR, F.coalesce(booking["notes"], F.lit("")), text)
+            return F.when(text.isNotNull(), booking.withField("notes", extended)).otherwise(booking)
 
-        return with_value(with_value(reservers(booking), texts_for), append)
+        names = F.sort_array(F.array_distinct(F.array_compact(reservers(booking))))
+        return with_value(F.try_element_at("new_notes", names), append)
 
     joined = hotels.join(notes, "doc_oid", "left")
     return map_nested(joined, BOOKINGS, annotate, F.col("new_notes").isNotNull()).drop("new_notes")

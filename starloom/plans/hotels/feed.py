@@ -10,7 +10,13 @@ from starloom.operators.constraints import require_none
 from starloom.operators.joins import mark_matches
 from starloom.operators.layout import spread
 from starloom.plans.hotels.collection import STAY_DATES, Collection, booking_rows, document_view, read_hotels
-from starloom.sources.documents import discover_fields, parse_documents, read_documents, write_documents
+from starloom.sources.documents import (
+    discover_fields,
+    parse_documents,
+    read_documents,
+    split_dump_files,
+    write_documents,
+)
 from starloom.sources.scratch import materialize, scratch_dir
 from starloom.sources.store import TableStore
 from starloom.sources.tables import HOTEL_FIELDS, read_table
@@ -18,19 +24,21 @@ from starloom.sources.tables import HOTEL_FIELDS, read_table
 # In JSON a document's id is written "_id": {"$oid": ...}.
 EXPORT_SCHEMA = f"_id struct<`$oid`: string>, {HOTEL_FIELDS}"
 CONTENT = ("hotel_id", "hotel_name", "rooms")
-IMPORT_COLUMNS = ("feed_id", "exported_at", "status", "doc_oid", *CONTENT)
 # A quarantined row's status is the reason why it cannot be used.
 QUARANTINE_COLUMNS = ("feed_id", "payload", "status")
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """Give every feed row a ``status``. Rows that are ok carry their document, the others their raw payload."""
-    parsed = parse_documents(spread(feed, "feed_id"), "payload", EXPORT_SCHEMA)
+    return _parse_exports(spread(feed, "feed_id").select("feed_id", "exported_at", "payload"))
+
+
+def _parse_exports(exports: DataFrame) -> DataFrame:
+    parsed = parse_documents(exports, "payload", EXPORT_SCHEMA)
     doc_oid = F.col("document")["_id"]["$oid"]
     usable = doc_oid.isNotNull()
     return parsed.select(
-        "feed_id",
-        "exported_at",
+        *exports.drop("payload").columns,
         F.coalesce("problem", F.when(usable, "ok").otherwise("no_id")).alias("status"),
         F.when(~usable, F.col("payload")).alias("payload"),
         doc_oid.alias("doc_oid"),
@@ -61,14 +69,30 @@ def newest_exports(exports: DataFrame) -> DataFrame:
 
 def hotel_json_import(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read raw hotel JSON into typed documents and quarantine what cannot be used; return every row's status."""
-    parsed, usable = parse_feed(read_table(spark, input_dir, "hotel_feed")), F.col("status") == "ok"
-    store = TableStore(spark, output_dir)
+    parsed = parse_feed(read_table(spark, input_dir, "hotel_feed"))
+    return _import(parsed, output_dir).select("feed_id", "status", *document_view())
+
+
+def import_hotel_dumps(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Import a folder of dump files, in which JSON documents stand back to back; return every document's status.
+
+    A folder named ``batch_no=<n>`` gives its files that number. Unusable documents, and a file's
+    cut-off or non-JSON rest, go into quarantine with their file, offset and text.
+    """
+    batch_no = F.regexp_extract("file", r".*/batch_no=(-?\d+)/", 1).try_cast("int")
+    parsed = _parse_exports(split_dump_files(spark, input_dir).withColumn("batch_no", batch_no))
+    return _import(parsed, output_dir).select("batch_no", "status", *document_view())
+
+
+def _import(parsed: DataFrame, output_dir: str | None) -> DataFrame:
+    """Store the usable exports and quarantine the others, in one write; return both as stored."""
+    store, usable = TableStore(parsed.sparkSession, output_dir), F.col("status") == "ok"
     with store.transaction() as transaction:
-        transaction.declare("imported_documents", parsed.select(*IMPORT_COLUMNS).schema)
-        transaction.declare("quarantine", parsed.select(*QUARANTINE_COLUMNS).schema)
-        transaction.route(parsed, {"imported_documents": usable, "quarantine": ~usable})
-    stored = store.read("imported_documents").unionByName(store.read("quarantine"), allowMissingColumns=True)
-    return stored.select("feed_id", "status", *document_view())
+        transaction.declare("imported_documents", parsed.drop("payload").schema)
+        transaction.declare("quarantine", parsed.drop("exported_at", "doc_oid", *CONTENT).schema)
+        figures = transaction.route(parsed, {"imported_documents": usable, "quarantine": ~usable})
+        transaction.report("last_import", imported=figures["imported_documents"], quarantined=figures["quarantine"])
+    return store.read("imported_documents").unionByName(store.read("quarantine"), allowMissingColumns=True)
 
 
 def hotel_collection_upsert(spark: SparkSession, input_dir: str, collection_dir: str | None = None) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import json
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 from operator import or_
 
 import pyarrow as pa
@@ -14,17 +14,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from starloom.functions.logic import first_label, holds
+from starloom.sources.json_text import declared_part, field_types, load_object, split_values
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 OBJECT_START = r"^[ \t\r\n]*\{"
 
 
 def read_documents(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:
-    """Read JSON Lines, or with ``multi_line`` files that each hold one document or an array of them.
+    """Read JSON Lines, or with ``multi_line`` files in which documents or arrays of them stand back to back.
 
-    Nulls, empty lists and list order are kept. A document that does not fit fails the job.
+    Nulls, empty lists and list order are kept. A document that does not fit fails the job, and so
+    does any text that is no document.
     """
-    return spark.read.schema(schema).options(**STANDARD_JSON, mode="FAILFAST", multiLine=multi_line).json(path)
+    options = {**STANDARD_JSON, "mode": "FAILFAST"}
+    if not multi_line:
+        return spark.read.schema(schema).options(**options).json(path)
+    documents = F.from_json("payload", ArrayType(StructType.fromDDL(schema)), options)
+    return split_dump_files(spark, path).select(F.inline(documents))
+
+
+def split_dump_files(spark: SparkSession, path: str) -> DataFrame:
+    """Cut the UTF-8 files under a folder into their JSON values, as (``file``, ``offset``, ``payload``).
+
+    Values may span or share lines. A file's rest that is cut off or starts no object or array is one
+    more row, which no parser accepts. Such a file has no safe place to start reading but its
+    beginning, so each is read by one task, and Spark refuses one above 2 GB.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, content in zip(*batch.columns):
+                for values in batched(split_values(content.as_py()), 1000):
+                    offsets, payloads = zip(*values)
+                    yield pa.record_batch({"file": pa.repeat(file, len(values)), "offset": offsets, "bytes": payloads})
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    values = files.select("path", "content").mapInArrow(split, "file string, offset bigint, bytes binary")
+    return values.select("file", "offset", F.col("bytes").cast("string").alias("payload"))
 
 
 def write_documents(docs: DataFrame, path: str) -> None:
@@ -39,15 +65,30 @@ def parse_documents(rows: DataFrame, text: str, schema: str) -> DataFrame:
     declared field at any depth is neither null nor of its type. Unknown fields are ignored.
     """
     declared = StructType.fromDDL(schema)
+
+    # Spark's parser also refuses valid text that is very deep or has very long numbers or names.
+    # So what it refuses, and only that, is looked at again, and comes back without its unknown fields.
+    @F.arrow_udf("binary")
+    def recheck(refused: pa.Array) -> pa.Array:
+        return pa.array([payload and declared_part(payload, declared) for payload in refused.to_pylist()], pa.binary())
+
+    accepted = F.col("_accepted")
+    refused = F.when(~accepted & F.col(text).rlike(OBJECT_START), F.col(text).cast("binary"))
+    readable = F.when(accepted, F.col(text)).otherwise(recheck(refused).cast("string"))
+
     # Spark refuses wrong numbers, lists and objects, but would turn any value into a string.
     # Reading strings as variants first keeps their JSON type.
     loose = _strings_as_variants(declared).add("_misfit", "string")
-    parsed = F.from_json(text, loose, {**STANDARD_JSON, "columnNameOfCorruptRecord": "_misfit"})
+    parsed = F.from_json("_readable", loose, {**STANDARD_JSON, "columnNameOfCorruptRecord": "_misfit"})
     wrong_type = F.col("_parsed._misfit").isNotNull() | _has_non_string(F.col("_parsed"), declared)
-    problem = first_label({"malformed": ~_is_one_object(F.col(text)), "wrong_type": wrong_type})
-    document = F.when(F.col("problem").isNull(), F.col("_parsed").dropFields("_misfit").cast(declared))
-    checked = rows.withColumn("_parsed", parsed).withColumn("problem", problem)
-    return checked.withColumn("document", document).drop("_parsed")
+    return (
+        rows.withColumn("_accepted", _is_one_object(F.col(text)))
+        .withColumn("_readable", readable)
+        .withColumn("_parsed", parsed)
+        .withColumn("problem", first_label({"malformed": F.col("_readable").isNull(), "wrong_type": wrong_type}))
+        .withColumn("document", F.when(F.isnull("problem"), F.col("_parsed").dropFields("_misfit").cast(declared)))
+        .drop("_accepted", "_readable", "_parsed")
+    )
 
 
 def _is_one_object(text: Column) -> Column:
@@ -80,37 +121,20 @@ def discover_fields(rows: DataFrame, text: str) -> DataFrame:
     No built-in function walks a document to any depth, so tasks tally their Arrow batches in Python
     and Spark adds up the tallies.
     """
-    json_types = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-
-    def refuse(constant: str) -> None:
-        raise ValueError(constant)
-
-    def fields_of(payload: str) -> Iterator[tuple[str, str]]:
-        try:
-            document = json.loads(payload, parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return
-        pending = list(document.items()) if isinstance(document, dict) else []
-        while pending:
-            path, value = pending.pop()
-            yield path, json_types[type(value)]
-            if isinstance(value, dict):
-                pending += [(f"{path}.{name}", child) for name, child in value.items()]
-            elif isinstance(value, list):
-                pending += [(f"{path}[]", child) for child in value]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values, payloads = Counter(), Counter()
             for payload in batch.column(0).to_pylist():
-                found = Counter(fields_of(payload))
+                found = Counter(field_types(load_object(payload) or {}))
                 values.update(found)
                 payloads.update(found.keys())
             counts = [(key[0].encode(errors="replace"), key[1], values[key], payloads[key]) for key in values]
             if counts:
                 yield pa.record_batch(list(map(list, zip(*counts))), ["path", "json_type", "values", "payloads"])
 
-    tallies = rows.select(text).dropna().mapInArrow(tally, "path binary, json_type string, values long, payloads long")
+    texts = rows.select(F.col(text).cast("binary")).dropna()
+    tallies = texts.mapInArrow(tally, "path binary, json_type string, values long, payloads long")
     return tallies.groupBy(F.col("path").cast("string").alias("field_path"), "json_type").agg(
         F.sum("values").alias("value_count"), F.sum("payloads").alias("payload_count")
     )

@@ -3,8 +3,14 @@
 import json
 from collections import Counter
 
-from starloom.plans.hotels import backlog, commands, feed, guests, structure
+import pytest
+from pyspark.sql.types import ArrayType, StructType
+
+from starloom.plans.hotels import assembly, backlog, commands, feed, guests, structure
+from starloom.sources.documents import read_documents
+from starloom.sources.json_text import field_types, load_object
 from starloom.sources.store import TableStore
+from starloom.sources.tables import SCHEMAS
 from starloom.streaming.hotels import hotel_upsert_stream
 from tests.support import one_by_one
 from tests.support.awkward import write_tables
@@ -85,6 +91,7 @@ def test_exported_lines_parse_to_the_stored_documents(spark, tables):
     assert exported == [(oid, {"_id": {"$oid": oid}, **hotel}) for oid, hotel in stored]
 
 
+@pytest.mark.also_on("awkward+huge")
 def test_replay_equals_one_by_one_and_applies_no_request_twice(spark, tables, tmp_path):
     final = one_by_one.hotels_after_requests(table_rows(tables, "hotels"), table_rows(tables, "hotel_requests"))
     for _ in range(2):
@@ -148,35 +155,110 @@ def test_flat_tables_keep_every_position(spark, tables_named, tmp_path):
     )
 
 
-def test_script_on_two_small_hotels(spark, tmp_path):
-    # Made-up hotels. Enrika reserves in the first and only comes along in the second.
-    def room(room_id, facilities, notes=None, **party):
-        entries = [{"guest_name": name, "made_reservation": answer} for name, answer in party.items()]
-        return {
-            "room_id": room_id,
-            "facilities": facilities,
-            "bookings": [{"notes": notes, "guests": entries}] if party else [],
-        }
+def booking(reserving, along=(), notes=None):
+    answers = {**dict.fromkeys(reserving, "yes"), **dict.fromkeys(along, "no")}
+    return {"notes": notes, "guests": [{"guest_name": name, "made_reservation": answers[name]} for name in answers]}
 
-    first = [
-        room(1, ["WiFi", "TV"], Lucas="yes"),
-        room(2, ["TV"]),
-        room(3, ["WiFi"], "pillow", Enrika="yes", Lucas="no"),
-    ]
-    second = [room(4, ["TV"], "with a cat", Hamilton="yes", Enrika="no"), room(5, ["TV"])]
-    tables = write_tables(tmp_path / "input", hotels=[("a", 1, "Harbour", first), ("b", 2, "Park", second)])
-    folder = str(tmp_path / "collection")
-    result = commands.hotel_script_run(
-        spark, tables, folder, guest="Lucas", cancelling_guest="Enrika", hotel_name="Harbour"
-    )
 
-    assert tuples_of(result, "doc_oid", "found", "total_bookings") == [("a", True, 1), ("b", False, 1)]
+def test_script_commands_see_the_effects_of_earlier_ones(spark, tmp_path):
+    # Made-up mountain huts. The cancellation takes the climber's only booking in the first hut with
+    # it, so the note goes to the second. The facility goes to the first of two namesakes, which lacks it.
+    dormitory = [booking(["climber"], notes="vegan"), booking(["porter"], ["climber"]), booking(["climber"], ["skier"])]
+    huts = [
+        ("h1", 70, "Saddle", [{"room_id": 9, "facilities": ["stove"], "bookings": [booking(["skier", "climber"])]}]),
+        ("h2", 80, "Ridge", [{"room_id": 9, "facilities": [], "bookings": dormitory}]),
+        ("h3", 80, "Ridge", [{"facilities": ["stove"], "bookings": [booking(["skier"]), booking(["climber"])]}]),
+        ("h4", None, None, None),
+    ]
+    tables, folder = write_tables(tmp_path / "input", hotels=huts), str(tmp_path / "collection")
+    result = commands.hotel_script_run(spark, tables, folder, "climber", "skier", "rope", "Ridge", "stove", "oven")
+
+    assert tuples_of(result, "doc_oid", "found", "total_bookings") == [
+        ("h1", True, 0),
+        ("h2", True, 3),
+        ("h3", True, 1),
+        ("h4", False, 0),
+    ]
     store = TableStore(spark, folder)
-    rooms = {room["room_id"]: room for hotel in rows_of(store.read("hotels")) for room in hotel["rooms"]}
-    notes = [[booking["notes"] for booking in rooms[n]["bookings"]] for n in (1, 3, 4)]
-    assert notes == [["; Arrives after 10pm"], [], ["with a cat"]]
-    assert [rooms[n]["facilities"] for n in (1, 2, 4)] == [["WiFi", "Flat-screen TV"], ["Flat-screen TV"], ["TV"]]
-    assert tuples_of(store.read("found_hotels"), "hotel_name", "rooms.room_id") == [("Harbour", [1, 2, 3])]
-    assert store.get("last_script") == {
-        f"{update}_{count}": 1 for update in ("cancel", "note", "facility") for count in ("matched", "changed")
+    rooms = [room for hut in rows_of(store.read("hotels").orderBy("doc_oid")) for room in hut["rooms"] or []]
+    notes = [[entry["notes"] for entry in room["bookings"]] for room in rooms]
+    assert notes == [[], ["vegan; rope", None, "; rope"], [None]]
+    assert [room["facilities"] for room in rooms] == [["stove"], [], ["stove"]]
+    assert tuples_of(store.read("found_hotels"), "hotel_name") == [("Ridge",), ("Ridge",), ("Saddle",)]
+    effects = {"cancel": (2, 2), "note": (2, 1), "facility": (2, 0)}
+    reported = store.get("last_script")
+    assert {update: (reported[f"{update}_matched"], reported[f"{update}_changed"]) for update in effects} == effects
+
+
+def test_notes_of_a_very_busy_guest_keep_their_order_among_anothers(spark, tmp_path, as_if_huge):
+    parties = [booking(["agent"]), booking(["host", "agent"]), booking(["agent"]), booking(["host"])]
+    requests = [(n, 1, "note", "agent" if n % 50 else "host", None, None, str(n)) for n in range(3000)]
+    tables = write_tables(tmp_path, hotels=[("h", 1, "Inn", [{"bookings": parties}])], hotel_requests=requests)
+    final = one_by_one.hotels_after_requests(table_rows(tables, "hotels"), table_rows(tables, "hotel_requests"))
+    assert_same_rows(backlog.hotel_request_replay(spark, tables), map(as_view, final))
+
+
+def test_valid_json_beyond_the_parsers_limits_is_imported(spark, tmp_path):
+    # Documents that are made up to be extreme, the last one cut off.
+    deep, long = "[" * 30_000 + "]" * 30_000, "9" * 5000
+    fields = [f'"x": {deep}', f'"x": {long}', f'"{long * 20}": 1', f'"hotel_id": {long}', f'"rooms": {deep}']
+    payloads = [f'{{"_id": {{"$oid": "é"}}, {field}}}' for field in [*fields, f'"x": {deep[:-1]}']]
+    tables = write_tables(tmp_path, hotel_feed=[(n, 1, None, payload) for n, payload in enumerate(payloads)])
+    imported = [row[1:] for row in tuples_of(feed.hotel_json_import(spark, tables), "feed_id", "status", "doc_oid")]
+    assert imported == [("ok", "é")] * 3 + [("wrong_type", None)] * 2 + [("malformed", None)]
+    assert sum(kind == "array" for _, kind in field_types(load_object(payloads[0].encode()))) == 30_000
+
+
+def test_dump_files_lose_neither_documents_nor_their_broken_rest(spark, tmp_path):
+    # Made-up dumps; two end in text that was corrupted on purpose.
+    tricky = json.dumps({"_id": {"$oid": "b"}, "hotel_name": '}{ \\" ]\\'}, indent=1)
+    dumps = {
+        "batch_no=1/whole.json": f'{{"_id": {{"$oid": "a"}}}}{tricky}{{}} \n\n{{"hotel_id": "7"}}{tricky}\n',
+        "batch_no=1/empty.json": "",
+        "batch_no=2/cut.json": '{"_id": {"$oid": "c"}} {"_id": {"$oid": "}}',
+        "loose.json": '{"_id": {"$oid": "d"}}\nfind({})',
     }
+    for name, content in dumps.items():
+        (tmp_path / "dumps" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "dumps" / name).write_text(content)
+    imported = feed.import_hotel_dumps(spark, str(tmp_path / "dumps"), str(tmp_path / "out"))
+    assert tuples_of(imported.filter("status = 'ok'"), "doc_oid", "batch_no", "hotel_name") == [
+        ("a", 1, None),
+        *[("b", 1, '}{ \\" ]\\')] * 2,
+        ("c", 2, None),
+        ("d", None, None),
+    ]
+    quarantine = TableStore(spark, str(tmp_path / "out")).read("quarantine")
+    assert tuples_of(quarantine.selectExpr("substring_index(file, '/', -1)", "status", "payload")) == [
+        ("cut.json", "malformed", '{"_id": {"$oid": "}}'),
+        ("loose.json", "malformed", "find({})"),
+        ("whole.json", "no_id", "{}"),
+        ("whole.json", "wrong_type", '{"hotel_id": "7"}'),
+    ]
+
+
+def test_documents_back_to_back_are_all_read_and_a_broken_rest_is_refused(spark, tmp_path):
+    (tmp_path / "docs.json").write_text('{\n "n": 1\n}\n{"n": 2}[{"n": 3}, {"n": 4}]')
+    assert tuples_of(read_documents(spark, str(tmp_path), "n bigint", multi_line=True)) == [(1,), (2,), (3,), (4,)]
+    (tmp_path / "cut.json").write_text('{"n": 5} {"n"')
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_documents(spark, str(tmp_path), "n bigint", multi_line=True).collect()
+
+
+def test_flat_tables_assemble_into_the_documents_and_orphans_are_set_aside(spark, tables, tmp_path):
+    def filled(value, kind):
+        if isinstance(kind, ArrayType):
+            return [filled(element, kind.elementType) for element in value or []]
+        if isinstance(kind, StructType):
+            return {field.name: filled((value or {}).get(field.name), field.dataType) for field in kind}
+        return value
+
+    flat, collection, schema = str(tmp_path / "flat"), str(tmp_path / "built"), StructType.fromDDL(SCHEMAS["hotels"])
+    structure.hotel_flatten(spark, tables, flat)
+    with TableStore(spark, flat).transaction() as transaction:
+        for table, row in {"room": ("nowhere", 0, 1, 2, 3), "facility": ("nowhere", 0, 0, "sauna")}.items():
+            transaction.append(table, spark.createDataFrame([row], transaction.read(table).schema))
+    built = assembly.assemble_hotel_documents(spark, flat, collection)
+    assert_same_rows(built, [as_view(filled(hotel, schema)) for hotel in table_rows(tables, "hotels")])
+    assert TableStore(spark, collection).read("hotels").schema.simpleString() == schema.simpleString()
+    assert tuples_of(TableStore(spark, collection).read("orphans"), "table_name") == [("facility",), ("room",)]
