@@ -8,10 +8,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 Batches = Iterable[pa.RecordBatch]
 
 PORTION_BYTES = 4 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 12 << 20
+
+
+def limit_batch_size(spark: SparkSession) -> None:
+    """Lower the session's size of Arrow batches, unless one has been chosen.
+
+    A batch is held several times over, outside the JVM's heap and in the Python worker. With rows as
+    long as documents, Spark's default takes some hundred megabytes per core.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def portions(batches: Batches, column: str = "text", size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
@@ -21,6 +33,8 @@ def portions(batches: Batches, column: str = "text", size: int = PORTION_BYTES)
         starts = np.flatnonzero(starts_group(offsets[:-1] // size))
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)
+            # Workers outlive their tasks, and Arrow's allocator would keep the peak of every kind of task.
+            pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

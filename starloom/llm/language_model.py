@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.attention import Architecture, AttentionModel, Trainer
-from starloom.llm.batches import Batches, binary_array, flat_bytes, portions
+from starloom.llm.batches import Batches, binary_array, flat_bytes, limit_batch_size, portions
 from starloom.llm.corpus import KEY_FIELD, row_key, whole_text
 from starloom.llm.subwords import Vocabulary
 from starloom.sources.scratch import materialize
@@ -49,6 +49,7 @@ def score_with_attention(
     """
     end_id = vocabulary.encoder().size
     id_type = np.min_scalar_type(end_id)
+    limit_batch_size(docs.sparkSession)
     texts = docs.select(row_key(), F.coalesce(held_out, F.lit(False)).alias("held_out"), whole_text())
     encode = partial(_encode, vocabulary=vocabulary, end_id=end_id, id_type=id_type)
     encoded = materialize(texts.mapInArrow(encode, f"{KEY_FIELD}, held_out boolean, ids binary"))

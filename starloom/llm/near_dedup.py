@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.batches import limit_batch_size
 from starloom.llm.corpus import KEY_FIELD, lowest_id_first, row_key, whole_text
 from starloom.llm.joins import join_by_size, join_few, lookup, sift, store_sized
 from starloom.llm.minhash import BITMAP_WORDS, Similarity
@@ -55,6 +56,7 @@ def _first_key() -> Column:
 
 def _leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per row: its ``key``, ``n_shingles``, and the key of its component's ``leader``."""
+    limit_batch_size(docs.sparkSession)
     texts = docs.select(row_key(), whole_text())
     signed = materialize(texts.mapInArrow(similarity.sign, SIGNED))
     nodes = materialize(

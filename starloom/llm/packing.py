@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import Batches, binary_array, portions, unfold
+from starloom.llm.batches import Batches, binary_array, limit_batch_size, portions, unfold
 from starloom.llm.corpus import doc_id, whole_text
 from starloom.llm.subwords import Vocabulary
 from starloom.operators.ordering import number_rows
@@ -54,6 +54,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id:
                 }
             )
 
+    limit_batch_size(docs.sparkSession)
     return docs.select(doc_id(), whole_text()).mapInArrow(cut, PIECES)
 
 

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import Batches, as_bytes, flat_bytes, portions, unfold
+from starloom.llm.batches import Batches, as_bytes, flat_bytes, limit_batch_size, portions, unfold
 from starloom.llm.corpus import KEY_FIELD, row_key, whole_text
 from starloom.llm.joins import join_by_size, join_few, lookup, sift, store_sized
 from starloom.llm.suffix_runs import cut_runs
@@ -55,6 +55,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400, max_bucket_r
     """
     if min_bytes < 2:
         raise ValueError("A passage has at least two bytes")
+    limit_batch_size(docs.sparkSession)
     texts = docs.select(row_key(), whole_text().cast("binary").alias("text"))
     first_seed, *longer_seeds = _seed_lengths(min_bytes)
     tables = [_shared_runs(texts, min_bytes, first_seed)]

@@ -17,14 +17,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from starloom.llm.batches import as_bytes, binary_array, flat_bytes
 
-# A task forgets its words when they take about this much memory, counting the overhead of each.
-MEMORY_BYTES, ENTRY_BYTES = 96 << 20, 120
+# A task forgets its words and their ids when they take this much memory.
+MEMORY_BYTES = 24 << 20
+WORDS_PER_CALL = 4096
 
 # How byte-level BPE splits a text before merging; rank files don't record it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -58,8 +60,7 @@ class Encoder(ABC):
 
     def __init__(self, size: int, by_word: bool) -> None:
         self.size, self.by_word = size, by_word
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of all texts, each closed by ``end_id``, and the offsets between the texts."""
@@ -69,17 +70,24 @@ class Encoder(ABC):
         cuts = np.flatnonzero(is_cut)
 
         words = binary_array(data, cuts).dictionary_encode()
-        ids, word_offsets = flat_bytes(self._recall(as_bytes(words.dictionary)).take(words.indices))
+        ids, word_offsets = flat_bytes(self._recall(words.dictionary).take(words.indices))
         offsets = word_offsets[np.searchsorted(cuts, text_offsets)] // 4
         return np.insert(ids.view(np.uint32), offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _recall(self, words: list[bytes]) -> pa.Array:
-        if self._known_bytes > MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = self._tokenize(list(filterfalse(self._known.__contains__, words)))
-        self._known.update(new)
-        self._known_bytes += ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, new.values()))
-        return pa.array(list(map(self._known.get, words)), pa.binary())
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Arrow arrays remember them in a fifth of the memory that a dict would take."""
+        if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
+            self._words = self._ids = pa.array([], pa.binary())
+        asked = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new, ids = words.filter(places < 0), [self._ids]
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        for start in range(0, len(new), WORDS_PER_CALL):
+            some = as_bytes(new[start : start + WORDS_PER_CALL])
+            ids.append(pa.array(list(map(self._tokenize(some).get, some)), pa.binary()))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays(ids)
+        return self._ids.take(places)
 
     @abstractmethod
     def _tokenize(self, words: list[bytes]) -> dict[bytes, bytes]:

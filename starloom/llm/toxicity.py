@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import Batches, as_bytes, lower_words, portions, starts_group, unfold
+from starloom.llm.batches import Batches, as_bytes, limit_batch_size, lower_words, portions, starts_group, unfold
 from starloom.llm.corpus import doc_id, whole_text
 from starloom.llm.joins import join_by_size, sift, store_sized
 from starloom.llm.lexicon import Lexicon, Matcher, fold
@@ -58,6 +58,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, words_per_hit: int = 500,
                 }
             )
 
+    limit_batch_size(docs.sparkSession)
     schema = "doc_id bigint, n_words bigint, n_hits bigint, entries array<string>, weight double"
     matched = docs.select(doc_id(), whole_text()).mapInArrow(match, schema)
     density = F.col("weight") / (1 + F.col("n_words") / words_per_hit)
@@ -71,6 +72,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, given: Lexicon, max_entrie
     has it is toxic; the ``max_entries`` heaviest make up the model. Null ids and null labels are
     ignored, and an id with both labels is toxic. Unless both kinds occur, ``given`` is returned.
     """
+    limit_batch_size(docs.sparkSession)
     known = labels.select(doc_id(), (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     verdicts, verdict_bytes = store_sized(known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic")))
     texts, _ = sift(docs.select(doc_id(), whole_text()), verdicts, "doc_id")

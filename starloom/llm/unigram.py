@@ -16,14 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import Batches, lower_words, portions
+from starloom.llm.batches import BATCH_BYTES, Batches, limit_batch_size, lower_words, portions
 from starloom.llm.corpus import KEY_FIELD, row_key, whole_text
 from starloom.operators.rows import select_as
 from starloom.sources.scratch import materialize, materialize_measured
 
 # The token that ends every text. No word can equal it.
 END = " "
-PORTION_BYTES = 12 << 20
 
 
 def score_with_unigrams(docs: DataFrame, held_out: Column, frequent_words: int = 300_000) -> DataFrame:
@@ -34,6 +33,7 @@ def score_with_unigrams(docs: DataFrame, held_out: Column, frequent_words: int =
     ``(c + 1) / (N + V + 1)``; the score is the sum of their base-10 logarithms. A null or empty text
     is just the end, and repeated rows count each time. ``frequent_words`` does not change the result.
     """
+    limit_batch_size(docs.sparkSession)
     training = docs.filter(~F.coalesce(held_out, F.lit(False))).select(whole_text())
     counts = training.mapInArrow(_count_words, "word string, count bigint").groupBy("word")
     counts, totals = materialize_measured(
@@ -75,7 +75,7 @@ def _least_frequent_count(counts: DataFrame, most_words: int) -> int:
 
 
 def _count_words(batches: Batches) -> Batches:
-    for batch in portions(batches, size=PORTION_BYTES):
+    for batch in portions(batches, size=BATCH_BYTES):
         counted = pc.value_counts(lower_words(batch["text"])[0])
         yield pa.record_batch(counted.flatten(), ["word", "count"])
         yield pa.record_batch({"word": [END], "count": [batch.num_rows]})
@@ -84,7 +84,7 @@ def _count_words(batches: Batches) -> Batches:
 def _look_up(batches: Batches, frequent: pa.Table) -> Batches:
     """Sum the logarithms of each text's frequent words' counts plus one, and list its other words."""
     log_counts = np.append(np.log10(frequent["count"].to_numpy() + 1.0), 0.0)
-    for batch in portions(batches, size=PORTION_BYTES):
+    for batch in portions(batches, size=BATCH_BYTES):
         words, offsets = lower_words(batch["text"])
         places = pc.index_in(words, value_set=frequent["word"]).fill_null(-1).to_numpy()
         rare, lengths = np.flatnonzero(places < 0), np.diff(offsets)
