@@ -14,7 +14,8 @@ def unapplied(store: Snapshot, requests: DataFrame) -> DataFrame:
     """The requests that no earlier commit has recorded."""
     if not store.has("applied_requests"):
         return requests
-    return requests.join(within_range(store.read("applied_requests"), requests, "request_id"), "request_id", "left_anti")
+    applied = within_range(store.read("applied_requests"), requests, "request_id")
+    return requests.join(applied, "request_id", "left_anti")
 
 
 def record_requests(transaction: Transaction, requests: DataFrame, problem: Column) -> None:

@@ -90,7 +90,9 @@ def keep_likers_counted(source: DataFrame, store_dir: str, checkpoint_dir: str)
         .withColumn("window_start", F.explode(F.sequence(F.date_sub(day, WINDOW_DAYS - 1), day)))
         .select("window_start", F.col("target_name").alias("filename"), "user_name")
     )
-    keep_distinct_rows_counted(likes, WINDOW_PHOTO, "window_start", "likers", "weekly_likers", store_dir, checkpoint_dir)
+    keep_distinct_rows_counted(
+        likes, WINDOW_PHOTO, "window_start", "likers", "weekly_likers", store_dir, checkpoint_dir
+    )
 
 
 def social_trending_photos_stream(

@@ -257,7 +257,7 @@ def test_cards_of_merged_members_load_for_the_survivor(spark, folder, tmp_path):
 
 def test_delivery_files_keep_quotes_line_breaks_and_empty_text(spark, tmp_path):
     # Names that are made up to be hard on a CSV reader.
-    names = [None, "", " ", 'say "hi"', '"', "a,b", "two\nlines", "cr\r\nlf", "back\\slash", " padded ", "null", "Žoë"]
+    names = [None, "", " ", 'say "hi"', '"', "a,b", "two\nlines", "cr\r\nlf", "back\\slash", " pad ", "null", "Žoë"]
     schema = "source_no bigint, visitor_name string, batch_no int"
     records = spark.createDataFrame([(n, name, n % 2) for n, name in enumerate(names)], schema)
     write_deliveries(records, str(tmp_path))
