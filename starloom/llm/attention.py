@@ -17,9 +17,10 @@ import numpy as np
 
 from starloom.llm.batches import offsets_of, starts_group, unfold
 
-MASKED = np.float32(-np.inf)
-# Output logits saturate here, well inside what single precision can raise e to.
-LARGEST_LOGIT = 60
+# Logits are computed in bits, because NumPy raises 2 to a power twice as fast as e.
+BITS_PER_NAT = 1 / math.log(2)
+# Output logits saturate here, as do the two terms of an attention logit, so that all odds fit single precision.
+LARGEST_LOGIT, LARGEST_TERM = 86, 55
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,17 @@ class Layers(NamedTuple):
     members: np.ndarray
 
 
+class Activations(NamedTuple):
+    """What a forward pass leaves. The attention is ``odds``, as (window, key, query), times each query's ``scale``."""
+
+    embedded: np.ndarray
+    queries: np.ndarray
+    odds: np.ndarray
+    scale: np.ndarray
+    context: np.ndarray
+    hidden: np.ndarray
+
+
 class AttentionModel:
     """A model over the ids below ``len(counts)``; the last of them ends a text and also precedes it.
 
@@ -96,7 +108,7 @@ class AttentionModel:
             part = slice(first, first + self.shape.batch)
             start, end = offsets[text[part], None], offsets[text[part] + 1, None]
             places = start + number[part, None] * stride + np.arange(-overlap, stride)
-            *_, hidden = self._forward(layers, inputs.take(places, mode="clip"), overlap, blind=places < start)
+            hidden = self._forward(layers, inputs.take(places, mode="clip"), overlap, blind=places < start).hidden
             targets = symbols.take(places[:, overlap:], mode="clip")
             scores = self._predict(layers, hidden, targets.ravel())[0].reshape(targets.shape) - self._log_ids[targets]
             sums[part] = (scores * (places[:, overlap:] < end)).sum(axis=1)
@@ -106,7 +118,7 @@ class AttentionModel:
         """The mean negative log probability of windows of target symbols, and its gradient by the weights."""
         vector = np.zeros_like(self.weights)
         layers, slopes = self.layers(self.weights), self.layers(vector)
-        embedded, queries, attention, context, hidden = self._forward(layers, inputs)
+        embedded, queries, odds, scale, context, hidden = self._forward(layers, inputs)
         scores, by_hidden = self._predict(layers, hidden, targets.ravel(), slopes)
 
         def flat(values: np.ndarray) -> np.ndarray:
@@ -114,19 +126,19 @@ class AttentionModel:
 
         by_mixed = by_hidden * (1 - hidden * hidden)
         slopes.own[:], slopes.attended[:] = flat(embedded).T @ by_mixed, flat(context).T @ by_mixed
-        by_context = (by_mixed @ layers.attended.T.copy()).reshape(embedded.shape)
-        by_affinity = _key_major_products(embedded, by_context)
-        by_affinity -= np.einsum("bqd,bqd->bq", by_context, context)
-        by_affinity *= attention
-        distances = self._distances[: len(attention), : len(attention)]
-        by_place = np.ones(len(inputs), hidden.dtype) @ by_affinity
-        slopes.distance_bias[: len(attention)] = np.bincount(np.abs(distances).ravel(), by_place.ravel())
-
-        by_queries = flat(by_affinity.transpose(1, 2, 0) @ embedded)
+        by_context = (by_mixed @ layers.attended.T.copy()).reshape(embedded.shape) * scale
+        by_affinity = _dot_products(embedded, by_context)
+        by_affinity -= np.einsum("bqd,bqd->bq", by_context, context)[:, None]
+        by_affinity *= odds
+        windows, length = inputs.shape
+        by_place = _column_sums(by_affinity.reshape(windows, -1))
+        slopes.distance_bias[:length] = np.bincount(np.abs(self._distances[:length, :length]).ravel(), by_place)
+
+        by_queries = flat(by_affinity.mT @ embedded)
         slopes.query[:] = flat(embedded).T @ by_queries
         by_embedded = by_mixed @ layers.own.T.copy() + by_queries @ layers.query.T.copy()
-        by_embedded += flat(attention.transpose(1, 0, 2) @ by_context)
-        by_embedded += flat(by_affinity.transpose(1, 0, 2) @ queries)
+        by_embedded += flat(by_affinity @ queries)
+        by_embedded += flat(odds @ by_context)
         for unit, values in enumerate(by_embedded.T):
             slopes.embedding[:, unit] = np.bincount(inputs.ravel(), values, len(slopes.embedding))
         return -float(scores.mean()), vector / targets.size
@@ -144,25 +156,22 @@ class AttentionModel:
 
     def _forward(
         self, layers: Layers, inputs: np.ndarray, skip: int = 0, blind: np.ndarray | None = None
-    ) -> tuple[np.ndarray, ...]:
-        """Run windows of symbols for their positions from ``skip`` on. Nothing attends to ``blind`` positions.
-
-        Attention is laid out as (key, window, query), so that its softmax runs over long rows.
-        """
-        embedded, width = layers.embedding.take(inputs, axis=0), self.shape.width
+    ) -> Activations:
+        """Run windows of symbols for their positions from ``skip`` on. Nothing attends to ``blind`` positions."""
+        embedded, width, length = layers.embedding.take(inputs, axis=0), self.shape.width, inputs.shape[1]
         asking = embedded[:, skip:].reshape(-1, width)
         queries = (asking @ layers.query).reshape(len(inputs), -1, width)
-        attention = _key_major_products(embedded, queries)
-        distances = self._distances[: len(attention), None, skip : len(attention)]
-        attention += np.where(distances >= 0, layers.distance_bias[distances], MASKED)
+        odds = _to_odds(_dot_products(embedded, queries * BITS_PER_NAT), LARGEST_TERM)
+        distances = self._distances[:length, skip:length]
+        odds *= np.where(distances >= 0, _to_odds(layers.distance_bias * BITS_PER_NAT, LARGEST_TERM)[distances], 0)
         if blind is not None:
-            attention[blind.T] = MASKED
-        _softmax(attention)
-        context = attention.transpose(1, 2, 0) @ embedded
+            odds[blind] = 0
+        scale = np.repeat(1 / _column_sums(odds), width).reshape(queries.shape)
+        context = (odds.mT @ embedded) * scale
         hidden = np.tanh(asking @ layers.own + context.reshape(-1, width) @ layers.attended)
         # The last unit is always on, so its output weights are the biases.
         hidden[:, -1] = 1
-        return embedded, queries, attention, context, hidden
+        return Activations(embedded, queries, odds, scale, context, hidden)
 
     def _predict(
         self, layers: Layers, hidden: np.ndarray, targets: np.ndarray, slopes: Layers | None = None
@@ -172,7 +181,7 @@ class AttentionModel:
         order = np.argsort(classes, kind="stable")
         hidden, all_classes = hidden.take(order, axis=0), np.array([0, len(layers.classes)])
         sizes = np.bincount(classes, minlength=len(layers.classes))
-        columns = np.ascontiguousarray(hidden.T)
+        columns = np.ascontiguousarray(hidden.T) * BITS_PER_NAT
         steps = (
             _Choice(layers.classes, columns, classes[order], np.array([len(hidden)]), all_classes),
             _Choice(layers.members, columns, targets[order], sizes, self._class_starts),
@@ -205,10 +214,11 @@ class _Choice:
             self._groups.append((own_rows, own_options, odds))
         origins = np.repeat(cells[:-1] - rows[:-1] - options[:-1] * sizes, sizes)
         self._chosen = origins + choices * np.repeat(sizes, sizes) + np.arange(len(choices))
-        logits = np.clip(self._odds, -LARGEST_LOGIT, LARGEST_LOGIT, out=self._odds)[self._chosen]
-        np.exp(self._odds, out=self._odds)
-        self._totals = np.concatenate([odds.sum(axis=0) for *_, odds in self._groups])
-        self.scores = logits - np.log(self._totals)
+        # No hidden unit is further than 1 from 0, so the weights bound the logits.
+        bound = BITS_PER_NAT * _column_sums(np.abs(weights).T).max()
+        chosen_odds = _to_odds(self._odds, LARGEST_LOGIT, bound)[self._chosen]
+        self._totals = np.concatenate([_column_sums(odds) for *_, odds in self._groups])
+        self.scores = np.log(chosen_odds) - np.log(self._totals)
 
     def backward(self, hidden: np.ndarray, slope: np.ndarray) -> np.ndarray:
         """Fill ``slope``, that of the negative scores by the weights, and return their slope by ``hidden``."""
@@ -248,15 +258,18 @@ class Trainer:
         self.model.weights = self.model.weights - rate * unbiased * self._mean / np.sqrt(self._square)
 
 
-def _key_major_products(keys: np.ndarray, queries: np.ndarray) -> np.ndarray:
-    """All dot products within each window, as (key, window, query)."""
-    products = np.empty((keys.shape[1], len(keys), queries.shape[1]), keys.dtype)
-    np.matmul(keys, np.ascontiguousarray(queries.transpose(0, 2, 1)), out=products.transpose(1, 0, 2))
-    return products
+def _dot_products(keys: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """All dot products within each window, as (window, key, query)."""
+    return keys @ np.ascontiguousarray(queries.mT)
+
+
+def _column_sums(matrices: np.ndarray) -> np.ndarray:
+    """The sums over the last axis but one. As a product they take half the time of ``sum``."""
+    return np.ones(matrices.shape[-2], matrices.dtype) @ matrices
 
 
-def _softmax(logits: np.ndarray) -> None:
-    """Turn logits into probabilities along the first axis, in place."""
-    logits -= logits.max(axis=0)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
+def _to_odds(logits: np.ndarray, limit: float, bound: float | None = None) -> np.ndarray:
+    """Turn logits in bits into odds, in place. A known ``bound`` on their size saves looking for any past ``limit``."""
+    if (max(-logits.min(), logits.max()) if bound is None else bound) > limit:
+        np.clip(logits, -limit, limit, out=logits)
+    return np.exp2(logits, out=logits)

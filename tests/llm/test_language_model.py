@@ -47,6 +47,15 @@ def test_continuations_add_up_to_the_probability_of_their_beginning(length):
     assert np.logaddexp.reduce(longer) == pytest.approx(scores(model, beginning)[0])
 
 
+@pytest.mark.parametrize("spread", [3, 20])
+def test_extreme_weights_saturate_instead_of_overflowing(spread):
+    model = random_model()
+    model.weights = (model.weights * spread).astype(np.float32)
+    inputs, targets = np.random.default_rng(4).integers(0, 11, (2, 40, 6))
+    assert np.isfinite(model.gradient(inputs, targets)[1]).all()
+    assert np.isfinite(scores(model, *inputs)).all()
+
+
 def test_attention_learns_what_the_last_id_alone_cannot_tell():
     # Each id from 0 to 3 comes again after the filler 4.
     firsts = np.random.default_rng(3).integers(0, 4, 60_000)
