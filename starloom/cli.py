@@ -11,8 +11,9 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -37,22 +38,26 @@ def _is_job(function: Callable) -> bool:
     return required == ["spark", "input_dir"] and signature.return_annotation == "DataFrame"
 
 
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The jobs of some modules by name."""
+    functions = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
+    return {name: function for name, function in functions if not name.startswith("_") and _is_job(function)}
+
+
 def find_jobs() -> dict[str, Job]:
-    """All jobs by name."""
-    modules = [
+    """All batch and streaming jobs by name."""
+    return jobs_in(
         importlib.import_module(module.name)
         for package in (plans, streaming)
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
-    ]
-    functions = (member for module in modules for member in inspect.getmembers(module, inspect.isfunction))
-    return {name: function for name, function in functions if not name.startswith("_") and _is_job(function)}
+    )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="starloom", description="Run a job on a folder of Parquet tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.set_defaults(job=job)
@@ -67,9 +72,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the job that the arguments name: one of ``jobs``, or else of :func:`find_jobs`."""
+    options = vars(build_parser(jobs or find_jobs()).parse_args(argv))
     job, result_dir = options.pop("job"), options.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
