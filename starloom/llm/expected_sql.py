@@ -10,3 +10,97 @@ SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
 FROM hashed
 WINDOW copies AS (PARTITION BY text_sha256)
 """
+
+# The statements below take ids to be distinct and not null.
+
+_LOWER_TEXT = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+# Every word of the table split, with its place and the three words after it.
+_PLACED_WORDS = """
+SELECT *, lead(word) OVER text AS second, lead(word, 2) OVER text AS third, lead(word, 3) OVER text AS fourth
+FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM split)
+WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+"""
+
+LICENSE_PHRASES = rf"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents
+), phrases(phrase, label) AS (
+    VALUES ('under the mit license', 'mit'), ('apache license version 2', 'apache-2'), ('cc by nc', 'cc-by-nc')
+), found AS (
+    SELECT doc_id, place, label
+    FROM ({_PLACED_WORDS}) JOIN phrases ON starts_with(concat_ws(' ', word, second, third, fourth, ''), phrase || ' ')
+)
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base, min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM split LEFT JOIN found USING (doc_id)
+GROUP BY ALL
+"""
+
+TEXT_STATISTICS = rf"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
+           len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
+           [line FOR line IN string_split(coalesce(text, ''), chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM documents
+), repeated AS (
+    SELECT doc_id, place FROM ({_PLACED_WORDS})
+    WHERE third IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY doc_id, word, second, third) > 1
+), covered AS (
+    SELECT doc_id, count(DISTINCT place + step) AS n_covered FROM repeated, range(3) AS steps(step) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars, n_symbols,
+       len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n_covered, 0) AS n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)
+"""
+
+REPEATED_PASSAGES = """
+WITH encoded AS (
+    SELECT doc_id, encode(coalesce(text, '')) AS bytes, octet_length(bytes) AS n_bytes FROM documents
+), passages AS (
+    SELECT doc_id, place, hex(bytes[place:place]) AS byte, place + 399 <= n_bytes AS is_whole,
+           md5_number(bytes[place:place + 399]) AS passage
+    FROM (SELECT *, unnest(range(1, n_bytes + 1)) AS place FROM encoded)
+), starts AS (
+    SELECT doc_id, place, byte, is_whole AND count(*) OVER (PARTITION BY passage) > 1 AS repeats FROM passages
+), marked AS (
+    SELECT *, coalesce(max(if(repeats, place + 399, NULL)) OVER text >= place, false) AS removed
+    FROM starts
+    WINDOW text AS (PARTITION BY doc_id ORDER BY place)
+), runs AS (
+    SELECT *, removed AND NOT lag(removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens FROM marked
+)
+SELECT doc_id, n_bytes, count(*) FILTER (removed) AS n_removed, count(*) FILTER (opens) AS n_spans,
+       sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), ''))) AS kept_sha256
+FROM encoded LEFT JOIN runs USING (doc_id)
+GROUP BY ALL
+"""
+
+NEAR_DUPLICATE_GROUPS = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, '[^\x20\x09-\x0D]+') AS words FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, second) AS shingle
+    FROM ({_PLACED_WORDS})
+    WHERE second IS NOT NULL OR place = 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), shared AS (
+    SELECT a.doc_id AS src, b.doc_id AS dst, count(*) AS n_shared
+    FROM shingles a JOIN shingles b USING (shingle)
+    GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT src, dst FROM shared JOIN sizes a ON a.doc_id = src JOIN sizes b ON b.doc_id = dst
+    WHERE 100 * n_shared >= 80 * (a.n_shingles + b.n_shingles - n_shared)
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION
+    SELECT doc_id, dst FROM reached JOIN links ON other = src
+)
+SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
+FROM sizes JOIN reached USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""
