@@ -14,13 +14,16 @@ from itertools import compress, pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 
 from starloom.llm.batches import offsets_of, starts_group, unfold
 
-# Logits are computed in bits, because NumPy raises 2 to a power twice as fast as e.
-BITS_PER_NAT = 1 / math.log(2)
+# NumPy raises 2 to a power twice as fast as e on processors for which it has vector code, and half as fast on
+# others. Logits are computed in the unit that suits the faster one; probabilities are the same in both.
+IN_BITS = any("baseline" not in kernel["current"] for kernel in opt_func_info("^exp2$").get("exp2", {}).values())
+POWER, UNITS_PER_NAT = (np.exp2, 1 / math.log(2)) if IN_BITS else (np.exp, 1.0)
 # Output logits saturate here, as do the two terms of an attention logit, so that all odds fit single precision.
-LARGEST_LOGIT, LARGEST_TERM = 86, 55
+LARGEST_LOGIT, LARGEST_TERM = (bits * math.log(2) * UNITS_PER_NAT for bits in (86, 55))
 
 
 @dataclass(frozen=True)
@@ -161,9 +164,9 @@ class AttentionModel:
         embedded, width, length = layers.embedding.take(inputs, axis=0), self.shape.width, inputs.shape[1]
         asking = embedded[:, skip:].reshape(-1, width)
         queries = (asking @ layers.query).reshape(len(inputs), -1, width)
-        odds = _to_odds(_dot_products(embedded, queries * BITS_PER_NAT), LARGEST_TERM)
+        odds = _to_odds(_dot_products(embedded, queries * UNITS_PER_NAT), LARGEST_TERM)
         distances = self._distances[:length, skip:length]
-        odds *= np.where(distances >= 0, _to_odds(layers.distance_bias * BITS_PER_NAT, LARGEST_TERM)[distances], 0)
+        odds *= np.where(distances >= 0, _to_odds(layers.distance_bias * UNITS_PER_NAT, LARGEST_TERM)[distances], 0)
         if blind is not None:
             odds[blind] = 0
         scale = np.repeat(1 / _column_sums(odds), width).reshape(queries.shape)
@@ -181,7 +184,7 @@ class AttentionModel:
         order = np.argsort(classes, kind="stable")
         hidden, all_classes = hidden.take(order, axis=0), np.array([0, len(layers.classes)])
         sizes = np.bincount(classes, minlength=len(layers.classes))
-        columns = np.ascontiguousarray(hidden.T) * BITS_PER_NAT
+        columns = np.ascontiguousarray(hidden.T) * UNITS_PER_NAT
         steps = (
             _Choice(layers.classes, columns, classes[order], np.array([len(hidden)]), all_classes),
             _Choice(layers.members, columns, targets[order], sizes, self._class_starts),
@@ -215,7 +218,7 @@ class _Choice:
         origins = np.repeat(cells[:-1] - rows[:-1] - options[:-1] * sizes, sizes)
         self._chosen = origins + choices * np.repeat(sizes, sizes) + np.arange(len(choices))
         # No hidden unit is further than 1 from 0, so the weights bound the logits.
-        bound = BITS_PER_NAT * _column_sums(np.abs(weights).T).max()
+        bound = UNITS_PER_NAT * _column_sums(np.abs(weights).T).max()
         chosen_odds = _to_odds(self._odds, LARGEST_LOGIT, bound)[self._chosen]
         self._totals = np.concatenate([_column_sums(odds) for *_, odds in self._groups])
         self.scores = np.log(chosen_odds) - np.log(self._totals)
@@ -269,7 +272,7 @@ def _column_sums(matrices: np.ndarray) -> np.ndarray:
 
 
 def _to_odds(logits: np.ndarray, limit: float, bound: float | None = None) -> np.ndarray:
-    """Turn logits in bits into odds, in place. A known ``bound`` on their size saves looking for any past ``limit``."""
+    """Turn logits into odds, in place. A known ``bound`` on their size saves looking for any past ``limit``."""
     if (max(-logits.min(), logits.max()) if bound is None else bound) > limit:
         np.clip(logits, -limit, limit, out=logits)
-    return np.exp2(logits, out=logits)
+    return POWER(logits, out=logits)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.llm import language_model
+from starloom.llm import attention, language_model
 from starloom.llm.attention import Architecture, AttentionModel, Trainer
 from starloom.llm.batches import offsets_of
 from starloom.llm.queries import MULTILINGUAL_VOCABULARY
@@ -56,6 +56,16 @@ def test_extreme_weights_saturate_instead_of_overflowing(spread):
     assert np.isfinite(scores(model, *inputs)).all()
 
 
+@pytest.mark.parametrize(("power", "units_per_nat"), [(np.exp, 1.0), (np.exp2, 1 / math.log(2))])
+def test_the_base_of_the_powers_changes_no_result(monkeypatch, power, units_per_nat):
+    model, (inputs, targets) = random_model(), np.random.default_rng(5).integers(0, 11, (2, 4, 6))
+    expected_scores, expected_gradient = scores(model, *inputs), model.gradient(inputs, targets)[1]
+    monkeypatch.setattr(attention, "POWER", power)
+    monkeypatch.setattr(attention, "UNITS_PER_NAT", units_per_nat)
+    assert scores(model, *inputs) == pytest.approx(expected_scores)
+    assert model.gradient(inputs, targets)[1] == pytest.approx(expected_gradient)
+
+
 def test_attention_learns_what_the_last_id_alone_cannot_tell():
     # Each id from 0 to 3 comes again after the filler 4.
     firsts = np.random.default_rng(3).integers(0, 4, 60_000)
