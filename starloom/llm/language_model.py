@@ -3,7 +3,8 @@
 Training is one pass over all training text by iterative parameter mixing (McDonald et al., 2010):
 replicas of the model learn from their own partitions, and Spark averages their changes. The pass is
 made in rounds that grow, because replicas drift apart fastest at the start. A task only reads a
-stored table and the round's weights, so a lost one is simply run again.
+stored table and the round's weights, so a lost one is simply run again. Large rounds get more
+replicas instead of longer ones, which bounds the work that is lost with it.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from starloom.sources.scratch import materialize
 
 # A replica learns from about this many subwords in the first round, and from GROWTH times more in each further one.
 FIRST_ROUND_IDS, GROWTH = 1 << 20, 8
+# Beyond about this many subwords for each, a round is dealt out to more replicas.
+LONGEST_TASK_IDS = 1 << 26
 PORTION_BYTES = 2 << 20
 # The place under which replicas report how many subwords they learned from.
 TALLY = -1
@@ -66,22 +69,24 @@ def score_with_attention(
 
 
 def _train(model: AttentionModel, training: DataFrame, total: float, id_type: np.dtype, learning_rate: float) -> None:
-    replicas = max(1, min(training.sparkSession.sparkContext.defaultParallelism, int(total // FIRST_ROUND_IDS)))
-    draw = F.shiftrightunsigned(F.xxhash64("key"), 11) / (1 << 53)
-    for low, high in _rounds(total / replicas):
-        steps_before = int(low * total / replicas / (model.shape.batch * model.shape.window))
+    draw, ids_before = F.shiftrightunsigned(F.xxhash64("key"), 11) / (1 << 53), 0
+    for start, end, replicas in training_rounds(int(total), training.sparkSession.sparkContext.defaultParallelism):
+        steps_before = ids_before // (model.shape.batch * model.shape.window)
         learn = partial(_learn, model=model, id_type=id_type, learning_rate=learning_rate, steps_before=steps_before)
-        places, sums = _sum_by_place(training.filter((draw >= low) & (draw < high)).coalesce(replicas), learn)
+        share = training.filter((draw >= start / total) & (draw < end / total))
+        places, sums = _sum_by_place(share.coalesce(replicas), learn)
         is_weight = places != TALLY
         model.weights[places[is_weight]] += sums[is_weight] / sums[~is_weight].sum()
+        ids_before += (end - start) // replicas
 
 
-def _rounds(ids_per_replica: float) -> Iterator[tuple[float, float]]:
-    """Consecutive shares of the training rows that together make up all of them."""
-    done, size = 0.0, FIRST_ROUND_IDS
-    while done < ids_per_replica:
-        yield done / ids_per_replica, (done + size) / ids_per_replica
-        done, size = done + size, size * GROWTH
+def training_rounds(total: int, cores: int) -> Iterator[tuple[int, int, int]]:
+    """Consecutive ranges that together make up all ``total`` subwords, each with its number of replicas."""
+    replicas, start, size = max(1, min(cores, total // FIRST_ROUND_IDS)), 0, FIRST_ROUND_IDS
+    while start < total:
+        end = min(start + size * replicas, total)
+        yield start, end, max(replicas, math.ceil((end - start) / LONGEST_TASK_IDS))
+        start, size = end, size * GROWTH
 
 
 def _sum_by_place(encoded: DataFrame, task: partial) -> tuple[np.ndarray, np.ndarray]:

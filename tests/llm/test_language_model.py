@@ -75,6 +75,14 @@ def test_attention_learns_what_the_last_id_alone_cannot_tell():
     assert scores(model, ids[:3000])[0] / 1000 > -1.25 * math.log(4)
 
 
+@pytest.mark.parametrize("cores", [1, 6, 4000])
+@pytest.mark.parametrize("total", [0, 1, 3 * 10**8, 2 * 10**10, 6 * 10**13])
+def test_rounds_cover_all_subwords_in_tasks_of_bounded_length(total, cores):
+    rounds = list(language_model.training_rounds(total, cores))
+    assert [*(start for start, _, _ in rounds), total] == [0, *(end for _, end, _ in rounds)]
+    assert all(0 < end - start <= replicas * language_model.LONGEST_TASK_IDS for start, end, replicas in rounds)
+
+
 def test_replicas_learn_from_training_rows_only(spark, monkeypatch):
     monkeypatch.setattr(language_model, "FIRST_ROUND_IDS", 4000)
     taught, withheld = "the cat sat on the mat " * 8, "mat the on sat cat the " * 8
