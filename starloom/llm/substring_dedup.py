@@ -140,7 +140,9 @@ def _deal_again(batches: Batches, depth: int, seed: int) -> Batches:
             copies.setdefault(run_in_row, [at, at])[1] = at
         first, last = np.array(list(copies.values())).T
         start, runs = batch["start"].to_numpy()[row] + start, [run for run, _ in copies]
-        yield _run_rows(batch["key"].take(row[first]), start[first], start[last] - start[first], bucket[first], runs)
+        # A row may already stand for several copies, and each of its parts recurs in all of them.
+        stretch = batch["stretch"].to_numpy()[row[first]] + start[last] - start[first]
+        yield _run_rows(batch["key"].take(row[first]), start[first], stretch, bucket[first], runs)
 
 
 def _slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> list[bytes]:

@@ -86,3 +86,15 @@ def test_removal_equals_brute_force(spark):
 @pytest.mark.parametrize("depth", [12, 400])
 def test_crowded_buckets_are_dealt_again_without_loss(spark, no_broadcasts, depth):
     assert removed(spark, corpus(), depth, 2) == bag(brute_force(corpus(), depth))
+
+
+def test_periodic_passages_go_whole_when_their_bucket_is_crowded_twice(spark):
+    random, texts = Random(6), []
+    for period in (18, 23, 31, 40):
+        lines = ("".join(random.choices("abcdefgh ", k=period - 1)) + "\n") * 70
+        for _ in range(12):
+            start = random.randrange(period)
+            passage = lines[start : start + random.randint(450, 1100)]
+            texts.append(prose(random, random.randint(1, 30)) + passage + prose(random, random.choice([0, 20])))
+    rows = list(enumerate(texts))
+    assert removed(spark, rows, 400, 2) == bag(brute_force(rows, 400))
