@@ -20,8 +20,8 @@ from starloom.sources.scratch import materialize_measured, release
 STEM_LENGTHS = (4, 5, 6, 7)
 # Each different word that bears an entry in a document is one use of it, up to this many.
 MOST_USES = 5
-# A learned entry must occur in this many toxic documents, and in this share of them all.
-LEAST_DOCUMENTS, LEAST_SHARE = 2, 0.002
+# A learned entry must occur in this many toxic documents, however large the corpus.
+LEAST_DOCUMENTS = 2
 # Its toxic uses must also close this share of the gap between the usual rate of toxic documents and certainty.
 LEAST_LIFT = 0.5
 # The standard errors by which a weight is lowered, so that thin evidence counts for little.
@@ -68,9 +68,10 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, words_per_hit: int = 500,
 def learn_lexicon(docs: DataFrame, labels: DataFrame, given: Lexicon, max_entries: int = 100_000) -> Lexicon:
     """Extend a lexicon by the words and stems that mark the documents whose ``labels.toxic`` is 1.
 
-    All labelled documents are counted. An entry weighs from 0 to 1, by how surely a document that
-    has it is toxic; the ``max_entries`` heaviest make up the model. Null ids and null labels are
-    ignored, and an id with both labels is toxic. Unless both kinds occur, ``given`` is returned.
+    All labelled documents are counted, and an entry must occur in ``LEAST_DOCUMENTS`` toxic ones.
+    It weighs from 0 to 1, by how surely a document that has it is toxic; the ``max_entries``
+    heaviest make up the model. Null ids and null labels are ignored, and an id with both labels
+    is toxic. Unless both kinds occur, ``given`` is returned.
     """
     limit_batch_size(docs.sparkSession)
     known = labels.select(doc_id(), (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
@@ -95,7 +96,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, given: Lexicon, max_entrie
     usual_rate = totals["toxic"] / totals["documents"]
     lift = (toxic_uses / uses - usual_rate) / (1 - usual_rate)
     weight = F.greatest((_low_rate(toxic_uses, uses) - usual_rate) / (1 - usual_rate), F.lit(0.0)) ** 2
-    telling = (toxic >= max(LEAST_DOCUMENTS, LEAST_SHARE * totals["toxic"])) & (lift >= LEAST_LIFT)
+    telling = (toxic >= LEAST_DOCUMENTS) & (lift >= LEAST_LIFT)
     chosen = counts.filter(telling | overruled).orderBy(overruled.desc(), weight.desc(), "entry")
     weights = dict(given.weights)
     for entry, learned, overrules in chosen.select("entry", weight, overruled).take(max_entries):

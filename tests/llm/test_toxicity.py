@@ -61,6 +61,14 @@ def test_labels_teach_new_stems_and_overrule_given_words(spark, any_size):
     assert [row.doc_id for row in score_toxicity(unseen, lexicon).collect() if row.score >= TOXIC_FROM] == [1]
 
 
+def test_a_rare_word_is_learned_among_thousands_of_toxic_documents(spark):
+    texts = ["zorvek"] * 11 + ["you qwarx"] * 6000 + ["thank you"] * 24_000
+    docs = table(spark, list(enumerate(texts)))
+    lexicon = learn_lexicon(docs, docs.selectExpr("doc_id", "int(text != 'thank you') AS toxic"), Lexicon.of())
+    unseen = table(spark, [(1, "zorvek, zorvek!"), (2, "thank you")])
+    assert [row.doc_id for row in score_toxicity(unseen, lexicon).collect() if row.score >= TOXIC_FROM] == [1]
+
+
 def test_held_out_documents_are_told_apart(spark, tables_named):
     folder = tables_named("sf0.1")
     judged = toxicity_report(spark, folder).filter("held_out").join(read_corpus(spark, folder, "labels"), "doc_id")
