@@ -21,13 +21,15 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 
 # The statistics, each with its least spread: a difference that is unremarkable even where all
 # documents agree. The arcsine of its root makes a share vary alike near 0 and in the middle.
+# Where lines seldom repeat, a text is an outlier once half of them are duplicates, but not at a third.
+# Repeated words have a fixed test of their own, so here they only add to the distance.
 FEATURES = (
     ("ln(word_chars / n_words)", 0.07),
     ("asin(sqrt(n_symbols / word_chars))", 0.03),
     ("asin(sqrt(n_upper / word_chars))", 0.06),
     ("asin(sqrt(n_non_letters / word_chars))", 0.07),
     ("asin(sqrt(n_repeat_words / n_words))", 0.2),
-    ("asin(sqrt(n_dup_lines / n_lines))", 0.25),
+    ("asin(sqrt(n_dup_lines / n_lines))", 0.11),
 )
 
 

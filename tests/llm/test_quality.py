@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from starloom.llm.corpus import read_corpus
 from starloom.llm.quality import drop_low_quality, judge_quality
 from starloom.llm.robust_distance import chi_square_quantile, chi_square_share, fit_mcd, with_squared_distance
 from tests.llm.corpora import bag, odd_rows, prose, table, words_in
@@ -55,6 +56,23 @@ def test_rejected_rows_go_and_the_others_stay_whole(spark, no_broadcasts):
     assert bag(drop_low_quality(table(spark, rows))) == bag(table(spark, clean))
 
 
+def test_a_text_of_mostly_duplicate_lines_is_an_outlier(spark):
+    random = Random(8)
+    rows = [(at, prose(random, random.randint(60, 300))) for at in range(70)]
+    # Made up for the test: four ordinary lines and a refrain, so that 17, 29, 55, 75 and 90% of lines are duplicates.
+    body = "\n".join(prose(random, 25).replace("\n", " ") for _ in range(4))
+    rows += [(1000 + copies, body + "\nbacel" * copies) for copies in (2, 3, 7, 16, 46)]
+    judged = judge_quality(table(spark, rows)).collect()
+    assert not any(row.base_failed for row in judged)
+    assert {row.doc_id for row in judged if not row.kept} == {1007, 1016, 1046}
+
+
+def test_labelled_clean_texts_stay_and_junk_goes(spark, tables_named):
+    folder = tables_named("sf0.1")
+    judged = judge_quality(read_corpus(spark, folder)).join(read_corpus(spark, folder, "labels"), "doc_id")
+    assert bag(judged.filter("NOT base_failed").select("quality", "kept")).keys() == {(1, True), (0, False)}
+
+
 def test_chi_square_agrees_with_its_tables():
     assert chi_square_quantile(0.975, 6) == pytest.approx(14.449, abs=1e-3)
     assert chi_square_share(3.841, 1) == pytest.approx(0.95, abs=1e-4)
