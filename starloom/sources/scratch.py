@@ -54,14 +54,14 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return _read_back(rows, path), figures
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
     Unlike a checkpoint, the written table lets later steps prune columns and tells the planner
-    its true size.
+    its true size. ``compression`` names a Parquet codec other than the session's.
     """
     path = scratch_dir(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return _read_back(rows, path)
 
 
