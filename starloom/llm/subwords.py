@@ -39,14 +39,21 @@ UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 BYTE_SPELLING = "".join(chr(256 + UNPRINTABLE.index(byte) if byte in UNPRINTABLE else byte) for byte in range(256))
 
 
-class Vocabulary:
-    """A ``tokenizers`` JSON file or a ``.tiktoken`` rank file, read where the job starts and sent to its tasks.
+def vocabulary_path(file: str) -> Path:
+    """A bare file name is looked up in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return Path(file) if os.path.dirname(file) else Path(os.environ["TOKENIZER_DIR"], file)
+
 
-    A bare file name is looked up in the folder that the environment variable ``TOKENIZER_DIR`` names.
-    """
+def parse_ranks(definition: str) -> dict[bytes, int]:
+    """Each token's rank, from the text of a ``.tiktoken`` file."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(str.split, definition.splitlines())}
+
+
+class Vocabulary:
+    """A ``tokenizers`` JSON file or a ``.tiktoken`` rank file, read where the job starts and sent to its tasks."""
 
     def __init__(self, file: str) -> None:
-        path = Path(file) if os.path.dirname(file) else Path(os.environ["TOKENIZER_DIR"], file)
+        path = vocabulary_path(file)
         self.definition = path.read_text(encoding="utf-8")
         self._kind = RankEncoder if path.suffix == ".tiktoken" else JsonEncoder
 
@@ -64,15 +71,23 @@ class Encoder(ABC):
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of all texts, each closed by ``end_id``, and the offsets between the texts."""
+        ids, offsets = self.ids(texts)
+        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`encode`, with nothing between the texts."""
         data, text_offsets = flat_bytes(texts)
-        is_cut = _word_borders(data) if self.by_word else np.zeros(len(data) + 1, bool)
+        is_cut = self._borders(data) if self.by_word else np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
         words = binary_array(data, cuts).dictionary_encode()
         ids, word_offsets = flat_bytes(self._recall(words.dictionary).take(words.indices))
-        offsets = word_offsets[np.searchsorted(cuts, text_offsets)] // 4
-        return np.insert(ids.view(np.uint32), offsets[1:], end_id), offsets + np.arange(len(offsets))
+        return ids.view(np.uint32), word_offsets[np.searchsorted(cuts, text_offsets)] // 4
+
+    def _borders(self, data: np.ndarray) -> np.ndarray:
+        """Whether a text may be cut before each byte, and after the last, without changing its ids."""
+        return _word_borders(data)
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. Arrow arrays remember them in a fifth of the memory that a dict would take."""
@@ -127,7 +142,7 @@ class RankEncoder(Encoder):
     """Gives the ids of the ``tiktoken`` library, except that it cuts words of more than ``LONGEST_RANKED_WORD``."""
 
     def __init__(self, definition: str) -> None:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, definition.splitlines())}
+        ranks = parse_ranks(definition)
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         super().__init__(encoding.n_vocab, by_word=True)
         self._encode = encoding.encode_ordinary
