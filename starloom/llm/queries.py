@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.alignment import align_tokenizers
+from starloom.llm.byte_bpe import compile_merges, round_trip
 from starloom.llm.corpus import in_fold, read_corpus, whole_text
 from starloom.llm.exact_dedup import exact_duplicate_groups
 from starloom.llm.language_model import score_with_attention
@@ -15,6 +17,7 @@ from starloom.llm.mixing import Mixture, count_copies
 from starloom.llm.near_dedup import near_duplicate_groups
 from starloom.llm.packing import pack_pieces, token_pieces
 from starloom.llm.quality import judge_quality
+from starloom.llm.resampling import Features, rank_by_importance
 from starloom.llm.sharding import assign_shards
 from starloom.llm.substring_dedup import remove_repeated_passages
 from starloom.llm.subwords import Vocabulary
@@ -28,6 +31,7 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 VOCABULARY = "byte_bpe_50k.json"
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def license_report(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -130,3 +134,31 @@ def shard_report(spark: SparkSession, input_dir: str, shards: int = 8) -> DataFr
         slot="slot",
         grown_shard=F.lit(None).cast("int"),
     )
+
+
+def tokenizer_alignment_report(
+    spark: SparkSession, input_dir: str, a_vocabulary: str = VOCABULARY, b_vocabulary: str = PIECE_VOCABULARY
+) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its links are in the corpus."""
+    alignment = align_tokenizers(read_corpus(spark, input_dir), a_vocabulary, b_vocabulary)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    digests = select_as(alignment.groups(), "text_id", groups_sha256=digest)
+    return alignment.per_document(alignment.measures(alignment.pair_counts()).join(digests, "text_id"))
+
+
+def resampling_report(spark: SparkSession, input_dir: str, share: float = 0.1, seed: int = 2024) -> DataFrame:
+    """Each document's likeness in words to the ``benchmark`` texts, and its rank if it is among those drawn."""
+    docs, target = read_corpus(spark, input_dir), read_corpus(spark, input_dir, "benchmark")
+    ranking = rank_by_importance(docs, target, share, Features(longest=1, buckets=10_000), min_words=20, seed=seed)
+    return ranking.select("key.doc_id", "n_features", "weight", "score", "rank")
+
+
+def byte_bpe_report(spark: SparkSession, input_dir: str, vocabulary: str = MULTILINGUAL_VOCABULARY) -> DataFrame:
+    """Each document's number of tokens, with the SHA-256 of its ids and of the text that they decode to."""
+    return select_as(
+        round_trip(read_corpus(spark, input_dir), compile_merges(vocabulary)),
+        "doc_id",
+        n_tokens=F.size("ids").cast("bigint"),
+        ids_sha256=F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
+        decoded_sha256=F.sha2("text", 256),
+    )
