@@ -120,24 +120,38 @@ def _among_commonest(counts: DataFrame, limit: int) -> Column:
 
 
 def _align(batches: Batches, sides: tuple[Callable[[], SpelledEncoder], ...], id_type: np.dtype) -> Batches:
-    encoders = [side() for side in sides]
-    for batch in portions(batches):
-        texts, encoded, faithful = batch["text"], [], True
-        for encoder in encoders:
-            ids, offsets = encoder.ids(texts)
-            spelled, places = flat_bytes(encoder.spellings.take(ids))
-            faithful &= pc.equal(binary_array(spelled, places[offsets]), texts).to_numpy(zero_copy_only=False)
-            encoded.append((ids.astype(id_type), np.diff(offsets), np.diff(places).astype(np.int32)))
-
-        text_offsets = offsets_of(pc.binary_length(texts).to_numpy() * faithful)
-        ends, columns = np.zeros(text_offsets[-1], np.uint8), {}
-        for name, mark, (ids, counts, lengths) in zip(("a_ids", "b_ids"), (A_ENDS, B_ENDS), encoded):
-            kept = np.repeat(faithful, counts)
-            ends[lengths[kept].cumsum() - 1] |= mark
-            columns[name] = binary_array(ids[kept], offsets_of(counts * faithful))
-        places = np.flatnonzero(ends > 0)
-        steps = binary_array(ends[places], np.searchsorted(places, text_offsets))
-        yield pa.record_batch({"text_id": batch["text_id"], "copies": batch["copies"], **columns, "steps": steps})
+    encoders = {name: side() for name, side in zip(("a_ids", "b_ids"), sides)}
+
+    def tokenized(batch: pa.RecordBatch) -> pa.RecordBatch:
+        for name, encoder in encoders.items():
+            ids, offsets = encoder.ids(batch["text"])
+            batch = batch.append_column(name, binary_array(ids.astype(id_type), offsets))
+        return batch
+
+    spellings = {name: encoder.spellings for name, encoder in encoders.items()}
+    for batch in portions(map(tokenized, portions(batches)), size=2 * PORTION_LINKS):
+        yield _with_steps(batch, spellings, id_type)
+
+
+def _with_steps(batch: pa.RecordBatch, spellings: dict[str, pa.Array], id_type: np.dtype) -> pa.RecordBatch:
+    """Replace each text by its steps. One that the ids of either side don't spell loses all its ids."""
+    texts, sides, faithful = batch["text"], {}, True
+    for name, spelling in spellings.items():
+        packed, offsets = flat_bytes(batch[name])
+        ids, offsets = packed.view(id_type), offsets // id_type.itemsize
+        spelled, places = flat_bytes(spelling.take(ids))
+        faithful &= pc.equal(binary_array(spelled, places[offsets]), texts).to_numpy(zero_copy_only=False)
+        sides[name] = ids, np.diff(offsets), np.diff(places)
+
+    text_offsets = offsets_of(pc.binary_length(texts).to_numpy() * faithful)
+    ends, columns = np.zeros(text_offsets[-1], np.uint8), {}
+    for mark, (name, (ids, counts, lengths)) in zip((A_ENDS, B_ENDS), sides.items()):
+        kept = np.repeat(faithful, counts)
+        ends[lengths[kept].cumsum() - 1] |= mark
+        columns[name] = binary_array(ids[kept], offsets_of(counts * faithful))
+    places = np.flatnonzero(ends > 0)
+    steps = binary_array(ends[places], np.searchsorted(places, text_offsets))
+    return pa.record_batch({"text_id": batch["text_id"], "copies": batch["copies"], **columns, "steps": steps})
 
 
 class _Links:

@@ -2,31 +2,50 @@
 
 from __future__ import annotations
 
+import json
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
-from itertools import pairwise
+from itertools import batched, chain, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from sentencepiece import SentencePieceProcessor
 
-from starloom.llm.subwords import BYTE_SPELLING, Encoder, JsonEncoder, vocabulary_path
+from starloom.llm.batches import as_bytes, binary_array
+from starloom.llm.subwords import BYTE_SPELLING, PLAIN_WORD, Encoder, JsonEncoder, vocabulary_path
+from starloom.llm.transducer import BYTES, Merges
 
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # Texts are cut into words before these bytes, wherever the vocabulary allows it.
 SEPARATORS = list(b" \n.,")
+BYTE_OF_CHARACTER = {ord(character): byte for byte, character in enumerate(BYTE_SPELLING)}
+WORDS_PER_LINE = 16
 
 
 class ByteLevelTokens(JsonEncoder):
-    """A byte-level ``tokenizers`` file. The strings of special tokens are ordinary text."""
+    """A byte-level ``tokenizers`` file. The strings of special tokens are ordinary text.
 
-    def __init__(self, definition: bytes) -> None:
+    If the first ``ranked`` ids are the ranks of the merges, plain words are merged by rank, many in one call.
+    """
+
+    def __init__(self, definition: bytes, ranked: int = 0) -> None:
         super().__init__(definition.decode())
         self._tokenizer.encode_special_tokens = True
-        unspell = {ord(character): byte for byte, character in enumerate(BYTE_SPELLING)}
-        entries = (self._tokenizer.id_to_token(token) or "" for token in range(self.size))
-        self.spellings = pa.array([entry.translate(unspell).encode("latin-1", "replace") for entry in entries])
+        spellings = [_unspell(self._tokenizer.id_to_token(token) or "") for token in range(self.size)]
+        self.spellings, self._by_rank = pa.array(spellings), None
+        if self.by_word and ranked:
+            ranks = {spelling: token for token, spelling in enumerate(spellings[:ranked])}
+            self._by_rank = tiktoken.Encoding("words", pat_str=" [^ ]+", mergeable_ranks=ranks, special_tokens={})
+            self._opens_word = np.array([spelling.startswith(b" ") for spelling in spellings])
+
+    def _tokenize(self, words: list[bytes]) -> dict[bytes, bytes]:
+        if self._by_rank is None:
+            return super()._tokenize(words)
+        plain = list(filter(PLAIN_WORD.fullmatch, words))
+        tokenized = _by_word(plain, self._by_rank.encode_ordinary(b"".join(plain).decode()), self._opens_word)
+        return tokenized | super()._tokenize(list(filterfalse(tokenized.__contains__, words)))
 
 
 class SentencePieceTokens(Encoder):
@@ -51,6 +70,8 @@ class SentencePieceTokens(Encoder):
             raise ValueError("The model must neither normalise text nor merge a line feed with what follows it")
         # Each word is encoded after a line feed, which keeps the model's own leading space away from it.
         self._lead = len(model.encode("\n"))
+        self._opens_word = np.array([spelling.startswith(b" ") for spelling in spellings])
+        self._spaces_part_words = np.delete(apart[:, ord(" ")], ord(" ")).all()
 
     def _borders(self, data: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
@@ -59,8 +80,15 @@ class SentencePieceTokens(Encoder):
         return is_cut
 
     def _tokenize(self, words: list[bytes]) -> dict[bytes, bytes]:
-        encoded = self._model.encode(["\n" + word.decode(errors="replace") for word in words], num_threads=1)
-        return {word: array("I", ids[self._lead :]).tobytes() for word, ids in zip(words, encoded, strict=True)}
+        plain = list(filter(PLAIN_WORD.fullmatch, words)) if self._spaces_part_words else []
+        lines = self._encode(map(b"".join, batched(plain, WORDS_PER_LINE)))
+        tokenized = _by_word(plain, list(chain.from_iterable(lines)), self._opens_word)
+        others = list(filterfalse(tokenized.__contains__, words))
+        return tokenized | {word: array("I", ids).tobytes() for word, ids in zip(others, self._encode(others))}
+
+    def _encode(self, texts: Iterable[bytes]) -> list[list[int]]:
+        encoded = self._model.encode(["\n" + text.decode(errors="replace") for text in texts], num_threads=1)
+        return [ids[self._lead :] for ids in encoded]
 
 
 SpelledEncoder = ByteLevelTokens | SentencePieceTokens
@@ -69,4 +97,32 @@ SpelledEncoder = ByteLevelTokens | SentencePieceTokens
 def load_tokenizer(file: str) -> Callable[[], SpelledEncoder]:
     """Read a ``.model`` or ``.json`` file where the job starts; a task calls the result to get its encoder."""
     path = vocabulary_path(file)
-    return partial(SentencePieceTokens if path.suffix == ".model" else ByteLevelTokens, path.read_bytes())
+    definition = path.read_bytes()
+    if path.suffix == ".model":
+        return partial(SentencePieceTokens, definition)
+    return partial(ByteLevelTokens, definition, _ranked_ids(json.loads(definition)["model"]))
+
+
+def _ranked_ids(model: dict) -> int:
+    """How many ids the bytes and merges have if merging by lowest id applies just these merges, in order; else 0."""
+    vocabulary = model["vocab"]
+    merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model.get("merges", [])]
+    if model["type"] != "BPE" or model.get("dropout"):
+        return 0
+    try:
+        by_rank = Merges({_unspell(entry): token for entry, token in vocabulary.items() if token < BYTES + len(merges)})
+    except ValueError:
+        return 0
+    listed = [(vocabulary[left], vocabulary[right]) for left, right in merges]
+    return len(by_rank.tokens) if list(by_rank.halves.values()) == listed else 0
+
+
+def _unspell(entry: str) -> bytes:
+    return entry.translate(BYTE_OF_CHARACTER).encode("latin-1", "replace")
+
+
+def _by_word(words: list[bytes], ids: list[int], opens_word: np.ndarray) -> dict[bytes, bytes]:
+    """Tell the ids of words apart that were tokenized in a row, each with one leading space."""
+    packed = np.array(ids, np.uint32)
+    borders = np.append(np.flatnonzero(opens_word[packed]), len(packed))
+    return dict(zip(words, as_bytes(binary_array(packed, borders)), strict=True))

@@ -39,14 +39,14 @@ class Merges:
         self.ranks, self.tokens = dict(ranks), sorted(ranks, key=ranks.get)
         if sorted(ranks.values()) != list(range(len(ranks))) or list(map(len, self.tokens[:BYTES])) != [1] * BYTES:
             raise ValueError("Ranks must count up from 0 and start with the 256 single bytes")
-        self._halves: dict[int, tuple[int, int]] = {}
+        self.halves: dict[int, tuple[int, int]] = {}
         self._merged: dict[tuple[int, int], int] = {}
         for rank, token in enumerate(self.tokens[BYTES:], BYTES):
             cuts = ((ranks.get(token[:at], rank), ranks.get(token[at:], rank)) for at in range(1, len(token)))
             pair = next((pair for pair in cuts if max(pair) < rank and self.may_follow(*pair)), None)
             if pair is None:
                 raise ValueError(f"No merge of earlier tokens gives {token!r}")
-            self._halves[rank], self._merged[pair] = pair, rank
+            self.halves[rank], self._merged[pair] = pair, rank
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether the bytes of two tokens are encoded as just these two.
@@ -59,9 +59,9 @@ class Merges:
             if left < BYTES and right < BYTES:
                 return True
             if left > right:
-                left, touch_until = self._halves[left][1], left
+                left, touch_until = self.halves[left][1], left
             else:
-                right, touch_until = self._halves[right][0], right + 1
+                right, touch_until = self.halves[right][0], right + 1
         return False
 
 
