@@ -29,6 +29,8 @@ SIGHTINGS = 100
 PIECES_PER_TASK = 4
 # Putting out this many joined rows costs a task about as much as taking one in.
 OUTPUT_PER_INPUT = 100
+# A Bloom filter has at most this many 64-bit words, however many keys it holds.
+FILTER_WORDS = 1 << 20
 
 HotKeySource = DataFrame | Callable[[], Mapping[int, int]]
 
@@ -68,18 +70,6 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[Column | str]) -> HotKeys:
     return HotKeys(key_hash, {key: PIECES_PER_TASK * min(count // sightings, tasks) for key, count in hottest})
 
 
-def hot_key_sketch(keys: Sequence[str]) -> Column:
-    """An aggregate of bounded size from which :func:`sketched_hot_keys` tells the hot keys, sparing them a scan."""
-    return F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MAX_HOT_KEYS), F.lit(MAX_HOT_KEYS))
-
-
-def sketched_hot_keys(spark: SparkSession, keys: Sequence[str], sketch: Sequence[tuple[int, int]]) -> HotKeys:
-    """Like :func:`find_hot_keys`, from the value of :func:`hot_key_sketch`."""
-    least_rows, tasks = hot_key_rows(spark), shuffle_partitions(spark)
-    shares = {key: min(count // least_rows, tasks) for key, count in sketch}
-    return HotKeys(F.xxhash64(*keys), {key: PIECES_PER_TASK * share for key, share in shares.items() if share})
-
-
 def skew_join(
     left: DataFrame,
     right: DataFrame,
@@ -122,6 +112,25 @@ def fanout_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> D
     return _salted_join(left, HotKeys(key_hash, pieces[0]), right, HotKeys(key_hash, pieces[1]), keys, "inner")
 
 
+def rows_with_key(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in the only column of ``wanted``. Nearly all others are dropped where they are read.
+
+    Few keys are broadcast as they are. Many are broadcast as a Bloom filter of bounded size, and
+    only the rows that pass it are shuffled to be compared exactly.
+    """
+    keyed, wanted = rows.withColumn("_key", key), wanted.toDF("_key")
+    if not is_large(wanted) and fits_broadcast(wanted):
+        return keyed.join(wanted, "_key", "left_semi").select(rows.columns)
+    key_hash = F.xxhash64("_key")
+    word = F.pmod(F.shiftright(key_hash, 12), F.lit(FILTER_WORDS)).alias("_word")
+    first, second = (F.expr(f"shiftleft(1L, int(shiftright(xxhash64(_key), {bits}) & 63))") for bits in (0, 6))
+    mask = first.bitwiseOR(second)
+    bloom = wanted.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
+    passed = keyed.select("*", word).join(F.broadcast(bloom), "_word").filter(F.col("_bits").bitwiseAND(mask) == mask)
+    # Spark would move a semi join ahead of the filter, and likewise any semi or anti join on the result.
+    return skew_join(passed, wanted.distinct(), "_key").select(rows.columns)
+
+
 def within_range(history: DataFrame, recent: DataFrame, column: str) -> DataFrame:
     """The part of ``history`` between the lowest and highest ``column`` of ``recent``; the scan skips the rest."""
     return history.filter(F.col(column).between(*recent.agg(F.min(column), F.max(column)).first()))

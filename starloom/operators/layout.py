@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources.scratch import materialize
@@ -24,9 +26,22 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def is_large(rows: DataFrame) -> bool:
     """Whether any table behind ``rows`` is more than one task should have to handle."""
-    limit = int(rows.sparkSession.conf.get(LARGE_INPUT_SETTING, str(DEFAULT_LARGE_INPUT_BYTES)))
+    return _largest_table_bytes(rows) >= _large_input_bytes(rows.sparkSession)
+
+
+def hash_parts(rows: DataFrame) -> int:
+    """Into how many hash parts to store a table: one per large input's worth of it, up to the number of tasks."""
+    spark = rows.sparkSession
+    return min(_largest_table_bytes(rows) // max(_large_input_bytes(spark), 1) + 1, shuffle_partitions(spark))
+
+
+def _large_input_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(LARGE_INPUT_SETTING, str(DEFAULT_LARGE_INPUT_BYTES)))
+
+
+def _largest_table_bytes(rows: DataFrame) -> int:
     tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return any(tables.apply(at).computeStats().sizeInBytes() >= limit for at in range(tables.size()))
+    return max(tables.apply(at).computeStats().sizeInBytes() for at in range(tables.size()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -40,6 +55,11 @@ def reuse(rows: DataFrame) -> DataFrame:
     return materialize(rows) if is_large(rows) else rows
 
 
+def gather(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Give each task of a large write few partitions and an even share, or every task makes a file in each."""
+    return rows.hint("rebalance", *partition_by) if partition_by and is_large(rows) else rows
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of a small input ahead of costly work per row.
 

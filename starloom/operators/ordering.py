@@ -40,6 +40,16 @@ def number_rows(rows: DataFrame, order_by: Order, name: str, after: int = 0, in_
     return placed.withColumn(name, first_of_range + F.col(name).bitwiseAND((1 << ROW_BITS) - 1))
 
 
+def task_keys(rows: DataFrame, name: str, after: int, most_rows: int) -> DataFrame:
+    """Add unique keys above ``after``, with gaps, at no cost: each task counts on from an offset of its own.
+
+    ``most_rows`` is at least the number of rows. Write the result without shuffling it again, since a
+    task that is run again may number its rows in another order.
+    """
+    task, place = F.shiftright(name, ROW_BITS), F.col(name).bitwiseAND((1 << ROW_BITS) - 1)
+    return rows.withColumn(name, F.monotonically_increasing_id()).withColumn(name, task * most_rows + place + after + 1)
+
+
 def highest(rows: DataFrame, column: Column | str) -> int:
     """The highest value of an id column; 0 for an empty table."""
     return rows.agg(F.max(column)).first()[0] or 0

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -20,6 +20,38 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, as Spark's readers understand it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file or folder of this name."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The folders and non-empty files under a folder that Spark's readers pass over, apart from writers' markers."""
+    system, _ = _locate(spark, folder)
+    hidden, level = [], folder
+    while system.globStatus(_locate(spark, f"{level}/*")[1]):
+        for status in system.globStatus(_locate(spark, f"{level}/[_.]*")[1]):
+            name = status.getPath().getName()
+            if is_hidden(name) and name != "_SUCCESS" and not name.endswith(".crc"):
+                if status.isDirectory() or status.getLen():
+                    hidden.append(status.getPath().toUri().toString())
+        level += "/*"
+    return hidden
+
+
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The (``file``, ``size``, ``modified``) of the non-empty files that Spark would read at or under the paths."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    details = listed.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return details.toDF("file", "size", "modified")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -44,6 +76,6 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def remove_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a folder that the caller made itself, with its files."""
+    """Delete a file, or a folder with its files, that the caller made itself."""
     system, location = _locate(spark, folder)
     system.delete(location, True)

@@ -11,6 +11,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.sources.buckets import Buckets
 from starloom.sources.files import remove_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -36,14 +37,20 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def write_measured(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **measures: Column) -> dict[str, Any]:
+def write_measured(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), buckets: Buckets | None = None, **measures: Column
+) -> dict[str, Any]:
     """Write a new Parquet folder and return ``rows``, its row count, and the given aggregates.
 
     The figures are gathered while writing, so they cost no second pass.
     """
     observation = Observation()
     figures = [measure.alias(name) for name, measure in {"rows": F.count("*"), **measures}.items()]
-    rows.observe(observation, *figures).write.partitionBy(*partition_by).parquet(path)
+    observed = rows.observe(observation, *figures)
+    if buckets:
+        buckets.write(observed, path, partition_by)
+    else:
+        observed.write.partitionBy(*partition_by).parquet(path)
     return observation.get
 
 

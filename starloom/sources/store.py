@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.logic import all_labels
-from starloom.operators.layout import is_large
+from starloom.operators.layout import gather
 from starloom.operators.rows import add_columns
 from starloom.session import in_parallel
 from starloom.sources import files
+from starloom.sources.buckets import Buckets
 from starloom.sources.scratch import scratch_dir, write_measured
 from starloom.sources.tables import prune_schema
 
@@ -38,13 +39,8 @@ MAX_PENDING_UPSERTS = 16
 WRITE_LEVEL, TABLE_LEVEL = "write_id", "table_id"
 
 
-def _new_folder() -> str:
-    return f"data/{WRITE_LEVEL}=w{uuid4().hex}"
-
-
-def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Give each task of a large write few partitions and an even share, or every task makes a file in each."""
-    return rows.hint("rebalance", *partition_by) if partition_by and is_large(rows) else rows
+def _arranged(rows: DataFrame, partition_by: Sequence[str], buckets: Buckets | None) -> DataFrame:
+    return rows.repartition(buckets.number, *buckets.by) if buckets else gather(rows, partition_by)
 
 
 class Snapshot:
@@ -59,14 +55,34 @@ class Snapshot:
         """Whether the table exists."""
         return table in self._manifest["tables"]
 
+    def tables(self) -> list[str]:
+        """The names of all tables."""
+        return sorted(self._manifest["tables"])
+
+    def schema(self, table: str) -> StructType:
+        """The table's declared columns."""
+        return StructType.fromJson(self._entry(table)["schema"])
+
+    def partitioning(self, table: str) -> list[str]:
+        """The columns by which the table is partitioned."""
+        return self._entry(table)["partition_by"]
+
+    def buckets(self, table: str) -> Buckets | None:
+        """How the table is bucketed, if it is."""
+        layout = self._entry(table).get("buckets")
+        return layout and Buckets(*layout)
+
+    def paths(self, table: str) -> list[str]:
+        """The folders and files under the root that make up the table, oldest first."""
+        return self._entry(table)["folders"] + self._entry(table)["upserts"]
+
     def get(self, name: str, default: Any = None) -> Any:
         """A small value kept with the tables, such as the last id issued."""
         return self._manifest["properties"].get(name, default)
 
     def read(self, table: str, fields: Collection[str] = ()) -> DataFrame:
         """The table's rows with pending upserts applied; all of it or some nested ``fields``, among them its key."""
-        entry = self._entry(table)
-        schema = StructType.fromJson(entry["schema"])
+        entry, schema = self._entry(table), self.schema(table)
         rows = self._scan(table, entry["folders"], prune_schema(schema, fields) if fields else schema)
         if not entry["upserts"]:
             return rows
@@ -79,6 +95,10 @@ class Snapshot:
             changes = changes.groupBy(key).agg(latest.alias("latest")).select("latest.*")
         return untouched.unionByName(changes.filter(~F.col(DELETED)).select(rows.columns))
 
+    def read_paths(self, table: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some folders or files of a table."""
+        return self._scan(table, paths, self.schema(table))
+
     def read_or(self, table: str, default: DataFrame) -> DataFrame:
         """The stored table, or ``default`` if there is none."""
         return self.read(table) if self.has(table) else default
@@ -99,7 +119,8 @@ class Transaction(Snapshot):
     """Writes that only this object sees until :meth:`commit`, which a ``with`` block calls on success.
 
     Different tables may be written from different threads. Writes return the figures of
-    :func:`~starloom.sources.scratch.write_measured`.
+    :func:`~starloom.sources.scratch.write_measured`. They first deal the rows to tasks by the table's
+    partitions or buckets, unless the caller says that it has ``arranged`` them.
     """
 
     def __init__(self, store: TableStore):
@@ -113,15 +134,33 @@ class Transaction(Snapshot):
         if error_type is None:
             self.commit()
 
-    def declare(self, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
+    def declare(
+        self, table: str, schema: StructType, partition_by: Sequence[str] = (), buckets: Buckets | None = None
+    ) -> None:
         """Create the table without rows, or empty it."""
         entry = {"schema": schema.jsonValue(), "partition_by": list(partition_by), "folders": [], "upserts": []}
-        self._manifest["tables"][table] = entry
-
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), **measures: Column) -> dict:
+        self._manifest["tables"][table] = {**entry, "buckets": buckets}
+
+    def drop(self, *tables: str) -> None:
+        """Forget those of the tables that exist."""
+        for table in tables:
+            self._manifest["tables"].pop(table, None)
+
+    def relist(self, table: str, paths: Sequence[str]) -> None:
+        """Let a table without pending upserts consist of just these of its folders and files."""
+        self._entry(table)["folders"] = list(paths)
+
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
+        **measures: Column,
+    ) -> dict:
         """Create the table or replace its content."""
-        folder, figures = self._write(table, rows, partition_by, measures)
-        self.declare(table, rows.schema, partition_by)
+        self.declare(table, rows.schema, partition_by, buckets)
+        folder, figures = self._write(table, rows, measures)
         self._entry(table)["folders"].append(folder)
         return figures
 
@@ -129,17 +168,20 @@ class Transaction(Snapshot):
         """Replace several tables side by side."""
         in_parallel(self.spark, *[partial(self.replace, table, rows) for table, rows in tables.items()])
 
-    def route(self, rows: DataFrame, destinations: Mapping[str, Column], **measures: Column) -> dict:
+    def route(
+        self, rows: DataFrame, destinations: Mapping[str, Column], arranged: bool = False, **measures: Column
+    ) -> dict:
         """Append to several existing tables in one write: to each the rows that meet its condition.
 
         A row keeps only its table's columns. The figures include each table's new rows under its name.
+        At most one of the tables may be bucketed.
         """
         for table in destinations:
-            self._settle(table, allowed_upserts=0)
+            self.settle(table)
         entries = {table: self._entry(table) for table in destinations}
         columns = {table: StructType.fromJson(entry["schema"]).names for table, entry in entries.items()}
         for table, names in columns.items():
-            self._conform(table, rows.select(names))
+            self._require_columns(table, {name: kind for name, kind in rows.dtypes if name in names})
         destination = F.col(TABLE_LEVEL)
         kept = [
             F.when(destination.isin([table for table in columns if name in columns[table]]), F.col(name)).alias(name)
@@ -147,28 +189,34 @@ class Transaction(Snapshot):
         ]
         routed = rows.withColumn(TABLE_LEVEL, F.explode(all_labels(destinations))).select(destination, *kept)
         partition_by = list(dict.fromkeys(chain(*(entry["partition_by"] for entry in entries.values()))))
-        routed, levels = _gathered(routed, partition_by), [TABLE_LEVEL, *partition_by]
-        counts = {table: F.count_if(destination == table) for table in destinations}
-        folder = _new_folder()
-        figures = write_measured(routed, f"{self.root}/{folder}", levels, **counts, **measures)
+        buckets = next(filter(None, map(self.buckets, destinations)), None)
+        routed, levels = routed if arranged else gather(routed, partition_by), [TABLE_LEVEL, *partition_by]
+        counts = {table: F.count_if(self.goes_to(table)) for table in destinations}
+        folder = self._new_folder()
+        figures = write_measured(routed, f"{self.root}/{folder}", levels, buckets, **counts, **measures)
         for table, entry in entries.items():
             if figures[table]:
                 entry["folders"].append(f"{folder}/{TABLE_LEVEL}={table}")
         return figures
 
+    @staticmethod
+    def goes_to(table: str) -> Column:
+        """For the measures of :meth:`route`: whether a row goes to this table."""
+        return F.col(TABLE_LEVEL) == table
+
     def read_or_create(self, table: str, initial: DataFrame) -> DataFrame:
         """The stored table, which is first written from ``initial`` if there is none."""
         if not self.has(table):
             self.replace(table, initial)
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame, **measures: Column) -> dict:
+    def append(self, table: str, rows: DataFrame, arranged: bool = False, **measures: Column) -> dict:
         """Add rows without touching the stored ones; creates the table if need be."""
         if not self.has(table):
             return self.replace(table, rows, **measures)
-        self._settle(table, allowed_upserts=0)
+        self.settle(table)
         entry = self._entry(table)
-        folder, figures = self._write(table, self._conform(table, rows), entry["partition_by"], measures)
+        folder, figures = self._write(table, self._conform(table, rows), measures, arranged)
         if figures["rows"]:
             entry["folders"].append(folder)
         return figures
@@ -182,15 +230,20 @@ class Transaction(Snapshot):
             rows = rows.withColumn(DELETED, F.lit(False))
         if not self.has(table):
             return self.replace(table, rows.filter(~F.col(DELETED)).drop(DELETED), **measures)
-        self._settle(table, allowed_upserts=MAX_PENDING_UPSERTS - 1)
+        self.settle(table, allowed_upserts=MAX_PENDING_UPSERTS - 1)
         entry = self._entry(table)
         changes = self._conform(table, rows, DELETED).withColumn("_order", F.lit(len(entry["upserts"])))
-        folder, figures = self._write(table, changes, entry["partition_by"], measures)
+        folder, figures = self._write(table, changes, measures)
         if figures["rows"]:
             entry["key"] = list(key)
             entry["upserts"].append(folder)
         return figures
 
+    def settle(self, table: str, allowed_upserts: int = 0) -> None:
+        """Fold the pending upserts into the table if there are more than allowed."""
+        if len(self._entry(table)["upserts"]) > allowed_upserts:
+            self.replace(table, self.read(table), self.partitioning(table), self.buckets(table))
+
     def widen(self, table: str, fields: Mapping[str, str]) -> None:
         """Declare further columns. No file is rewritten: older rows read as null in them."""
         self._entry(table)["schema"] = add_columns(self.read(table), fields).schema.jsonValue()
@@ -217,22 +270,24 @@ class Transaction(Snapshot):
         files.create_text(self.spark, path, json.dumps(self._manifest))
         self._store._manifest = self._manifest
 
-    def _write(self, table: str, rows: DataFrame, partition_by: Sequence[str], measures: dict) -> tuple[str, dict]:
-        folder = f"{_new_folder()}/{TABLE_LEVEL}={table}"
-        return folder, write_measured(_gathered(rows, partition_by), f"{self.root}/{folder}", partition_by, **measures)
+    def _new_folder(self) -> str:
+        folder = f"data/{WRITE_LEVEL}=w{uuid4().hex}"
+        self._store.own_folders.add(folder)
+        return folder
+
+    def _write(self, table: str, rows: DataFrame, measures: dict, arranged: bool = False) -> tuple[str, dict]:
+        folder, layout = f"{self._new_folder()}/{TABLE_LEVEL}={table}", (self.partitioning(table), self.buckets(table))
+        rows = rows if arranged else _arranged(rows, *layout)
+        return folder, write_measured(rows, f"{self.root}/{folder}", *layout, **measures)
 
     def _conform(self, table: str, rows: DataFrame, *extra: str) -> DataFrame:
-        schema = StructType.fromJson(self._entry(table)["schema"])
-        declared = {field.name: field.dataType.simpleString() for field in schema}
-        given = {name: kind for name, kind in rows.dtypes if name not in extra}
+        self._require_columns(table, {name: kind for name, kind in rows.dtypes if name not in extra})
+        return rows.select(*self.schema(table).names, *extra)
+
+    def _require_columns(self, table: str, given: Mapping[str, str]) -> None:
+        declared = {field.name: field.dataType.simpleString() for field in self.schema(table)}
         if given != declared:
             raise ValueError(f"Table {table} has columns {declared}, not {given}")
-        return rows.select(*declared, *extra)
-
-    def _settle(self, table: str, allowed_upserts: int) -> None:
-        entry = self._entry(table)
-        if len(entry["upserts"]) > allowed_upserts:
-            self.replace(table, self.read(table), entry["partition_by"])
 
 
 class TableStore(Snapshot):
@@ -245,6 +300,8 @@ class TableStore(Snapshot):
         if committed:
             manifest = json.loads(files.read_text(spark, f"{root}/_manifests/{committed[-1]}"))
         super().__init__(spark, root, manifest)
+        # The data folders that were made through this object.
+        self.own_folders: set[str] = set()
 
     def transaction(self) -> Transaction:
         """Start changing the tables as they are now."""

@@ -12,10 +12,7 @@ from starloom.plans.orders import reports as order_reports
 from starloom.plans.social import commands as social_commands
 from starloom.plans.social import models, suggestions
 from starloom.sources import scratch
-
-
-def physical_plan(rows) -> str:
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+from tests.support.plans import physical_plan
 
 
 @pytest.fixture
