@@ -16,8 +16,9 @@ from starloom.operators.layout import spread
 from starloom.operators.ordering import highest, number_rows
 from starloom.operators.rows import dedupe_keep_first, select_as, union_all
 from starloom.operators.warehouse import missing_days
+from starloom.plans.gym import queue
 from starloom.plans.gym.rules import LOAD_PERIOD, with_gym
-from starloom.plans.gym.warehouse import open_warehouse
+from starloom.plans.gym.warehouse import Star, open_warehouse, restate_months
 from starloom.sources.scratch import materialize, materialize_measured
 from starloom.sources.store import TableStore
 from starloom.sources.tables import read_table, read_tables
@@ -69,6 +70,7 @@ def member_key_append(spark: SparkSession, input_dir: str, warehouse_dir: str |
         last_id = highest(members, "member_id")
         enrolled = number_rows(unenrolled_cards(raw, members, gyms), ["v_id"], "member_id", last_id)
         transaction.append("dim_member", enrolled.drop("v_id"))
+        queue.mark_due_by_code(transaction, enrolled.select("personal_code"))
         require_keys({"dim_member": transaction.read("dim_member").select("member_id", "personal_code")})
     return store.read("dim_member").withColumn("added", F.col("member_id") > last_id)
 
@@ -78,6 +80,7 @@ def merge_dimensions(store: TableStore, gyms: DataFrame, members: DataFrame) ->
 
     Stored rows that the sources lack stay, since facts may refer to them, and members who were
     merged into others don't come back. Null or repeated ids and codes are refused, and nothing changes.
+    The next pass tries the leftovers that carry an old or new code of a changed row.
     """
     sources = {"dim_gym": gyms, "dim_member": members}
     require_keys({table: sources[table].select(*keys) for table, keys in DIMENSION_KEYS.items()})
@@ -86,13 +89,16 @@ def merge_dimensions(store: TableStore, gyms: DataFrame, members: DataFrame) ->
         sources["dim_member"] = members.join(merged_away, "member_id", "left_anti")
     changes = []
     with store.transaction() as transaction:
-        for table, (id_col, _) in DIMENSION_KEYS.items():
+        for table, (id_col, code) in DIMENSION_KEYS.items():
             stored = store.read(table)
             differing = sources[table].select(stored.columns).subtract(stored)
             marked = mark_matches(differing, stored.select(id_col), "known")
             marked, figures = materialize_measured(marked, changed=F.count_if("known"))
             if figures["rows"]:
                 transaction.replace(table, stored.join(marked, id_col, "left_anti").unionByName(marked.drop("known")))
+                known = Star.of(store).members if table == "dim_member" else stored
+                former_codes = known.join(marked, id_col, "left_semi").select(code)
+                queue.mark_due_by_code(transaction, marked.select(code).union(former_codes))
             changed = figures["changed"]
             transaction.report(f"{table}_refresh", inserted=figures["rows"] - changed, changed=changed)
             change = F.when(F.col("known"), "changed").otherwise("inserted")
@@ -150,7 +156,9 @@ def member_duplicate_merge(spark: SparkSession, input_dir: str, warehouse_dir: s
     with store.transaction() as transaction:
         survivors = people.filter("member_id = kept_member_id").select(members.columns)
         transaction.replace_all(dim_member=survivors, member_cards=cards)
-        written = transaction.replace("fact_visit", moved(facts, "member_id"), ["visit_month"])
+        transaction.relist("fact_visit", [])
+        written = transaction.append("fact_visit", moved(facts, "member_id"), months=queue.months_of(queue.MONTH))
+        restate_months(transaction, written["months"])
         if written["rows"] != (stored := facts.count()):
             raise IntegrityError(f"{written['rows']} facts after the merge, {stored} before")
         orphans = skew_join(transaction.read("fact_visit").select("member_id"), removed, "member_id", "left_semi")

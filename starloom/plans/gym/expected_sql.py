@@ -135,11 +135,8 @@ UNION ALL SELECT 'fact_visit', count(*), max(visit_id) FROM visit_facts
 UNION ALL SELECT 'staging', count(*), max(v_id) FROM staged_visits
 """
 
-_LOADED = f"""
-SELECT v_id, (SELECT coalesce(max(visit_id), 0) FROM visit_facts) + row_number() OVER (ORDER BY v_id) AS visit_id,
-       {_FACT}
-FROM fated WHERE fate = 'loaded'
-"""
+# New facts are stated without their ids, which need only be unique and above the stored ones.
+_LOADED = f"SELECT v_id, {_FACT} FROM fated WHERE fate = 'loaded'"
 LOADED_FACTS = f"{_PASS} {_LOADED}"
 PAIRED_FACTS = f"WITH {_PAIRED}, {_JUDGED} {_LOADED}"
 

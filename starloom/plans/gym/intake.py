@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.temporal import unreadable_clock
 from starloom.operators.warehouse import stage_batch
+from starloom.plans.gym import queue
 from starloom.plans.gym.rules import FLAG, TIMES, WORKING_COLUMNS, read_times
 from starloom.plans.gym.warehouse import empty_staging
 from starloom.session import in_parallel
@@ -41,7 +42,7 @@ def stage_delivery_files(spark: SparkSession, input_dir: str, warehouse_dir: str
     with store.transaction() as transaction:
         written, _ = in_parallel(
             spark,
-            partial(transaction.append, "staging", staged.select(template.columns)),
+            partial(queue.stage, transaction, staged.select(template.columns)),
             partial(transaction.append, "intake_log", staged.select("v_id", "source_no", *unreadable)),
         )
         transaction.set("last_v_id", last_id + written["rows"])

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starloom.operators.constraints import require_keys
 from starloom.operators.rows import union_all
-from starloom.plans.gym import warehouse
+from starloom.plans.gym import queue, warehouse
 from starloom.plans.gym.rules import PASSES, TIMES, Cleaning, as_staging, clean_merged, clean_paired
 from starloom.plans.gym.warehouse import FACT_VALUES
+from starloom.sources.growing import NewFiles
 from starloom.sources.store import TableStore
 from starloom.sources.tables import read_table, read_tables
 
@@ -44,7 +45,8 @@ def visit_etl_load(spark: SparkSession, input_dir: str, warehouse_dir: str | Non
     """Clean all staged visits in one pass, load the good ones and leave the rest for review.
 
     Run on an existing warehouse, it catches up with the rows that have arrived since, even under a
-    finished batch number. Returns the facts that this run loaded, each with the ``v_id`` of its row.
+    finished batch number, and reads only the files that are new or have changed. Returns the facts that
+    this run loaded, each with the ``v_id`` of its row. Their ids are above all earlier ones and have gaps.
     """
     return _load_at_once(spark, input_dir, warehouse_dir, clean_merged)
 
@@ -63,11 +65,13 @@ def visit_etl_incremental(
     delivery are counted and wait in staging for the next pass. Returns the facts that this run loaded.
     """
     store = warehouse.open_warehouse(spark, input_dir, warehouse_dir)
-    raw, passes_before = read_table(spark, input_dir, "staged_visits"), store.get("passes")
+    source, passes_before = NewFiles(store, input_dir, "staged_visits"), store.get("passes")
     if batch_no is None:
-        load_each_delivery(store, raw)
+        load_each_delivery(store, source.rows)
+        with store.transaction() as transaction:
+            source.finish(transaction)
     else:
-        raw = raw.filter(F.col("batch_no") == batch_no)
+        raw = source.rows.filter(F.col("batch_no") == batch_no)
         warehouse.queue_stragglers(store, raw)
         warehouse.load_delivery(store, raw, {batch_no}.intersection(warehouse.pending_batches(store, raw)))
     return warehouse.loaded_facts(store, passes_before).select("v_id", "visit_id", "loaded_batch", *FACT_VALUES)
@@ -97,7 +101,7 @@ def visit_etl_restart(spark: SparkSession, input_dir: str, warehouse_dir: str |
             "loaded facts": warehouse.loaded_facts(resumed).select("v_id"),
         }
     )
-    return resumed.read("staging").select("v_id", "batch_no", "visitor_name", *TIMES, PASSES)
+    return queue.staged_rows(resumed).select("v_id", "batch_no", "visitor_name", *TIMES, PASSES)
 
 
 def review_queue_archive(
@@ -105,8 +109,8 @@ def review_queue_archive(
 ) -> DataFrame:
     """Load delivery after delivery, but move rows that have failed ``max_passes`` passes to ``review_archive``.
 
-    Without this the queue, and with it the cost of a pass, grows for ever. The price is that a half
-    which comes later than that no longer finds its partner. Returns the archive.
+    Without this the queue grows for ever. The price is that a half which comes later than that no
+    longer finds its partner. Returns the archive.
     """
     store = warehouse.open_warehouse(spark, input_dir, warehouse_dir)
     raw = read_table(spark, input_dir, "staged_visits")
@@ -128,5 +132,5 @@ def load_each_delivery(store: TableStore, raw: DataFrame) -> None:
 def _load_at_once(spark: SparkSession, input_dir: str, warehouse_dir: str | None, clean: Cleaning) -> DataFrame:
     store = warehouse.open_warehouse(spark, input_dir, warehouse_dir)
     passes_before = store.get("passes")
-    warehouse.load_new_rows(store, read_table(spark, input_dir, "staged_visits"), clean)
+    warehouse.load_new_rows(store, NewFiles(store, input_dir, "staged_visits"), clean)
     return warehouse.loaded_facts(store, passes_before).select("v_id", "visit_id", *FACT_VALUES)

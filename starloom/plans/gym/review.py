@@ -13,11 +13,11 @@ from starloom.operators.joins import skew_join
 from starloom.operators.layout import reuse, spread
 from starloom.operators.ordering import next_match, ordered_listing
 from starloom.operators.rows import delete_where, update_where
-from starloom.plans.gym import rules
+from starloom.plans.gym import queue, rules
 from starloom.plans.gym.intake import VISIT_COLUMNS
 from starloom.plans.gym.rules import FLAG, PASSES, TIMES
 from starloom.sources.scratch import materialize
-from starloom.sources.store import TableStore, publish
+from starloom.sources.store import TableStore, Transaction, publish
 from starloom.sources.tables import read_tables
 
 CORRECTABLE = ("visitor_name", *TIMES)
@@ -41,29 +41,45 @@ def flagged_visits(raw: DataFrame, members: DataFrame, gyms: DataFrame) -> DataF
 def visit_review_queue(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write, in arrival order, the rows that one cleaning pass leaves for manual review."""
     flagged = flagged_visits(*read_tables(spark, input_dir, "staged_visits", "gym_members", "gyms"))
-    queue = ordered_listing(materialize(flagged), ["v_id"])
-    return publish(spark, output_dir, review_queue=queue).read("review_queue")
+    listing = ordered_listing(materialize(flagged), ["v_id"])
+    return publish(spark, output_dir, review_queue=listing).read("review_queue")
 
 
-def merge_corrections(store: TableStore, corrections: DataFrame, queue: str = "staging") -> DataFrame:
-    """Apply corrections to a stored queue by ``v_id``, all at once, and return the new queue.
+def apply_corrections(rows: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Delete rows, or give them their right name and times and clear their flag, by ``v_id``."""
+    joined = rows.join(corrections.select("v_id", "action", F.struct(*CORRECTABLE).alias("new")), "v_id", "left")
+    corrected = {name: F.col("new")[name] for name in CORRECTABLE}
+    kept = delete_where(joined, F.col("action") == "delete")
+    return update_where(kept, F.col("action") == "update", {**corrected, FLAG: F.lit(0)}).select(rows.columns)
+
+
+def merge_corrections(store: TableStore, corrections: DataFrame, table: str = "staging") -> DataFrame:
+    """Apply corrections to a warehouse's staging table or another stored queue, all at once; return the new queue.
 
     A correction's ``action`` is ``delete``, or ``update`` with the row's right name and times. An
     updated row is requeued. Two corrections for one row are refused.
     """
+    in_warehouse = table == "staging" and store.has("fact_visit")
     with store.transaction() as transaction:
         transaction.replace("corrections", corrections.select("v_id", "action", *CORRECTABLE))
         corrections = transaction.read("corrections")
         require_keys({"corrections": corrections.select("v_id")})
         require_none(delete_where(corrections, F.col("action").isin("update", "delete")), "Unknown actions")
-
-        rows = store.read(queue)
-        joined = rows.join(corrections.select("v_id", "action", F.struct(*CORRECTABLE).alias("new")), "v_id", "left")
-        corrected = {name: F.col("new")[name] for name in CORRECTABLE}
-        kept = delete_where(joined, F.col("action") == "delete")
-        merged = update_where(kept, F.col("action") == "update", {**corrected, FLAG: F.lit(0)})
-        transaction.replace(queue, merged.select(rows.columns))
-    return store.read(queue)
+        if in_warehouse:
+            _correct_staging(transaction, corrections)
+        else:
+            transaction.replace(table, apply_corrections(store.read(table), corrections))
+    return queue.staged_rows(store) if in_warehouse else store.read(table)
+
+
+def _correct_staging(transaction: Transaction, corrections: DataFrame) -> None:
+    """Correct the rows, make their days due, and log the corrections so that a withdrawal can repeat them."""
+    merge_no = transaction.get("correction_merges", 0) + 1
+    queue.fold(transaction, apply_corrections(queue.current_rows(transaction), corrections))
+    queue.mark_due(transaction, transaction.read("staging").join(corrections, "v_id", "left_semi"))
+    moment = {"after_pass": F.lit(transaction.get("passes")), "merge_no": F.lit(merge_no)}
+    transaction.append("correction_log", corrections.withColumns(moment))
+    transaction.set("correction_merges", merge_no)
 
 
 def review_superseded_rows(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.logic import holds
@@ -122,6 +122,19 @@ def clean_paired(staging: DataFrame, members: DataFrame, gyms: DataFrame, hot: H
     return validate(drop_repeats(pair_halves(staging, members, gyms)))
 
 
+CLEANINGS = {clean.__name__: clean for clean in (clean_merged, clean_paired)}
+
+
+def may_change_again(clean: Cleaning, was_timeless: Column) -> Column:
+    """Whether another pass, with no new row and the same dimensions, could give a cleaned row a time.
+
+    Merging has used every donor, except that a row without times takes only one per pass. Pairing
+    may find a half a new neighbour once the pairs between them have left.
+    """
+    half = F.col("split_feed") & cleaning.is_half(VISITOR_DAY, *TIMES)
+    return half & was_timeless if clean is clean_merged else half
+
+
 def split_gym_halves(raw: DataFrame, gyms: DataFrame) -> DataFrame:
     """The unrepaired rows of split gyms that have exactly one readable time and all their keys."""
     split = raw.join(gyms.filter("split_feed"), "gym_code", "left_semi")

@@ -1,54 +1,72 @@
 """The stored star schema and the pass that moves staged visits into it.
 
 A warehouse is a :class:`~starloom.sources.store.TableStore` with the tables ``dim_gym``,
-``dim_member``, ``dim_date``, ``fact_visit``, ``staging`` and ``unresolved``. Two narrow logs say
-which rows took part in which pass (``pass_rows``) and what became of those that gave no fact
-(``pass_fates``). A pass commits all of this together, so it happens exactly once however often it is
-stopped or repeated, and a row counts as new by its ``v_id`` alone.
+``dim_member``, ``dim_date``, ``fact_visit`` and ``unresolved``, and those of :mod:`queue`. Beside them,
+``arrivals`` keeps every row as it entered its first pass, ``seen_ids`` the set of their ids, and
+``pass_fates`` what became of the rows that gave no fact. A pass commits all of this together, so it
+happens exactly once however often it is stopped or repeated, and a row counts as new by its ``v_id`` alone.
+
+A pass only appends. It reads the facts of the months that its rows touch, and a large fact table is
+bucketed by the values that make a visit, so that these facts are never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.logic import first_label, holds
+from starloom.operators.bitmaps import id_set, without_known
 from starloom.operators.constraints import require_keys
-from starloom.operators.joins import hot_key_sketch, sketched_hot_keys, skew_join, within_range
-from starloom.operators.ordering import number_rows
+from starloom.operators.joins import HotKeys, find_hot_keys, skew_join
+from starloom.operators.layout import gather, hash_parts, is_large, reuse
+from starloom.operators.ordering import task_keys
 from starloom.operators.rows import add_columns, select_as
 from starloom.operators.warehouse import count_attempt, fill_date_dimension, missing_days, requeue
-from starloom.plans.gym.rules import CARD_DAY, FLAG, LOAD_PERIOD, PASSES, Cleaning, as_staging, clean_merged
+from starloom.plans.gym import queue
+from starloom.plans.gym.queue import MONTH, STAGING_SCHEMA
+from starloom.plans.gym.rules import (
+    CARD_DAY,
+    FLAG,
+    LOAD_PERIOD,
+    MEASURES,
+    PASSES,
+    TIMES,
+    Cleaning,
+    as_staging,
+    clean_merged,
+    may_change_again,
+)
 from starloom.session import in_parallel
+from starloom.sources.buckets import Buckets
+from starloom.sources.growing import FINISHED_FILES, NewFiles
+from starloom.sources.rewrite import path_in_store
 from starloom.sources.store import Snapshot, TableStore, Transaction
 from starloom.sources.tables import read_tables
 
 WAREHOUSE_SOURCES = ("gyms", "gym_members", "calendar_days", "visit_facts")
-STAGING_SCHEMA = (
-    "v_id bigint, batch_no int, visit_date date, gym_code string, personal_code string, visitor_name string, "
-    f"time_in int, time_out int, {FLAG} int, {PASSES} int, day_part string, visit_duration int"
-)
 # Two facts equal in these are the same visit.
 FACT_VALUES = ("gym_id", "member_id", "visit_date_key", "visit_duration", "day_part")
 # Where a loaded fact came from: its staged row, the pass and delivery that loaded it and the passes that took.
 FACT_LINEAGE = {"v_id": "bigint", "pass_no": "int", "loaded_batch": "int", PASSES: "int"}
-# The table in which the rows of each fate end up. Those whose fact is present already are dropped.
-DESTINATIONS = {"loaded": "fact_visit", "review": "staging", "unresolved": "unresolved"}
+# Tables that later jobs add, and that must not outlive the warehouse they belong to.
+LATER_TABLES = ("member_cards", "correction_log", "review_archive", "withdrawn_rows", "visit_summary", FINISHED_FILES)
 
 
 class Star(NamedTuple):
-    """The dimensions and facts that a pass reads."""
+    """The dimensions and facts that a pass reads, and the number of ``buckets`` in which the facts come, if any."""
 
     gyms: DataFrame
     members: DataFrame
     dates: DataFrame
     facts: DataFrame
-    last_visit_id: int
+    buckets: int | None = None
 
     @classmethod
     def of(cls, warehouse: Snapshot) -> Star:
@@ -59,7 +77,20 @@ class Star(NamedTuple):
             cards = select_as(merged, "personal_code", member_id="kept_member_id")
             cards = cards.join(members.select("personal_code"), "personal_code", "left_anti")
             members = members.unionByName(skew_join(cards, members.drop("personal_code"), "member_id"))
-        return cls(gyms, members, dates, facts, warehouse.get("last_visit_id"))
+        return cls(gyms, members, dates, facts)
+
+
+@contextmanager
+def star_for_months(warehouse: Snapshot, months: Collection[str]) -> Iterator[Star]:
+    """The star with the facts of some months only, in their buckets if they have any; valid within the block."""
+    star, buckets = Star.of(warehouse), warehouse.buckets("fact_visit")
+    if not buckets:
+        yield star._replace(facts=star.facts.filter(queue.in_months(months)))
+        return
+    folders = {path_in_store(file).rpartition("/")[0] for file in star.facts.inputFiles()}
+    wanted = sorted(folder for folder in folders if folder.rpartition("=")[2] in months)
+    with buckets.scan(warehouse.spark, warehouse.root, wanted, star.facts.drop(MONTH).schema) as facts:
+        yield star._replace(facts=facts, buckets=buckets.number)
 
 
 def empty_staging(spark: SparkSession) -> DataFrame:
@@ -80,42 +111,64 @@ def warehouse_keys(
     }
 
 
+def fact_buckets(number: int) -> Buckets | None:
+    """The layout of a fact table with this many buckets; one is as good as none."""
+    return Buckets(number, FACT_VALUES) if number > 1 else None
+
+
+def by_month(facts: DataFrame) -> DataFrame:
+    """Add the column by which facts are partitioned."""
+    return facts.withColumn(MONTH, F.trunc("visit_date_key", "month"))
+
+
 def create_warehouse(
-    store: TableStore, gyms: DataFrame, members: DataFrame, days: DataFrame, facts: DataFrame, staging: DataFrame
+    store: TableStore,
+    gyms: DataFrame,
+    members: DataFrame,
+    days: DataFrame,
+    facts: DataFrame,
+    staging: DataFrame | None = None,
 ) -> None:
     """Write the star schema and ``staging``, replacing earlier copies unless a key is null or repeated."""
-    keys = warehouse_keys(gyms, members, days, facts, staging)
+    nothing = empty_staging(store.spark)
+    keys = warehouse_keys(gyms, members, days, facts, staging or nothing)
     calendar = fill_date_dimension(days, *LOAD_PERIOD)
-    facts = _by_month(add_columns(facts, FACT_LINEAGE))
+    facts, buckets = by_month(add_columns(facts, FACT_LINEAGE)), fact_buckets(hash_parts(facts))
     with store.transaction() as transaction:
-        written_facts, written_staging, *_ = in_parallel(
+        written_facts, *_ = in_parallel(
             store.spark,
-            partial(transaction.replace, "fact_visit", facts, ["visit_month"], last=F.max("visit_id")),
-            partial(transaction.replace, "staging", staging, last=F.max("v_id"), batches=F.collect_set("batch_no")),
+            partial(transaction.replace, "fact_visit", facts, [MONTH], buckets, last=F.max("visit_id")),
             partial(transaction.replace_all, dim_gym=gyms, dim_member=members, dim_date=calendar),
             partial(require_keys, keys),
         )
-        transaction.declare("unresolved", StructType.fromDDL(STAGING_SCHEMA))
-        transaction.declare("pass_rows", StructType.fromDDL("v_id bigint, pass_no int"))
+        queue.create_queue(transaction)
+        staged = {"last": 0, "batches": []}
+        if staging:
+            staged = queue.stage(transaction, staging, last=F.max("v_id"), batches=F.collect_set("batch_no"))
+        transaction.declare("unresolved", nothing.drop(*MEASURES).schema)
+        transaction.declare("arrivals", StructType.fromDDL(f"{STAGING_SCHEMA}, pass_no int"))
+        transaction.declare("seen_ids", StructType.fromDDL("bucket bigint, bitmap binary"))
         transaction.declare("pass_fates", StructType.fromDDL("v_id bigint, pass_no int, fate string"))
-        if transaction.has("member_cards"):
-            transaction.declare("member_cards", transaction.read("member_cards").schema)
+        transaction.drop(*LATER_TABLES)
         transaction.set("passes", 0)
         transaction.set("last_visit_id", written_facts["last"] or 0)
-        transaction.set("last_v_id", written_staging["last"] or 0)
-        transaction.set("staged_batches", sorted(written_staging["batches"]))
-        transaction.set("finished_batches", [])
+        transaction.set("last_v_id", staged["last"] or 0)
+        transaction.set("staged_batches", sorted(staged["batches"]))
+        for name in ("finished_batches", "pass_log", "void_passes", "restated_months"):
+            transaction.set(name, [])
 
 
 def open_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str | None) -> TableStore:
     """The warehouse, with a calendar that covers the load period. It is created on first use."""
     store = TableStore(spark, warehouse_dir)
     if not store.has("fact_visit"):
-        sources = read_tables(spark, input_dir, *WAREHOUSE_SOURCES)
-        create_warehouse(store, *sources, store.read_or("staging", empty_staging(spark)))
+        staged = store.read("staging") if store.has("staging") else None
+        create_warehouse(store, *read_tables(spark, input_dir, *WAREHOUSE_SOURCES), staged)
         return store
-    with store.transaction() as transaction:
-        transaction.append("dim_date", missing_days(store.read("dim_date"), *LOAD_PERIOD))
+    missing = missing_days(store.read("dim_date"), *LOAD_PERIOD)
+    if not missing.isEmpty():
+        with store.transaction() as transaction:
+            transaction.append("dim_date", missing)
     return store
 
 
@@ -125,108 +178,159 @@ def pending_batches(warehouse: Snapshot, raw: DataFrame) -> list[int]:
     return sorted(delivered.union(warehouse.get("staged_batches")).difference(warehouse.get("finished_batches")))
 
 
-def decide_fates(validated: DataFrame, dates: DataFrame, facts: DataFrame) -> DataFrame:
+def decide_fates(validated: DataFrame, dates: DataFrame, facts: DataFrame, buckets: int | None = None) -> DataFrame:
     """Add ``visit_date_key`` and the row's ``fate``.
 
     That is ``review`` if it is flagged, ``unresolved`` if its gym or date is unknown, ``present`` if
-    an equal fact exists, and otherwise ``loaded``.
+    an equal fact exists, and otherwise ``loaded``. If the facts come in ``buckets``, so does the result.
     """
     calendar = dates.select(F.col("date_key").alias("visit_date"), F.col("date_key").alias("visit_date_key"))
     unknown = F.col("gym_id").isNull() | F.col("visit_date_key").isNull()
     held_back = first_label({"review": F.col(FLAG) == 1, "unresolved": unknown})
     # Rows that are held back need no partner, and their null keys would crowd into one task.
-    salt = F.when(held_back.isNull(), 0).otherwise(F.col("v_id"))
-    stored = facts.select(*FACT_VALUES, F.lit(0).cast("bigint").alias("_salt")).distinct()
+    member = F.when(held_back.isNull(), F.col("member_id")).otherwise(F.col("v_id"))
+    stored = facts.select(*FACT_VALUES).distinct().withColumnRenamed("member_id", "_member")
+    keyed = validated.join(calendar, "visit_date", "left").withColumn("_member", member)
     return (
-        validated.join(calendar, "visit_date", "left")
-        .withColumn("_salt", salt)
+        (keyed.repartition(buckets, *stored.columns) if buckets else keyed)
         .join(stored.withColumn("fate", F.lit("present")), stored.columns, "left")
         .withColumn("fate", F.coalesce(held_back, "fate", F.lit("loaded")))
-        .drop("_salt")
+        .drop("_member")
     )
 
 
-def run_etl(
-    star: Star, staging: DataFrame, clean: Cleaning = clean_merged, overview: Mapping[str, Any] | None = None
-) -> DataFrame:
-    """One pass: the distinct cleaned rows with their pass counter raised and their ``fate``.
+def run_etl(star: Star, staging: DataFrame, clean: Cleaning = clean_merged) -> DataFrame:
+    """One pass: the distinct cleaned rows with their pass counter raised, their month and their ``fate``.
 
-    The loaded ones have the next ``visit_id`` values, in order of arrival. Only the fact partitions
-    of months that occur in ``staging`` are read. Pass its ``overview`` if that has been measured.
+    A flagged row is ``unsettled`` if another pass could change it although nothing else changes.
     """
-    if overview is None:
-        overview = staging.agg(*[measure.alias(name) for name, measure in overview_measures().items()]).first()
-    hot = sketched_hot_keys(staging.sparkSession, CARD_DAY, overview["busy_days"])
-    facts = star.facts.filter(F.col("visit_month").isin(overview["months"]))
-    decided = count_attempt(decide_fates(clean(staging, star.members, star.gyms, hot), star.dates, facts), PASSES)
-    loaded = F.col("fate") == "loaded"
-    numbered = number_rows(decided, [~loaded, "v_id"], "visit_id", star.last_visit_id)
-    return numbered.withColumn("visit_id", F.when(loaded, F.col("visit_id")))
+    hot = find_hot_keys(staging, CARD_DAY) if is_large(staging) else HotKeys(queue.card_day())
+    cleaned = clean(staging.withColumn("timeless", F.coalesce(*TIMES).isNull()), star.members, star.gyms, hot)
+    decided = count_attempt(decide_fates(cleaned, star.dates, star.facts, star.buckets), PASSES)
+    unsettled = (F.col("fate") == "review") & may_change_again(clean, F.col("timeless"))
+    return by_month(decided.withColumn("unsettled", unsettled).drop("timeless"))
 
 
-def overview_measures() -> dict[str, Column]:
-    """What a pass must know of its rows beforehand: their months, and the cards that are hot on a day."""
-    return {"months": F.collect_set(F.trunc("visit_date", "month")), "busy_days": hot_key_sketch(CARD_DAY)}
+def run_incremental(star: Star, review: DataFrame, arrived: DataFrame, clean: Cleaning = clean_merged) -> DataFrame:
+    """One pass over newly staged rows together with rows left for review, which are tried again."""
+    return run_etl(star, requeue(review, FLAG).unionByName(arrived), clean)
 
 
-def run_incremental(star: Star, review: DataFrame, batch: DataFrame, clean: Cleaning = clean_merged) -> DataFrame:
-    """One pass over a raw delivery together with the rows left for review, which are tried again."""
-    return run_etl(star, _rows_of_pass(review, batch), clean)
+def stamped(decided: DataFrame, pass_no: int, batch_no: int) -> DataFrame:
+    """Decided rows as they are stored. Only facts keep their measures; those of a leftover follow from its times."""
+    measures = {name: F.when(F.col("fate") == "loaded", F.col(name)) for name in MEASURES}
+    return decided.withColumns({"pass_no": F.lit(pass_no), "loaded_batch": F.lit(batch_no), **measures})
 
 
-def _rows_of_pass(review: DataFrame, batch: DataFrame) -> DataFrame:
-    return requeue(review, FLAG).unionByName(as_staging(batch))
+def destinations() -> dict[str, Column]:
+    """Which of a pass's decided rows and retry records go to which table."""
+    fate = F.col("fate")
+    return {
+        "fact_visit": fate == "loaded",
+        "staging": fate == "review",
+        "unresolved": fate == "unresolved",
+        "pass_fates": fate != "loaded",
+        "due_days": F.col("unsettled"),
+        "retries": fate.isNull(),
+    }
 
 
 def unseen_rows(warehouse: Snapshot, raw: DataFrame) -> DataFrame:
-    """The raw rows that are neither in staging nor have been in a pass."""
-    if not warehouse.get("staged_batches") and not warehouse.get("finished_batches"):
-        return raw
-    seen = warehouse.read("pass_rows").select("v_id").union(warehouse.read("staging").select("v_id"))
-    return raw.join(within_range(seen, raw, "v_id"), "v_id", "left_anti")
+    """The raw rows that neither wait in staging nor have been in a pass."""
+    if warehouse.paths("seen_ids"):
+        raw = without_known(raw, "v_id", warehouse.read("seen_ids"))
+    if warehouse.get("waiting"):
+        raw = raw.join(queue.waiting_rows(warehouse), "v_id", "left_anti")
+    return raw
 
 
-def write_pass(transaction: Transaction, raw: DataFrame, batches: set[int], clean: Cleaning = clean_merged) -> None:
+def write_pass(
+    transaction: Transaction, raw: DataFrame, batches: set[int] | None, clean: Cleaning = clean_merged
+) -> None:
     """Pass the leftovers and the given deliveries: their staged rows, and those in ``raw`` not seen before.
 
-    The rows are read whole once. Before that, one scan of three columns logs them and takes their overview.
+    Without ``batches`` it takes the new rows of all deliveries, and makes no pass if there are none.
     """
-    staged, finished = set(transaction.get("staged_batches")), set(transaction.get("finished_batches"))
-    staging, waiting = transaction.read("staging"), staged - finished - batches
-    batch_no, pass_no = F.col("batch_no"), transaction.get("passes") + 1
-    delivery, last_batch = raw.filter(batch_no.isin(batches)), max(batches or finished, default=0)
-    if batches & (staged | finished):
-        delivery = unseen_rows(transaction, delivery)
-    rows = _rows_of_pass(staging.filter(~batch_no.isin(waiting)), delivery)
-
-    overview, measures = Observation(), {**overview_measures(), "taken": F.count_if(F.col(PASSES).isNull())}
-    observed = rows.observe(overview, *[measure.alias(name) for name, measure in measures.items()])
-    transaction.append("pass_rows", select_as(observed, "v_id", pass_no=F.lit(pass_no)))
-    decided = run_etl(Star.of(transaction), rows, clean, overview.get)
-
-    transaction.declare("staging", staging.schema)
-    if waiting:
-        transaction.append("staging", staging.filter(batch_no.isin(waiting)))
-    destinations = {table: F.col("fate") == fate for fate, table in DESTINATIONS.items()}
-    figures = transaction.route(
-        _by_month(decided.withColumns({"pass_no": F.lit(pass_no), "loaded_batch": F.lit(last_batch)})),
-        {**destinations, "pass_fates": F.col("fate") != "loaded"},
+    pass_no, finished = transaction.get("passes") + 1, set(transaction.get("finished_batches"))
+    arrived, overview = _admit(transaction, raw, batches, pass_no)
+    if batches is None:
+        if not overview["rows"]:
+            return
+        batches = set(overview["batches"])
+    log, last_batch = transaction.get("pass_log"), max(batches or finished, default=0)
+    if log and log[-1]["rules"] != clean.__name__:
+        queue.mark_due(transaction, transaction.read("staging"))
+    months = {*overview["months"], *transaction.get("due_months")}
+    figures, _ = in_parallel(
+        transaction.spark,
+        partial(_decide_and_store, transaction, arrived, overview["rows"], months, last_batch, clean),
+        partial(transaction.append, "seen_ids", id_set(arrived, "v_id")),
     )
-    counts = {fate: figures[table] for fate, table in DESTINATIONS.items()}
+
+    retried = figures.get("retries", 0)
+    under_review = transaction.get("under_review") - retried + figures["staging"]
+    counts = {"loaded": figures["fact_visit"], "review": under_review, "unresolved": figures["unresolved"]}
     transaction.set("passes", pass_no)
-    transaction.set("last_visit_id", transaction.get("last_visit_id") + counts["loaded"])
+    transaction.set("under_review", under_review)
+    transaction.set("due_months", figures["due_months"])
+    if counts["loaded"]:
+        transaction.set("last_visit_id", figures["last"])
     transaction.set("finished_batches", sorted(finished | batches))
+    transaction.set("pass_log", [*log, {"batches": sorted(batches), "rules": clean.__name__, "retried": retried}])
     transaction.set(f"pass_{last_batch}", counts)
-    transaction.report("last_pass", pass_no=pass_no, taken=overview.get["taken"], **counts)
+    transaction.report("last_pass", pass_no=pass_no, taken=overview["rows"], **counts)
+
+
+def _admit(transaction: Transaction, raw: DataFrame, batches: set[int] | None, pass_no: int) -> tuple[DataFrame, dict]:
+    """Move the rows that get their first pass into ``arrivals``; return them, and their number, months and batches."""
+    staged, finished = set(transaction.get("staged_batches")), set(transaction.get("finished_batches"))
+    batch_no, later = F.col("batch_no"), set()
+    if batches is not None:
+        raw, later = raw.filter(batch_no.isin(batches)), staged - finished - batches
+    if batches is None or batches & (staged | finished):
+        raw = unseen_rows(transaction, raw)
+    rows = as_staging(raw)
+    if transaction.get("waiting"):
+        rows = rows.unionByName(queue.waiting_rows(transaction).filter(~batch_no.isin(later)))
+    earlier = len(transaction.paths("arrivals"))
+    measures = {"months": queue.months_of("visit_date"), "batches": F.collect_set("batch_no")}
+    overview = transaction.append("arrivals", rows.withColumn("pass_no", F.lit(pass_no)), **measures)
+    queue.purge_waiting(transaction, ~batch_no.isin(later))
+    return transaction.read_paths("arrivals", transaction.paths("arrivals")[earlier:]).drop("pass_no"), overview
+
+
+def _decide_and_store(
+    transaction: Transaction, arrived: DataFrame, arrivals: int, months: set[str], batch_no: int, clean: Cleaning
+) -> dict:
+    """Clean the arrived rows and the due leftovers, and store all that comes of it in one write."""
+    pass_no, under_review = transaction.get("passes") + 1, transaction.get("under_review")
+    due = reuse(queue.due_leftovers(transaction, arrived, months)) if under_review else None
+    transaction.relist("due_days", [])
+    with star_for_months(transaction, months) as star:
+        if due:
+            decided = run_incremental(star, queue.for_retry(due, pass_no), arrived, clean)
+        else:
+            decided = run_etl(star, arrived, clean)
+        arranged = stamped(decided if star.buckets else gather(decided, [MONTH]), pass_no, batch_no)
+        output = task_keys(arranged, "visit_id", transaction.get("last_visit_id"), arrivals + under_review)
+        routes = destinations()
+        if due:
+            output = output.unionByName(queue.retry_records(due, pass_no), allowMissingColumns=True)
+        else:
+            del routes["retries"]
+        due_months = queue.months_of(F.when(transaction.goes_to("due_days"), F.col("visit_date")))
+        return transaction.route(output, routes, arranged=True, last=F.max("visit_id"), due_months=due_months)
 
 
 def archive_leftovers(transaction: Transaction, max_passes: int) -> None:
     """Move the rows that have had ``max_passes`` passes from staging to ``review_archive``."""
-    staging, exhausted = transaction.read("staging"), holds(F.col(PASSES) >= max_passes)
-    transaction.declare("staging", staging.schema)
-    if not transaction.has("review_archive"):
-        transaction.declare("review_archive", staging.schema)
-    transaction.route(staging, {"staging": ~exhausted, "review_archive": exhausted})
+    stored = queue.current_rows(transaction)
+    exhausted = queue.as_reviewed(transaction, stored).filter(holds(F.col(PASSES) >= max_passes))
+    in_parallel(
+        transaction.spark,
+        partial(transaction.append, "review_archive", exhausted),
+        partial(queue.fold, transaction, stored.join(exhausted, "v_id", "left_anti")),
+    )
 
 
 def load_delivery(store: TableStore, raw: DataFrame, batches: Iterable[int], clean: Cleaning = clean_merged) -> None:
@@ -237,13 +341,13 @@ def load_delivery(store: TableStore, raw: DataFrame, batches: Iterable[int], cle
             write_pass(transaction, raw, unfinished, clean)
 
 
-def load_new_rows(store: TableStore, raw: DataFrame, clean: Cleaning = clean_merged) -> None:
-    """Run and commit one pass over all rows that have had none, whatever their delivery. Without any, do nothing."""
-    untried = store.read("staging").filter(F.col(PASSES).isNull())
-    deliveries = unseen_rows(store, raw).select("batch_no").union(untried.select("batch_no")).distinct()
-    if batches := {row.batch_no for row in deliveries.collect()}:
-        with store.transaction() as transaction:
-            write_pass(transaction, raw, batches, clean)
+def load_new_rows(store: TableStore, source: NewFiles, clean: Cleaning = clean_merged) -> None:
+    """Run and commit one pass over all rows that have had none, whatever their delivery. Without any, make none."""
+    transaction = store.transaction()
+    jobs = partial(source.finish, transaction), partial(write_pass, transaction, source.rows, None, clean)
+    new_files, _ = in_parallel(store.spark, *jobs)
+    if new_files or transaction.get("passes") > store.get("passes"):
+        transaction.commit()
 
 
 def queue_stragglers(store: TableStore, raw: DataFrame) -> None:
@@ -251,25 +355,28 @@ def queue_stragglers(store: TableStore, raw: DataFrame) -> None:
     if finished := store.get("finished_batches"):
         stragglers = unseen_rows(store, raw.filter(F.col("batch_no").isin(finished)))
         transaction = store.transaction()
-        if queued := transaction.append("staging", as_staging(stragglers))["rows"]:
+        if queued := queue.stage(transaction, as_staging(stragglers))["rows"]:
             transaction.report("last_stragglers", queued=queued)
             transaction.commit()
 
 
+def restate_months(transaction: Transaction, months: Iterable[str]) -> None:
+    """Note that stored facts of these months have changed, so that what was derived from them is built anew."""
+    transaction.set("restated_months", sorted({*transaction.get("restated_months"), *months}))
+
+
 def loaded_facts(warehouse: Snapshot, after_pass: int = 0) -> DataFrame:
     """The stored facts that came from staging, in all passes or in those after the given one."""
-    return warehouse.read("fact_visit").filter(F.col("pass_no") > after_pass)
+    return queue.without_void_passes(warehouse, warehouse.read("fact_visit").filter(F.col("pass_no") > after_pass))
 
 
 def row_history(warehouse: Snapshot) -> DataFrame:
     """Per row that has had a pass: its ``first_pass`` and ``last_pass``, its ``fate`` in that one, and its fact."""
-    passes = warehouse.read("pass_rows").groupBy("v_id")
-    passes = passes.agg(F.min("pass_no").alias("first_pass"), F.max("pass_no").alias("pass_no"))
+    tries = warehouse.read("arrivals").select("v_id", "pass_no").union(warehouse.read("retries")["v_id", "pass_no"])
+    tries = tries.groupBy("v_id").agg(F.min("pass_no").alias("first_pass"), F.max("pass_no").alias("pass_no"))
     facts = select_as(loaded_facts(warehouse), "v_id", "pass_no", "visit_id", *FACT_VALUES, fate=F.lit("loaded"))
     outcomes = warehouse.read("pass_fates").unionByName(facts, allowMissingColumns=True)
-    history = passes.join(outcomes, ["v_id", "pass_no"], "left").fillna({"fate": "duplicate"})
-    return history.select("v_id", "first_pass", F.col("pass_no").alias("last_pass"), "fate", "visit_id", *FACT_VALUES)
-
-
-def _by_month(facts: DataFrame) -> DataFrame:
-    return facts.withColumn("visit_month", F.trunc("visit_date_key", "month"))
+    still_flagged = select_as(queue.current_rows(warehouse), "v_id", last_pass=F.lit(warehouse.get("passes")))
+    history = tries.join(still_flagged, "v_id", "left").join(outcomes, ["v_id", "pass_no"], "left")
+    history = history.fillna({"fate": "duplicate"}).withColumn("last_pass", F.coalesce("last_pass", "pass_no"))
+    return history.select("v_id", "first_pass", "last_pass", "fate", "visit_id", *FACT_VALUES)

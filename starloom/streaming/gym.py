@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.logic import all_present
 from starloom.operators.layout import reuse
-from starloom.plans.gym import rules, warehouse
+from starloom.plans.gym import queue, rules, warehouse
 from starloom.plans.gym.loads import load_each_delivery
 from starloom.plans.gym.rules import MEASURES, PASSES, VISITOR_GYM_DAY
 from starloom.plans.gym.warehouse import FACT_VALUES
@@ -43,8 +43,8 @@ def visit_etl_stream(
     store = follow_table(spark, "staged_visits", run_stream, input_dir, inbox_dir, root, max_bytes=None)
     last_batch = F.lit(max(store.get("finished_batches"), default=None)).cast("int")
     loaded = warehouse.loaded_facts(store).withColumns({"state": F.lit("loaded"), "last_batch": F.col("loaded_batch")})
-    flagged = store.read("staging").drop(*MEASURES).withColumns({"state": F.lit("review"), "last_batch": last_batch})
-    both = loaded.unionByName(flagged, allowMissingColumns=True)
+    flagged = queue.staged_rows(store).withColumns({"state": F.lit("review"), "last_batch": last_batch})
+    both = loaded.unionByName(flagged.drop(*MEASURES), allowMissingColumns=True)
     return both.select("v_id", "state", "last_batch", F.col(PASSES).alias("passes"), *FACT_VALUES)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.constraints import IntegrityError
-from starloom.plans.gym import dimensions, intake, loads, review, warehouse
+from starloom.plans.gym import dimensions, intake, loads, queue, review, warehouse
 from starloom.plans.gym.rules import FLAG, PASSES
 from starloom.plans.gym.warehouse import FACT_VALUES
 from starloom.sources.deliveries import read_deliveries, write_deliveries
@@ -62,7 +62,7 @@ def test_late_half_completes_a_visit_of_the_first_delivery(spark, small, folder)
     ]
     store = TableStore(spark, folder)
     assert store.get("pass_1") == {"loaded": 5, "review": 5, "unresolved": 0}
-    assert tuples_of(store.read("staging"), "v_id", FLAG, PASSES) == [(n, 1, 1) for n in (1, 5, 6, 7, 12)]
+    assert tuples_of(queue.staged_rows(store), "v_id", FLAG, PASSES) == [(n, 1, 1) for n in (1, 5, 6, 7, 12)]
 
     second = loads.visit_etl_incremental(spark, small, folder, batch_no=2)
     assert tuples_of(second, "v_id", "visit_duration", "day_part") == [
@@ -70,7 +70,7 @@ def test_late_half_completes_a_visit_of_the_first_delivery(spark, small, folder)
         (14, 90, "Evening"),
         (16, 60, "Day"),
     ]
-    assert tuples_of(TableStore(spark, folder).read("staging"), "v_id", PASSES) == [(n, 2) for n in (1, 5, 6, 7)]
+    assert tuples_of(queue.staged_rows(TableStore(spark, folder)), "v_id", PASSES) == [(n, 2) for n in (1, 5, 6, 7)]
 
 
 @pytest.mark.also_on("awkward+huge")
@@ -79,11 +79,11 @@ def test_incremental_load_equals_row_by_row_passes(spark, tables, folder):
     facts = loads.visit_etl_incremental(spark, tables, folder)
     assert_same_rows(facts.drop("visit_id").withColumnRenamed("loaded_batch", "last_batch"), loaded)
     store = TableStore(spark, folder)
-    assert_same_rows(store.read("staging").select("v_id", F.col(PASSES).alias("passes")), flagged)
+    assert_same_rows(queue.staged_rows(store).select("v_id", F.col(PASSES).alias("passes")), flagged)
     assert_same_rows(store.read("unresolved").select("v_id"), unresolved)
 
     ids = [max((fact["visit_id"] for fact in table_rows(tables, "visit_facts")), default=0)]
-    ids += [visit_id for *_, visit_id in tuples_of(facts, "loaded_batch", "v_id", "visit_id")]
+    ids += [visit_id for *_, visit_id in tuples_of(facts, "loaded_batch", "visit_id")]
     assert ids == sorted(set(ids))
 
 
@@ -105,7 +105,7 @@ def test_archived_rows_take_no_further_passes(spark, tables, folder):
     archive = loads.review_queue_archive(spark, tables, folder, max_passes=2)
     store, shown = TableStore(spark, folder), ["v_id", "visitor_name", "time_in", "time_out"]
     assert_same_rows(archive.select(shown), [row for row in flagged if row["passes"] == 2])
-    assert_same_rows(store.read("staging").select(shown), [row for row in flagged if row["passes"] == 1])
+    assert_same_rows(queue.staged_rows(store).select(shown), [row for row in flagged if row["passes"] == 1])
     assert_same_rows(warehouse.loaded_facts(store).select("v_id", *FACT_VALUES), loaded)
 
 
@@ -120,14 +120,14 @@ def test_repeating_the_load_adds_nothing(spark, small, folder):
     assert len(first) == 8
     assert loads.visit_etl_load(spark, small, folder).isEmpty()
     assert tuples_of(warehouse.loaded_facts(TableStore(spark, folder)), "v_id", "visit_id", *FACT_VALUES) == first
-    assert tuples_of(TableStore(spark, folder).read("staging"), "v_id", PASSES) == [(n, 1) for n in (1, 5, 6, 7)]
+    assert tuples_of(queue.staged_rows(TableStore(spark, folder)), "v_id", PASSES) == [(n, 1) for n in (1, 5, 6, 7)]
 
 
 def test_setup_stages_all_deliveries_and_replaces_an_earlier_warehouse(spark, small, folder):
     fresh = tuples_of(loads.warehouse_setup(spark, small, folder))
     assert loads.visit_etl_incremental(spark, small, folder, batch_no=1).count() == 5
     left = [(n, 1) for n in (1, 5, 6, 7, 12)] + [(n, None) for n in (14, 15, 16)]
-    assert tuples_of(TableStore(spark, folder).read("staging"), "v_id", PASSES) == left
+    assert tuples_of(queue.staged_rows(TableStore(spark, folder)), "v_id", PASSES) == left
     assert tuples_of(loads.warehouse_setup(spark, small, folder)) == fresh
 
 
@@ -146,7 +146,7 @@ def test_corrected_row_loads_with_the_next_delivery(spark, small, folder):
     )
     merged = tuples_of(review.merge_corrections(store, corrections))
     assert tuples_of(review.merge_corrections(store, corrections)) == merged
-    assert tuples_of(store.read("staging"), "v_id", FLAG) == [(1, 0), (5, 1), (7, 1), (12, 1)]
+    assert tuples_of(queue.staged_rows(store), "v_id", FLAG) == [(1, 0), (5, 1), (7, 1), (12, 1)]
     with pytest.raises(IntegrityError, match="corrections.v_id"):
         review.merge_corrections(store, corrections.union(corrections))
     with pytest.raises(IntegrityError, match="Unknown actions"):
@@ -193,9 +193,10 @@ def visit(v_id, batch_no, gym="Gym_1", member=2):
 
 @pytest.mark.parametrize("load", [loads.visit_etl_load, loads.visit_etl_paired_load])
 def test_new_rows_under_a_finished_batch_number_are_loaded(spark, small, folder, tmp_path, load):
-    load(spark, small, folder)
+    last_id = max(fact.visit_id for fact in load(spark, small, folder).collect())
     grown = write_tables(tmp_path / "grown", staged_visits=[*VISITS, visit(0, 1), visit(30, 2)])
-    assert tuples_of(load(spark, grown, folder), "v_id", "visit_id") == [(0, 9), (30, 10)]
+    ids = dict(tuples_of(load(spark, grown, folder), "v_id", "visit_id"))
+    assert list(ids) == [0, 30] and last_id < min(ids.values()) < max(ids.values())
     store = TableStore(spark, folder)
     assert store.get("last_pass") == {"pass_no": 2, "taken": 2, "loaded": 2, "review": 4, "unresolved": 0}
     history = tuples_of(warehouse.row_history(store), "v_id", "first_pass", "last_pass", "fate")
@@ -211,12 +212,13 @@ def test_stragglers_of_a_finished_delivery_wait_for_the_next_pass(spark, small,
     assert tuples_of(loads.visit_etl_incremental(spark, small, folder), "v_id") == [(12,), (14,), (16,), (30,)]
 
 
-def test_facts_of_far_apart_ids_get_consecutive_keys(spark, folder, tmp_path):
+def test_facts_of_far_apart_ids_get_keys_just_above_the_stored_ones(spark, folder, tmp_path):
     ids, stored = [-(2**63), 0, 2**63 - 1], [(2**62, 1, 1, date(2024, 3, 1), 10, "Day")]
     visits = [visit(v_id, 1) for v_id in ids]
     tables = write_tables(tmp_path / "input", gyms=GYMS, gym_members=MEMBERS, staged_visits=visits, visit_facts=stored)
     keys = tuples_of(loads.visit_etl_load(spark, tables, folder), "v_id", "visit_id")
-    assert keys == list(zip(ids, range(2**62 + 1, 2**62 + 4)))
+    assert [v_id for v_id, _ in keys] == ids
+    assert len({key for _, key in keys if 2**62 < key < 2**62 + 100}) == 3
 
 
 def test_visits_of_a_new_member_and_a_new_gym_load_after_a_refresh(spark, small, folder, tmp_path):
