@@ -1,10 +1,9 @@
 """Exact rankings and counts over shared targets, some of which are *hubs* with very many links.
 
 Pairing all followers of a popular account is quadratic. So followers are paired only through
-ordinary accounts. As far as hubs go, users who follow the same ones are interchangeable, and the
-work is done once per such class of users. Classes in turn meet only through the rarest hub that
-they share, so the largest hub pairs none of them. The thresholds move work between the two ways;
-they never change a result.
+ordinary accounts. What hubs add is found by threshold algorithms, which take the best possible
+candidates first and stop for each user as soon as no other can beat those found. The thresholds
+on sizes move work between the ways; they never change a result.
 """
 
 from __future__ import annotations
@@ -17,8 +16,9 @@ from starloom.operators.affinity import PAIR, meetings, not_yet_followed
 from starloom.operators.joins import fanout_join, join_each, mark_matches, skew_join
 from starloom.operators.layout import reuse, spread
 from starloom.operators.ordering import list_heads, top_per_group
+from starloom.operators.reach import ASKED, SharedSupport
 from starloom.operators.rows import delete_where, select_as, union_all
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, materialize_measured, release
 
 # An account with more followers is a hub, and a user with more followees is a broad follower.
 HUB_FOLLOWERS = 256
@@ -34,12 +34,6 @@ def _sorted_set(column: str) -> Column:
     return F.sort_array(F.collect_set(column))
 
 
-def _rarest_first(links: DataFrame, holder: str, item: str, name: str) -> DataFrame:
-    """Each holder's distinct items as the list ``name``, those with the fewest links first."""
-    counted = skew_join(links, links.groupBy(item).count(), item)
-    return counted.groupBy(holder).agg(F.sort_array(F.collect_set(F.struct("count", item)))[item].alias(name))
-
-
 def _with_need(users: DataFrame, follows: DataFrame, k: int) -> DataFrame:
     """Add ``need``: how many entries of any list surely hold ``k`` that are neither the user nor followed."""
     needs = follows.groupBy(F.col("src").alias("user_id")).agg((F.count("*") + k + 1).alias("need"))
@@ -59,45 +53,94 @@ def _best(leaders: DataFrame, by_class: DataFrame, follows: DataFrame, k: int) -
 
 
 def top_co_followers(follows: DataFrame, k: int, hub_followers: int = HUB_FOLLOWERS) -> DataFrame:
-    """Per user, the ``k`` unfollowed users with the most ``shared_followees``, ties to the lowest id."""
-    marked = _mark_busy(follows, "dst", hub_followers, "to_hub")
-    ordinary = marked.filter(~F.col("to_hub"))
-    hub_sets = _rarest_first(select_as(marked.filter("to_hub"), "dst", user_id="src"), "user_id", "dst", "hubs")
-    fans = materialize(_with_need(hub_sets, follows, k))
+    """Per user, the ``k`` unfollowed users with the most ``shared_followees``, ties to the lowest id.
 
-    tagged = materialize(skew_join(select_as(ordinary, "dst", user_id="src"), fans, "user_id", "left"))
+    Users who share nothing but hubs are found through the sets of hubs that they share, largest sets
+    first. After each size a user's k-th best score is their *bar*, and they stop once it is above
+    the next size. A user thus costs at most the subsets of their hubs, however many users there are.
+    """
+    marked = _mark_busy(follows, "dst", hub_followers, "to_hub")
+    fans, figures = materialize_measured(
+        _with_need(_hub_sets(marked.filter("to_hub")), follows, k),
+        largest=F.max(F.size("common")),
+        rare=F.count_if(F.size("hubs") > F.size("common")),
+    )
+    ordinary = select_as(marked.filter(~F.col("to_hub")), "dst", user_id="src")
+    tagged = materialize(skew_join(ordinary, fans.select("user_id", "hubs"), "user_id", "left"))
     met = fanout_join(spread(tagged, "user_id"), select_as(tagged, "dst", candidate_id="user_id", theirs="hubs"), "dst")
     shared = (
         met.withColumn("shared_hubs", list_size(F.array_intersect("hubs", "theirs")))
         .groupBy(PAIR)
         .agg((F.count("*") + F.max("shared_hubs")).alias("score"))
     )
-    leaders = materialize(_leaders(shared, follows, k))
-    bars = select_as(leaders.filter(F.col("rank_no") == k), "user_id", bar="score")
-    return _best(leaders, _closest_through_hubs(fans, bars), follows, k).withColumnRenamed("score", "shared_followees")
+    everyone = materialize(_leaders(shared, follows, k))
+
+    leaders = everyone.join(fans, "user_id", "left_semi")
+    for size in range(figures["largest"] or 0, 0, -1):
+        asking = delete_where(_with_bars(fans, leaders, k), F.col("bar") > size)
+        earlier, leaders = leaders, materialize(_best(leaders, subset_matches(asking, fans, size), follows, k))
+        release(earlier)
+    if figures["rare"]:
+        leaders = _best(leaders, _closest_through_rare_hubs(_with_bars(fans, leaders, k)), follows, k)
+    ranked = everyone.join(fans, "user_id", "left_anti").unionByName(leaders)
+    return ranked.withColumnRenamed("score", "shared_followees")
+
+
+def _hub_sets(hub_follows: DataFrame) -> DataFrame:
+    """Each user's ``hubs``, rarest first, and the ``common`` ones at the end of that list.
+
+    A hub is common unless it has fewer followers than the user has subsets that start with it.
+    """
+    counted = skew_join(hub_follows, hub_follows.groupBy("dst").count(), "dst").groupBy(F.col("src").alias("user_id"))
+    listed = counted.agg(F.sort_array(F.collect_list(F.struct("count", "dst"))).alias("hubs"))
+    common = F.filter("hubs", lambda hub, at: F.size("hubs") - at - 1 <= F.log2(hub["count"]))
+    return select_as(listed, "user_id", hubs="hubs.dst", common=common["dst"])
+
+
+def _with_bars(users: DataFrame, leaders: DataFrame, k: int) -> DataFrame:
+    return users.join(select_as(leaders.filter(F.col("rank_no") == k), "user_id", bar="score"), "user_id", "left")
+
 
+def subset_matches(asking: DataFrame, fans: DataFrame, size: int) -> DataFrame:
+    """For each set of ``size`` of a user's common hubs, enough of the first users who follow them all."""
 
-def _closest_through_hubs(fans: DataFrame, bars: DataFrame) -> DataFrame:
-    """Pair each follower of hubs with enough of the users who share most hubs with them, the ``score``.
+    def subsets(users: DataFrame) -> DataFrame:
+        users = users.filter(F.size("common") >= size).withColumn("at_0", F.lit(-1))
+        for chosen in range(1, size + 1):
+            places = F.sequence(F.col(f"at_{chosen - 1}") + 1, F.size("common") - size + chosen - 1)
+            users = users.withColumn(f"at_{chosen}", F.explode(places))
+        return users.withColumn("subset", F.array(*[F.get("common", f"at_{at + 1}") for at in range(size)]))
+
+    readers = subsets(asking).select("user_id", "need", "subset")
+    lists = select_as(subsets(fans), "subset", candidate_id="user_id")
+    matches = list_heads(readers, lists, "subset", ["candidate_id"], F.col("need"))
+    return select_as(matches, *PAIR, score=F.lit(size))
+
+
+def _closest_through_rare_hubs(fans: DataFrame) -> DataFrame:
+    """Pair users with enough of the closest users whose rarest shared hub is not common for both.
 
     All hubs that two users share lie in their *tails* from the rarest one on, so it is enough to
-    compare distinct tails that start alike. The larger a hub, the fewer tails start with it. A tail
-    too short to reach the ``bar`` that a user's other candidates have set is not looked up.
+    compare distinct tails that start alike. A tail too short to reach the user's ``bar`` is not looked up.
     """
-    at = F.explode(F.sequence(F.lit(1), F.size("hubs")))
-    tails = select_as(fans.withColumn("at", at), "user_id", "need", tail=F.slice("hubs", F.col("at"), F.size("hubs")))
-    asking = delete_where(tails.join(bars, "user_id", "left"), F.size("tail") < F.col("bar"))
-    members = select_as(tails, candidate_id="user_id", theirs="tail")
-    overlaps = tail_overlaps(asking.groupBy("tail").agg(F.max("need").alias("need")), members)
-    rankings = list_heads(overlaps, members, "theirs", ["candidate_id"], F.col("need")).drop("need")
+    tails = fans.withColumn("at", F.explode(F.sequence(F.lit(1), F.size("hubs"))))
+    tails = tails.withColumn("tail", F.slice("hubs", F.col("at"), F.size("hubs")))
+    tails = select_as(tails, "user_id", "need", "bar", "tail", rare=F.size("tail") > F.size("common"))
+    asking = delete_where(tails, F.size("tail") < F.col("bar"))
+    members = select_as(tails, "rare", candidate_id="user_id", theirs="tail")
+    lowest_bar = F.min(F.coalesce("bar", F.lit(0))).alias("bar")
+    overlaps = tail_overlaps(asking.groupBy("tail", "rare").agg(F.max("need").alias("need"), lowest_bar), members)
+    overlaps = reuse(overlaps.filter("score >= bar").drop("bar"))
+    rankings = list_heads(overlaps, members.drop("rare"), "theirs", ["candidate_id"], F.col("need")).drop("need")
     return list_heads(asking, rankings, "tail", [F.desc("score"), "candidate_id"], F.col("need")).select(*PAIR, "score")
 
 
 def tail_overlaps(asking: DataFrame, members: DataFrame) -> DataFrame:
-    """Each ``tail`` with each distinct one of ``theirs`` that starts with the same hub, and their common hubs."""
-    offered = members.select("theirs").distinct().withColumn("hub", F.col("theirs")[0])
-    met = fanout_join(asking.withColumn("hub", F.col("tail")[0]), offered, "hub")
-    return met.withColumn("score", F.size(F.array_intersect("tail", "theirs"))).drop("hub")
+    """The hubs that each ``tail`` shares with each distinct one of ``theirs`` that starts alike, if either is rare."""
+    offered = members.select("theirs", "rare").distinct().withColumn("hub", F.col("theirs")[0])
+    partners = F.explode(F.when(F.col("rare"), F.lit([True, False])).otherwise(F.lit([True])))
+    met = fanout_join(asking.withColumn("hub", F.col("tail")[0]).withColumn("rare", partners), offered, ["hub", "rare"])
+    return met.withColumn("score", F.size(F.array_intersect("tail", "theirs"))).drop("hub", "rare")
 
 
 def top_recommendations(
@@ -107,35 +150,34 @@ def top_recommendations(
 
     Two kinds of peer would be expanded again for very many users: a hub's followers, and broad
     followers. They are described by *traits*, such as "follows 7" and "is 9", and a user's *reach* is
-    the set of traits that make someone their peer. The support from all bearers of a reach's commonest
-    trait is summed once per trait, and that from its other bearers once per distinct reach. Only the
-    remaining peers give each user support of their ``own``.
+    the set of traits that make someone their peer. Their support is counted per reach, by
+    :mod:`~starloom.operators.reach`. Only the remaining peers give each user support of their ``own``.
     """
     follows = _mark_busy(follows, "dst", hub_followers, "to_hub")
     follows = materialize(_mark_busy(follows, "src", broad_followees, "by_broad"))
     ordinary, onward = follows.filter(~F.col("to_hub")), select_as(follows, peer="src", candidate_id="dst")
     bearers, reaches = _traits_and_reaches(follows)
-    reaches = _with_need(reaches, follows, k).withColumn("commonest", F.element_at("reach", -1))
-    bearers, reaches = materialize(bearers), materialize(reaches)
-    widest, further = _shared_support(reaches, bearers, onward)
-    # Without support of the user's own, only the heads of these two rankings can be in their top k.
-    favourites = union_all(
-        list_heads(reaches, ranking, key, [F.desc("score"), "candidate_id"], F.col("need")).select(*PAIR, "score")
-        for key, ranking in {"commonest": widest, "reach": further}.items()
-    )
+    bearers, (reaches, figures) = materialize(bearers), materialize_measured(_with_need(reaches, follows, k))
 
     peers = meetings(spread(ordinary, "src"), ordinary).filter(F.col("user_id") != F.col("peer")).distinct()
     peers = join_each(reuse(peers), [(reaches, "user_id"), (bearers, "peer")], "left")
-    peers = reuse(delete_where(peers, F.arrays_overlap("reach", "traits")).drop("need", "traits"))
-    supported = (
-        fanout_join(peers, onward, "peer")
-        .groupBy(*PAIR, "reach", "commonest")
-        .agg(F.count("*").alias("own"))
-        .join(further.withColumnRenamed("score", "by_reach"), ["reach", "candidate_id"], "left")
-        .join(widest.withColumnRenamed("score", "by_trait"), ["commonest", "candidate_id"], "left")
-        .select(*PAIR, (F.col("own") + F.coalesce("by_reach", "by_trait", F.lit(0))).alias("score"))
-    )
-    return _best(_leaders(supported, follows, k), favourites, follows, k).withColumnRenamed("score", "supporters")
+    peers = reuse(delete_where(peers, F.arrays_overlap("reach", "traits")).select("user_id", "peer"))
+    own = fanout_join(peers, onward, "peer").groupBy(PAIR).agg(F.count("*").alias("score"))
+    if not figures["rows"]:
+        return _leaders(own, follows, k).withColumnRenamed("score", "supporters")
+
+    shared, order = SharedSupport(bearers, onward, hub_followers), [F.desc("score"), "candidate_id"]
+    rankings = shared.leaders(reaches.groupBy("reach").agg(F.max("need").alias("need")))
+    favourites = list_heads(reaches, rankings, "reach", order, F.col("need")).select(*PAIR, "score")
+    favourites = materialize(_leaders(favourites, follows, k))
+
+    # Support of a user's own matters only where it can lift a candidate to the bar that their favourites set.
+    own = reuse(own.withColumnRenamed("score", "own"))
+    own = join_each(own, [(_with_bars(reaches, favourites, k), "user_id"), (shared.ceilings(), "candidate_id")], "left")
+    own = materialize(delete_where(own, F.col("own") + F.coalesce("most", F.lit(0)) < F.col("bar")))
+    supported = skew_join(own, shared.count(own.select(ASKED).dropna().distinct()), ASKED, "left")
+    supported = select_as(supported, *PAIR, score=F.col("own") + F.coalesce("score", F.lit(0)))
+    return _best(favourites, supported, follows, k).withColumnRenamed("score", "supporters")
 
 
 def _traits_and_reaches(follows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -149,34 +191,8 @@ def _traits_and_reaches(follows: DataFrame) -> tuple[DataFrame, DataFrame]:
     ordinary = follows.filter(~F.col("to_hub"))
     meets_broad = trait(meetings(ordinary, ordinary.filter("by_broad")), "user_id", "is", "peer")
     bearers = follows_hub.unionByName(is_broad).groupBy(F.col("holder").alias("peer"))
-    reaches = _rarest_first(follows_hub.unionByName(meets_broad), "holder", "trait", "reach")
-    return bearers.agg(_sorted_set("trait").alias("traits")), reaches.withColumnRenamed("holder", "user_id")
-
-
-def _shared_support(reaches: DataFrame, bearers: DataFrame, onward: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A candidate's followers, as ``score``: those with a ``commonest`` trait, and those with any trait of a ``reach``.
-
-    The second table has a row only where that is more than the first says.
-    """
-    support = reuse(skew_join(onward, bearers, "peer").groupBy("traits", "candidate_id").count())
-    by_trait = support.withColumn("commonest", F.explode("traits")).groupBy("commonest", "candidate_id")
-    widest = materialize(by_trait.agg(F.sum("count").alias("score")))
-
-    rarer_trait = F.explode(F.slice("reach", 1, F.size("reach") - 1))
-    reached = fanout_join(
-        reaches.select("reach", "commonest").distinct().withColumn("trait", rarer_trait),
-        bearers.select("traits").distinct().withColumn("trait", F.explode("traits")),
-        "trait",
-    )
-    uncounted = reuse(reached.filter(~F.array_contains("traits", F.col("commonest"))).drop("trait").distinct())
-    further = (
-        fanout_join(support, uncounted, "traits")
-        .groupBy("reach", "commonest", "candidate_id")
-        .agg(F.sum("count").alias("more"))
-        .join(widest, ["commonest", "candidate_id"], "left")
-        .select("reach", "candidate_id", (F.col("more") + F.coalesce("score", F.lit(0))).alias("score"))
-    )
-    return widest, materialize(further)
+    reaches = follows_hub.unionByName(meets_broad).groupBy(F.col("holder").alias("user_id"))
+    return bearers.agg(_sorted_set("trait").alias("traits")), reaches.agg(_sorted_set("trait").alias("reach"))
 
 
 def count_audience(owned: DataFrame, visits: DataFrame, max_owners: int = HUB_FOLLOWERS) -> DataFrame:

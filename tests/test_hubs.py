@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from starloom.operators import hubs
+from starloom.operators import hubs, reach
 from starloom.plans.social import expected_sql as social_sql
 from starloom.plans.social.network import follows_of, read_graph
 from tests.support.awkward import write_tables
@@ -48,3 +48,33 @@ def test_dozens_of_overlapping_hubs_and_one_for_all_do_not_pair_all_classes(spar
     assert compared[0].count() < len(users) ** 2 / 10
     recommended = hubs.top_recommendations(follows, 10, 8)
     assert_same_rows(recommended, run_sql(tables, social_sql.RECOMMENDED_FOLLOWS).to_pylist())
+
+
+def equal_hubs(folder, users, each):
+    """Every user follows some of 40 equally popular accounts, and a few follow another user too."""
+    random = Random(users)
+    links = [(user, hub) for user in range(users) for hub in random.sample(range(40), each)]
+    links += [(user, random.randrange(users)) for user in range(0, users, 9)]
+    edges = [(edge_id, *link, "FOLLOWS", None) for edge_id, link in enumerate(links)]
+    return write_tables(folder, social_nodes=[(user, "User", None, None) for user in range(users)], social_edges=edges)
+
+
+@pytest.mark.parametrize(
+    "rank, sql, module, comparisons",
+    [
+        (hubs.top_co_followers, social_sql.CO_FOLLOWERS, hubs, ["subset_matches", "tail_overlaps"]),
+        (hubs.top_recommendations, social_sql.RECOMMENDED_FOLLOWS, reach, ["subset_terms", "class_terms"]),
+    ],
+    ids=["co_followers", "recommendations"],
+)
+def test_work_on_equal_hubs_grows_with_the_users(spark, tmp_path, monkeypatch, rank, sql, module, comparisons):
+    compared, rows = [], {}
+    for name in comparisons:
+        compare = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *given, run=compare: compared.append(run(*given)) or compared[-1])
+    monkeypatch.setattr(module, "release", lambda *tables: None)
+    for users in (500, 1000):
+        tables = equal_hubs(tmp_path / str(users), users, each=4)
+        assert_same_rows(rank(follows_of(read_graph(spark, tables)), 10, 16), run_sql(tables, sql).to_pylist())
+        rows[users] = sum(compared.pop().count() for _ in list(compared))
+    assert 0 < rows[1000] < 2.8 * rows[500]
