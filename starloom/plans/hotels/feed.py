@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +14,15 @@ from starloom.operators.joins import mark_matches
 from starloom.operators.layout import spread
 from starloom.plans.hotels.collection import STAY_DATES, Collection, booking_rows, document_view, read_hotels
 from starloom.sources.documents import (
+    UNDECIDED,
     discover_fields,
     parse_documents,
     read_documents,
-    split_dump_files,
+    reparse_documents,
     write_documents,
 )
-from starloom.sources.scratch import materialize, scratch_dir
+from starloom.sources.dumps import split_dump_files
+from starloom.sources.scratch import materialize, materialize_measured, scratch_dir
 from starloom.sources.store import TableStore
 from starloom.sources.tables import HOTEL_FIELDS, read_table
 
@@ -29,12 +34,15 @@ QUARANTINE_COLUMNS = ("feed_id", "payload", "status")
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
-    """Give every feed row a ``status``. Rows that are ok carry their document, the others their raw payload."""
+    """Give every feed row a ``status``. Rows that are ok carry their document, the others their raw payload.
+
+    A few may stay ``UNDECIDED``; :func:`check_exports` decides those too.
+    """
     return _parse_exports(spread(feed, "feed_id").select("feed_id", "exported_at", "payload"))
 
 
-def _parse_exports(exports: DataFrame) -> DataFrame:
-    parsed = parse_documents(exports, "payload", EXPORT_SCHEMA)
+def _parse_exports(exports: DataFrame, parse: Callable[..., DataFrame] = parse_documents) -> DataFrame:
+    parsed = parse(exports, "payload", EXPORT_SCHEMA)
     doc_oid = F.col("document")["_id"]["$oid"]
     usable = doc_oid.isNotNull()
     return parsed.select(
@@ -46,9 +54,17 @@ def _parse_exports(exports: DataFrame) -> DataFrame:
     )
 
 
+def _decide(undecided: DataFrame) -> DataFrame:
+    return _parse_exports(undecided.drop("status", "doc_oid", *CONTENT), reparse_documents)
+
+
 def check_exports(feed: DataFrame) -> DataFrame:
     """The parsed feed, written once so that no payload is parsed again."""
-    return materialize(parse_feed(feed))
+    undecided = F.col("status") == UNDECIDED
+    parsed, figures = materialize_measured(parse_feed(feed), undecided=F.count_if(undecided))
+    if not figures["undecided"]:
+        return parsed
+    return parsed.filter(~undecided).unionByName(materialize(_decide(parsed.filter(undecided))))
 
 
 def unusable(exports: DataFrame) -> DataFrame:
@@ -77,20 +93,26 @@ def import_hotel_dumps(spark: SparkSession, input_dir: str, output_dir: str | No
     """Import a folder of dump files, in which JSON documents stand back to back; return every document's status.
 
     A folder named ``batch_no=<n>`` gives its files that number. Unusable documents, and a file's
-    cut-off or non-JSON rest, go into quarantine with their file, offset and text.
+    cut-off or non-JSON rest, go into quarantine with their file, offset and text. So does, without
+    a text, a file that Spark does not read because of its name.
     """
     batch_no = F.regexp_extract("file", r".*/batch_no=(-?\d+)/", 1).try_cast("int")
-    parsed = _parse_exports(split_dump_files(spark, input_dir).withColumn("batch_no", batch_no))
+    parsed = _parse_exports(spread(split_dump_files(spark, input_dir), "offset").withColumn("batch_no", batch_no))
     return _import(parsed, output_dir).select("batch_no", "status", *document_view())
 
 
 def _import(parsed: DataFrame, output_dir: str | None) -> DataFrame:
     """Store the usable exports and quarantine the others, in one write; return both as stored."""
-    store, usable = TableStore(parsed.sparkSession, output_dir), F.col("status") == "ok"
+    store, status = TableStore(parsed.sparkSession, output_dir), F.col("status")
+    routes = {"imported_documents": status == "ok", "quarantine": ~status.isin("ok", UNDECIDED)}
     with store.transaction() as transaction:
         transaction.declare("imported_documents", parsed.drop("payload").schema)
         transaction.declare("quarantine", parsed.drop("exported_at", "doc_oid", *CONTENT).schema)
-        figures = transaction.route(parsed, {"imported_documents": usable, "quarantine": ~usable})
+        transaction.declare(UNDECIDED, parsed.drop("doc_oid", *CONTENT).schema)
+        figures = Counter(transaction.route(parsed, {**routes, UNDECIDED: status == UNDECIDED}))
+        if figures[UNDECIDED]:
+            figures.update(transaction.route(_decide(transaction.read(UNDECIDED)), routes))
+        transaction.drop(UNDECIDED)
         transaction.report("last_import", imported=figures["imported_documents"], quarantined=figures["quarantine"])
     return store.read("imported_documents").unionByName(store.read("quarantine"), allowMissingColumns=True)
 

@@ -5,52 +5,37 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched
 from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
 from starloom.functions.logic import first_label, holds
-from starloom.sources.json_text import declared_part, field_types, load_object, split_values
+from starloom.sources.dumps import OBJECTS_IN_LISTS, split_dump_files
+from starloom.sources.json_text import field_types, load_object, typed_object
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 OBJECT_START = r"^[ \t\r\n]*\{"
+UNDECIDED = "undecided"
+# The lowest limits of Spark's JSON parser. A number's digits may lie in up to three runs.
+PARSER_DEPTH, PARSER_NUMBER_DIGITS, PARSER_NAME_LENGTH = 1000, 1000, 50_000
 
 
 def read_documents(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:
     """Read JSON Lines, or with ``multi_line`` files in which documents or arrays of them stand back to back.
 
     Nulls, empty lists and list order are kept. A document that does not fit fails the job, and so
-    does any text that is no document.
+    does any text that is no document. Either way, a large file is read by many tasks.
     """
     options = {**STANDARD_JSON, "mode": "FAILFAST"}
     if not multi_line:
         return spark.read.schema(schema).options(**options).json(path)
-    documents = F.from_json("payload", ArrayType(StructType.fromDDL(schema)), options)
-    return split_dump_files(spark, path).select(F.inline(documents))
-
-
-def split_dump_files(spark: SparkSession, path: str) -> DataFrame:
-    """Cut the UTF-8 files under a folder into their JSON values, as (``file``, ``offset``, ``payload``).
-
-    Values may span or share lines. A file's rest that is cut off or starts no object or array is one
-    more row, which no parser accepts. Such a file has no safe place to start reading but its
-    beginning, so each is read by one task, and Spark refuses one above 2 GB.
-    """
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file, content in zip(*batch.columns):
-                for values in batched(split_values(content.as_py()), 1000):
-                    offsets, payloads = zip(*values)
-                    yield pa.record_batch({"file": pa.repeat(file, len(values)), "offset": offsets, "bytes": payloads})
-
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    values = files.select("path", "content").mapInArrow(split, "file string, offset bigint, bytes binary")
-    return values.select("file", "offset", F.col("bytes").cast("string").alias("payload"))
+    payload = F.coalesce("payload", F.raise_error(F.concat(F.lit("Hidden or cut off: "), "file")))
+    documents = F.from_json(payload, ArrayType(StructType.fromDDL(schema)), options)
+    return split_dump_files(spark, path, OBJECTS_IN_LISTS).select(F.inline(documents))
 
 
 def write_documents(docs: DataFrame, path: str) -> None:
@@ -59,38 +44,49 @@ def write_documents(docs: DataFrame, path: str) -> None:
 
 
 def parse_documents(rows: DataFrame, text: str, schema: str) -> DataFrame:
-    """Parse the column ``text`` strictly, adding ``problem`` and, if that is null, ``document``.
+    """Parse the column ``text`` strictly and without Python, adding ``problem`` and, if that is null, ``document``.
 
     The problem is ``malformed`` unless the text is exactly one JSON object, and ``wrong_type`` if a
-    declared field at any depth is neither null nor of its type. Unknown fields are ignored.
+    declared field at any depth is neither null nor of its type. Unknown fields are ignored. Spark's
+    parser also refuses valid text that is very deep or has very long numbers, names or strings. Where
+    that may be the reason, the problem is ``UNDECIDED``: pass those rows to :func:`reparse_documents`.
     """
-    declared = StructType.fromDDL(schema)
-
-    # Spark's parser also refuses valid text that is very deep or has very long numbers or names.
-    # So what it refuses, and only that, is looked at again, and comes back without its unknown fields.
-    @F.arrow_udf("binary")
-    def recheck(refused: pa.Array) -> pa.Array:
-        return pa.array([payload and declared_part(payload, declared) for payload in refused.to_pylist()], pa.binary())
-
-    accepted = F.col("_accepted")
-    refused = F.when(~accepted & F.col(text).rlike(OBJECT_START), F.col(text).cast("binary"))
-    readable = F.when(accepted, F.col(text)).otherwise(recheck(refused).cast("string"))
-
+    declared, payload = StructType.fromDDL(schema), F.col(text)
     # Spark refuses wrong numbers, lists and objects, but would turn any value into a string.
     # Reading strings as variants first keeps their JSON type.
     loose = _strings_as_variants(declared).add("_misfit", "string")
-    parsed = F.from_json("_readable", loose, {**STANDARD_JSON, "columnNameOfCorruptRecord": "_misfit"})
+    parsed = F.from_json(payload, loose, {**STANDARD_JSON, "columnNameOfCorruptRecord": "_misfit"})
     wrong_type = F.col("_parsed._misfit").isNotNull() | _has_non_string(F.col("_parsed"), declared)
+    undecided = F.col("_problem").isNotNull() & _may_exceed_limits(payload)
     return (
-        rows.withColumn("_accepted", _is_one_object(F.col(text)))
-        .withColumn("_readable", readable)
-        .withColumn("_parsed", parsed)
-        .withColumn("problem", first_label({"malformed": F.col("_readable").isNull(), "wrong_type": wrong_type}))
+        rows.withColumn("_parsed", F.when(_is_one_object(payload), parsed))
+        .withColumn("_problem", first_label({"malformed": F.col("_parsed").isNull(), "wrong_type": wrong_type}))
+        .withColumn("problem", F.when(undecided, UNDECIDED).otherwise(F.col("_problem")))
         .withColumn("document", F.when(F.isnull("problem"), F.col("_parsed").dropFields("_misfit").cast(declared)))
-        .drop("_accepted", "_readable", "_parsed")
+        .drop("_parsed", "_problem")
     )
 
 
+def reparse_documents(rows: DataFrame, text: str, schema: str) -> DataFrame:
+    """Like :func:`parse_documents`, but in Python, which is slow and has no limits."""
+    declared = StructType.fromDDL(schema)
+    verdict = StructType().add("problem", "string").add("document", declared)
+    arrow_type = to_arrow_type(verdict)
+
+    @F.arrow_udf(verdict)
+    def judge(payloads: pa.Array) -> pa.Array:
+        return pa.array([typed_object(payload or b"", declared) for payload in payloads.to_pylist()], arrow_type)
+
+    return rows.withColumn("_verdict", judge(F.col(text).cast("binary"))).select(*rows.columns, "_verdict.*")
+
+
+def _may_exceed_limits(text: Column) -> Column:
+    brackets = F.octet_length(text) - F.octet_length(F.replace(F.replace(text, F.lit("{")), F.lit("[")))
+    long_number = text.rlike(f"[0-9]{{{PARSER_NUMBER_DIGITS // 4}}}")
+    extreme = (F.octet_length(text) >= PARSER_NAME_LENGTH) | (brackets >= PARSER_DEPTH) | long_number
+    return text.rlike(OBJECT_START) & F.btrim(text, F.lit(" \t\r\n")).endswith("}") & extreme
+
+
 def _is_one_object(text: Column) -> Column:
     """The parser ignores whatever follows the first value, so read a list that must end in a known seal."""
     seal = F.xxhash64(text).cast("string")

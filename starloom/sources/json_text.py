@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import re
 import sys
 from collections.abc import Iterator
 from json.scanner import py_make_scanner
@@ -15,9 +14,16 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
-BLANKS = re.compile(rb"[ \t\r\n]*")
-# Everything up to and including the next bracket that is not inside a string.
-NEXT_BRACKET = re.compile(rb'(?:[^"{}\[\]]++|"(?:[^"\\]++|\\.)*+")*+([{}\[\]])', re.DOTALL)
+# The JSON values that a declared type of Spark accepts.
+INTEGER_BITS = {"byte": 8, "short": 16, "integer": 32, "long": 64}
+PYTHON_TYPES = {
+    "struct": [dict],
+    "array": [list],
+    "string": [str],
+    "boolean": [bool],
+    **dict.fromkeys(INTEGER_BITS, [int]),
+    **dict.fromkeys(["float", "double"], [int, float]),
+}
 
 
 def load_object(text: bytes) -> dict | None:
@@ -61,31 +67,23 @@ def field_types(document: dict) -> Iterator[tuple[str, str]]:
             pending += [(f"{path}[]", child) for child in value]
 
 
-def declared_part(text: bytes, schema: StructType) -> bytes | None:
-    """The object without whatever the schema does not declare; None if the text is not one object."""
+def typed_object(text: bytes, schema: StructType) -> dict:
+    """The text's ``document`` without whatever the schema does not declare, or else its ``problem``."""
 
-    def cut(value: object, kind: DataType) -> object:
-        if isinstance(value, dict):
-            fields = kind.fields if isinstance(kind, StructType) else []
-            return {field.name: cut(value[field.name], field.dataType) for field in fields if field.name in value}
-        if isinstance(value, list):
-            return [cut(element, kind.elementType) for element in value] if isinstance(kind, ArrayType) else []
-        return value
+    def typed(value: object, kind: DataType) -> object:
+        if value is None:
+            return None
+        bits = INTEGER_BITS.get(kind.typeName())
+        if type(value) not in PYTHON_TYPES[kind.typeName()] or (bits and max(value, ~value).bit_length() >= bits):
+            raise TypeError(kind)
+        if isinstance(kind, StructType):
+            return {field.name: typed(value.get(field.name), field.dataType) for field in kind}
+        if isinstance(kind, ArrayType):
+            return [typed(element, kind.elementType) for element in value]
+        return value.encode(errors="replace") if isinstance(value, str) else value
 
     document = load_object(text)
-    return None if document is None else json.dumps(cut(document, schema)).encode()
-
-
-def split_values(content: bytes) -> Iterator[tuple[int, bytes]]:
-    """The offset and text of each object or array that stands in a row, then of any rest that is neither."""
-    start = BLANKS.match(content).end()
-    while content.startswith((b"{", b"["), start):
-        depth, end = 1, start + 1
-        while depth and (bracket := NEXT_BRACKET.match(content, end)):
-            depth, end = depth + (1 if bracket[1] in b"{[" else -1), bracket.end()
-        if depth:
-            break
-        yield start, content[start:end]
-        start = BLANKS.match(content, end).end()
-    if start < len(content):
-        yield start, content[start:]
+    try:
+        return {"problem": "malformed"} if document is None else {"document": typed(document, schema)}
+    except TypeError:
+        return {"problem": "wrong_type"}
