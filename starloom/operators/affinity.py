@@ -40,7 +40,7 @@ def co_followers(graph: Graph, start: Column, edge_type: str, among: Column) ->
 
 def recommend_follows(graph: Graph, start: Column, edge_type: str, among: Column) -> DataFrame:
     """For each start node, all targets of its peers that are new to it, with the number of those ``supporters``."""
-    graph = graph._replace(edges=graph.edges.filter(F.col("src") != F.col("dst")))
+    graph = graph.where_edges(F.col("src") != F.col("dst"))
     own = materialize(links_at(graph, edge_type, graph.node_ids(start & among, "src"), among))
     peers = materialize(_peers(graph, own, edge_type, among))
     onward = links_at(graph, edge_type, select_as(peers, src="peer").distinct(), among)

@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import fanout_join, find_hot_keys, mark_matches, skew_join
 from starloom.operators.layout import reuse
 from starloom.operators.ordering import Order, append_with_keys
-from starloom.operators.rows import delete_where, select_as, update_where
+from starloom.operators.rows import delete_where, select_as, union_all, update_where
+from starloom.sources.scratch import materialize, materialize_measured
+
+EDGE_IDS = ("edge_id", "src", "dst")
 
 _hot_nodes: WeakKeyDictionary[DataFrame, Mapping[int, int]] = WeakKeyDictionary()
 
@@ -37,6 +40,27 @@ class Graph(NamedTuple):
         """The edges of one type."""
         return self.edges.filter(F.col("edge_type") == edge_type)
 
+    def where_edges(self, condition: Column) -> Graph:
+        """The graph with only the edges that meet a condition on their ids or type."""
+        return self._replace(edges=self.edges.filter(condition))
+
+    def touching(self, ends: DataFrame, edge_type: str | None = None) -> DataFrame:
+        """The edges, of one type or all, at some nodes; ``ends`` holds distinct ids as src or as dst.
+
+        Once written, their true size is known, so a few nodes are broadcast and the edges stay in place.
+        Edges that are found by their dst need not bring their properties.
+        """
+        edges = self.edges if edge_type is None else self.edges_of(edge_type)
+        return skew_join(edges, reuse(ends), ends.columns, "left_semi", self.hot_nodes)
+
+    def ending_at(self, rows: DataFrame, end: str, where: Column | None) -> DataFrame:
+        """The rows whose column ``end`` names a node, or a node that meets a condition."""
+        return skew_join(rows, self.node_ids(where, end), end, like=self.hot_nodes)
+
+    def nodes_among(self, rows: DataFrame) -> DataFrame:
+        """The nodes whose ``node_id`` one of the rows has, with that row's columns."""
+        return self.nodes.join(rows, "node_id")
+
     def hot_nodes(self) -> Mapping[int, int]:
         """The pieces of the nodes that are hot at either end of the edges, looked for once for all joins."""
         if self.edges not in _hot_nodes:
@@ -134,15 +158,38 @@ def relation(graph: Graph, edge_type: str, src: Column | None, dst: Column | Non
 
 
 def edges_at(graph: Graph, edge_type: str, ends: DataFrame, other_end: Column | None) -> DataFrame:
-    """The edges at some nodes whose other end meets a condition; ``ends`` holds distinct ids as src or as dst.
+    """The edges at some nodes whose other end meets a condition; ``ends`` holds distinct ids as src or as dst."""
+    far = "dst" if ends.columns == ["src"] else "src"
+    return graph.ending_at(graph.touching(ends, edge_type).select(*EDGE_IDS), far, other_end)
+
+
+def matching_edges(graph: Graph, edge_type: str, src: Column, dst: Column | None = None) -> DataFrame:
+    """Just the edges that :func:`mark_edges` would mark."""
+    edges = graph.touching(graph.node_ids(src, "src"), edge_type)
+    return (edges if dst is None else graph.ending_at(edges, "dst", dst)).select(graph.edges.columns)
+
+
+def incident_edges(graph: Graph, nodes: DataFrame) -> DataFrame:
+    """The ids and types of all edges, once for each of their ends that is among some distinct node ids."""
+    return union_all(graph.touching(nodes.toDF(end)).select(*EDGE_IDS, "edge_type") for end in ("src", "dst"))
+
+
+def neighbourhood(graph: Graph, start: Column, steps: int) -> Graph:
+    """The nodes at most ``steps`` edges from a start node, in either direction, and all edges among them.
 
-    Once written, their true size is known, so a few nodes are broadcast and the edges stay in place.
+    Nodes get their least number of ``hops``. An edge with an end that is no node leads nowhere.
     """
-    (near,) = ends.columns
-    far = "dst" if near == "src" else "src"
-    edges = graph.edges_of(edge_type).select("edge_id", "src", "dst")
-    touching = skew_join(edges, reuse(ends), near, "left_semi", graph.hot_nodes)
-    return skew_join(touching, graph.node_ids(other_end, far), far, like=graph.hot_nodes)
+    rings = [materialize(graph.nodes.filter(start).withColumn("hops", F.lit(0)))]
+    for hops in range(1, steps + 1):
+        ends = incident_edges(graph, rings[-1].select("node_id")).select(F.explode(F.array("src", "dst")))
+        unseen = ends.toDF("node_id").distinct().join(union_all(rings), "node_id", "left_anti")
+        ring, figures = materialize_measured(graph.nodes_among(unseen).withColumn("hops", F.lit(hops)))
+        if not figures["rows"]:
+            break
+        rings.append(ring)
+    nodes = union_all(rings)
+    inside = skew_join(graph.touching(select_as(nodes, src="node_id")), select_as(nodes, dst="node_id"), "dst")
+    return Graph(nodes, inside.select(graph.edges.columns))
 
 
 def links_at(graph: Graph, edge_type: str, ends: DataFrame, other_end: Column | None) -> DataFrame:

@@ -154,7 +154,8 @@ def hotel_cancel_reservations(spark: SparkSession, input_dir: str, collection_di
     collection = Collection(spark, input_dir, collection_dir)
     requests = read_table(spark, input_dir, "hotel_requests")
     cancelled = materialize(cancellations(collection.read(*RESERVATION), requests))
-    collection.replace(apply_cancellations(collection.read(), cancelled))
+    with collection.store.transaction() as transaction:
+        collection.edit(transaction, lambda hotels: apply_cancellations(hotels, cancelled))
     return collection.read().join(cancelled, "doc_oid", "left").select(*document_view(), "removed").fillna(0, "removed")
 
 
@@ -163,7 +164,8 @@ def hotel_replace_facilities(spark: SparkSession, input_dir: str, collection_dir
     collection = Collection(spark, input_dir, collection_dir)
     before = collection.read("hotel_name", "facilities")
     changes = materialize(facility_changes(before, read_table(spark, input_dir, "hotel_requests")))
-    collection.replace(apply_facility_changes(collection.read(), changes))
+    with collection.store.transaction() as transaction:
+        collection.edit(transaction, lambda hotels: apply_facility_changes(hotels, changes))
     rooms = room_rows(before.join(changes, "doc_oid")).select(
         *ROOM_PLACE,
         F.col("facilities").alias("old_facilities"),

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.nested import OnElement, elements_at, keep_fields
 from starloom.functions.temporal import readable_date
 from starloom.operators.documents import unnest
-from starloom.sources.store import TableStore
+from starloom.sources.rewrite import FILE, drop_files, with_file
+from starloom.sources.store import TableStore, Transaction
 from starloom.sources.tables import read_table
 
 FACILITIES = ("rooms", "facilities")
@@ -44,6 +47,31 @@ class Collection:
         with self.store.transaction() as transaction:
             transaction.replace_all(hotels=hotels, **other_tables)
 
+    def edit(self, transaction: Transaction, change: Callable[[DataFrame], DataFrame]) -> dict[str, int]:
+        """Store what ``change`` does to the documents' rooms, rewriting only the files in which any changes.
+
+        ``change`` must pass on columns that it doesn't know. Any that it adds are conditions, and
+        the result says for how many documents each holds.
+        """
+        hotels = self.read()
+        if not self.store.has("hotels"):
+            edited, effects = change(hotels), Observation()
+            counts = [F.count_if(flag).alias(flag) for flag in edited.drop(*hotels.columns).columns]
+            observed = edited.observe(effects, *counts) if counts else edited
+            transaction.replace("hotels", observed.select(hotels.columns))
+            return effects.get if counts else {}
+
+        transaction.settle("hotels")
+        located = with_file(transaction.read("hotels")).withColumn("_rooms", F.col("rooms"))
+        edited = change(located)
+        flags, differs = edited.drop(*located.columns).columns, ~F.col("rooms").eqNullSafe(F.col("_rooms"))
+        per_file = edited.groupBy(FILE).agg(F.bool_or(differs), *[F.count_if(flag).alias(flag) for flag in flags])
+        per_file = per_file.collect()
+        if touched := [file for file, is_touched, *_ in per_file if is_touched]:
+            drop_files(transaction, "hotels", touched)
+            transaction.append("hotels", edited.filter(F.col(FILE).isin(touched)).select(hotels.columns))
+        return {flag: sum(counts[flag] for counts in per_file) for flag in flags}
+
 
 def made_reservation(guest: Column) -> Column:
     """Whether a guest entry is that of someone who reserved, rather than came along."""

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.logic import first_label, holds
+from starloom.operators.adjacency import change_edges, replace_tables
 from starloom.operators.constraints import foreign_key, require_none
 from starloom.operators.graph import Graph, create_edges, create_nodes, match_ends
 from starloom.operators.joins import join_each, mark_matches, skew_join
@@ -28,7 +29,7 @@ from starloom.plans.social.network import (
 )
 from starloom.session import in_parallel
 from starloom.sources.scratch import materialize
-from starloom.sources.store import DELETED, publish
+from starloom.sources.store import DELETED
 from starloom.sources.tables import read_table
 
 REQUEST_KINDS = ("add_user", "add_photo", "add_edge", "edit_comment", "unfollow_all")
@@ -145,7 +146,7 @@ def social_request_replay(spark: SparkSession, input_dir: str, graph_dir: str |
     with store.transaction() as transaction:
         in_parallel(
             spark,
-            partial(transaction.replace_all, nodes=graph.nodes.unionByName(changes.nodes), edges=edges),
+            partial(replace_tables, transaction, nodes=graph.nodes.unionByName(changes.nodes), edges=edges),
             partial(record_requests, transaction, requests, request_problem()),
         )
         transaction.set(LAST_IDS, None)
@@ -192,11 +193,15 @@ def social_graph_build(spark: SparkSession, input_dir: str, graph_dir: str | Non
     with store.transaction() as transaction:
         transaction.set(LAST_IDS, None)
         transaction.set(REPLAYS_FROM, MAX_KEY)
-        transaction.replace("nodes", add_requested_nodes(graph, requests, last_node).nodes)
+        replace_tables(transaction, nodes=add_requested_nodes(graph, requests, last_node).nodes)
         named = transaction.read("nodes").withColumn("name", node_name())
         linked = add_requested_edges(graph._replace(nodes=named), requests, last_edge)
-        transaction.replace_all(edges=linked.edges, fruitless_requests=_fruitless_edge_requests(named, requests))
-        new_edges = transaction.read("edges").filter(F.col("edge_id") > last_edge)
+        in_parallel(
+            spark,
+            partial(replace_tables, transaction, edges=linked.edges),
+            partial(transaction.replace, "fruitless_requests", _fruitless_edge_requests(named, requests)),
+        )
+        new_edges = transaction.read("edges").filter(F.col("edge_id") > last_edge).select(graph.edges.columns)
         loose = union_all(foreign_key(end, named, "node_id")(new_edges) for end in ("src", "dst"))
         require_none(loose, "New edges with a missing end")
 
@@ -213,12 +218,13 @@ def social_edit_comments(spark: SparkSession, input_dir: str, graph_dir: str | N
     requests = read_table(spark, input_dir, "social_requests").filter(_is_kind("edit_comment"))
     matched = materialize(_with_last_edit(graph, requests, list(REQUEST_ORDER)))
     edited = matched.withColumn("comment_text", F.col("edit.comment_text")).select(graph.edges.columns)
-    publish(
-        spark,
-        store.root,
-        edges=graph.edges.join(matched, "edge_id", "left_anti").unionByName(edited),
-        unmatched_edits=skew_join(requests, matched.select(COMMENT_NAMES).distinct(), COMMENT_NAMES, "left_anti"),
-    )
+    unmatched = skew_join(requests, matched.select(COMMENT_NAMES).distinct(), COMMENT_NAMES, "left_anti")
+    with store.transaction() as transaction:
+        in_parallel(
+            spark,
+            partial(change_edges, transaction, graph, edited.withColumn(DELETED, F.lit(False))),
+            partial(transaction.replace, "unmatched_edits", unmatched),
+        )
     texts = [F.col("comment_text").alias("old_text"), F.col("edit.comment_text").alias("new_text")]
     return matched.select("edge_id", "src", "dst", *texts, "edit.request_id")
 
@@ -228,9 +234,7 @@ def social_unfollow_all(spark: SparkSession, input_dir: str, graph_dir: str | No
     store, graph = open_graph(spark, input_dir, graph_dir)
     names = read_table(spark, input_dir, "social_requests").filter(_is_kind("unfollow_all")).select("user_name")
     leavers = skew_join(_sources(graph), names.distinct(), "user_name", "left_semi")
-    doomed = leavers.select("src", F.lit(FOLLOWS).alias("edge_type"))
-    remaining = skew_join(graph.edges, doomed, doomed.columns, "left_anti").select(graph.edges.columns)
+    doomed = graph.touching(leavers.select("src"), FOLLOWS).withColumn(DELETED, F.lit(True))
     with store.transaction() as transaction:
-        before, after = in_parallel(spark, graph.edges.count, partial(transaction.replace, "edges", remaining))
-        transaction.report("last_unfollow", edges_deleted=before - after["rows"])
-    return store.read("edges").drop("request_id")
+        transaction.report("last_unfollow", edges_deleted=change_edges(transaction, graph, doomed)["deleted"])
+    return store.read("edges").select(graph.edges.drop("request_id").columns)

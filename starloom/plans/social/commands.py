@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.adjacency import change_edges
 from starloom.operators.affinity import co_followers
-from starloom.operators.graph import Step, count_paths, mark_edges, relation, traverse
+from starloom.operators.graph import Step, count_paths, matching_edges, relation, traverse
 from starloom.operators.hubs import count_audience
 from starloom.operators.joins import skew_join
-from starloom.operators.rows import delete_where, select_as, union_all, update_where
+from starloom.operators.rows import select_as, union_all
 from starloom.plans.social.network import (
     COMMENTED,
     EXAMPLE_USER,
@@ -23,7 +24,7 @@ from starloom.plans.social.network import (
 )
 from starloom.session import in_parallel
 from starloom.sources.scratch import materialize
-from starloom.sources.store import publish
+from starloom.sources.store import DELETED
 
 # What the commands act on unless told otherwise.
 PHOTO_NAME = "amber_tide.jpg"
@@ -88,19 +89,19 @@ def social_script_run(
     who follow an account that the user follows.
     """
     store, graph = open_graph(spark, input_dir, graph_dir)
-    marked = mark_edges(graph, COMMENTED, is_user(user), is_photo(photo)).withColumnRenamed("matched", "edited")
-    marked = mark_edges(graph, FOLLOWS, is_user(unfollower), edges=marked).withColumnRenamed("matched", "deleted")
-    effects = Observation()
-    marked = marked.observe(effects, *[F.count_if(effect).alias(effect) for effect in ("edited", "deleted")])
-    edges = delete_where(update_where(marked, F.col("edited"), {"comment_text": F.lit(text)}), F.col("deleted"))
-    final = graph._replace(edges=publish(spark, store.root, edges=edges.select(graph.edges.columns)).read("edges"))
+    edited = matching_edges(graph, COMMENTED, is_user(user), is_photo(photo)).withColumn("comment_text", F.lit(text))
+    deleted = matching_edges(graph, FOLLOWS, is_user(unfollower))
+    changes = edited.withColumn(DELETED, F.lit(False)).union(deleted.withColumn(DELETED, F.lit(True)))
+    with store.transaction() as transaction:
+        effects = change_edges(transaction, graph, changes)
+    _, final = open_graph(spark, input_dir, store.root)
 
     no_item = F.lit(None).cast("string")
     photos = traverse(final, is_user(user), followed_photos()).groupBy(F.col("node_2").alias("node_id")).count()
     suggested = co_followers(final, is_user(user), FOLLOWS, is_user()).select(F.col("candidate_id").alias("node_id"))
     answers = [
-        spark.range(1).select(no_item, F.lit(effects.get["edited"])),
-        spark.range(1).select(no_item, F.lit(effects.get["deleted"])),
+        spark.range(1).select(no_item, F.lit(effects["edited"])),
+        spark.range(1).select(no_item, F.lit(effects["deleted"])),
         photos.join(final.nodes, "node_id").groupBy("filename").agg(F.sum("count")),
         count_paths(final, is_user(poster), likes_on_own_photos()).select(no_item, "paths"),
         final.nodes.join(suggested, "node_id", "left_semi").select("user_name", F.lit(1)).distinct(),

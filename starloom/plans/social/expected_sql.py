@@ -206,3 +206,21 @@ SELECT min(edge_id) AS edge_id, coalesce(s.id, src) AS src, coalesce(d.id, dst)
 FROM social_edges LEFT JOIN survivors s ON s.node_id = src LEFT JOIN survivors d ON d.node_id = dst
 GROUP BY 2, 3, 4, 5
 """
+
+NEIGHBOURHOOD = """
+WITH RECURSIVE links AS (
+    SELECT src AS here, dst AS there FROM social_edges UNION SELECT dst, src FROM social_edges
+), walks(node_id, hops) AS (
+    SELECT node_id, 0 FROM social_nodes WHERE node_label = 'User' AND user_name = 'ilvash.trenomi'
+    UNION
+    SELECT there, hops + 1 FROM walks JOIN links ON here = node_id
+    WHERE hops < 2 AND there IN (SELECT node_id FROM social_nodes)
+), near AS (
+    SELECT node_id, min(hops) AS hops FROM walks GROUP BY node_id
+)
+SELECT 'node' AS element_kind, node_id AS element_id, hops, node_label, user_name, filename
+FROM near JOIN social_nodes USING (node_id)
+UNION ALL BY NAME
+SELECT 'edge' AS element_kind, edge_id AS element_id, src, dst, edge_type, comment_text FROM social_edges
+WHERE src IN (SELECT node_id FROM near) AND dst IN (SELECT node_id FROM near)
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.adjacency import is_partitioned, read_partitioned
 from starloom.operators.graph import Graph, relation
 from starloom.operators.joins import join_each
 from starloom.operators.layout import reuse
@@ -31,6 +32,8 @@ def open_graph(spark: SparkSession, input_dir: str, graph_dir: str | None) -> tu
     Stored nodes and edges also have the ``request_id`` that created them, null for those of the input.
     """
     store = TableStore(spark, graph_dir)
+    if is_partitioned(store):
+        return store, read_partitioned(store)
     initial = [add_columns(table, {"request_id": "bigint"}) for table in read_graph(spark, input_dir)]
     return store, Graph(*map(store.read_or, Graph._fields, initial))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.adjacency import replace_tables
 from starloom.operators.constraints import require_none
 from starloom.operators.graph import Graph
 from starloom.operators.joins import skew_join
@@ -44,7 +45,7 @@ def social_graph_dedupe(spark: SparkSession, input_dir: str, graph_dir: str | No
     edges = materialize(collapsed_edges(graph, merged))
     with store.transaction() as transaction:
         nodes = graph.nodes.join(merged, "node_id", "left_anti")
-        transaction.replace_all(nodes=nodes, edges=edges.select(graph.edges.columns))
+        replace_tables(transaction, nodes=nodes, edges=edges.select(graph.edges.columns))
         transaction.append("merged_nodes", merged)
         ends = transaction.read("edges").select("edge_id", F.explode(F.array("src", "dst")).alias("node_id"))
         require_none(skew_join(ends, merged, "node_id", "left_semi"), "Edges that end at a removed node")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.logic import all_present
+from starloom.operators.adjacency import is_partitioned
 from starloom.operators.graph import Graph
 from starloom.operators.ordering import top_per_group
 from starloom.plans.request_log import record_requests, unapplied
@@ -71,9 +72,12 @@ def _apply_requests(transaction: Transaction, batch: DataFrame) -> None:
 def social_request_stream(
     spark: SparkSession, input_dir: str, graph_dir: str | None = None, inbox_dir: str | None = None
 ) -> DataFrame:
-    """Apply graph changes as they arrive; return every user's final follow, post, like and comment counters."""
+    """Apply graph changes as they arrive; return every user's final follow, post, like and comment counters.
+
+    The stream appends to plain tables, so it first rewrites a graph that is laid out by adjacency.
+    """
     store, graph = open_graph(spark, input_dir, graph_dir)
-    if not store.has("counters"):
+    if not store.has("counters") or is_partitioned(store):
         publish(spark, store.root, **graph._asdict(), counters=count_edges(graph.edges, F.lit(1)))
     store = follow_table(spark, "social_requests", keep_graph_current, input_dir, inbox_dir, store.root, max_bytes=None)
     users = store.read("nodes").filter(is_user()).join(store.read("counters"), "node_id", "left")

@@ -22,6 +22,7 @@ from starloom.plans.hotels import structure as hotels_structure
 from starloom.plans.orders import expected_sql as orders_sql
 from starloom.plans.orders import reports as orders_reports
 from starloom.plans.orders import star as orders_star
+from starloom.plans.social import accounts as social_accounts
 from starloom.plans.social import changes as social_changes
 from starloom.plans.social import commands as social_commands
 from starloom.plans.social import expected_sql as social_sql
@@ -32,7 +33,7 @@ from starloom.plans.social import suggestions as social_suggestions
 from starloom.streaming import games as games_streams
 from starloom.streaming import gym as gym_streams
 from starloom.streaming import social as social_streams
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, table_rows
 
 EXPECTED = {
     gym_audits.card_sharing_visits: gym_sql.CARD_CLASHES,
@@ -46,8 +47,6 @@ EXPECTED = {
     gym_dimensions.calendar_fill: gym_sql.FILLED_CALENDAR,
     gym_dimensions.member_duplicate_merge: gym_sql.MERGED_MEMBERS,
     gym_dimensions.member_key_append: gym_sql.ENROLLED_MEMBERS,
-    gym_loads.visit_etl_load: gym_sql.LOADED_FACTS,
-    gym_loads.visit_etl_paired_load: gym_sql.PAIRED_FACTS,
     gym_loads.warehouse_setup: gym_sql.TABLE_SIZES,
     gym_members.member_activity_profile: gym_sql.MEMBER_PROFILES,
     gym_members.member_retention_cohorts: gym_sql.RETENTION_COHORTS,
@@ -102,6 +101,7 @@ EXPECTED = {
     social_commands.social_followed_photos: social_sql.FOLLOWED_PHOTOS,
     social_commands.social_likes_received: social_sql.LIKES_RECEIVED,
     social_commands.social_script_run: social_sql.SCRIPT_ANSWERS,
+    social_accounts.social_neighbourhood_export: social_sql.NEIGHBOURHOOD,
     social_repair.social_graph_dedupe: social_sql.DEDUPLICATED_EDGES,
     social_steps.co_followers_of_user: social_sql.CO_FOLLOWERS_OF_USER,
     social_steps.edges_after_additions: social_sql.EDGES_AFTER_ADDITIONS,
@@ -138,15 +138,28 @@ def test_job_matches_sql(spark, tables, job):
     assert_matches_sql(job(spark, tables), tables, EXPECTED[job])
 
 
+@pytest.mark.also_on("sf0.001", "awkward+huge")
+@pytest.mark.parametrize(
+    "load, sql",
+    [(gym_loads.visit_etl_load, gym_sql.LOADED_FACTS), (gym_loads.visit_etl_paired_load, gym_sql.PAIRED_FACTS)],
+    ids=["visit_etl_load", "visit_etl_paired_load"],
+)
+def test_load_matches_sql_and_issues_unique_higher_ids(spark, tables, load, sql):
+    facts = load(spark, tables)
+    assert_matches_sql(facts.drop("visit_id"), tables, sql)
+    ids = [max((fact["visit_id"] for fact in table_rows(tables, "visit_facts")), default=0)]
+    ids += sorted(fact.visit_id for fact in facts.collect())
+    assert ids == sorted(set(ids)) and dict(facts.dtypes)["visit_id"] == "bigint"
+
+
 @pytest.mark.parametrize(
     "job",
     [
-        gym_loads.visit_etl_load,
-        gym_loads.visit_etl_paired_load,
         gym_review.visit_review_queue,
         gym_reports.gym_usage_summary,
         gym_dimensions.member_duplicate_merge,
         hotels_commands.hotel_script_run,
+        social_accounts.social_neighbourhood_export,
         social_commands.social_script_run,
         social_commands.social_followed_photos,
         social_repair.social_graph_dedupe,
