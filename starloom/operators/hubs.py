@@ -8,6 +8,8 @@ on sizes move work between the ways; they never change a result.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from starloom.operators.layout import reuse, spread
 from starloom.operators.ordering import list_heads, top_per_group
 from starloom.operators.reach import ASKED, SharedSupport
 from starloom.operators.rows import delete_where, select_as, union_all
+from starloom.session import in_parallel
 from starloom.sources.scratch import materialize, materialize_measured, release
 
 # An account with more followers is a hub, and a user with more followees is a broad follower.
@@ -157,27 +160,41 @@ def top_recommendations(
     follows = materialize(_mark_busy(follows, "src", broad_followees, "by_broad"))
     ordinary, onward = follows.filter(~F.col("to_hub")), select_as(follows, peer="src", candidate_id="dst")
     bearers, reaches = _traits_and_reaches(follows)
-    bearers, (reaches, figures) = materialize(bearers), materialize_measured(_with_need(reaches, follows, k))
-
+    bearers, reaches = in_parallel(
+        follows.sparkSession, partial(materialize, bearers), partial(materialize, _with_need(reaches, follows, k))
+    )
     peers = meetings(spread(ordinary, "src"), ordinary).filter(F.col("user_id") != F.col("peer")).distinct()
     peers = join_each(reuse(peers), [(reaches, "user_id"), (bearers, "peer")], "left")
-    peers = reuse(delete_where(peers, F.arrays_overlap("reach", "traits")).select("user_id", "peer"))
-    own = fanout_join(peers, onward, "peer").groupBy(PAIR).agg(F.count("*").alias("score"))
-    if not figures["rows"]:
-        return _leaders(own, follows, k).withColumnRenamed("score", "supporters")
+    peers = delete_where(peers, F.arrays_overlap("reach", "traits"))
+    peers = reuse(select_as(peers, "user_id", "peer", has_reach=F.col("reach").isNotNull()))
+
+    def own_support(users: Column) -> DataFrame:
+        return fanout_join(peers.filter(users), onward, "peer").groupBy(PAIR).agg(F.count("*").alias("score"))
+
+    ranked = in_parallel(
+        follows.sparkSession,
+        lambda: materialize(_leaders(own_support(~F.col("has_reach")), follows, k)),
+        lambda: _leaders_with_reach(
+            reaches, SharedSupport(bearers, onward, hub_followers), own_support(F.col("has_reach")), follows, k
+        ),
+    )
+    return union_all(ranked).withColumnRenamed("score", "supporters")
+
 
-    shared, order = SharedSupport(bearers, onward, hub_followers), [F.desc("score"), "candidate_id"]
+def _leaders_with_reach(
+    reaches: DataFrame, shared: SharedSupport, own: DataFrame, follows: DataFrame, k: int
+) -> DataFrame:
+    """The best candidates of a user's reach set a bar. Their ``own`` support matters only where it can reach that."""
     rankings = shared.leaders(reaches.groupBy("reach").agg(F.max("need").alias("need")))
-    favourites = list_heads(reaches, rankings, "reach", order, F.col("need")).select(*PAIR, "score")
-    favourites = materialize(_leaders(favourites, follows, k))
+    favourites = list_heads(reaches, rankings, "reach", [F.desc("score"), "candidate_id"], F.col("need"))
+    favourites = materialize(_leaders(favourites.select(*PAIR, "score"), follows, k))
 
-    # Support of a user's own matters only where it can lift a candidate to the bar that their favourites set.
     own = reuse(own.withColumnRenamed("score", "own"))
     own = join_each(own, [(_with_bars(reaches, favourites, k), "user_id"), (shared.ceilings(), "candidate_id")], "left")
     own = materialize(delete_where(own, F.col("own") + F.coalesce("most", F.lit(0)) < F.col("bar")))
-    supported = skew_join(own, shared.count(own.select(ASKED).dropna().distinct()), ASKED, "left")
+    supported = skew_join(own, shared.count(own.select(ASKED).distinct()), ASKED, "left")
     supported = select_as(supported, *PAIR, score=F.col("own") + F.coalesce("score", F.lit(0)))
-    return _best(favourites, supported, follows, k).withColumnRenamed("score", "supporters")
+    return _best(favourites, supported, follows, k)
 
 
 def _traits_and_reaches(follows: DataFrame) -> tuple[DataFrame, DataFrame]:

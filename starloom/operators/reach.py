@@ -69,10 +69,13 @@ class SharedSupport:
 
     def count(self, asked: DataFrame) -> DataFrame:
         """The ``score`` of distinct (reach, candidate_id): followers with a trait of the reach. 0 may be left out."""
-        asked = skew_join(materialize(asked), self._candidates.drop("most"), "candidate_id")
+        asked, figures = materialize_measured(asked, several=F.count_if(F.size("reach") > 1))
         single = asked.filter(F.size("reach") == 1).withColumn("trait", F.col("reach")[0])
         looked_up = single.join(self._rankings, ["trait", "candidate_id"]).select(*ASKED, "score")
+        if not figures["several"]:
+            return looked_up
 
+        asked = skew_join(asked, self._candidates.drop("most"), "candidate_id")
         labels = {"narrow": F.size("reach") <= F.col("widest"), "pair": F.monotonically_increasing_id()}
         several = spread(asked.filter(F.size("reach") > 1), "reach").withColumns(labels)
         several, figures = materialize_measured(several, narrow=F.count_if("narrow"))

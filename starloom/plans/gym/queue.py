@@ -58,7 +58,8 @@ def months_of(days: Column | str) -> Column:
 
 def in_months(months: Collection[str]) -> Column:
     """Selects the partitions that can hold rows of these months."""
-    return F.col(MONTH).cast("string").isin(*months) | F.col(MONTH).isNull()
+    listed = "".join(f", '{month}'" for month in sorted(months))
+    return F.expr(f"coalesce(string({MONTH}), '') IN (''{listed})")
 
 
 def stage(transaction: Transaction, rows: DataFrame, **measures: Column) -> dict:

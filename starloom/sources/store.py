@@ -112,7 +112,8 @@ class Snapshot:
         partitioned = folders and self._entry(table)["partition_by"]
         options = {"basePath": f"{self.root}/data"} if partitioned else {"recursiveFileLookup": True}
         reader = self.spark.read.schema(schema).options(**options)
-        return reader.parquet(*[f"{self.root}/{folder}" for folder in folders]).select(schema.names)
+        rows = reader.parquet(*[f"{self.root}/{folder}" for folder in folders])
+        return rows.select(schema.names) if partitioned and rows.columns != schema.names else rows
 
 
 class Transaction(Snapshot):
@@ -179,15 +180,12 @@ class Transaction(Snapshot):
         for table in destinations:
             self.settle(table)
         entries = {table: self._entry(table) for table in destinations}
-        columns = {table: StructType.fromJson(entry["schema"]).names for table, entry in entries.items()}
+        columns = {table: self.schema(table).names for table in destinations}
         for table, names in columns.items():
             self._require_columns(table, {name: kind for name, kind in rows.dtypes if name in names})
-        destination = F.col(TABLE_LEVEL)
-        kept = [
-            F.when(destination.isin([table for table in columns if name in columns[table]]), F.col(name)).alias(name)
-            for name in dict.fromkeys(chain(*columns.values()))
-        ]
-        routed = rows.withColumn(TABLE_LEVEL, F.explode(all_labels(destinations))).select(destination, *kept)
+        users = {name: [repr(table) for table in columns if name in columns[table]] for name in rows.columns}
+        kept = [f"if({TABLE_LEVEL} IN ({', '.join(of)}), `{name}`, NULL) `{name}`" for name, of in users.items() if of]
+        routed = rows.withColumn(TABLE_LEVEL, F.explode(all_labels(destinations))).selectExpr(TABLE_LEVEL, *kept)
         partition_by = list(dict.fromkeys(chain(*(entry["partition_by"] for entry in entries.values()))))
         buckets = next(filter(None, map(self.buckets, destinations)), None)
         routed, levels = routed if arranged else gather(routed, partition_by), [TABLE_LEVEL, *partition_by]
