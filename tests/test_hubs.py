@@ -59,22 +59,35 @@ def equal_hubs(folder, users, each):
     return write_tables(folder, social_nodes=[(user, "User", None, None) for user in range(users)], social_edges=edges)
 
 
-@pytest.mark.parametrize(
-    "rank, sql, module, comparisons",
-    [
-        (hubs.top_co_followers, social_sql.CO_FOLLOWERS, hubs, ["subset_matches", "tail_overlaps"]),
-        (hubs.top_recommendations, social_sql.RECOMMENDED_FOLLOWS, reach, ["subset_terms", "class_terms"]),
-    ],
-    ids=["co_followers", "recommendations"],
-)
-def test_work_on_equal_hubs_grows_with_the_users(spark, tmp_path, monkeypatch, rank, sql, module, comparisons):
-    compared, rows = [], {}
-    for name in comparisons:
-        compare = getattr(module, name)
-        monkeypatch.setattr(module, name, lambda *given, run=compare: compared.append(run(*given)) or compared[-1])
-    monkeypatch.setattr(module, "release", lambda *tables: None)
+def recorded(monkeypatch, module, *names):
+    """A list that gains the number of rows of everything that these functions return."""
+    sizes = []
+
+    def counting(function):
+        return lambda *given: sizes.append((rows := function(*given)).count()) or rows
+
+    for name in names:
+        monkeypatch.setattr(module, name, counting(getattr(module, name)))
+    return sizes
+
+
+def test_pairs_compared_on_equal_hubs_grow_no_faster_than_the_users(spark, tmp_path, monkeypatch, record_property):
+    sizes, pairs = recorded(monkeypatch, hubs, "subset_matches", "tail_overlaps"), []
+    for users in (2000, 4000):
+        tables = equal_hubs(tmp_path / str(users), users, each=8)
+        ranked = hubs.top_co_followers(follows_of(read_graph(spark, tables)), 10)
+        assert_same_rows(ranked, run_sql(tables, social_sql.CO_FOLLOWERS).to_pylist())
+        pairs.append(sum(sizes) - sum(pairs))
+    record_property("pairs", pairs)
+    assert 0 < pairs[1] <= 2 * pairs[0] < 2000**2 / 2
+
+
+def test_terms_summed_on_equal_hubs_grow_about_as_the_users(spark, tmp_path, monkeypatch, record_property):
+    sizes, terms = recorded(monkeypatch, reach, "subset_terms", "class_terms"), []
     for users in (500, 1000):
         tables = equal_hubs(tmp_path / str(users), users, each=4)
-        assert_same_rows(rank(follows_of(read_graph(spark, tables)), 10, 16), run_sql(tables, sql).to_pylist())
-        rows[users] = sum(compared.pop().count() for _ in list(compared))
-    assert 0 < rows[1000] < 2.8 * rows[500]
+        ranked = hubs.top_recommendations(follows_of(read_graph(spark, tables)), 10, hub_followers=16)
+        assert_same_rows(ranked, run_sql(tables, social_sql.RECOMMENDED_FOLLOWS).to_pylist())
+        terms.append(sum(sizes) - sum(terms))
+    record_property("terms", terms)
+    assert 0 < terms[1] < 2.8 * terms[0]
