@@ -1,12 +1,13 @@
 """Licence scans: an exact set-similarity join between blocks of text and the templates of notices.
 
-A text is read as overlapping blocks of ``2 * reach`` words, one every ``reach`` words, so any
-passage of up to ``reach`` words lies wholly in a block, whatever its line breaks. A block matches a
-template if it contains at least the share ``threshold`` of the template's distinct words.
+Tokens are pairs of neighbouring words, so that a notice's words don't match when strewn over a text.
+A text is read as overlapping blocks of ``2 * reach`` tokens, one every ``reach``, so any passage of
+up to ``reach`` words lies wholly in a block, whatever its line breaks. The reach is doubled until
+the template fits. A block matches if it has the share ``threshold`` of the template's distinct tokens.
 
 The join follows Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008).
-Words are ordered by their frequency in the whole corpus, rarest first. A match must share a word
-in the prefixes of both sides, have enough words in all, and have enough left after that word.
+Tokens are ordered by their frequency in the whole corpus, rarest first. A match must share a token
+in the prefixes of both sides, have enough tokens in all, and have enough left after that one.
 Only pairs that pass these filters are counted out, and the filters lose no match.
 """
 
@@ -14,18 +15,22 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import doc_id, lower_ascii, whole_text, words_of
 from starloom.llm.license_templates import PHRASES, TEMPLATES, Template
+from starloom.operators.rows import union_all
 from starloom.sources.scratch import materialize
 
 # Runs of digits, lower-case letters and characters beyond ASCII.
 LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+LEAST_REACH = 24
 
 
 def scan_licenses(
@@ -33,7 +38,6 @@ def scan_licenses(
     templates: Sequence[Template] = TEMPLATES,
     phrases: Mapping[str, str] = PHRASES,
     threshold: float = 0.85,
-    reach: int = 24,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, and the lists ``phrases`` and ``notices``, in order of position.
 
@@ -43,15 +47,13 @@ def scan_licenses(
     better, and true for all that tie. Words count from 0. A text without words, or null, has empty
     lists. Repeated rows and null ids are scanned like any other.
     """
-    if not 0 < threshold <= 1 or not templates:
-        raise ValueError("A scan needs templates and a threshold above 0 and at most 1")
-    vocabulary = sorted({word for template in templates for word in _words(template.text)})
-    words = F.col("words")
-    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - reach - 1, F.lit(0)), F.lit(reach))
-
-    def known_words(start: Column) -> Column:
-        return F.array_distinct(F.filter(F.slice(words, start + 1, 2 * reach), lambda word: word.isin(vocabulary)))
+    if not 0 < threshold <= 1 or not templates or not all(_tokens(template) for template in templates):
+        raise ValueError("A scan needs templates of two words or more, and a threshold above 0 and at most 1")
+    by_reach: dict[int, dict[int, Template]] = defaultdict(dict)
+    for number, template in enumerate(templates):
+        by_reach[LEAST_REACH << ((len(_words(template.text)) - 1) // LEAST_REACH).bit_length()][number] = template
 
+    words = F.col("words")
     scanned = materialize(
         docs.select(doc_id(), words_of(lower_ascii(whole_text()), LICENSE_WORD).alias("words"))
         .withColumn("spaced", F.array_join(words, " "))
@@ -60,27 +62,20 @@ def scan_licenses(
             "doc_id",
             F.size(words).cast("bigint").alias("n_words"),
             _phrase_places(words, F.col("spaced"), phrases).alias("phrases"),
-            F.transform(starts, known_words).alias("blocks"),
+            *[_blocks(words, reach, sought).alias(f"blocks_{reach}") for reach, sought in by_reach.items()],
         )
     )
-    blocks = scanned.select("row", F.posexplode("blocks").alias("block", "tokens"))
-
-    nearby = Window.partitionBy("row", "family").orderBy("block").rangeBetween(-1, 1)
-    fit = 2 * F.col("overlap") - F.col("length")
-    notice = F.struct(
-        (F.col("block").cast("bigint") * reach).alias("word"),
-        "label",
-        "template",
-        (F.col("overlap") / F.col("length")).alias("containment"),
-        "best",
-    )
-    notices = (
-        _containment_join(blocks, templates, vocabulary, threshold)
-        .repartition("row")
-        .withColumn("best", fit == F.max(fit).over(nearby))
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list(notice)).alias("notices"))
-    )
+
+    def matches(reach: int) -> DataFrame:
+        blocks = scanned.select("row", F.posexplode(f"blocks_{reach}").alias("block", "tokens"))
+        nearby = Window.partitionBy("row", "family").orderBy("block").rangeBetween(-1, 1)
+        fit = 2 * F.col("overlap") - F.col("length")
+        joined = _containment_join(blocks, by_reach[reach], threshold).repartition("row")
+        word, containment = F.col("block").cast("bigint") * reach, F.col("overlap") / F.col("length")
+        return joined.withColumns({"word": word, "containment": containment, "best": fit == F.max(fit).over(nearby)})
+
+    listed = F.sort_array(F.collect_list(F.struct("word", "label", "template", "containment", "best")))
+    notices = union_all(map(matches, by_reach)).groupBy("row").agg(listed.alias("notices"))
     found = scanned.join(notices, "row", "left")
     return found.select("doc_id", "n_words", "phrases", F.coalesce("notices", F.array()).alias("notices"))
 
@@ -89,6 +84,24 @@ def _words(text: str) -> list[str]:
     return re.findall(LICENSE_WORD, text.encode().lower().decode())
 
 
+def _tokens(*templates: Template) -> set[str]:
+    return {"-".join(pair) for template in templates for pair in pairwise(_words(template.text))}
+
+
+def _blocks(words: Column, reach: int, templates: Mapping[int, Template]) -> Column:
+    """Per block, those of its distinct tokens that a template has. Only a word that starts one is joined up."""
+    vocabulary = sorted(_tokens(*templates.values()))
+    first_words = sorted({token.partition("-")[0] for token in vocabulary})
+
+    def known_tokens(start: Column) -> Column:
+        places = F.filter(F.sequence(start, start + 2 * reach - 1), lambda at: F.get(words, at).isin(first_words))
+        tokens = F.transform(places, lambda at: F.concat(F.get(words, at), F.lit("-"), F.get(words, at + 1)))
+        return F.array_distinct(F.filter(tokens, lambda token: token.isin(vocabulary)))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - reach - 1, F.lit(0)), F.lit(reach))
+    return F.transform(starts, known_tokens)
+
+
 def _word_array(words: Sequence[str]) -> Column:
     return F.split(F.lit(" ".join(words)), " ")
 
@@ -108,18 +121,16 @@ def _phrase_places(words: Column, spaced: Column, phrases: Mapping[str, str]) ->
     return F.sort_array(found.cast("array<struct<word: bigint, label: string>>"))
 
 
-def _containment_join(
-    blocks: DataFrame, templates: Sequence[Template], vocabulary: list[str], threshold: float
-) -> DataFrame:
+def _containment_join(blocks: DataFrame, templates: Mapping[int, Template], threshold: float) -> DataFrame:
     """Each matching (row, block, template) once, with the ``overlap`` and the template's ``length``.
 
-    Blocks hold only words of the templates, so the frequencies and the index are bounded by those.
+    Blocks hold only tokens of the templates, so the frequencies and the index are bounded by those.
     """
     frequency = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())
-    rarest_first = sorted(vocabulary, key=lambda token: frequency.get(token, 0))
+    rarest_first = sorted(_tokens(*templates.values()), key=lambda token: (frequency.get(token, 0), token))
     postings = []
-    for number, template in enumerate(templates):
-        tokens = sorted(set(_words(template.text)), key=rarest_first.index)
+    for number, template in templates.items():
+        tokens = sorted(_tokens(template), key=rarest_first.index)
         needed = math.ceil(Fraction(str(threshold)) * len(tokens))
         postings.append((number, template.label, template.family, tokens, len(tokens), needed))
     index = _literal_table(blocks, postings, "template", "label", "family", "wanted", "length", "needed")

@@ -2,11 +2,12 @@
 
 import re
 from fractions import Fraction
+from itertools import pairwise
 from random import Random
 
 import pytest
 
-from starloom.llm.license_templates import PHRASES, TEMPLATES
+from starloom.llm.license_templates import PHRASES, TEMPLATES, Template
 from starloom.llm.licenses import LICENSE_WORD, scan_licenses
 from starloom.llm.queries import license_report
 from tests.llm.corpora import bag, edited, lowered, odd_rows, prose, table
@@ -19,7 +20,7 @@ def tokens(text):
 
 
 def brute_force(text, threshold):
-    words, wanted = tokens(text), [set(tokens(template.text)) for template in TEMPLATES]
+    words, wanted = tokens(text), [set(pairwise(tokens(template.text))) for template in TEMPLATES]
     phrases = [
         (at, label)
         for at in range(len(words))
@@ -30,7 +31,8 @@ def brute_force(text, threshold):
         (start, number)
         for start in range(0, max(len(words) - REACH, 1), REACH)
         for number, template in enumerate(wanted)
-        if len(template & set(words[start : start + 2 * REACH])) >= Fraction(str(threshold)) * len(template)
+        if len(template & set(pairwise(words[start : start + 2 * REACH + 1])))
+        >= Fraction(str(threshold)) * len(template)
     ]
     return len(words), tuple(phrases), tuple(notices)
 
@@ -61,6 +63,9 @@ def test_report_names_the_best_of_similar_notices(spark, tmp_path):
         f"See: Apache License Version 2 {gap} under the MIT license",
         "No licence at all.",
         None,
+        "We reserved a table for all who came to talk about voting rights.",
+        "The MIT team released a study of drivers under 21 who hold a license.",
+        "Licensed under the GNU General Public License, version 3. See section 2.",
     ]
     table(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
     assert [tuple(row)[2:] for row in license_report(spark, str(tmp_path)).orderBy("doc_id").collect()] == [
@@ -68,6 +73,18 @@ def test_report_names_the_best_of_similar_notices(spark, tmp_path):
         (0, None, None, "", "lgpl-3", 1.0),
         (1, 2, 2, "cc-by-nc", "cc-by,cc-by-nc", 1.0),
         (2, 1, 125, "apache-2,mit", "apache-2,mit", 1.0),
-        (0, None, None, "", "", 0.0),
-        (0, None, None, "", "", 0.0),
+        *[(0, None, None, "", "", 0.0)] * 4,
+        (0, None, None, "", "gpl-3", 1.0),
     ]
+
+
+def test_a_whole_licence_text_is_found_wherever_it_starts(spark):
+    random = Random(8)
+    # The licence is made up, like the texts around it.
+    whole = Template("long", "long", prose(random, 900))
+    notices = f"{edited(random, whole.text, 20)} All rights reserved"
+    texts = [f"{prose(random, lead)} {notices}" for lead in (0, 1500, 400_000)]
+    docs = table(spark, list(enumerate([*texts, whole.text[: len(whole.text) // 2]])))
+    scanned = scan_licenses(docs, [*TEMPLATES, whole]).collect()
+    found = {row.doc_id: {notice.label for notice in row.notices} for row in scanned}
+    assert found == {**dict.fromkeys(range(3), {"long", "all-rights-reserved"}), 3: set()}
