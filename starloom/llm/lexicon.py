@@ -100,8 +100,9 @@ class Lexicon:
 
     @classmethod
     def of(cls, phrases: Mapping[str, float] = INSULTS, exceptions: Iterable[str] = EXCEPTIONS) -> Lexicon:
-        """A lexicon of whole words and phrases in ordinary spelling."""
-        return cls({fold(phrase): weight for phrase, weight in phrases.items()}, frozenset(map(fold, exceptions)))
+        """A lexicon of whole words and phrases in ordinary spelling. Exceptions hold for their plurals too."""
+        excused = frozenset(fold(phrase + ending) for phrase in exceptions for ending in ("", "s", "es"))
+        return cls({fold(phrase): weight for phrase, weight in phrases.items()}, excused)
 
 
 class Matcher:

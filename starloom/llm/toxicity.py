@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import Batches, as_bytes, limit_batch_size, lower_words, portions, starts_group, unfold
-from starloom.llm.corpus import doc_id, whole_text
+from starloom.llm.corpus import KEY_FIELD, doc_id, row_key, whole_text
 from starloom.llm.joins import join_by_size, sift, store_sized
 from starloom.llm.lexicon import Lexicon, Matcher, fold
-from starloom.sources.scratch import materialize_measured, release
+from starloom.operators.joins import skew_join
+from starloom.operators.rows import select_as, union_all
+from starloom.sources.scratch import materialize, materialize_measured, release
 
 # Words are also counted by their first letters, which carries a weight over to unseen inflections.
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -33,15 +37,48 @@ ANY_TEXT = ""
 COUNTS = ("documents", "toxic", "uses", "toxic_uses")
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon, words_per_hit: int = 500, midpoint: float = 1.0) -> DataFrame:
+@dataclass(frozen=True)
+class LearnedLexicon:
+    """A ``given`` lexicon and a stored table of ``learned`` entries, which is loaded one of its ``parts`` at a time."""
+
+    given: Lexicon
+    learned: DataFrame
+    parts: int
+
+    def part(self, number: int) -> Lexicon:
+        """Entries that can match at the same word start alike, and so share a part. All parts have all exceptions."""
+        start = F.substring(F.split_part("entry", F.lit(" "), F.lit(2)), 1, min(STEM_LENGTHS))
+        weights = {
+            entry: weight
+            for entry, weight in self.given.weights.items()
+            if crc32(entry.split(" ")[1][: min(STEM_LENGTHS)].encode()) % self.parts == number
+        }
+        for entry, learned, overrules in self.learned.filter(F.crc32(start) % self.parts == number).collect():
+            weights[entry] = learned if overrules else max(learned, weights.get(entry, 0.0))
+        return Lexicon({entry: weight for entry, weight in weights.items() if weight > 0}, self.given.exceptions)
+
+
+def score_toxicity(
+    docs: DataFrame, lexicon: Lexicon | LearnedLexicon, words_per_hit: int = 500, midpoint: float = 1.0
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_hits``, the distinct folded ``entries`` hit, ``density`` and ``score``.
 
     The density is the weight of all hits over ``1 + n_words / words_per_hit``: the longer a text,
     the more stray hits it is forgiven. The score rises with it from 0 towards 1 and is one half at
     ``midpoint``. It depends on the text alone, and is 0 for a null or empty one. Repeated rows and
-    null ids are scored like any other.
+    null ids are scored like any other. The texts are read once per part of the lexicon.
     """
+    limit_batch_size(docs.sparkSession)
+    if isinstance(lexicon, Lexicon):
+        matched = _match(docs, lexicon)
+    else:
+        matched = _match(docs, lexicon.part(0)) if lexicon.parts == 1 else _match_in_parts(docs, lexicon)
+    density = F.col("weight") / (1 + F.col("n_words") / words_per_hit)
+    score = density**2 / (density**2 + midpoint**2)
+    return select_as(matched, "key.doc_id", "n_words", "n_hits", "entries", density=density, score=score)
 
+
+def _match(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     def match(batches: Batches) -> Batches:
         matcher = Matcher(lexicon)
         for batch in portions(batches):
@@ -50,7 +87,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, words_per_hit: int = 500,
             entries = [sorted({entry.strip() for _, entry in found}) for found in hits]
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"],
+                    "key": batch["key"],
                     "n_words": pa.array([text.count(" ") - 1 for text in texts], pa.int64()),
                     "n_hits": pa.array(map(len, hits), pa.int64()),
                     "entries": pa.array(entries, pa.list_(pa.string())),
@@ -58,20 +95,27 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, words_per_hit: int = 500,
                 }
             )
 
-    limit_batch_size(docs.sparkSession)
-    schema = "doc_id bigint, n_words bigint, n_hits bigint, entries array<string>, weight double"
-    matched = docs.select(doc_id(), whole_text()).mapInArrow(match, schema)
-    density = F.col("weight") / (1 + F.col("n_words") / words_per_hit)
-    return matched.withColumns({"density": density, "score": density**2 / (density**2 + midpoint**2)}).drop("weight")
+    schema = f"{KEY_FIELD}, n_words bigint, n_hits bigint, entries array<string>, weight double"
+    return docs.select(row_key(), whole_text()).mapInArrow(match, schema)
+
+
+def _match_in_parts(docs: DataFrame, lexicon: LearnedLexicon) -> DataFrame:
+    parts = [materialize(_match(docs, lexicon.part(number))) for number in range(lexicon.parts)]
+    entries = F.array_sort(F.flatten(F.collect_list("entries"))).alias("entries")
+    sums = [F.sum(name).alias(name) for name in ("n_hits", "weight")]
+    totals = materialize(union_all(part.distinct() for part in parts).groupBy("key").agg(entries, *sums))
+    return skew_join(parts[0].select("key", "n_words"), totals, "key")
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, given: Lexicon, max_entries: int = 100_000) -> Lexicon:
+def learn_lexicon(
+    docs: DataFrame, labels: DataFrame, given: Lexicon, part_entries: int = 500_000
+) -> Lexicon | LearnedLexicon:
     """Extend a lexicon by the words and stems that mark the documents whose ``labels.toxic`` is 1.
 
     All labelled documents are counted, and an entry must occur in ``LEAST_DOCUMENTS`` toxic ones.
-    It weighs from 0 to 1, by how surely a document that has it is toxic; the ``max_entries``
-    heaviest make up the model. Null ids and null labels are ignored, and an id with both labels
-    is toxic. Unless both kinds occur, ``given`` is returned.
+    It weighs from 0 to 1, by how surely a document that has it is toxic. All such entries are kept,
+    in parts of about ``part_entries``, which changes no score. Null ids and null labels are ignored,
+    and an id with both labels is toxic. Unless both kinds occur, ``given`` is returned.
     """
     limit_batch_size(docs.sparkSession)
     known = labels.select(doc_id(), (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
@@ -97,12 +141,10 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, given: Lexicon, max_entrie
     lift = (toxic_uses / uses - usual_rate) / (1 - usual_rate)
     weight = F.greatest((_low_rate(toxic_uses, uses) - usual_rate) / (1 - usual_rate), F.lit(0.0)) ** 2
     telling = (toxic >= LEAST_DOCUMENTS) & (lift >= LEAST_LIFT)
-    chosen = counts.filter(telling | overruled).orderBy(overruled.desc(), weight.desc(), "entry")
-    weights = dict(given.weights)
-    for entry, learned, overrules in chosen.select("entry", weight, overruled).take(max_entries):
-        weights[entry] = learned if overrules else max(learned, weights.get(entry, 0.0))
+    chosen = select_as(counts.filter(telling | overruled), "entry", weight=weight, overrules=overruled)
+    learned, figures = materialize_measured(chosen)
     release(verdicts, counts)
-    return Lexicon({entry: weight for entry, weight in weights.items() if weight > 0}, given.exceptions)
+    return LearnedLexicon(given, learned, figures["rows"] // part_entries + 1)
 
 
 def _low_rate(hits: Column, trials: Column) -> Column:

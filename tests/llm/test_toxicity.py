@@ -1,5 +1,7 @@
 """Folding, matching and learning a lexicon. The insults and their disguises are made up for the tests."""
 
+import re
+from dataclasses import replace
 from random import Random
 
 import pytest
@@ -9,6 +11,7 @@ from starloom.llm.lexicon import Lexicon, Matcher, fold
 from starloom.llm.queries import TOXIC_FROM, toxicity_report
 from starloom.llm.toxicity import learn_lexicon, score_toxicity
 from tests.llm.corpora import bag, odd_rows, prose, table
+from tests.support.compare import assert_same_rows
 
 
 @pytest.mark.parametrize(
@@ -38,6 +41,7 @@ def test_entries_match_whole_words_or_stems_outside_exceptions():
     hits = Matcher(lexicon).hits(fold("Pond scum, scum scum! Scummy grobs and grobbers; no ungrob."))
     assert hits == [(1.0, " scum "), (1.0, " scum "), (0.8, " grobs "), (0.5, " grob")]
     assert Matcher(Lexicon({}, frozenset())).hits(fold("scum")) == []
+    assert Matcher(Lexicon.of()).hits(fold("Both garbage collectors and trash cans")) == []
 
 
 def test_scores_fall_with_length_and_odd_rows_score_zero(spark):
@@ -69,6 +73,29 @@ def test_a_rare_word_is_learned_among_thousands_of_toxic_documents(spark):
     assert [row.doc_id for row in score_toxicity(unseen, lexicon).collect() if row.score >= TOXIC_FROM] == [1]
 
 
+def test_a_lexicon_in_parts_loses_no_entry_and_scores_like_trying_each_entry_at_each_word(spark):
+    random = Random(5)
+    slurs = [f"{prose(random, 1)}x" for _ in range(30)] + ["idiot", "go to hell", "pond scum"]
+    rows = [(at, " ".join([prose(random, 30), *random.sample(slurs, 6 * (at % 4 == 0))])) for at in range(120)]
+    docs = table(spark, [*rows, rows[0], (None, rows[4][1]), (121, None)])
+    labels = docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic")
+    lexicon = learn_lexicon(docs, labels, Lexicon.of(), part_entries=30)
+    whole = replace(lexicon, parts=1).part(0)
+    assert lexicon.parts > 2 and len(whole.weights) > 60
+
+    def scored(doc_id, text):
+        folded = fold(text or "")
+        spans = [found.span() for phrase in whole.exceptions for found in re.finditer(phrase, folded)]
+        excused = {at for span in spans for at in range(*span)}
+        starts = [at for at in range(len(folded) - 1) if folded[at] == " " and at + 1 not in excused]
+        found = ([weight for entry, weight in whole.weights.items() if folded.startswith(entry, at)] for at in starts)
+        hits = [max(weights) for weights in found if weights]
+        return {"doc_id": doc_id, "n_hits": len(hits), "density": sum(hits) / (1 + len(folded.split()) / 500)}
+
+    expected = [scored(*row) for row in docs.select("doc_id", "text").collect()]
+    assert_same_rows(score_toxicity(docs, lexicon).select("doc_id", "n_hits", "density"), expected)
+
+
 def test_held_out_documents_are_told_apart(spark, tables_named):
     folder = tables_named("sf0.1")
     judged = toxicity_report(spark, folder).filter("held_out").join(read_corpus(spark, folder, "labels"), "doc_id")
