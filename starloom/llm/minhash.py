@@ -62,6 +62,12 @@ class Similarity:
             flips = (np.bincount((hashes % bits).view(np.int64), minlength=bits) for hashes in sets)
             yield batch.append_column("bitmap", _rows_of(np.stack([np.packbits(count & 1) for count in flips])))
 
+    def list_shingles(self, batches: Batches) -> Batches:
+        """Replace each ``text`` by the hashes of its ``shingles``."""
+        for batch in portions(batches):
+            sets = [hashes.view(np.int64) for hashes in self.shingle_hashes(batch["text"])]
+            yield batch.drop_columns("text").append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
+
     def confirm(self, batches: Batches) -> Batches:
         """The (``src``, ``dst``) whose texts reach the threshold, compared on the shingles themselves."""
         numerator, denominator = self.ratio

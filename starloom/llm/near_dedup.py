@@ -3,13 +3,14 @@
 Documents with equal shingle sets become one node, so copies cost nothing further. In each bucket,
 every node is compared with the bucket's centre only, which takes one edge per member instead of
 all pairs. That settles nearly everything, but two members may be alike though neither is like the
-centre. So where a bucket still spans several groups, the nodes outside its largest group get stars
-of their own, whose edges must first pass an exact bound on their similarity.
+centre. So the members of buckets that still span several groups are dealt again by their rarest
+shingles, which parts texts that share only boilerplate. There the nodes outside the largest group
+get stars of their own, whose edges must first pass an exact bound on their similarity.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import limit_batch_size
@@ -23,6 +24,7 @@ from starloom.sources.scratch import materialize, materialize_measured, release
 
 SIGNED = f"{KEY_FIELD}, n_shingles bigint, digest binary, buckets array<bigint>"
 BODIES = "node bigint, n_shingles bigint, text string, bitmap array<bigint>"
+SETS = "node bigint, n_shingles bigint, shingles array<bigint>"
 # A bucket is dealt out in pieces of about this many members, each of which meets all the bucket's further centres.
 PIECE_MEMBERS = 256
 
@@ -88,12 +90,15 @@ def _link_nodes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     stars = materialize(select_as(members.filter("node != centre"), src="centre", dst="node").distinct())
     labels = component_labels(_confirmed(stars, bodies, similarity))
 
-    further, figures = materialize_measured(_further_stars(members, labels, bodies, similarity))
-    if figures["rows"]:
+    doubtful, doubtful_bytes = store_sized(_unsettled(members, labels).select("node").distinct())
+    if doubtful_bytes:
+        dealt_again = _by_rare_shingles(join_by_size(bodies, doubtful, "node", "inner", doubtful_bytes), similarity)
+        further = materialize(_further_stars(_unsettled(dealt_again, labels), bodies, similarity))
         links, figures = materialize_measured(_confirmed(further, bodies, similarity))
         if figures["rows"]:
             labels = component_labels(links.unionByName(select_as(labels, src="id", dst="label")))
-    release(members, involved, bodies, stars, further)
+        release(further)
+    release(members, involved, bodies, stars)
     return labels
 
 
@@ -106,8 +111,8 @@ def _confirmed(edges: DataFrame, bodies: DataFrame, similarity: Similarity) -> D
     return with_texts.mapInArrow(similarity.confirm, "src bigint, dst bigint")
 
 
-def _further_stars(members: DataFrame, labels: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges that may be links, from the nodes outside a bucket's largest group to its members in other groups."""
+def _unsettled(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of buckets that span several groups, with the ``largest`` and the ``stars`` that all others need."""
     labelled = lookup(members, labels.withColumnRenamed("id", "node"), "node", "left")
     labelled = select_as(labelled, "bucket", "node", label=F.coalesce("label", "node"))
     divided, divided_bytes = store_sized(
@@ -117,13 +122,36 @@ def _further_stars(members: DataFrame, labels: DataFrame, bodies: DataFrame, sim
         .agg(
             F.max_by("label", F.struct("count", "label")).alias("largest"),
             F.ceil(F.sum("count") / PIECE_MEMBERS).alias("pieces"),
-            F.count("*").alias("groups"),
+            (F.sum("count") - F.max("count")).alias("stars"),
         )
-        .filter("groups > 1")
+        .filter("stars > 0")
     )
-    unsettled = join_by_size(labelled, divided, "bucket", "inner", divided_bytes).join(bodies.drop("text"), "node")
-    unsettled = materialize(unsettled)
+    return join_by_size(labelled, divided, "bucket", "inner", divided_bytes)
+
+
+def _by_rare_shingles(bodies: DataFrame, similarity: Similarity) -> DataFrame:
+    """Buckets (bucket, node) such that any two of these nodes that are linked share one.
 
+    With all shingles ordered rarest first, two linked sets have their whole overlap in what
+    ``remains`` of each from their first common shingle on. So a shingle is a node's bucket only if
+    enough remains for the smallest set that it could meet there. Boilerplate comes too late for that.
+    """
+    numerator, denominator = similarity.ratio
+    sets = materialize(bodies.drop("bitmap").mapInArrow(similarity.list_shingles, SETS))
+    entries = sets.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
+    shared = lookup(entries, entries.groupBy("shingle").count().filter("count > 1"), "shingle")
+    remains = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle")).cast("bigint")
+    prefixes = shared.withColumn("remains", remains).filter(f"remains * {denominator} >= n_shingles * {numerator}")
+    prefixes = materialize(prefixes.drop("count"))
+    release(sets)
+    sized = lookup(prefixes, prefixes.groupBy("shingle").agg(F.min("n_shingles").alias("smallest")), "shingle")
+    enough = F.col("remains") * (numerator + denominator) >= numerator * (F.col("n_shingles") + F.col("smallest"))
+    return materialize(select_as(sized.filter(enough), "node", bucket="shingle"))
+
+
+def _further_stars(unsettled: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges that may be links, from the nodes outside a bucket's largest group to its members in other groups."""
+    unsettled = materialize(unsettled.join(bodies.drop("text"), "node"))
     every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
     centres = unsettled.filter("label != largest").withColumn("piece", every_piece).alias("centre")
     others = unsettled.withColumn("piece", F.pmod(F.xxhash64("node"), F.col("pieces"))).alias("other")

@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from starloom.llm import near_dedup
 from starloom.llm.minhash import OnePermutation, Similarity
 from starloom.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import bag, edited, lowered, lowest, odd_rows, prose, table, words_in
@@ -62,6 +63,24 @@ def test_one_whole_row_stays_per_component_of_five_word_shingles(spark):
     assert bag(kept.select("doc_id")) == bag(firsts)
 
 
+def test_shared_boilerplate_neither_pairs_all_texts_nor_hides_a_link(spark, monkeypatch, record_property):
+    random, compared, further_stars = Random(7), [], near_dedup._further_stars
+
+    def counting(unsettled, *others):
+        compared.append(unsettled.selectExpr("coalesce(sum(stars), 0)").first()[0])
+        return further_stars(unsettled, *others)
+
+    monkeypatch.setattr(near_dedup, "_further_stars", counting)
+    boilerplate = prose(random, 1500)
+    for size in (400, 800):
+        texts = [f"{boilerplate} {prose(random, 400)}" for _ in range(size)]
+        rows = list(enumerate(texts + [edited(random, text, 95) for text in texts[:5]]))
+        dropped = near_duplicate_groups(table(spark, rows), Similarity(shingle_words=2)).filter("NOT kept")
+        assert bag(dropped.select("doc_id", "component_id")) == bag((size + at, at) for at in range(5))
+    record_property("compared", compared)
+    assert compared[1] <= 800 * 20
+
+
 @pytest.mark.parametrize("union", [10, 100, 5000])
 def test_bins_agree_as_often_as_the_sets_are_similar(union):
     random, hasher, agreements = np.random.default_rng(union), OnePermutation(240), []
