@@ -80,14 +80,20 @@ def quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def repeated_passage_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How much of each document lies in repeated strings of 400 bytes, and the SHA-256 of the rest."""
+    """How much of each document lies in repeated strings of 400 bytes, and the rest with its SHA-256.
+
+    In the remaining ``text``, a character that a cut has broken becomes U+FFFD.
+    """
+    removed = F.col("n_bytes") - F.length("kept")
     return select_as(
         remove_repeated_passages(read_corpus(spark, input_dir), min_bytes=400),
         "doc_id",
         "n_bytes",
-        n_removed=F.col("n_bytes") - F.length("kept"),
+        n_removed=removed,
         n_spans=F.size("spans").cast("bigint"),
         kept_sha256=F.sha2("kept", 256),
+        removed_share=removed / F.greatest("n_bytes", F.lit(1)),
+        text=F.make_valid_utf8(F.col("kept").cast("string")),
     )
 
 

@@ -3,6 +3,7 @@
 import math
 import os
 from collections import Counter
+from hashlib import sha256
 from pathlib import Path
 from zlib import crc32
 
@@ -43,6 +44,13 @@ def test_report_matches_sql_in_the_columns_that_it_states(spark, folder, report,
         assert bag(report(spark, folder).select(expected.columns)) == bag(expected.fetchall())
 
 
+def test_cleaned_texts_differ_from_the_documents_just_where_something_was_removed(spark, folder, texts):
+    for row in queries.repeated_passage_report(spark, folder).collect():
+        assert (row.text == texts[row.doc_id]) == (row.n_removed == 0)
+        assert row.removed_share * row.n_bytes == pytest.approx(row.n_removed)
+        assert "\ufffd" in row.text or sha256(row.text.encode()).hexdigest() == row.kept_sha256
+
+
 def test_mixture_shares_out_half_as_many_words_again(spark, folder, texts):
     mixed = queries.source_mix_report(spark, folder).toPandas()
     assert dict(zip(mixed.doc_id, mixed["size"])) == {doc_id: len(words_in(text)) for doc_id, text in texts.items()}
