@@ -1,7 +1,6 @@
 """Work on a few nodes or documents reads and rewrites only their part of the stored tables."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from starloom.operators import adjacency
 from starloom.operators.affinity import recommend_follows
