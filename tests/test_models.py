@@ -9,6 +9,7 @@ from statistics import fmean, median
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
+from starloom.operators.learning import fit_classifier
 from starloom.plans.gym import models as gym_models
 from starloom.plans.social import models as social_models
 from starloom.sources.store import TableStore
@@ -245,3 +246,10 @@ def test_photo_model_learns_from_all_visible_likes_and_from_nothing_else(spark,
         model = LogisticRegressionModel.load(store.get("photo_model"))
         fits.append([model.intercept, *model.coefficients])
     assert hidden and fits[0] == pytest.approx(fits[1], abs=1e-6)
+
+
+def test_an_unfinished_fit_is_refused(spark):
+    examples = spark.range(0, 200, numPartitions=1).selectExpr("id / 100 AS x", "id + id % 7 * 20 > 150 AS wanted")
+    assert fit_classifier(examples, ["x"], "wanted").coefficients[0] > 0
+    with pytest.raises(RuntimeError, match="not converged"):
+        fit_classifier(examples, ["x"], "wanted", max_steps=1)
