@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from starloom.operators.bitmaps import bitmap_of, bucket_of
 from starloom.plans.gym import warehouse
 from starloom.plans.gym.queue import MONTH, in_months, months_of
-from starloom.sources.rewrite import drop_files, files_of, with_file
+from starloom.sources.data_files import files_of, with_file
+from starloom.sources.rewrite import drop_files
 from starloom.sources.scratch import materialize_measured, release
 from starloom.sources.store import TableStore, Transaction
 from starloom.sources.tables import read_table

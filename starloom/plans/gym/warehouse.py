@@ -45,8 +45,8 @@ from starloom.plans.gym.rules import (
 )
 from starloom.session import in_parallel
 from starloom.sources.buckets import Buckets
+from starloom.sources.data_files import path_in_store
 from starloom.sources.growing import FINISHED_FILES, NewFiles
-from starloom.sources.rewrite import path_in_store
 from starloom.sources.store import Snapshot, TableStore, Transaction
 from starloom.sources.tables import read_tables
 

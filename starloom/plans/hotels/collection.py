@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starloom.functions.nested import OnElement, elements_at, keep_fields
 from starloom.functions.temporal import readable_date
 from starloom.operators.documents import unnest
-from starloom.sources.rewrite import FILE, drop_files, with_file
+from starloom.sources.data_files import FILE, with_file
+from starloom.sources.rewrite import drop_files
 from starloom.sources.store import TableStore, Transaction
 from starloom.sources.tables import read_table
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from starloom.operators.constraints import IntegrityError
 from starloom.session import in_parallel
 from starloom.sources import files
-from starloom.sources.rewrite import FILE, drop_files, path_in_store, with_file
+from starloom.sources.data_files import FILE, path_in_store, with_file
+from starloom.sources.rewrite import drop_files
 from starloom.sources.store import Snapshot, TableStore, Transaction
 
 SMALL_BYTES = 32 << 20

@@ -6,51 +6,22 @@ new files in place of the old. Readers therefore still see all of a change or no
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
-from pathlib import PurePosixPath
-from urllib.parse import unquote
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import rows_with_key
 from starloom.operators.rows import delete_where
-from starloom.sources import files
-from starloom.sources.store import DELETED, WRITE_LEVEL, Transaction
-
-FILE = "_file"
-
-
-def with_file(stored: DataFrame) -> DataFrame:
-    """Add the column ``FILE``, the address of each row's file, to a table that has no pending upserts."""
-    return stored.withColumn(FILE, F.col("_metadata.file_path"))
-
-
-def files_of(rows: DataFrame) -> list[str]:
-    """The distinct values of ``FILE``. There are no more than Spark has listed to plan the scan."""
-    return [row[FILE] for row in rows.select(FILE).distinct().collect()]
-
-
-def path_in_store(address: str) -> str:
-    """A data file's path as a manifest lists it."""
-    return unquote(address[address.rindex(f"data/{WRITE_LEVEL}=") :])
+from starloom.sources.data_files import files_of, path_in_store, paths_without, with_file
+from starloom.sources.store import DELETED, Transaction
 
 
 def drop_files(transaction: Transaction, table: str, addresses: Collection[str]) -> DataFrame:
     """Take files out of a table and return a scan of them, for the caller to append what is to stay."""
-    dropped = set(map(path_in_store, addresses))
-    parents = {str(parent) for path in dropped for parent in PurePosixPath(path).parents}
-
-    def remaining(path: str) -> Iterator[str]:
-        if path in parents:
-            for name in files.list_names(transaction.spark, f"{transaction.root}/{path}"):
-                if not files.is_hidden(name):
-                    yield from remaining(f"{path}/{name}")
-        elif path not in dropped:
-            yield path
-
-    transaction.relist(table, [kept for path in transaction.paths(table) for kept in remaining(path)])
-    return transaction.read_paths(table, sorted(dropped))
+    dropped = sorted(set(map(path_in_store, addresses)))
+    transaction.relist(table, paths_without(transaction.spark, transaction.root, transaction.paths(table), dropped))
+    return transaction.read_paths(table, dropped)
 
 
 def remove_where(transaction: Transaction, table: str, condition: Column) -> int:

@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.functions.logic import all_labels
+from starloom.operators.joins import rows_with_key
 from starloom.operators.layout import gather
 from starloom.operators.rows import add_columns
 from starloom.session import in_parallel
 from starloom.sources import files
 from starloom.sources.buckets import Buckets
+from starloom.sources.data_files import TABLE_LEVEL, WRITE_LEVEL, files_of, path_in_store, paths_without, with_file
 from starloom.sources.scratch import scratch_dir, write_measured
 from starloom.sources.tables import prune_schema
 
@@ -35,8 +37,6 @@ log = logging.getLogger(__name__)
 
 DELETED = "_deleted"
 MAX_PENDING_UPSERTS = 16
-# Data folders are named like partitions, so that Spark reads several partitioned writes as one table.
-WRITE_LEVEL, TABLE_LEVEL = "write_id", "table_id"
 
 
 def _arranged(rows: DataFrame, partition_by: Sequence[str], buckets: Buckets | None) -> DataFrame:
@@ -84,16 +84,7 @@ class Snapshot:
         """The table's rows with pending upserts applied; all of it or some nested ``fields``, among them its key."""
         entry, schema = self._entry(table), self.schema(table)
         rows = self._scan(table, entry["folders"], prune_schema(schema, fields) if fields else schema)
-        if not entry["upserts"]:
-            return rows
-        key = entry["key"]
-        change_schema = StructType(list(rows.schema)).add(DELETED, "boolean").add("_order", "integer")
-        changes = self._scan(table, entry["upserts"], change_schema)
-        untouched = rows.join(changes.select(key), key, "left_anti").select(rows.columns)
-        if len(entry["upserts"]) > 1:
-            latest = F.max_by(F.struct(*changes.columns), "_order")
-            changes = changes.groupBy(key).agg(latest.alias("latest")).select("latest.*")
-        return untouched.unionByName(changes.filter(~F.col(DELETED)).select(rows.columns))
+        return self._with_upserts(table, rows) if entry["upserts"] else rows
 
     def read_paths(self, table: str, paths: Sequence[str]) -> DataFrame:
         """The rows in some folders or files of a table."""
@@ -108,6 +99,16 @@ class Snapshot:
             raise KeyError(f"No table {table} in {self.root}")
         return self._manifest["tables"][table]
 
+    def _with_upserts(self, table: str, rows: DataFrame) -> DataFrame:
+        key, upserts = self._entry(table)["key"], self._entry(table)["upserts"]
+        change_schema = StructType(list(rows.schema)).add(DELETED, "boolean").add("_order", "integer")
+        changes = self._scan(table, upserts, change_schema)
+        untouched = rows.join(changes.select(key), key, "left_anti").select(rows.columns)
+        if len(upserts) > 1:
+            latest = F.max_by(F.struct(*changes.columns), "_order")
+            changes = changes.groupBy(key).agg(latest.alias("latest")).select("latest.*")
+        return untouched.unionByName(changes.filter(~F.col(DELETED)).select(rows.columns))
+
     def _scan(self, table: str, folders: Sequence[str], schema: StructType) -> DataFrame:
         partitioned = folders and self._entry(table)["partition_by"]
         options = {"basePath": f"{self.root}/data"} if partitioned else {"recursiveFileLookup": True}
@@ -238,9 +239,13 @@ class Transaction(Snapshot):
         return figures
 
     def settle(self, table: str, allowed_upserts: int = 0) -> None:
-        """Fold the pending upserts into the table if there are more than allowed."""
-        if len(self._entry(table)["upserts"]) > allowed_upserts:
-            self.replace(table, self.read(table), self.partitioning(table), self.buckets(table))
+        """Fold in the pending upserts if there are more than allowed, rewriting only the files with their keys."""
+        entry = self._entry(table)
+        if len(entry["upserts"]) > allowed_upserts:
+            outdated = self._outdated_files(table)
+            merged = self._with_upserts(table, self.read_paths(table, outdated))
+            entry["folders"], entry["upserts"] = paths_without(self.spark, self.root, entry["folders"], outdated), []
+            self.append(table, merged)
 
     def widen(self, table: str, fields: Mapping[str, str]) -> None:
         """Declare further columns. No file is rewritten: older rows read as null in them."""
@@ -268,6 +273,18 @@ class Transaction(Snapshot):
         files.create_text(self.spark, path, json.dumps(self._manifest))
         self._store._manifest = self._manifest
 
+    def _outdated_files(self, table: str) -> list[str]:
+        """The files with a key of a pending upsert. Only keys are read, in the partitions that can hold them."""
+        entry = self._entry(table)
+        stored, changes = (self.read_paths(table, entry[paths]) for paths in ("folders", "upserts"))
+        if known := [name for name in entry["partition_by"] if name in entry["key"]]:
+            for name, values in zip(known, changes.agg(*map(F.collect_set, known)).first()):
+                stored = stored.filter(F.col(name).isin(values))
+        # Keys that share a hash can only add a file to the rewrite.
+        key_hash = F.xxhash64(*entry["key"])
+        holders = files_of(rows_with_key(with_file(stored), key_hash, changes.select(key_hash)))
+        return sorted(map(path_in_store, holders))
+
     def _new_folder(self) -> str:
         folder = f"data/{WRITE_LEVEL}=w{uuid4().hex}"
         self._store.own_folders.add(folder)
