@@ -113,6 +113,27 @@ def change_edges(transaction: Transaction, graph: Graph, changes: DataFrame) ->
     return {"edited": figures["rows"] - figures["deleted"], "deleted": figures["deleted"]}
 
 
+def append_nodes(transaction: Transaction, nodes: DataFrame, **measures: Column) -> dict:
+    """Add nodes to a graph in this layout without reading it; return the figures of the write."""
+    placed = _placed(nodes, "node_id", transaction.get(PARTS_PROPERTY))
+    return transaction.append("nodes", spread(placed, NODE_PART), **measures)
+
+
+def upsert_edges(transaction: Transaction, changes: DataFrame) -> None:
+    """Add, edit or, where ``DELETED`` is true, delete edges of a graph in this layout. Ends and types don't change.
+
+    Unlike :func:`change_edges` this writes only the given rows, which suits many small changes in a
+    row. They are read twice, so pass a stored table.
+    """
+
+    def upsert(table: str, end: str) -> None:
+        placed = _placed(changes, end, transaction.get(PARTS_PROPERTY))
+        rows = placed.select(*transaction.schema(table).names, DELETED)
+        transaction.upsert(table, spread(rows, *EDGE_PARTS), ["edge_id", *EDGE_PARTS])
+
+    in_parallel(transaction.spark, partial(upsert, "edges", "src"), partial(upsert, "in_edges", "dst"))
+
+
 def remove_nodes(transaction: Transaction, doomed: DataFrame) -> None:
     """Delete the nodes with the given ``node_id`` values, but not their edges, from a graph in this layout."""
     remove_keys(transaction, "nodes", _placed(doomed, "node_id", transaction.get(PARTS_PROPERTY)), "node_id")

@@ -36,8 +36,6 @@ REQUEST_KINDS = ("add_user", "add_photo", "add_edge", "edit_comment", "unfollow_
 COMMENT_NAMES = ["user_name", "target_name"]
 # The property that says from which id on all edges were added by replays.
 REPLAYS_FROM = "first_replayed_edge_id"
-# The property in which a stream keeps the highest node and edge id. Other jobs that issue ids clear it.
-LAST_IDS = "last_ids"
 
 
 class GraphChanges(NamedTuple):
@@ -149,7 +147,6 @@ def social_request_replay(spark: SparkSession, input_dir: str, graph_dir: str |
             partial(replace_tables, transaction, nodes=graph.nodes.unionByName(changes.nodes), edges=edges),
             partial(record_requests, transaction, requests, request_problem()),
         )
-        transaction.set(LAST_IDS, None)
         transaction.set(REPLAYS_FROM, min(last_edge + 1, store.get(REPLAYS_FROM, MAX_KEY)))
     nodes = store.read("nodes")
     names = [(select_as(nodes, **{end: "node_id", f"{end}_name": node_name()}), end) for end in ("src", "dst")]
@@ -191,7 +188,6 @@ def social_graph_build(spark: SparkSession, input_dir: str, graph_dir: str | Non
     requests = read_table(spark, input_dir, "social_requests")
     last_node, last_edge = graph.last_ids()
     with store.transaction() as transaction:
-        transaction.set(LAST_IDS, None)
         transaction.set(REPLAYS_FROM, MAX_KEY)
         replace_tables(transaction, nodes=add_requested_nodes(graph, requests, last_node).nodes)
         named = transaction.read("nodes").withColumn("name", node_name())

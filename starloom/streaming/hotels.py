@@ -7,36 +7,46 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.layout import hash_parts
 from starloom.operators.rows import delete_where
 from starloom.plans.hotels.collection import document_view
 from starloom.plans.hotels.feed import CONTENT, check_exports, export_version, newest_exports, unusable
 from starloom.session import in_parallel
+from starloom.sources.keyed import KeyedTable
+from starloom.sources.scratch import release
 from starloom.sources.store import TableStore, Transaction
 from starloom.sources.tables import read_table
 from starloom.streaming.runner import drain_into, follow_table
 
+VERSIONS = KeyedTable("versions", "doc_oid")
+VERSION_COLUMNS = ("doc_oid", "exported_at", "feed_id")
+
 
 def keep_collection_current(source: DataFrame, collection_dir: str, checkpoint_dir: str) -> None:
     """Merge arriving exports into the table ``hotels``, writing only the documents that change.
 
     The narrow table ``versions`` remembers the export in force for each document, so that an older
-    one that arrives late is passed over.
+    one that arrives late is passed over. A micro-batch reads only the parts of it that its documents lie in.
     """
     drain_into(source, collection_dir, checkpoint_dir, _merge_exports)
 
 
 def _merge_exports(transaction: Transaction, feed: DataFrame) -> None:
     exports = check_exports(feed)
-    winners = newest_exports(exports)
-    if transaction.has("versions"):
-        in_force = transaction.read("versions").select("doc_oid", export_version().alias("in_force"))
-        winners = delete_where(winners.join(in_force, "doc_oid", "left"), F.col("in_force") >= export_version())
+    newest = newest_exports(exports)
+    if not VERSIONS.exists_in(transaction):
+        known = transaction.read_or(VERSIONS.name, newest.select(*VERSION_COLUMNS).limit(0))
+        VERSIONS.replace(transaction, known, hash_parts(transaction.read_or("hotels", exports)))
+    versions = VERSIONS.lookup(transaction, exports)
+    in_force = versions.select("doc_oid", export_version().alias("in_force"))
+    winners = delete_where(newest.join(in_force, "doc_oid", "left"), F.col("in_force") >= export_version())
     in_parallel(
         feed.sparkSession,
         partial(transaction.upsert, "hotels", winners.select("doc_oid", *CONTENT), ["doc_oid"]),
-        partial(transaction.upsert, "versions", winners.select("doc_oid", "exported_at", "feed_id"), ["doc_oid"]),
+        partial(VERSIONS.upsert, transaction, winners.select(*VERSION_COLUMNS)),
         partial(transaction.upsert, "quarantine", unusable(exports), ["feed_id"]),
     )
+    release(versions)
 
 
 def hotel_upsert_stream(
@@ -47,4 +57,4 @@ def hotel_upsert_stream(
     with store.transaction() as transaction:
         transaction.read_or_create("hotels", read_table(spark, input_dir, "hotels"))
     store = follow_table(spark, "hotel_feed", keep_collection_current, input_dir, inbox_dir, store.root)
-    return store.read("hotels").join(store.read("versions"), "doc_oid", "left").select(*document_view(), "feed_id")
+    return store.read("hotels").join(VERSIONS.read(store), "doc_oid", "left").select(*document_view(), "feed_id")

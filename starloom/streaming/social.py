@@ -2,71 +2,28 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.logic import all_present
-from starloom.operators.adjacency import is_partitioned
-from starloom.operators.graph import Graph
 from starloom.operators.ordering import top_per_group
-from starloom.plans.request_log import record_requests, unapplied
-from starloom.plans.social.changes import LAST_IDS, replay_requests, request_problem
-from starloom.plans.social.network import COMMENTED, FOLLOWS, LIKED, POSTED, is_user, open_graph
-from starloom.session import in_parallel
-from starloom.sources.store import DELETED, TableStore, Transaction, publish
-from starloom.streaming.counting import add_to_totals, keep_distinct_rows_counted
+from starloom.plans.social.live import COUNTERS, NODE_COUNTERS, apply_requests, prepare_graph
+from starloom.plans.social.network import LIKED, is_user, open_graph
+from starloom.sources.store import TableStore
+from starloom.streaming.counting import keep_distinct_rows_counted
 from starloom.streaming.runner import drain_into, follow_table
 
-# Each counter of a node: the edge type that it counts and the end at which the node stands.
-COUNTERS = {
-    "follows_out": (FOLLOWS, "src"),
-    "follows_in": (FOLLOWS, "dst"),
-    "posts": (POSTED, "src"),
-    "likes_given": (LIKED, "src"),
-    "comments_made": (COMMENTED, "src"),
-}
 WINDOW_DAYS = 7
 WINDOW_PHOTO = ("window_start", "filename")
 
 
-def count_edges(edges: DataFrame, weight: Column) -> DataFrame:
-    """The counters of every node that the edges touch, each edge counting ``weight``."""
-    ends = F.create_map(F.lit("src"), "src", F.lit("dst"), "dst")
-    touches = edges.select("edge_type", weight.alias("weight"), F.explode(ends).alias("end", "node_id"))
-    weights = {
-        name: F.when((F.col("edge_type") == kind) & (F.col("end") == end), F.col("weight")).otherwise(0)
-        for name, (kind, end) in COUNTERS.items()
-    }
-    return touches.groupBy("node_id").agg(*[F.sum(counted).alias(name) for name, counted in weights.items()])
-
-
 def keep_graph_current(source: DataFrame, graph_dir: str, checkpoint_dir: str) -> None:
     """Apply requests, which must arrive in order, to the stored ``nodes``, ``edges`` and ``counters``.
 
-    Only what changes is written, and the highest ids are kept with the tables instead of being searched for.
+    A micro-batch reads only the parts of the graph that its requests name, and writes only what changes.
     """
-    store = TableStore(source.sparkSession, graph_dir)
-    if not store.get(LAST_IDS):
-        with store.transaction() as transaction:
-            transaction.set(LAST_IDS, Graph(store.read("nodes"), store.read("edges")).last_ids())
-    drain_into(source, graph_dir, checkpoint_dir, _apply_requests)
-
-
-def _apply_requests(transaction: Transaction, batch: DataFrame) -> None:
-    requests, (last_node, last_edge) = unapplied(transaction, batch), transaction.get(LAST_IDS)
-    graph = Graph(transaction.read("nodes"), transaction.read("edges"))
-    changes = replay_requests(graph, requests, last_node, last_edge)
-    deltas = count_edges(changes.edges, F.col("added").cast("int") - F.col(DELETED).cast("int"))
-    nodes, edges, *_ = in_parallel(
-        batch.sparkSession,
-        partial(transaction.append, "nodes", changes.nodes, last=F.max("node_id")),
-        partial(transaction.upsert, "edges", changes.edges.drop("added"), ["edge_id"], last=F.max("edge_id")),
-        partial(add_to_totals, transaction, "counters", deltas, ["node_id"]),
-        partial(record_requests, transaction, requests, request_problem()),
-    )
-    transaction.set(LAST_IDS, [max(last_node, nodes["last"] or 0), max(last_edge, edges["last"] or 0)])
+    prepare_graph(TableStore(source.sparkSession, graph_dir))
+    drain_into(source, graph_dir, checkpoint_dir, apply_requests)
 
 
 def social_request_stream(
@@ -74,13 +31,12 @@ def social_request_stream(
 ) -> DataFrame:
     """Apply graph changes as they arrive; return every user's final follow, post, like and comment counters.
 
-    The stream appends to plain tables, so it first rewrites a graph that is laid out by adjacency.
+    The graph is kept laid out by adjacency. Other jobs may change it between two runs of the stream.
     """
     store, graph = open_graph(spark, input_dir, graph_dir)
-    if not store.has("counters") or is_partitioned(store):
-        publish(spark, store.root, **graph._asdict(), counters=count_edges(graph.edges, F.lit(1)))
+    prepare_graph(store, graph)
     store = follow_table(spark, "social_requests", keep_graph_current, input_dir, inbox_dir, store.root, max_bytes=None)
-    users = store.read("nodes").filter(is_user()).join(store.read("counters"), "node_id", "left")
+    users = store.read("nodes").filter(is_user()).join(NODE_COUNTERS.read(store), "node_id", "left")
     stored_node_id = F.when(F.col("request_id").isNull(), F.col("node_id")).alias("stored_node_id")
     return users.select(stored_node_id, "request_id", "user_name", *COUNTERS).fillna(0, list(COUNTERS))
 
