@@ -11,13 +11,13 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import Batches, flat_bytes, limit_batch_size, offsets_of, portions
 from starloom.llm.corpus import doc_id, whole_text
-from starloom.llm.subwords import SPLIT_PATTERN, Encoder, parse_ranks, vocabulary_path
+from starloom.llm.splitting import Splitter
+from starloom.llm.subwords import Encoder, parse_ranks, vocabulary_path
 from starloom.llm.transducer import END, Merges, Transducer, Utf8Stream
 
 ENCODED = "doc_id bigint, ids array<int>"
@@ -61,10 +61,10 @@ class TransducerEncoder(Encoder):
 
     def __init__(self, merges: Merges) -> None:
         super().__init__(len(merges.tokens), by_word=True)
-        self._transducer, self._pattern = Transducer(merges), regex.compile(SPLIT_PATTERN)
+        self._transducer, self._splitter = Transducer(merges), Splitter()
 
     def _tokenize(self, words: list[bytes]) -> dict[bytes, bytes]:
-        feed, split = self._transducer.feed, self._pattern.findall
+        feed, split = self._transducer.feed, self._splitter.split
         return {
             word: b"".join([feed(chain(piece.encode(), [END])) for piece in split(word.decode(errors="replace"))])
             for word in words

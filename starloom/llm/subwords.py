@@ -12,6 +12,7 @@ import re
 from abc import ABC, abstractmethod
 from array import array
 from codecs import charmap_decode
+from functools import cache
 from itertools import chain, filterfalse
 from pathlib import Path
 
@@ -23,14 +24,14 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from starloom.llm.batches import as_bytes, binary_array, flat_bytes
+from starloom.llm.splitting import SPLIT_PATTERN, Splitter
+from starloom.llm.transducer import END, Merges, Transducer
 
 # A task forgets its words and their ids when they take this much memory.
 MEMORY_BYTES = 24 << 20
 WORDS_PER_CALL = 4096
 
-# How byte-level BPE splits a text before merging; rank files don't record it.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The matcher for that pattern overflows on endless words, so it gets this many characters at a time.
+# The matcher of tiktoken overflows on endless words, so longer ones than this go through the transducer.
 LONGEST_RANKED_WORD = 4096
 # A space and Latin letters in UTF-8. The pattern would not split them, so they can go straight to the merges.
 PLAIN_WORD = re.compile(rb" (?:[A-Za-z]{1,64}+|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]){1,64}+")
@@ -139,13 +140,14 @@ class JsonEncoder(Encoder):
 
 
 class RankEncoder(Encoder):
-    """Gives the ids of the ``tiktoken`` library, except that it cuts words of more than ``LONGEST_RANKED_WORD``."""
+    """Gives the ids of the ``tiktoken`` library, also for words that are too long for it."""
 
     def __init__(self, definition: str) -> None:
         ranks = parse_ranks(definition)
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         super().__init__(encoding.n_vocab, by_word=True)
         self._encode = encoding.encode_ordinary
+        self._machines = cache(lambda: (Splitter(), Transducer(Merges(ranks))))
         self._opens_word = np.isin(np.arange(self.size), [ranks[token] for token in ranks if token.startswith(b" ")])
 
     def _tokenize(self, words: list[bytes]) -> dict[bytes, bytes]:
@@ -156,10 +158,14 @@ class RankEncoder(Encoder):
         tokenized = dict(zip(plain, as_bytes(binary_array(ids, borders)), strict=True))
         for word in filterfalse(tokenized.__contains__, words):
             text = word.decode(errors="replace")
-            parts = (text[start : start + LONGEST_RANKED_WORD] for start in range(0, len(text), LONGEST_RANKED_WORD))
-            tokenized[word] = array("I", chain.from_iterable(map(self._encode, parts))).tobytes()
+            is_long = len(text) > LONGEST_RANKED_WORD
+            tokenized[word] = self._transduce(text) if is_long else array("I", self._encode(text)).tobytes()
         return tokenized
 
+    def _transduce(self, text: str) -> bytes:
+        splitter, transducer = self._machines()
+        return b"".join(transducer.feed(chain(piece.encode(), [END])) for piece in splitter.split(text))
+
 
 def _word_borders(data: np.ndarray) -> np.ndarray:
     """Places that the tokenizer cuts in any context, and where cutting first changes none of its other cuts."""

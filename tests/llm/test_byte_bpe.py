@@ -15,7 +15,7 @@ from pyspark.errors import PythonException
 
 from starloom.llm import queries
 from starloom.llm.byte_bpe import TransducerEncoder, compile_merges, decode_documents, encode_documents
-from starloom.llm.subwords import SPLIT_PATTERN
+from starloom.llm.splitting import SPLIT_PATTERN
 from starloom.llm.transducer import END, Merges, Transducer, Utf8Stream
 from tests.llm.corpora import bag, odd_rows, table
 
