@@ -1,10 +1,13 @@
 """Training a self-attention model on a corpus and scoring every document with it.
 
 Training is one pass over all training text by iterative parameter mixing (McDonald et al., 2010):
-replicas of the model learn from their own partitions, and Spark averages their changes. The pass is
+replicas of the model learn from their own share of rows, and Spark averages their changes. The pass is
 made in rounds that grow, because replicas drift apart fastest at the start. A task only reads a
 stored table and the round's weights, so a lost one is simply run again. Large rounds get more
 replicas instead of longer ones, which bounds the work that is lost with it.
+
+Hashes of a row's id and text decide its round, its replica and its place there. So the model
+depends neither on how the input is stored nor on the size of the cluster.
 """
 
 from __future__ import annotations
@@ -34,6 +37,8 @@ PORTION_BYTES = 2 << 20
 # The place under which replicas report how many subwords they learned from.
 TALLY = -1
 
+Rounds = Iterator[tuple[int, int, int]]
+
 
 def score_with_attention(
     docs: DataFrame,
@@ -41,14 +46,15 @@ def score_with_attention(
     vocabulary: Vocabulary,
     shape: Architecture = Architecture(),
     learning_rate: float = 0.08,
+    replicas: int = 12,
 ) -> DataFrame:
     """Per row: its ``key`` with the ``doc_id``, ``held_out``, ``n_subwords`` and ``score``.
 
     The model learns from all rows that are not ``held_out``. The score is its base-10 log
     probability of the text's subwords, with A to Z in lower case, and of the end that follows them.
     A null or empty text is just that end. Equal texts score alike, and repeated rows are learned
-    from as often as they occur. Without training rows all subwords are equally likely. The weights
-    depend a little on how the input is partitioned.
+    from as often as they occur. Without training rows all subwords are equally likely. Training
+    starts with ``replicas`` side by side, if there is enough text for a first round of each.
     """
     end_id = vocabulary.encoder().size
     id_type = np.min_scalar_type(end_id)
@@ -62,27 +68,30 @@ def score_with_attention(
     ids, totals = _sum_by_place(training, partial(_count, id_type=id_type))
     counts[ids] = totals
     model = AttentionModel(counts, shape)
-    _train(model, training, counts.sum(), id_type, learning_rate)
+    _train(model, training, training_rounds(int(counts.sum()), replicas), id_type, learning_rate)
 
     schema = f"{KEY_FIELD}, held_out boolean, n_subwords bigint, score double"
     return encoded.mapInArrow(partial(_score, model=model, id_type=id_type), schema)
 
 
-def _train(model: AttentionModel, training: DataFrame, total: float, id_type: np.dtype, learning_rate: float) -> None:
+def _train(model: AttentionModel, training: DataFrame, rounds: Rounds, id_type: np.dtype, learning_rate: float) -> None:
     draw, ids_before = F.shiftrightunsigned(F.xxhash64("key"), 11) / (1 << 53), 0
-    for start, end, replicas in training_rounds(int(total), training.sparkSession.sparkContext.defaultParallelism):
+    rounds = list(rounds)
+    total = sum(end - start for start, end, _ in rounds)
+    for start, end, replicas in rounds:
         steps_before = ids_before // (model.shape.batch * model.shape.window)
         learn = partial(_learn, model=model, id_type=id_type, learning_rate=learning_rate, steps_before=steps_before)
         share = training.filter((draw >= start / total) & (draw < end / total))
-        places, sums = _sum_by_place(share.coalesce(replicas), learn)
+        dealt = share.repartitionById(replicas, F.pmod(F.hash("key"), F.lit(replicas)))
+        places, sums = _sum_by_place(dealt.sortWithinPartitions(F.xxhash64("key"), "key"), learn)
         is_weight = places != TALLY
         model.weights[places[is_weight]] += sums[is_weight] / sums[~is_weight].sum()
         ids_before += (end - start) // replicas
 
 
-def training_rounds(total: int, cores: int) -> Iterator[tuple[int, int, int]]:
+def training_rounds(total: int, first_replicas: int) -> Rounds:
     """Consecutive ranges that together make up all ``total`` subwords, each with its number of replicas."""
-    replicas, start, size = max(1, min(cores, total // FIRST_ROUND_IDS)), 0, FIRST_ROUND_IDS
+    replicas, start, size = max(1, min(first_replicas, total // FIRST_ROUND_IDS)), 0, FIRST_ROUND_IDS
     while start < total:
         end = min(start + size * replicas, total)
         yield start, end, max(replicas, math.ceil((end - start) / LONGEST_TASK_IDS))

@@ -98,6 +98,20 @@ def test_replicas_learn_from_training_rows_only(spark, monkeypatch):
     assert (by_id[9001].n_subwords, by_id[9001].score) == (1, pytest.approx(by_id[9002].score))
 
 
+def test_scores_do_not_depend_on_the_layout_of_the_input(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FIRST_ROUND_IDS", 3000)
+    random, vocabulary = Random(14), Vocabulary(MULTILINGUAL_VOCABULARY)
+    rows = list(enumerate(prose(random, 40) for _ in range(100)))
+
+    def scores_of(docs):
+        held_out, shape = F.col("doc_id") < 10, Architecture(batch=8)
+        scored = language_model.score_with_attention(docs, held_out, vocabulary, shape, replicas=2)
+        return dict(scored.select("key.doc_id", "score").collect())
+
+    one_file, scattered = table(spark, rows).coalesce(1), table(spark, rows[::-1]).repartition(3)
+    assert scores_of(scattered) == pytest.approx(scores_of(one_file), rel=1e-5)
+
+
 @pytest.mark.parametrize("frequent_words", [0, 30, 10**6])
 def test_unigram_scores_equal_brute_force(spark, frequent_words):
     random = Random(12)
