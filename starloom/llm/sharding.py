@@ -17,8 +17,9 @@ def assign_shards(docs: DataFrame, shards: int, payload: Column | None = None, s
     A document's size is its UTF-8 bytes plus one for a separator, so a null or empty text has
     size 1. Documents are lined up by a hash of their text, which mixes the sources and puts equal
     texts side by side in order of id. The line is cut at equal byte targets, and a document goes
-    where its middle falls. Equal texts go together unless they outweigh both the largest document
-    and the share ``slack`` of a shard; no shard misses its target by more than the larger of the two.
+    where its middle falls. No shard misses its target by more than the tolerance: the share ``slack``
+    of a shard, or the largest document if that is more. So each cut may move by half of that, and a
+    group of equal texts, whatever its size, is split only by a cut that can reach neither of its ends.
 
     ``payload`` is carried along; by default it is the whole input row. Repeated rows and rows
     without an id get slots of their own. With very few or very long documents, shards may be empty.
@@ -36,15 +37,18 @@ def assign_shards(docs: DataFrame, shards: int, payload: Column | None = None, s
     lined_up = materialize(with_prefix_sums(sized, ["content", "doc_id"], "size"))
     release(sized)
 
-    kept_together = (
+    groups = (
         lined_up.groupBy("content")
         .agg(F.min("sum_before").alias("start"), F.sum("size").alias("bytes"), F.count("*").alias("copies"))
-        .filter((F.col("copies") > 1) & (F.col("bytes") <= max(figures["largest"] or 0, slack * total / shards)))
-        .select("content", (F.col("start") + F.col("bytes") / 2).alias("middle"))
+        .filter(F.col("copies") > 1)
+        .drop("copies")
     )
-    middle = F.coalesce("middle", F.col("sum_before") + F.col("size") / 2)
+    # Copies within reach of an end of their group count as standing at one place, so no cut parts them.
+    reach = F.least(F.lit(float(max(figures["largest"] or 0, slack * total / shards))), "bytes") / 2
+    lowest, highest = F.col("start") + reach, F.col("start") + F.col("bytes") - reach
+    middle = F.least(F.greatest(F.col("sum_before") + F.col("size") / 2, lowest), highest)
     shard = F.least(F.floor(middle * shards / total), F.lit(shards - 1)).cast("int")
-    cut = lookup(lined_up, kept_together, "content", "left").withColumn("shard", shard)
+    cut = lookup(lined_up, groups, "content", "left").withColumn("shard", shard)
 
     firsts = cut.groupBy("shard").agg(F.min("rows_before").alias("first"))
     slot = (F.col("rows_before") - F.col("first")).alias("slot")

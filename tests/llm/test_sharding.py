@@ -3,6 +3,8 @@
 from itertools import accumulate
 from random import Random
 
+import pytest
+
 from starloom.llm.prefix_sums import with_prefix_sums
 from starloom.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import bag, odd_rows, prose, table
@@ -30,6 +32,31 @@ def test_shards_are_balanced_even_if_a_third_of_the_rows_are_copies(spark, many_
     assert len(homes) == len({text for text, _ in homes})
 
 
+@pytest.mark.parametrize(("slack", "sizes"), [(0.49, [40, 40, 40]), (0.51, [30, 60, 30])])
+def test_a_group_is_split_only_by_a_cut_that_cannot_reach_its_ends(spark, slack, sizes):
+    # Both cuts lie ten rows, a quarter of a shard, inside a group of thirty.
+    placed = assign_shards(table(spark, list(enumerate("abcd" * 30))), 3, slack=slack)
+    assert [count for _, count in sorted(bag(placed.select("shard")).items())] == sizes
+
+
+def test_shards_equal_moving_each_cut_by_hand(spark):
+    random, shards = Random(12), 17
+    texts = [text for _ in range(60) for text in [prose(random, random.randint(1, 9))] * random.choice([1, 2, 9, 40])]
+    placed = assign_shards(table(spark, list(enumerate(texts))), shards, slack=0.3).orderBy("shard", "slot").collect()
+    *starts, total = accumulate((row.size for row in placed), initial=0)
+    line = [row.payload.text for row in placed]
+    borders = [starts[at] for at, text in enumerate(line) if not at or text != line[at - 1]] + [total]
+    assert len(borders) == len(set(texts)) + 1
+
+    cuts = []
+    for target in (total * shard / shards for shard in range(1, shards)):
+        nearest = min(borders, key=lambda border: abs(border - target))
+        cuts.append(nearest if abs(nearest - target) < 0.3 * total / shards / 2 else target)
+    assert 0 < len(set(cuts) & set(borders)) < len(cuts)
+    expected = [sum(cut <= start + row.size / 2 for cut in cuts) for row, start in zip(placed, starts)]
+    assert [row.shard for row in placed] == expected
+
+
 def test_written_shards_hold_all_rows_whole(spark, tmp_path):
     docs = table(spark, odd_rows())
     write_shards(docs, 40, str(tmp_path / "shards"))
