@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import doc_id, lowest_id_first, whole_text
-from starloom.llm.joins import lookup, single_bit
-from starloom.sources.scratch import materialize, materialize_measured
+from starloom.llm.joins import lookup, sift, single_bit
+from starloom.sources.scratch import materialize, materialize_measured, release
 
 # A block has four lanes, each a 64-bit sum of fifteen 4-bit counters. A hash picks one counter per lane.
 LANES = 4
@@ -55,12 +55,15 @@ def drop_exact_duplicates(docs: DataFrame, filter_words: int = FILTER_WORDS) ->
     """Exactly one row of ``docs`` for each text: that with the lowest id, null ids last.
 
     Null and empty texts are equal, and a repeated row stays once. Between different rows with equal
-    ids and texts, a hash of the whole row decides.
+    ids and texts, a hash of the whole row decides. The filter works on a stored table of ids and
+    hashes, so only the texts that it suspects are hashed a second time.
     """
-    hashed = docs.select(doc_id(), text_digest(), F.struct("*").alias("row"))
-    suspects, unique = _split_by_filter(hashed, docs.count(), filter_words)
+    hashed, figures = materialize_measured(docs.select(doc_id(), text_digest()))
+    suspected_ids = materialize(_split_by_filter(hashed, figures["rows"], filter_words)[0].select("doc_id"))
+    release(hashed)
+    suspects, unique = sift(docs.select(doc_id(), whole_text(), F.struct("*").alias("row")), suspected_ids, "doc_id")
     precedence = lowest_id_first(F.col("doc_id"), F.xxhash64(F.col("row").cast("string")))
-    firsts = suspects.groupBy("text_sha256").agg(F.min_by("row", precedence).alias("row"))
+    firsts = suspects.groupBy(text_digest()).agg(F.min_by("row", precedence).alias("row"))
     return unique.select("row").unionByName(firsts.select("row")).select("row.*")
 
 
