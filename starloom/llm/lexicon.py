@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import ahocorasick
@@ -64,8 +64,9 @@ HOMOGLYPHS = {
     "y": "уγ",
 }
 TO_LATIN = str.maketrans({glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs})
-# Digits and signs that are written for letters.
-TO_LETTERS = str.maketrans("01345789@$!", "oieastbgasi")
+# Digits and signs that are written for letters, and the digit that is written for both i and l.
+TO_LETTERS = str.maketrans("0345789@$!", "oeastbgasi")
+I_OR_L = "1"
 
 FOREIGN = re.compile(f"[{''.join(HOMOGLYPHS.values())}]+")
 # Accents, once they are split off, and characters without width.
@@ -78,14 +79,14 @@ def fold(text: str) -> str:
     """The words of a text in plain lower-case letters, with one space before, between and after them.
 
     Accents, homoglyphs and digits or signs written for letters are undone; numbers stay. As ``1``
-    stands for both ``i`` and ``l``, all three become ``i``.
+    stands for both ``i`` and ``l``, it stays too, and :class:`Matcher` reads it as either.
     """
     text = unicodedata.normalize("NFKD", text).casefold()
     if not text.isascii():
         text = FOREIGN.sub(lambda found: found[0].translate(TO_LATIN), INVISIBLE.sub("", text))
     words = SPELLED_WORD.findall(text)
     spelled = [word if word.isalpha() or word.isdigit() else word.translate(TO_LETTERS) for word in words]
-    return " ".join(["", *spelled, ""]).replace("l", "i")
+    return " ".join(["", *spelled, ""])
 
 
 @dataclass(frozen=True)
@@ -106,21 +107,41 @@ class Lexicon:
 
 
 class Matcher:
-    """Finds all entries and exceptions of a lexicon in one pass over a folded text."""
+    """Finds all entries and exceptions of a lexicon in one pass over a folded text.
+
+    The automaton cannot tell ``i``, ``l`` and ``1`` apart. What it finds counts only if the two
+    letters stand where the entry has them, so ``1oser`` is ``loser`` but ``fall`` is not ``fail``.
+    """
 
     def __init__(self, lexicon: Lexicon) -> None:
         self._automaton = ahocorasick.Automaton()
         for entry, weight in {**lexicon.weights, **dict.fromkeys(lexicon.exceptions)}.items():
-            self._automaton.add_word(entry, (weight, entry))
+            self._automaton.add_word(_blurred(entry), (*self._automaton.get(_blurred(entry), ()), (weight, entry)))
         self._automaton.make_automaton()
 
     def hits(self, folded: str) -> list[tuple[float, str]]:
         """The heaviest (weight, entry) at each word that starts one, unless an exception covers that word."""
         heaviest, excused = {}, set()
-        for last, (weight, entry) in self._automaton.iter(folded) if len(self._automaton) else ():
-            start = last - len(entry) + 1
+        for start, weight, entry in self._occurrences(folded):
             if weight is None:
-                excused.update(range(start, last))
+                excused.update(range(start, start + len(entry) - 1))
             else:
                 heaviest[start] = max((weight, entry), heaviest.get(start, (0.0, "")))
         return [hit for start, hit in heaviest.items() if start not in excused]
+
+    def _occurrences(self, folded: str) -> Iterator[tuple[int, float | None, str]]:
+        for last, lookalikes in self._automaton.iter(_blurred(folded)) if len(self._automaton) else ():
+            for weight, entry in lookalikes:
+                start = last - len(entry) + 1
+                if _reads_as(folded[start : last + 1], entry):
+                    yield start, weight, entry
+
+
+def _blurred(folded: str) -> str:
+    return folded.replace("i", I_OR_L).replace("l", I_OR_L)
+
+
+def _reads_as(written: str, entry: str) -> bool:
+    if written == entry:
+        return True
+    return not written.strip().isdigit() and all(a == b or I_OR_L in (a, b) for a, b in zip(written, entry))

@@ -28,12 +28,15 @@ from tests.support.compare import assert_same_rows
     ],
 )
 def test_disguises_fold_to_the_plain_word(disguise):
-    assert fold(disguise) == " idiot "
+    assert fold(disguise).replace("1", "i") == " idiot "
+    assert Matcher(Lexicon.of()).hits(fold(disguise)) == [(1.0, " idiot ")]
 
 
 def test_numbers_stay_and_a_one_may_be_either_letter():
     assert fold("room 455") == " room 455 "
-    assert fold("1oser") == fold("loser")
+    matcher = Matcher(Lexicon.of({"loser": 0.7, "fail": 0.5, "fall": 0.1, "mail": 0.3, "ill": 0.2}))
+    assert matcher.hits(fold("1oser fa11 111")) == [(0.7, " loser "), (0.5, " fail ")]
+    assert matcher.hits(fold("fall mall fail")) == [(0.1, " fall "), (0.5, " fail ")]
 
 
 def test_entries_match_whole_words_or_stems_outside_exceptions():
