@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import WORD, row_key, whole_text, words_of
-from starloom.llm.joins import group_key, join_by_size, lookup, sift, store_sized
-from starloom.llm.robust_distance import chi_square_quantile, fit_mcd, with_squared_distance
+from starloom.llm.joins import group_key, lookup, sift
+from starloom.llm.robust_distance import chi_square_quantile, fit_mcd, shrink, with_squared_distance
 from starloom.sources.scratch import materialize, release
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_non_letters")
+# The cohort that all documents belong to.
+CORPUS = 0
 
 # The statistics, each with its least spread: a difference that is unremarkable even where all
 # documents agree. The arcsine of its root makes a share vary alike near 0 and in the middle.
@@ -40,15 +42,15 @@ class QualityRules:
     The fixed tests fail it below ``min_words``, or if more than ``max_repeat_percent`` of its words
     stand in repeated three-word windows. The others are fitted with the inner share ``support``
     and rejected beyond the distance within which the share ``coverage`` of a normal population lies.
-    A language and source with fewer than ``min_cohort`` of them is judged by its whole language,
-    and a language with fewer by the whole corpus.
+    The fit of a language and source is drawn towards that of its whole language, and that towards
+    the corpus's: halfway at ``even_cohort`` different vectors, more below and less above.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     support: float = 0.6
     coverage: float = 1 - 1e-8
-    min_cohort: int = 50
+    even_cohort: int = 20
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -75,28 +77,25 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     counted = materialize(_text_counts(docs)).withColumns({"base_failed": failed, **coordinates})
 
     vectors = materialize(counted.filter(~failed).select("origin", "language", *coordinates).distinct())
-    cohorts, cohort_bytes = store_sized(_cohorts(vectors, rules.min_cohort))
-    offered = vectors.select(F.explode(F.array("origin", "language", F.lit(0))).alias("cohort"), *coordinates)
-    points = materialize(join_by_size(offered, cohorts.select("cohort").distinct(), "cohort", "inner", cohort_bytes))
-    models = fit_mcd(points, [spread for _, spread in FEATURES], rules.support)
-    release(vectors, points)
-
-    assigned = join_by_size(counted, cohorts, "origin", "left", cohort_bytes)
-    measured = with_squared_distance(lookup(assigned, models, "cohort", "left"), len(FEATURES))
+    points = vectors.select(F.explode(F.array("origin", "language", F.lit(CORPUS))).alias("cohort"), *coordinates)
+    fits = materialize(fit_mcd(points, [spread for _, spread in FEATURES], rules.support))
+    languages = shrink(fits, fits, _lineage(vectors, "language", F.lit(CORPUS), rules.even_cohort))
+    origins = shrink(fits, languages, _lineage(vectors, "origin", F.col("language"), rules.even_cohort))
+    assigned = lookup(counted, origins.withColumnRenamed("cohort", "origin"), "origin", "left")
+    release(vectors, fits)
+
+    measured = with_squared_distance(assigned, len(FEATURES))
     usual = F.col("squared_distance") <= chi_square_quantile(rules.coverage, len(FEATURES))
     return measured.withColumns({"distance": F.round(F.sqrt("squared_distance"), 6), "kept": ~failed & usual})
 
 
-def _cohorts(vectors: DataFrame, min_cohort: int) -> DataFrame:
-    """The ``cohort`` that judges each ``origin``: itself, its language, or 0 for the whole corpus."""
-    origins = vectors.groupBy("origin", "language").count()
-    languages = vectors.groupBy("language").agg(F.count("*").alias("in_language"))
-    cohort = (
-        F.when(F.col("count") >= min_cohort, F.col("origin"))
-        .when(F.col("in_language") >= min_cohort, F.col("language"))
-        .otherwise(0)
-    )
-    return origins.join(languages, "language").select("origin", cohort.alias("cohort"))
+def _lineage(vectors: DataFrame, cohort: str, parent: Column, even_cohort: int) -> DataFrame:
+    """Each ``cohort`` with its ``parent`` and the ``trust`` in its own fit.
+
+    Trust starts with the square of the size, since a handful of junk would otherwise vouch for itself.
+    """
+    trust = 1 / (1 + (even_cohort / F.count("*")) ** 2)
+    return vectors.groupBy(F.col(cohort).alias("cohort")).agg(F.max(parent).alias("parent"), trust.alias("trust"))
 
 
 def _text_counts(docs: DataFrame) -> DataFrame:

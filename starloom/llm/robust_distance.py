@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.joins import join_by_size, store_sized
+from starloom.llm.joins import join_by_size, lookup, store_sized
 from starloom.sources.scratch import materialize_measured, release
 
 FIT = ["cohort", "start"]
@@ -71,6 +71,19 @@ def fit_mcd(points: DataFrame, least_spreads: Sequence[float], support: float) -
     return models.groupBy("cohort").agg(best.alias("best")).select("cohort", "best.*")
 
 
+def shrink(models: DataFrame, parents: DataFrame, lineage: DataFrame) -> DataFrame:
+    """For each (``cohort``, ``parent``, ``trust``): that share of the cohort's model plus the rest of its parent's.
+
+    Centres and Cholesky factors are averaged, which again gives the factor of a covariance.
+    """
+    names = [name for name in models.columns if name not in ("cohort", "log_det")]
+    own = models.select("cohort", F.struct(*names).alias("own"))
+    inherited = parents.select(F.col("cohort").alias("parent"), *names)
+    blended = [f"trust * own.{name} + (1 - trust) * {name} AS {name}" for name in names]
+    children = lineage.withColumn("parent", F.col("parent").cast("bigint")).join(own, "cohort")
+    return lookup(children, inherited, "parent").selectExpr("cohort", *blended)
+
+
 def with_squared_distance(rows: DataFrame, size: int) -> DataFrame:
     """Add the squared Mahalanobis distance to rows that hold a point and a model."""
     solved = rows

@@ -67,6 +67,17 @@ def test_a_text_of_mostly_duplicate_lines_is_an_outlier(spark):
     assert {row.doc_id for row in judged if not row.kept} == {1007, 1016, 1046}
 
 
+def test_a_cohort_gains_its_own_norm_gradually(spark):
+    random, sizes = Random(9), (1, 10, 19, 20, 21, 49, 50, 51)
+    telegrams = [prose(random, 90).upper() for _ in range(max(sizes))]
+    rows = [(at, prose(random, 90)) for at in range(1000, 1500)]
+    rows += [(None if at else size, telegrams[at], "en", f"wire {size}") for size in sizes for at in range(size)]
+    judged = judge_quality(table(spark, rows)).filter("doc_id < 1000")
+    distance = dict(judged.select("doc_id", "distance").collect())
+    assert distance[1] > distance[10] > distance[20] > 7 > distance[50]
+    assert all(abs(distance[size] - distance[size + 1]) < 1 for size in (19, 20, 49, 50))
+
+
 def test_labelled_clean_texts_stay_and_junk_goes(spark, tables_named):
     folder = tables_named("sf0.1")
     judged = judge_quality(read_corpus(spark, folder)).join(read_corpus(spark, folder, "labels"), "doc_id")
