@@ -4,7 +4,8 @@ Every stage takes (spark, docs, sf_dir) and works on all that the stage before i
 last return the columns of ``docs``, further ones included, whatever their names. A null text counts
 as empty, texts of any length are taken whole, and an empty table gives an empty result.
 
-Run it as ``python corpus_pipeline.py INPUT_DIR RESULT_DIR``, or through ``spark-submit``.
+Run it as ``python corpus_pipeline.py INPUT_DIR RESULT_DIR``, or through ``spark-submit``. That
+writes one row per sequence, with its token ids as little-endian unsigned 32-bit numbers.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from starloom.llm.exact_dedup import drop_exact_duplicates
 from starloom.llm.minhash import Similarity
 from starloom.llm.mixing import mix_sources
 from starloom.llm.near_dedup import drop_near_duplicates
+from starloom.llm.packing import assemble_sequences, pack_documents
 from starloom.llm.quality import drop_low_quality
-from starloom.llm.queries import TRAINING_MIXTURE, sequence_layout
+from starloom.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, TRAINING_MIXTURE, VOCABULARY
+from starloom.llm.subwords import Vocabulary
 from starloom.session import build_session
 from starloom.sources.scratch import materialize, release
 
@@ -45,8 +48,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeated or not, in a sequence of at most 2,048 tokens."""
-    return sequence_layout(docs)
+    """Place every piece of every row, repeated or not, with its token ids in a sequence of at most 2,048 tokens."""
+    return pack_documents(docs, Vocabulary(VOCABULARY), SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
 STAGES = [
@@ -70,6 +73,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("input_dir", help="the folder that holds documents.parquet")
-    parser.add_argument("result_dir", help="a new folder for the result as Parquet")
+    parser.add_argument("result_dir", help="a new folder for the sequences as Parquet")
     options = parser.parse_args()
-    run(build_session(), options.input_dir).write.parquet(options.result_dir)
+    assemble_sequences(run(build_session(), options.input_dir)).write.parquet(options.result_dir)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.batches import Batches, binary_array, limit_batch_size, portions, unfold
 from starloom.llm.corpus import doc_id, whole_text
+from starloom.llm.joins import group_key, lookup
 from starloom.llm.subwords import Vocabulary
 from starloom.operators.ordering import number_rows
 from starloom.sources.scratch import materialize, release
@@ -84,9 +85,26 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: int) -> DataFrame:
+    """:func:`token_pieces` with their ``ids_crc32``, their places from :func:`pack_pieces`, and a ``copy`` number.
+
+    Rows with one id, null too, are copies 0, 1 and so on, which makes (doc_id, copy, piece) unique.
+    If such rows differ in text, a copy may hold pieces of several of them. Places are found without
+    the token ids, which are written once and shuffled once.
+    """
+    pieces = token_pieces(docs, vocabulary, capacity, end_id).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = materialize(pieces.withColumn("tag", F.monotonically_increasing_id()), "zstd")
+    places = _with_copy_numbers(pack_pieces(pieces.drop("ids"), capacity))
+    return places.hint("shuffle_hash").join(pieces.select("tag", "ids"), "tag").drop("tag")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id``: its ``length``, all its ``ids``, and the (offset, doc_id, piece) of its ``pieces``."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "ids")))
+    """Per ``sequence_id``: its ``length``, all its ``ids``, and the (offset, doc_id, piece) of its ``pieces``.
+
+    Pieces that have a ``copy`` number keep it.
+    """
+    origin = [name for name in ("doc_id", "piece", "copy") if name in packed.columns]
+    in_order = F.sort_array(F.collect_list(F.struct("offset", *origin, "ids")))
     gathered = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order.alias("pieces"))
     return gathered.select(
         "sequence_id",
@@ -136,6 +154,15 @@ def fullest_combination(available: Mapping[int, int], room: int) -> Counter[int]
     return chosen
 
 
+def _with_copy_numbers(places: DataFrame) -> DataFrame:
+    """Count the pieces with equal ``doc_id`` and ``piece`` from 0, in the order of their places."""
+    lined_up = number_rows(places, ["doc_id", "piece", "sequence_id", "offset"], "number")
+    lined_up = lined_up.withColumn("alike", group_key("doc_id", "piece"))
+    firsts = lined_up.groupBy("alike").agg(F.when(F.count("*") > 1, F.min("number")).alias("first")).dropna()
+    copy = F.coalesce(F.col("number") - F.col("first"), F.lit(0))
+    return lookup(lined_up, firsts, "alike", "left").select(*places.columns, copy.alias("copy"))
+
+
 def _places(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
     """The ``PLAN_COLUMNS`` of each length in each pattern, for pieces numbered from 0 in order of length."""
     lengths = sorted(counts)

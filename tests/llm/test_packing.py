@@ -46,6 +46,20 @@ def test_no_subset_is_fuller_than_the_one_found():
         assert sum(chosen.elements()) == max(total for total in sums if total <= room)
 
 
+def test_every_sequence_is_the_fullest_that_the_remaining_pieces_allow():
+    random = Random(15)
+    for _ in range(100):
+        left = Counter(random.choices(range(1, 31), k=10))
+        for pattern, repeats in minimum_slack_patterns(dict(left), 30):
+            for _ in range(repeats):
+                *others, longest = sorted(left.elements())
+                sums = (longest + sum(subset) for size in range(10) for subset in combinations(others, size))
+                assert pattern <= left and longest in pattern
+                assert sum(pattern.elements()) == max(total for total in sums if total <= 30)
+                left -= pattern
+        assert not left
+
+
 def test_patterns_fill_what_a_greedy_packing_cannot():
     patterns = list(minimum_slack_patterns({11: 10**9, 8: 2 * 10**9, 5: 10**9, 4: 2 * 10**9}, 20))
     assert patterns == [({11: 1, 5: 1, 4: 1}, 10**9), ({8: 2, 4: 1}, 10**9)]

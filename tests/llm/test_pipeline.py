@@ -1,17 +1,35 @@
 """The stages one after the other, and every report on empty tables."""
 
+from collections import defaultdict
 from random import Random
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from starloom.llm import queries
+from starloom.llm.packing import assemble_sequences
+from starloom.llm.subwords import Vocabulary
 from starloom.sources.scratch import materialize
 from tests.llm.corpora import bag, edited, odd_rows, prose, table
 
 REPORTS = [report for name, report in vars(queries).items() if name.endswith("_report")]
 
 
+def texts_in(sequences):
+    """The (doc_id, text) of every copy of a document, decoded from the sequences alone."""
+    tokenizer, copies = Tokenizer.from_str(Vocabulary(queries.VOCABULARY).definition), defaultdict(dict)
+    for sequence in sequences:
+        parts = np.split(np.frombuffer(sequence.ids, "<u4"), [piece.offset for piece in sequence.pieces[1:]])
+        for piece, ids in zip(sequence.pieces, parts):
+            copies[piece.doc_id, piece.copy][piece.piece] = ids.tolist()
+    for (doc_id, _), pieces in copies.items():
+        *ids, end = [token for number in range(len(pieces)) for token in pieces[number]]
+        assert end == queries.END_OF_DOCUMENT
+        yield doc_id, tokenizer.decode(ids)
+
+
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
     random = Random(13)
     clean = [(at, prose(random, 200), "en", f"source {at % 4}") for at in range(80)]
@@ -29,6 +47,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
     assert distinct - unlike == bag([[102]])
     assert mixed.keys() <= unlike.keys() and mixed.total() > unlike.total()
     assert bag(packed.filter("piece = 0").select("doc_id")) == mixed
+    assert bag(texts_in(assemble_sequences(packed).collect())) == bag(kept[-1].select("doc_id", "text"))
 
 
 @pytest.fixture(scope="module")
