@@ -55,6 +55,7 @@ def empty_corpus(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty_corpus")
     table(spark, []).write.parquet(f"{folder}/documents.parquet")
     spark.range(0).selectExpr("id AS doc_id", "0 AS toxic").write.parquet(f"{folder}/labels.parquet")
+    spark.range(0).selectExpr("id AS item_id", "'' AS text").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
