@@ -2,36 +2,56 @@
 
 Each document becomes a vector of transformed text statistics. A minimum covariance determinant
 estimate finds what is usual for its language and source without being misled by the junk among
-them, and documents too far from that in Mahalanobis distance are rejected.
+them, and documents too far from that in Mahalanobis distance are rejected. A short text's
+statistics are partly chance, so its own sampling error is allowed for; the longer a text, the more
+the fitted covariance alone decides.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import WORD, row_key, whole_text, words_of
 from starloom.llm.joins import group_key, lookup, sift
-from starloom.llm.robust_distance import chi_square_quantile, fit_mcd, shrink, with_squared_distance
-from starloom.sources.scratch import materialize, release
+from starloom.llm.robust_distance import (
+    chi_square_quantile,
+    fit_mcd,
+    reweight,
+    shrink,
+    with_noise,
+    with_squared_distance,
+)
+from starloom.sources.scratch import materialize, materialize_measured, release
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_non_letters")
 # The cohort that all documents belong to.
 CORPUS = 0
+# The ridge is this share of the corpus's mean sampling variance, which is 1 / (4 n) for n things counted.
+RIDGE_SHARE = 0.25
+
+
+class Feature(NamedTuple):
+    """A statistic, the count of the ``units`` in which it moves, and its variance by ``chance`` within one text."""
+
+    formula: str
+    units: str
+    chance: str
 
-# The statistics, each with its least spread: a difference that is unremarkable even where all
-# documents agree. The arcsine of its root makes a share vary alike near 0 and in the middle.
-# Where lines seldom repeat, a text is an outlier once half of them are duplicates, but not at a third.
-# Repeated words have a fixed test of their own, so here they only add to the distance.
+
+# The arcsine of its root makes a share vary alike near 0 and in the middle. Capitals and digits come
+# in whole words, so their chance is that of words. Text is repeated by the line, and never by chance.
 FEATURES = (
-    ("ln(word_chars / n_words)", 0.07),
-    ("asin(sqrt(n_symbols / word_chars))", 0.03),
-    ("asin(sqrt(n_upper / word_chars))", 0.06),
-    ("asin(sqrt(n_non_letters / word_chars))", 0.07),
-    ("asin(sqrt(n_repeat_words / n_words))", 0.2),
-    ("asin(sqrt(n_dup_lines / n_lines))", 0.11),
+    Feature("ln(word_chars / n_words)", "word_chars", "0.25D / n_words"),
+    Feature("asin(sqrt(n_symbols / word_chars))", "word_chars", "0.25D / word_chars"),
+    Feature("asin(sqrt(n_upper / word_chars))", "word_chars", "0.25D / n_words"),
+    Feature("asin(sqrt(n_non_letters / word_chars))", "word_chars", "0.25D / n_words"),
+    Feature("asin(sqrt(n_repeat_words / n_words))", "n_lines", "0D"),
+    Feature("asin(sqrt(n_dup_lines / n_lines))", "n_lines", "0D"),
 )
 
 
@@ -73,22 +93,32 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     words = F.col("n_words")
     failed = (words < max(rules.min_words, 1)) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
-    coordinates = {f"x{at}": F.when(~failed, F.expr(formula)) for at, (formula, _) in enumerate(FEATURES)}
+    coordinates = {f"x{at}": F.when(~failed, F.expr(feature.formula)) for at, feature in enumerate(FEATURES)}
     counted = materialize(_text_counts(docs)).withColumns({"base_failed": failed, **coordinates})
 
-    vectors = materialize(counted.filter(~failed).select("origin", "language", *coordinates).distinct())
+    vectors, least_spreads = _distinct_vectors(counted.filter(~failed), list(coordinates))
     points = vectors.select(F.explode(F.array("origin", "language", F.lit(CORPUS))).alias("cohort"), *coordinates)
-    fits = materialize(fit_mcd(points, [spread for _, spread in FEATURES], rules.support))
+    fits = materialize(reweight(points, fit_mcd(points, least_spreads, rules.support), least_spreads))
     languages = shrink(fits, fits, _lineage(vectors, "language", F.lit(CORPUS), rules.even_cohort))
     origins = shrink(fits, languages, _lineage(vectors, "origin", F.col("language"), rules.even_cohort))
     assigned = lookup(counted, origins.withColumnRenamed("cohort", "origin"), "origin", "left")
     release(vectors, fits)
 
-    measured = with_squared_distance(assigned, len(FEATURES))
+    chances = [f"if(base_failed, NULL, {feature.chance})" for feature in FEATURES]
+    measured = with_squared_distance(with_noise(assigned, chances), len(FEATURES))
     usual = F.col("squared_distance") <= chi_square_quantile(rules.coverage, len(FEATURES))
     return measured.withColumns({"distance": F.round(F.sqrt("squared_distance"), 6), "kept": ~failed & usual})
 
 
+def _distinct_vectors(counted: DataFrame, coordinates: list[str]) -> tuple[DataFrame, list[float]]:
+    """Store each origin's different vectors, and derive from them the least spread of every feature."""
+    units = sorted({feature.units for feature in FEATURES})
+    vectors = counted.groupBy("origin", "language", *coordinates).agg(*[F.min(name).alias(name) for name in units])
+    vectors, variances = materialize_measured(vectors, **{name: F.avg(0.25 / F.col(name)) for name in units})
+    # Rounding keeps the order of summation out of the verdicts.
+    return vectors, [round(math.sqrt(RIDGE_SHARE * (variances[feature.units] or 1)), 8) for feature in FEATURES]
+
+
 def _lineage(vectors: DataFrame, cohort: str, parent: Column, even_cohort: int) -> DataFrame:
     """Each ``cohort`` with its ``parent`` and the ``trust`` in its own fit.
 

@@ -3,7 +3,7 @@
 Concentration steps (Rousseeuw and Van Driessen, 1999) refit each cohort to the share of its points
 that lie closest to the previous fit, until no determinant falls any more. Two deterministic starts
 run side by side and the lower determinant wins. As in the regularised MCD of Boudt et al. (2020), a
-fixed diagonal is added to every covariance, so constant features leave it invertible.
+small ridge is added to every covariance, so constant features leave it invertible.
 
 Points have a bigint ``cohort`` and coordinates ``x0``, ``x1`` and so on. A model has the centre
 ``m0``, ``m1``, ... and the Cholesky factor ``l0_0``, ``l1_0``, ... of its covariance. Every step
@@ -46,13 +46,12 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 def fit_mcd(points: DataFrame, least_spreads: Sequence[float], support: float) -> DataFrame:
     """One model per cohort, fitted to the most concentrated share ``support`` of its points.
 
-    ``least_spreads`` are the standard deviations that the added diagonal stands for. Points that
+    ``least_spreads`` are the standard deviations that the ridge stands for. Points that
     tie with the last one inside are inside too.
     """
-    size = len(least_spreads)
-    # The inner share of a normal sample is narrower than the whole by this factor.
-    widening = support / chi_square_share(chi_square_quantile(support, size), size + 2)
-    models, model_bytes = store_sized(_factorized(_starts(points, least_spreads), least_spreads, 1.0))
+    size, ridge = len(least_spreads), _ridge(least_spreads)
+    widening = _widening(support, size)
+    models, model_bytes = store_sized(_factorized(_starts(points, least_spreads), ridge))
     both_ways = points.withColumn("start", F.explode(F.array(F.lit(0), F.lit(1))))
     gain = math.inf
     while gain >= SETTLED:
@@ -61,7 +60,7 @@ def fit_mcd(points: DataFrame, least_spreads: Sequence[float], support: float) -
         edges = measured.groupBy(FIT).agg(F.percentile("ring", support).alias("edge"))
         inside = join_by_size(measured, edges, FIT, "left", model_bytes).filter("coalesce(ring <= edge, false)")
         moments = inside.groupBy(FIT).agg(F.max("log_det").alias("previous"), *map(F.expr, _moments(size)))
-        earlier, refitted = models, _factorized(moments, least_spreads, widening)
+        earlier, refitted = models, _factorized(moments, ridge, widening)
         models, figures = materialize_measured(refitted, gain=F.max(F.col("previous") - F.col("log_det")))
         release(earlier)
         # The starts are no fits to a subset, so the first step's gain says nothing.
@@ -71,6 +70,31 @@ def fit_mcd(points: DataFrame, least_spreads: Sequence[float], support: float) -
     return models.groupBy("cohort").agg(best.alias("best")).select("cohort", "best.*")
 
 
+def reweight(
+    points: DataFrame, models: DataFrame, least_spreads: Sequence[float], coverage: float = 0.975
+) -> DataFrame:
+    """Refit each cohort to all its points within the ellipsoid that holds ``coverage`` of its model.
+
+    The MCD leaves out many ordinary points. Taking them back makes the fit more precise and no less robust.
+    """
+    size = len(least_spreads)
+    measured = with_squared_distance(lookup(points, models, "cohort"), size)
+    ordinary = (F.col("squared_distance") <= chi_square_quantile(coverage, size)).alias("ordinary")
+    # As a filter, the distance would be pushed into the join with all its steps spelled out.
+    moments = measured.groupBy("cohort", ordinary).agg(*map(F.expr, _moments(size)))
+    chosen = F.max_by(F.struct(*moments.columns[2:]), "ordinary").alias("chosen")
+    moments = moments.groupBy("cohort").agg(chosen).select("cohort", "chosen.*")
+    return _factorized(moments, _ridge(least_spreads), _widening(coverage, size))
+
+
+def with_noise(rows: DataFrame, variances: Sequence[str]) -> DataFrame:
+    """Widen each row's model by its own point's independent errors, whose ``variances`` are SQL expressions."""
+    cells = _triangle(len(variances))
+    products = [" + ".join(f"l{i}_{k} * l{j}_{k}" for k in range(j + 1)) + f" AS c{i}_{j}" for i, j in cells]
+    covariances = rows.selectExpr("*", *products).drop("log_det", *[f"l{i}_{j}" for i, j in cells])
+    return _factorized(covariances, variances)
+
+
 def shrink(models: DataFrame, parents: DataFrame, lineage: DataFrame) -> DataFrame:
     """For each (``cohort``, ``parent``, ``trust``): that share of the cohort's model plus the rest of its parent's.
 
@@ -98,6 +122,15 @@ def _triangle(size: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(size) for j in range(i + 1)]
 
 
+def _ridge(least_spreads: Sequence[float]) -> list[str]:
+    return [f"{spread**2}D" for spread in least_spreads]
+
+
+def _widening(share: float, size: int) -> float:
+    """The factor by which the covariance of this inner share of a normal sample is below that of the whole."""
+    return share / chi_square_share(chi_square_quantile(share, size), size + 2)
+
+
 def _moments(size: int) -> list[str]:
     means = [f"avg(x{i}) AS m{i}" for i in range(size)]
     return means + [f"avg(x{i} * x{j}) - avg(x{i}) * avg(x{j}) AS c{i}_{j}" for i, j in _triangle(size)]
@@ -117,15 +150,15 @@ def _starts(points: DataFrame, least_spreads: Sequence[float]) -> DataFrame:
     )
 
 
-def _factorized(moments: DataFrame, least_spreads: Sequence[float], widening: float) -> DataFrame:
-    """Replace the covariances by the Cholesky factor and ``log_det`` of their widened, regularised form."""
-    size = len(least_spreads)
+def _factorized(moments: DataFrame, diagonal: Sequence[str], widening: float = 1.0) -> DataFrame:
+    """Replace the covariances by the Cholesky factor and ``log_det`` of their widened form plus a ``diagonal``."""
+    size = len(diagonal)
 
     def remaining(i: int, j: int) -> str:
         return f"{widening}D * c{i}_{j}" + "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
 
-    for j, spread in enumerate(least_spreads):
-        moments = moments.selectExpr("*", f"sqrt({remaining(j, j)} + {spread**2}D) AS l{j}_{j}")
+    for j, added in enumerate(diagonal):
+        moments = moments.selectExpr("*", f"sqrt({remaining(j, j)} + {added}) AS l{j}_{j}")
         moments = moments.selectExpr("*", *[f"({remaining(i, j)}) / l{j}_{j} AS l{i}_{j}" for i in range(j + 1, size)])
     log_det = " + ".join(f"2 * ln(l{j}_{j})" for j in range(size))
     return moments.selectExpr("*", f"{log_det} AS log_det").drop(*[f"c{i}_{j}" for i, j in _triangle(size)])

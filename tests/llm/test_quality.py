@@ -10,7 +10,14 @@ import pytest
 
 from starloom.llm.corpus import read_corpus
 from starloom.llm.quality import drop_low_quality, judge_quality
-from starloom.llm.robust_distance import chi_square_quantile, chi_square_share, fit_mcd, with_squared_distance
+from starloom.llm.robust_distance import (
+    chi_square_quantile,
+    chi_square_share,
+    fit_mcd,
+    reweight,
+    with_noise,
+    with_squared_distance,
+)
 from tests.llm.corpora import bag, odd_rows, prose, table, words_in
 
 
@@ -67,6 +74,21 @@ def test_a_text_of_mostly_duplicate_lines_is_an_outlier(spark):
     assert {row.doc_id for row in judged if not row.kept} == {1007, 1016, 1046}
 
 
+def test_a_text_that_is_ordinary_in_each_statistic_but_breaks_their_correlation_is_an_outlier(spark):
+    random = Random(10)
+
+    def listing(capitals, digits):
+        """Made up for the test: 3,000 words, with these shares in capitals and in digits."""
+        words = prose(random, 3000).split(" ")
+        first, last = int(capitals * len(words)), len(words) - int(digits * len(words))
+        numbers = ["".join(random.choices("0123456789", k=len(word))) for word in words[last:]]
+        return " ".join([*map(str.upper, words[:first]), *words[first:last], *numbers])
+
+    rows = [(at, listing(share, share)) for at, share in enumerate(np.linspace(0.02, 0.45, 60))]
+    rows += [(1000, listing(0.1, 0.35)), (1001, listing(0.35, 0.1))]
+    assert {row.doc_id for row in judge_quality(table(spark, rows)).collect() if not row.kept} == {1000, 1001}
+
+
 def test_a_cohort_gains_its_own_norm_gradually(spark):
     random, sizes = Random(9), (1, 10, 19, 20, 21, 49, 50, 51)
     telegrams = [prose(random, 90).upper() for _ in range(max(sizes))]
@@ -103,3 +125,20 @@ def test_fit_finds_the_subset_with_the_lowest_determinant(spark):
     expected = np.einsum("ij,jk,ik->i", apart, np.linalg.inv(covariance(best)), apart)
     measured = with_squared_distance(frame.join(fit_mcd(frame, [0.1] * 3, 0.6), "cohort"), 3)
     assert sorted(row.squared_distance for row in measured.collect()) == pytest.approx(sorted(expected))
+
+
+def test_reweighting_refits_to_the_ordinary_points_and_noise_widens_each_row(spark):
+    random = np.random.default_rng(1)
+    points, noise = np.vstack([random.normal(size=(40, 2)), random.normal(20, 1, (5, 2))]), random.random(45)
+    frame = spark.createDataFrame(pa.table({"cohort": [1] * 45, "x0": points[:, 0], "x1": points[:, 1], "own": noise}))
+    standard = spark.sql("SELECT 1L AS cohort, 0D AS m0, 0D AS m1, 1D AS l0_0, 0D AS l1_0, 1D AS l1_1")
+    ordinary = points[(points**2).sum(axis=1) <= chi_square_quantile(0.975, 2)]
+    widening = 0.975 / chi_square_share(chi_square_quantile(0.975, 2), 4)
+    covariance = widening * np.cov(ordinary.T, bias=True) + 0.01 * np.eye(2)
+    expected = [
+        apart @ np.linalg.solve(covariance + np.diag([own, 0]), apart)
+        for apart, own in zip(points - ordinary.mean(axis=0), noise)
+    ]
+    widened = with_noise(frame.join(reweight(frame, standard, [0.1] * 2), "cohort"), ["own", "0D"])
+    measured = with_squared_distance(widened, 2).collect()
+    assert sorted(row.squared_distance for row in measured) == pytest.approx(sorted(expected))
