@@ -22,8 +22,11 @@ from starloom.sources.scratch import materialize, materialize_measured, release
 
 # Words are also counted by their first letters, which carries a weight over to unseen inflections.
 STEM_LENGTHS = (4, 5, 6, 7)
-# Each different word that bears an entry in a document is one use of it, up to this many.
-MOST_USES = 5
+# Each different word that bears an entry in a document is one use of it. From about this many on, further
+# uses add only by their logarithm, so that one long document cannot vouch for an entry alone.
+FULL_USES = 5
+# Uses are summed in whole thousandths, which gives the same totals in any order.
+USE_UNITS = 1000
 # A learned entry must occur in this many toxic documents, however large the corpus.
 LEAST_DOCUMENTS = 2
 # Its toxic uses must also close this share of the gap between the usual rate of toxic documents and certainty.
@@ -127,7 +130,8 @@ def learn_lexicon(
         .groupBy("entry")
         .agg(*[F.sum(name).alias(name) for name in COUNTS])
     )
-    documents, toxic, uses, toxic_uses = map(F.col, COUNTS)
+    documents, toxic = F.col("documents"), F.col("toxic")
+    uses, toxic_uses = F.col("uses") / USE_UNITS, F.col("toxic_uses") / USE_UNITS
     overruled = F.col("entry").isin(list(given.weights)) & (documents >= OVERRULING_DOCUMENTS)
     counts, totals = materialize_measured(
         counts.filter((toxic >= LEAST_DOCUMENTS) | overruled | (F.col("entry") == ANY_TEXT)),
@@ -170,11 +174,15 @@ def _count_entries(batches: Batches) -> Batches:
             entries = forms.dictionary_encode()
             codes = entries.indices.fill_null(-1).to_numpy().astype(np.int64)[word]
             pairs, uses = np.unique((codes * size + rows)[codes >= 0], return_counts=True)
-            entry, toxic, uses = pairs // size, is_toxic[pairs % size], np.minimum(uses, MOST_USES)
+            entry, toxic, uses = pairs // size, is_toxic[pairs % size], _damped(uses)
             counts = [np.bincount(entry, weights).astype(np.int64) for weights in (None, toxic, uses, toxic * uses)]
             yield pa.record_batch([entries.dictionary, *counts], ["entry", *COUNTS])
 
 
+def _damped(uses: np.ndarray) -> np.ndarray:
+    return np.rint(USE_UNITS * np.arcsinh(uses / FULL_USES) / np.arcsinh(1 / FULL_USES))
+
+
 def _entry_forms(words: pa.Array) -> Iterator[pa.Array]:
     """The words as whole entries, then as stems of each length; null where a word is shorter."""
     whole = pc.binary_join_element_wise("", words, "", " ")

@@ -76,6 +76,14 @@ def test_a_rare_word_is_learned_among_thousands_of_toxic_documents(spark):
     assert [row.doc_id for row in score_toxicity(unseen, lexicon).collect() if row.score >= TOXIC_FROM] == [1]
 
 
+def test_every_further_use_of_a_stem_adds_weight(spark):
+    uses = {"qwar": 5, "zorv": 6, "mubb": 20}
+    rant = " ".join(stem + ending for stem, count in uses.items() for ending in "abcdefghijkmnopqrstu"[:count])
+    docs = table(spark, list(enumerate([rant] * 2 + ["thank you"] * 20)))
+    weights = learn_lexicon(docs, docs.selectExpr("doc_id", "int(doc_id < 2) AS toxic"), Lexicon.of()).part(0).weights
+    assert 0 < weights[" qwar"] < weights[" zorv"] < weights[" mubb"] < 1
+
+
 def test_a_lexicon_in_parts_loses_no_entry_and_scores_like_trying_each_entry_at_each_word(spark):
     random = Random(5)
     slurs = [f"{prose(random, 1)}x" for _ in range(30)] + ["idiot", "go to hell", "pond scum"]
