@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from starloom.llm.corpus import WORD, doc_id, whole_text
 from starloom.llm.joins import group_key, join_by_size, lookup, store_sized
 from starloom.llm.prefix_sums import with_prefix_sums
-from starloom.sources.scratch import materialize
+from starloom.operators.ordering import number_rows
+from starloom.sources.scratch import materialize, materialize_measured
 
 RANDOM_BITS = 52
 
@@ -102,26 +103,22 @@ def _quotas(measured: DataFrame, mixture: Mixture) -> DataFrame:
     """Per source: its target, its whole copies, and the ``scale`` of the probabilities for what remains.
 
     ``sample_end`` is the word at which its sample ends when all sampled sources stand in one line.
-    Windows here see one row per source, or one per distinct size within a source.
+    Windows here see one row per distinct size within a source. There may be any number of sources.
     """
-    sizes = materialize(measured.groupBy("group", "source", "size").agg(F.sum("size").alias("words")))
-    in_order, own, target = Window.orderBy(F.asc_nulls_last("source")), F.col("source_size"), F.col("target")
+    sizes = measured.groupBy("group", "source", "size").agg(F.sum("size").alias("words"))
+    sizes, corpus = materialize_measured(sizes, words=F.sum("words"))
+    sources = _targets(sizes, mixture, mixture.budget * (corpus["words"] or 0))
+    own, target, remainder = F.col("source_size"), F.col("target"), F.col("remainder")
     sources = (
-        sizes.groupBy("group", "source")
-        .agg(F.sum("words").alias("source_size"))
-        .withColumn("number", F.row_number().over(in_order) - 1)
-        .withColumn("weight", mixture.weight(F.col("source"), F.col("number")))
-        .withColumn("budget", mixture.budget * F.sum(own).over(Window.partitionBy()))
-        .withColumn("level", _level_needed([], mixture.max_copies * own, F.col("weight"), F.col("budget")))
-        .withColumn("level", F.coalesce(F.max("level").over(Window.partitionBy()), F.lit(0.0)))
-        .withColumn("target", F.least(F.col("level") * F.col("weight"), mixture.max_copies * own))
-        .withColumn("whole_copies", F.floor(target / F.greatest(own, F.lit(1))).cast("int"))
+        sources.withColumn("whole_copies", F.floor(target / F.greatest(own, F.lit(1))).cast("int"))
         .withColumn("remainder", F.greatest(target - F.col("whole_copies") * own, F.lit(0.0)))
-        .withColumn("lined_up", F.when(F.col("remainder") > 0, own))
-        .withColumn("sample_end", F.sum("lined_up").over(in_order) - F.col("lined_up") + F.col("remainder"))
+        .withColumn("lined_up", F.when(remainder > 0, own).otherwise(0))
+    )
+    sources, source_bytes = store_sized(
+        with_prefix_sums(sources, ["number"], "lined_up")
+        .withColumn("sample_end", F.when(remainder > 0, F.col("sum_before") + remainder))
         .select("group", "number", "source_size", "target", "whole_copies", "remainder", "sample_end")
     )
-    sources, source_bytes = store_sized(sources)
     pull = F.col("words") * F.pow("size", mixture.size_exponent)
     return (
         join_by_size(sizes, sources, "group", "inner", source_bytes)
@@ -131,6 +128,24 @@ def _quotas(measured: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
+def _targets(sizes: DataFrame, mixture: Mixture, budget: float) -> DataFrame:
+    """Per source: its ``number`` in code point order, its ``source_size`` and its ``target``.
+
+    The words per unit of weight rise until no further source fills up. Each step takes two sums over the sources.
+    """
+    sources = sizes.groupBy("group", "source").agg(F.sum("words").alias("source_size"))
+    sources = number_rows(sources, [F.asc_nulls_last("source")], "number", after=-1)
+    weight, capacity = mixture.weight(F.col("source"), F.col("number")), mixture.max_copies * F.col("source_size")
+    level = 0.0
+    while True:
+        full = capacity <= level * weight
+        taken, open_weight = sources.agg(F.sum(F.when(full, capacity)), F.sum(F.when(~full, weight))).first()
+        risen = (budget - (taken or 0)) / open_weight if open_weight else level
+        if risen <= level:
+            return sources.withColumn("target", F.least(level * weight, capacity))
+        level = risen
+
+
 def _level_needed(group: Sequence[str], capacity: Column, weight: Column, budget: Column) -> Column:
     """A value whose maximum over a group is the level at which ``min(capacity, level * weight)`` sums to ``budget``.
 

@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from starloom.llm.mixing import Mixture, count_copies, mix_sources
+from starloom.llm.mixing import RANDOM_BITS, Mixture, count_copies, mix_sources
 from tests.llm.corpora import bag, odd_rows, prose, table, words_in
 
 CYCLE = Mixture((3, 1, 2), budget=1.5)
@@ -64,3 +64,38 @@ def test_documents_are_drawn_with_their_unequal_probabilities(spark):
     counted = count_copies(docs, Mixture((1,), budget=(0.3 + 4 * 0.6 + 100) / 105))
     shares = dict(counted.groupBy("size").avg("copies").collect())
     assert shares == {1: pytest.approx(0.3, abs=0.03), 4: pytest.approx(0.6, abs=0.03), 100: 1.0}
+
+
+def test_the_sample_is_the_head_of_the_pareto_order(spark):
+    random = Random(11)
+    docs = table(spark, [(at, prose(random, random.choice([1, 3, 10, 40, 400]))) for at in range(200)])
+    drawn = f"(shiftrightunsigned(xxhash64(5, doc_id, text), {64 - RANDOM_BITS}) + 0.5D) / {1 << RANDOM_BITS}"
+    rows = [(at, len(words_in(text)), draw) for at, text, draw in docs.selectExpr("doc_id", "text", drawn).collect()]
+    wanted, low, high = 0.93 * sum(size for _, size, _ in rows), 0.0, 1.0
+    while high - low > 1e-14:
+        scale = (low + high) / 2
+        too_few = sum(size * min(1, scale * size**0.5) for _, size, _ in rows) < wanted
+        low, high = (scale, high) if too_few else (low, scale)
+
+    def rank(row):
+        _, size, draw = row
+        inclusion = min(1, scale * size**0.5)
+        return draw / (1 - draw) * (1 - inclusion) / inclusion
+
+    expected, before = {}, 0
+    for at, size, _ in sorted(rows, key=rank):
+        expected[at] = 1 + (before + size / 2 <= wanted)
+        before += size
+    counted = count_copies(docs, Mixture((1,), budget=1.93, seed=5))
+    assert dict(counted.select("doc_id", "copies").collect()) == expected
+
+
+def test_thousands_of_sources_over_several_partitions_meet_their_targets(spark, many_partitions):
+    sizes = {f"host{at:04}": 4 * (1 + at % 17) for at in range(3000)}
+    text, source = "repeat('w ', int(1 + id % 3000 % 17)) AS text", "format_string('host%04d', id % 3000) AS source"
+    counted = count_copies(spark.range(12_000).selectExpr("id AS doc_id", text, source), CYCLE).collect()
+    targets, taken = reshared(sizes, dict(zip(sizes, CYCLE.weights * 1000)), 1.5 * sum(sizes.values())), Counter()
+    for row in counted:
+        taken[row.source] += row.size * row.copies
+    assert {row.source: row.target for row in counted} == pytest.approx(targets)
+    assert all(abs(taken[source] - targets[source]) <= sizes[source] / 8 for source in sizes)
