@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.llm import attention, language_model
 from starloom.llm.attention import Architecture, AttentionModel, Trainer
 from starloom.llm.batches import offsets_of
-from starloom.llm.queries import MULTILINGUAL_VOCABULARY
+from starloom.llm.queries import MULTILINGUAL_VOCABULARY, language_model_report
 from starloom.llm.subwords import Vocabulary
 from starloom.llm.unigram import score_with_unigrams
 from tests.llm.corpora import bag, lowered, odd_rows, prose, table, words_in
@@ -47,6 +47,31 @@ def test_continuations_add_up_to_the_probability_of_their_beginning(length):
     assert np.logaddexp.reduce(longer) == pytest.approx(scores(model, beginning)[0])
 
 
+def token_by_token(model, ids):
+    """The log probability of a text by one plain forward pass per token, without windows in batches or masks."""
+    layers, shape, symbols = model.layers(model.weights), model.shape, model.symbol_of[ids]
+    inputs, total = layers.embedding[[model.symbol_of[-1], *symbols[:-1]]], 0.0
+
+    def softmax(logits):
+        return np.exp(logits - np.logaddexp.reduce(logits))
+
+    for at, symbol in enumerate(symbols):
+        seen = np.arange(max(at - at % (shape.window - shape.overlap) - shape.overlap, 0), at + 1)
+        attended = softmax(inputs[seen] @ (inputs[at] @ layers.query) + layers.distance_bias[at - seen]) @ inputs[seen]
+        hidden = np.append(np.tanh(inputs[at] @ layers.own + attended @ layers.attended)[:-1], 1)
+        own_class = model._class_of[symbol]
+        members = np.flatnonzero(model._class_of == own_class)
+        within_class = softmax(layers.members[members] @ hidden)[symbol - members[0]]
+        total += math.log(softmax(layers.classes @ hidden)[own_class] * within_class / sum(model.symbol_of == symbol))
+    return total
+
+
+def test_batched_windows_score_like_a_forward_pass_per_token():
+    model, random = random_model(), np.random.default_rng(6)
+    texts = [random.integers(0, len(COUNTS), length) for length in (1, 2, 4, 5, 6, 7, 13, 60)]
+    assert scores(model, *texts) == pytest.approx([token_by_token(model, text) for text in texts])
+
+
 @pytest.mark.parametrize("spread", [3, 20])
 def test_extreme_weights_saturate_instead_of_overflowing(spread):
     model = random_model()
@@ -112,6 +137,13 @@ def test_scores_do_not_depend_on_the_layout_of_the_input(spark, monkeypatch):
     assert scores_of(scattered) == pytest.approx(scores_of(one_file), rel=1e-5)
 
 
+def test_the_report_has_one_row_for_each_repeated_or_nameless_document(spark, tmp_path):
+    rows = odd_rows(300)
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    reported = language_model_report(spark, str(tmp_path)).select("doc_id", "n_tokens")
+    assert bag(reported) == bag((row[0], len(words_in(row[1])) + 1) for row in rows)
+
+
 @pytest.mark.parametrize("frequent_words", [0, 30, 10**6])
 def test_unigram_scores_equal_brute_force(spark, frequent_words):
     random = Random(12)
