@@ -19,7 +19,7 @@ from starloom.operators.joins import fanout_join, join_each, mark_matches, skew_
 from starloom.operators.layout import reuse, spread
 from starloom.operators.ordering import list_heads, top_per_group
 from starloom.operators.reach import ASKED, SharedSupport
-from starloom.operators.rows import delete_where, select_as, union_all
+from starloom.operators.rows import delete_where, select_as
 from starloom.session import in_parallel
 from starloom.sources.scratch import materialize, materialize_measured, release
 
@@ -171,25 +171,30 @@ def top_recommendations(
     def own_support(users: Column) -> DataFrame:
         return fanout_join(peers.filter(users), onward, "peer").groupBy(PAIR).agg(F.count("*").alias("score"))
 
-    ranked = in_parallel(
+    # The threshold algorithm is a chain of small jobs, so the two large counts run beside it.
+    without_reach, own, (shared, favourites) = in_parallel(
         follows.sparkSession,
         lambda: materialize(_leaders(own_support(~F.col("has_reach")), follows, k)),
-        lambda: _leaders_with_reach(
-            reaches, SharedSupport(bearers, onward, hub_followers), own_support(F.col("has_reach")), follows, k
-        ),
+        lambda: materialize(own_support(F.col("has_reach")).withColumnRenamed("score", "own")),
+        lambda: _favourites(reaches, SharedSupport(bearers, onward, hub_followers), follows, k),
     )
-    return union_all(ranked).withColumnRenamed("score", "supporters")
+    with_reach = _leaders_with_reach(reaches, shared, favourites, own, follows, k)
+    return without_reach.unionByName(with_reach).withColumnRenamed("score", "supporters")
 
 
-def _leaders_with_reach(
-    reaches: DataFrame, shared: SharedSupport, own: DataFrame, follows: DataFrame, k: int
-) -> DataFrame:
-    """The best candidates of a user's reach set a bar. Their ``own`` support matters only where it can reach that."""
+def _favourites(
+    reaches: DataFrame, shared: SharedSupport, follows: DataFrame, k: int
+) -> tuple[SharedSupport, DataFrame]:
+    """The ``shared`` support, and each user's best candidates by that alone."""
     rankings = shared.leaders(reaches.groupBy("reach").agg(F.max("need").alias("need")))
     favourites = list_heads(reaches, rankings, "reach", [F.desc("score"), "candidate_id"], F.col("need"))
-    favourites = materialize(_leaders(favourites.select(*PAIR, "score"), follows, k))
+    return shared, materialize(_leaders(favourites.select(*PAIR, "score"), follows, k))
+
 
-    own = reuse(own.withColumnRenamed("score", "own"))
+def _leaders_with_reach(
+    reaches: DataFrame, shared: SharedSupport, favourites: DataFrame, own: DataFrame, follows: DataFrame, k: int
+) -> DataFrame:
+    """A user's ``favourites`` set a bar. Their ``own`` support matters only where it can reach that."""
     own = join_each(own, [(_with_bars(reaches, favourites, k), "user_id"), (shared.ceilings(), "candidate_id")], "left")
     own = materialize(delete_where(own, F.col("own") + F.coalesce("most", F.lit(0)) < F.col("bar")))
     supported = skew_join(own, shared.count(own.select(ASKED).distinct()), ASKED, "left")

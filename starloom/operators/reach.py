@@ -16,6 +16,7 @@ from starloom.operators.joins import fanout_join, skew_join
 from starloom.operators.layout import spread
 from starloom.operators.ordering import rank_in_groups
 from starloom.operators.rows import select_as, union_all
+from starloom.session import in_parallel
 from starloom.sources.scratch import materialize, materialize_measured, release
 
 ASKED = ["reach", "candidate_id"]
@@ -36,10 +37,13 @@ class SharedSupport:
         widest = F.least(F.floor(F.log2(F.count("*"))), F.lit(MAX_SUBSET_TRAITS))
         widest = F.when(F.count("*") > few_classes, widest).otherwise(0).alias("widest")
         candidates = self._classes.groupBy("candidate_id").agg(F.sum("count").alias("most"), widest)
-        self._candidates = materialize(candidates)
         by_trait = self._classes.withColumn("trait", F.explode("traits")).groupBy("trait", "candidate_id")
         by_trait, order = by_trait.agg(F.sum("count").alias("score")), [F.desc("score"), "candidate_id"]
-        self._rankings = materialize(rank_in_groups(by_trait, ["trait"], order, "place"))
+        self._candidates, self._rankings = in_parallel(
+            follows.sparkSession,
+            lambda: materialize(candidates),
+            lambda: materialize(rank_in_groups(by_trait, ["trait"], order, "place")),
+        )
 
     def ceilings(self) -> DataFrame:
         """Per candidate, the ``most`` that it can score with any reach."""
@@ -50,12 +54,16 @@ class SharedSupport:
 
         A round scores the new candidates in the heads of the traits' rankings. One that is in none of
         these heads scores at most the sum of their last entries, so a reach is done once it has enough above that.
+        A reach of one trait needs no round, as the head of that trait's ranking is its answer.
         """
-        scored, depth, ahead = [], 1, F.col("score") - F.col("ceiling")
+        depth, ahead, single = 1, F.col("score") - F.col("ceiling"), F.size("reach") == 1
+        first_heads, figures = materialize_measured(self._heads(asking, depth), several=F.count_if(~single))
+        scored, entries = [first_heads.filter(single).select(*ASKED, "score")], first_heads.filter(~single)
+        if not figures["several"]:
+            return scored[0]
         while True:
-            entries = self._heads(asking, depth)
             fresh = entries.select(ASKED).distinct()
-            scored.append(materialize(self.count(fresh.join(union_all(scored), ASKED, "anti") if scored else fresh)))
+            scored.append(materialize(self.count(fresh.join(union_all(scored), ASKED, "anti") if depth > 1 else fresh)))
             last_read = (F.col("place") == F.col("need") * depth) & (F.col("place") < F.col("group_size"))
             ceilings = entries.filter(last_read).groupBy("reach", "need")
             ceilings = ceilings.agg(F.sum("score").alias("ceiling"), F.max("candidate_id").alias("last_id"))
@@ -66,6 +74,7 @@ class SharedSupport:
             if not figures["rows"]:
                 return union_all(scored)
             depth *= DEEPENING
+            entries = materialize(self._heads(asking, depth))
 
     def count(self, asked: DataFrame) -> DataFrame:
         """The ``score`` of distinct (reach, candidate_id): followers with a trait of the reach. 0 may be left out."""
@@ -92,7 +101,7 @@ class SharedSupport:
         reading = skew_join(asking.withColumn("trait", F.explode("reach")), lengths, "trait")
         places = F.explode(F.sequence(F.lit(1), F.least("group_size", F.col("need") * depth)))
         wanted = reading.withColumn("place", places).drop("group_size")
-        return materialize(skew_join(wanted, self._rankings, ["trait", "place"]))
+        return skew_join(wanted, self._rankings, ["trait", "place"])
 
 
 def class_terms(asked: DataFrame, classes: DataFrame) -> DataFrame:
