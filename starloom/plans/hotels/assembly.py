@@ -1,4 +1,7 @@
-"""Building nested hotel documents from relational tables, the reverse of flattening them."""
+"""Building nested hotel documents from relational tables, the reverse of flattening them.
+
+No table is broadcast. Their keys repeat so much that millions of rows fit into files that look small enough for it.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.constraints import require_keys
-from starloom.operators.joins import skew_join
+from starloom.operators.joins import shuffled, skew_join
 from starloom.operators.rows import select_as, union_all
 from starloom.plans.hotels.collection import BOOKING_PLACE, ROOM_PLACE, document_view
 from starloom.sources.store import TableStore, publish
@@ -26,7 +29,7 @@ def nest(parents: DataFrame, children: DataFrame, place: Sequence[str], position
     """Give each parent the list ``name`` of its children's other columns, in order of position; empty for none."""
     values = F.struct(*[column for column in children.columns if column not in (*place, position)]).alias("values")
     lists = children.groupBy(*place).agg(F.sort_array(F.collect_list(F.struct(position, values)))["values"].alias(name))
-    return parents.join(lists, list(place), "left").withColumn(name, F.coalesce(name, F.array()))
+    return parents.join(shuffled(lists), list(place), "left").withColumn(name, F.coalesce(name, F.array()))
 
 
 def assemble_hotel_documents(spark: SparkSession, input_dir: str, collection_dir: str | None = None) -> DataFrame:
@@ -39,8 +42,8 @@ def assemble_hotel_documents(spark: SparkSession, input_dir: str, collection_dir
     require_keys({"hotel": rows["hotel"].select("doc_oid")})
     for table, (parent, place) in PARENTS.items():
         places = rows[parent].select(*place)
-        rows[table] = skew_join(flat.read(table), places, place, "left_semi")
-        lost = skew_join(flat.read(table), places, place, "left_anti")
+        rows[table] = skew_join(flat.read(table), places, place, "left_semi", may_broadcast=False)
+        lost = skew_join(flat.read(table), places, place, "left_anti", may_broadcast=False)
         orphans.append(select_as(lost, table_name=F.lit(table), row=F.to_json(F.struct("*"))))
 
     bookings = nest(rows["booking"], rows["guest"], BOOKING_PLACE, "guest_pos", "guests")

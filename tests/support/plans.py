@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -10,6 +11,14 @@ def physical_plan(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def record_writes(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """A list that gains every DataFrame that is written from now on."""
+    frame_type, written = type(spark.range(1)), []
+    writer_of = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: written.append(rows) or writer_of(rows)))
+    return written
+
+
 def metric_of(collected: DataFrame, node_name: str, metric: str) -> int:
     """The sum of a metric over the plan nodes of some kind, once the DataFrame has been collected."""
     total, pending = 0, [collected._jdf.queryExecution().executedPlan()]

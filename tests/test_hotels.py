@@ -16,6 +16,7 @@ from tests.support import one_by_one
 from tests.support.awkward import write_tables
 from tests.support.compare import assert_same_rows, rows_of, table_rows, tuples_of
 from tests.support.one_by_one import as_view, elements
+from tests.support.plans import physical_plan, record_writes
 
 JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
 
@@ -262,3 +263,10 @@ def test_flat_tables_assemble_into_the_documents_and_orphans_are_set_aside(spark
     assert_same_rows(built, [as_view(filled(hotel, schema)) for hotel in table_rows(tables, "hotels")])
     assert TableStore(spark, collection).read("hotels").schema.simpleString() == schema.simpleString()
     assert tuples_of(TableStore(spark, collection).read("orphans"), "table_name") == [("facility",), ("room",)]
+
+
+def test_assembly_broadcasts_no_table_however_small_its_files(spark, tables_named, tmp_path, monkeypatch):
+    structure.hotel_flatten(spark, tables_named("awkward"), str(tmp_path))
+    written = record_writes(spark, monkeypatch)
+    assembly.assemble_hotel_documents(spark, str(tmp_path))
+    assert len(written) == 2 and not any("Broadcast" in physical_plan(rows) for rows in written)
