@@ -41,7 +41,7 @@ def list_unused_files(spark: SparkSession, input_dir: str) -> DataFrame:
 def rebucket_facts(spark: SparkSession, input_dir: str, buckets: int = 256) -> DataFrame:
     """Rewrite the facts of the warehouse in ``input_dir`` in another number of buckets, and return them.
 
-    A pass compares and writes facts in one task per bucket, so raise the number as the warehouse grows.
+    A pass leaves the facts in place only while one task can take a bucket, so raise the number as the warehouse grows.
     """
     store = TableStore(spark, input_dir)
     with store.transaction() as transaction:

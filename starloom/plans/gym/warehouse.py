@@ -7,7 +7,8 @@ A warehouse is a :class:`~starloom.sources.store.TableStore` with the tables ``d
 happens exactly once however often it is stopped or repeated, and a row counts as new by its ``v_id`` alone.
 
 A pass only appends. It reads the facts of the months that its rows touch, and a large fact table is
-bucketed by the values that make a visit, so that these facts are never shuffled.
+bucketed by the values that make a visit, so that these facts are not shuffled. Only a pass that would
+give a bucket more rows than one task should take shuffles them, to split each bucket over several tasks.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from starloom.functions.logic import first_label, holds
 from starloom.operators.bitmaps import id_set, without_known
 from starloom.operators.constraints import require_keys
 from starloom.operators.joins import HotKeys, find_hot_keys, skew_join
-from starloom.operators.layout import gather, hash_parts, is_large, reuse
+from starloom.operators.layout import gather, hash_parts, is_large, reuse, tasks_for
 from starloom.operators.ordering import task_keys
 from starloom.operators.rows import add_columns, select_as
 from starloom.operators.warehouse import count_attempt, fill_date_dimension, missing_days, requeue
@@ -81,11 +82,20 @@ class Star(NamedTuple):
 
 
 @contextmanager
-def star_for_months(warehouse: Snapshot, months: Collection[str]) -> Iterator[Star]:
-    """The star with the facts of some months only, in their buckets if they have any; valid within the block."""
+def star_for_months(warehouse: Snapshot, months: Collection[str], pass_rows: int = 0) -> Iterator[Star]:
+    """The star with the facts of some months only, in their buckets if they have any; valid within the block.
+
+    Buckets are split until one task can take each together with its share of ``pass_rows``. The new number is a
+    multiple of the stored one, so that every task still writes to a single stored bucket.
+    """
     star, buckets = Star.of(warehouse), warehouse.buckets("fact_visit")
+    touched = star.facts.filter(queue.in_months(months))
     if not buckets:
-        yield star._replace(facts=star.facts.filter(queue.in_months(months)))
+        yield star._replace(facts=touched)
+        return
+    tasks = tasks_for(warehouse.spark, pass_rows + touched.count(), buckets.number)
+    if tasks > buckets.number:
+        yield star._replace(facts=touched.repartition(tasks, *buckets.by), buckets=tasks)
         return
     folders = {path_in_store(file).rpartition("/")[0] for file in star.facts.inputFiles()}
     wanted = sorted(folder for folder in folders if folder.rpartition("=")[2] in months)
@@ -306,7 +316,7 @@ def _decide_and_store(
     pass_no, under_review = transaction.get("passes") + 1, transaction.get("under_review")
     due = reuse(queue.due_leftovers(transaction, arrived, months)) if under_review else None
     transaction.relist("due_days", [])
-    with star_for_months(transaction, months) as star:
+    with star_for_months(transaction, months, arrivals + under_review) as star:
         if due:
             decided = run_incremental(star, queue.for_retry(due, pass_no), arrived, clean)
         else:

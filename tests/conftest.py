@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import pytest
@@ -63,6 +63,18 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
     yield from _with_settings(spark, AS_IF_HUGE)
 
 
+@pytest.fixture
+def configure(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[str, object], None]:
+    """Change a setting of the session until the test ends."""
+
+    def change(name: str, value: object) -> None:
+        before = spark.conf.get(name, None)
+        request.addfinalizer(lambda: spark.conf.unset(name) if before is None else spark.conf.set(name, before))
+        spark.conf.set(name, str(value))
+
+    return change
+
+
 @pytest.fixture
 def many_partitions(spark: SparkSession) -> Iterator[None]:
     """Keep small shuffles from being merged into one partition."""
