@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.functions.nested import list_size
 from starloom.operators.affinity import PAIR, meetings, not_yet_followed
 from starloom.operators.joins import fanout_join, join_each, mark_matches, skew_join
-from starloom.operators.layout import reuse, spread
+from starloom.operators.layout import reuse, spread, tasks_for
 from starloom.operators.ordering import list_heads, top_per_group
 from starloom.operators.reach import ASKED, SharedSupport
 from starloom.operators.rows import delete_where, select_as
@@ -43,16 +43,20 @@ def _with_need(users: DataFrame, follows: DataFrame, k: int) -> DataFrame:
     return users.join(needs, "user_id")
 
 
+def _top(scored: DataFrame, k: int) -> DataFrame:
+    return top_per_group(scored, ["user_id"], [F.desc("score"), "candidate_id"], k)
+
+
 def _leaders(scored: DataFrame, follows: DataFrame, k: int) -> DataFrame:
     """Each user's ``k`` unfollowed candidates with the highest ``score``."""
-    return top_per_group(not_yet_followed(scored, follows), ["user_id"], [F.desc("score"), "candidate_id"], k)
+    return _top(not_yet_followed(scored, follows), k)
 
 
 def _best(leaders: DataFrame, by_class: DataFrame, follows: DataFrame, k: int) -> DataFrame:
     """Let scores ``by_class`` compete with the ``leaders``. Of several scores for a pair, the highest is exact."""
     merged = leaders.drop("rank_no").unionByName(not_yet_followed(by_class, follows))
     highest = merged.groupBy(PAIR).agg(F.max("score").alias("score"))
-    return top_per_group(highest, ["user_id"], [F.desc("score"), "candidate_id"], k)
+    return _top(highest, k)
 
 
 def top_co_followers(follows: DataFrame, k: int, hub_followers: int = HUB_FOLLOWERS) -> DataFrame:
@@ -160,21 +164,25 @@ def top_recommendations(
     follows = materialize(_mark_busy(follows, "src", broad_followees, "by_broad"))
     ordinary, onward = follows.filter(~F.col("to_hub")), select_as(follows, peer="src", candidate_id="dst")
     bearers, reaches = _traits_and_reaches(follows)
-    bearers, reaches = in_parallel(
-        follows.sparkSession, partial(materialize, bearers), partial(materialize, _with_need(reaches, follows, k))
-    )
-    peers = meetings(spread(ordinary, "src"), ordinary).filter(F.col("user_id") != F.col("peer")).distinct()
+    # Broad followers are peers through a trait, so they need no list, and no list is longer than their limit.
+    lists = follows.filter(~F.col("by_broad")).groupBy(F.col("src").alias("peer"))
+    lists = lists.agg(F.collect_list("dst").alias("accounts"))
+    tables = bearers, _with_need(reaches, follows, k), lists
+    bearers, reaches, lists = in_parallel(follows.sparkSession, *[partial(materialize, table) for table in tables])
+    peer_tasks, support_tasks = (tasks_for(follows.sparkSession, rows or 0) for rows in _path_counts(ordinary, lists))
+    peers = meetings(spread(ordinary, "src"), ordinary).filter(F.col("user_id") != F.col("peer"))
+    peers = peers.repartition(peer_tasks, "user_id").distinct()
     peers = join_each(reuse(peers), [(reaches, "user_id"), (bearers, "peer")], "left")
     peers = delete_where(peers, F.arrays_overlap("reach", "traits"))
-    peers = reuse(select_as(peers, "user_id", "peer", has_reach=F.col("reach").isNotNull()))
+    peers = materialize(select_as(peers, "user_id", "peer", has_reach=F.col("reach").isNotNull()))
 
     def own_support(users: Column) -> DataFrame:
-        return fanout_join(peers.filter(users), onward, "peer").groupBy(PAIR).agg(F.count("*").alias("score"))
+        return _peer_support(peers.filter(users), lists, follows, support_tasks)
 
     # The threshold algorithm is a chain of small jobs, so the two large counts run beside it.
     without_reach, own, (shared, favourites) = in_parallel(
         follows.sparkSession,
-        lambda: materialize(_leaders(own_support(~F.col("has_reach")), follows, k)),
+        lambda: materialize(_top(own_support(~F.col("has_reach")), k)),
         lambda: materialize(own_support(F.col("has_reach")).withColumnRenamed("score", "own")),
         lambda: _favourites(reaches, SharedSupport(bearers, onward, hub_followers), follows, k),
     )
@@ -182,6 +190,27 @@ def top_recommendations(
     return without_reach.unionByName(with_reach).withColumnRenamed("score", "supporters")
 
 
+def _path_counts(ordinary: DataFrame, lists: DataFrame) -> Row:
+    """How often two followers of an ``ordinary`` account meet, and how many follows lead on from these meetings."""
+    onward = skew_join(ordinary, select_as(lists, src="peer", followees=F.size("accounts")), "src", "left")
+    accounts = onward.groupBy("dst").agg(F.count("*").alias("followers"), F.sum("followees").alias("onward"))
+    return accounts.selectExpr("sum(followers * followers)", "sum(followers * onward)").first()
+
+
+def _peer_support(peers: DataFrame, lists: DataFrame, follows: DataFrame, tasks: int) -> DataFrame:
+    """Per user and unfollowed candidate, the ``score``: how many of the user's ``peers`` have it in their list.
+
+    The lists travel whole to the user's task, and the user's own follows go along to strike candidates out.
+    So the far more numerous pairs of user and candidate are counted where they arise, and are never shuffled.
+    """
+    offered = select_as(skew_join(peers, lists, "peer"), "user_id", "accounts", followed=F.lit(False))
+    taken = select_as(follows, user_id="src", accounts=F.array("dst"), followed=F.lit(True))
+    dealt = offered.unionByName(taken).repartition(tasks, "user_id")
+    pairs = dealt.withColumn("candidate_id", F.explode("accounts")).filter(F.col("user_id") != F.col("candidate_id"))
+    counted = pairs.groupBy(PAIR).agg(F.count("*").alias("score"), F.bool_or("followed").alias("followed"))
+    return counted.filter(~F.col("followed")).drop("followed")
+
+
 def _favourites(
     reaches: DataFrame, shared: SharedSupport, follows: DataFrame, k: int
 ) -> tuple[SharedSupport, DataFrame]:

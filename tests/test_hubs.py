@@ -1,5 +1,6 @@
 """Rankings and counts stay exact when low thresholds send most of the work through hubs."""
 
+import re
 from collections import Counter
 from random import Random
 
@@ -10,6 +11,7 @@ from starloom.plans.social import expected_sql as social_sql
 from starloom.plans.social.network import follows_of, read_graph
 from tests.support.awkward import write_tables
 from tests.support.compare import assert_same_rows, run_sql, tuples_of
+from tests.support.plans import physical_plan, record_writes
 
 
 @pytest.mark.parametrize("name, hub_followers, broad_followees", [("awkward", 4, 6), ("sf0.01", 15, 14)])
@@ -91,3 +93,13 @@ def test_terms_summed_on_equal_hubs_grow_about_as_the_users(spark, tmp_path, mon
         terms.append(sum(sizes) - sum(terms))
     record_property("terms", terms)
     assert 0 < terms[1] < 2.8 * terms[0]
+
+
+def test_support_is_counted_without_shuffling_pairs_of_user_and_candidate(spark, tables_named, configure, monkeypatch):
+    tables = tables_named("awkward")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    written = record_writes(spark, monkeypatch)
+    ranked = hubs.top_recommendations(follows_of(read_graph(spark, tables)), 10)
+    assert_same_rows(ranked, run_sql(tables, social_sql.RECOMMENDED_FOLLOWS).to_pylist())
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(map(physical_plan, written)))
+    assert shuffled and not any(re.search(r"user_id#\w+, candidate_id#\w+, count#", columns) for columns in shuffled)
