@@ -8,7 +8,9 @@ from statistics import fmean, median
 
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import functions as F
 
+from starloom.operators.layout import TASK_ROWS_SETTING
 from starloom.operators.learning import fit_classifier
 from starloom.plans.gym import models as gym_models
 from starloom.plans.social import models as social_models
@@ -253,3 +255,15 @@ def test_an_unfinished_fit_is_refused(spark):
     assert fit_classifier(examples, ["x"], "wanted").coefficients[0] > 0
     with pytest.raises(RuntimeError, match="not converged"):
         fit_classifier(examples, ["x"], "wanted", max_steps=1)
+
+
+def test_photo_pairs_are_shared_out_by_their_number(spark, configure):
+    configure(TASK_ROWS_SETTING, 100)
+    ids = spark.range(400)
+    follows, users = ids.selectExpr("id src", "(id + 1) % 400 dst"), ids.selectExpr("id user_id", "1L given")
+    ties = ids.selectExpr("id user_id", "id photo_id", "true posted", "false commented", "true liked")
+    chart = ids.selectExpr("id photo_id", "1L likes", "id + 1 place")
+    drawn = social_models.training_pairs(ties, chart, 10)
+    for pairs in (drawn, social_models.candidate_pairs(follows, ties, chart, users, 10)):
+        per_task = Counter(task for (task,) in pairs.select(F.spark_partition_id()).collect())
+        assert per_task.total() > 4000 and max(per_task.values()) <= 200
