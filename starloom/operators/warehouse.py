@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import join_each, skew_join
+from starloom.operators.layout import reuse
 from starloom.operators.ordering import Order, append_with_keys
 
 # Day and month names are stored padded to the longest of them.
@@ -78,7 +79,7 @@ def insert_new_facts(
     fact: DataFrame, rows: DataFrame, match_cols: Sequence[str], id_col: str, order_by: Order
 ) -> DataFrame:
     """The fact table with its unseen rows appended under serial keys."""
-    return append_with_keys(fact, unseen_facts(fact, rows, match_cols), id_col, order_by).select(fact.columns)
+    return append_with_keys(fact, unseen_facts(fact, reuse(rows), match_cols), id_col, order_by).select(fact.columns)
 
 
 def star_summary(

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import two_words
 from starloom.operators import cleaning, ordering, rows, warehouse
+from starloom.operators.layout import reuse
 from starloom.plans.gym import rules
 from starloom.plans.gym.dimensions import unenrolled_cards
-from starloom.plans.gym.rules import FLAG, LOAD_PERIOD, PASSES, SAME_ROW, TIMES
+from starloom.plans.gym.rules import CARD_DAY, FLAG, LOAD_PERIOD, MEASURES, PASSES, SAME_ROW, TIMES
 from starloom.plans.gym.warehouse import FACT_VALUES, empty_staging
 from starloom.sources.scratch import scratch_dir
 from starloom.sources.store import save_table
@@ -131,7 +132,7 @@ def keyed_clean_visits(spark: SparkSession, input_dir: str) -> DataFrame:
     """The unflagged rows of a pass that all three dimensions know, under the dimensions' keys."""
     members, gyms, days = read_tables(spark, input_dir, "gym_members", "gyms", "calendar_days")
     calendar = warehouse.fill_date_dimension(days, *LOAD_PERIOD).select(F.col("date_key").alias("visit_date_key"))
-    clean = _cleaned(spark, input_dir).filter(F.col(FLAG) == 0).drop("gym_id", "member_id", "split_feed")
+    clean = reuse(_cleaned(spark, input_dir).filter(F.col(FLAG) == 0).select("v_id", "gym_code", *CARD_DAY, *MEASURES))
     lookups = [(members, "personal_code"), (calendar, "visit_date_key"), (gyms, "gym_code")]
     keyed = warehouse.resolve_dimension_keys(clean.withColumnRenamed("visit_date", "visit_date_key"), lookups)
     return keyed.select("v_id", *FACT_VALUES)

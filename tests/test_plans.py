@@ -12,7 +12,7 @@ from starloom.plans.orders import reports as order_reports
 from starloom.plans.social import commands as social_commands
 from starloom.plans.social import models, suggestions
 from starloom.sources import scratch
-from tests.support.plans import physical_plan
+from tests.support.plans import physical_plan, record_writes
 
 
 @pytest.fixture
@@ -79,3 +79,11 @@ def test_script_on_a_huge_graph_needs_few_probes_and_scratch_tables(spark, sampl
         monkeypatch.setattr(owner, name, lambda *given, run=original, name=name: calls.update([name]) or run(*given))
     social_commands.social_script_run(spark, sample).collect()
     assert 0 < calls["take"] <= 4 and 0 < calls["_read_back"] <= 10
+
+
+def test_inserting_facts_cleans_the_visits_once(spark, tables_named, as_if_huge, monkeypatch):
+    tables, frame_type = tables_named("awkward"), type(spark.range(1))
+    computed, take = record_writes(spark, monkeypatch), frame_type.take
+    monkeypatch.setattr(frame_type, "take", lambda rows, number: computed.append(rows) or take(rows, number))
+    scratch.materialize(steps.facts_after_insert(spark, tables))
+    assert sum("Window" in physical_plan(rows) for rows in computed) == 1
