@@ -12,7 +12,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import HotKeySource, find_hot_keys, join_each, repeated_join, skew_join
+from starloom.operators.joins import HotKeySource, find_hot_keys, join_each, repeated_join, shuffled, skew_join
 from starloom.operators.layout import reuse
 from starloom.operators.rows import select_as
 from starloom.sources.scratch import materialize, materialize_measured, release
@@ -156,15 +156,18 @@ def communities(nodes: DataFrame, links: DataFrame) -> DataFrame:
 def _best_moves(
     join_voters: Callable[..., DataFrame], hubs: HotKeySource, labels: DataFrame, total: int, turn: int
 ) -> DataFrame:
-    """Each node's next ``label``, whether it is ``restless`` to move, and its part of the modularity as ``fit``."""
+    """Each node's next ``label``, whether it is ``restless`` to move, and its part of the modularity as ``fit``.
+
+    Nothing is broadcast, since that would send all nodes through the driver several times in every iteration.
+    """
     volumes = labels.groupBy("label").agg(F.sum("strength").alias("volume"))
     is_own = F.col("src") == F.col("dst")
     offers = (
-        join_voters(skew_join(labels.select("src", "label"), volumes, "label"))
+        join_voters(shuffled(skew_join(labels.select("src", "label"), volumes, "label", may_broadcast=False)))
         .groupBy(F.col("dst").alias("node"), "label", "volume")
         .agg(F.sum("weight").alias("weight"), F.bool_or(is_own).alias("own"))
     )
-    offers = skew_join(offers, select_as(labels, "strength", node="src"), "node", like=hubs)
+    offers = skew_join(offers, select_as(labels, "strength", node="src"), "node", like=hubs, may_broadcast=False)
     own, strength = F.col("own"), F.col("strength")
     gain = F.col("weight") - strength / total * (F.col("volume") - F.when(own, strength).otherwise(0))
     waits = own & (F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(100)) >= MOVING_PERCENT)

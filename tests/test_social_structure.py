@@ -11,6 +11,7 @@ from starloom.plans.social.network import EXAMPLE_USER
 from starloom.sources.scratch import materialize
 from tests.support.compare import assert_same_rows, table_rows, tuples_of
 from tests.support.one_by_one import connected_sets, follow_sets
+from tests.support.plans import physical_plan, record_writes
 
 
 def components_of(followees):
@@ -102,3 +103,11 @@ def test_long_chains_take_few_iterations(spark):
     assert tuples_of(shortest_hops(table, spark.range(1), plain_levels=2)) == shortest_routes(followees, [0])
     components = connected_components(spark.range(5000), table).filter("group_size > 1")
     assert tuples_of(components) == [(node, 0, len(followees)) for node in sorted(followees)]
+
+
+def test_moving_between_communities_sends_nothing_through_the_driver(spark, tables_named, monkeypatch):
+    tables = tables_named("awkward")
+    written = record_writes(spark, monkeypatch)
+    structure.social_communities(spark, tables)
+    moves = [physical_plan(rows) for rows in written if "restless" in rows.columns]
+    assert moves and not any("Broadcast" in plan for plan in moves)
