@@ -87,3 +87,13 @@ def test_inserting_facts_cleans_the_visits_once(spark, tables_named, as_if_huge,
     monkeypatch.setattr(frame_type, "take", lambda rows, number: computed.append(rows) or take(rows, number))
     scratch.materialize(steps.facts_after_insert(spark, tables))
     assert sum("Window" in physical_plan(rows) for rows in computed) == 1
+
+
+def test_two_hop_pairs_are_shuffled_by_the_pair_alone(spark, tables_named, configure, monkeypatch):
+    tables = tables_named("awkward")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    written = record_writes(spark, monkeypatch)
+    assert "Exchange" not in physical_plan(models.follow_prediction_model(spark, tables))
+    plans = "".join(map(physical_plan, written))
+    further_keys = re.findall(r"hashpartitioning\(user_id#\w+, candidate_id#\w+, (.*?)\d+\)", plans)
+    assert further_keys and not any(further_keys)
