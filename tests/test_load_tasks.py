@@ -44,6 +44,7 @@ def assert_loaded_in_shares(spark, folder):
     "job",
     [
         loads.visit_etl_paired_load,
+        loads.visit_etl_load,
     ],
 )
 def test_a_large_pass_splits_the_buckets(spark, folder, tmp_path, job):
