@@ -58,3 +58,9 @@ def test_facts_from_split_buckets_are_found_in_the_stored_ones(spark, folder, tm
     assert loads.visit_etl_load(spark, source(tmp_path / "resent", visits(2)), folder).isEmpty()
     assert TableStore(spark, folder).get("last_pass")["taken"] == VISITS
     assert_loaded_in_shares(spark, folder)
+
+
+def test_catching_up_splits_the_buckets_of_a_warehouse_that_began_small(spark, folder, tmp_path):
+    loads.visit_etl_load(spark, source(tmp_path / "early", visits(1)[:1]), folder)
+    loads.visit_etl_load(spark, source(tmp_path / "grown", visits(1)), folder)
+    assert_loaded_in_shares(spark, folder)
