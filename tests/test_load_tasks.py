@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.layout import LARGE_INPUT_SETTING, TASK_ROWS_SETTING
 from starloom.plans.gym import loads
+from starloom.plans.gym.dimensions import refresh_dimensions
 from starloom.sources.store import TableStore
 from tests.support.awkward import write_tables
 
@@ -64,3 +65,11 @@ def test_catching_up_splits_the_buckets_of_a_warehouse_that_began_small(spark, f
     loads.visit_etl_load(spark, source(tmp_path / "early", visits(1)[:1]), folder)
     loads.visit_etl_load(spark, source(tmp_path / "grown", visits(1)), folder)
     assert_loaded_in_shares(spark, folder)
+
+
+def test_visits_of_newly_enrolled_members_load_in_shares(spark, folder, tmp_path):
+    loads.visit_etl_load(spark, source(tmp_path / "early", visits(1), members=[]), folder)
+    later = source(tmp_path / "later", visits(2)[:1])
+    refresh_dimensions(spark, later, folder)
+    loads.visit_etl_load(spark, later, folder)
+    assert_loaded_in_shares(spark, folder)
