@@ -46,6 +46,7 @@ def assert_loaded_in_shares(spark, folder):
     [
         loads.visit_etl_paired_load,
         loads.visit_etl_load,
+        loads.visit_etl_incremental,
     ],
 )
 def test_a_large_pass_splits_the_buckets(spark, folder, tmp_path, job):
