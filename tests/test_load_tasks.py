@@ -9,6 +9,7 @@ from starloom.operators.layout import LARGE_INPUT_SETTING, TASK_ROWS_SETTING
 from starloom.plans.gym import loads
 from starloom.plans.gym.dimensions import refresh_dimensions
 from starloom.sources.store import TableStore
+from starloom.streaming.gym import visit_etl_stream
 from tests.support.awkward import write_tables
 
 VISITS, TASK_ROWS = 120, 20
@@ -47,6 +48,7 @@ def assert_loaded_in_shares(spark, folder):
         loads.visit_etl_paired_load,
         loads.visit_etl_load,
         loads.visit_etl_incremental,
+        visit_etl_stream,
     ],
 )
 def test_a_large_pass_splits_the_buckets(spark, folder, tmp_path, job):
