@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.operators.layout import LARGE_INPUT_SETTING, TASK_ROWS_SETTING
 from starloom.plans.gym import loads
 from starloom.plans.gym.dimensions import refresh_dimensions
+from starloom.plans.gym.summary import visit_summary_refresh
 from starloom.sources.store import TableStore
 from starloom.streaming.gym import visit_etl_stream
 from tests.support.awkward import write_tables
@@ -49,6 +50,7 @@ def assert_loaded_in_shares(spark, folder):
         loads.visit_etl_load,
         loads.visit_etl_incremental,
         visit_etl_stream,
+        visit_summary_refresh,
     ],
 )
 def test_a_large_pass_splits_the_buckets(spark, folder, tmp_path, job):
