@@ -51,6 +51,7 @@ def assert_loaded_in_shares(spark, folder):
         loads.visit_etl_incremental,
         visit_etl_stream,
         visit_summary_refresh,
+        loads.review_queue_archive,
     ],
 )
 def test_a_large_pass_splits_the_buckets(spark, folder, tmp_path, job):
