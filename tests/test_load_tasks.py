@@ -52,6 +52,7 @@ def assert_loaded_in_shares(spark, folder):
         visit_etl_stream,
         visit_summary_refresh,
         loads.review_queue_archive,
+        loads.visit_etl_restart,
     ],
 )
 def test_a_large_pass_splits_the_buckets(spark, folder, tmp_path, job):
