@@ -9,6 +9,7 @@ from starloom.operators.layout import LARGE_INPUT_SETTING, TASK_ROWS_SETTING
 from starloom.plans.gym import loads
 from starloom.plans.gym.dimensions import refresh_dimensions
 from starloom.plans.gym.summary import visit_summary_refresh
+from starloom.plans.gym.withdrawal import visit_delivery_withdrawal
 from starloom.sources.store import TableStore
 from starloom.streaming.gym import visit_etl_stream
 from tests.support.awkward import write_tables
@@ -80,3 +81,8 @@ def test_visits_of_newly_enrolled_members_load_in_shares(spark, folder, tmp_path
     refresh_dimensions(spark, later, folder)
     loads.visit_etl_load(spark, later, folder)
     assert_loaded_in_shares(spark, folder)
+
+
+def test_facts_that_outlast_a_withdrawal_were_loaded_in_shares(spark, folder, tmp_path):
+    visit_delivery_withdrawal(spark, source(tmp_path / "input", visits(1) + visits(4, day=6)[:1]), folder)
+    assert_loaded_in_shares(spark, folder)
