@@ -26,7 +26,7 @@ from starloom.functions.logic import first_label, holds
 from starloom.operators.bitmaps import id_set, without_known
 from starloom.operators.constraints import require_keys
 from starloom.operators.joins import HotKeys, find_hot_keys, skew_join
-from starloom.operators.layout import gather, hash_parts, is_large, reuse, tasks_for
+from starloom.operators.layout import gather, hash_parts, is_large, reuse, shuffle_partitions, tasks_for
 from starloom.operators.ordering import task_keys
 from starloom.operators.rows import add_columns, select_as
 from starloom.operators.warehouse import count_attempt, fill_date_dimension, missing_days, requeue
@@ -58,6 +58,8 @@ FACT_VALUES = ("gym_id", "member_id", "visit_date_key", "visit_duration", "day_p
 FACT_LINEAGE = {"v_id": "bigint", "pass_no": "int", "loaded_batch": "int", PASSES: "int"}
 # Tables that later jobs add, and that must not outlive the warehouse they belong to.
 LATER_TABLES = ("member_cards", "correction_log", "review_archive", "withdrawn_rows", "visit_summary", FINISHED_FILES)
+# A new fact table gets this many buckets per large input's worth of facts, which leaves each room for a pass's rows.
+BUCKETS_PER_PART = 8
 
 
 class Star(NamedTuple):
@@ -143,7 +145,8 @@ def create_warehouse(
     nothing = empty_staging(store.spark)
     keys = warehouse_keys(gyms, members, days, facts, staging or nothing)
     calendar = fill_date_dimension(days, *LOAD_PERIOD)
-    facts, buckets = by_month(add_columns(facts, FACT_LINEAGE)), fact_buckets(hash_parts(facts))
+    number = min(BUCKETS_PER_PART * hash_parts(facts), shuffle_partitions(store.spark)) if is_large(facts) else 1
+    facts, buckets = by_month(add_columns(facts, FACT_LINEAGE)), fact_buckets(number)
     with store.transaction() as transaction:
         written_facts, *_ = in_parallel(
             store.spark,

@@ -2,10 +2,12 @@
 
 import pytest
 
+from starloom.operators.layout import LARGE_INPUT_SETTING
 from starloom.plans.gym.dimensions import member_duplicate_merge
 from starloom.plans.gym.loads import warehouse_setup
 from starloom.plans.gym.upkeep import rebucket_facts
 from starloom.sources.store import TableStore
+from starloom.sources.tables import read_table
 from tests.support.files import files_behind
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -21,3 +23,12 @@ def test_moved_facts_are_written_by_more_tasks_than_there_are_buckets(spark, tab
     rebucket_facts(spark, folder, 2)
     member_duplicate_merge(spark, tables, folder)
     assert len(writing_tasks(TableStore(spark, folder))) > 4
+
+
+def test_facts_that_are_only_just_large_get_many_buckets_and_tasks(spark, tables_named, tmp_path, configure):
+    tables, folder = tables_named("awkward"), str(tmp_path)
+    files = files_behind(read_table(spark, tables, "visit_facts"))
+    configure(LARGE_INPUT_SETTING, sum(file.stat().st_size for file in files))
+    warehouse_setup(spark, tables, folder)
+    store = TableStore(spark, folder)
+    assert store.buckets("fact_visit").number == 8 and len(writing_tasks(store)) > 4
