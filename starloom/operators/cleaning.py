@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.logic import all_present, first_label, holds
 from starloom.functions.text import two_words, word
-from starloom.operators.joins import HotKeys, skew_join, with_group_aggregates
+from starloom.operators.joins import PIECE, HotKeys, in_pieces, skew_join, with_group_aggregates
 from starloom.operators.rows import dedupe_keep_first, delete_where, update_where
 
 
@@ -18,9 +18,12 @@ def impute_from_dimension(
 ) -> DataFrame:
     """Fill a null ``col`` with ``value``, an expression over the dimension row with the same ``on``.
 
-    The dimension's ``carry`` columns are added too, which spares later steps a second join.
+    The dimension's ``carry`` columns are added too, which spares later steps a second join. Tables from
+    :func:`~starloom.operators.joins.deal_together` are joined where the rows lie.
     """
-    joined = skew_join(rows, dim.select(on, value.alias("_known"), *carry), on, "left")
+    keys = in_pieces(rows, [on])
+    known = dim.select(*keys, value.alias("_known"), *carry)
+    joined = rows.join(known, keys, "left") if PIECE in keys else skew_join(rows, known, keys, "left")
     return joined.withColumn(col, F.coalesce(col, "_known")).select(*rows.columns, *carry)
 
 

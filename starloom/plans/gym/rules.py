@@ -16,8 +16,8 @@ from starloom.functions.logic import holds
 from starloom.functions.temporal import clock_seconds
 from starloom.functions.text import two_words
 from starloom.operators import cleaning
-from starloom.operators.joins import HotKeys, find_hot_keys, skew_join
-from starloom.operators.layout import reuse, spread
+from starloom.operators.joins import PIECE, HotKeys, deal_together, find_hot_keys, in_pieces, skew_join
+from starloom.operators.layout import is_large, reuse, spread, tasks_for
 from starloom.operators.rows import add_columns, dedupe_keep_first, union_all, update_where
 from starloom.operators.warehouse import requeue
 
@@ -41,6 +41,9 @@ DAY_PARTS = (*DAY_PART_BANDS, OTHER_DAY_PART)
 # The days that a load adds to the calendar.
 LOAD_PERIOD = (date(2025, 1, 1), date(2025, 12, 31))
 
+# A task that cleans rows holds each this often: sorted to join, sorted to merge, and twice hashed to drop repeats.
+COPIES_IN_TASK = 4
+
 # A way to get from staging, members, gyms and the hot ``CARD_DAY`` values, if known, to distinct, validated rows.
 Cleaning = Callable[[DataFrame, DataFrame, DataFrame, HotKeys | None], DataFrame]
 
@@ -66,8 +69,11 @@ def repair_names(staging: DataFrame, members: DataFrame, gyms: DataFrame) -> Dat
     The same two joins supply ``gym_id``, ``split_feed``, ``member_id`` and ``bad_identity``, so a
     pass meets each dimension only once.
     """
+    return _name_visitors(with_gym(spread(staging, "v_id"), gyms), members)
+
+
+def _name_visitors(located: DataFrame, members: DataFrame) -> DataFrame:
     holder = ["last_name", "first_name"]
-    located = with_gym(spread(staging, "v_id"), gyms)
     named = cleaning.impute_from_dimension(
         located, members, "personal_code", "visitor_name", two_words(*holder), ["member_id", *holder]
     )
@@ -77,9 +83,18 @@ def repair_names(staging: DataFrame, members: DataFrame, gyms: DataFrame) -> Dat
 
 def merge_halves(staging: DataFrame, members: DataFrame, gyms: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Repair names, then fill each half from the first row of the visitor's day that has the missing time."""
-    hot = hot or find_hot_keys(staging, CARD_DAY)
-    repaired = repair_names(staging, members, gyms)
-    return cleaning.merge_split_records(repaired, VISITOR_DAY, *TIMES, F.col("split_feed"), "v_id", hot)
+    return _merge_in_pieces(staging, members, gyms, hot or find_hot_keys(staging, CARD_DAY)).drop(PIECE)
+
+
+def _merge_in_pieces(staging: DataFrame, members: DataFrame, gyms: DataFrame, hot: HotKeys) -> DataFrame:
+    """Merge halves. A large input without hot days is dealt by card just once, to as many tasks as its rows need."""
+    if hot.pieces or not is_large(staging):
+        repaired = repair_names(staging, members, gyms)
+    else:
+        tasks = tasks_for(staging.sparkSession, COPIES_IN_TASK * staging.count())
+        repaired = _name_visitors(*deal_together(with_gym(staging, gyms), members, *CARD_DAY, tasks))
+    visitor_day = in_pieces(repaired, VISITOR_DAY)
+    return cleaning.merge_split_records(repaired, visitor_day, *TIMES, F.col("split_feed"), "v_id", hot)
 
 
 def pair_halves(staging: DataFrame, members: DataFrame, gyms: DataFrame) -> DataFrame:
@@ -105,16 +120,17 @@ def validate(completed: DataFrame) -> DataFrame:
 
 def drop_repeats(completed: DataFrame) -> DataFrame:
     """Keep the first of equal rows, without old measures: a correction may have changed a leftover's times."""
-    return add_columns(dedupe_keep_first(completed.drop(*MEASURES, "donor"), SAME_ROW, "v_id"), MEASURES)
+    distinct = dedupe_keep_first(completed.drop(*MEASURES, "donor"), in_pieces(completed, SAME_ROW), "v_id")
+    return add_columns(distinct.drop(PIECE), MEASURES)
 
 
 def clean_merged(staging: DataFrame, members: DataFrame, gyms: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Repair names, merge halves, drop repeats and flag what a person must look at.
 
-    Hot days are cleaned apart, so that for all the others one shuffle serves both merging and dropping.
+    Hot days are cleaned apart, so that for all the others one shuffle serves naming, merging and dropping.
     """
     parts = (hot or find_hot_keys(staging, CARD_DAY)).split(staging)
-    return validate(union_all(drop_repeats(merge_halves(part, members, gyms, days)) for part, days in parts))
+    return validate(union_all(drop_repeats(_merge_in_pieces(part, members, gyms, days)) for part, days in parts))
 
 
 def clean_paired(staging: DataFrame, members: DataFrame, gyms: DataFrame, hot: HotKeys | None = None) -> DataFrame:
