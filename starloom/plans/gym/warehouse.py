@@ -82,22 +82,27 @@ class Star(NamedTuple):
             members = members.unionByName(skew_join(cards, members.drop("personal_code"), "member_id"))
         return cls(gyms, members, dates, facts)
 
+    def in_buckets(self, number: int) -> Star:
+        """The star with its facts shuffled into so many buckets, each of which one task must be able to hold."""
+        return self._replace(facts=self.facts.repartition(number, *FACT_VALUES), buckets=number)
+
 
 @contextmanager
 def star_for_months(warehouse: Snapshot, months: Collection[str], pass_rows: int = 0) -> Iterator[Star]:
     """The star with the facts of some months only, in their buckets if they have any; valid within the block.
 
     Buckets are split until one task can take each together with its share of ``pass_rows``. The new number is a
-    multiple of the stored one, so that every task still writes to a single stored bucket.
+    multiple of the stored one, so that every task still writes to a single stored bucket. Facts that are stored
+    without buckets get some for a pass that one task could not take.
     """
     star, buckets = Star.of(warehouse), warehouse.buckets("fact_visit")
     touched = star.facts.filter(queue.in_months(months))
-    if not buckets:
+    if not buckets and tasks_for(warehouse.spark, pass_rows, 1) == 1:
         yield star._replace(facts=touched)
         return
-    tasks = tasks_for(warehouse.spark, pass_rows + touched.count(), buckets.number)
-    if tasks > buckets.number:
-        yield star._replace(facts=touched.repartition(tasks, *buckets.by), buckets=tasks)
+    tasks = tasks_for(warehouse.spark, pass_rows + touched.count(), buckets and buckets.number)
+    if not buckets or tasks > buckets.number:
+        yield star._replace(facts=touched).in_buckets(tasks)
         return
     folders = {path_in_store(file).rpartition("/")[0] for file in star.facts.inputFiles()}
     wanted = sorted(folder for folder in folders if folder.rpartition("=")[2] in months)
@@ -204,9 +209,11 @@ def decide_fates(validated: DataFrame, dates: DataFrame, facts: DataFrame, bucke
     member = F.when(held_back.isNull(), F.col("member_id")).otherwise(F.col("v_id"))
     stored = facts.select(*FACT_VALUES).distinct().withColumnRenamed("member_id", "_member")
     keyed = validated.join(calendar, "visit_date", "left").withColumn("_member", member)
+    if buckets:
+        # A task can hold its bucket of facts, so the much wider rows stream past them without a sort.
+        keyed, stored = keyed.repartition(buckets, *stored.columns), stored.hint("shuffle_hash")
     return (
-        (keyed.repartition(buckets, *stored.columns) if buckets else keyed)
-        .join(stored.withColumn("fate", F.lit("present")), stored.columns, "left")
+        keyed.join(stored.withColumn("fate", F.lit("present")), stored.columns, "left")
         .withColumn("fate", F.coalesce(held_back, "fate", F.lit("loaded")))
         .drop("_member")
     )

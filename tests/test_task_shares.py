@@ -5,7 +5,8 @@ from datetime import date, timedelta
 import pytest
 
 from starloom.operators.layout import HOT_KEY_SETTING, LARGE_INPUT_SETTING, TASK_ROWS_SETTING
-from starloom.plans.gym import rules
+from starloom.plans.gym import loads, rules, warehouse
+from starloom.sources.store import TableStore
 from starloom.sources.tables import read_tables
 from tests.support.awkward import write_tables
 from tests.support.compare import tuples_of
@@ -73,3 +74,13 @@ def test_naming_merging_and_dropping_repeats_take_one_shuffle(spark, tmp_path, c
     whole = rules.clean_merged(rules.as_staging(raw), members, F.broadcast(gyms))
     assert len(whole.collect()) == VISITS
     assert metric_of(whole, "Exchange", "shuffleRecordsWritten") == VISITS + len(MEMBERS)
+
+
+def test_many_rows_meet_a_small_fact_table_in_shares(spark, folder, tmp_path, configure):
+    configure(LARGE_INPUT_SETTING, 1 << 30)
+    loads.visit_etl_load(spark, source(tmp_path / "input", visits(1)), folder)
+    store = TableStore(spark, folder)
+    assert not store.buckets("fact_visit")
+    per_file = warehouse.loaded_facts(store).groupBy(F.input_file_name()).count()
+    assert_in_shares([count for _, count in per_file.collect()])
+    assert loads.visit_etl_load(spark, source(tmp_path / "resent", visits(2)), folder).isEmpty()
