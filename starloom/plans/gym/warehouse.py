@@ -26,7 +26,7 @@ from starloom.functions.logic import first_label, holds
 from starloom.operators.bitmaps import id_set, without_known
 from starloom.operators.constraints import require_keys
 from starloom.operators.joins import HotKeys, find_hot_keys, skew_join
-from starloom.operators.layout import gather, hash_parts, is_large, reuse, shuffle_partitions, tasks_for
+from starloom.operators.layout import gather, hash_parts, is_large, reuse, share_out, shuffle_partitions, tasks_for
 from starloom.operators.ordering import task_keys
 from starloom.operators.rows import add_columns, select_as
 from starloom.operators.warehouse import count_attempt, fill_date_dimension, missing_days, requeue
@@ -392,11 +392,13 @@ def loaded_facts(warehouse: Snapshot, after_pass: int = 0) -> DataFrame:
 
 def row_history(warehouse: Snapshot) -> DataFrame:
     """Per row that has had a pass: its ``first_pass`` and ``last_pass``, its ``fate`` in that one, and its fact."""
-    tries = warehouse.read("arrivals").select("v_id", "pass_no").union(warehouse.read("retries")["v_id", "pass_no"])
+    arrivals = warehouse.read("arrivals").select("v_id", "pass_no")
+    tries = share_out(arrivals.union(warehouse.read("retries")["v_id", "pass_no"]), "v_id")
     tries = tries.groupBy("v_id").agg(F.min("pass_no").alias("first_pass"), F.max("pass_no").alias("pass_no"))
     facts = select_as(loaded_facts(warehouse), "v_id", "pass_no", "visit_id", *FACT_VALUES, fate=F.lit("loaded"))
     outcomes = warehouse.read("pass_fates").unionByName(facts, allowMissingColumns=True)
     still_flagged = select_as(queue.current_rows(warehouse), "v_id", last_pass=F.lit(warehouse.get("passes")))
-    history = tries.join(still_flagged, "v_id", "left").join(outcomes, ["v_id", "pass_no"], "left")
+    last_tries = share_out(tries.join(still_flagged, "v_id", "left"), "v_id", "pass_no", like=arrivals)
+    history = last_tries.join(outcomes, ["v_id", "pass_no"], "left")
     history = history.fillna({"fate": "duplicate"}).withColumn("last_pass", F.coalesce("last_pass", "pass_no"))
     return history.select("v_id", "first_pass", "last_pass", "fate", "visit_id", *FACT_VALUES)

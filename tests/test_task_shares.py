@@ -84,3 +84,10 @@ def test_many_rows_meet_a_small_fact_table_in_shares(spark, folder, tmp_path, co
     per_file = warehouse.loaded_facts(store).groupBy(F.input_file_name()).count()
     assert_in_shares([count for _, count in per_file.collect()])
     assert loads.visit_etl_load(spark, source(tmp_path / "resent", visits(2)), folder).isEmpty()
+
+
+def test_the_history_of_the_rows_is_joined_in_shares(spark, folder, tmp_path):
+    loads.visit_etl_load(spark, source(tmp_path / "input", visits(1)), folder)
+    history = warehouse.row_history(TableStore(spark, folder))
+    assert tuples_of(history, "first_pass", "last_pass", "fate") == [(1, 1, "loaded")] * VISITS
+    assert_in_shares(rows_per_task(history))
