@@ -53,7 +53,7 @@ def card_day() -> Column:
 
 def months_of(days: Column | str) -> Column:
     """An aggregate: the first days of the months of some dates, as text."""
-    return F.collect_set(F.trunc(days, "month").cast("string"))
+    return F.collect_set(F.trunc(days, "month")).cast("array<string>")
 
 
 def in_months(months: Collection[str]) -> Column:

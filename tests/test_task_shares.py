@@ -91,3 +91,10 @@ def test_the_history_of_the_rows_is_joined_in_shares(spark, folder, tmp_path):
     history = warehouse.row_history(TableStore(spark, folder))
     assert tuples_of(history, "first_pass", "last_pass", "fate") == [(1, 1, "loaded")] * VISITS
     assert_in_shares(rows_per_task(history))
+
+
+def test_late_halves_are_cleaned_in_shares_with_their_partners(spark, folder, tmp_path, cleaned):
+    halves = visits(1, "Split", ("9:00", None)) + visits(2, "Split", (None, "9:30"))
+    loaded = loads.visit_etl_incremental(spark, source(tmp_path / "input", halves), folder)
+    assert tuples_of(loaded, "loaded_batch", "visit_duration") == [(2, 30)] * VISITS
+    assert_in_shares(cleaned, 2 * VISITS)
