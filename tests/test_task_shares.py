@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from starloom.operators.joins import rows_with_key
 from starloom.operators.layout import HOT_KEY_SETTING, LARGE_INPUT_SETTING, TASK_ROWS_SETTING
 from starloom.plans.gym import loads, rules, warehouse
 from starloom.sources.store import TableStore
@@ -98,3 +99,16 @@ def test_late_halves_are_cleaned_in_shares_with_their_partners(spark, folder, tm
     loaded = loads.visit_etl_incremental(spark, source(tmp_path / "input", halves), folder)
     assert tuples_of(loaded, "loaded_batch", "visit_duration") == [(2, 30)] * VISITS
     assert_in_shares(cleaned, 2 * VISITS)
+
+
+def test_wanted_keys_are_read_once_for_the_filter_and_once_for_the_comparison(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    wanted = spark.range(0, 1000, 10).mapInArrow(counted, "id bigint")
+    assert tuples_of(rows_with_key(spark.range(1000), F.col("id"), wanted)) == list(zip(range(0, 1000, 10)))
+    assert read.value == 2 * 100
