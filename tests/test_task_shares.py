@@ -7,6 +7,7 @@ import pytest
 from starloom.operators.joins import rows_with_key
 from starloom.operators.layout import HOT_KEY_SETTING, LARGE_INPUT_SETTING, TASK_ROWS_SETTING
 from starloom.plans.gym import loads, rules, warehouse
+from starloom.plans.gym.dimensions import refresh_dimensions
 from starloom.sources.store import TableStore
 from starloom.sources.tables import read_tables
 from tests.support.awkward import write_tables
@@ -94,6 +95,14 @@ def test_the_history_of_the_rows_is_joined_in_shares(spark, folder, tmp_path):
     assert_in_shares(rows_per_task(history))
 
 
+def test_leftovers_that_a_refresh_releases_are_cleaned_in_shares(spark, folder, tmp_path, cleaned):
+    loads.visit_etl_load(spark, source(tmp_path / "early", visits(1), members=[]), folder)
+    later = source(tmp_path / "later", visits(2)[:1])
+    refresh_dimensions(spark, later, folder)
+    assert loads.visit_etl_load(spark, later, folder).count() == VISITS
+    assert_in_shares(cleaned, 2 * VISITS)
+
+
 def test_late_halves_are_cleaned_in_shares_with_their_partners(spark, folder, tmp_path, cleaned):
     halves = visits(1, "Split", ("9:00", None)) + visits(2, "Split", (None, "9:30"))
     loaded = loads.visit_etl_incremental(spark, source(tmp_path / "input", halves), folder)
