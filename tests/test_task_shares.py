@@ -10,6 +10,7 @@ from starloom.plans.gym import loads, rules, warehouse
 from starloom.plans.gym.dimensions import refresh_dimensions
 from starloom.sources.store import TableStore
 from starloom.sources.tables import read_tables
+from starloom.streaming.gym import visit_etl_stream
 from tests.support.awkward import write_tables
 from tests.support.compare import tuples_of
 from tests.support.plans import metric_of
@@ -110,6 +111,12 @@ def test_late_halves_are_cleaned_in_shares_with_their_partners(spark, folder, tm
     assert_in_shares(cleaned, 2 * VISITS)
 
 
+def test_a_streamed_delivery_is_cleaned_in_shares(spark, folder, tmp_path, cleaned):
+    states = visit_etl_stream(spark, source(tmp_path / "input", visits(1)), folder)
+    assert tuples_of(states, "state") == [("loaded",)] * VISITS
+    assert_in_shares(cleaned)
+
+
 def test_wanted_keys_are_read_once_for_the_filter_and_once_for_the_comparison(spark):
     read = spark.sparkContext.accumulator(0)
 
