@@ -8,6 +8,7 @@ from starloom.operators.joins import rows_with_key
 from starloom.operators.layout import HOT_KEY_SETTING, LARGE_INPUT_SETTING, TASK_ROWS_SETTING
 from starloom.plans.gym import loads, rules, warehouse
 from starloom.plans.gym.dimensions import refresh_dimensions
+from starloom.plans.gym.summary import visit_summary_refresh
 from starloom.sources.store import TableStore
 from starloom.sources.tables import read_tables
 from starloom.streaming.gym import visit_etl_stream
@@ -117,6 +118,12 @@ def test_a_streamed_delivery_is_cleaned_in_shares(spark, folder, tmp_path, clean
     assert_in_shares(cleaned)
 
 
+def test_a_delivery_between_summary_refreshes_is_cleaned_in_shares(spark, folder, tmp_path, cleaned):
+    summary = visit_summary_refresh(spark, source(tmp_path / "input", visits(1)), folder)
+    assert tuples_of(summary, "refresh_no", "visits", "members") == [(1, VISITS, VISITS)]
+    assert_in_shares(cleaned)
+
+
 def test_wanted_keys_are_read_once_for_the_filter_and_once_for_the_comparison(spark):
     read = spark.sparkContext.accumulator(0)
 
