@@ -14,7 +14,7 @@ from starloom.sources.tables import read_tables
 from starloom.streaming.gym import visit_etl_stream
 from tests.support.awkward import write_tables
 from tests.support.compare import tuples_of
-from tests.support.plans import metric_of
+from tests.support.plans import metric_of, physical_plan, record_writes
 
 VISITS, TASK_ROWS = 120, 30
 # The members and their visits are made up for these tests.
@@ -124,6 +124,16 @@ def test_a_delivery_between_summary_refreshes_is_cleaned_in_shares(spark, folder
     assert_in_shares(cleaned)
 
 
+def test_rows_are_routed_to_their_tables_by_generated_code(spark, monkeypatch):
+    rows, written = spark.range(10), record_writes(spark, monkeypatch)
+    with TableStore(spark).transaction() as transaction:
+        transaction.declare("low", rows.schema)
+        transaction.declare("even", rows.schema)
+        figures = transaction.route(rows, {"low": rows.id < 3, "even": rows.id % 2 == 0})
+    assert figures == {"rows": 8, "low": 3, "even": 5}
+    assert "* Generate" in physical_plan(written[-1])
+
+
 def test_wanted_keys_are_read_once_for_the_filter_and_once_for_the_comparison(spark):
     read = spark.sparkContext.accumulator(0)
 
