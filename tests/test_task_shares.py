@@ -145,3 +145,9 @@ def test_wanted_keys_are_read_once_for_the_filter_and_once_for_the_comparison(sp
     wanted = spark.range(0, 1000, 10).mapInArrow(counted, "id bigint")
     assert tuples_of(rows_with_key(spark.range(1000), F.col("id"), wanted)) == list(zip(range(0, 1000, 10)))
     assert read.value == 2 * 100
+
+
+def test_rows_bound_for_the_archive_are_cleaned_in_shares(spark, folder, tmp_path, cleaned):
+    tables = source(tmp_path / "input", visits(1), members=[])
+    assert loads.review_queue_archive(spark, tables, folder, max_passes=1).count() == VISITS
+    assert_in_shares(cleaned)
