@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.logic import all_present
 from starloom.operators.joins import skew_join
+from starloom.operators.layout import share_out
 from starloom.operators.rows import union_all
 
 # A rule takes a table and returns the rows that break it.
@@ -81,7 +82,8 @@ def require_keys(keys: Mapping[str, DataFrame]) -> None:
     """Refuse null or repeated values in any single column of the given projections, in one Spark job."""
     require_none(
         union_all(
-            rows.groupBy(column)
+            share_out(rows.select(column), column)
+            .groupBy(column)
             .count()
             .filter(F.col(column).isNull() | (F.col("count") > 1))
             .select(F.lit(f"{table}.{column}").alias("key"), F.col(column).cast("string").alias("value"))

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from starloom.operators import constraints
 from starloom.operators.joins import rows_with_key
 from starloom.operators.layout import HOT_KEY_SETTING, LARGE_INPUT_SETTING, TASK_ROWS_SETTING
 from starloom.plans.gym import loads, rules, warehouse
@@ -151,3 +152,10 @@ def test_rows_bound_for_the_archive_are_cleaned_in_shares(spark, folder, tmp_pat
     tables = source(tmp_path / "input", visits(1), members=[])
     assert loads.review_queue_archive(spark, tables, folder, max_passes=1).count() == VISITS
     assert_in_shares(cleaned)
+
+
+def test_keys_are_checked_in_shares(spark, monkeypatch):
+    found = []
+    monkeypatch.setattr(constraints, "require_none", lambda offenders, _: found.extend(rows_per_task(offenders)))
+    constraints.require_keys({"twice": spark.range(VISITS).union(spark.range(VISITS))})
+    assert_in_shares(found)
