@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.logic import first_label
 from starloom.operators.joins import fanout_join, rows_with_key, skew_join
-from starloom.operators.layout import reuse
+from starloom.operators.layout import is_large, reuse, share_out, tasks_for
 from starloom.operators.ordering import number_rows
 from starloom.operators.rows import select_as, union_all
 from starloom.plans.gym import queue, warehouse
@@ -93,7 +93,7 @@ def compare_facts(before: DataFrame, after: DataFrame) -> DataFrame:
         for facts, id_name, side in ((before, "old_visit_id", "old"), (after, "visit_id", "new"))
     )
     outcomes = {"removed": F.isnull("new"), "added": F.isnull("old"), "changed": F.col("old") != F.col("new")}
-    compared = old.join(new, "v_id", "full").withColumns(
+    compared = share_out(old, "v_id").join(new, "v_id", "full").withColumns(
         {"outcome": first_label(outcomes).otherwise("kept"), "fact": F.coalesce("new", "old")}
     )
     return compared.select("v_id", "outcome", "old_visit_id", "visit_id", "fact.*")
@@ -145,11 +145,13 @@ def _replay(store: Transaction, star: Star, rows: DataFrame, arrivals_in: set[in
     found = {table: [store.read(table).limit(0)] for table in ("fact_visit", *RECORDS)}
     leftovers, unsettled = store.read("staging").limit(0), False
     corrections = _corrections(store, rows)
+    buckets = tasks_for(store.spark, rows.count() + star.facts.count()) if is_large(rows) else None
     for pass_no, entry in enumerate(store.get("pass_log"), start=1):
         if pass_no in arrivals_in or (unsettled and pass_no not in store.get("void_passes")):
             arrived = rows.filter(F.col("pass_no") == pass_no).drop("pass_no")
             retried = queue.for_retry(leftovers, pass_no)
-            decided = warehouse.run_incremental(star, retried, arrived, CLEANINGS[entry["rules"]])
+            dealt = star.in_buckets(buckets) if buckets else star
+            decided = warehouse.run_incremental(dealt, retried, arrived, CLEANINGS[entry["rules"]])
             output = warehouse.stamped(decided, pass_no, max(entry["batches"], default=0))
             output = output.unionByName(queue.retry_records(leftovers, pass_no), allowMissingColumns=True)
             output, figures = materialize_measured(output, unsettled=F.count_if("unsettled"))

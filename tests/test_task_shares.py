@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.operators import constraints
 from starloom.operators.joins import rows_with_key
@@ -10,6 +11,7 @@ from starloom.operators.layout import HOT_KEY_SETTING, LARGE_INPUT_SETTING, TASK
 from starloom.plans.gym import loads, rules, warehouse
 from starloom.plans.gym.dimensions import refresh_dimensions
 from starloom.plans.gym.summary import visit_summary_refresh
+from starloom.plans.gym.withdrawal import visit_delivery_withdrawal
 from starloom.sources.store import TableStore
 from starloom.sources.tables import read_tables
 from starloom.streaming.gym import visit_etl_stream
@@ -159,3 +161,11 @@ def test_keys_are_checked_in_shares(spark, monkeypatch):
     monkeypatch.setattr(constraints, "require_none", lambda offenders, _: found.extend(rows_per_task(offenders)))
     constraints.require_keys({"twice": spark.range(VISITS).union(spark.range(VISITS))})
     assert_in_shares(found)
+
+
+def test_a_withdrawal_replays_and_compares_in_shares(spark, folder, tmp_path, cleaned):
+    tables = source(tmp_path / "input", visits(4) + visits(5))
+    outcomes = visit_delivery_withdrawal(spark, tables, folder)
+    assert tuples_of(outcomes.groupBy("outcome").count()) == [("added", VISITS), ("removed", VISITS)]
+    assert_in_shares(cleaned, 3 * VISITS)
+    assert_in_shares(rows_per_task(outcomes), 2 * VISITS)
