@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators import constraints
-from starloom.operators.joins import rows_with_key
+from starloom.operators.joins import PIECES_PER_TASK, rows_with_key
 from starloom.operators.layout import HOT_KEY_SETTING, LARGE_INPUT_SETTING, TASK_ROWS_SETTING
 from starloom.plans.gym import loads, rules, warehouse
 from starloom.plans.gym.dimensions import refresh_dimensions
@@ -76,11 +76,14 @@ def test_a_shared_card_is_cleaned_in_shares_that_keep_its_days_whole(spark, tmp_
 
 def test_naming_merging_and_dropping_repeats_take_one_shuffle(spark, tmp_path, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    tables = source(tmp_path / "input", visits(1))
+    configure(HOT_KEY_SETTING, 10)
+    on_one_card = [(n, 1, DAY + timedelta(n), "Whole", "P0", "Name Name", "9:00", "9:30") for n in range(VISITS)]
+    tables = source(tmp_path / "input", on_one_card)
     raw, members, gyms = read_tables(spark, tables, "staged_visits", "gym_members", "gyms")
     whole = rules.clean_merged(rules.as_staging(raw), members, F.broadcast(gyms))
     assert len(whole.collect()) == VISITS
-    assert metric_of(whole, "Exchange", "shuffleRecordsWritten") == VISITS + len(MEMBERS)
+    copies_of_holder = 2 * PIECES_PER_TASK - 1
+    assert metric_of(whole, "Exchange", "shuffleRecordsWritten") == VISITS + len(MEMBERS) + copies_of_holder
 
 
 def test_many_rows_meet_a_small_fact_table_in_shares(spark, folder, tmp_path, configure):
@@ -137,7 +140,8 @@ def test_rows_are_routed_to_their_tables_by_generated_code(spark, monkeypatch):
     assert "* Generate" in physical_plan(written[-1])
 
 
-def test_wanted_keys_are_read_once_for_the_filter_and_once_for_the_comparison(spark):
+def test_wanted_keys_are_read_once_for_the_filter_and_once_for_the_comparison(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     read = spark.sparkContext.accumulator(0)
 
     def counted(batches):
