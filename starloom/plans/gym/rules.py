@@ -41,7 +41,7 @@ DAY_PARTS = (*DAY_PART_BANDS, OTHER_DAY_PART)
 # The days that a load adds to the calendar.
 LOAD_PERIOD = (date(2025, 1, 1), date(2025, 12, 31))
 
-# A task that cleans rows holds each this often: sorted to join, sorted to merge, and twice hashed to drop repeats.
+# A task that cleans rows holds each this often: sorted to merge, twice hashed to drop repeats, and to send it on.
 COPIES_IN_TASK = 4
 
 # A way to get from staging, members, gyms and the hot ``CARD_DAY`` values, if known, to distinct, validated rows.
@@ -91,7 +91,7 @@ def _merge_in_pieces(staging: DataFrame, members: DataFrame, gyms: DataFrame, ho
     if hot.pieces or not is_large(staging):
         repaired = repair_names(staging, members, gyms)
     else:
-        tasks = tasks_for(staging.sparkSession, COPIES_IN_TASK * staging.count())
+        tasks = tasks_for(staging.sparkSession, COPIES_IN_TASK * staging.count() + members.count())
         repaired = _name_visitors(*deal_together(with_gym(staging, gyms), members, *CARD_DAY, tasks))
     visitor_day = in_pieces(repaired, VISITOR_DAY)
     return cleaning.merge_split_records(repaired, visitor_day, *TIMES, F.col("split_feed"), "v_id", hot)

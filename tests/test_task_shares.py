@@ -173,3 +173,22 @@ def test_a_withdrawal_replays_and_compares_in_shares(spark, folder, tmp_path, cl
     assert tuples_of(outcomes.groupBy("outcome").count()) == [("added", VISITS), ("removed", VISITS)]
     assert_in_shares(cleaned, 3 * VISITS)
     assert_in_shares(rows_per_task(outcomes), 2 * VISITS)
+
+
+def test_rows_meet_their_members_without_being_sorted_for_it(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    tables = source(tmp_path / "input", visits(1))
+    raw, members, gyms = read_tables(spark, tables, "staged_visits", "gym_members", "gyms")
+    whole = rules.clean_merged(rules.as_staging(raw), members, F.broadcast(gyms))
+    assert physical_plan(whole).count("- Sort (") == 1
+    assert tuples_of(whole, "member_id", rules.FLAG) == [(n, 0) for n in range(VISITS)]
+
+
+def test_few_rows_meet_many_members_in_shares(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    enrolled = [(n, f"P{n}", "Name", "Name") for n in range(3 * TASK_ROWS * spark.sparkContext.defaultParallelism)]
+    tables = source(tmp_path / "input", visits(1)[:1], enrolled)
+    raw, members, gyms = read_tables(spark, tables, "staged_visits", "gym_members", "gyms")
+    whole = rules.clean_merged(rules.as_staging(raw), members, F.broadcast(gyms))
+    assert tuples_of(whole, "member_id", rules.FLAG) == [(0, 0)]
+    assert whole.rdd.getNumPartitions() >= len(enrolled) / TASK_ROWS
