@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.operators.cleaning import flag_invalid_interval
-from starloom.operators.joins import rows_with_key
+from starloom.operators.joins import id_join, rows_with_key
 from starloom.operators.rows import union_all
 from starloom.plans.gym.rules import CARD_DAY, FLAG, PASSES, TIMES, derive_measures
 from starloom.sources.rewrite import remove_where
@@ -84,7 +84,7 @@ def purge_waiting(transaction: Transaction, taken: Column) -> None:
 
 def current_rows(warehouse: Snapshot) -> DataFrame:
     """The stored rows that no later pass has taken out, with their counters as stored."""
-    return _not_retried(warehouse.read("staging"), _retries(warehouse))
+    return _not_retried(warehouse.read("staging"), _retries(warehouse), _retry_count(warehouse))
 
 
 def staged_rows(warehouse: Snapshot) -> DataFrame:
@@ -115,15 +115,18 @@ def without_void_passes(warehouse: Snapshot, rows: DataFrame) -> DataFrame:
     return rows.withColumn(PASSES, F.col(PASSES) - F.size(F.filter(F.lit(void), lambda at: at.between(first, last))))
 
 
-def due_leftovers(warehouse: Snapshot, arrived: DataFrame, months: Collection[str]) -> DataFrame:
+def due_leftovers(warehouse: Snapshot, arrived: DataFrame, months: Collection[str], arrivals: int = 0) -> DataFrame:
     """The leftovers of the card-days that have ``arrived`` or are marked as due, all of which lie in ``months``.
 
-    Other months are not read, and other leftovers of these months don't leave the task that reads them.
+    Other months are not read. Other leftovers of these months don't leave the task that reads them, unless
+    the whole table has no more rows than the number of ``arrivals``.
     """
     due = union_all(days.select(card_day().alias("key")) for days in (arrived, warehouse.read("due_days")))
     tried = warehouse.read("staging").filter(F.col("pass_no").isNotNull())
-    logs = (rows_with_key(log.filter(in_months(months)), card_day(), due) for log in (tried, _retries(warehouse)))
-    return _not_retried(*logs)
+    retried = _retry_count(warehouse)
+    logs = (tried, warehouse.get("under_review") + retried), (_retries(warehouse), retried)
+    found = (rows_with_key(log.filter(in_months(months)), card_day(), due, arrivals, rows) for log, rows in logs)
+    return _not_retried(*found, retried)
 
 
 def for_retry(leftovers: DataFrame, pass_no: int) -> DataFrame:
@@ -173,6 +176,11 @@ def _retries(warehouse: Snapshot) -> DataFrame:
     return warehouse.read("retries").filter(F.col("pass_no") > warehouse.get("folded_at"))
 
 
-def _not_retried(stored: DataFrame, retries: DataFrame) -> DataFrame:
+def _retry_count(warehouse: Snapshot) -> int:
+    return sum(entry["retried"] for entry in warehouse.get("pass_log", [])[warehouse.get("folded_at") :])
+
+
+def _not_retried(stored: DataFrame, retries: DataFrame, most_retries: int) -> DataFrame:
     taken_out = retries.select("v_id", "left_by", F.col("left_by").alias("pass_no"))
-    return stored.join(taken_out, ["v_id", "pass_no"], "left").filter(F.isnull("left_by")).select(stored.columns)
+    joined = id_join(stored, taken_out, ["v_id", "pass_no"], "left", most_retries)
+    return joined.filter(F.isnull("left_by")).select(stored.columns)

@@ -324,7 +324,7 @@ def _decide_and_store(
 ) -> dict:
     """Clean the arrived rows and the due leftovers, and store all that comes of it in one write."""
     pass_no, under_review = transaction.get("passes") + 1, transaction.get("under_review")
-    due = reuse(queue.due_leftovers(transaction, arrived, months)) if under_review else None
+    due = reuse(queue.due_leftovers(transaction, arrived, months, arrivals)) if under_review else None
     transaction.relist("due_days", [])
     with star_for_months(transaction, months, arrivals + under_review) as star:
         if due:

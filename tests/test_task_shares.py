@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.operators import constraints
 from starloom.operators.joins import PIECES_PER_TASK, rows_with_key
 from starloom.operators.layout import HOT_KEY_SETTING, LARGE_INPUT_SETTING, TASK_ROWS_SETTING
-from starloom.plans.gym import loads, rules, warehouse
+from starloom.plans.gym import loads, queue, rules, warehouse
 from starloom.plans.gym.dimensions import refresh_dimensions
 from starloom.plans.gym.summary import visit_summary_refresh
 from starloom.plans.gym.withdrawal import visit_delivery_withdrawal
@@ -192,3 +192,19 @@ def test_few_rows_meet_many_members_in_shares(spark, tmp_path, configure):
     whole = rules.clean_merged(rules.as_staging(raw), members, F.broadcast(gyms))
     assert tuples_of(whole, "member_id", rules.FLAG) == [(0, 0)]
     assert whole.rdd.getNumPartitions() >= len(enrolled) / TASK_ROWS
+
+
+def test_a_stream_broadcasts_neither_many_arrived_days_nor_many_retried_ids(
+    spark, folder, tmp_path, configure, monkeypatch
+):
+    configure(LARGE_INPUT_SETTING, 1 << 30)
+    due, for_retry = [], queue.for_retry
+    monkeypatch.setattr(queue, "for_retry", lambda rows, pass_no: due.append(rows) or for_retry(rows, pass_no))
+    halves = visits(1, "Split", ("9:00", None)) + visits(2, "Split", (None, "9:30"))[1:]
+    another_day = (0, 2, DAY + timedelta(1), "Whole", "P0", "Name Name", "9:00", "9:30")
+    states = visit_etl_stream(spark, source(tmp_path / "input", [*halves, another_day]), folder)
+    assert "BroadcastHashJoin LeftSemi" not in physical_plan(due[0]) and "bit_or" not in physical_plan(due[0])
+    assert "Broadcast" not in physical_plan(states)
+    assert tuples_of(due[0], "v_id") == list(zip(range(VISITS + 1, 2 * VISITS)))
+    expected = [("loaded", 1, 1), ("loaded", 2, VISITS - 1), ("review", 2, 1)]
+    assert tuples_of(states.groupBy("state", "passes").count()) == expected
