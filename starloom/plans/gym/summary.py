@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.operators.bitmaps import bitmap_of, bucket_of
+from starloom.operators.joins import PIECE, deal_groups, in_pieces
+from starloom.operators.layout import fits_task, tasks_for
 from starloom.plans.gym import warehouse
 from starloom.plans.gym.queue import MONTH, in_months, months_of
 from starloom.sources.data_files import files_of, with_file
@@ -20,6 +22,9 @@ from starloom.sources.scratch import materialize_measured, release
 from starloom.sources.store import TableStore, Transaction
 from starloom.sources.tables import read_table
 
+PART = ("gym_id", MONTH, "bucket")
+# A part's bitmap takes 4 KiB in memory however few members it has, which is as much as this many facts.
+ROWS_PER_PART = 64
 TOTALS = ("new_visits", "visits", "total_minutes")
 PARTS_SCHEMA = f"gym_id bigint, bucket bigint, bitmap binary, {' bigint, '.join(TOTALS)} bigint, {MONTH} date"
 SUMMARY_SCHEMA = (
@@ -81,24 +86,35 @@ def _merge_new_facts(transaction: Transaction) -> set[str]:
     rebuilt = in_months(restated) if restated else F.lit(False)
     if restated:
         facts = facts.filter(~rebuilt).union(transaction.read("fact_visit").filter(rebuilt))
-    added = facts.groupBy("gym_id", MONTH, bucket_of("member_id")).agg(
+    # Spark sorts the rows from which it builds bitmaps, so without dealing a task would hold its whole file split.
+    facts = deal_groups(facts.select("*", bucket_of("member_id")), PART, "visit_id")
+    added = facts.groupBy(*in_pieces(facts, PART)).agg(
         bitmap_of("member_id"),
         F.count_if(is_new).alias("new_visits"),
         F.count("*").alias("visits"),
         F.sum("visit_duration").alias("total_minutes"),
     )
-    added, figures = materialize_measured(added, months=months_of(MONTH))
+    added, figures = materialize_measured(added.drop(PIECE), months=months_of(MONTH))
     months = {*figures["months"], *restated}
 
     outdated = files_of(with_file(transaction.read("summary_parts")).filter(in_months(months)))
     earlier = drop_files(transaction, "summary_parts", outdated).filter(~rebuilt).withColumn("new_visits", F.lit(0))
-    merged = earlier.unionByName(added).groupBy("gym_id", MONTH, "bucket")
-    merged = merged.agg(F.bitmap_or_agg("bitmap").alias("bitmap"), *[F.sum(name).alias(name) for name in TOTALS])
-    transaction.append("summary_parts", merged)
+    _store_merged(transaction, earlier.unionByName(added))
     release(added)
     return months
 
 
+def _store_merged(transaction: Transaction, parts: DataFrame) -> None:
+    """Append one row per part. Tasks follow the number of bitmaps, since sparse ones shuffle as next to nothing."""
+    weight = ROWS_PER_PART * parts.count()
+    many = not fits_task(transaction.spark, weight)
+    if many:
+        parts = parts.repartition(tasks_for(transaction.spark, weight), *PART)
+    totals = [F.sum(name).alias(name) for name in TOTALS]
+    merged = parts.groupBy(*PART).agg(F.bitmap_or_agg("bitmap").alias("bitmap"), *totals)
+    transaction.append("summary_parts", merged, arranged=many)
+
+
 def _publish_groups(transaction: Transaction, months: set[str], refresh_no: int) -> None:
     touched = transaction.read("summary_parts").filter(in_months(months)).groupBy("gym_id", MONTH)
     members = F.sum(F.bitmap_count("bitmap")).alias("members")

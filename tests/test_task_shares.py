@@ -10,7 +10,7 @@ from starloom.operators.joins import PIECES_PER_TASK, rows_with_key
 from starloom.operators.layout import HOT_KEY_SETTING, LARGE_INPUT_SETTING, TASK_ROWS_SETTING
 from starloom.plans.gym import loads, queue, rules, warehouse
 from starloom.plans.gym.dimensions import refresh_dimensions
-from starloom.plans.gym.summary import visit_summary_refresh
+from starloom.plans.gym.summary import ROWS_PER_PART, visit_summary_refresh
 from starloom.plans.gym.withdrawal import visit_delivery_withdrawal
 from starloom.sources.store import TableStore
 from starloom.sources.tables import read_tables
@@ -208,3 +208,25 @@ def test_a_stream_broadcasts_neither_many_arrived_days_nor_many_retried_ids(
     assert tuples_of(due[0], "v_id") == list(zip(range(VISITS + 1, 2 * VISITS)))
     expected = [("loaded", 1, 1), ("loaded", 2, VISITS - 1), ("review", 2, 1)]
     assert tuples_of(states.groupBy("state", "passes").count()) == expected
+
+
+def test_the_facts_of_one_gym_and_month_are_summed_in_shares(spark, folder, tmp_path, configure, monkeypatch):
+    configure(HOT_KEY_SETTING, 10)
+    facts = [(n, 1, n % 3, DAY, 30, "Morning") for n in range(VISITS)]
+    tables = write_tables(tmp_path / "input", gyms=GYMS, gym_members=MEMBERS, visit_facts=facts)
+    configure(LARGE_INPUT_SETTING, 1 << 30)
+    written = record_writes(spark, monkeypatch)
+    summary = visit_summary_refresh(spark, tables, folder)
+    assert tuples_of(summary, "new_visits", "visits", "members", "total_minutes") == [(VISITS, VISITS, 3, 30 * VISITS)]
+    added = next(rows for rows in written if "bitmap" in rows.columns)
+    assert_in_shares([count for (count,) in tuples_of(added, "visits")])
+    assert TableStore(spark, folder).read("summary_parts").count() == 1
+
+
+def test_the_bitmaps_of_far_apart_members_are_merged_in_shares(spark, folder, tmp_path, configure):
+    configure(TASK_ROWS_SETTING, TASK_ROWS * ROWS_PER_PART)
+    facts = [(n, 1, n << 40, DAY, 30, "Morning") for n in range(VISITS)]
+    summary = visit_summary_refresh(spark, write_tables(tmp_path / "input", gyms=GYMS, visit_facts=facts), folder)
+    assert tuples_of(summary, "visits", "members") == [(VISITS, VISITS)]
+    per_file = TableStore(spark, folder).read("summary_parts").groupBy(F.input_file_name()).count()
+    assert_in_shares([count for _, count in per_file.collect()])
