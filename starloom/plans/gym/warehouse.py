@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from starloom.functions.logic import first_label, holds
 from starloom.operators.bitmaps import id_set, without_known
 from starloom.operators.constraints import require_keys
-from starloom.operators.joins import HotKeys, find_hot_keys, skew_join
+from starloom.operators.joins import HotKeys, find_hot_keys, id_join, skew_join
 from starloom.operators.layout import gather, hash_parts, is_large, reuse, share_out, shuffle_partitions, tasks_for
 from starloom.operators.ordering import task_keys
 from starloom.operators.rows import add_columns, select_as
@@ -343,14 +343,15 @@ def _decide_and_store(
 
 
 def archive_leftovers(transaction: Transaction, max_passes: int) -> None:
-    """Move the rows that have had ``max_passes`` passes from staging to ``review_archive``."""
+    """Move the rows that have had ``max_passes`` passes from staging to ``review_archive``.
+
+    They are searched for once, and staging is written anew only if there are any.
+    """
     stored = queue.current_rows(transaction)
     exhausted = queue.as_reviewed(transaction, stored).filter(holds(F.col(PASSES) >= max_passes))
-    in_parallel(
-        transaction.spark,
-        partial(transaction.append, "review_archive", exhausted),
-        partial(queue.fold, transaction, stored.join(exhausted, "v_id", "left_anti")),
-    )
+    if moved := transaction.append("review_archive", exhausted)["rows"]:
+        archived = transaction.read_paths("review_archive", transaction.paths("review_archive")[-1:])
+        queue.fold(transaction, id_join(stored, archived.select("v_id"), ["v_id"], "left_anti", moved))
 
 
 def load_delivery(store: TableStore, raw: DataFrame, batches: Iterable[int], clean: Cleaning = clean_merged) -> None:

@@ -230,3 +230,19 @@ def test_the_bitmaps_of_far_apart_members_are_merged_in_shares(spark, folder, tm
     assert tuples_of(summary, "visits", "members") == [(VISITS, VISITS)]
     per_file = TableStore(spark, folder).read("summary_parts").groupBy(F.input_file_name()).count()
     assert_in_shares([count for _, count in per_file.collect()])
+
+
+def test_archiving_rewrites_the_queue_only_when_rows_leave_it(spark, folder, tmp_path):
+    stuck = visits(1, "Split", ("9:00", None))
+    loads.visit_etl_incremental(spark, source(tmp_path / "early", stuck), folder)
+    store = TableStore(spark, folder)
+    before = store.paths("staging")
+    with store.transaction() as transaction:
+        warehouse.archive_leftovers(transaction, max_passes=2)
+    assert store.paths("staging") == before and store.read("review_archive").isEmpty()
+
+    younger = (0, 2, DAY + timedelta(1), "Split", "P0", "Name Name", "9:00", None)
+    later = source(tmp_path / "later", [younger, *visits(2, "Split", (None, "9:30"))[:1]])
+    archive = loads.review_queue_archive(spark, later, folder, max_passes=2)
+    assert tuples_of(archive, "v_id", rules.PASSES) == [(v_id, 2) for v_id, *_ in stuck[1:]]
+    assert tuples_of(TableStore(spark, folder).read("staging"), "v_id", rules.PASSES) == [(0, 1)]
